@@ -1,0 +1,132 @@
+"""Finding the subjects of articles without labels: hard clusters, and themes that articles mix."""
+
+from math import log
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA, BisectingKMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sitemill.functions.text import has_word, words
+from sitemill.operators.joins import lookup
+from sitemill.operators.ranking import top_per_group
+from sitemill.plans.sizing import spread
+from sitemill.plans.workspace import materialize, output_folder
+from sitemill.sources.store import StoredTable
+from sitemill.sources.tables import read_table
+
+_VOCABULARY_SIZE = 4096
+_TOP_WORDS = 10
+_SEED = 1
+_CLUSTER_PASSES = 12
+_THEME_PASSES = 30
+_THEME_BATCH_ARTICLES = 1000
+
+
+def _vocabulary(texts: DataFrame, text_count: int, common_share: float) -> dict[str, float]:
+    """The most widespread words that aren't common, with their inverse document frequency.
+
+    Common words are used only if there are no others. The size is fixed, and so is the models'.
+    """
+    holders = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    marked = holders.withColumn("is_common", F.col("count") > max(common_share * text_count, 10))
+    best = marked.orderBy("is_common", F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect()
+    chosen = [row for row in best if not row["is_common"]] or best
+    return {row["word"]: log((text_count + 1) / row["count"]) for row in chosen}
+
+
+def _worded(articles: DataFrame) -> DataFrame:
+    return articles.where(has_word("body")).select("article_id", words("body").alias("words"))
+
+
+def cluster_articles(articles: DataFrame, k: int = 8) -> DataFrame:
+    """The `cluster_no` of each article that has a word, by bisecting k-means on TF-IDF vectors.
+
+    Plain k-means starts from single articles, and on sparse text a long one can draw all others
+    to itself. Bisecting starts each split from the centre of a cluster and doesn't have that flaw.
+    """
+    texts = _worded(articles)
+    text_count = texts.count()
+    if text_count < 2:
+        return texts.select("article_id", F.lit(0).alias("cluster_no"))
+    weights = _vocabulary(texts, text_count, common_share=0.5)
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(weights), "words", "present", binary=True),
+        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    vectors = materialize(PipelineModel(stages).transform(texts).select("article_id", "features"))
+    model = BisectingKMeans(k=k, maxIter=_CLUSTER_PASSES, seed=_SEED, predictionCol="cluster_no").fit(vectors)
+    return materialize(model.transform(vectors).drop("features"))
+
+
+def describe_clusters(articles: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each cluster's size and `top_words`: those that most exceed their share of all articles."""
+    sizes = clusters.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
+    holders = (
+        _worded(articles)
+        .join(clusters, "article_id")
+        .select("cluster_no", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("cluster_no", "word")
+        .count()
+        .withColumn("everywhere", F.sum("count").over(Window.partitionBy("word")))
+    )
+    inside = F.col("count") / F.col("cluster_size")
+    overall = F.col("everywhere") / clusters.agg(F.count("*")).scalar()
+    scored = lookup(holders, sizes, "cluster_no").withColumn("typicality", inside * F.log(inside / overall))
+    return (
+        top_per_group(scored, ["cluster_no"], [F.desc("typicality"), F.desc("count"), "word"], _TOP_WORDS)
+        .groupBy("cluster_no", "cluster_size")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words"))
+    )
+
+
+def discover_themes(articles: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Fit latent Dirichlet allocation, and return the themes and each article's `share` of each.
+
+    A theme is its `top_words` with their `word_weights`. The online method learns from random
+    mini-batches, and all articles are then described with the result.
+    """
+    texts = _worded(articles)
+    text_count = texts.count()
+    if not text_count:
+        mixtures = texts.selectExpr("article_id", "0 AS theme_no", "0D AS share")
+        return texts.selectExpr("0 AS theme_no", "words AS top_words", "array(0D) AS word_weights"), mixtures
+    vocabulary = list(_vocabulary(texts, text_count, common_share=0.1))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
+    vectors = materialize(counts.drop("words"))
+    batch_share = min(max(_THEME_BATCH_ARTICLES / text_count, 1 / _THEME_PASSES), 1.0)
+    model = LDA(k=k, maxIter=_THEME_PASSES, subsamplingRate=batch_share, learningOffset=1.0, seed=_SEED).fit(vectors)
+
+    known_words = F.split(F.lit(" ".join(vocabulary)), " ")
+    themes = model.describeTopics(_TOP_WORDS).select(
+        F.col("topic").alias("theme_no"),
+        F.transform("termIndices", lambda index: known_words[index]).alias("top_words"),
+        F.col("termWeights").alias("word_weights"),
+    )
+    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme_no", "share")
+    return themes, model.transform(vectors).select("article_id", shares)
+
+
+def article_clusters(spark: SparkSession, data_dir: str, *, k: int = 8) -> DataFrame:
+    """Group articles by subject without labels, and describe each group by its typical words."""
+    articles = spread(read_table(spark, data_dir, "articles").select("article_id", "body"), "article_id")
+    clusters = cluster_articles(articles, k)
+    return lookup(clusters, describe_clusters(articles, clusters), "cluster_no")
+
+
+def article_topic_model(spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 8) -> DataFrame:
+    """Discover the themes of the articles as weighted word lists, and each article's mixture of them.
+
+    Stores `themes` and `mixtures`, and returns one row per article with a word and theme.
+    """
+    output = output_folder(spark, output)
+    themes, mixtures = discover_themes(spread(read_table(spark, data_dir, "articles"), "article_id"), k)
+    return lookup(
+        StoredTable(spark, f"{output}/mixtures").overwrite(mixtures).read(),
+        StoredTable(spark, f"{output}/themes").overwrite(themes).read(),
+        "theme_no",
+    )
