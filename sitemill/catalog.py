@@ -10,7 +10,9 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from sitemill.activity.funnel import purchase_funnel
+from sitemill.activity.properties import event_property_summary
 from sitemill.activity.users import daily_active_users, user_value_deltas
+from sitemill.crawl.freshness import recrawl_priorities
 from sitemill.crawl.hosts import host_term_vectors
 from sitemill.crawl.links import anchor_text_index, broken_link_report, reverse_link_graph
 from sitemill.crawl.redirects import redirect_resolution
@@ -26,9 +28,10 @@ from sitemill.ingest.beacons import beacon_field_census, beacon_json_ingest
 from sitemill.ingest.conversion import format_conversion
 from sitemill.ingest.origin_log import origin_log_ingest
 from sitemill.ingest.revenue import revenue_csv_ingest, revenue_ledger_upsert
+from sitemill.learning.clusters import article_clusters
 from sitemill.learning.recommendations import site_recommendations
 from sitemill.learning.robots import robot_visitor_classifier
-from sitemill.learning.subjects import article_clusters, article_topic_model
+from sitemill.learning.themes import article_topic_model
 from sitemill.learning.topics import article_topic_classifier
 from sitemill.sales.baskets import parts_bought_together
 from sitemill.sales.customers import (
@@ -39,11 +42,13 @@ from sitemill.sales.customers import (
 )
 from sitemill.sales.lines import large_quantity_lines, line_status_summary
 from sitemill.sales.orders import order_subtotals, orders_by_line_match, orders_total_sort, orders_with_lines
+from sitemill.search.clicks import clicked_article_versions
 from sitemill.search.index import inverted_index_build
 from sitemill.search.live_index import index_incremental_update
 from sitemill.search.query_log import query_completions, search_click_report
 from sitemill.search.related import related_articles
 from sitemill.search.retrieval import phrase_search, ranked_search
+from sitemill.search.spelling import query_spelling_suggestions
 from sitemill.streaming.confirmations import stream_edge_origin_match
 from sitemill.streaming.traffic import stream_site_traffic
 from sitemill.streaming.trends import stream_trending_queries
@@ -54,6 +59,7 @@ from sitemill.text.grep import document_grep
 from sitemill.text.ngrams import ngram_counts, word_collocations, word_cooccurrence
 from sitemill.text.word_count import tf_idf_weights, word_count
 from sitemill.traffic.daily import daily_traffic_refresh
+from sitemill.traffic.earnings import site_revenue_yield
 from sitemill.traffic.estimates import (
     approx_heavy_clients,
     approx_latency_percentiles,
@@ -64,7 +70,9 @@ from sitemill.traffic.health import edge_origin_reconciliation, site_error_spike
 from sitemill.traffic.origins import referrer_sources, traffic_by_country
 from sitemill.traffic.pages import hourly_page_hits, page_transitions, top_pages
 from sitemill.traffic.site_sets import frequent_site_sets
+from sitemill.traffic.speed import site_page_speed
 from sitemill.traffic.visitors import visitor_sessions, weekly_retention
+from sitemill.traffic.visits import landing_page_report, site_peak_concurrency
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -75,6 +83,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         word_collocations,
         word_count,
         tf_idf_weights,
+        clicked_article_versions,
         inverted_index_build,
         index_incremental_update,
         query_completions,
@@ -82,6 +91,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         related_articles,
         ranked_search,
         phrase_search,
+        query_spelling_suggestions,
+        recrawl_priorities,
         host_term_vectors,
         reverse_link_graph,
         anchor_text_index,
@@ -97,6 +108,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         revenue_csv_ingest,
         revenue_ledger_upsert,
         daily_traffic_refresh,
+        site_revenue_yield,
         approx_unique_visitors,
         approx_latency_percentiles,
         approx_heavy_clients,
@@ -109,9 +121,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         top_pages,
         page_transitions,
         frequent_site_sets,
+        site_page_speed,
         visitor_sessions,
         weekly_retention,
+        landing_page_report,
+        site_peak_concurrency,
         purchase_funnel,
+        event_property_summary,
         daily_active_users,
         user_value_deltas,
         parts_bought_together,
@@ -131,9 +147,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         article_pagerank,
         hubs_and_authorities,
         link_triangles,
+        article_clusters,
         site_recommendations,
         robot_visitor_classifier,
-        article_clusters,
         article_topic_model,
         article_topic_classifier,
         stream_edge_origin_match,

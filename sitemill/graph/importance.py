@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph
 from sitemill.operators.joins import lookup
-from sitemill.plans.sizing import task_count
 from sitemill.plans.workspace import Checkpoint, materialize
 
 HUB_LINKS = 100_000
 _STEPS_PER_CHECKPOINT = 4
-_SMALLEST_TASK = 256 * 1024
 
 
 @contextmanager
@@ -26,7 +24,8 @@ def _flow(
     The links are partitioned, sorted and cached once, so a step shuffles only scores and partial
     sums. A node's links are salted into parts of about `hub_links`, by its `degree`.
     """
-    tasks, parts = task_count(links, _SMALLEST_TASK), f"{degree} DIV {hub_links} + 1"
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = f"{degree} DIV {hub_links} + 1"
     routes = (
         lookup(links.toDF("node", "receiver"), degrees, "node")
         .selectExpr("node", f"pmod(hash(receiver), {parts}) AS part", "receiver")
@@ -38,7 +37,7 @@ def _flow(
     def send(scores: DataFrame, **amounts: str) -> DataFrame:
         offered = (f"{amount} AS {name}" for name, amount in amounts.items())
         parcels = scores.selectExpr("node", f"explode(sequence(0L, {parts} - 1)) AS part", *offered)
-        delivered = routes.join(parcels.repartition(tasks, "node", "part").hint("merge"), ["node", "part"])
+        delivered = routes.join(parcels, ["node", "part"])
         sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts)
         return (
             delivered.selectExpr("receiver AS node", *amounts)

@@ -103,6 +103,7 @@ def site_recommendations(
 
     stored = StoredTable(spark, f"{output}/recommendations").overwrite(recommend(history, k)).read()
     most_visited = best_unvisited(popular_offers(history, k), history, k)
-    rates = hit_rates(visits.where("is_held_out"), model=stored, most_visited=most_visited)
+    discoveries = visits.where("is_held_out").join(history, "visitor_id", "left_semi")
+    rates = hit_rates(discoveries, model=stored, most_visited=most_visited)
     StoredTable(spark, f"{output}/hit_rates").overwrite(rates)
     return stored

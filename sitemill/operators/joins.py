@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing a group to one task as a window would."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return lookup(rows, per_group, keys)

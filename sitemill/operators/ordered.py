@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitemill.plans.evaluation import with_computed
+
 SLICE_ROWS = 100_000
 _CUT_BITS = 16
 _MOST_CUTS = 2**_CUT_BITS - 1
@@ -76,9 +78,10 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slic
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
-    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
+    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_passed", F.lit(0))
     # A binary search for the number of cuts up to the row's position.
     for step in (2**bit for bit in reversed(range(_CUT_BITS))):
-        is_passed = f"get(_cuts, _slice + {step - 1}) <= _position"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({is_passed}, {step}, 0)"))
-    return rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")
+        is_passed = f"get(_cuts, _passed + {step - 1}) <= _position"
+        rows = rows.withColumn("_passed", F.expr(f"_passed + IF({is_passed}, {step}, 0)"))
+    rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")
+    return with_computed(rows, "_slice", F.col("_passed")).drop("_passed")

@@ -12,33 +12,39 @@ from sitemill.operators.ranking import first_per_key
 
 
 def join_narrowest_range(
-    rows: DataFrame, number: str, ranges: DataFrame, first: str, last: str, range_id: str, cell_width: int
+    rows: DataFrame, number: str, ranges: DataFrame, bounds: tuple[str, str], range_id: str, grid: range
 ) -> DataFrame:
-    """Left join each row to the narrowest range from `first` to `last` that includes its `number`.
+    """Left join each row to the narrowest range whose two `bounds` include its `number`.
 
-    The lowest `range_id` wins a tie. Overlaps are settled among the ranges beforehand, so each
-    row finds one match at most and the large side is never multiplied.
+    The lowest `range_id` wins a tie. `grid` spans all possible numbers, and its step is the width
+    of a cell. Overlaps are settled among the ranges beforehand, so each row finds one match at
+    most and the large side is never multiplied.
     """
-    segments = _disjoint_segments(ranges, first, last, range_id, cell_width)
     point = F.col(number)
-    inside = (_cell(point, cell_width) == F.col("_cell")) & (point >= F.col("_from")) & (point < F.col("_until"))
-    return rows.join(segments, inside, "left").drop("_cell", "_from", "_until")
+    inside = (point >= F.col("_from")) & (point < F.col("_until"))
+    segments = _disjoint_segments(ranges, bounds, range_id, grid)
+    joined = rows.join(segments, (_cell(point, grid) == F.col("_cell")) & inside, "left")
+    return joined.drop("_cell", "_from", "_until")
 
 
-def _disjoint_segments(ranges: DataFrame, first: str, last: str, range_id: str, width: int) -> DataFrame:
+def _disjoint_segments(ranges: DataFrame, bounds: tuple[str, str], range_id: str, grid: range) -> DataFrame:
     """Cut each cell wherever a range starts or ends, and give each piece the range that wins it."""
-    low, high, cell_start = F.col(first), F.col(last), F.col("_cell") * width
-    cells = F.sequence(_cell(low, width), _cell(high, width))
+    first, last = map(F.col, bounds)
+    low, high = F.greatest(first, F.lit(grid.start)), F.least(last, F.lit(grid.stop - 1))
+    cells = F.sequence(_cell(low, grid), _cell(high, grid))
     pieces = ranges.where(low <= high).withColumn("_cell", F.explode(cells))
-    edges = F.array(F.greatest(low, cell_start), F.least(high + 1, cell_start + width))
+    cell_start = F.col("_cell") * grid.step
+    edges = F.array(F.greatest(low, cell_start), F.least(high + 1, cell_start + grid.step))
     segments = (
         pieces.select("_cell", F.explode(edges).alias("_from"))
         .distinct()
         .withColumn("_until", F.lead("_from").over(Window.partitionBy("_cell").orderBy("_from")))
     )
-    covering = lookup(segments, pieces, "_cell").where((low <= F.col("_from")) & (F.col("_until") <= high + 1))
-    return first_per_key(covering, ["_cell", "_from"], [high - low, range_id])
+    is_covered = (low <= F.col("_from")) & (F.col("_until") <= high + 1)
+    width = last.cast("decimal(20,0)") - first
+    covering = lookup(segments, pieces, "_cell").where(is_covered)
+    return first_per_key(covering, ["_cell", "_from"], [width, range_id])
 
 
-def _cell(number: Column, width: int) -> Column:
-    return F.floor(number / width)
+def _cell(number: Column, grid: range) -> Column:
+    return F.floor(number / grid.step)

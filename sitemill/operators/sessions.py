@@ -21,14 +21,18 @@ def session_fragments(
     return periods.agg(F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"), *measures).drop("_period")
 
 
-def number_sessions(fragments: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataFrame:
-    """Add `session_no`, from 1 for each key, to fragments or whole sessions, which may overlap."""
+def join_fragments(
+    fragments: DataFrame, keys: Sequence[str], gap_minutes: int, *measures: Column
+) -> DataFrame:
+    """Aggregate fragments into sessions, with `session_no` from 1 for each key.
+
+    Earlier sessions may be among the fragments, and fragments may overlap.
+    """
     in_time = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     last_seen = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.col("started_at") > last_seen + minutes(gap_minutes)
-    pauses = F.count_if("_after_pause").over(in_time)
     return (
-        fragments.withColumn("_after_pause", after_pause)
-        .withColumn("session_no", (pauses + 1).cast("int"))
-        .drop("_after_pause")
+        fragments.withColumn("_after_pause", F.col("started_at") > last_seen + minutes(gap_minutes))
+        .withColumn("session_no", (F.count_if("_after_pause").over(in_time) + 1).cast("int"))
+        .groupBy(*keys, "session_no")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *measures)
     )

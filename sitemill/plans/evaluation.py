@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, once
-    for each mention. It can't do that to the output of a generator.
+    Spark traces filters and join keys through a projection by copying the projected expression
+    into them, once for each mention. It can't do that to the output of a generator.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))

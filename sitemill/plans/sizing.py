@@ -17,10 +17,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
-def task_count(rows: DataFrame, smallest_task: int = _SMALLEST_TASK) -> int:
+def task_count(rows: DataFrame) -> int:
     """One task per core, fewer for a tiny input and more where tasks would grow too large."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, size // smallest_task + 1), size // _LARGEST_TASK)
+    return max(min(cores, size // _SMALLEST_TASK + 1), size // _LARGEST_TASK)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -21,6 +21,7 @@ OPTIONS = {
         **_MICROSECONDS,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

@@ -130,7 +130,7 @@ class StoredTable:
             unseen = rows.distinct()
             if self.partitions:
                 unseen = unseen.join(self.read(self.partitions_of(rows)), key, "left_anti")
-            self._write(unseen, (), batch)
+            self._write(unseen.select(*rows.columns), (), batch)
         added = self._folders(write=self._commit.batches[batch])
         return self._scan(added).drop(_BUCKET)
 

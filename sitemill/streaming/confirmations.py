@@ -11,7 +11,8 @@ from sitemill.functions.times import minutes, period_start, seconds_between
 from sitemill.functions.web import trailing_trace_code
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import StoredTable
-from sitemill.streaming.runner import BY_DAY, catch_up, first_deliveries, read_arrivals, read_result, with_next_days
+from sitemill.streaming.days import BY_DAY, first_deliveries, with_next_days
+from sitemill.streaming.runner import catch_up, read_arrivals, read_result
 
 _WAIT_MINUTES = 10
 _MATCHES = (

@@ -8,7 +8,8 @@ from sitemill.functions.times import minutes, period_start
 from sitemill.functions.web import is_server_error
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import StoredTable
-from sitemill.streaming.runner import BY_DAY, catch_up, first_deliveries, read_arrivals, read_result
+from sitemill.streaming.days import BY_DAY, first_deliveries
+from sitemill.streaming.runner import catch_up, read_arrivals, read_result
 
 _WINDOW_MINUTES = 10
 _LATE_MINUTES = 60

@@ -8,7 +8,8 @@ from sitemill.operators.ranking import top_per_group
 from sitemill.plans.workspace import output_folder
 from sitemill.search.query_log import searched_phrases
 from sitemill.sources.store import StoredTable
-from sitemill.streaming.runner import BY_DAY, catch_up, first_deliveries, read_arrivals, read_result, with_next_days
+from sitemill.streaming.days import BY_DAY, first_deliveries, with_next_days
+from sitemill.streaming.runner import catch_up, read_arrivals, read_result
 
 _PLACES = 5
 _MIN_SEARCHES = 2

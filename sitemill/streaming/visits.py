@@ -1,4 +1,4 @@
-"""Visits: the runs of one visitor's requests to one site."""
+"""A stored table of visits that late requests extend and join."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,58 +6,44 @@ from pyspark.sql import functions as F
 from sitemill.functions.numbers import sum_or_zero
 from sitemill.functions.times import minutes
 from sitemill.operators.joins import lookup
-from sitemill.operators.sessions import number_sessions, session_fragments
+from sitemill.operators.sessions import join_fragments, session_fragments
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import StoredTable
-from sitemill.streaming.runner import BY_DAY, catch_up, first_deliveries, read_arrivals, read_result
+from sitemill.streaming.days import BY_DAY, first_deliveries
+from sitemill.streaming.runner import catch_up, read_arrivals, read_result
+from sitemill.traffic.visits import VISIT_GAP_MINUTES, VISIT_KEYS
 
-_GAP_MINUTES = 30
-_KEYS = ["site_id", "visitor_id"]
 _VISITS = (
     "site_id bigint, visitor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "requests bigint, bytes_total bigint"
 )
 
 
-def visit_fragments(requests: DataFrame) -> DataFrame:
-    """Parts of visits from requests without copies."""
-    measures = F.count("*").alias("requests"), sum_or_zero("bytes_sent").alias("bytes_total")
-    return session_fragments(requests, _KEYS, "ts", _GAP_MINUTES, *measures)
-
-
-def join_visits(parts: DataFrame) -> DataFrame:
-    """Make one visit of the fragments and visits that no long pause separates."""
-    return (
-        number_sessions(parts, _KEYS, _GAP_MINUTES)
-        .groupBy(*_KEYS, "session_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("requests").alias("requests"),
-            F.sum("bytes_total").alias("bytes_total"),
-        )
-        .drop("session_no")
-    )
-
-
 def update_visits(requests: DataFrame, output: str, batch: str) -> None:
     """Extend, join or start the stored `visits` with a batch's new requests.
 
     Visits are stored by the day on which they end. One that ended more than a pause before the
     batch's earliest request can't change, so the days before that are neither read nor written.
     """
-    known = requests.where(F.col("visitor_id").isNotNull()).select("request_id", *_KEYS, "ts", "bytes_sent")
+    known = requests.dropna(subset="visitor_id").select("request_id", *VISIT_KEYS, "ts", "bytes_sent")
     fresh = first_deliveries(known, f"{output}/requests", "request_id", "ts", batch)
-    earliest_day = fresh.agg(F.to_date(F.min("ts") - minutes(_GAP_MINUTES)).cast("string")).first()[0]
+    earliest_day = fresh.agg(F.to_date(F.min("ts") - minutes(VISIT_GAP_MINUTES))).first()[0]
     if earliest_day is None:
         return
-    fragments, day = visit_fragments(fresh), F.to_date("ended_at")
-    table = StoredTable(requests.sparkSession, f"{output}/visits", BY_DAY).create(fragments.withColumn("day", day))
-    days = [stored_day for stored_day in table.partitions if stored_day >= earliest_day]
-    stored, active = table.read(days).drop("day"), fresh.select(*_KEYS).distinct()
-    changed = join_visits(lookup(stored, active, _KEYS, "left_semi").unionByName(fragments))
-    visits = lookup(stored, active, _KEYS, "left_anti").unionByName(changed)
-    table.overwrite(visits.withColumn("day", day), days, batch)
+    measures = F.count("*").alias("requests"), sum_or_zero("bytes_sent").alias("bytes_total")
+    fragments = _with_day(session_fragments(fresh, VISIT_KEYS, "ts", VISIT_GAP_MINUTES, *measures))
+
+    table = StoredTable(requests.sparkSession, f"{output}/visits", BY_DAY).create(fragments)
+    days = [day for day in table.partitions if day >= earliest_day.isoformat()]
+    stored, active = table.read(days), fresh.select(*VISIT_KEYS).distinct()
+    parts = lookup(stored, active, VISIT_KEYS, "left_semi").unionByName(fragments)
+    sums = (F.sum(column).alias(column) for column in ("requests", "bytes_total"))
+    changed = _with_day(join_fragments(parts, VISIT_KEYS, VISIT_GAP_MINUTES, *sums).drop("session_no"))
+    table.overwrite(lookup(stored, active, VISIT_KEYS, "left_anti").unionByName(changed), days, batch)
+
+
+def _with_day(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("day", F.to_date("ended_at"))
 
 
 def stream_site_visits(

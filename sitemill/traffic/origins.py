@@ -10,8 +10,8 @@ from sitemill.operators.ranges import join_narrowest_range
 from sitemill.operators.ranking import without_copies
 from sitemill.sources.tables import read_tables
 
-# The widest possible block covers 65,536 such cells, and a cell holds at most as many segments.
-_ADDRESS_CELL = 2**16
+# The widest block covers 65,536 cells of this grid, and a cell holds at most as many segments.
+_IPV4_GRID = range(0, 2**32, 2**16)
 
 
 def classify_referrers(requests: DataFrame, sites: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def count_by_country(requests: DataFrame, blocks: DataFrame, sites: DataFrame) -
     address = ipv4_number("client_ip").alias("address")
     distinct = without_copies(requests, "request_id", address, "site_id", "visitor_id", "bytes_sent")
     placed = join_narrowest_range(
-        distinct, "address", blocks, "first_addr", "last_addr", "block_id", _ADDRESS_CELL
+        distinct, "address", blocks, ("first_addr", "last_addr"), "block_id", _IPV4_GRID
     )
     return (
         lookup(placed, sites, "site_id", "left")

@@ -18,7 +18,8 @@ def is_served() -> Column:
 
 def page_views(requests: DataFrame) -> DataFrame:
     """The pages that known visitors were served, each request once and without static files."""
-    views = requests.where(is_served() & F.col("visitor_id").isNotNull() & ~F.col("uri").startswith("/static/"))
+    known = requests.where(F.col("visitor_id").isNotNull() & F.col("site_id").isNotNull())
+    views = known.where(is_served() & ~F.col("uri").startswith("/static/"))
     return without_copies(views, "request_id", "visitor_id", "site_id", "ts", page_path("uri").alias("page"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitemill.functions.times import week_start
 from sitemill.operators.ranking import without_copies
-from sitemill.operators.sessions import number_sessions, session_fragments
+from sitemill.operators.sessions import join_fragments, session_fragments
 from sitemill.sources.tables import read_table
 
 
@@ -26,17 +26,14 @@ def sessionize(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.min(request).alias("entry"),
         F.max(request).alias("exit"),
     )
-    return (
-        number_sessions(fragments, ["visitor_id"], gap_minutes)
-        .groupBy("visitor_id", "session_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("requests").alias("requests"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("sites")))).cast("long").alias("site_count"),
-            F.min("entry")["uri"].alias("entry_uri"),
-            F.max("exit")["uri"].alias("exit_uri"),
-        )
+    return join_fragments(
+        fragments,
+        ["visitor_id"],
+        gap_minutes,
+        F.sum("requests").alias("requests"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("sites")))).cast("long").alias("site_count"),
+        F.min("entry")["uri"].alias("entry_uri"),
+        F.max("exit")["uri"].alias("exit_uri"),
     )
 
 
