@@ -21,7 +21,8 @@ def steps_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """
     events = events.dropna(subset=["user_id", "ts"]).withColumn("event_day", F.to_date("ts"))
     first, *later = (events.where(F.col("event_type") == step) for step in steps)
-    reached = [first.groupBy(*_USER_DAY).agg(F.min("ts").alias("started_at"), F.min("ts").alias("reached_at"))]
+    started = first.groupBy(*_USER_DAY).agg(F.min("ts").alias("started_at"))
+    reached = [started.withColumn("reached_at", F.col("started_at"))]
     for candidates in later:
         in_time = lookup(candidates, reached[-1], _USER_DAY).where(F.col("ts") > F.col("reached_at"))
         reached.append(in_time.groupBy(*_USER_DAY, "started_at").agg(F.min("ts").alias("reached_at")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.functions.numbers import finite
-from sitemill.operators.ordered import SLICE_ROWS, along_order
+from sitemill.operators.ordered import along_order
 from sitemill.sources.tables import read_table, with_row_id
 
 _WEEK = 7
@@ -38,7 +38,7 @@ def count_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def value_deltas(events: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def value_deltas(events: DataFrame) -> DataFrame:
     """Number each user's events in time, with the change of value and its running total.
 
     `events` needs a `row_id` that tells repeated rows apart, such as `with_row_id` adds.
@@ -50,7 +50,6 @@ def value_deltas(events: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
         ["ts", "event_id", "is_missing", "event_value", "row_id"],
         previous={"value_before": "event_value"},
         totals={"seq": F.lit(1), "running_total": F.col("event_value")},
-        slice_rows=slice_rows,
     )
     change = (F.col("event_value") - F.col("value_before")).alias("value_change")
     return ordered.select("user_id", "seq", "event_id", "ts", "event_value", change, "running_total")

@@ -69,7 +69,8 @@ def _with_targets(tags: DataFrame) -> DataFrame:
 def reverse_link_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract the links of crawled pages and store them for lookup by their target."""
     fetches = read_table(spark, data_dir, "crawl_fetches")
-    table = StoredTable(spark, output_folder(spark, output), Layout.keyed("target_url", bucket_count(fetches)))
+    by_target = Layout.keyed("target_url", bucket_count(fetches))
+    table = StoredTable(spark, output_folder(spark, output), by_target)
     return table.overwrite(reverse_links(current_pages(fetches))).read()
 
 

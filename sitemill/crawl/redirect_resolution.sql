@@ -14,6 +14,7 @@ WITH RECURSIVE latest AS (
     SELECT * FROM walks WHERE reached NOT IN (SELECT url FROM redirects)
 )
 SELECT redirects.url,
-    CASE WHEN reached IS NULL THEN 'loop' WHEN fetch_id IS NULL THEN 'unfetched' ELSE 'fetched' END AS outcome,
+    CASE WHEN reached IS NULL THEN 'loop' WHEN fetch_id IS NULL THEN 'unfetched' ELSE 'fetched' END
+        AS outcome,
     reached AS final_url, http_status AS final_status, len(passed)::INT AS hops
 FROM redirects LEFT JOIN ends USING (url) LEFT JOIN latest ON latest.url = reached

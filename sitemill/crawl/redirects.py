@@ -13,7 +13,7 @@ def resolve_redirects(fetches: DataFrame) -> DataFrame:
     """For each redirecting URL, the end of its chain: 'fetched', 'unfetched' or none, a 'loop'."""
     latest = latest_fetches(fetches)
     redirects = latest.where(F.col("http_status").between(300, 399) & F.col("redirect_to").isNotNull())
-    chains = follow_chains(redirects.select(F.col("url").alias("node"), F.col("redirect_to").alias("successor")))
+    chains = follow_chains(redirects.selectExpr("url AS node", "redirect_to AS successor"))
     ends = latest.select(F.col("url").alias("end"), "fetch_id", "http_status")
     outcome = F.when(F.isnull("end"), "loop").when(F.isnull("fetch_id"), "unfetched").otherwise("fetched")
     return lookup(chains, ends, "end", "left").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.operators.ordered import SLICE_ROWS, along_order
+from sitemill.operators.ordered import along_order
 from sitemill.operators.ranking import latest_per_key
 from sitemill.plans.sizing import bucket_count
 from sitemill.plans.workspace import output_folder
@@ -27,13 +27,13 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     return latest_fetches(fetches).where(has_page()).select("url", "html")
 
 
-def page_history(fetches: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def page_history(fetches: DataFrame) -> DataFrame:
     """The fetches that brought a page, and whether it `has_changed`; null for a URL's first.
 
     Pages are compared by their SHA-256 digests, so no HTML is shuffled.
     """
     digests = fetches.where(has_page()).select("url", *FETCH_ORDER, F.sha2("html", 256).alias("digest"))
-    compared = along_order(digests, ["url"], FETCH_ORDER, previous={"before": "digest"}, slice_rows=slice_rows)
+    compared = along_order(digests, ["url"], FETCH_ORDER, previous={"before": "digest"})
     return compared.select("url", *FETCH_ORDER, (F.col("digest") != F.col("before")).alias("has_changed"))
 
 
@@ -41,7 +41,8 @@ def take_snapshot(fetches: DataFrame) -> DataFrame:
     """The last fetch of each URL, with how often the URL was fetched and its page changed."""
     attempts = fetches.groupBy("url").agg(F.count("*").alias("fetch_count"))
     changes = page_history(fetches).groupBy("url").agg(F.count_if("has_changed").alias("change_count"))
-    return latest_fetches(fetches).join(attempts, "url").join(changes, "url", "left").fillna(0, "change_count")
+    counts = attempts.join(changes, "url", "left").fillna(0)
+    return latest_fetches(fetches).join(counts, "url")
 
 
 def crawl_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -28,18 +28,21 @@ def find_communities(graph: LinkGraph, max_passes: int = 50, settled_share: floa
         labels = state.save(moved, nodes=F.count("*"), restless=F.count_if("is_restless"))
         if state.metrics["restless"] <= settled_share * state.metrics["nodes"]:
             break
-    everyone = graph.nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    everyone = graph.nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     return name_groups(everyone, "community")
 
 
 def _move(labels: DataFrame, edges: DataFrame, edge_ends: int, seed: int) -> DataFrame:
-    """One pass. `is_restless` marks the nodes that had a better community, moved or not."""
-    heard = lookup(edges, labels.selectExpr("node AS dst", "label"), "dst").selectExpr("src", "label", "1", "NULL")
+    """One pass. `is_restless` marks the nodes that had a better community, moved or not.
+
+    A community's `volume` is the sum of its members' degrees. A node deducts its `own_share` of it.
+    """
+    heard = lookup(edges, labels.selectExpr("node AS dst", "label"), "dst")
     options = (
         labels.selectExpr("node", "label AS option", "0 AS edges", "degree AS own_share")
-        .union(heard)
+        .union(heard.selectExpr("src AS node", "label AS option", "1 AS edges", "0 AS own_share"))
         .groupBy("node", "option")
-        .agg(F.expr("sum(edges) AS edges"), F.expr("coalesce(max(own_share), 0) AS own_share"))
+        .agg(F.sum("edges").alias("edges"), F.sum("own_share").alias("own_share"))
     )
     volumes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
     # Gains within one edge of each other tie and the larger community wins, which lets the small

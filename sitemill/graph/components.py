@@ -17,9 +17,7 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     """
     edges, state, renamings = graph.links, Checkpoint(), []
     while not renamings or state.metrics["edges"]:
-        seed = len(renamings)
-        lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns))
-        names = materialize(both_ways(edges).groupBy("src").agg(F.min(lowest)["id"].alias("name")))
+        names = materialize(_new_names(edges, seed=len(renamings)))
         renamings.append(names)
         renamed = lookup(lookup(edges, names.toDF("src", "a"), "src"), names.toDF("dst", "b"), "dst")
         merged = renamed.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
@@ -33,6 +31,11 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     return name_groups(materialize(labels), "component")
 
 
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst"))
+    return both_ways(edges).groupBy("src").agg(F.min(F.least(*ends))["id"].alias("name"))
+
+
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of articles that links connect, and so the islands cut off from the rest."""
     return connected_components(LinkGraph.read(spark, data_dir))

@@ -23,18 +23,23 @@ def shortest_paths(graph: LinkGraph, start: int | None) -> DataFrame:
     to junction, so a long chain doesn't cost one pass per link.
     """
     is_start = F.col("node") == F.lit(start)
-    sources = graph.links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("successor"), F.count("*").alias("n"))
-    chains = follow_chains(sources.where((F.col("n") == 1) & ~is_start))
+    incoming = graph.links.groupBy(F.col("dst").alias("node"))
+    sources = incoming.agg(F.min("src").alias("successor"), F.count("*").alias("links"))
+    chains = follow_chains(sources.where((F.col("links") == 1) & ~is_start))
     behind = graph.nodes.join(chains, "node", "left").selectExpr(
         "node", "coalesce(end, node) AS junction", "coalesce(hops, 0) AS offset"
     )
-    into_junctions = lookup(graph.links, chains.select(F.col("node").alias("dst")), "dst", "left_anti")
+    into_junctions = lookup(graph.links, chains.selectExpr("node AS dst"), "dst", "left_anti")
     roads = lookup(into_junctions.toDF("node", "dst"), behind, "node")
-    reached = _search(materialize(roads.selectExpr("junction", "dst", "offset + 1 AS length")), graph.nodes.where(is_start))
+    roads = materialize(roads.selectExpr("junction", "dst", "offset + 1 AS length"))
+    reached = _search(roads, graph.nodes.where(is_start))
 
     hops = lookup(behind, reached, "junction", "left").selectExpr("node", "int(hops + offset) AS hops")
-    arrivals = lookup(graph.links, hops.dropna().toDF("src", "hops"), "src")
-    previous = arrivals.groupBy(F.col("dst").alias("node")).agg(F.min(F.struct("hops", "src"))["src"].alias("previous_id"))
+    previous = (
+        lookup(graph.links, hops.dropna().toDF("src", "hops"), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min_by("src", F.struct("hops", "src")).alias("previous_id"))
+    )
     return hops.join(previous.where(~is_start), "node", "left").withColumnRenamed("node", "article_id")
 
 
@@ -43,10 +48,10 @@ def _search(roads: DataFrame, start: DataFrame) -> DataFrame:
     state = Checkpoint()
     reached = start.selectExpr("node AS junction", "0L AS hops", "true AS is_news")
     while not state.metrics or state.metrics["news"]:
-        offers = lookup(roads, reached.where("is_news"), "junction").selectExpr("dst", "NULL", "hops + length")
+        offers = lookup(roads, reached.where("is_news"), "junction")
         best = (
             reached.selectExpr("junction", "hops AS known", "hops AS offered")
-            .union(offers)
+            .union(offers.selectExpr("dst AS junction", "NULL AS known", "hops + length AS offered"))
             .groupBy("junction")
             .agg(F.min("offered").alias("hops"), F.expr("NOT min(offered) <=> min(known) AS is_news"))
         )

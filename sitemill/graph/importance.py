@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph
 from sitemill.operators.joins import lookup
+from sitemill.plans.sizing import task_count
 from sitemill.plans.workspace import Checkpoint, materialize
 
 HUB_LINKS = 100_000
@@ -24,12 +25,11 @@ def _flow(
     The links are partitioned, sorted and cached once, so a step shuffles only scores and partial
     sums. A node's links are salted into parts of about `hub_links`, by its `degree`.
     """
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = f"{degree} DIV {hub_links} + 1"
     routes = (
         lookup(links.toDF("node", "receiver"), degrees, "node")
         .selectExpr("node", f"pmod(hash(receiver), {parts}) AS part", "receiver")
-        .repartition(tasks, "node", "part")
+        .repartition(task_count(links), "node", "part")
         .sortWithinPartitions("node", "part")
         .persist()
     )

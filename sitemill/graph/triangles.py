@@ -18,13 +18,15 @@ def count_triangles(graph: LinkGraph) -> DataFrame:
     edges = graph.links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
     degrees = both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
     for end in ("src", "dst"):
-        edges = lookup(edges, degrees.selectExpr(f"node AS {end}", f"struct(degree, node) AS {end}_rank"), end)
+        ranks = degrees.selectExpr(f"node AS {end}", f"struct(degree, node) AS {end}_rank")
+        edges = lookup(edges, ranks, end)
     upward = materialize(
         edges.selectExpr("least(src_rank, dst_rank).node AS low", "greatest(src_rank, dst_rank).node AS high")
     )
     above = upward.groupBy("low").agg(F.collect_list("high"))
+    with_low = lookup(upward, above.toDF("low", "above_low"), "low")
     closed = (
-        lookup(lookup(upward, above.toDF("low", "above_low"), "low"), above.toDF("high", "above_high"), "high")
+        lookup(with_low, above.toDF("high", "above_high"), "high")
         .select("low", "high", F.explode(F.array_intersect("above_low", "above_high")).alias("top"))
         .select(F.explode(F.array("low", "high", "top")).alias("node"))
         .groupBy("node")

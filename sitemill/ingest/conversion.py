@@ -22,7 +22,8 @@ def export_formats(table: DataFrame, path: str, formats: Sequence[str]) -> DataF
     with Location(spark, path).published() as staging:
         for name in formats:
             write_files(table, f"{staging}/{name}", name)
-        counts = dict(_read_formats(spark, staging, formats, table.schema).groupBy("file_format").count().collect())
+        written = _read_formats(spark, staging, formats, table.schema)
+        counts = dict(written.groupBy("file_format").count().collect())
         for name in formats:
             if counts.get(name, 0) != expected:
                 raise ValueError(f"the {name} export holds {counts.get(name, 0)} of {expected} rows")
@@ -46,4 +47,5 @@ def format_conversion(
     formats: str = "parquet,csv,json",
 ) -> DataFrame:
     """Export a table as Parquet, CSV and JSON lines, and read each back without loss."""
-    return export_formats(read_table(spark, data_dir, table), output_folder(spark, output), formats.split(","))
+    rows = read_table(spark, data_dir, table)
+    return export_formats(rows, output_folder(spark, output), formats.split(","))

@@ -10,7 +10,8 @@ WITH matched AS (
     FROM origin_log
 ), timed AS (
     SELECT *, try_cast(found.zone AS INT) AS shift,
-        if(abs(shift) <= 1800 AND found.clock NOT LIKE '%/0000:%', try_strptime(found.clock, '%d/%b/%Y:%H:%M:%S'), NULL)
+        try_strptime(found.clock, '%d/%b/%Y:%H:%M:%S') AS local_ts,
+        if(abs(shift) <= 1800 AND year(local_ts) > 0, local_ts, NULL)
             - to_minutes(shift // 100 * 60 + shift % 100) AS ts,
         if(ts IS NULL, NULL, found) AS line
     FROM matched

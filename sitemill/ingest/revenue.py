@@ -23,8 +23,9 @@ _MONEY = "decimal(18,2)"
 def parse_revenue_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of `raw_line`, or else its first `problem`. Headers and empty lines go."""
     line = F.col("raw_line")
-    split = F.when(line.rlike(_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1))
-    shaped = with_computed(lines.where(~line.isin("", ",".join(_HEADER))), "fields", split)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
+    records = lines.where(~line.isin("", ",".join(_HEADER)))
+    shaped = with_computed(records, "fields", F.when(line.rlike(_LINE), fields))
     texts = shaped.withColumns({name: _unquoted(F.get("fields", i)) for i, name in enumerate(_HEADER)})
     typed = {
         "entry_ref": F.col("entry_ref"),
@@ -60,7 +61,8 @@ def ledger_statements(parsed_lines: DataFrame) -> DataFrame:
 
 def settle_entries(records: DataFrame) -> DataFrame:
     """One ledger record per entry. Neither the order nor the repetition of records matters."""
-    return records.groupBy("entry_ref").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    entries = records.groupBy("entry_ref")
+    return entries.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
 
 
 def ledger_entries(records: DataFrame) -> DataFrame:

@@ -42,9 +42,13 @@ def learn_affinities(history: DataFrame) -> DataFrame:
 
 
 def popular_offers(history: DataFrame, k: int) -> DataFrame:
-    """For each visitor just enough of the most visited sites that `k` are new, scored by minus rank."""
+    """For each visitor just enough of the most visited sites that `k` are new, scored by minus rank.
+
+    The ranking is one window, over one row per site.
+    """
     by_visitors = Window.orderBy(F.desc("count"), "site_id")
-    ranked = history.groupBy("site_id").count().select("site_id", F.row_number().over(by_visitors).alias("rank"))
+    audiences = history.groupBy("site_id").count()
+    ranked = audiences.select("site_id", F.row_number().over(by_visitors).alias("rank"))
     ranks = F.explode(F.sequence(F.lit(1), F.col("count").cast("int") + k)).alias("rank")
     wanted = history.groupBy("visitor_id").count().select("visitor_id", ranks)
     return lookup(wanted, ranked, "rank").select(*_VISIT, (-F.col("rank")).cast("double").alias("score"))
@@ -97,7 +101,7 @@ def site_recommendations(
     output = output_folder(spark, output)
     requests = read_table(spark, data_dir, "edge_requests")
     last_day = requests.agg(F.to_date(F.max("ts"))).scalar()
-    visits = requests.where(F.col("visitor_id").isNotNull()).groupBy(*_VISIT).agg(F.min("ts").alias("first_ts"))
+    visits = requests.dropna(subset="visitor_id").groupBy(*_VISIT).agg(F.min("ts").alias("first_ts"))
     visits = materialize(visits.withColumn("is_held_out", F.datediff(last_day, "first_ts") < held_out_days))
     history = visits.where(~F.col("is_held_out"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemill.operators.joins import lookup
-from sitemill.operators.ordered import SLICE_ROWS, along_order
+from sitemill.operators.ordered import along_order
 from sitemill.plans.workspace import materialize
 
 
@@ -14,7 +14,6 @@ def as_of_join(
     key: str,
     event_order: tuple[str, str],
     state_order: tuple[str, str],
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Left join each event to the latest of its key's states that began no later than the event.
 
@@ -25,14 +24,14 @@ def as_of_join(
 
     def timeline(rows: DataFrame, order: tuple[str, str], kind: str) -> DataFrame:
         whole = F.struct(*(column for column in rows.columns if column != key))
-        return rows.select(key, *order, F.lit(kind == "_event"), whole).toDF(key, "_at", "_id", "_is_event", kind)
+        entries = rows.select(key, *order, F.lit(kind == "_event"), whole)
+        return entries.toDF(key, "_at", "_id", "_is_event", kind)
 
     merged = timeline(events, event_order, "_event").unionByName(
         timeline(states, state_order, "_state").where(F.col(key).isNotNull()), allowMissingColumns=True
     )
     states_so_far = {"_version": (~F.col("_is_event")).cast("int")}
-    counted = along_order(merged, [key], ["_at", "_is_event", "_id"], totals=states_so_far, slice_rows=slice_rows)
-    counted = materialize(counted)
+    counted = materialize(along_order(merged, [key], ["_at", "_is_event", "_id"], totals=states_so_far))
     versions = counted.where("NOT _is_event").select(key, "_version", "_state.*")
     dated = counted.where("_is_event").select(key, "_version", "_event.*").select(*events.columns, "_version")
     return lookup(dated, versions, [key, "_version"], "left").drop("_version")

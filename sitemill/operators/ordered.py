@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitemill.plans.evaluation import with_computed
+from sitemill.plans.workspace import Checkpoint
 
-SLICE_ROWS = 100_000
-_CUT_BITS = 16
-_MOST_CUTS = 2**_CUT_BITS - 1
+SLICE_ROWS_SETTING = "spark.sitemill.sliceRows"
+_SLICE_ROWS = 100_000
+_MOST_CUTS = 200_000
 
 
 def along_order(
@@ -25,7 +26,6 @@ def along_order(
     *,
     previous: Mapping[str, str] | None = None,
     totals: Mapping[str, Column] | None = None,
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add columns that depend on the rows before each row of a key.
 
@@ -36,6 +36,7 @@ def along_order(
     """
     previous, totals = previous or {}, totals or {}
     slice_keys = [*keys, "_slice"]
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
     sliced = with_slices(rows, keys, order, slice_rows)
 
     slices = sliced.where("_is_cut").groupBy(*slice_keys)
@@ -65,22 +66,26 @@ def along_order(
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
     """Add `_slice`, which rises along each key's order about once in `slice_rows` rows.
 
-    `_is_cut` says whether the key has a cut at all. There are at most 65,535 cuts, which bounds
+    `_is_cut` says whether the key has a cut at all. There are at most 200,000 cuts, which bounds
     the broadcast; on a larger input the slices grow instead.
     """
     rows = rows.withColumn("_position", F.struct(*order))
-    ticket = F.xxhash64(*keys, *order)
-    cuts = (
+    ticket, state = F.xxhash64(*keys, *order), Checkpoint()
+    cuts = state.save(
         rows.where(ticket % slice_rows == 0)
         .select(ticket.alias("_ticket"), *keys, "_position")
-        .orderBy("_ticket", *keys, "_position")
+        .orderBy("_ticket")
         .limit(_MOST_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts")),
+        most=F.zeroifnull(F.max(F.size("_cuts"))),
     )
-    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_passed", F.lit(0))
+    most_cuts = state.metrics["most"]
+    # Told that there are no cuts, the optimizer reduces the whole plan to a plain window.
+    cuts = F.broadcast(cuts) if most_cuts else cuts.limit(0)
+    rows = rows.join(cuts, list(keys), "left").withColumn("_passed", F.lit(0))
     # A binary search for the number of cuts up to the row's position.
-    for step in (2**bit for bit in reversed(range(_CUT_BITS))):
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         is_passed = f"get(_cuts, _passed + {step - 1}) <= _position"
         rows = rows.withColumn("_passed", F.expr(f"_passed + IF({is_passed}, {step}, 0)"))
     rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")

@@ -12,9 +12,8 @@ def tiled_self_join(rows: DataFrame, group: str, member: str, tiles: Column, con
     work but doesn't shrink it: callers first remove the rows that can't be part of a result.
     """
     tiles = F.greatest(tiles.cast("int"), F.lit(1))
-    cells = rows.select(
-        "*", F.pmod(F.hash(member), tiles).alias("_own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_other")
-    )
+    own_tile, every_tile = F.pmod(F.hash(member), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    cells = rows.select("*", own_tile, every_tile)
     first, second = ([name if name == group else f"{name}_{side}" for name in rows.columns] for side in "ab")
     pairs = cells.toDF(*first, "_tile_a", "_tile_b").join(
         cells.toDF(*second, "_tile_b", "_tile_a").hint("merge"), [group, "_tile_a", "_tile_b"]

@@ -23,13 +23,15 @@ def task_count(rows: DataFrame) -> int:
     return max(min(cores, size // _SMALLEST_TASK + 1), size // _LARGEST_TASK)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Share a small table among the cores before costly work on each row.
 
     A table with far fewer row groups than there are cores leaves cores idle. A larger one is
-    returned as it is, so this adds no shuffle at scale. `keys` must not be skewed.
+    returned as it is, so this adds no shuffle at scale. `keys` must not be skewed. A stream has
+    no size of its own and needs a table that it is `sized_like`.
     """
-    tasks, row_groups = task_count(rows), input_bytes(rows) // _LARGEST_TASK + 1
+    table = rows if sized_like is None else sized_like
+    tasks, row_groups = task_count(table), input_bytes(table) // _LARGEST_TASK + 1
     return rows.repartition(tasks, *keys) if tasks >= 2 * row_groups else rows
 
 

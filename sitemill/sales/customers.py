@@ -57,8 +57,9 @@ def revenue_by_nation(lines: DataFrame, orders: DataFrame, located_customers: Da
         .where(F.col("revenue").isNotNull())
     )
     dated = orders.where(F.col("o_orderdate").isNotNull()).withColumnRenamed("o_custkey", "c_custkey")
+    in_a_region = located_customers.where(F.col("r_name").isNotNull())
     per_nation = (
-        lookup(dated.join(per_order, "o_orderkey"), located_customers, "c_custkey", "left")
+        lookup(dated.join(per_order, "o_orderkey"), in_a_region, "c_custkey", "left")
         .groupBy("r_name", "n_name", F.year("o_orderdate").alias("order_year"))
         .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("order_count"))
     )

@@ -1,8 +1,12 @@
 """A positional index that follows a feed of edits."""
 
+from collections.abc import Collection
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemill.operators.joins import lookup
 from sitemill.operators.ranking import latest_per_key
 from sitemill.operators.terms import postings
 from sitemill.plans.batches import arrival_batches
@@ -12,50 +16,66 @@ from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_tables
 
 _VERSION = ["edited_at", "edit_id"]
+_FIRST_SEGMENT = "unedited"
 
 
 class LiveIndex:
-    """Postings in shards by article, sorted by word within each file.
+    """Postings in segments, and a table that names the current segment of each edited article.
+
+    A batch only appends a segment, so its cost follows the batch and not the index. Committing
+    the `versions` then switches readers from an article's old postings to its new ones in one
+    step. Deleted articles stay in `versions`, so that an older edit which arrives late is ignored.
 
-    An edit touches one shard, whereas it would touch nearly every bucket of an index that is
-    divided by word. `versions` holds the edit that each edited article was last indexed from,
-    deletions included, so that an older edit which arrives late is ignored.
+    The postings are divided into shards by article and sorted by word within each file. Purging
+    an article thus rewrites one shard, whereas it would touch most buckets of a division by word.
     """
 
     def __init__(self, spark: SparkSession, path: str, shards: int = 8):
         by_article = Layout(bucket_by="article_id", buckets=shards, sort_by=["word", "article_id"])
         self.postings = StoredTable(spark, f"{path}/postings", by_article)
-        same_shards = Layout.keyed("article_id", self.postings.layout.buckets)
-        self.versions = StoredTable(spark, f"{path}/versions", same_shards)
+        self.versions = StoredTable(spark, f"{path}/versions", Layout.keyed("article_id", shards))
         self._pending = Checkpoint()
 
     def start(self, articles: DataFrame) -> None:
         """Index the articles as they stood before any edit, unless the index exists."""
         if not self.postings.exists:
-            self.postings.overwrite(postings(spread(articles, "article_id"), "article_id", "body"))
+            self._add_segment(spread(articles, "article_id"), _FIRST_SEGMENT)
 
     def apply(self, edits: DataFrame, batch: str) -> None:
-        """Index the articles that a batch of edits changes, and no others.
-
-        The postings are committed before the versions. If the job stops between the two, it
-        finds the same edits to be new when it resumes.
-        """
+        """Index the articles that a batch of edits changes, and no others."""
         if batch in self.versions.batches:
             return
-        self.versions.create(edits.select("article_id", *_VERSION))
-        shards = self.postings.partitions_of(edits)
-        versions = self.versions.read(shards)
-        indexed = versions.select("article_id", F.struct(*_VERSION).alias("indexed"))
-        changed = self._pending.save(
-            latest_per_key(edits, ["article_id"], _VERSION)
-            .join(indexed, "article_id", "left")
-            .where(F.col("indexed").isNull() | (F.struct(*_VERSION) > F.col("indexed")))
-            .select("article_id", *_VERSION, F.when(~F.col("is_delete"), F.col("body")).alias("body"))
+        latest = latest_per_key(edits, ["article_id"], _VERSION).select(
+            "article_id", F.struct(*_VERSION).alias("version"), F.expr("IF(is_delete, NULL, body) AS body")
         )
-        kept = self.postings.read(shards).join(changed, "article_id", "left_anti")
-        self.postings.overwrite(postings(changed, "article_id", "body").unionByName(kept), shards, batch)
-        kept_versions = versions.join(changed, "article_id", "left_anti")
-        self.versions.overwrite(changed.drop("body").unionByName(kept_versions), shards, batch)
+        if self.versions.exists:
+            indexed = self.versions.read().selectExpr("article_id AS indexed_id", "version AS indexed")
+            latest = latest.join(indexed, F.expr("article_id = indexed_id AND version <= indexed"), "anti")
+        changed, segment = self._pending.save(latest), uuid4().hex
+        self._add_segment(changed, segment)
+        current = changed.select("article_id", "version", F.lit(segment).alias("current_segment"))
+        self.versions.merge(current, ["article_id"], batch=batch)
+
+    def read(self) -> DataFrame:
+        """The postings of the current texts."""
+        return self._marked().where("is_current").drop("segment", "is_current")
+
+    def purge(self) -> DataFrame:
+        """Rewrite the shards that hold outdated postings, and return all postings as stored."""
+        if shards := self.postings.partitions_of(self._marked().where("NOT is_current")):
+            self.postings.overwrite(self._marked(shards).where("is_current").drop("is_current"), shards)
+        return self.postings.compact().read().drop("segment")
+
+    def _add_segment(self, articles: DataFrame, segment: str) -> None:
+        self.postings.append(postings(articles, "article_id", "body").withColumn("segment", F.lit(segment)))
+
+    def _marked(self, shards: Collection[str] | None = None) -> DataFrame:
+        stored = self.postings.read(shards)
+        if not self.versions.exists:
+            return stored.withColumn("is_current", F.col("segment") == _FIRST_SEGMENT)
+        is_current = F.col("segment") == F.coalesce("current_segment", F.lit(_FIRST_SEGMENT))
+        versioned = lookup(stored, self.versions.read(), "article_id", "left")
+        return versioned.select(*stored.columns, is_current.alias("is_current"))
 
 
 def index_incremental_update(
@@ -67,4 +87,4 @@ def index_incremental_update(
     index.start(articles)
     for name, in_batch in arrival_batches(edits, "edit_id", "received_at", batches):
         index.apply(edits.where(in_batch), name)
-    return index.postings.read()
+    return index.purge()

@@ -31,35 +31,46 @@ def find_related(articles: DataFrame, k: int = 5, threshold: float = 0.5, tile_s
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    digests = articles.where(F.col("body").isNotNull()).select("article_id", F.sha2("body", 256).alias("digest"))
+    digests = articles.dropna(subset="body").select("article_id", F.sha2("body", 256).alias("digest"))
     members = with_group_totals(digests, ["digest"], text=F.min("article_id"), copies=F.count("*"))
     members = materialize(members.drop("digest"))
-    texts = articles.join(members.where(F.col("article_id") == F.col("text")), "article_id")
+    texts = articles.join(members.where("article_id = text"), "article_id")
     vectors = materialize(_unit_vectors(spread(texts, "text"), articles.count()))
 
     similar = _similar_texts(vectors, threshold, tile_size).selectExpr(
         "stack(2, text_a, text_b, text_b, text_a) AS (text, other)", "similarity"
     )
     copied = vectors.where("copies > 1").selectExpr("text", "text AS other", "1D AS similarity").distinct()
-    partners = top_per_group(members, ["text"], ["article_id"], k + 1).selectExpr("text AS other", "article_id AS related_id")
+    return _best_articles(similar.union(copied), members, k)
+
+
+def _best_articles(similar_texts: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Turn pairs of texts into each article's best partners, by way of one shortlist per text."""
     by_similarity = [F.desc("similarity"), "related_id"]
-    shortlists = top_per_group(lookup(similar.union(copied), partners, "other"), ["text"], by_similarity, k + 1)
-    offered = lookup(members, shortlists, "text").where(F.col("article_id") != F.col("related_id"))
-    return top_per_group(offered, ["article_id"], by_similarity, k).select("article_id", "related_id", "similarity")
+    lent = top_per_group(members, ["text"], ["article_id"], k + 1)
+    partners = lookup(similar_texts, lent.selectExpr("text AS other", "article_id AS related_id"), "other")
+    shortlists = top_per_group(partners, ["text"], by_similarity, k + 1)
+    offered = lookup(members, shortlists, "text").where("article_id != related_id")
+    best = top_per_group(offered, ["article_id"], by_similarity, k)
+    return best.select("article_id", "related_id", "similarity")
 
 
 def _unit_vectors(texts: DataFrame, article_count: int) -> DataFrame:
-    counts = with_group_totals(term_counts(texts, ["text", "copies"], "body"), ["word"], holders=F.sum("copies"))
+    counts = term_counts(texts, ["text", "copies"], "body")
+    counts = with_group_totals(counts, ["word"], holders=F.sum("copies"))
     weight = F.col("term_count") * F.log(article_count / F.col("holders"))
     common_first = Window.partitionBy("text").orderBy(F.desc("holders"), "word")
-    length = F.sqrt(F.sum(weight * weight).over(common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    rest = F.sqrt(F.sum(weight * weight).over(common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rest, length = (
+        F.sqrt(F.sum(weight * weight).over(common_first.rowsBetween(Window.unboundedPreceding, end)))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
     return counts.where(F.col("holders") < article_count).select(
         "text", "copies", "word", (weight / length).alias("weight"), (rest / length).alias("rest")
     )
 
 
 def _similar_texts(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Find candidates through their rare words, then compute their cosine over all words."""
     unjoined = _UNJOINED_SHARE * threshold
     rare = with_group_totals(vectors.where(F.col("rest") >= unjoined), ["word"], size=F.count("*"))
     promising = (F.col("text_a") < F.col("text_b")) & (F.col("rest_a") * F.col("rest_b") >= unjoined)

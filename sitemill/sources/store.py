@@ -119,6 +119,10 @@ class StoredTable:
             self._write(rows, self.partitions if partitions is None else partitions, batch)
         return self
 
+    def append(self, rows: DataFrame, batch: str | None = None) -> "StoredTable":
+        """Add `rows` without rewriting any that are stored."""
+        return self.overwrite(rows, (), batch)
+
     def append_new(self, rows: DataFrame, key: str, batch: str) -> DataFrame:
         """Add the rows whose `key` the table lacks, each once, and return them.
 
@@ -130,7 +134,7 @@ class StoredTable:
             unseen = rows.distinct()
             if self.partitions:
                 unseen = unseen.join(self.read(self.partitions_of(rows)), key, "left_anti")
-            self._write(unseen.select(*rows.columns), (), batch)
+            self.append(unseen.select(*rows.columns), batch)
         added = self._folders(write=self._commit.batches[batch])
         return self._scan(added).drop(_BUCKET)
 

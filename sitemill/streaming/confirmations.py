@@ -4,7 +4,7 @@ Spark's outer join of two streams needs a watermark and drops what comes after i
 sides are logged, and a request counts as unconfirmed only until its line arrives, however late.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.times import minutes, period_start, seconds_between
@@ -27,34 +27,33 @@ def match_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
     join key, a code that is used over and over is spread over time and meets only near rows.
     """
     periods = F.array(F.col("own_period"), F.col("own_period") - minutes(_WAIT_MINUTES))
-    offers = lines.withColumn("own_period", _period("received_at")).select(
-        "line_id", "server_name", "received_at", F.col("trace_code").alias("code"), F.explode(periods).alias("to")
+    offers = (
+        lines.withColumn("own_period", period_start("received_at", _WAIT_MINUTES))
+        .withColumn("offered_to", F.explode(periods))
+        .selectExpr("line_id", "server_name", "received_at", "trace_code AS code", "offered_to")
     )
     in_time = F.col("received_at").between(F.col("ts"), F.col("ts") + minutes(_WAIT_MINUTES))
-    confirms = (F.col("code") == F.col("trace_code")) & (F.col("to") == F.col("period")) & in_time
+    confirms = (F.col("code") == F.col("trace_code")) & (F.col("offered_to") == F.col("period")) & in_time
     delay = (seconds_between("ts", "received_at") * 1_000_000).cast("long")
     return (
-        requests.withColumn("period", _period("ts"))
+        requests.withColumn("period", period_start("ts", _WAIT_MINUTES))
         .join(offers, confirms, "left")
         .select("request_id", "line_id", "site_id", "ts", "server_name", delay.alias("delay_us"))
     )
 
 
-def _period(ts: str) -> Column:
-    return period_start(ts, _WAIT_MINUTES)
-
-
 def update_matches(records: DataFrame, output: str, batch: str) -> None:
     """Log a batch's requests and lines, and match anew the days of requests that they bear on."""
     spark = records.sparkSession
-    requests = records.where(F.col("request_id").isNotNull()).select("request_id", "site_id", "ts", "trace_code")
-    lines = records.where(F.col("line_id").isNotNull()).select("line_id", "server_name", "received_at", "trace_code")
+    requests = records.dropna(subset="request_id").select("request_id", "site_id", "ts", "trace_code")
+    lines = records.dropna(subset="line_id").select("line_id", "server_name", "received_at", "trace_code")
     new_requests = first_deliveries(requests, f"{output}/requests", "request_id", "ts", batch)
     new_lines = first_deliveries(lines, f"{output}/lines", "line_id", "received_at", batch)
 
     matches = StoredTable(spark, f"{output}/matches", BY_DAY)
     confirmable_days = F.array("day", F.to_date(F.col("received_at") - minutes(_WAIT_MINUTES)))
-    days = matches.partitions_of(new_requests.select("day").union(new_lines.select(F.explode(confirmable_days))))
+    touched = new_requests.select("day").union(new_lines.select(F.explode(confirmable_days)))
+    days = matches.partitions_of(touched)
     matched = match_lines(
         StoredTable(spark, f"{output}/requests").read(days),
         StoredTable(spark, f"{output}/lines").read(with_next_days(days)),

@@ -18,7 +18,8 @@ _RANKING = "window_start timestamp_ntz, place int, phrase string, search_count b
 
 def in_windows(searches: DataFrame) -> DataFrame:
     """Each search's phrase once for each of the four windows that it lies in."""
-    windowed = searches.select(F.window("ts", "1 hour", "15 minutes")["start"].alias("window_start"), "phrase")
+    start = F.window("ts", "1 hour", "15 minutes")["start"]
+    windowed = searches.select(start.alias("window_start"), "phrase")
     return windowed.withColumn("day", F.to_date("window_start"))
 
 

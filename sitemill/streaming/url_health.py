@@ -61,5 +61,6 @@ def stream_crawl_state(
     output = output_folder(spark, output)
     buckets = bucket_count(read_table(spark, data_dir, "crawl_fetches"))
     fetches = read_arrivals(spark, data_dir, "crawl_fetches", files_per_batch)
-    catch_up(fetches.select("url", *FETCH_ORDER, "http_status"), output, partial(update_health, buckets=buckets))
+    outcomes = fetches.select("url", *FETCH_ORDER, "http_status")
+    catch_up(outcomes, output, partial(update_health, buckets=buckets))
     return read_result(spark, f"{output}/health", _HEALTH)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.text import words
-from sitemill.plans.sizing import bucket_count
+from sitemill.plans.sizing import bucket_count, spread
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_table
@@ -21,7 +21,7 @@ def count_words_by_language(documents: DataFrame) -> DataFrame:
     A stream allows no distinct count. So each document's words are sorted, and a word counts
     for the document where it differs from the next.
     """
-    tokenized = documents.where(F.col("text").isNotNull()).select("lang", F.sort_array(words("text")).alias("word"))
+    tokenized = documents.dropna(subset="text").select("lang", F.sort_array(words("text")).alias("word"))
     following = F.slice("word", 2, F.size("word")).alias("next_word")
     return (
         tokenized.select("lang", F.inline(F.arrays_zip("word", following)))
@@ -44,7 +44,8 @@ def stream_word_count(
     The totals grow with the vocabulary and not with the history, so Spark's state store holds them.
     """
     output = output_folder(spark, output)
-    buckets = bucket_count(read_table(spark, data_dir, "documents"))
-    totals = count_words_by_language(read_arrivals(spark, data_dir, "documents", files_per_batch))
-    catch_up(totals, output, partial(store_counts, buckets=buckets))
+    so_far = read_table(spark, data_dir, "documents")
+    documents = read_arrivals(spark, data_dir, "documents", files_per_batch)
+    totals = count_words_by_language(spread(documents, "doc_id", sized_like=so_far))
+    catch_up(totals, output, partial(store_counts, buckets=bucket_count(so_far)))
     return read_result(spark, f"{output}/counts", _COUNTS)

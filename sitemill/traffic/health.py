@@ -15,7 +15,8 @@ def reconcile_traces(requests: DataFrame, origin_lines: DataFrame) -> DataFrame:
     costs no more than its rows.
     """
     edge = requests.select("trace_code", "request_id", "ts")
-    origin = origin_lines.select(trailing_trace_code("raw_line").alias("trace_code"), "line_id", "received_at")
+    code = trailing_trace_code("raw_line").alias("trace_code")
+    origin = origin_lines.select(code, "line_id", "received_at")
     codes = (
         edge.unionByName(origin, allowMissingColumns=True)
         .where(F.col("trace_code").isNotNull())
@@ -46,7 +47,8 @@ def find_error_spikes(
         .groupBy("site_id", "request_day")
         .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors"))
     )
-    before = Window.partitionBy("site_id").orderBy(F.unix_date("request_day")).rangeBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("site_id").orderBy(F.unix_date("request_day"))
+    before = by_day.rangeBetween(-baseline_days, -1)
     compared = days.withColumns(
         {
             "baseline_requests": F.zeroifnull(F.sum("requests").over(before)),

@@ -36,7 +36,8 @@ def classify_referrers(requests: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"))
     )
     share = (F.col("requests") / F.col("site_total")).alias("site_share")
-    return with_group_totals(sources, ["site_id"], site_total=F.sum("requests")).select(*sources.columns, share)
+    with_totals = with_group_totals(sources, ["site_id"], site_total=F.sum("requests"))
+    return with_totals.select(*sources.columns, share)
 
 
 def count_by_country(requests: DataFrame, blocks: DataFrame, sites: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sitemill.functions.times import minutes, period_start
 from sitemill.functions.web import page_path
 from sitemill.operators.joins import lookup, with_group_totals
-from sitemill.operators.ordered import SLICE_ROWS, along_order
+from sitemill.operators.ordered import along_order
 from sitemill.operators.ranking import without_copies
 from sitemill.sources.tables import read_table, read_tables
 
@@ -43,17 +43,17 @@ def most_visited_pages(requests: DataFrame, sites: DataFrame, k: int = 100) -> D
         .limit(k)
         .withColumn("place", F.row_number().over(Window.orderBy(*order)))
     )
-    return lookup(best, sites, "site_id", "left").select("place", "site_id", "host", "page", "visitors", "hits")
+    named = lookup(best, sites, "site_id", "left")
+    return named.select("place", "site_id", "host", "page", "visitors", "hits")
 
 
-def count_page_moves(requests: DataFrame, gap_minutes: int = 30, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def count_page_moves(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """How often a visitor's view of one page is followed within the gap by another on that site."""
     views = along_order(
         page_views(requests).withColumnRenamed("page", "to_page"),
         ["visitor_id", "site_id"],
         ["ts", "request_id"],
         previous={"from_page": "to_page", "left_at": "ts"},
-        slice_rows=slice_rows,
     )
     moves = (
         views.where(F.col("ts") <= F.col("left_at") + minutes(gap_minutes))
@@ -61,7 +61,8 @@ def count_page_moves(requests: DataFrame, gap_minutes: int = 30, slice_rows: int
         .agg(F.count("*").alias("moves"))
     )
     moves_with_total = with_group_totals(moves, ["site_id", "from_page"], departures=F.sum("moves"))
-    return moves_with_total.select(*moves.columns, (F.col("moves") / F.col("departures")).alias("probability"))
+    probability = (F.col("moves") / F.col("departures")).alias("probability")
+    return moves_with_total.select(*moves.columns, probability)
 
 
 def hourly_page_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def measure_load_times(parsed_beacons: DataFrame, slow_ms: int = 2500) -> DataFr
     ranked = along_order(counts, ["site_id"], ["load_ms"], totals={"rank": F.col("count")})
     totals = counts.groupBy("site_id").agg(F.sum("count").alias("loads"))
     percentiles = (
-        F.min(F.when(F.col("rank") * 100 >= F.col("loads") * percent, F.col("load_ms"))).alias(f"p{percent}_ms")
-        for percent in _PERCENTILES
+        F.min(F.when(F.col("rank") * 100 >= F.col("loads") * p, F.col("load_ms"))).alias(f"p{p}_ms")
+        for p in _PERCENTILES
     )
     slow_loads = F.sum(F.when(F.col("load_ms") > slow_ms, F.col("count")).otherwise(0))
     per_site = lookup(ranked, totals, "site_id").groupBy("site_id", "loads")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.times import seconds_between
-from sitemill.operators.ordered import SLICE_ROWS, along_order
+from sitemill.operators.ordered import along_order
 from sitemill.operators.ranking import first_per_key
 from sitemill.operators.sessions import join_fragments, session_fragments
 from sitemill.plans.workspace import materialize
@@ -34,7 +34,7 @@ def summarize_landings(requests: DataFrame) -> DataFrame:
     )
 
 
-def find_peak_visits(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def find_peak_visits(requests: DataFrame) -> DataFrame:
     """The most visits that were open on each site at once, and the first moment with so many.
 
     A visit is open from its first request to its last, both included. Starts count up and ends
@@ -48,9 +48,7 @@ def find_peak_visits(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
         .groupBy("site_id", "ts", "is_end")
         .agg(F.sum("change").alias("change"))
     )
-    levels = along_order(
-        changes, ["site_id"], ["ts", "is_end"], totals={"peak_visits": F.col("change")}, slice_rows=slice_rows
-    )
+    levels = along_order(changes, ["site_id"], ["ts", "is_end"], totals={"peak_visits": F.col("change")})
     peaks = first_per_key(levels, ["site_id"], [F.desc("peak_visits"), "ts"])
     return peaks.select("site_id", "peak_visits", F.col("ts").alias("peak_at"))
 

@@ -20,15 +20,17 @@ TEXTS = [
     "The cat, the CAT and the cat; the cat saw the cat.",
     "The cat, the CAT and the cat; the cat saw the cat.",
     "null nan true 1234567\r\n\r\nroom 101\rand 202\n999\r",
-    "Été été Straße ПРИВЕТ 東京 x² ½ 😀 𝒜 ﬀ no break under_score",
+    "Été e\u0301te\u0301 Straße ПРИВЕТ 東京 x² ½ 😀 𝒜 ﬀ no\u00a0break under_score",
     'say "hi", \\ back\\"slash\n # \\N ',
     "a a a a b a a",
     "red fox " * 6 + " ".join(f"filler{i}" for i in range(40)),
 ]
+QUERIES = [None, "?", "the CAT", "the cat", "cat the the", "a a", "a zebra", "ÉTÉ"]
 
 ADDRESSES = [
     *("10.0.0.1", "10.0.0.255", "010.000.001.000", "10.0.255.255", "10.1.0.0", "0.0.0.0", "255.255.255.255"),
-    *("10.0.0.256", "10.0.0", "10.0.0.1.", " 10.0.0.1", "10.0.0.1\n", "10.0.0.0001", "::1", "١.٢.٣.٤", "", None),
+    *("10.0.0.256", "10.0.0", "10.0.0.1.", " 10.0.0.1", "10.0.0.1\n", "10.0.0.0001", "::1"),
+    *("\u0661.2.3.4", "", None),
 ]
 REFERRERS = [
     *(None, "", " ", "http://", "https://www./x", "HTTPS://WWW.One.Example:8080/a", "http://one.example?x"),
@@ -121,7 +123,8 @@ PAYLOADS = [
     '{"timing":{"load_ms":9223372036854775808}}',
     '{"page":"' + "\\n" * 50_000 + '"}',
     *("{}", None, "", "null", "3", '"x"', '[{"kind":"a"}]', '{"kind":"a"', '{"kind":"a', "{'kind':'a'}"),
-    *('{"kind":"a"} x', '{"kind":"a"}{}', '{},{"end":1}', '{},{"end":1}]}', '{}],"x":[{}', "{}]}", "{kind:1}"),
+    *('{"kind":"a"} x', '{"kind":"a"}{}', '{},{"end":1}', '{},{"end":1}]}', '{}],"x":[{}', "{}]}"),
+    "{kind:1}",
     *('{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":[1,]}', '{"a":"\t"}', '{"a":"\\x"}', '{"a":tru}', '{"a" 1}'),
 ]
 
@@ -134,7 +137,8 @@ CSV_LINES = [
     'E2,h,2025-03-01,1,"two\nlines' + '""' * 20_000 + '"',
     "E2,h,2025-03-01,2,",
     *("E3,h,2025-03-01,1", "E3,h,2025-03-01,1,,", 'E3,h,2025-03-01,1,a"b', 'E3,h,2025-03-01,1,"a"b', " "),
-    *(",h,bad,bad,", 'E3,"",2025-03-01,1,', "E3,h,2025-02-29,bad,", "E3,h,2025-3-01,1,", "E3,h, 2025-03-01,1,"),
+    *(",h,bad,bad,", 'E3,"",2025-03-01,1,'),
+    *("E3,h,2025-02-29,bad,", "E3,h,2025-3-01,1,", "E3,h, 2025-03-01,1,"),
     *("E1,h,2025-03-01,1.234,", "E3,h,2025-03-01,+1,", "E3,h,2025-03-01,1.,", "E3,h,2025-03-01,1e3,"),
     *("E3,h,2025-03-01,1000000000000,", 'E3,h,2025-03-01,"1\n",', "E3,h,2025-03-01,,"),
 ]
@@ -220,12 +224,12 @@ def _sales() -> dict[str, list[tuple]]:
         (2, 2, 1, 1, 44.9, 3.0, 0.5, 0.0, None, None),
         (4, None, 1, None, None, None, None, None, "a", "F"),
         *[(5, 3, 1, 1, 50.0, 8.0, 0.25, 0.0, "R", "O")] * 2,
-        *((order, part, 1, 1, 1.0, 2.0, 0.0, 0.0, "R", "O") for order in (1, 6, 7, 8, 404) for part in (2, 3)),
+        *((key, part, 1, 1, 1.0, 2.0, 0.0, 0.0, "R", "O") for key in (1, 6, 7, 8, 404) for part in (2, 3)),
     ]
     return {
         "orders": orders,
         "lineitem": lines,
-        "customer": [(1, "One", 0, 1.0, "A"), (2, None, 1, None, None), (3, "Lost", 404), (4, "Nowhere", None)],
+        "customer": [(1, "One", 0, 1.0, "A"), (2, None, 1), (3, "Lost", 404), (4, "Nowhere", None)],
         "nation": [(0, "North", 0), (1, "South", 1)],
         "region": [(0, "Up"), (1, "Down")],
     }
@@ -266,7 +270,7 @@ ODD_TABLES = {
         *((0, 1), (0, 1), (1, 0), (1, 2), (2, 0), (0, 3), (3, 2), (2, 4), (4, 5), (7, 6), (6, 7)),
         *((8, 8), (8, None), (8, 404), (404, 8), (9, 5)),
     ],
-    "saved_queries": list(enumerate([None, "?", "the CAT", "the cat", "cat the the", "a a", "a zebra", "ÉTÉ"])),
+    "saved_queries": list(enumerate(QUERIES)),
     "edge_requests": _requests(),
     "origin_log": [(i, "origin-1", *line) for i, line in enumerate(_LOG)] + [(0, "origin-1", *_LOG[0])],
     "beacons": [(i, at(days=i % 3), 1, i or None, text) for i, text in enumerate(PAYLOADS)] * 2,

@@ -69,7 +69,8 @@ def test_grep_rejects_a_bad_pattern_before_reading(tmp_path, output):
 
 
 def test_a_report_is_written_in_the_chosen_format_and_layout(odd_data, output):
-    main(["top_orders_per_customer", odd_data, output, "--k", "2", "--format", "csv", "--partition-by", "place"])
+    options = ["--k", "2", "--format", "csv", "--partition-by", "place"]
+    main(["top_orders_per_customer", odd_data, output, *options])
     assert sorted(folder.name for folder in Path(output).glob("place=*")) == ["place=1", "place=2"]
     assert written_lines(f"{output}/place=2") == ["1,8,5.0", "o_custkey,o_orderkey,o_totalprice"]
 
@@ -99,8 +100,9 @@ def test_orders_with_and_without_lines_are_separate_outputs(odd_data, output):
 @pytest.fixture(scope="module")
 def awkward_rows():
     """Made-up strings of all the characters that file formats treat specially."""
-    chance, pieces = random.Random(8), [*"\",\\\t\n\r #'a\0﻿ \x85😀", "\r\n", '""', "\\N", "null"]
-    texts = [None, "", *pieces, *("".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(3000))]
+    chance, pieces = random.Random(8), [*"\",\\\t\n\r #'a\0\ufeff\u2028\x85😀", "\r\n", '""', "\\N", "null"]
+    mixtures = ["".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(3000)]
+    texts = [None, "", *pieces, *mixtures]
     return [(text, at(30, microseconds=i), chance.choice(texts[:30])) for i, text in enumerate(texts)]
 
 

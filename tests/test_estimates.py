@@ -51,7 +51,8 @@ def test_weekly_visitors_come_from_small_stored_sketches(spark, data_dir, output
 def test_percentiles_stand_near_their_rank(spark, data_dir):
     query = f"SELECT site_id, list(latency_ms) FROM {REQUESTS} WHERE latency_ms IS NOT NULL GROUP BY ALL"
     latencies = {site: sorted(values) for site, values in run_sql(query, data_dir)[1]}
-    for site, measured, *percentiles, highest in JOBS["approx_latency_percentiles"](spark, data_dir).collect():
+    estimated = JOBS["approx_latency_percentiles"](spark, data_dir)
+    for site, measured, *percentiles, highest in estimated.collect():
         values = latencies.pop(site)
         assert (measured, highest) == (len(values), values[-1])
         for p, estimate in zip([0.5, 0.95, 0.99], percentiles):
@@ -78,10 +79,12 @@ def test_heavy_clients_are_all_found_and_light_ones_are_not(spark, data_dir):
 
 
 def test_the_sample_is_even_weighted_and_repeatable(spark, data_dir):
-    ids = dict(run_sql(f"SELECT site_id, list(request_id ORDER BY request_id) FROM {REQUESTS} GROUP BY 1", data_dir)[1])
+    query = f"SELECT site_id, list(request_id ORDER BY request_id) FROM {REQUESTS} GROUP BY site_id"
+    ids = dict(run_sql(query, data_dir)[1])
     sample = JOBS["stratified_request_sample"](spark, data_dir).collect()
     assert len({row["request_id"] for row in sample}) == len(sample)
-    assert Counter(row["site_id"] for row in sample) == {site: min(len(own), 100) for site, own in ids.items()}
+    sizes = {site: min(len(own), 100) for site, own in ids.items()}
+    assert Counter(row["site_id"] for row in sample) == sizes
     in_lower_half = []
     for row in sample:
         own = ids[row["site_id"]]

@@ -8,6 +8,7 @@ import pytest
 from sitemill.catalog import JOBS, defining_sql
 from sitemill.ingest.articles import ArticleTable
 from sitemill.plans.batches import arrival_batches
+from sitemill.search.live_index import LiveIndex
 from sitemill.search.retrieval import match_phrases
 from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
@@ -62,6 +63,20 @@ def test_a_stopped_merge_leaves_the_articles_readable(spark, odd_data, output):
     assert_rows(ArticleTable(spark, output).read().select("article_id", "body"), unedited)
 
 
+def test_postings_count_only_once_their_versions_are_committed(spark, odd_data, output):
+    edits = read_table(spark, odd_data, "article_edits")
+    index = LiveIndex(spark, output)
+    index.start(read_table(spark, odd_data, "articles"))
+    first_files = set(index.postings.read().inputFiles())
+    with stopped_before_commit(f"{output}/versions"):
+        index.apply(edits, "stopped")
+    assert_matches_sql(index.read(), defining_sql(JOBS["inverted_index_build"]), odd_data)
+    index.apply(edits, "resumed")
+    assert first_files < set(index.postings.read().inputFiles())
+    for postings in (index.read(), index.purge()):
+        assert_matches_sql(postings, defining_sql(JOBS["index_incremental_update"]), odd_data)
+
+
 def test_the_archive_holds_whole_requests_in_one_file_per_day(spark, odd_data, output):
     JOBS["request_archive_load"](spark, odd_data, output, batches=8)
     archive, requests = StoredTable(spark, output), read_table(spark, odd_data, "edge_requests")
@@ -75,7 +90,8 @@ def test_a_refresh_rewrites_only_the_days_that_its_range_touches(spark, tmp_path
     data = write_tables(tmp_path, edge_requests=[(day, at(days=day), at(days=day), 1, 7) for day in range(3)])
     before = set(JOBS["daily_traffic_refresh"](spark, data, output).inputFiles())
     write_tables(tmp_path, edge_requests=[(9, at(5), at(days=2), 1, 7)])
-    check(spark, "daily_traffic_refresh", data, output, first_day=date(2025, 3, 11), last_day=date(2025, 3, 11))
+    logged_on = date(2025, 3, 11)
+    check(spark, "daily_traffic_refresh", data, output, first_day=logged_on, last_day=logged_on)
     kept = before & set(StoredTable(spark, output).read().inputFiles())
     assert [Path(file).parent.name for file in kept] == ["request_day=2025-03-10"]
 

@@ -5,9 +5,18 @@ import re
 import pytest
 
 from sitemill.catalog import JOBS, defining_sql
+from sitemill.operators.ordered import SLICE_ROWS_SETTING
 from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = [name for name, job in JOBS.items() if defining_sql(job)]
+ALONG_AN_ORDER = [
+    "clicked_article_versions",
+    "crawl_snapshot",
+    "page_transitions",
+    "site_page_speed",
+    "site_peak_concurrency",
+    "user_value_deltas",
+]
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
@@ -26,3 +35,9 @@ def test_job_equals_its_sql_on_odd_rows(spark, odd_data, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_gives_no_rows_for_empty_tables(spark, empty_data, name):
     assert JOBS[name](spark, empty_data).collect() == []
+
+
+@pytest.mark.parametrize("name", ALONG_AN_ORDER)
+def test_job_gives_the_same_rows_when_its_keys_are_sliced(spark, configure, odd_data, name):
+    configure({SLICE_ROWS_SETTING: "2"})
+    assert_matches_sql(JOBS[name](spark, odd_data), defining_sql(JOBS[name]), odd_data)

@@ -21,7 +21,8 @@ def stored(spark, output, name):
 
 def rewritten(spark, data_dir, table, folder, **columns):
     """A data folder with a copy of one table in which some columns are computed anew."""
-    changed = read_table(spark, data_dir, table).withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    computed = {name: F.expr(sql) for name, sql in columns.items()}
+    changed = read_table(spark, data_dir, table).withColumns(computed)
     changed.write.parquet(f"{folder}/{table}.parquet")
     return str(folder)
 
@@ -52,7 +53,8 @@ def test_topics_are_predicted_for_held_out_articles(spark, large_data, output):
 def test_topic_predictions_ignore_test_labels_and_letter_case(spark, odd_data, tmp_path):
     job = JOBS["article_topic_classifier"]
     predicted = job(spark, odd_data).collect()
-    assert all(row["predicted_topic"] in ("arts", "", "money") and 0 < row["confidence"] <= 1 for row in predicted)
+    assert all(row["predicted_topic"] in ("arts", "", "money") for row in predicted)
+    assert all(0 < row["confidence"] <= 1 for row in predicted)
     relabelled = "IF(article_id % 5 = 0, concat(topic, ' changed'), topic)"
     changed = rewritten(spark, odd_data, "articles", tmp_path, topic=relabelled, body="lower(body)")
     assert_rows(job(spark, changed), predicted)
@@ -60,7 +62,8 @@ def test_topic_predictions_ignore_test_labels_and_letter_case(spark, odd_data, t
 
 @pytest.mark.parametrize("topic, split, confidence", [(None, "unlabelled", None), ("arts", "train", 1.0)])
 def test_topics_from_no_or_one_wordless_example(spark, tmp_path, topic, split, confidence):
-    data = write_tables(tmp_path, articles=[(1, 1, None, None, None, topic), (-5, 1, None, "t", "b", "money")])
+    articles = [(1, 1, None, None, None, topic), (-5, 1, None, "t", "b", "money")]
+    data = write_tables(tmp_path, articles=articles)
     expected = [(1, split, topic, confidence), (-5, "test", topic, confidence)]
     assert_rows(JOBS["article_topic_classifier"](spark, data), expected)
 
@@ -71,7 +74,8 @@ def test_robots_are_recognized_among_held_out_visitors(spark, large_data, output
         FROM edge_requests WHERE visitor_id IS NOT NULL GROUP BY ALL"""
     assert_rows(scores.select("visitor_id", "requests", "is_robot"), run_sql(labels, large_data)[1])
     test = scores.where("data_split = 'test'").collect()
-    robots, people = ([row["robot_score"] for row in test if row["is_robot"] is label] for label in (True, False))
+    robots = [row["robot_score"] for row in test if row["is_robot"]]
+    people = [row["robot_score"] for row in test if not row["is_robot"]]
     area = sum((r > p) + (r == p) / 2 for r in robots for p in people) / (len(robots) * len(people))
     assert area >= 0.85
     assert stored(spark, output, "quality").first()["area_under_roc"] == pytest.approx(area, abs=0.01)
@@ -89,10 +93,11 @@ def test_robot_scores_ignore_test_labels(spark, sample_data, tmp_path):
 def test_robot_scores_need_both_labels_and_nothing_else(spark, tmp_path, second_passed):
     checks = [(1, True), (1, False), (2, second_passed), (3, None), (5, False), (None, False)]
     rows = [
-        {"request_id": i, "ts": at(), "logged_at": at(), "site_id": 1, "visitor_id": who, "challenge_passed": passed}
+        dict(request_id=i, ts=at(), logged_at=at(), site_id=1, visitor_id=who, challenge_passed=passed)
         for i, (who, passed) in enumerate(checks)
     ]
-    scores = sorted(JOBS["robot_visitor_classifier"](spark, write_tables(tmp_path, edge_requests=rows * 2)).collect())
+    data = write_tables(tmp_path, edge_requests=rows * 2)
+    scores = sorted(JOBS["robot_visitor_classifier"](spark, data).collect())
     labelled = [(1, 2, False, "train"), (2, 1, not second_passed, "train")]
     assert [row[:4] for row in scores] == [*labelled, (3, 1, None, "unlabelled"), (5, 1, True, "test")]
     assert all((row["robot_score"] is None) == second_passed for row in scores)
@@ -114,7 +119,8 @@ def test_recommendations_beat_the_most_visited_sites(spark, sample_data, output)
         sites, unvisited = {site for _, site in ranked}, [s for s in by_audience if s not in history[visitor]]
         assert ranked == sorted(ranked) and sites <= set(unvisited) and len(sites) == min(5, len(unvisited))
         if visitor in new:
-            hits.update(model=int(bool(new[visitor] & sites)), popular=int(bool(new[visitor] & set(unvisited[:5]))))
+            hits["model"] += not new[visitor].isdisjoint(sites)
+            hits["popular"] += not new[visitor].isdisjoint(unvisited[:5])
     assert hits["model"] > 1.5 * hits["popular"]
     judged = len(new.keys() & history.keys())
     rates = stored(spark, output, "hit_rates").drop("hit_rate")
@@ -133,7 +139,7 @@ def test_recommendations_fall_back_on_popularity_and_ignore_the_last_week(spark,
 def check_clusters(clusters, data_dir):
     bodies = dict(run_sql("SELECT article_id, coalesce(body, '') FROM articles", data_dir)[1])
     words = {article: set(regex.findall(r"[\p{L}\p{N}]+", body.lower())) for article, body in bodies.items()}
-    assert sorted(row["article_id"] for row in clusters) == sorted(article for article in words if words[article])
+    assert sorted(row["article_id"] for row in clusters) == sorted(filter(words.get, words))
     assert len({(bodies[row[0]], row[1]) for row in clusters}) == len({bodies[row[0]] for row in clusters})
     members = defaultdict(list)
     for article, number, size, top_words in clusters:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitemill.operators.chains import follow_chains
 from sitemill.operators.joins import lookup, with_group_totals, with_match_flag
-from sitemill.operators.ordered import along_order, with_slices
+from sitemill.operators.ordered import SLICE_ROWS_SETTING, along_order, with_slices
 from sitemill.operators.pairs import tiled_self_join
 from sitemill.operators.ranges import join_narrowest_range
 from sitemill.operators.ranking import top_per_group
@@ -19,7 +19,8 @@ from tests.tables import arrow_table, frame
 def test_lookup_matches_null_keys_and_keeps_the_column_order(spark):
     rows = frame(spark, "v int, k string", [(1, "a"), (2, None), (3, ""), (4, "b")])
     table = frame(spark, "k string, w int", [("a", 10), (None, 20)])
-    assert_rows(lookup(rows, table, "k", "left"), [(1, "a", 10), (2, None, 20), (3, "", None), (4, "b", None)])
+    expected = [(1, "a", 10), (2, None, 20), (3, "", None), (4, "b", None)]
+    assert_rows(lookup(rows, table, "k", "left"), expected)
     assert_rows(lookup(rows, table, "k", "left_anti"), [(3, ""), (4, "b")])
 
 
@@ -41,7 +42,8 @@ def test_top_per_group(spark, configure, group_limit_threshold):
 
 
 @pytest.mark.parametrize("slice_rows", [1, 7, 100_000])
-def test_along_order_equals_a_sequential_pass(spark, slice_rows):
+def test_along_order_equals_a_sequential_pass(spark, configure, slice_rows):
+    configure({SLICE_ROWS_SETTING: str(slice_rows)})
     chance = random.Random(1)
     rows = [(chance.choice([0, 0, 1, i, None]), i // 50, i, chance.choice([None, i])) for i in range(400)]
     expected = []
@@ -57,7 +59,6 @@ def test_along_order_equals_a_sequential_pass(spark, slice_rows):
         ["t", "id"],
         previous={"before": "v"},
         totals={"number": F.lit(1), "total": F.col("v")},
-        slice_rows=slice_rows,
     )
     assert_rows(result, expected)
 
@@ -114,5 +115,6 @@ def test_order_check_finds_a_misplaced_row(spark, tmp_path, files):
     "changed", [[(1, None)], [(1, None), (2, 2), (2, 2)], [(1, None), (2, 3)], [(None, 1), (2, 2)]]
 )
 def test_row_check_finds_lost_added_and_changed_rows(spark, changed):
+    original = frame(spark, "a int, b int", [(1, None), (2, 2)])
     with pytest.raises(ValueError, match="lost, added or changed"):
-        check_same_rows(frame(spark, "a int, b int", [(1, None), (2, 2)]), frame(spark, "a int, b int", changed))
+        check_same_rows(original, frame(spark, "a int, b int", changed))

@@ -47,7 +47,8 @@ def repetitive_data(tmp_path):
     """Short made-up texts over few words, so that many are similar, and groups of equal ones."""
     chance = random.Random(7)
     vocabulary, weights = [f"w{i}" for i in range(60)], [1 / (i + 1) for i in range(60)]
-    bodies = [" ".join(["all", *chance.choices(vocabulary, weights, k=chance.randint(0, 25))]) for _ in range(200)]
+    drawn = (chance.choices(vocabulary, weights, k=chance.randint(0, 25)) for _ in range(200))
+    bodies = [" ".join(["all", *words]) for words in drawn]
     bodies += [bodies[0]] * 60 + [bodies[1]] * 2 + [f"{bodies[2]} own{i}" for i in range(30)]
     return write_tables(tmp_path, articles=[{"article_id": i, "body": body} for i, body in enumerate(bodies)])
 
@@ -56,7 +57,8 @@ def repetitive_data(tmp_path):
 def test_related_articles_are_the_most_similar_ones(spark, request, data):
     data_dir = request.getfixturevalue(data)
     found = defaultdict(dict)
-    for article, related, similarity in find_related(read_table(spark, data_dir, "articles"), tile_size=5).collect():
+    articles = read_table(spark, data_dir, "articles")
+    for article, related, similarity in find_related(articles, tile_size=5).collect():
         assert related not in found[article]
         found[article][related] = similarity
     for article, others in cosines(data_dir).items():

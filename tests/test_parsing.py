@@ -21,11 +21,12 @@ from tests.tables import frame
 
 
 def evaluate(spark, function, values):
-    return [row[0] for row in frame(spark, "v string", [(v,) for v in values]).select(function("v")).collect()]
+    table = frame(spark, "v string", [(value,) for value in values])
+    return [row[0] for row in table.select(function("v")).collect()]
 
 
 def test_words_are_runs_of_letters_and_numbers(spark):
-    texts = [None, "", "It's 3.14, x²_Ünï ПРИВЕТ😀東京", "été"]
+    texts = [None, "", "It's 3.14, x²_Ünï ПРИВЕТ😀東京", "e\u0301té"]
     expected = [None, [], ["it", "s", "3", "14", "x²", "ünï", "привет", "東京"], ["e", "té"]]
     assert evaluate(spark, words, texts) == expected
 
@@ -41,13 +42,15 @@ def test_log_lines_are_valid_only_as_a_whole(spark):
     parsed = parse_origin_lines(frame(spark, "raw_line string, expected boolean", lines)).collect()
     assert [row["is_valid"] for row in parsed] == [row["expected"] for row in parsed]
     assert all(set(row[3:]) == {None} for row in parsed if not row["is_valid"])
-    assert parsed[0][3:] == (datetime(2025, 3, 17, 16, 4, 9), "10.0.0.1", "GET", "/a", 200, 5, None, None, None)
-    assert [row["ts"] for row in parsed[1:3]] == [datetime(2024, 3, 1, 3, 29, 59), datetime(2025, 3, 9, 2, 30)]
+    assert parsed[0][4:] == ("10.0.0.1", "GET", "/a", 200, 5, None, None, None)
+    in_utc = [datetime(2025, 3, 17, 16, 4, 9), datetime(2024, 3, 1, 3, 29, 59), datetime(2025, 3, 9, 2, 30)]
+    assert [row["ts"] for row in parsed[:3]] == in_utc
     assert (parsed[6]["referrer"], parsed[6]["user_agent"]) == (r"a \" b\\", r"\" \"x\" trace=-")
 
 
 def test_csv_lines_get_their_first_problem(spark):
-    parsed = parse_revenue_lines(frame(spark, "raw_line string", [(line,) for line in odd.CSV_LINES])).collect()
+    lines = frame(spark, "raw_line string", [(line,) for line in odd.CSV_LINES])
+    parsed = parse_revenue_lines(lines).collect()
     problems = [None] * 6 + ["shape"] * 5 + ["missing"] * 2 + ["date"] * 3 + ["amount"] * 7
     assert [row["problem"] for row in parsed] == problems
     assert parsed[0][2:] == ("E1", "one.example", date(2025, 3, 1), Decimal("10.00"), None)
@@ -100,7 +103,8 @@ def test_links_are_quoted_hrefs_outside_comments_and_scripts(spark):
 def test_link_text_runs_to_the_next_closing_tag(spark):
     index = index_anchor_text(frame(spark, "url string, html string", [(odd.HOME, odd.PAGE)]))
     labels = {"gone": "all for gone good", "outer": "inner outer", "inner": "inner", "?a=1&b=2": "two"}
-    expected = [(end, word, 2 if word == "gone" else 1, 1) for end, text in labels.items() for word in text.split()]
+    pairs = [(end, word) for end, text in labels.items() for word in text.split()]
+    expected = [(end, word, 2 if word == "gone" else 1, 1) for end, word in pairs]
     assert_rows([(url.rpartition("/")[2], *rest) for url, *rest in index.collect()], expected)
 
 

@@ -54,7 +54,9 @@ def test_a_hot_bucket_is_written_by_several_tasks(spark, skewed, output):
     assert hot.select(F.input_file_name()).distinct().count() > 4
 
 
-@pytest.mark.parametrize("name", ["top_orders_per_customer", "stratified_request_sample", "host_term_vectors"])
+@pytest.mark.parametrize(
+    "name", ["top_orders_per_customer", "stratified_request_sample", "host_term_vectors"]
+)
 def test_rankings_are_thinned_before_the_shuffle(spark, sample_data, name):
     steps = final_plan(JOBS[name](spark, sample_data)).splitlines()
     assert any("WindowGroupLimit" in step and step.endswith("Partial") for step in steps)
@@ -84,6 +86,7 @@ def test_checkpoints_lie_in_the_shared_folder_and_replace_each_other(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -59,7 +59,8 @@ def test_append_new_adds_each_key_once_and_remembers_what_a_batch_added(spark, o
     table = StoredTable(spark, output, BY_PART)
     table.append_new(rows((1, 1, 1), (1, 1, 1)), "k", "first")
     for _ in range(2):
-        assert_rows(StoredTable(spark, output).append_new(rows((1, 1, 1), (1, 2, 2)), "k", "next"), [(1, 2, 2)])
+        added = StoredTable(spark, output).append_new(rows((1, 1, 1), (1, 2, 2)), "k", "next")
+        assert_rows(added, [(1, 2, 2)])
     assert_rows(StoredTable(spark, output).read(), [(1, 1, 1), (1, 2, 2)])
 
 
