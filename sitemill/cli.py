@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitemill.catalog import JOBS
 from sitemill.session import build_session
 from sitemill.sources.files import Location
-from sitemill.sources.formats import OPTIONS, write_files
+from sitemill.sources.formats import TABLE_FORMATS, write_files
 from sitemill.sources.store import StoredTable
 
 
@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="the folder to read from")
         command.add_argument("output", help="the folder to write to")
         if not _writes_itself(job):
-            command.add_argument("--format", choices=sorted(OPTIONS), default="parquet", dest="file_format")
+            command.add_argument("--format", choices=TABLE_FORMATS, default="parquet", dest="file_format")
             command.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:

@@ -18,6 +18,7 @@ _LINE = r"\A" + ",".join([_FIELD] * len(_HEADER)) + r"\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _AMOUNT = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,2})?\z"
 _MONEY = "decimal(18,2)"
+_LINE_ORDER = ["received_at", "line_id"]
 
 
 def parse_revenue_lines(lines: DataFrame) -> DataFrame:
@@ -50,27 +51,21 @@ def _unquoted(field: Column) -> Column:
 
 
 def ledger_statements(parsed_lines: DataFrame) -> DataFrame:
-    """Each good line as a ledger record in which it is both the `earliest` and the `latest` line."""
-    order = ["received_at", "line_id"]
-    return parsed_lines.where(F.isnull("problem")).select(
-        "entry_ref",
-        F.struct(*order, "amount").alias("earliest"),
-        F.struct(*order, "amount", "host", "earned_on").alias("latest"),
-    )
+    """Each good line as a ledger row that is its own `earliest` statement."""
+    good = parsed_lines.where(F.isnull("problem"))
+    return _as_ledger(good.withColumn("earliest", F.struct(*_LINE_ORDER, "amount")))
 
 
-def settle_entries(records: DataFrame) -> DataFrame:
-    """One ledger record per entry. Neither the order nor the repetition of records matters."""
-    entries = records.groupBy("entry_ref")
-    return entries.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+def settle_entries(statements: DataFrame) -> DataFrame:
+    """One ledger row per entry, as last stated. Neither the order nor the repetition of rows matters."""
+    latest = F.max(F.struct(*_LINE_ORDER, "host", "earned_on", "amount")).alias("latest")
+    settled = statements.groupBy("entry_ref").agg(latest, F.min("earliest").alias("earliest"))
+    return _as_ledger(settled.select("entry_ref", "latest.*", "earliest"))
 
 
-def ledger_entries(records: DataFrame) -> DataFrame:
-    """Each settled entry as last stated, with the `adjustment` since its first statement."""
-    adjustment = (F.col("latest.amount") - F.col("earliest.amount")).cast(_MONEY).alias("adjustment")
-    return records.select(
-        "entry_ref", "latest.host", "latest.earned_on", "latest.amount", adjustment, "latest.line_id"
-    )
+def _as_ledger(rows: DataFrame) -> DataFrame:
+    adjustment = (F.col("amount") - F.col("earliest.amount")).cast(_MONEY).alias("adjustment")
+    return rows.select("entry_ref", "host", "earned_on", "amount", adjustment, *_LINE_ORDER, "earliest")
 
 
 def revenue_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,4 +95,4 @@ def revenue_ledger_upsert(
     ledger.create(ledger_statements(parsed))
     for name, in_batch in arrival_batches(lines, "line_id", "received_at", batches):
         ledger.merge(ledger_statements(parsed.where(in_batch)), ["entry_ref"], settle_entries, name)
-    return ledger_entries(ledger.read())
+    return ledger.read().drop("received_at", "earliest")

@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitemill.learning.vocabulary import article_words, subject_words
+from sitemill.learning.vocabulary import NON_WORD, article_words, in_fixed_order, subject_words
 from sitemill.operators.joins import lookup
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import spread
@@ -15,8 +15,8 @@ from sitemill.plans.workspace import materialize
 from sitemill.sources.tables import read_table
 
 _TOP_WORDS = 10
-# Every text gets this non-word with a tiny weight, since a vector of zeros has no angle.
-_FILLER, _FILLER_WEIGHT = "*", 1e-3
+# Every text gets the non-word with this weight, since a vector of zeros has no angle.
+_NON_WORD_WEIGHT = 1e-3
 
 
 def cluster_articles(articles: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
@@ -28,14 +28,15 @@ def cluster_articles(articles: DataFrame, k: int = 8, seed: int = 0) -> DataFram
     text_count = texts.count()
     if not text_count:
         return texts.select("article_id", F.lit(0).alias("cluster_no"))
-    weights = {**subject_words(texts, text_count), _FILLER: _FILLER_WEIGHT}
+    weights = {**subject_words(texts, text_count), NON_WORD: _NON_WORD_WEIGHT}
     rarities = Vectors.dense(list(weights.values()))
     stages = [
         CountVectorizerModel.from_vocabulary(list(weights), "words", "held", binary=True),
         ElementwiseProduct(scalingVec=rarities, inputCol="held", outputCol="features"),
     ]
-    vectors = PipelineModel(stages).transform(texts.withColumn("words", F.array_append("words", _FILLER)))
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster_no").fit(vectors)
+    vectors = PipelineModel(stages).transform(texts.withColumn("words", F.array_append("words", NON_WORD)))
+    learner = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster_no")
+    model = learner.fit(in_fixed_order(vectors, text_count))
     return materialize(model.transform(vectors).select("article_id", "cluster_no"))
 
 

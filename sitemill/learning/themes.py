@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.learning.vocabulary import article_words, subject_words
+from sitemill.learning.vocabulary import article_words, in_fixed_order, subject_words
 from sitemill.operators.joins import lookup
 from sitemill.plans.evaluation import with_computed
 from sitemill.plans.sizing import spread
@@ -33,7 +33,7 @@ def discover_themes(articles: DataFrame, k: int = 8, seed: int = 0) -> tuple[Dat
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
     batch_share = min(max(_SMALLEST_MINI_BATCH / text_count, 1 / _MINI_BATCHES), 1.0)
     learner = LDA(k=k, maxIter=_MINI_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = learner.fit(vectors)
+    model = learner.fit(in_fixed_order(vectors, text_count))
 
     known_words = F.split(F.lit(" ".join(vocabulary)), " ")
     themes = model.describeTopics(_TOP_WORDS).select(

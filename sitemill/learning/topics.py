@@ -1,33 +1,36 @@
-"""Assigning the editors' topics to articles, with naive Bayes over hashed words."""
+"""Assigning the editors' topics to articles.
+
+The model is complement naive Bayes (Rennie et al., 2003), which copes with topics of very
+different sizes better than the plain kind.
+"""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.text import words
 from sitemill.learning.models import data_split, load_model, save_model
+from sitemill.learning.vocabulary import NON_WORD, subject_words
 from sitemill.plans.sizing import spread
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
 
-# Hashing fixes the size of the model however the vocabulary grows.
-_FEATURES = 2**16
-_SMOOTHING = 0.1
-
 
 def train_topic_model(labelled: DataFrame) -> PipelineModel:
-    """Learn `topic` from `title` and `body` in one pass. Only counts are summed, so it is repeatable."""
+    """Learn `topic` from `title` and `body`. Only counts are summed, so the model is repeatable."""
+    texts = _with_words(labelled)
     topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
+    vocabulary = [*subject_words(texts, labelled.count()), NON_WORD]
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
+        NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels),
     ]
-    return Pipeline(stages=stages).fit(topics.transform(_with_words(labelled)))
+    return Pipeline(stages=stages).fit(topics.transform(texts))
 
 
 def predict_topics(model: PipelineModel, articles: DataFrame) -> DataFrame:

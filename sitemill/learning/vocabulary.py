@@ -1,4 +1,4 @@
-"""A vocabulary of fixed size, which fixes the size of the models that are built on it."""
+"""Articles as vectors over a vocabulary of fixed size, which also fixes the size of the models."""
 
 from math import log
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from sitemill.functions.text import has_word, words
 
+# An entry that no text yields, for where a vocabulary or a vector must not be empty.
+NON_WORD = "*"
 _SIZE = 2048
 # A word is too common to mark a subject if more than a tenth of the texts, and more than ten, hold it.
 _COMMON_SHARE = 0.1
 _COMMON_TEXTS = 10
+_FEWEST_TASKS = 8
+_TEXTS_PER_TASK = 100_000
 
 
 def article_words(articles: DataFrame, *kept: str) -> DataFrame:
@@ -29,3 +33,14 @@ def subject_words(texts: DataFrame, text_count: int) -> dict[str, float]:
     best = ranked.take(_SIZE)
     chosen = [row for row in best if not row["is_common"]] or best
     return {row["word"]: log((text_count + 1) / row["count"]) for row in chosen}
+
+
+def in_fixed_order(vectors: DataFrame, text_count: int) -> DataFrame:
+    """Arrange `features` by article alone.
+
+    MLlib draws its random samples partition by partition. With this, a model depends on the texts
+    and the seed but not on how the input happens to be stored.
+    """
+    tasks = max(_FEWEST_TASKS, text_count // _TEXTS_PER_TASK)
+    arranged = vectors.select("article_id", "features").repartition(tasks, "article_id")
+    return arranged.sortWithinPartitions("article_id")

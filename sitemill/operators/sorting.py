@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from sitemill.operators.joins import lookup
 
 _BLOCK_ROWS = 100_000
+# Spark pads the numbers in file names to five digits, so more files would not sort by name.
+_MOST_FILES = 100_000
 
 
 def write_sorted(rows: DataFrame, order: Sequence[Column], path: str, files: int) -> None:
     """Write `rows` ascending by `order`. End it with a unique key, so that a frequent value is divided."""
-    rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(path)
+    rows.repartitionByRange(min(files, _MOST_FILES), *order).sortWithinPartitions(*order).write.parquet(path)
 
 
 def with_sort_position(stored: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Articles with similar words, by exact cosine similarity with prefix filtering.
 
-Each text's words are ordered from rare to common, and `rest` is the length of what remains of
-its unit vector from a word on. Whatever two texts share from some word on adds at most the
-product of their `rest`s to their cosine (Anastasiu and Karypis, L2AP, ICDE 2014). So texts are
+Each article's words are ordered from rare to common, and `rest` is the length of what remains of
+its unit vector from a word on. Whatever two articles share from some word on adds at most the
+product of their `rest`s to their cosine (Anastasiu and Karypis, L2AP, ICDE 2014). So articles are
 joined only on the rare words at which that product is still large, and common words, whose
-holders would pair without end, never join anything. No similar pair is missed.
+holders would pair without end, join nothing. No similar pair is missed.
+
+Reprints aren't paired either. Articles that differ only in the order of their words, or in words
+that no other article holds, form a family, and only its head is compared with anything.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from sitemill.operators.joins import lookup, with_group_totals
 from sitemill.operators.pairs import tiled_self_join
 from sitemill.operators.ranking import top_per_group
-from sitemill.operators.terms import term_counts
+from sitemill.operators.terms import tf_idf
 from sitemill.plans.sizing import spread
 from sitemill.plans.workspace import materialize
 from sitemill.sources.tables import read_table
@@ -24,70 +27,86 @@ _UNJOINED_SHARE = 0.8
 
 
 def find_related(articles: DataFrame, k: int = 5, threshold: float = 0.5, tile_size: int = 1000) -> DataFrame:
-    """Each article's `k` most similar others by TF-IDF cosine, of those that reach `threshold`.
-
-    Articles with equal bodies are compared as one text, and a text lends only `k` + 1 of its
-    articles as partners, which is all that a list of `k` can use.
-    """
+    """Each article's `k` most similar others by TF-IDF cosine, of those that reach `threshold`."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    digests = articles.dropna(subset="body").select("article_id", F.sha2("body", 256).alias("digest"))
-    members = with_group_totals(digests, ["digest"], text=F.min("article_id"), copies=F.count("*"))
-    members = materialize(members.drop("digest"))
-    texts = articles.join(members.where("article_id = text"), "article_id")
-    vectors = materialize(_unit_vectors(spread(texts, "text"), articles.count()))
-
-    similar = _similar_texts(vectors, threshold, tile_size).selectExpr(
-        "stack(2, text_a, text_b, text_b, text_a) AS (text, other)", "similarity"
-    )
-    copied = vectors.where("copies > 1").selectExpr("text", "text AS other", "1D AS similarity").distinct()
-    return _best_articles(similar.union(copied), members, k)
-
-
-def _best_articles(similar_texts: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Turn pairs of texts into each article's best partners, by way of one shortlist per text."""
-    by_similarity = [F.desc("similarity"), "related_id"]
-    lent = top_per_group(members, ["text"], ["article_id"], k + 1)
-    partners = lookup(similar_texts, lent.selectExpr("text AS other", "article_id AS related_id"), "other")
-    shortlists = top_per_group(partners, ["text"], by_similarity, k + 1)
-    offered = lookup(members, shortlists, "text").where("article_id != related_id")
-    best = top_per_group(offered, ["article_id"], by_similarity, k)
-    return best.select("article_id", "related_id", "similarity")
-
-
-def _unit_vectors(texts: DataFrame, article_count: int) -> DataFrame:
-    counts = term_counts(texts, ["text", "copies"], "body")
-    counts = with_group_totals(counts, ["word"], holders=F.sum("copies"))
-    weight = F.col("term_count") * F.log(article_count / F.col("holders"))
-    common_first = Window.partitionBy("text").orderBy(F.desc("holders"), "word")
+    vectors = materialize(_shared_weights(articles))
+    members = materialize(_families(vectors, threshold))
+    heads = vectors.join(members.where("article_id = head"), "article_id", "left_semi")
+    similar = _similar_heads(heads.withColumnRenamed("article_id", "head"), threshold, tile_size)
+    across = similar.selectExpr("stack(2, head_a, head_b, head_b, head_a) AS (head, other)", "similarity")
+    within = members.where("article_id != head").selectExpr("head", "head", "head_reach * head_reach")
+    return _best_partners(across.union(within.distinct()), members, k).where(F.col("similarity") >= threshold)
+
+
+def _shared_weights(articles: DataFrame) -> DataFrame:
+    """The entries of each article's unit vector for the words that another article holds too."""
+    common_first = Window.partitionBy("article_id").orderBy(F.desc("doc_count"), "word")
     rest, length = (
-        F.sqrt(F.sum(weight * weight).over(common_first.rowsBetween(Window.unboundedPreceding, end)))
+        F.sqrt(F.sum(F.col("tf_idf") ** 2).over(common_first.rowsBetween(Window.unboundedPreceding, end)))
         for end in (Window.currentRow, Window.unboundedFollowing)
     )
-    return counts.where(F.col("holders") < article_count).select(
-        "text", "copies", "word", (weight / length).alias("weight"), (rest / length).alias("rest")
+    return (
+        tf_idf(articles, "article_id", "body")
+        .where("tf_idf > 0")
+        .withColumns({"weight": F.col("tf_idf") / length, "rest": rest / length})
+        .where("doc_count > 1")
+        .select("article_id", "word", "term_count", "weight", "rest")
     )
 
 
-def _similar_texts(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _families(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each article's `head`, and the `scale` at which its shared weights equal the head's.
+
+    An article's `reach` is the length of its shared weights, which none of its cosines exceeds.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "term_count")) for seed in (1, 2)))
+    profiles = vectors.groupBy("article_id").agg(digest.alias("digest"), F.max("rest").alias("reach"))
+    members = with_group_totals(
+        profiles.where(F.col("reach") >= threshold),
+        ["digest"],
+        head=F.max_by("article_id", F.struct("reach", "article_id")),
+        head_reach=F.max("reach"),
+    )
+    return members.selectExpr("article_id", "head", "head_reach", "reach / head_reach AS scale")
+
+
+def _similar_heads(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Find candidates through their rare words, then compute their cosine over all words."""
     unjoined = _UNJOINED_SHARE * threshold
     rare = with_group_totals(vectors.where(F.col("rest") >= unjoined), ["word"], size=F.count("*"))
-    promising = (F.col("text_a") < F.col("text_b")) & (F.col("rest_a") * F.col("rest_b") >= unjoined)
+    promising = (F.col("head_a") < F.col("head_b")) & (F.col("rest_a") * F.col("rest_b") >= unjoined)
     dot = F.sum(F.col("weight_a") * F.col("weight_b")).alias("similarity")
     candidates = (
-        tiled_self_join(rare.where("size > 1"), "word", "text", F.ceil(F.col("size") / tile_size), promising)
-        .groupBy("text_a", "text_b")
+        tiled_self_join(rare.where("size > 1"), "word", "head", F.ceil(F.col("size") / tile_size), promising)
+        .groupBy("head_a", "head_b")
         .agg(dot)
         .where(F.col("similarity") >= threshold - unjoined)
         .drop("similarity")
     )
-    weights = vectors.select("text", "word", "weight")
-    one_side = lookup(candidates, weights.toDF("text_a", "word", "weight_a"), "text_a")
-    both_sides = one_side.join(weights.toDF("text_b", "word", "weight_b"), ["text_b", "word"])
-    return both_sides.groupBy("text_a", "text_b").agg(dot).where(F.col("similarity") >= threshold)
+    weights = vectors.select("head", "word", "weight")
+    one_side = lookup(candidates, weights.toDF("head_a", "word", "weight_a"), "head_a")
+    both_sides = one_side.join(weights.toDF("head_b", "word", "weight_b"), ["head_b", "word"])
+    return both_sides.groupBy("head_a", "head_b").agg(dot).where(F.col("similarity") >= threshold)
+
+
+def _best_partners(similar_heads: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Turn pairs of families into each article's best partners, by way of one shortlist per family.
+
+    A list of `k` without the article itself can use only a family's `k` + 1 strongest members.
+    """
+    by_similarity, scaled = [F.desc("similarity"), "related_id"], F.col("similarity") * F.col("scale")
+    strongest = top_per_group(members, ["head"], [F.desc("scale"), "article_id"], k + 1)
+    partners = lookup(similar_heads, strongest.withColumnRenamed("head", "other"), "other").select(
+        "head", F.col("article_id").alias("related_id"), scaled.alias("similarity")
+    )
+    offered = lookup(members, top_per_group(partners, ["head"], by_similarity, k + 1), "head").select(
+        "article_id", "related_id", F.least(scaled, F.lit(1.0)).alias("similarity")
+    )
+    others = offered.where("article_id != related_id")
+    return top_per_group(others, ["article_id"], by_similarity, k).drop("place")
 
 
 def related_articles(spark: SparkSession, data_dir: str, *, k: int = 5, threshold: float = 0.5) -> DataFrame:
     """Suggest for each article a few others on the same story, by the similarity of their words."""
-    return find_related(read_table(spark, data_dir, "articles"), k, threshold)
+    return find_related(spread(read_table(spark, data_dir, "articles"), "article_id"), k, threshold)

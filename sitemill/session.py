@@ -15,8 +15,12 @@ SETTINGS = {
     # Words are found with the JVM's Unicode tables, so they are lower-cased with the same ones.
     # This also spares every executor the seconds that it takes to load ICU's.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    # Batches and iterations repeat their plans, so generated code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streaming state lives on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

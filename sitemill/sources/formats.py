@@ -6,13 +6,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+TABLE_FORMATS = ("parquet", "orc", "csv", "json")
+
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 # CSV follows RFC 4180. A null is an empty field and an empty string is a pair of quotes.
-OPTIONS = {
+_OPTIONS = {
     "parquet": {},
     "orc": {},
     "text": {"lineSep": "\n"},
@@ -34,12 +36,12 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequ
     """Write a new folder, with one subfolder for each value of the `partition_by` columns."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.save(path, file_format, partitionBy=list(partition_by), **OPTIONS[file_format])
+    rows.write.save(path, file_format, partitionBy=list(partition_by), **_OPTIONS[file_format])
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
     """Read files with a declared schema, failing on a record that doesn't fit it."""
-    reader = spark.read.schema(schema).options(mode="FAILFAST", **OPTIONS[file_format])
+    reader = spark.read.schema(schema).options(mode="FAILFAST", **_OPTIONS[file_format])
     if file_format == "csv":
         # Spark fills empty fields with `nullValue` and then nulls every value that equals it.
         # A marker that occurs in no file keeps quoted empty strings out of that.

@@ -21,7 +21,7 @@ from sitemill.sources.files import Location
 
 _BUCKET = "key_bucket"
 _WRITE = "write_id"
-_REMEMBERED_BATCHES = 10_000
+_REMEMBERED_BATCHES = 1_000
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.ingest.revenue import ledger_entries, ledger_statements, parse_revenue_lines, settle_entries
+from sitemill.ingest.revenue import ledger_statements, parse_revenue_lines, settle_entries
 from sitemill.sources.tables import read_tables
 from sitemill.traffic.pages import page_views
 
@@ -31,5 +31,5 @@ def earnings_per_view(entries: DataFrame, requests: DataFrame, sites: DataFrame)
 def site_revenue_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each host's restated advertising revenue against its page views, day by day."""
     lines, requests, sites = read_tables(spark, data_dir, "revenue_lines", "edge_requests", "sites")
-    entries = ledger_entries(settle_entries(ledger_statements(parse_revenue_lines(lines))))
+    entries = settle_entries(ledger_statements(parse_revenue_lines(lines)))
     return earnings_per_view(entries, requests, sites)

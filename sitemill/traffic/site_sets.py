@@ -26,7 +26,7 @@ def mine_site_sets(requests: DataFrame, min_visitors: int = 5, one_in: int = 200
     total = state.metrics["baskets"]
     needed = max(min_visitors, ceil(total / one_in))
     # Spark rounds support times baskets up. Half a basket less keeps float error out of that.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(total, needed), numPartitions=task_count(requests))
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(total, needed), numPartitions=task_count(baskets))
     frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
     return frequent.select(
         F.sort_array("items").alias("site_ids"),

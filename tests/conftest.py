@@ -15,7 +15,8 @@ def spark():
         "sitemill tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # This zone skips 02:00 to 03:00 on 9 March 2025, when the hand-made rows take place.

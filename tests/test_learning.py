@@ -156,6 +156,13 @@ def test_clusters_follow_the_editors_topics(spark, large_data):
     assert purity_gain([row[:2] for row in clusters], large_data) >= 0.25
 
 
+def test_clusters_ignore_topics_and_how_the_table_is_stored(spark, sample_data, tmp_path):
+    articles = run_sql("SELECT * REPLACE ('none' AS topic) FROM articles ORDER BY title", sample_data)[1]
+    for part in range(3):
+        rearranged = write_tables(tmp_path, articles=articles[part::3])
+    assert_rows(JOBS["article_clusters"](spark, rearranged), JOBS["article_clusters"](spark, sample_data))
+
+
 def test_clusters_of_odd_articles(spark, odd_data):
     check_clusters(JOBS["article_clusters"](spark, odd_data).collect(), odd_data)
 

@@ -49,7 +49,7 @@ def repetitive_data(tmp_path):
     vocabulary, weights = [f"w{i}" for i in range(60)], [1 / (i + 1) for i in range(60)]
     drawn = (chance.choices(vocabulary, weights, k=chance.randint(0, 25)) for _ in range(200))
     bodies = [" ".join(["all", *words]) for words in drawn]
-    bodies += [bodies[0]] * 60 + [bodies[1]] * 2 + [f"{bodies[2]} own{i}" for i in range(30)]
+    bodies += [bodies[0]] * 60 + [bodies[1]] * 2 + [bodies[2] + f" own{i}" * (i % 4) for i in range(30)]
     return write_tables(tmp_path, articles=[{"article_id": i, "body": body} for i, body in enumerate(bodies)])
 
 
@@ -70,3 +70,8 @@ def test_related_articles_are_the_most_similar_ones(spark, request, data):
 def test_fifty_thousand_reprints_are_not_paired(spark):
     articles = spark.range(50_001).selectExpr("id AS article_id", "IF(id = 0, 'other', 'same story') AS body")
     assert find_related(articles).count() == 5 * 50_000
+
+
+def test_fifty_thousand_signed_reprints_are_not_paired(spark):
+    body = "IF(id % 3 = 0, concat(repeat('same story ', 20), 'author', id), NULL) AS body"
+    assert find_related(spark.range(150_000).selectExpr("id AS article_id", body)).count() == 5 * 50_000
