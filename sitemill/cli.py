@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
@@ -42,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sitemill").setLevel(logging.INFO)
     name, source, output = options.pop("job"), options.pop("input"), options.pop("output")
     job, spark = _COMMANDS[name], SparkSession.getActiveSession() or build_session(f"sitemill {name}")
     if _writes_itself(job):

@@ -5,7 +5,7 @@ WITH split AS (
         FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
     ] AS fields
     FROM revenue_lines WHERE raw_line NOT IN ('', 'entry_ref,host,earned_on,amount,memo')
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN NOT has_shape THEN 'shape'
         WHEN '' IN (fields[1], fields[2]) THEN 'missing'
@@ -17,6 +17,6 @@ WITH split AS (
 ), parsed AS (
     SELECT line_id, file_name, received_at, problem, good[1] AS entry_ref, lower(good[2]) AS host,
         good[3]::DATE AS earned_on, good[4]::DECIMAL(18, 2) AS amount, nullif(good[5], '') AS memo
-    FROM judged
+    FROM checked
 )
 SELECT * EXCLUDE (received_at) FROM parsed

@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitemill.operators.joins import lookup
 from sitemill.plans.evaluation import with_computed
+from sitemill.plans.sizing import broadcast_if_small
 from sitemill.plans.workspace import Checkpoint
 
 SLICE_ROWS_SETTING = "spark.sitemill.sliceRows"
@@ -66,13 +68,14 @@ def along_order(
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
     """Add `_slice`, which rises along each key's order about once in `slice_rows` rows.
 
-    `_is_cut` says whether the key has a cut at all. There are at most 200,000 cuts, few enough
-    for Spark to broadcast them; on a larger input the slices grow instead.
+    `_is_cut` says whether the key has a cut at all. There are at most 200,000 cuts; on an input
+    that would need more, the slices grow instead.
     """
     rows = rows.withColumn("_position", F.struct(*order))
     ticket, state = F.xxhash64(*keys, *order), Checkpoint()
     cuts = state.save(
-        rows.where(ticket % slice_rows == 0)
+        rows.dropna(subset=list(keys))
+        .where(ticket % slice_rows == 0)
         .select(ticket.alias("_ticket"), *keys, "_position")
         .orderBy("_ticket")
         .limit(_MOST_CUTS)
@@ -82,9 +85,9 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slic
     )
     most_cuts = state.metrics["most"]
     # Told that there are no cuts, the optimizer reduces the whole plan to a plain window.
-    cuts = cuts if most_cuts else cuts.limit(0)
+    cuts = broadcast_if_small(cuts) if most_cuts else cuts.limit(0)
     comparable = F.col("_position").cast(cuts.schema["_cuts"].dataType.elementType)
-    rows = rows.join(cuts, list(keys), "left").withColumns({"_position": comparable, "_passed": F.lit(0)})
+    rows = lookup(rows, cuts, keys, "left").withColumns({"_position": comparable, "_passed": F.lit(0)})
     # A binary search for the number of cuts up to the row's position.
     for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         is_passed = f"get(_cuts, _passed + {step - 1}) <= _position"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemill.functions.text import words
-from sitemill.operators.joins import with_group_totals
+from sitemill.operators.joins import lookup, with_group_totals
 
 
 def term_counts(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -20,13 +20,15 @@ def tf_idf(texts: DataFrame, key: str, text: str) -> DataFrame:
     return counts.withColumn("tf_idf", F.col("term_count") * F.log(all_texts / F.col("doc_count")))
 
 
-def postings(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """The ascending `positions`, from 0, of each `word` in each text.
+def postings(texts: DataFrame, key: str, text: str, only: DataFrame | None = None) -> DataFrame:
+    """The ascending `positions`, from 0, of each `word` in each text, or `only` of a table's words.
 
     There is one row per word and text rather than one list per word, so no row is longer than
     the text that it comes from.
     """
     occurrences = texts.select(key, F.posexplode(words(text)).alias("position", "word"))
+    if only is not None:
+        occurrences = lookup(occurrences, only.select("word").distinct(), "word", "left_semi")
     return (
         occurrences.groupBy(key, "word")
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))

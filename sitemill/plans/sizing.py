@@ -1,9 +1,11 @@
-"""Numbers of tasks and folders that follow the size of the input."""
+"""Choices that follow the size of the input: numbers of tasks and folders, and broadcasts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SMALLEST_TASK = 64 * 1024
 _LARGEST_TASK = 128 * 1024**2
+_LARGEST_BROADCAST = 16 * 1024**2
 _BUCKET_BYTES = 1024**3
 _FEWEST_BUCKETS = 8
 _MOST_BUCKETS = 16_384
@@ -35,6 +37,11 @@ def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) ->
     return rows.repartition(tasks, *keys) if tasks >= 2 * row_groups else rows
 
 
+def broadcast_if_small(written: DataFrame) -> DataFrame:
+    """Mark a table that was read straight from files for broadcast, if those are small enough."""
+    return F.broadcast(written) if 0 < input_bytes(written) <= _LARGEST_BROADCAST else written
+
+
 def bucket_count(rows: DataFrame) -> int:
     """The number of folders for a keyed table built from `rows`: about one per gigabyte."""
     return min(max(input_bytes(rows) // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)

@@ -1,11 +1,14 @@
 """Working files in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import logging
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sitemill.sources.files import Temporary
 
+_log = logging.getLogger(__name__)
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -50,6 +53,7 @@ class Checkpoint:
             rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
         rows.write.parquet(str(folder), mode="append")
         self.metrics = observation.get if metrics else {}
+        _log.info("wrote %s %s", folder, self.metrics or "")
         if self._folder:
             self._folder.remove()
         self._folder = folder

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.text import has_word, words
-from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.operators.joins import lookup
 from sitemill.operators.ranking import top_per_group
 from sitemill.operators.terms import postings
 from sitemill.plans.sizing import spread
@@ -32,14 +32,15 @@ def rank_articles(queries: DataFrame, articles: DataFrame, k: int = 10) -> DataF
         .groupBy("article_id", "length", "word")
         .agg(F.count("*").alias("term_count"))
     )
-    counts = with_group_totals(counts, ["word"], holders=F.count("*")).withColumn("corpus", corpus)
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    terms = lookup(terms, holders, "word").withColumn("corpus", corpus)
     rarity = F.log(1 + (F.col("corpus.size") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = _K1 * (1 - _B + _B * F.col("length") / F.col("corpus.mean_length"))
     weight = rarity * (_K1 + 1) * F.col("term_count") / (F.col("term_count") + damping)
     scores = (
-        lookup(counts.withColumn("weight", weight), terms, "word")
+        lookup(counts, terms, "word")
         .groupBy("query_id", "article_id")
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.sum(weight).alias("score"))
     )
     # Rounding keeps the order in which the weights were added from deciding a tie.
     best = top_per_group(scores, ["query_id"], [F.round("score", 9).desc(), "article_id"], k)
@@ -55,10 +56,9 @@ def match_phrases(queries: DataFrame, index: DataFrame) -> DataFrame:
     terms = queries.select("query_id", words("query_text").alias("words")).select(
         "query_id", F.size("words").alias("query_length"), F.posexplode("words").alias("offset", "word")
     )
-    asked_for = lookup(index, terms.select("word").distinct(), "word", "left_semi")
     proposals = F.transform("positions", lambda position: position - F.col("offset"))
     return (
-        lookup(asked_for, terms, "word")
+        lookup(index, terms, "word")
         .groupBy("query_id", "query_length", "article_id")
         .agg(F.collect_list(proposals).alias("proposals"))
         .where(F.size("proposals") == F.col("query_length"))
@@ -81,4 +81,5 @@ def ranked_search(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFra
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the articles that hold all words of each standing query, and where they form the phrase."""
     queries, articles = read_tables(spark, data_dir, "saved_queries", "articles")
-    return match_phrases(queries, postings(spread(articles, "article_id"), "article_id", "body"))
+    asked_for = queries.select(F.explode(words("query_text")).alias("word"))
+    return match_phrases(queries, postings(spread(articles, "article_id"), "article_id", "body", asked_for))

@@ -63,7 +63,7 @@ class Temporary(Location):
     """A new, uniquely named path. These are the only paths that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        super().__init__(spark, f"{parent.removesuffix('/')}/{label}-{uuid4().hex}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

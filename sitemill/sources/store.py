@@ -8,6 +8,7 @@ A table has one writer at a time and any number of readers.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from sitemill.operators.joins import lookup
 from sitemill.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 _BUCKET = "key_bucket"
 _WRITE = "write_id"
 _REMEMBERED_BATCHES = 1_000
@@ -201,6 +204,7 @@ class StoredTable:
         record = Location(self.spark, f"{self.path}/commits/{commit.version:010}.json")
         record.write_text(json.dumps(asdict(commit)))
         self._commit = commit
+        _log.info("committed version %d of %s", commit.version, self.path)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not self.exists:

@@ -12,7 +12,7 @@ from sitemill.functions.web import trailing_trace_code
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import StoredTable
 from sitemill.streaming.days import BY_DAY, first_deliveries, with_next_days
-from sitemill.streaming.runner import catch_up, read_arrivals, read_result
+from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 
 _WAIT_MINUTES = 10
 _MATCHES = (
@@ -62,7 +62,12 @@ def update_matches(records: DataFrame, output: str, batch: str) -> None:
 
 
 def stream_edge_origin_match(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Match forwarded requests with origin log lines as both stream in, and expose unconfirmed ones."""
     output = output_folder(spark, output)
@@ -72,5 +77,5 @@ def stream_edge_origin_match(
         lines.withColumn("trace_code", trailing_trace_code("raw_line")).drop("raw_line"),
         allowMissingColumns=True,
     )
-    catch_up(records.where(F.col("trace_code").isNotNull()), output, update_matches)
+    run_stream(records.where(F.col("trace_code").isNotNull()), output, update_matches, follow)
     return read_result(spark, f"{output}/matches", _MATCHES)

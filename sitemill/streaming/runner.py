@@ -30,19 +30,20 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batc
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def catch_up(stream: DataFrame, output: str, apply_batch: Callable[[DataFrame, str, str], None]) -> None:
-    """Process all that has arrived since the last run into `output`, and stop.
+def run_stream(
+    stream: DataFrame, output: str, apply_batch: Callable[[DataFrame, str, str], None], follow: bool
+) -> None:
+    """Process what has arrived since the last run into `output`. With `follow`, then wait for more.
 
     `apply_batch` gets the rows of a micro-batch, the output folder and the batch's name. The
     checkpoint lies in the output folder, so that the two can't get out of step.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/checkpoint")
         .foreachBatch(lambda rows, number: apply_batch(rows, output, f"micro-batch {number}"))
-        .trigger(availableNow=True)
-        .start()
     )
+    query = writer.start() if follow else writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

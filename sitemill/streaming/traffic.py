@@ -9,7 +9,7 @@ from sitemill.functions.web import is_server_error
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import StoredTable
 from sitemill.streaming.days import BY_DAY, first_deliveries
-from sitemill.streaming.runner import catch_up, read_arrivals, read_result
+from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 
 _WINDOW_MINUTES = 10
 _LATE_MINUTES = 60
@@ -46,12 +46,18 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def stream_site_traffic(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Count each site's requests and errors in ten-minute windows, from repeated and late records.
 
     A request logged more than an hour after it was made counts only among `late_requests`.
     """
     output = output_folder(spark, output)
-    catch_up(read_arrivals(spark, data_dir, "edge_requests", files_per_batch), output, update_windows)
+    arrivals = read_arrivals(spark, data_dir, "edge_requests", files_per_batch)
+    run_stream(arrivals, output, update_windows, follow)
     return read_result(spark, f"{output}/windows", _WINDOWS)

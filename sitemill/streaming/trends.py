@@ -9,7 +9,7 @@ from sitemill.plans.workspace import output_folder
 from sitemill.search.query_log import searched_phrases
 from sitemill.sources.store import StoredTable
 from sitemill.streaming.days import BY_DAY, first_deliveries, with_next_days
-from sitemill.streaming.runner import catch_up, read_arrivals, read_result
+from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 
 _PLACES = 5
 _MIN_SEARCHES = 2
@@ -43,9 +43,15 @@ def update_ranking(searches: DataFrame, output: str, batch: str) -> None:
 
 
 def stream_trending_queries(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Track the five most searched phrases of the past hour, every quarter of an hour."""
     output = output_folder(spark, output)
-    catch_up(read_arrivals(spark, data_dir, "searches", files_per_batch), output, update_ranking)
+    arrivals = read_arrivals(spark, data_dir, "searches", files_per_batch)
+    run_stream(arrivals, output, update_ranking, follow)
     return read_result(spark, f"{output}/ranking", _RANKING)

@@ -11,7 +11,7 @@ from sitemill.plans.sizing import bucket_count
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_table
-from sitemill.streaming.runner import catch_up, read_arrivals, read_result
+from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 
 _HEALTH = (
     "url string, last_fetched_at timestamp_ntz, last_status int, last_success_at timestamp_ntz, "
@@ -55,12 +55,17 @@ def update_health(fetches: DataFrame, output: str, batch: str, buckets: int = 8)
 
 
 def stream_crawl_state(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep each URL's health current from a stream of fetches, to show what keeps failing."""
     output = output_folder(spark, output)
     buckets = bucket_count(read_table(spark, data_dir, "crawl_fetches"))
     fetches = read_arrivals(spark, data_dir, "crawl_fetches", files_per_batch)
     outcomes = fetches.select("url", *FETCH_ORDER, "http_status")
-    catch_up(outcomes, output, partial(update_health, buckets=buckets))
+    run_stream(outcomes, output, partial(update_health, buckets=buckets), follow)
     return read_result(spark, f"{output}/health", _HEALTH)

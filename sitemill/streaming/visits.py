@@ -10,7 +10,7 @@ from sitemill.operators.sessions import join_fragments, session_fragments
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import StoredTable
 from sitemill.streaming.days import BY_DAY, first_deliveries
-from sitemill.streaming.runner import catch_up, read_arrivals, read_result
+from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 from sitemill.traffic.visits import VISIT_GAP_MINUTES, VISIT_KEYS
 
 _VISITS = (
@@ -47,9 +47,15 @@ def _with_day(visits: DataFrame) -> DataFrame:
 
 
 def stream_site_visits(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Maintain visits per site and visitor, extending and joining them when late requests arrive."""
     output = output_folder(spark, output)
-    catch_up(read_arrivals(spark, data_dir, "edge_requests", files_per_batch), output, update_visits)
+    arrivals = read_arrivals(spark, data_dir, "edge_requests", files_per_batch)
+    run_stream(arrivals, output, update_visits, follow)
     return read_result(spark, f"{output}/visits", _VISITS)

@@ -10,7 +10,7 @@ from sitemill.plans.sizing import bucket_count, spread
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_table
-from sitemill.streaming.runner import catch_up, read_arrivals, read_result
+from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 
 _COUNTS = "lang string, word string, n bigint, doc_count bigint"
 
@@ -37,7 +37,12 @@ def store_counts(changed: DataFrame, output: str, batch: str, buckets: int) -> N
 
 
 def stream_word_count(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep running word counts per language as documents arrive.
 
@@ -47,5 +52,5 @@ def stream_word_count(
     so_far = read_table(spark, data_dir, "documents")
     documents = read_arrivals(spark, data_dir, "documents", files_per_batch)
     totals = count_words_by_language(spread(documents, "doc_id", sized_like=so_far))
-    catch_up(totals, output, partial(store_counts, buckets=bucket_count(so_far)))
+    run_stream(totals, output, partial(store_counts, buckets=bucket_count(so_far)), follow)
     return read_result(spark, f"{output}/counts", _COUNTS)

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must cope with inputs too small or odd to learn from."""
+"""Models are evaluated on held-out data, and must cope with inputs too small or odd to learn from."""
 
 from collections import Counter, defaultdict
 
@@ -122,9 +122,9 @@ def test_recommendations_beat_the_most_visited_sites(spark, sample_data, output)
             hits["model"] += not new[visitor].isdisjoint(sites)
             hits["popular"] += not new[visitor].isdisjoint(unvisited[:5])
     assert hits["model"] > 1.5 * hits["popular"]
-    judged = len(new.keys() & history.keys())
+    evaluated = len(new.keys() & history.keys())
     rates = stored(spark, output, "hit_rates").drop("hit_rate")
-    assert_rows(rates, [("model", judged, hits["model"]), ("most_visited", judged, hits["popular"])])
+    assert_rows(rates, [("model", evaluated, hits["model"]), ("most_visited", judged, hits["popular"])])
 
 
 def test_recommendations_fall_back_on_popularity_and_ignore_the_last_week(spark, tmp_path):

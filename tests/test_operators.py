@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sitemill.operators.as_of import as_of_join
 from sitemill.operators.chains import follow_chains
 from sitemill.operators.joins import lookup, with_group_totals, with_match_flag
 from sitemill.operators.ordered import SLICE_ROWS_SETTING, along_order, with_slices
@@ -69,6 +70,26 @@ def test_slices_divide_a_burst_of_one_key_at_one_moment(spark):
     assert sizes.agg(F.max("count")).first()[0] < 10_000
 
 
+def test_as_of_join_takes_the_last_state_up_to_the_event(spark, configure):
+    configure({SLICE_ROWS_SETTING: "5"})
+    chance = random.Random(9)
+    events = [(i, chance.choice([1, 1, 2, 3, None]), chance.randrange(20)) for i in range(100)]
+    states = [(chance.choice([1, 2, None]), chance.randrange(3, 20), i) for i in range(40)]
+
+    def in_force(key, moment):
+        begun = [state[1:] for state in states if key is not None and state[0] == key and state[1] <= moment]
+        return max(begun, default=(None, None))
+
+    joined = as_of_join(
+        frame(spark, "event int, k int, t int", events),
+        frame(spark, "k int, since int, state int", states),
+        "k",
+        ("t", "event"),
+        ("since", "state"),
+    )
+    assert_rows(joined, [event + in_force(*event[1:]) for event in events])
+
+
 def test_chains_end_or_circle(spark):
     line = [(i, i + 1) for i in range(70)]
     rings = [(100, 100), (200, 201), (201, 200), (300, 301), (301, 302), (302, 300), (400, 401), (401, 300)]

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitemill.catalog import JOBS
 from sitemill.operators.joins import with_group_totals
+from sitemill.operators.ordered import SLICE_ROWS_SETTING, along_order
 from sitemill.plans import sizing
 from sitemill.plans.workspace import Checkpoint, shared_folder
 from sitemill.sales.orders import flatten_orders
@@ -21,6 +23,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -30,6 +33,11 @@ def final_plan(result) -> str:
     return execution.executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_of_busiest_task(numbered) -> int:
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") > 0))
+    return max(rows for _, rows in tasks.collect())
+
+
 @pytest.fixture
 def skewed(spark, configure):
     """Rows of which a third share one key."""
@@ -41,6 +49,16 @@ def test_group_totals_split_the_hot_key(skewed):
     assert "skew=true" in final_plan(with_group_totals(skewed, ["k"], rows=F.count("*")))
 
 
+@pytest.mark.parametrize("largest_broadcast", [2**20, 0])
+def test_the_window_over_a_hot_key_is_shared_among_tasks(skewed, configure, monkeypatch, largest_broadcast):
+    configure({SLICE_ROWS_SETTING: "1000"})
+    monkeypatch.setattr(sizing, "_LARGEST_BROADCAST", largest_broadcast)
+    numbered = along_order(skewed, ["k"], ["v"], totals={"number": F.lit(1)})
+    assert ("BroadcastHashJoin" if largest_broadcast else "skew=true") in final_plan(numbered)
+    unsliced = skewed.withColumn("number", F.row_number().over(Window.partitionBy("k").orderBy("v")))
+    assert rows_of_busiest_task(numbered) < 30_000 < rows_of_busiest_task(unsliced)
+
+
 def test_a_huge_order_is_split_when_it_is_joined(spark, skewed):
     orders = spark.range(6000).selectExpr("id AS o_orderkey", "id AS o_custkey", "id AS o_orderdate")
     lines = skewed.selectExpr(

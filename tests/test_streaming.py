@@ -1,6 +1,9 @@
 """Streams must end with the result of the whole input, however it arrives and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,6 +46,23 @@ def test_shuffled_arrival_and_a_stop_change_nothing(spark, sample_data, tmp_path
     assert StoredTable(spark, f"{output}/{last_table}").batches == [f"micro-batch {i}" for i in range(3)]
 
 
+def test_a_following_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
+    data = write_tables(tmp_path, documents=[(1, "one two", "en")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_word_count"], spark, data, output, follow=True)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            later = write_tables(tmp_path / "later", documents=[(2, "two two", "en")])
+            Path(later, "documents.parquet/part-0.parquet").rename(f"{data}/documents.parquet/later.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result(), [("en", "one", 1, 1), ("en", "two", 3, 2)])
+
+
 def test_a_late_request_joins_two_visits_across_midnight(spark, tmp_path, output):
     first, bridge, last = ((i, at(MIDNIGHT - 20 + 30 * i), at(), 1, 7) for i in range(3))
     job = JOBS["stream_site_visits"]
