@@ -1,4 +1,10 @@
-"""Shortest paths from one node."""
+"""Shortest paths from one node.
+
+A plain breadth-first search takes one pass per hop, which a long chain of pages makes ruinous.
+But a shortest path never turns straight back, so a link inside a chain can be reached by one
+other link only. Such links are traced back to a junction by pointer doubling, and the search then
+covers a whole chain in one pass, whether it is linked in one direction or in both.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,47 +22,42 @@ def most_linked(graph: LinkGraph) -> int | None:
 
 
 def shortest_paths(graph: LinkGraph, start: int | None) -> DataFrame:
-    """Each node's `hops` from `start` along the links, and the lowest `previous_id` on such a path.
+    """Each node's `hops` from `start` along the links, and the lowest `previous_id` on such a path."""
+    roads, state = materialize(_roads(graph.links, start)), Checkpoint()
+    origin = graph.nodes.where(F.col("node") == F.lit(start))
+    reached = origin.selectExpr("node", "0L AS hops", "bigint(NULL) AS previous_id", "true AS got_nearer")
+    while not state.metrics or state.metrics["got_nearer"]:
+        frontier = reached.where("got_nearer").selectExpr("node AS junction", "hops")
+        offers = lookup(roads, frontier, "junction").selectExpr(
+            "dst AS node", "hops + length AS offered", "src AS previous_id", "NULL AS known"
+        )
+        best = (
+            offers.union(reached.select("node", "hops", "previous_id", "hops"))
+            .groupBy("node")
+            .agg(
+                F.min("offered").alias("hops"),
+                F.min_by("previous_id", F.struct("offered", "previous_id")).alias("previous_id"),
+                (~F.equal_null(F.min("offered"), F.min("known"))).alias("got_nearer"),
+            )
+        )
+        reached = state.save(best, got_nearer=F.count_if("got_nearer"))
+    everyone = graph.nodes.join(reached, "node", "left")
+    return everyone.selectExpr("node AS article_id", "int(hops) AS hops", "previous_id")
 
-    A node with a single incoming link lies one hop behind that link's source, whatever else
-    happens. Such chains are skipped by pointer doubling, and the search advances from junction
-    to junction, so a long chain doesn't cost one pass per link.
-    """
-    is_start = F.col("node") == F.lit(start)
-    incoming = graph.links.groupBy(F.col("dst").alias("node"))
-    sources = incoming.agg(F.min("src").alias("successor"), F.count("*").alias("links"))
-    chains = follow_chains(sources.where((F.col("links") == 1) & ~is_start))
-    behind = graph.nodes.join(chains, "node", "left").selectExpr(
-        "node", "coalesce(end, node) AS junction", "coalesce(hops, 0) AS offset"
-    )
-    into_junctions = lookup(graph.links, chains.selectExpr("node AS dst"), "dst", "left_anti")
-    roads = lookup(into_junctions.toDF("node", "dst"), behind, "node")
-    roads = materialize(roads.selectExpr("junction", "dst", "offset + 1 AS length"))
-    reached = _search(roads, graph.nodes.where(is_start))
 
-    hops = lookup(behind, reached, "junction", "left").selectExpr("node", "int(hops + offset) AS hops")
-    previous = (
-        lookup(graph.links, hops.dropna().toDF("src", "hops"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.min_by("src", F.struct("hops", "src")).alias("previous_id"))
+def _roads(links: DataFrame, start: int | None) -> DataFrame:
+    """Each link with the last `junction` before it and the `length` from there to its end."""
+    sources = links.groupBy("dst").agg(F.min("src"), F.max("src"), F.count("*"))
+    narrow = sources.toDF("src", "low", "high", "ways_in").where("ways_in <= 2")
+    forced = (
+        lookup(links, narrow.where(F.col("src") != F.lit(start)), "src")
+        .where("ways_in = 1 OR dst IN (low, high)")
+        .selectExpr("array(src, dst) AS node", "array(IF(dst = low, high, low), src) AS successor")
+    )
+    chains = follow_chains(forced).selectExpr("node[0] AS src", "node[1] AS dst", "end", "hops")
+    return links.join(chains, ["src", "dst"], "left").selectExpr(
+        "src", "dst", "coalesce(end[0], src) AS junction", "coalesce(hops, 0) + 1 AS length"
     )
-    return hops.join(previous.where(~is_start), "node", "left").withColumnRenamed("node", "article_id")
-
-
-def _search(roads: DataFrame, start: DataFrame) -> DataFrame:
-    """The least `hops` to each `junction`. Only those that just got nearer pass the news on."""
-    state = Checkpoint()
-    reached = start.selectExpr("node AS junction", "0L AS hops", "true AS is_news")
-    while not state.metrics or state.metrics["news"]:
-        offers = lookup(roads, reached.where("is_news"), "junction")
-        best = (
-            reached.selectExpr("junction", "hops AS known", "hops AS offered")
-            .union(offers.selectExpr("dst AS junction", "NULL AS known", "hops + length AS offered"))
-            .groupBy("junction")
-            .agg(F.min("offered").alias("hops"), F.expr("NOT min(offered) <=> min(known) AS is_news"))
-        )
-        reached = state.save(best, news=F.count_if("is_news"))
-    return reached.drop("is_news")
 
 
 def link_distances(spark: SparkSession, data_dir: str, *, start: int | None = None) -> DataFrame:

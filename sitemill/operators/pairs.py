@@ -1,21 +1,24 @@
 """Self-joins whose large groups are shared among tasks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitemill.operators.joins import with_group_totals
 
-def tiled_self_join(rows: DataFrame, group: str, member: str, tiles: Column, condition: Column) -> DataFrame:
-    """The pairs of rows of one `group` that meet `condition`, with `_a` and `_b` after their columns.
 
-    A group is cut into `tiles` parts by the hash of `member`, and each two parts meet under a
-    join key of their own. No task then compares more than two tiles at a time. This spreads the
-    work but doesn't shrink it: callers first remove the rows that can't be part of a result.
+def tiled_self_join(rows: DataFrame, group: str, member: str, tile_size: int) -> DataFrame:
+    """Pairs of rows of one `group`. Columns end in `_a` for the lower `member` and `_b` for the higher.
+
+    A group is cut into tiles of about `tile_size` rows, and each two tiles meet under a join key
+    of their own. This spreads the work but doesn't shrink it: callers first remove the rows that
+    can't be part of a result. A filter on the pairs is applied inside the join.
     """
-    tiles = F.greatest(tiles.cast("int"), F.lit(1))
+    sized = with_group_totals(rows, [group], _size=F.count("*")).where("_size > 1")
+    tiles = F.ceil(F.col("_size") / tile_size).cast("int")
     own_tile, every_tile = F.pmod(F.hash(member), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    cells = rows.select("*", own_tile, every_tile)
+    cells = sized.select(*rows.columns, own_tile, every_tile)
     first, second = ([name if name == group else f"{name}_{side}" for name in rows.columns] for side in "ab")
     pairs = cells.toDF(*first, "_tile_a", "_tile_b").join(
         cells.toDF(*second, "_tile_b", "_tile_a").hint("merge"), [group, "_tile_a", "_tile_b"]
     )
-    return pairs.where(condition).drop("_tile_a", "_tile_b")
+    return pairs.where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_tile_a", "_tile_b")

@@ -15,7 +15,9 @@ def term_counts(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
 
 def tf_idf(texts: DataFrame, key: str, text: str) -> DataFrame:
     """Weigh each word of each text by its count times ln(all texts / texts that hold the word)."""
-    counts = with_group_totals(term_counts(texts, [key], text), ["word"], doc_count=F.count("*"))
+    # Naming the count keeps it from being pruned, so both sides of the join share one shuffle.
+    holders = F.count_if(F.col("term_count") > 0)
+    counts = with_group_totals(term_counts(texts, [key], text), ["word"], doc_count=holders)
     all_texts = texts.agg(F.count("*")).scalar()
     return counts.withColumn("tf_idf", F.col("term_count") * F.log(all_texts / F.col("doc_count")))
 

@@ -13,51 +13,69 @@ from pyspark.sql import functions as F
 
 from sitemill.operators.joins import lookup, with_match_flag
 from sitemill.operators.pairs import tiled_self_join
-from sitemill.plans.workspace import materialize
+from sitemill.plans.workspace import Checkpoint, materialize
 from sitemill.sources.tables import read_table
 
+_PAIR = ["part_a", "part_b"]
+
 
 def count_part_pairs(lines: DataFrame, min_together: int = 2, big_basket: int = 64) -> DataFrame:
     """The pairs of parts in at least `min_together` orders, with their lift over chance.
 
-    `big_basket` only tunes the work and has no effect on the result.
+    A basket is big if it has more than `big_basket` parts. That has no effect on the result.
     """
     if min_together < 2:
         raise ValueError("min_together must be at least 2")
-    items = lines.select(F.col("l_orderkey").alias("basket"), F.col("l_partkey").alias("part"))
-    items = items.dropna().distinct()
+    items = materialize(lines.selectExpr("l_orderkey AS basket", "l_partkey AS part").dropna().distinct())
+    counted = Checkpoint()
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    big_items = materialize(lookup(items, sizes.where(F.col("size") > big_basket), "basket"))
+    sizes = counted.save(sizes, baskets=F.count("*"), big=F.count_if(F.col("size") > big_basket))
+    # Told that no basket is big, the optimizer drops everything that deals with big ones.
+    big = sizes.where(F.col("size") > big_basket) if counted.metrics["big"] else sizes.limit(0)
+    big_items = lookup(items, big, "basket")
+    if counted.metrics["big"]:
+        big_items = materialize(big_items)
     skipped = big_items.groupBy("part").agg(F.max_by("basket", F.struct("size", "basket")).alias("skipped"))
 
-    listed = lookup(items, skipped, "part", "left").where(~F.col("basket").eqNullSafe(F.col("skipped")))
-    listed = lookup(listed, big_items.select("basket", "size").distinct(), "basket", "left")
-    tiles = F.ceil(F.col("size") / big_basket)
-    unprobed = F.expr("max(int(skipped_a IS NOT NULL) + int(skipped_b IS NOT NULL))")
-    pairs = (
-        tiled_self_join(listed, "basket", "part", tiles, F.col("part_a") < F.col("part_b"))
-        .groupBy("part_a", "part_b")
-        .agg(F.count("*").alias("listed"), unprobed.alias("unprobed"))
+    marked = lookup(items, skipped, "part", "left")
+    small_pairs = _pairs_of_small_baskets(lookup(marked, big, "basket", "left_anti"))
+    shared = lookup(big_items, skipped, "part").where("basket != skipped").select("basket", "part")
+    big_pairs = tiled_self_join(shared, "basket", "part", tile_size=4 * big_basket)
+    candidates = (
+        small_pairs.union(big_pairs.select(*_PAIR, F.lit(2)))
+        .groupBy(*_PAIR, "unprobed")
+        .agg(F.count("*").alias("listed"))
         .where(F.col("listed") + F.col("unprobed") >= min_together)
     )
-    parts = lookup(items.groupBy("part").count(), skipped, "part", "left")
-    for side in "ab":
-        part, skipped_basket = f"part_{side}", f"skipped_{side}"
-        pairs = lookup(pairs, parts.toDF(part, f"baskets_{side}", skipped_basket), part)
-    for side, other in ("ab", "ba"):
-        probe = [f"skipped_{side}", f"part_{other}"]
-        pairs = with_match_flag(pairs, big_items.select("basket", "part").toDF(*probe), probe, f"in_{side}")
+    parts = items.groupBy("part").count().join(skipped, "part", "left")
+    lift = F.col("together") / F.col("baskets_a") * counted.metrics["baskets"] / F.col("baskets_b")
+    frequent = _probe(candidates, parts, big_items).where(F.col("together") >= min_together)
+    return frequent.select(*_PAIR, "together", "baskets_a", "baskets_b", lift.alias("lift"))
+
 
-    together = F.expr("listed + int(in_a) + int(in_b AND NOT skipped_a <=> skipped_b)")
-    all_baskets = items.agg(F.count_distinct("basket")).scalar()
-    lift = F.col("together") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
+def _pairs_of_small_baskets(items: DataFrame) -> DataFrame:
+    """Each pair with the number of its parts that have a skipped, as yet `unprobed` basket."""
+    item = F.struct("part", F.col("skipped").isNotNull().cast("int").alias("unprobed"))
     return (
-        pairs.withColumn("together", together)
-        .where(F.col("together") >= min_together)
-        .select("part_a", "part_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
+        items.groupBy("basket")
+        .agg(F.sort_array(F.collect_list(item)).alias("items"))
+        .selectExpr("items", "posexplode(items) AS (place, b)")
+        .selectExpr("b", "explode(slice(items, 1, place)) AS a")
+        .selectExpr("a.part AS part_a", "b.part AS part_b", "a.unprobed + b.unprobed AS unprobed")
     )
 
 
+def _probe(pairs: DataFrame, parts: DataFrame, big_items: DataFrame) -> DataFrame:
+    """Add each part's number of baskets, and count the skipped baskets that hold the other part."""
+    for side in "ab":
+        part = f"part_{side}"
+        pairs = lookup(pairs, parts.toDF(part, f"baskets_{side}", f"skipped_{side}"), part)
+    for side, other in ("ab", "ba"):
+        keys = [f"skipped_{side}", f"part_{other}"]
+        pairs = with_match_flag(pairs, big_items.select("basket", "part").toDF(*keys), keys, f"in_{side}")
+    return pairs.selectExpr("*", "listed + int(in_a) + int(in_b AND NOT skipped_a <=> skipped_b) AS together")
+
+
 def parts_bought_together(spark: SparkSession, data_dir: str, *, min_together: int = 2) -> DataFrame:
     """Find pairs of parts that are ordered together, and how much more often than by chance."""
     return count_part_pairs(read_table(spark, data_dir, "lineitem"), min_together)

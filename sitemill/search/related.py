@@ -74,11 +74,10 @@ def _families(vectors: DataFrame, threshold: float) -> DataFrame:
 def _similar_heads(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Find candidates through their rare words, then compute their cosine over all words."""
     unjoined = _UNJOINED_SHARE * threshold
-    rare = with_group_totals(vectors.where(F.col("rest") >= unjoined), ["word"], size=F.count("*"))
-    promising = (F.col("head_a") < F.col("head_b")) & (F.col("rest_a") * F.col("rest_b") >= unjoined)
     dot = F.sum(F.col("weight_a") * F.col("weight_b")).alias("similarity")
     candidates = (
-        tiled_self_join(rare.where("size > 1"), "word", "head", F.ceil(F.col("size") / tile_size), promising)
+        tiled_self_join(vectors.where(F.col("rest") >= unjoined), "word", "head", tile_size)
+        .where(F.col("rest_a") * F.col("rest_b") >= unjoined)
         .groupBy("head_a", "head_b")
         .agg(dot)
         .where(F.col("similarity") >= threshold - unjoined)

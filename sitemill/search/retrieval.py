@@ -1,17 +1,18 @@
 """Running standing queries over all articles.
 
 Queries and articles meet through a join on the word, and the words that no query asks for are
-dropped as soon as a text is split.
+set aside as soon as a text is split.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.functions.text import has_word, words
-from sitemill.operators.joins import lookup
+from sitemill.functions.text import words
+from sitemill.operators.joins import lookup, with_match_flag
 from sitemill.operators.ranking import top_per_group
 from sitemill.operators.terms import postings
 from sitemill.plans.sizing import spread
+from sitemill.plans.workspace import Checkpoint
 from sitemill.sources.tables import read_tables
 
 # The usual BM25 parameters: how soon repeats of a word stop counting, and how much length counts.
@@ -22,23 +23,17 @@ _B = 0.75
 def rank_articles(queries: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
     """Each query's `k` best articles by BM25."""
     terms = queries.select("query_id", F.explode(F.array_distinct(words("query_text"))).alias("word"))
-    bodies = articles.where(has_word("body")).select("article_id", words("body").alias("words"))
-    bodies = bodies.withColumn("length", F.size("words"))
-    corpus = bodies.agg(F.struct(F.count("*").alias("size"), F.avg("length").alias("mean_length"))).scalar()
-
-    occurrences = bodies.select("article_id", "length", F.explode_outer("words").alias("word"))
-    counts = (
-        lookup(occurrences, terms.select("word").distinct(), "word", "left_semi")
-        .groupBy("article_id", "length", "word")
-        .agg(F.count("*").alias("term_count"))
-    )
+    corpus = Checkpoint()
+    counts = corpus.save(_term_counts(articles, terms), bodies=F.sum("starts"), words=F.sum("term_count"))
+    bodies = corpus.metrics["bodies"] or 0
+    mean_length = corpus.metrics["words"] / bodies if bodies else 1
+
     holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
-    terms = lookup(terms, holders, "word").withColumn("corpus", corpus)
-    rarity = F.log(1 + (F.col("corpus.size") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    damping = _K1 * (1 - _B + _B * F.col("length") / F.col("corpus.mean_length"))
+    rarity = F.log(1 + (bodies - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    damping = _K1 * (1 - _B + _B * F.col("length") / mean_length)
     weight = rarity * (_K1 + 1) * F.col("term_count") / (F.col("term_count") + damping)
     scores = (
-        lookup(counts, terms, "word")
+        lookup(counts, terms.join(holders, "word"), "word")
         .groupBy("query_id", "article_id")
         .agg(F.sum(weight).alias("score"))
     )
@@ -47,6 +42,22 @@ def rank_articles(queries: DataFrame, articles: DataFrame, k: int = 10) -> DataF
     return best.select("query_id", "place", "article_id", "score")
 
 
+def _term_counts(articles: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each article's `length` and its count of each word in `terms`, with all others under null.
+
+    `starts` marks one row per article, so the size of the corpus follows from this table too and
+    the texts are split only once.
+    """
+    occurrences = articles.select("article_id", words("body").alias("words")).select(
+        "article_id", F.size("words").alias("length"), F.posexplode_outer("words").alias("position", "word")
+    )
+    return (
+        with_match_flag(occurrences.dropna(subset="word"), terms, ["word"], "is_asked")
+        .groupBy("article_id", "length", F.when(F.col("is_asked"), F.col("word")).alias("word"))
+        .agg(F.count("*").alias("term_count"), F.count_if(F.col("position") == 0).alias("starts"))
+    )
+
+
 def match_phrases(queries: DataFrame, index: DataFrame) -> DataFrame:
     """The articles that hold all words of a query, and where they stand in the query's order.
 

@@ -76,6 +76,23 @@ def test_a_hub_a_long_chain_with_shortcuts_and_a_ring(spark, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, data), defining_sql(JOBS[name]), data)
 
 
+def test_a_long_chain_in_both_directions_takes_few_passes(spark, tmp_path, caplog):
+    chain = list(pairwise(range(5000)))
+    data = write_graph(tmp_path, range(5000), chain + [(b, a) for a, b in chain])
+    with caplog.at_level("INFO", "sitemill.plans.workspace"):
+        distances = JOBS["link_distances"](spark, data, start=0)
+    assert_rows(distances, [(0, 0, None), *((b, b, a) for a, b in chain)])
+    assert 0 < len(caplog.records) < 30
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_distances_in_a_sparse_tangle(spark, tmp_path, seed):
+    chance = random.Random(seed)
+    links = [(chance.randrange(300), chance.randrange(300)) for _ in range(400)]
+    data = write_graph(tmp_path, range(300), links + [(b, a) for a, b in links[::2]])
+    assert_matches_sql(JOBS["link_distances"](spark, data), defining_sql(JOBS["link_distances"]), data)
+
+
 def test_communities_are_modular_and_named_by_their_lowest_member(spark, sample_data):
     ids, links = adjacency(sample_data)
     edges = np.maximum(links, links.T)

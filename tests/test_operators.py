@@ -113,10 +113,10 @@ def test_range_join_equals_a_search_of_all_ranges(spark, cell_width):
     assert_rows(result.select("n", "id"), [(None, None), *((n, narrowest(n)) for n in range(200))])
 
 
-@pytest.mark.parametrize("tiles", [None, 1, 5])
-def test_tiles_yield_each_pair_once(spark, tiles):
+@pytest.mark.parametrize("tile_size", [1, 4, 100])
+def test_tiles_yield_each_pair_once(spark, tile_size):
     rows = spark.range(30).selectExpr("id % 2 AS g", "id")
-    result = tiled_self_join(rows, "g", "id", F.lit(tiles), F.col("id_a") < F.col("id_b"))
+    result = tiled_self_join(rows, "g", "id", tile_size)
     assert_rows(result, [(a % 2, a, b) for a, b in combinations(range(30), 2) if a % 2 == b % 2])
 
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from sitemill.catalog import JOBS
 from sitemill.operators.joins import with_group_totals
 from sitemill.operators.ordered import SLICE_ROWS_SETTING, along_order
+from sitemill.operators.terms import tf_idf
 from sitemill.plans import sizing
 from sitemill.plans.workspace import Checkpoint, shared_folder
 from sitemill.sales.orders import flatten_orders
 from sitemill.sources.store import Layout, StoredTable
+from sitemill.sources.tables import read_table
+from sitemill.text.ngrams import count_ngrams, find_collocations
 
 # Thresholds at which Spark treats a few megabytes the way it would treat terabytes.
 AS_IF_LARGE = {
@@ -88,6 +91,15 @@ def test_filters_and_projections_reach_the_scan(spark, sample_data, configure):
     assert "GreaterThanOrEqual(o_orderdate,1995-01-01T00:00)" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "statistic", [count_ngrams, find_collocations, lambda texts: tf_idf(texts, "doc_id", "text")]
+)
+def test_texts_are_split_once_for_counts_and_their_totals(spark, sample_data, statistic):
+    execution = statistic(read_table(spark, sample_data, "documents"))._jdf.queryExecution()
+    execution.toRdd().count()
+    assert execution.executedPlan().executedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_only_small_inputs_are_spread(spark):
     small, large = spark.range(10**6), spark.range(10**13)
     assert sizing.spread(small) is not small and sizing.spread(large) is large
