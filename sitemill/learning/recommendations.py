@@ -102,7 +102,9 @@ def site_recommendations(
     requests = read_table(spark, data_dir, "edge_requests")
     last_day = requests.agg(F.to_date(F.max("ts"))).scalar()
     visits = requests.dropna(subset="visitor_id").groupBy(*_VISIT).agg(F.min("ts").alias("first_ts"))
-    visits = materialize(visits.withColumn("is_held_out", F.datediff(last_day, "first_ts") < held_out_days))
+    visits = visits.withColumn("is_held_out", F.datediff(last_day, "first_ts") < held_out_days)
+    # With a visitor's sites side by side, their affinities are added up before any shuffle.
+    visits = materialize(visits.repartition("visitor_id").sortWithinPartitions("visitor_id"))
     history = visits.where(~F.col("is_held_out"))
 
     stored = StoredTable(spark, f"{output}/recommendations").overwrite(recommend(history, k)).read()

@@ -37,6 +37,17 @@ def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) ->
     return rows.repartition(tasks, *keys) if tasks >= 2 * row_groups else rows
 
 
+def for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:
+    """Arrange rows so that a small folder gets one file and a large one is split among tasks.
+
+    Splitting needs adaptive execution, which a stream with state turns off. Each folder then
+    goes to one task.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", *folder_columns)
+    return rows.repartition(*folder_columns) if folder_columns else rows
+
+
 def broadcast_if_small(written: DataFrame) -> DataFrame:
     """Mark a table that was read straight from files for broadcast, if those are small enough."""
     return F.broadcast(written) if 0 < input_bytes(written) <= _LARGEST_BROADCAST else written

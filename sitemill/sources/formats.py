@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sitemill.plans.sizing import for_writing
+
 TABLE_FORMATS = ("parquet", "orc", "csv", "json")
 
 _MICROSECONDS = {
@@ -35,7 +37,7 @@ _OPTIONS = {
 def write_files(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder, with one subfolder for each value of the `partition_by` columns."""
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = for_writing(rows, *partition_by)
     rows.write.save(path, file_format, partitionBy=list(partition_by), **_OPTIONS[file_format])
 
 

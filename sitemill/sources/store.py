@@ -13,11 +13,12 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitemill.operators.joins import lookup
+from sitemill.plans.sizing import for_writing
 from sitemill.sources.files import Location
 
 _log = logging.getLogger(__name__)
@@ -49,11 +50,11 @@ class Layout:
     def folder_column(self) -> str | None:
         return _BUCKET if self.bucket_by else self.partition_by
 
-    def bucket_of(self, key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets))
-
     def place(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self.bucket_of(self.bucket_by)) if self.bucket_by else rows
+        """The rows with their `folder_column`."""
+        if not self.bucket_by:
+            return rows
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)))
 
 
 @dataclass(frozen=True)
@@ -103,10 +104,10 @@ class StoredTable:
 
     def find(self, key: object) -> DataFrame:
         """The rows with one value of the `bucket_by` column, read from its bucket alone."""
-        rows = self._scan(self._folders())
-        wanted = F.lit(key).cast(rows.schema[self.layout.bucket_by].dataType)
-        in_bucket = rows.where(F.col(_BUCKET) == self.layout.bucket_of(wanted)).drop(_BUCKET)
-        return in_bucket.where(F.col(self.layout.bucket_by) == wanted)
+        column = self.layout.bucket_by
+        wanted = F.lit(key).cast(self.read(()).schema[column].dataType)
+        bucket = self.partitions_of(self.spark.range(0, 1, numPartitions=1).select(wanted.alias(column)))
+        return self.read(bucket).where(F.col(column) == wanted)
 
     def create(self, like: DataFrame) -> "StoredTable":
         """Start an empty table with the columns of `like`, unless the table exists."""
@@ -169,13 +170,13 @@ class StoredTable:
         finally:
             changes.unpersist()
 
-    def compact(self) -> "StoredTable":
-        """Rewrite each partition that several appends have scattered into one folder of large files."""
-        scattered = [name for name, writes in self._commit.partitions.items() if len(writes) > 1]
+    def compact(self, most_folders: int = 1) -> "StoredTable":
+        """Rewrite each partition that appends have scattered over more folders into one, of large files."""
+        scattered = [name for name, writes in self._commit.partitions.items() if len(writes) > most_folders]
         return self.overwrite(self.read(scattered), scattered) if scattered else self
 
     def unused_folders(self) -> list[str]:
-        """The folders that the table no longer needs. Readers that began earlier may still use them."""
+        """The folders that are no part of the table. A running reader or writer may still use them."""
         stored = [
             self._folder(write, partition)
             for write in (name.partition("=")[2] for name in self._names(f"{self.path}/data"))
@@ -187,8 +188,7 @@ class StoredTable:
         last, column = self._commit, self.layout.folder_column
         write = f"v{last.version + 1}-{uuid4().hex[:8]}"
         by_folder = [column] if column else []
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        rows = self.layout.place(rows).hint("rebalance", *by_folder)
+        rows = for_writing(self.layout.place(rows), *by_folder)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*by_folder, *self.layout.sort_by)
         rows.write.parquet(self._folder(write), partitionBy=by_folder)

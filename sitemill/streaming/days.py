@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from sitemill.sources.store import Layout, StoredTable
 
 BY_DAY = Layout(partition_by="day")
+_MOST_FOLDERS_PER_DAY = 32
 
 
 def first_deliveries(rows: DataFrame, path: str, record_id: str, ts: str, batch: str) -> DataFrame:
     """Log the records that no earlier batch delivered, by the `day` of `ts`, and return them."""
     log = StoredTable(rows.sparkSession, path, BY_DAY)
+    # A batch that is offered again must find its own rows where it wrote them.
+    if batch not in log.batches:
+        log.compact(_MOST_FOLDERS_PER_DAY)
     return log.append_new(rows.withColumn("day", F.to_date(ts)), record_id, batch)
 
 

@@ -1,7 +1,7 @@
 """Stopping a job at a chosen moment."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
@@ -9,19 +9,37 @@ import pytest
 
 from sitemill.sources.files import Location
 
+_write_text = Location.write_text
+_STOP = "stopped by the test"
 
-@contextmanager
-def stopped_before_commit(table: str, after: int = 0) -> Iterator[None]:
+
+def stopped_before_commit(table: str, after: int = 0) -> AbstractContextManager:
     """Expect the block to fail once it has written data to `table` but before that is committed.
 
     `table` is the end of the table's path. Its first `after` commits go through.
     """
-    write_text, commits = Location.write_text, count()
+    commits = count()
 
     def failing(location: Location, text: str) -> None:
         if f"{table}/commits/" in str(location) and next(commits) >= after:
-            raise OSError("stopped by the test")
-        write_text(location, text)
+            raise OSError(_STOP)
+        _write_text(location, text)
+
+    return _stopped_by(failing)
+
+
+def stopped_after_batch(table: str, batch: str) -> AbstractContextManager:
+    """Expect the block to fail right after `table` has committed `batch`."""
 
-    with patch.object(Location, "write_text", failing), pytest.raises(Exception, match="stopped by the test"):
+    def failing(location: Location, text: str) -> None:
+        _write_text(location, text)
+        if f"{table}/commits/" in str(location) and batch in text:
+            raise OSError(_STOP)
+
+    return _stopped_by(failing)
+
+
+@contextmanager
+def _stopped_by(write_text: Callable[[Location, str], None]) -> Iterator[None]:
+    with patch.object(Location, "write_text", write_text), pytest.raises(Exception, match=_STOP):
         yield

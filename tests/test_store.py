@@ -92,4 +92,4 @@ def test_a_keyed_table_is_sorted_and_a_key_is_found_in_its_bucket(spark, output)
     wanted = keys.first()
     found = StoredTable(spark, output, Layout.keyed("k", 99)).find(wanted["k"])
     assert_rows(found, [wanted])
-    assert "PartitionFilters: [isnotnull(key_bucket" in found._jdf.queryExecution().executedPlan().toString()
+    assert len({Path(file).parent for file in found.inputFiles()}) == 1

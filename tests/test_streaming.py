@@ -10,10 +10,12 @@ import pytest
 
 from sitemill.catalog import JOBS, defining_sql
 from sitemill.sources.store import StoredTable
+from sitemill.streaming import days
+from sitemill.streaming.runner import read_arrivals, run_stream
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.faults import stopped_before_commit
+from tests.faults import stopped_after_batch, stopped_before_commit
 from tests.odd_tables import CODE_A, MIDNIGHT
-from tests.tables import at, write_tables
+from tests.tables import at, frame, write_tables
 
 # Each job's input tables, and the table that it commits last in a micro-batch.
 STREAMS = {
@@ -46,6 +48,35 @@ def test_shuffled_arrival_and_a_stop_change_nothing(spark, sample_data, tmp_path
     assert StoredTable(spark, f"{output}/{last_table}").batches == [f"micro-batch {i}" for i in range(3)]
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_finished_batch_that_is_offered_again_changes_nothing(spark, odd_data, output, name):
+    job, table = JOBS[name], f"{output}/{STREAMS[name][1]}"
+    with stopped_after_batch(table, "micro-batch 0"):
+        job(spark, odd_data, output)
+    assert_matches_sql(job(spark, odd_data, output), defining_sql(job), odd_data)
+    stored = StoredTable(spark, table)
+    assert len(stored.read().inputFiles()) == len(stored.partitions)
+
+
+def test_micro_batches_without_spark_state_can_split_hot_keys(spark, odd_data, output):
+    adaptive = []
+
+    def note_setting(rows, *_):
+        adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    run_stream(read_arrivals(spark, odd_data, "searches", None), output, note_setting, follow=False)
+    assert adaptive == ["true"]
+
+
+def test_a_delivery_log_is_compacted_without_forgetting_anything(spark, output, monkeypatch):
+    monkeypatch.setattr(days, "_MOST_FOLDERS_PER_DAY", 1)
+    for number in (0, 1, 1, 2):
+        delivered = frame(spark, "id int, ts timestamp_ntz", [(i, at()) for i in range(number + 1)])
+        fresh = days.first_deliveries(delivered, output, "id", "ts", f"batch {number}")
+        assert_rows(fresh.select("id"), [(number,)])
+    assert len(StoredTable(spark, output).read().inputFiles()) == 2
+
+
 def test_a_following_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, output):
     data = write_tables(tmp_path, documents=[(1, "one two", "en")])
     with ThreadPoolExecutor(1) as pool:
