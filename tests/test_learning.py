@@ -124,7 +124,7 @@ def test_recommendations_beat_the_most_visited_sites(spark, sample_data, output)
     assert hits["model"] > 1.5 * hits["popular"]
     evaluated = len(new.keys() & history.keys())
     rates = stored(spark, output, "hit_rates").drop("hit_rate")
-    assert_rows(rates, [("model", evaluated, hits["model"]), ("most_visited", judged, hits["popular"])])
+    assert_rows(rates, [("model", evaluated, hits["model"]), ("most_visited", evaluated, hits["popular"])])
 
 
 def test_recommendations_fall_back_on_popularity_and_ignore_the_last_week(spark, tmp_path):
