@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of a hot key compress better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Words are found with the JVM's Unicode tables, so they are lower-cased with the same ones.
