@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -24,10 +24,12 @@ def export_table(spark: SparkSession, source: str) -> DataFrame:
 _COMMANDS = {**JOBS, "export_table": export_table}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sitemill", description="Run a job on Spark.")
+def build_parser(
+    jobs: Mapping[str, Callable[..., DataFrame]] = _COMMANDS, program: str = "sitemill"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input", help="the folder to read from")
@@ -41,12 +43,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] = _COMMANDS,
+    program: str = "sitemill",
+) -> None:
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sitemill").setLevel(logging.INFO)
     name, source, output = options.pop("job"), options.pop("input"), options.pop("output")
-    job, spark = _COMMANDS[name], SparkSession.getActiveSession() or build_session(f"sitemill {name}")
+    job, spark = jobs[name], SparkSession.getActiveSession() or build_session(f"sitemill {name}")
     if _writes_itself(job):
         job(spark, source, output, **options)
         return

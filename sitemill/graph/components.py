@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph, both_ways, name_groups
 from sitemill.operators.joins import lookup
-from sitemill.plans.workspace import Checkpoint, materialize
+from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
 
-def connected_components(graph: LinkGraph) -> DataFrame:
-    """Each node's component, ignoring direction, named by its lowest id and with its size.
+@releases_working_tables
+def component_labels(graph: LinkGraph) -> DataFrame:
+    """Each `node` with a `label` that all nodes of its component share, ignoring direction.
 
     In each pass every node takes the name of whichever has the lowest hash, itself or a
     neighbour, and nodes with one name merge. The graph shrinks by a constant factor each time,
@@ -28,7 +29,12 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     for names in reversed([graph.nodes.select("node", "node"), *renamings]):
         followed = lookup(names.toDF("node", "name"), labels.toDF("name", "label"), "name", "left")
         labels = followed.select("node", F.coalesce("label", "name").alias("label"))
-    return name_groups(materialize(labels), "component")
+    return materialize(labels)
+
+
+def connected_components(graph: LinkGraph) -> DataFrame:
+    """Each node's component, named by its lowest id and with its size."""
+    return name_groups(component_labels(graph), "component")
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitemill.plans.sizing import shuffle_width
+from sitemill.plans.workspace import Checkpoint
+
+_COUNTED_ONE_IN = 16
+_FEWEST_COUNTED = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that has few rows per key. A null key matches a null key.
@@ -22,6 +28,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` that divides hot keys itself, whatever the session's settings for skew.
+
+    A key with more than one task's share of `rows` is dealt over as many salts as it has shares,
+    by the hash of the `spread_by` columns, and its rows of `table` are repeated for each salt.
+    Fewer keys than there are tasks can be that hot, which bounds the broadcast of their hashes.
+    The shares are estimated in a scan of their own, so `rows` should be cheap to read twice.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    counted = rows.where(F.pmod(F.hash(*spread_by), F.lit(_COUNTED_ONE_IN)) == 0)
+    counts = counted.groupBy(hashed.alias("_hot")).count()
+    share = counts.agg(F.sum("count") / shuffle_width(rows.sparkSession)).scalar()
+    salts = F.ceil(F.col("count") / F.greatest(share, F.lit(_FEWEST_COUNTED)))
+    state = Checkpoint()
+    hot = state.save(counts.select("_hot", salts.alias("_salts")).where("_salts > 1"), keys=F.count("*"))
+    if not state.metrics["keys"]:
+        return lookup(rows, table, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), hashed == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing a group to one task as a window would."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

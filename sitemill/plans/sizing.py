@@ -1,6 +1,6 @@
 """Choices that follow the size of the input: numbers of tasks and folders, and broadcasts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SMALLEST_TASK = 64 * 1024
@@ -19,6 +19,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame) -> int:
     """One task per core, fewer for a tiny input and more where tasks would grow too large."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

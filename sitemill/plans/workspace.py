@@ -2,6 +2,10 @@
 
 import logging
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +14,7 @@ from sitemill.sources.files import Temporary
 _log = logging.getLogger(__name__)
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[list[Temporary] | None] = ContextVar("working folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,19 +24,21 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sitemill-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
-def _working_folder(spark: SparkSession, label: str) -> Temporary:
+def working_folder(spark: SparkSession, label: str) -> Temporary:
+    """A new folder that lasts until the enclosing `working_tables` block or the application ends."""
     folder = Temporary(spark, shared_folder(spark), f"sitemill-{label}")
     folder.create_until_exit()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: `output`, or else a new path that lasts until the application ends."""
-    return str(output) if output else f"{_working_folder(spark, 'output')}/result"
+    """Where a job writes: `output`, or else a new path in a working folder."""
+    return str(output) if output else f"{working_folder(spark, 'output')}/result"
 
 
 class Checkpoint:
@@ -48,7 +55,7 @@ class Checkpoint:
     def save(self, rows: DataFrame, **metrics: Column) -> DataFrame:
         """Write `rows` and read them back. `metrics` are aggregates to measure while writing."""
         spark, schema = rows.sparkSession, rows.schema
-        folder, observation = _working_folder(spark, "checkpoint"), Observation()
+        folder, observation = working_folder(spark, "checkpoint"), Observation()
         if metrics:
             rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
         rows.write.parquet(str(folder), mode="append")
@@ -63,3 +70,53 @@ class Checkpoint:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for the several plans that will read them."""
     return Checkpoint().save(rows)
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the working folders that the block makes, as soon as it ends.
+
+    The block gets a function `keep`. Folders that a DataFrame passed to it reads are spared, and
+    pass to the enclosing block if there is one.
+    """
+    outer, made, kept = _scope.get(), [], []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.extend(_scanned_paths(rows))
+        return rows
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            if not any(folder.name in paths for paths in kept):
+                folder.remove()
+            elif outer is not None:
+                outer.append(folder)
+
+
+def releases_working_tables(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function leave behind only the working tables that its result reads."""
+
+    @wraps(compute)
+    def run(*arguments, **options) -> DataFrame:
+        with working_tables() as keep:
+            return keep(compute(*arguments, **options))
+
+    return run
+
+
+def _scanned_paths(rows: DataFrame) -> Iterator[str]:
+    """The folders of each file scan in a plan, as one string per scan."""
+    plan = rows._jdf.queryExecution().analyzed()
+    for part in [plan, *_elements(plan.subqueriesAll())]:
+        for leaf in _elements(part.collectLeaves()):
+            is_relation = leaf.nodeName() == "LogicalRelation"
+            if is_relation and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                yield leaf.relation().location().rootPaths().mkString(" ")
+
+
+def _elements(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]

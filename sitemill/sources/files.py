@@ -18,6 +18,15 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -67,6 +76,7 @@ class Temporary(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def create_until_exit(self) -> None:
         """Make the folder and have it removed when the application ends."""
