@@ -164,7 +164,9 @@ class ClassBigramModel:
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
         count, word_class = F.col("count"), F.col("word_class")
-        transition = F.lit(transitions.ravel())[F.col("before") * len(transitions) + word_class]
+        table, size = F.lit(transitions.ravel()), len(transitions)
+        leaving = F.zeroifnull(table[word_class * size + F.col("after")])
+        transition = table[F.col("before") * size + word_class] + leaving
         emission = F.coalesce((count - _DISCOUNT) / F.lit(class_mass)[word_class], F.lit(1 / (distinct_words + 1)))
         rare = _looked_up(scored, self.vocabulary).groupBy("row")
         rare = rare.agg(
