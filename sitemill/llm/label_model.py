@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _PRIOR_VOTES = 0.01
+# Without this weight the many guessed labels would confirm each other against the few known ones.
+_WEIGHT_IF_LABELLED = 10
 _SETTLED = 1e-9
 
 
@@ -29,6 +31,7 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, says_toxic: np.ndarray) -> "LabelModel":
         """Fit to rows of `votes` that each occur `counts` times. `labels` are 0, 1, or NaN where unseen."""
         is_unseen = np.isnan(labels)
+        counts = counts * np.where(is_unseen, 1, _WEIGHT_IF_LABELLED)
         toxic = np.where(is_unseen, votes @ np.where(says_toxic, 1, -1) > 0, labels)
         outcomes = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * len(says_toxic)).astype(float)
         shape, best = (len(says_toxic), 2) * 2, -np.inf

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemill.llm.pieces import Columns, column_definition, map_pieces, offsets_of
-from sitemill.llm.voters import plain_words
+from sitemill.llm.voters import Lexicons, plain_words
 from sitemill.plans.workspace import Checkpoint, materialize, working_tables
 
 _STEM_LENGTHS = range(4, 9)
@@ -21,35 +21,41 @@ _LEAST_EVIDENCE = 10
 _FAMILY_FACTORS = {"family_a": 0x9E3779B97F4A7C15, "family_b": 0xC2B2AE3D27D4EB4F}
 
 
-def mine_lexicons(texts: DataFrame, labels: DataFrame, max_terms: int) -> dict[str, list[str]]:
-    """Words and stems that occur nearly only in toxic texts: the `max_terms` with the most evidence.
+def revise_lexicons(lexicons: Lexicons, texts: DataFrame, labels: DataFrame, max_terms: int) -> Lexicons:
+    """Add lexicons of the words and stems that occur nearly only in toxic texts, `max_terms` at most.
 
-    `labels` has one row of `doc_id` and `toxic` per document and is small enough to broadcast.
-    Near copies would pass all their words off as typical of their label, so one speaks for them.
+    Listed terms that the labels refute are dropped, since abuse in one language may be a plain word
+    in another. Near copies would pass all their words off as typical of their label, so one speaks
+    for them. `labels` has one row of `doc_id` and `toxic` per document and is small enough to broadcast.
     """
+    listed = [term for terms in lexicons.values() for term in terms]
     with working_tables():
-        speakers = materialize(_one_per_family(texts.join(F.broadcast(labels), "doc_id")))
-        state = Checkpoint()
-        words = state.save(
-            _documents_per_word(texts.join(F.broadcast(speakers), "doc_id")),
-            base_rate=F.try_divide(F.sum("toxic"), F.sum("seen")),
-        )
+        speakers, state = materialize(_one_per_family(texts.join(F.broadcast(labels), "doc_id"))), Checkpoint()
+        words = _documents_per_word(texts.join(F.broadcast(speakers), "doc_id"))
+        words = state.save(words, base_rate=F.try_divide(F.sum("toxic"), F.sum("seen")))
         base_rate = state.metrics["base_rate"]
         if not base_rate or base_rate >= _LIKELY:
-            return {}
-        word = F.col("word")
-        stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS)
-        terms = words.select(F.explode(F.array(word, *stems)).alias("term"), "toxic", "seen").dropna()
-        toxic, seen = F.sum("toxic"), F.sum("seen")
-        rate = toxic / seen
-        evidence = toxic * F.log(rate / base_rate) + F.zeroifnull((seen - toxic) * F.log((1 - rate) / (1 - base_rate)))
-        rated = terms.groupBy("term").agg(rate.alias("rate"), evidence.alias("evidence"), toxic.alias("toxic"))
-        telling = rated.where(f"rate >= {_LIKELY} AND evidence >= {_LEAST_EVIDENCE} AND toxic >= {_FEWEST_SIGHTINGS}")
-        lexicons = {}
-        for row in telling.orderBy(F.desc("evidence"), "term").take(max_terms):
-            name = f"{'sure' if row.rate >= _SURE else 'likely'} {'stems' if row.term.endswith('*') else 'words'}"
-            lexicons.setdefault(name, []).append(row.term)
-        return lexicons
+            return lexicons
+        is_refuted = F.col("term").isin(listed) & (F.col("rate") < min(2 * base_rate, 0.5))
+        is_telling = (F.col("rate") >= _LIKELY) & (F.col("evidence") >= _LEAST_EVIDENCE)
+        rated = materialize(_rated_terms(words, base_rate).where(is_refuted | is_telling))
+        refuted = {row.term for row in rated.where(is_refuted).collect()}
+        revised = {name: [term for term in terms if term not in refuted] for name, terms in lexicons.items()}
+        for term, rate, _ in rated.where(is_telling).orderBy(F.desc("evidence"), "term").take(max_terms):
+            name = f"{'sure' if rate >= _SURE else 'likely'} {'stems' if term.endswith('*') else 'words'}"
+            revised.setdefault(name, []).append(term)
+        return revised
+
+
+def _rated_terms(words: DataFrame, base_rate: float) -> DataFrame:
+    """Each word and stem as a `term`, with the `rate` of its sightings that are toxic and the `evidence`."""
+    word, toxic, seen = F.col("word"), F.col("toxic"), F.col("seen")
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS)
+    terms = words.withColumn("term", F.explode(F.array(word, *stems))).dropna().groupBy("term")
+    terms = terms.agg(F.sum(toxic).alias("toxic"), F.sum(seen).alias("seen")).where(seen >= _FEWEST_SIGHTINGS)
+    rate = toxic / seen
+    evidence = toxic * F.log(rate / base_rate) + F.zeroifnull((seen - toxic) * F.log((1 - rate) / (1 - base_rate)))
+    return terms.select("term", rate.alias("rate"), evidence.alias("evidence"))
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ whole corpus how accurate and how correlated the voters are, and turns them into
 A logistic regression on hashed words and lexicon hits is trained on those and gives the score.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from sitemill.llm.documents import whole_text
 from sitemill.llm.label_model import LabelModel
-from sitemill.llm.lexicon_mining import mine_lexicons
+from sitemill.llm.lexicon_mining import revise_lexicons
 from sitemill.llm.pieces import Columns, as_lists, map_pieces, piece_slices
-from sitemill.llm.voters import LEXICONS, PATTERNS, Evidence, Voters
+from sitemill.llm.voters import LEXICONS, PATTERNS, Evidence, Lexicons, Voters
 from sitemill.plans.workspace import materialize, working_tables
 
 _HASHED_WORDS = 2**16
@@ -44,7 +44,7 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame | None = None,
         *,
-        lexicons: Mapping[str, Sequence[str]] = LEXICONS,
+        lexicons: Lexicons = LEXICONS,
         patterns: Mapping[str, str] = PATTERNS,
         max_labels: int = 200_000,
         max_terms: int = 20_000,
@@ -66,7 +66,7 @@ class ToxicityModel:
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         with working_tables():
             known = materialize(_hash_sample(known, "doc_id", max_labels, known.count()).limit(max_labels))
-            voters = Voters({**lexicons, **mine_lexicons(texts, known, max_terms)}, patterns)
+            voters = Voters(revise_lexicons(lexicons, texts, known, max_terms), patterns)
             if len(voters.names) > _MOST_VOTERS:
                 raise ValueError(f"there may be at most {_MOST_VOTERS} voters; merge some lexicons or patterns")
             votes, counts, seen = _count_votes(texts.join(F.broadcast(known), "doc_id", "left"), voters)

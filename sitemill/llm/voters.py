@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from sitemill.llm.words import Words
 
+Lexicons = Mapping[str, Sequence[str]]
+
 # English abuse by kind. A term that ends in * stands for all words that begin with it.
 LEXICONS = {
     "insults": "dimwit* dumbass* halfwit* idiot* imbecil* jerk loser losers moron* nitwit* stupid".split(),
@@ -46,7 +48,7 @@ class Evidence:
 class Voters:
     """One voter for each lexicon and each pattern, and five that weigh the hits of all lexicons."""
 
-    def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]):
+    def __init__(self, lexicons: Lexicons, patterns: Mapping[str, str]):
         self.n_lexicons, self._patterns = len(lexicons), list(patterns.values())
         toxic = [*lexicons, *patterns, "repeated abuse", "dense abuse"]
         clean = ["no abuse", "one slip at most", "sparse abuse"]
