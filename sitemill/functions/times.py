@@ -4,6 +4,7 @@
 daylight saving skips. These expressions give the same result in every zone.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -33,3 +34,18 @@ def within(ts: str, start: date, end: date) -> Column:
     """Whether `ts` lies from `start` up to but not including `end`, in a form that reaches the scan."""
     low, high = (F.lit(bound.isoformat()).cast("timestamp_ntz") for bound in (start, end))
     return (F.col(ts) >= low) & (F.col(ts) < high)
+
+
+def within_any(ts: str, spans: Iterable[tuple[date, date]]) -> Column:
+    """Whether `ts` lies `within` one of several spans, in a form that reaches the scan."""
+    joined = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    tests = [within(ts, *span) for span in joined] or [F.lit(False)]
+    # Pairing keeps the expression shallow however many spans there are.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]

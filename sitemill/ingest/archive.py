@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.numbers import sum_or_zero
-from sitemill.plans.batches import arrival_batches
+from sitemill.plans.batches import DAY_MINUTES, arrival_batches
 from sitemill.plans.workspace import output_folder
-from sitemill.sources.store import Layout, StoredTable
+from sitemill.sources.logs import append_new
+from sitemill.sources.store import Batch, Layout, StoredTable
 from sitemill.sources.tables import read_table
 
 
@@ -14,9 +15,9 @@ def open_archive(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, Layout(partition_by="request_day", sort_by=["site_id", "ts"]))
 
 
-def archive_requests(archive: StoredTable, requests: DataFrame, batch: str) -> None:
+def archive_requests(archive: StoredTable, requests: DataFrame, batch: Batch) -> None:
     """Add the requests that the archive lacks. A late one is appended to its day; nothing is rewritten."""
-    archive.append_new(requests.withColumn("request_day", F.to_date("ts")), "request_id", batch)
+    append_new(archive, requests, "request_id", "ts", batch)
 
 
 def describe_archive(archived: DataFrame) -> DataFrame:
@@ -30,12 +31,17 @@ def describe_archive(archived: DataFrame) -> DataFrame:
 
 
 def request_archive_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    span_minutes: int = DAY_MINUTES,
 ) -> DataFrame:
     """Load requests into an archive laid out by day, each once, and describe it by day and site."""
     requests = read_table(spark, data_dir, "edge_requests")
     archive = open_archive(spark, output_folder(spark, output))
     archive.create(requests.withColumn("request_day", F.to_date("ts")))
-    for name, in_batch in arrival_batches(requests, "request_id", "logged_at", batches):
-        archive_requests(archive, requests.where(in_batch), name)
+    for batch, chosen in arrival_batches(requests, "request_id", "logged_at", archive, batches, span_minutes):
+        archive_requests(archive, requests.where(chosen), batch)
     return describe_archive(archive.compact().read())

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.plans.batches import arrival_batches
+from sitemill.plans.batches import DAY_MINUTES, arrival_batches
 from sitemill.plans.sizing import bucket_count
 from sitemill.plans.workspace import output_folder
-from sitemill.sources.store import Layout, StoredTable
+from sitemill.sources.store import Batch, Layout, StoredTable
 from sitemill.sources.tables import read_tables
 
 _FIXED = ["site_id", "topic"]
@@ -34,7 +34,7 @@ class ArticleTable:
             }
             self.stored.overwrite(articles.withColumns(unedited).select("article_id", *_FIXED, *_EDITED))
 
-    def merge(self, edits: DataFrame, batch: str) -> None:
+    def merge(self, edits: DataFrame, batch: Batch) -> None:
         unknown = {"site_id": F.lit(None).cast("long"), "topic": F.lit(None).cast("string")}
         changes = edits.withColumns(unknown).select("article_id", *_FIXED, *_EDITED)
         self.stored.merge(changes, ["article_id"], _deciding_versions, batch)
@@ -54,12 +54,19 @@ def _deciding_versions(versions: DataFrame) -> DataFrame:
 
 
 def article_edits_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    span_minutes: int = DAY_MINUTES,
 ) -> DataFrame:
     """Merge a feed of inserts, updates and deletions, some late, into the stored article table."""
     articles, edits = read_tables(spark, data_dir, "articles", "article_edits")
     table = ArticleTable(spark, output_folder(spark, output), bucket_count(articles))
     table.start(articles)
-    for name, in_batch in arrival_batches(edits, "edit_id", "received_at", batches):
-        table.merge(edits.where(in_batch), name)
+    for batch, chosen in arrival_batches(
+        edits, "edit_id", "received_at", table.stored, batches, span_minutes
+    ):
+        table.merge(edits.where(chosen), batch)
     return table.read()

@@ -62,15 +62,12 @@ def _unless_dash(field: Column) -> Column:
 def origin_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse raw web server log lines into a typed table by day, and set broken lines aside."""
     lines = read_table(spark, data_dir, "origin_log").select("line_id", "server_name", "raw_line")
-    stored = store_with_quarantine(
+    return store_with_quarantine(
         parse_origin_lines(lines.distinct()),
         output_folder(spark, output),
         is_good=F.col("is_valid"),
         raw="raw_line",
         quarantined=["line_id", "server_name", "is_valid"],
         day_of="ts",
+        delivered=lines.select("line_id").distinct().count(),
     )
-    delivered, kept = lines.select("line_id").distinct().count(), stored.count()
-    if kept != delivered:
-        raise ValueError(f"{delivered} distinct lines were delivered but {kept} were stored")
-    return stored

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitemill.plans.workspace import Checkpoint, releases_working_tables
 from sitemill.sources.store import Layout, StoredTable
 
 
+@releases_working_tables
 def store_with_quarantine(
     parsed: DataFrame,
     path: str,
@@ -15,14 +17,22 @@ def store_with_quarantine(
     raw: str,
     quarantined: Sequence[str],
     day_of: str | None = None,
+    delivered: int | None = None,
 ) -> DataFrame:
     """Store the tables `valid` and `quarantine` under `path`, replacing those of an earlier run.
 
     Good records are stored without their `raw` column, in one folder per day of `day_of` if that
     is given. The others keep it, beside the `quarantined` columns. Returns the records of both
     tables as stored, without the raw column.
+
+    The records are parsed once. Unless good and bad ones add up to the number `delivered`, if that
+    is given, neither table changes.
     """
-    spark = parsed.sparkSession
+    spark, state = parsed.sparkSession, Checkpoint()
+    parsed = parsed.withColumn(raw, F.when(~is_good, F.col(raw)))
+    parsed = state.save(parsed, good=F.count_if(is_good), bad=F.count_if(~is_good))
+    if delivered not in (None, sum(state.metrics.values())):
+        raise ValueError(f"{delivered} distinct records were delivered, but parsing gave {state.metrics}")
     good, layout = parsed.where(is_good).drop(raw), Layout()
     if day_of:
         good, layout = good.withColumn("day", F.to_date(day_of)), Layout(partition_by="day")

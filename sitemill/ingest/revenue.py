@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.ingest.quarantine import store_with_quarantine
-from sitemill.plans.batches import arrival_batches
+from sitemill.plans.batches import DAY_MINUTES, arrival_batches
 from sitemill.plans.evaluation import with_computed
 from sitemill.plans.sizing import bucket_count
 from sitemill.plans.workspace import output_folder
@@ -86,13 +86,18 @@ def revenue_csv_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def revenue_ledger_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    span_minutes: int = DAY_MINUTES,
 ) -> DataFrame:
     """Upsert delivered revenue files into a stored ledger in which later lines restate earlier ones."""
     lines = read_table(spark, data_dir, "revenue_lines")
     parsed = parse_revenue_lines(lines)
     ledger = StoredTable(spark, output_folder(spark, output), Layout.keyed("entry_ref", bucket_count(lines)))
     ledger.create(ledger_statements(parsed))
-    for name, in_batch in arrival_batches(lines, "line_id", "received_at", batches):
-        ledger.merge(ledger_statements(parsed.where(in_batch)), ["entry_ref"], settle_entries, name)
+    for batch, chosen in arrival_batches(lines, "line_id", "received_at", ledger, batches, span_minutes):
+        ledger.merge(ledger_statements(parsed.where(chosen)), ["entry_ref"], settle_entries, batch)
     return ledger.read().drop("received_at", "earliest")

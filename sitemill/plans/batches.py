@@ -2,27 +2,36 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemill.functions.times import within
+from sitemill.functions.times import period_start, within_any
+from sitemill.sources.store import Batch, StoredTable
+
+DAY_MINUTES = 24 * 60
 
 
 def arrival_batches(
-    feed: DataFrame, record_id: str, arrived_at: str, batches: int
-) -> Iterator[tuple[str, Column]]:
-    """Yield a name and a filter for each of `batches` equal spans of arrival time.
+    feed: DataFrame,
+    record_id: str,
+    arrived_at: str,
+    table: StoredTable | None,
+    batches: int,
+    span_minutes: int = DAY_MINUTES,
+) -> Iterator[tuple[Batch, Column]]:
+    """Yield what `table` lacks of a feed in at most `batches` batches, each with its filter, oldest first.
 
-    A name holds a digest of the feed's ids. A job that resumes on the same feed therefore
-    recognizes the batches that it has loaded, and mistakes none of a changed feed for them.
+    Arrival time is cut into fixed spans, and a table records each span with a digest of its ids.
+    A job therefore loads only the spans that are new or have changed, whether it was stopped or not.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    first, last, digest = feed.agg(F.min(arrived_at), F.max(arrived_at), F.sum(F.hash(record_id))).first()
-    if first is None:
-        return
-    span = last - first + timedelta(microseconds=1)
-    for start, end in pairwise(sorted({first + span * i // batches for i in range(batches + 1)})):
-        yield f"{start.isoformat()}..{end.isoformat()} #{digest}", within(arrived_at, start, end)
+    digest = F.format_string("%d records, %d", F.count("*"), F.sum(F.hash(record_id)))
+    spans = sorted(feed.groupBy(period_start(arrived_at, span_minutes)).agg(digest).collect())
+    named = [(start, f"{start.isoformat()} +{span_minutes} minutes", digest) for start, digest in spans]
+    pending = [span for span in named if table is None or not table.holds(dict([span[1:]]))]
+    for number in range(batches):
+        if chosen := pending[len(pending) * number // batches : len(pending) * (number + 1) // batches]:
+            periods = ((start, start + timedelta(minutes=span_minutes)) for start, _, _ in chosen)
+            yield {name: digest for _, name, digest in chosen}, within_any(arrived_at, periods)

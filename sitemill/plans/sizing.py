@@ -1,6 +1,6 @@
 """Choices that follow the size of the input: numbers of tasks and folders, and broadcasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SMALLEST_TASK = 64 * 1024
@@ -42,15 +42,16 @@ def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) ->
     return rows.repartition(tasks, *keys) if tasks >= 2 * row_groups else rows
 
 
-def for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:
+def for_writing(rows: DataFrame, *folder_columns: str, part: Column | None = None) -> DataFrame:
     """Arrange rows so that a small folder gets one file and a large one is split among tasks.
 
-    Splitting needs adaptive execution, which a stream with state turns off. Each folder then
-    goes to one task.
+    Splitting by size needs adaptive execution, which a stream with state turns off. Folders are
+    then split by the `part` that the caller gives each row, if any.
     """
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", *folder_columns)
-    return rows.repartition(*folder_columns) if folder_columns else rows
+    keys = folder_columns if part is None else (*folder_columns, part)
+    return rows.repartition(*keys) if keys else rows
 
 
 def broadcast_if_small(written: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -54,17 +55,31 @@ class Checkpoint:
 
     def save(self, rows: DataFrame, **metrics: Column) -> DataFrame:
         """Write `rows` and read them back. `metrics` are aggregates to measure while writing."""
-        spark, schema = rows.sparkSession, rows.schema
-        folder, observation = working_folder(spark, "checkpoint"), Observation()
-        if metrics:
-            rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-        rows.write.parquet(str(folder), mode="append")
-        self.metrics = observation.get if metrics else {}
-        _log.info("wrote %s %s", folder, self.metrics or "")
+        folder = working_folder(rows.sparkSession, "checkpoint")
+        written, self.metrics = _write(rows, str(folder), metrics)
         if self._folder:
             self._folder.remove()
         self._folder = folder
-        return spark.read.schema(schema).parquet(str(folder))
+        return written
+
+
+class Journal:
+    """A working table to which an iterative job adds rows without rewriting the earlier ones."""
+
+    def __init__(self) -> None:
+        self.metrics: dict[str, object] = {}
+        self._folder: Temporary | None = None
+        self._latest: DataFrame | None = None
+
+    def append(self, rows: DataFrame, **metrics: Column) -> DataFrame:
+        """Write `rows` and read just those back. `metrics` are aggregates to measure while writing."""
+        self._folder = self._folder or working_folder(rows.sparkSession, "journal")
+        self._latest, self.metrics = _write(rows, f"{self._folder}/{uuid4().hex}", metrics)
+        return self._latest
+
+    def read(self) -> DataFrame:
+        reader = self._latest.sparkSession.read.schema(self._latest.schema)
+        return reader.parquet(str(self._folder), recursiveFileLookup=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -108,6 +123,16 @@ def releases_working_tables(compute: Callable[..., DataFrame]) -> Callable[...,
     return run
 
 
+def _write(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, object]]:
+    observation = Observation()
+    if metrics:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
+    rows.write.parquet(folder, mode="append")
+    measured = observation.get if metrics else {}
+    _log.info("wrote %s %s", folder, measured or "")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), measured
+
+
 def _scanned_paths(rows: DataFrame) -> Iterator[str]:
     """The folders of each file scan in a plan, as one string per scan."""
     plan = rows._jdf.queryExecution().analyzed()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from sitemill.operators.joins import lookup
 from sitemill.operators.ranking import latest_per_key
 from sitemill.operators.terms import postings
-from sitemill.plans.batches import arrival_batches
+from sitemill.plans.batches import DAY_MINUTES, arrival_batches
 from sitemill.plans.sizing import bucket_count, spread
 from sitemill.plans.workspace import Checkpoint, output_folder
-from sitemill.sources.store import Layout, StoredTable
+from sitemill.sources.store import Batch, Layout, StoredTable
 from sitemill.sources.tables import read_tables
 
 _VERSION = ["edited_at", "edit_id"]
@@ -41,9 +41,9 @@ class LiveIndex:
         if not self.postings.exists:
             self._add_segment(spread(articles, "article_id"), _FIRST_SEGMENT)
 
-    def apply(self, edits: DataFrame, batch: str) -> None:
+    def apply(self, edits: DataFrame, batch: Batch) -> None:
         """Index the articles that a batch of edits changes, and no others."""
-        if batch in self.versions.batches:
+        if self.versions.holds(batch):
             return
         latest = latest_per_key(edits, ["article_id"], _VERSION).select(
             "article_id", F.struct(*_VERSION).alias("version"), F.expr("IF(is_delete, NULL, body) AS body")
@@ -60,11 +60,10 @@ class LiveIndex:
         """The postings of the current texts."""
         return self._marked().where("is_current").drop("segment", "is_current")
 
-    def purge(self) -> DataFrame:
-        """Rewrite the shards that hold outdated postings, and return all postings as stored."""
-        if shards := self.postings.partitions_of(self._marked().where("NOT is_current")):
+    def purge(self, shards: Collection[str]) -> None:
+        """Rewrite some shards without their outdated postings."""
+        if shards:
             self.postings.overwrite(self._marked(shards).where("is_current").drop("is_current"), shards)
-        return self.postings.compact().read().drop("segment")
 
     def _add_segment(self, articles: DataFrame, segment: str) -> None:
         self.postings.append(postings(articles, "article_id", "body").withColumn("segment", F.lit(segment)))
@@ -79,12 +78,25 @@ class LiveIndex:
 
 
 def index_incremental_update(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    batches: int = 3,
+    span_minutes: int = DAY_MINUTES,
+    purge_all: bool = False,
 ) -> DataFrame:
-    """Keep a stored search index current as articles are added, rewritten and deleted."""
+    """Keep a stored search index current as articles are added, rewritten and deleted.
+
+    Outdated postings leave the index at once, and its files when edits have added half to their
+    shard. `purge_all` rewrites every shard, which pays after many deletions.
+    """
     articles, edits = read_tables(spark, data_dir, "articles", "article_edits")
     index = LiveIndex(spark, output_folder(spark, output), bucket_count(articles))
     index.start(articles)
-    for name, in_batch in arrival_batches(edits, "edit_id", "received_at", batches):
-        index.apply(edits.where(in_batch), name)
-    return index.purge()
+    pending = arrival_batches(edits, "edit_id", "received_at", index.versions, batches, span_minutes)
+    for batch, chosen in pending:
+        index.apply(edits.where(chosen), batch)
+    index.purge(index.postings.partitions if purge_all else index.postings.grown_partitions())
+    index.postings.gather_later_writes()
+    return index.read()

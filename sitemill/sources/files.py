@@ -33,6 +33,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if the folder is missing."""
         if not self.exists():
@@ -74,9 +78,11 @@ class Temporary(Location):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.removesuffix('/')}/{label}-{uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+    def remove(self, child: str | None = None) -> None:
+        """Remove this path, or only one entry of it."""
+        path = self._path.suffix(f"/{child}") if child else self._path
+        self._fs.delete(path, True)
+        self._fs.cancelDeleteOnExit(path)
 
     def create_until_exit(self) -> None:
         """Make the folder and have it removed when the application ends."""

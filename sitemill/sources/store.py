@@ -7,25 +7,31 @@ hold. A write that stops early is never seen, and a batch that is offered again
 A table has one writer at a time and any number of readers.
 """
 
-import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitemill.operators.joins import lookup
-from sitemill.plans.sizing import for_writing
-from sitemill.sources.files import Location
+from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.plans.sizing import for_writing, shuffle_width
+from sitemill.plans.workspace import materialize, working_tables
+from sitemill.sources.commits import CommitLog
+from sitemill.sources.files import Location, Temporary
 
 _log = logging.getLogger(__name__)
 
 _BUCKET = "key_bucket"
 _WRITE = "write_id"
-_REMEMBERED_BATCHES = 1_000
+_REMOVED = "is_removed_key"
+_MOST_LATER_WRITES = 16
+_LEAST_GROWTH_BYTES = 1024**2
+
+# The number of a stream's micro-batch, a name, or the parts of a feed, each with a digest of its rows.
+Batch = int | str | Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -56,16 +62,32 @@ class Layout:
             return rows
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows placed, dealt to tasks and sorted as they are to be written."""
+        by_folder, part = [self.folder_column] if self.folder_column else [], None
+        if self.bucket_by:
+            part = F.pmod(
+                F.hash(self.bucket_by), F.lit(ceil(shuffle_width(rows.sparkSession) / self.buckets))
+            )
+        rows = for_writing(self.place(rows), *by_folder, part=part)
+        return rows.sortWithinPartitions(*by_folder, *self.sort_by) if self.sort_by else rows
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """The writes that hold each partition's rows, and the write that each batch made."""
+    """Each partition's writes with their bytes, oldest first, and the batches that they hold.
+
+    Numbered batches come in order, so the highest number stands for all. Of the rows with equal
+    `merge_keys`, only those of the latest write count.
+    """
 
     layout: Layout
-    version: int = 0
     schema: dict | None = None
-    partitions: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, dict[str, int]] = field(default_factory=dict)
+    merge_keys: Sequence[str] = ()
+    highest_batch: int = -1
+    highest_batch_write: str = ""
+    named_batches: dict[str, str] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -74,33 +96,51 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
         self.path = path
-        self._commit = _Commit(layout)
-        if commits := Location(spark, f"{path}/commits").names():
-            saved = json.loads(Location(spark, f"{path}/commits/{commits[-1]}").read_text())
-            self._commit = _Commit(**{**saved, "layout": Layout(**saved["layout"])})
+        self._commits = CommitLog(spark, path)
+        saved = self._commits.latest()
+        self._commit = _Commit(**{**saved, "layout": Layout(**saved["layout"])}) if saved else _Commit(layout)
         self.layout = self._commit.layout
+        self._own_writes: dict[str, Temporary] = {}
 
     @property
     def exists(self) -> bool:
-        return self._commit.version > 0
+        return self._commits.version > 0
 
     @property
     def partitions(self) -> list[str]:
         return sorted(self._commit.partitions)
 
-    @property
-    def batches(self) -> list[str]:
-        """The names of the latest batches that the table holds, oldest first."""
-        return list(self._commit.batches)
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the table has taken in a batch, however long ago."""
+        if isinstance(batch, int):
+            return batch <= self._commit.highest_batch
+        return bool(batch) and _parts(batch).items() <= self._commit.named_batches.items()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to: one short string for each folder."""
         folders = self.layout.place(rows).select(self.layout.folder_column).distinct()
         return {value for (value,) in folders.select(folders[0].cast("string")).collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the whole table or of some partitions."""
-        return self._scan(self._folders(partitions)).drop(_BUCKET)
+    def grown_partitions(self) -> list[str]:
+        """The partitions to which later writes have added half of their first, so that a rewrite pays."""
+        sizes = {name: list(writes.values()) for name, writes in self._commit.partitions.items()}
+        return [name for name, own in sizes.items() if sum(own[1:]) >= max(own[0] / 2, _LEAST_GROWTH_BYTES)]
+
+    def read(self, partitions: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, of the whole table or of some partitions, or only those `among` some keys."""
+
+        def scan(writes: slice) -> DataFrame:
+            rows = self._scan(self._folders(partitions, writes))
+            return rows if among is None else lookup(rows, among, among.columns, "left_semi")
+
+        keys = self._commit.merge_keys
+        if keys and self._folders(partitions, slice(1, None)):
+            changes = scan(slice(1, None))
+            unchanged = lookup(scan(slice(1)), changes.select(*keys).distinct(), keys, "left_anti")
+            rows = unchanged.unionByName(self._latest(changes))
+        else:
+            rows = scan(slice(None))
+        return (rows.where(F.isnull(_REMOVED)) if keys else rows).drop(_BUCKET, _WRITE, _REMOVED)
 
     def find(self, key: object) -> DataFrame:
         """The rows with one value of the `bucket_by` column, read from its bucket alone."""
@@ -109,72 +149,73 @@ class StoredTable:
         bucket = self.partitions_of(self.spark.range(0, 1, numPartitions=1).select(wanted.alias(column)))
         return self.read(bucket).where(F.col(column) == wanted)
 
+    def added_by(self, batch: int) -> DataFrame:
+        """The rows that the latest numbered batch appended, to resume what follows from it; else none."""
+        write = self._commit.highest_batch_write if batch == self._commit.highest_batch else None
+        folders = [self._folder(write, name) for name, own in self._commit.partitions.items() if write in own]
+        return self._scan(folders).drop(_BUCKET, _WRITE, _REMOVED)
+
     def create(self, like: DataFrame) -> "StoredTable":
         """Start an empty table with the columns of `like`, unless the table exists."""
         if not self.exists:
-            self._record(replace(self._commit, version=1, schema=self.layout.place(like).schema.jsonValue()))
+            self._record(replace(self._commit, schema=self.layout.place(like).schema.jsonValue()))
         return self
 
     def overwrite(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None
+        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None
     ) -> "StoredTable":
         """Put `rows` in place of the whole table, or of the given partitions."""
-        if batch not in self._commit.batches:
-            self._write(rows, self.partitions if partitions is None else partitions, batch)
+        if not self.holds(batch):
+            self._write(rows, self._folders(partitions), batch)
         return self
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> "StoredTable":
         """Add `rows` without rewriting any that are stored."""
         return self.overwrite(rows, (), batch)
 
-    def append_new(self, rows: DataFrame, key: str, batch: str) -> DataFrame:
-        """Add the rows whose `key` the table lacks, each once, and return them.
-
-        Rows with one key must be equal. They then share a partition, and only the keys of the
-        partitions that `rows` touch are read. A batch that is offered again returns what it
-        added the first time, so that work which follows from it can be resumed.
-        """
-        if batch not in self._commit.batches:
-            unseen = rows.distinct()
-            if self.partitions:
-                unseen = unseen.join(self.read(self.partitions_of(rows)), key, "left_anti")
-            self.append(unseen.select(*rows.columns), batch)
-        added = self._folders(write=self._commit.batches[batch])
-        return self._scan(added).drop(_BUCKET)
-
     def merge(
         self,
         changes: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        batch: str | None = None,
+        batch: Batch | None = None,
+        removed: DataFrame | None = None,
     ) -> "StoredTable":
-        """Upsert `changes`, rewriting only the partitions that they touch.
+        """Upsert `changes`, and drop the rows of any other keys in `removed`. A key never changes partition.
+
+        Only the changed rows are written, and readers pass over those that they replace. A partition
+        is rewritten once it has grown by half, so on average a batch writes about what it holds.
 
         `combine` gets the changes together with the stored rows of the same keys, and returns
         the rows to keep for those keys. Without it the changes replace the stored rows.
         """
-        if batch in self._commit.batches:
+        if self.holds(batch):
             return self
-        if not self.partitions:
-            return self.overwrite(combine(changes) if combine else changes, batch=batch)
-        changes.persist()
-        try:
-            touched = self.partitions_of(changes)
-            stored, changed_keys = self.read(touched), changes.select(*keys).distinct()
-            merged = changes
-            if combine:
-                merged = combine(lookup(stored, changed_keys, keys, "left_semi").unionByName(changes))
-            kept = lookup(stored, changed_keys, keys, "left_anti")
-            return self.overwrite(kept.unionByName(merged), touched, batch)
-        finally:
-            changes.unpersist()
+        self._commit = replace(self._commit, merge_keys=keys)
+        with working_tables():
+            if combine and self.partitions:
+                changes = materialize(changes)
+                stored = self.read(self.partitions_of(changes), among=changes.select(*keys).distinct())
+                changes = stored.unionByName(changes)
+            rows = combine(changes) if combine else changes
+            if removed is not None:
+                rows = rows.unionByName(removed.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
+            self._write(rows, (), batch)
+        if grown := self.grown_partitions():
+            self.overwrite(self.read(grown), grown)
+        return self.gather_later_writes()
 
     def compact(self, most_folders: int = 1) -> "StoredTable":
         """Rewrite each partition that appends have scattered over more folders into one, of large files."""
-        scattered = [name for name, writes in self._commit.partitions.items() if len(writes) > most_folders]
+        scattered = self._scattered(most_folders)
         return self.overwrite(self.read(scattered), scattered) if scattered else self
 
+    def gather_later_writes(self) -> "StoredTable":
+        """Where many small writes have followed a partition's first, make them one and leave the first."""
+        if folders := self._folders(self._scattered(1 + _MOST_LATER_WRITES), slice(1, None)):
+            self._write(self._latest(self._scan(folders)).drop(_WRITE), folders, None)
+        return self
+
     def unused_folders(self) -> list[str]:
         """The folders that are no part of the table. A running reader or writer may still use them."""
         stored = [
@@ -184,44 +225,64 @@ class StoredTable:
         ]
         return sorted(set(stored) - set(self._folders()))
 
-    def _write(self, rows: DataFrame, replaced: Collection[str], batch: str | None) -> None:
-        last, column = self._commit, self.layout.folder_column
-        write = f"v{last.version + 1}-{uuid4().hex[:8]}"
-        by_folder = [column] if column else []
-        rows = for_writing(self.layout.place(rows), *by_folder)
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*by_folder, *self.layout.sort_by)
-        rows.write.parquet(self._folder(write), partitionBy=by_folder)
-
-        partitions = {name: writes for name, writes in last.partitions.items() if name not in replaced}
+    def remove_own_unused(self) -> None:
+        """Remove the unused folders that this very object wrote. Those of other runs are never touched."""
+        for write, folder in self._own_writes.items():
+            for name in self._written_partitions(write):
+                if write not in self._commit.partitions.get(name, ()):
+                    folder.remove(f"{self.layout.folder_column}={name}" if name else None)
+
+    def _write(self, rows: DataFrame, replaced_folders: Collection[str], batch: Batch | None) -> None:
+        folder = Temporary(self.spark, f"{self.path}/data", f"{_WRITE}=v{self._commits.version + 1:010}")
+        write = folder.name.partition("=")[2]
+        self._own_writes[write] = folder
+        rows = self.layout.arrange(rows)
+        rows.write.parquet(self._folder(write), partitionBy=self.layout.folder_column)
+
+        partitions, replaced_folders = {}, set(replaced_folders)
+        for name, writes in self._commit.partitions.items():
+            if kept := {
+                own: size for own, size in writes.items() if self._folder(own, name) not in replaced_folders
+            }:
+                partitions[name] = kept
         for name in self._written_partitions(write):
-            partitions[name] = [*partitions.get(name, []), write]
-        batches = list(last.batches.items()) + ([(batch, write)] if batch else [])
-        remembered = dict(batches[-_REMEMBERED_BATCHES:])
-        self._record(_Commit(self.layout, last.version + 1, rows.schema.jsonValue(), partitions, remembered))
+            partitions.setdefault(name, {})[write] = Location(self.spark, self._folder(write, name)).size()
+        commit = replace(self._commit, schema=rows.drop(_REMOVED).schema.jsonValue(), partitions=partitions)
+        if isinstance(batch, int):
+            commit = replace(commit, highest_batch=batch, highest_batch_write=write)
+        elif batch:
+            commit = replace(commit, named_batches={**commit.named_batches, **_parts(batch)})
+        self._record(commit)
 
     def _record(self, commit: _Commit) -> None:
-        record = Location(self.spark, f"{self.path}/commits/{commit.version:010}.json")
-        record.write_text(json.dumps(asdict(commit)))
+        self._commits.append(asdict(commit))
         self._commit = commit
-        _log.info("committed version %d of %s", commit.version, self.path)
+        _log.info("committed version %d of %s", self._commits.version, self.path)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(self._commit.schema)
-        columns = schema.fieldNames()
+        schema = StructType.fromJson(self._commit.schema).add(_WRITE, "string").add(_REMOVED, "boolean")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema.add(_WRITE, "string"))
-        return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(*columns)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*schema.fieldNames())
+
+    def _latest(self, scanned: DataFrame) -> DataFrame:
+        if not self._commit.merge_keys:
+            return scanned
+        marked = with_group_totals(scanned, self._commit.merge_keys, _latest=F.max(_WRITE))
+        return marked.where(F.col(_WRITE) == F.col("_latest")).drop("_latest")
+
+    def _scattered(self, most_folders: int) -> list[str]:
+        return [name for name, writes in self._commit.partitions.items() if len(writes) > most_folders]
 
-    def _folders(self, partitions: Collection[str] | None = None, write: str | None = None) -> list[str]:
+    def _folders(self, partitions: Collection[str] | None = None, writes: slice = slice(None)) -> list[str]:
+        names = self.partitions if partitions is None else sorted(partitions)
         return [
-            self._folder(holder, name)
-            for name, writes in self._commit.partitions.items()
-            for holder in writes
-            if (partitions is None or name in partitions) and write in (None, holder)
+            self._folder(own, name)
+            for name in names
+            for own in [*self._commit.partitions.get(name, ())][writes]
         ]
 
     def _folder(self, write: str, partition: str = "") -> str:
@@ -235,3 +296,7 @@ class StoredTable:
 
     def _names(self, folder: str) -> list[str]:
         return Location(self.spark, folder).names()
+
+
+def _parts(batch: str | Mapping[str, str]) -> Mapping[str, str]:
+    return {batch: ""} if isinstance(batch, str) else batch

@@ -30,6 +30,7 @@ SCHEMAS = {
         "is_delete boolean, title string, body string"
     ),
     "article_links": "from_id bigint, to_id bigint",
+    "erasure_requests": "erasure_id bigint, visitor_id bigint, requested_at timestamp_ntz",
     "saved_queries": "query_id bigint, query_text string",
     "sites": "site_id bigint, host string, category string",
     "ip_blocks": "block_id bigint, first_addr bigint, last_addr bigint, country string",
@@ -50,6 +51,8 @@ SCHEMAS = {
         "l_shipdate timestamp_ntz"
     ),
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
+    "part": "p_partkey bigint",
+    "supplier": "s_suppkey bigint",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "region": "r_regionkey int, r_name string",
 }

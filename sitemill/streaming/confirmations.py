@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from sitemill.functions.times import minutes, period_start, seconds_between
 from sitemill.functions.web import trailing_trace_code
+from sitemill.operators.joins import with_group_totals
 from sitemill.plans.workspace import output_folder
+from sitemill.sources.logs import hours_of, read_hours
 from sitemill.sources.store import StoredTable
-from sitemill.streaming.days import BY_DAY, first_deliveries, with_next_days
+from sitemill.streaming.days import BY_DAY, first_deliveries
 from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 
 _WAIT_MINUTES = 10
@@ -42,23 +44,28 @@ def match_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def update_matches(records: DataFrame, output: str, batch: str) -> None:
-    """Log a batch's requests and lines, and match anew the days of requests that they bear on."""
+def update_matches(records: DataFrame, output: str, batch: int) -> None:
+    """Log a batch's requests and lines, and match only these with what is logged near them in time."""
     spark = records.sparkSession
     requests = records.dropna(subset="request_id").select("request_id", "site_id", "ts", "trace_code")
     lines = records.dropna(subset="line_id").select("line_id", "server_name", "received_at", "trace_code")
     new_requests = first_deliveries(requests, f"{output}/requests", "request_id", "ts", batch)
     new_lines = first_deliveries(lines, f"{output}/lines", "line_id", "received_at", batch)
 
-    matches = StoredTable(spark, f"{output}/matches", BY_DAY)
-    confirmable_days = F.array("day", F.to_date(F.col("received_at") - minutes(_WAIT_MINUTES)))
-    touched = new_requests.select("day").union(new_lines.select(F.explode(confirmable_days)))
-    days = matches.partitions_of(touched)
-    matched = match_lines(
-        StoredTable(spark, f"{output}/requests").read(days),
-        StoredTable(spark, f"{output}/lines").read(with_next_days(days)),
-    )
-    matches.overwrite(matched.withColumn("day", F.to_date("ts")), days, batch)
+    logged_requests, logged_lines = (StoredTable(spark, f"{output}/{name}") for name in ("requests", "lines"))
+    near_lines = read_hours(logged_lines, "received_at", hours_of(new_requests, "ts"), _WAIT_MINUTES)
+    matched, matches = match_lines(new_requests, near_lines), StoredTable(spark, f"{output}/matches", BY_DAY)
+    if matches.exists:
+        near_requests = read_hours(logged_requests, "ts", hours_of(new_lines, "received_at"), _WAIT_MINUTES)
+        waiting = near_requests.join(new_requests, "request_id", "left_anti")
+        matched = matched.union(match_lines(waiting, new_lines).dropna(subset="line_id"))
+    matches.merge(matched.withColumn("day", F.to_date("ts")), ["request_id"], _without_answered, batch)
+
+
+def _without_answered(matches: DataFrame) -> DataFrame:
+    """Retire the row that calls a request unconfirmed once it has a line."""
+    counted = with_group_totals(matches, ["request_id"], lines=F.count("line_id"))
+    return counted.where("line_id IS NOT NULL OR lines = 0").drop("lines")
 
 
 def stream_edge_origin_match(

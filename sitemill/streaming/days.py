@@ -1,30 +1,23 @@
 """Stream state in stored tables by day.
 
 These streams drop no record for being late, so no watermark could ever expire their state. What
-grows with the history is therefore kept in tables, of which a micro-batch reads only the days
+grows with the history is therefore kept in tables, of which a micro-batch reads only the part
 that it touches.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sitemill.sources.logs import append_new
 from sitemill.sources.store import Layout, StoredTable
 
 BY_DAY = Layout(partition_by="day")
 _MOST_FOLDERS_PER_DAY = 32
 
 
-def first_deliveries(rows: DataFrame, path: str, record_id: str, ts: str, batch: str) -> DataFrame:
+def first_deliveries(rows: DataFrame, path: str, record_id: str, ts: str, batch: int) -> DataFrame:
     """Log the records that no earlier batch delivered, by the `day` of `ts`, and return them."""
-    log = StoredTable(rows.sparkSession, path, BY_DAY)
+    log = StoredTable(rows.sparkSession, path, Layout(partition_by="day", sort_by=[ts]))
     # A batch that is offered again must find its own rows where it wrote them.
-    if batch not in log.batches:
-        log.compact(_MOST_FOLDERS_PER_DAY)
-    return log.append_new(rows.withColumn("day", F.to_date(ts)), record_id, batch)
-
-
-def with_next_days(days: set[str]) -> set[str]:
-    """The given day partitions and the day after each, for spans of time that cross midnight."""
-    return days | {str(date.fromisoformat(day) + timedelta(days=1)) for day in days}
+    if not log.holds(batch):
+        append_new(log.compact(_MOST_FOLDERS_PER_DAY), rows, record_id, ts, batch)
+    return log.added_by(batch)

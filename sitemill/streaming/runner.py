@@ -1,7 +1,7 @@
 """Reading tables as streams of arriving files, and running a stream into stored tables.
 
 Spark offers a micro-batch again, under the same number, if the job stopped before it was done.
-Stored tables record the numbers that they hold, so nothing is lost or doubled.
+Stored tables record the highest number that they hold, so nothing is lost or doubled.
 """
 
 from collections.abc import Callable
@@ -31,17 +31,17 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batc
 
 
 def run_stream(
-    stream: DataFrame, output: str, apply_batch: Callable[[DataFrame, str, str], None], follow: bool
+    stream: DataFrame, output: str, apply_batch: Callable[[DataFrame, str, int], None], follow: bool
 ) -> None:
     """Process what has arrived since the last run into `output`. With `follow`, then wait for more.
 
-    `apply_batch` gets the rows of a micro-batch, the output folder and the batch's name. The
+    `apply_batch` gets the rows of a micro-batch, the output folder and the batch's number. The
     checkpoint lies in the output folder, so that the two can't get out of step.
     """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/checkpoint")
-        .foreachBatch(lambda rows, number: apply_batch(rows, output, f"micro-batch {number}"))
+        .foreachBatch(lambda rows, number: apply_batch(rows, output, number))
     )
     query = writer.start() if follow else writer.trigger(availableNow=True).start()
     try:

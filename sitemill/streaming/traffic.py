@@ -20,7 +20,7 @@ _WINDOWS = (
 )
 
 
-def update_windows(requests: DataFrame, output: str, batch: str) -> None:
+def update_windows(requests: DataFrame, output: str, batch: int) -> None:
     """Add a batch's new requests to `windows`, and keep the late ones whole in `late_requests`."""
     is_late = F.col("logged_at") > F.col("ts") + minutes(_LATE_MINUTES)
     counted = requests.where(~is_late).select("request_id", "site_id", "ts", "http_status", "bytes_sent")

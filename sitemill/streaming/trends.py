@@ -7,8 +7,9 @@ from sitemill.operators.joins import lookup
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.workspace import output_folder
 from sitemill.search.query_log import searched_phrases
+from sitemill.sources.logs import hours_of, read_hours
 from sitemill.sources.store import StoredTable
-from sitemill.streaming.days import BY_DAY, first_deliveries, with_next_days
+from sitemill.streaming.days import BY_DAY, first_deliveries
 from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 
 _PLACES = 5
@@ -29,14 +30,14 @@ def rank_phrases(windowed: DataFrame) -> DataFrame:
     return top_per_group(repeated, ["window_start"], [F.desc("search_count"), "phrase"], _PLACES)
 
 
-def update_ranking(searches: DataFrame, output: str, batch: str) -> None:
+def update_ranking(searches: DataFrame, output: str, batch: int) -> None:
     """Log a batch's new searches and rank anew the windows that they lie in."""
     spark, log = searches.sparkSession, f"{output}/searches"
     fresh = first_deliveries(searched_phrases(searches, "ts"), log, "search_id", "ts", batch)
     touched = in_windows(fresh).select("day", "window_start").distinct()
     ranking = StoredTable(spark, f"{output}/ranking", BY_DAY)
     days = ranking.partitions_of(touched)
-    nearby = in_windows(StoredTable(spark, log).read(with_next_days(days)))
+    nearby = in_windows(read_hours(StoredTable(spark, log), "ts", hours_of(fresh, "ts"), margin_minutes=60))
     ranked = rank_phrases(lookup(nearby, touched, "window_start", "left_semi"))
     kept = lookup(ranking.create(ranked).read(days), touched, "window_start", "left_anti")
     ranking.overwrite(kept.unionByName(ranked), days, batch)

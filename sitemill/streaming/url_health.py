@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.crawl.snapshot import FETCH_ORDER
-from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.operators.joins import with_group_totals
 from sitemill.plans.sizing import bucket_count
 from sitemill.plans.workspace import output_folder
 from sitemill.sources.store import Layout, StoredTable
@@ -44,13 +44,13 @@ def _has_succeeded() -> Column:
     return F.col("http_status").between(200, 399)
 
 
-def update_health(fetches: DataFrame, output: str, batch: str, buckets: int = 8) -> None:
+def update_health(fetches: DataFrame, output: str, batch: int, buckets: int = 8) -> None:
     """Merge a batch into `recent_fetches`, then upsert the `health` of the URLs that it names."""
     spark, by_url = fetches.sparkSession, Layout.keyed("url", buckets)
     recent = StoredTable(spark, f"{output}/recent_fetches", by_url)
     recent.merge(fetches, ["url"], since_last_success, batch)
     urls = fetches.select("url").distinct()
-    changed = summarize_health(lookup(recent.read(recent.partitions_of(urls)), urls, "url", "left_semi"))
+    changed = summarize_health(recent.read(recent.partitions_of(urls), among=urls))
     StoredTable(spark, f"{output}/health", by_url).merge(changed, ["url"], batch=batch)
 
 

@@ -7,39 +7,49 @@ from sitemill.functions.numbers import sum_or_zero
 from sitemill.functions.times import minutes
 from sitemill.operators.joins import lookup
 from sitemill.operators.sessions import join_fragments, session_fragments
-from sitemill.plans.workspace import output_folder
-from sitemill.sources.store import StoredTable
-from sitemill.streaming.days import BY_DAY, first_deliveries
+from sitemill.plans.workspace import materialize, output_folder, working_tables
+from sitemill.sources.store import Layout, StoredTable
+from sitemill.streaming.days import first_deliveries
 from sitemill.streaming.runner import read_arrivals, read_result, run_stream
 from sitemill.traffic.visits import VISIT_GAP_MINUTES, VISIT_KEYS
 
+_BY_LAST_DAY = Layout(partition_by="day", sort_by=["started_at"])
+_ROW_KEYS = ["day", *VISIT_KEYS, "started_at"]
 _VISITS = (
     "site_id bigint, visitor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "requests bigint, bytes_total bigint"
 )
 
 
-def update_visits(requests: DataFrame, output: str, batch: str) -> None:
+def update_visits(requests: DataFrame, output: str, batch: int) -> None:
     """Extend, join or start the stored `visits` with a batch's new requests.
 
-    Visits are stored by the day on which they end. One that ended more than a pause before the
-    batch's earliest request can't change, so the days before that are neither read nor written.
+    Only visits within a pause of a new request can change. Their rows are retired and what they
+    have become is added, so even a very late request writes just a few rows.
     """
     known = requests.dropna(subset="visitor_id").select("request_id", *VISIT_KEYS, "ts", "bytes_sent")
     fresh = first_deliveries(known, f"{output}/requests", "request_id", "ts", batch)
-    earliest_day = fresh.agg(F.to_date(F.min("ts") - minutes(VISIT_GAP_MINUTES))).first()[0]
-    if earliest_day is None:
-        return
     measures = F.count("*").alias("requests"), sum_or_zero("bytes_sent").alias("bytes_total")
     fragments = _with_day(session_fragments(fresh, VISIT_KEYS, "ts", VISIT_GAP_MINUTES, *measures))
+    table = StoredTable(requests.sparkSession, f"{output}/visits", _BY_LAST_DAY).create(fragments)
+    with working_tables():
+        fragments = materialize(fragments)
+        touched = materialize(_visits_near(fragments, table)) if table.partitions else table.read()
+        sums = (F.sum(column).alias(column) for column in ("requests", "bytes_total"))
+        changed = join_fragments(touched.unionByName(fragments), VISIT_KEYS, VISIT_GAP_MINUTES, *sums)
+        table.merge(_with_day(changed.drop("session_no")), _ROW_KEYS, None, batch, touched.select(*_ROW_KEYS))
 
-    table = StoredTable(requests.sparkSession, f"{output}/visits", BY_DAY).create(fragments)
-    days = [day for day in table.partitions if day >= earliest_day.isoformat()]
-    stored, active = table.read(days), fresh.select(*VISIT_KEYS).distinct()
-    parts = lookup(stored, active, VISIT_KEYS, "left_semi").unionByName(fragments)
-    sums = (F.sum(column).alias(column) for column in ("requests", "bytes_total"))
-    changed = _with_day(join_fragments(parts, VISIT_KEYS, VISIT_GAP_MINUTES, *sums).drop("session_no"))
-    table.overwrite(lookup(stored, active, VISIT_KEYS, "left_anti").unionByName(changed), days, batch)
+
+def _visits_near(fragments: DataFrame, table: StoredTable) -> DataFrame:
+    """A visit may end any time later, but the files of later days are skipped by when their visits start."""
+    gap = minutes(VISIT_GAP_MINUTES)
+    reaches = fragments.select(*VISIT_KEYS, F.col("started_at") - gap, F.col("ended_at") + gap)
+    reaches = reaches.toDF(*VISIT_KEYS, "earliest", "latest")
+    first_day, latest = reaches.selectExpr("string(date(min(earliest)))", "string(max(latest))").first()
+    stored = table.read([day for day in table.partitions if first_day and day >= first_day])
+    begun = stored.where(F.col("started_at") <= F.lit(latest).cast("timestamp_ntz"))
+    near = lookup(begun, reaches, VISIT_KEYS).where("started_at <= latest AND ended_at >= earliest")
+    return near.select(*stored.columns).distinct()
 
 
 def _with_day(visits: DataFrame) -> DataFrame:

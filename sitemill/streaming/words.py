@@ -30,10 +30,10 @@ def count_words_by_language(documents: DataFrame) -> DataFrame:
     )
 
 
-def store_counts(changed: DataFrame, output: str, batch: str, buckets: int) -> None:
+def store_counts(changed: DataFrame, output: str, batch: int, buckets: int) -> None:
     """Upsert the totals that a micro-batch changed."""
     counts = StoredTable(changed.sparkSession, f"{output}/counts", Layout.keyed("word", buckets))
-    if batch in counts.batches:
+    if counts.holds(batch):
         # Spark's state advances only when the batch is computed, even if the table has it already.
         changed.write.format("noop").mode("append").save()
     else:

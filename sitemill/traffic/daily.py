@@ -1,17 +1,17 @@
 """The stored daily traffic report."""
 
 from datetime import date, timedelta
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.numbers import sum_or_zero
-from sitemill.functions.times import within
+from sitemill.functions.times import within, within_any
 from sitemill.functions.web import is_server_error
 from sitemill.operators.ranking import without_copies
+from sitemill.plans.batches import arrival_batches
 from sitemill.plans.workspace import output_folder
-from sitemill.sources.store import Layout, StoredTable
+from sitemill.sources.store import Batch, Layout, StoredTable
 from sitemill.sources.tables import read_table
 
 _DAY = timedelta(days=1)
@@ -33,23 +33,15 @@ def summarize_days(requests: DataFrame) -> DataFrame:
     )
 
 
-def refresh_range(
-    report: StoredTable, requests: DataFrame, first_day: date, last_day: date, force: bool = False
-) -> None:
-    """Restate the days on which the requests logged from `first_day` to `last_day` were made.
+def restate_days(report: StoredTable, requests: DataFrame, is_new: Column, batch: Batch | None) -> None:
+    """Restate the days on which the requests that are new were made.
 
     Distinct visitors can't be added up, so a touched day is computed again from all its requests.
-    Ranges may therefore overlap and come in any order. A finished range is recorded with its
-    number of records, and is skipped until that number changes or `force` is set.
+    Batches may therefore overlap and come in any order.
     """
-    logged = requests.where(within("logged_at", first_day, last_day + _DAY))
-    records = dict(logged.groupBy(F.to_date("ts")).count().collect())
-    if not records:
-        return
-    days = sorted(records)
-    touched = requests.where(within("ts", days[0], days[-1] + _DAY) & F.to_date("ts").isin(days))
-    finished = None if force else f"{first_day}..{last_day}, {sum(records.values())} records"
-    report.overwrite(summarize_days(touched), {day.isoformat() for day in days}, finished)
+    days = [day for (day,) in requests.where(is_new).select(F.to_date("ts")).distinct().collect()]
+    touched = requests.where(within_any("ts", ((day, day + _DAY) for day in days)))
+    report.overwrite(summarize_days(touched), {day.isoformat() for day in days}, batch)
 
 
 def daily_traffic_refresh(
@@ -64,19 +56,15 @@ def daily_traffic_refresh(
 ) -> DataFrame:
     """Keep a stored daily report current, restating only the days that newly logged requests touch.
 
-    `first_day` and `last_day` bound the dates of `logged_at` to take in, by default all. The
-    range is covered in `runs` steps, and a job that was stopped skips those that it finished.
+    `first_day` and `last_day` bound the dates of `logged_at` to take in, by default all. The range
+    is covered in `runs` steps. A finished date is skipped until its records change or `force` is set.
     """
-    if runs < 1:
-        raise ValueError("there must be at least one run")
     requests = read_table(spark, data_dir, "edge_requests")
     report = StoredTable(spark, output_folder(spark, output), Layout(partition_by="request_day"))
     report.create(summarize_days(requests))
-    if not (first_day and last_day):
-        earliest, latest = requests.agg(F.to_date(F.min("logged_at")), F.to_date(F.max("logged_at"))).first()
-        first_day, last_day = first_day or earliest, last_day or latest
-    if first_day and last_day and first_day <= last_day:
-        days = (last_day - first_day).days + 1
-        for start, end in pairwise(sorted({first_day + days * i // runs * _DAY for i in range(runs + 1)})):
-            refresh_range(report, requests, start, end - _DAY, force)
+    logged = requests.where(
+        within("logged_at", first_day or date.min, last_day + _DAY if last_day else date.max)
+    )
+    for batch, is_new in arrival_batches(logged, "request_id", "logged_at", None if force else report, runs):
+        restate_days(report, requests, is_new, None if force else batch)
     return report.read()
