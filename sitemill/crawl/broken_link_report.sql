@@ -3,23 +3,25 @@ WITH latest AS (
     SELECT * FROM crawl_fetches
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), pages AS (
-    SELECT url,
-        regexp_replace(html, '(?is)<!--.*?(-->|$)|<script[\s/>].*?(</script\s*>|$)', ' ', 'g') AS markup
+    -- A token is a comment, a script, a tag, or text.
+    SELECT url, regexp_extract_all(
+        html,
+        '(?is)<!--.*?(-->|$)|<script[\s/>].*?(</script\s*>|$)|</?[a-z](=\s*"[^"]*"|=\s*''[^'']*''|[^>])*>?|[^<]+|<'
+    ) AS tokens
     FROM latest WHERE http_status = 200
-), tags AS (
-    SELECT url, unnest(regexp_extract_all(markup, '(?i)<a\s(?:=\s*"[^"]*"|=\s*''[^'']*''|[^>])*>')) AS tag
-    FROM pages
+), tokens AS (
+    SELECT url, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM pages
 ), attributes AS (
     SELECT *, [
-        written FOR written IN regexp_extract_all(tag, '[^\s=]+\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)')
+        written FOR written IN regexp_extract_all(token, '[^\s/=]+\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)')
         IF regexp_matches(written, '(?i)^href\s*=')
     ][1] AS attribute
-    FROM tags
+    FROM tokens WHERE regexp_full_match(token, '(?is)<a[\s/].*>')
 ), links AS (
-    SELECT url AS source_url,
-        split_part(replace(regexp_extract(attribute, '(?s)=\s*["''](.*).', 1), '&amp;', '&'), '#', 1) AS href,
-        if(href LIKE '/%' AND href NOT LIKE '//%', regexp_extract(url, '^[^:/?#]+://[^/?#]*'), '') || href
-            AS target_url
+    SELECT url AS source_url, place,
+        split_part(replace(regexp_extract(attribute, '(?s)^[^=]*=\s*["''](.*).', 1), '&amp;', '&'), '#', 1) AS href,
+        regexp_replace(regexp_extract(url, '^[^:/?#]+://[^/?#]*'), '://.*@', '://') AS origin,
+        if(href LIKE '/%' AND href NOT LIKE '//%', origin, '') || href AS target_url
     FROM attributes
     WHERE regexp_matches(target_url, '^https?://')
 )

@@ -1,6 +1,6 @@
 """The links between crawled pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.crawl.snapshot import current_pages, latest_fetches
@@ -19,7 +19,8 @@ _MISSING = (404, 410)
 
 def page_links(pages: DataFrame) -> DataFrame:
     """The `source_url` and `target_url` of each web link in a table of `url` and `html`."""
-    return _with_targets(pages.select("url", F.explode(html.link_tags("html")).alias("tag")))
+    tags = pages.select("url", F.explode(html.link_tags("html")).alias("tag"))
+    return _with_targets(tags).where("target_url IS NOT NULL")
 
 
 def reverse_links(pages: DataFrame) -> DataFrame:
@@ -30,14 +31,49 @@ def reverse_links(pages: DataFrame) -> DataFrame:
 
 def index_anchor_text(pages: DataFrame) -> DataFrame:
     """For each target and word, the number of links from other pages that use it, and of those pages."""
-    stretches = pages.select("url", F.explode(html.link_stretches("html")).alias("stretch"))
-    links = _with_targets(stretches.select("url", F.inline(html.labelled_link_tags("stretch"))))
+    stretches = pages.select("url", F.posexplode(html.link_stretches("html")).alias("stretch_no", "stretch"))
+    pieces = with_computed(stretches, "pieces", html.stretch_pieces("stretch")).selectExpr(
+        "url", "stretch_no", "size(pieces) = 1 AS is_alone", "posexplode(pieces) AS (piece_no, piece)"
+    )
+    pieces = pieces.withColumns({"tag": F.col("piece.tag"), "words": F.array_distinct(words("piece.text"))})
+    pieces = _with_targets(pieces.drop("piece"))
+    pieces = materialize(pieces.withColumn("target_url", F.nullif("target_url", "source_url")))
+    alone = pieces.where("is_alone AND target_url IS NOT NULL")
     return (
-        links.where(F.col("target_url") != F.col("source_url"))
-        .withColumn("word", F.explode(F.array_distinct(words(html.visible_text("label")))))
+        alone.selectExpr("target_url", "source_url", "explode(words) AS word", "1 AS links")
+        .unionByName(_words_of_unclosed_links(pieces.where("NOT is_alone")))
         .groupBy("target_url", "word")
-        .agg(F.count("*").alias("link_count"), F.count_distinct("source_url").alias("source_count"))
+        .agg(F.sum("links").alias("link_count"), F.count_distinct("source_url").alias("source_count"))
+    )
+
+
+def _words_of_unclosed_links(pieces: DataFrame) -> DataFrame:
+    """Where several links end at one `</a>`, each holds the words of all pieces from its own on.
+
+    Words are numbered backwards by their last use, so a link holds those up to some number. The
+    words that a target's n-th link holds and its next one doesn't are in exactly n of its `links`.
+    The work thus follows the result, and no text is copied for each link.
+    """
+    stretch = ["source_url", "stretch_no"]
+    last_uses = pieces.withColumn("word", F.explode("words")).groupBy(*stretch, "word")
+    links = pieces.select(*stretch, "piece_no", "target_url").dropna()
+    backwards = Window.partitionBy(*stretch).orderBy(F.desc("piece_no"), F.asc_nulls_last("word"))
+    numbered = (
+        last_uses.agg(F.max("piece_no").alias("piece_no"))
+        .unionByName(links, allowMissingColumns=True)
+        .withColumn("word_no", F.count("word").over(backwards))
+    )
+    in_order = Window.partitionBy(*stretch, "target_url").orderBy("piece_no")
+    held = (
+        numbered.where("word IS NULL")
+        .withColumns(
+            {"links": F.row_number().over(in_order), "next_holds": F.lead("word_no", 1, 0).over(in_order)}
+        )
+        .where("word_no > next_holds")
+        .selectExpr(*stretch, "target_url", "links", "explode(sequence(next_holds + 1, word_no)) AS word_no")
     )
+    named = held.join(numbered.select(*stretch, "word_no", "word").dropna(), [*stretch, "word_no"])
+    return named.select("target_url", "source_url", "word", "links")
 
 
 def find_broken_links(fetches: DataFrame) -> DataFrame:
@@ -57,10 +93,11 @@ def find_broken_links(fetches: DataFrame) -> DataFrame:
 
 
 def _with_targets(tags: DataFrame) -> DataFrame:
+    """Turn `url` and `tag` into `source_url` and `target_url`, which is null unless it is a web address."""
+    linked = with_computed(tags, "href", html.href("tag"))
     return (
-        with_computed(tags, "href", html.href("tag"))
-        .withColumn("target_url", html.absolute_url("href", "url"))
-        .where(F.col("target_url").rlike(r"\Ahttps?://"))
+        with_computed(linked, "target_url", html.absolute_url("href", "url"))
+        .withColumn("target_url", F.when(F.col("target_url").rlike(r"\Ahttps?://"), F.col("target_url")))
         .withColumnRenamed("url", "source_url")
         .drop("tag", "href")
     )

@@ -12,28 +12,34 @@ _COMMENT = r"<!--.*?(?:-->|\z)"
 _SCRIPT = r"<script(?=[\s/>]).*?(?:</script\s*+>|\z)"
 _STYLE = r"<style(?=[\s/>]).*?(?:</style\s*+>|\z)"
 _ENTITY = "(?i)&(?:[a-z][a-z0-9]*+|#[0-9]++|#x[0-9a-f]++);"
-_QUOTED = """(?:"[^"]*+"|'[^']*+')"""
-# One step within a tag: a whole quoted value, or any other character but the closing bracket.
-_IN_TAG = rf"(?:=\s*+{_QUOTED}|[^>])"
-_LINK_TAG = rf"(?is)<a\s{_IN_TAG}*+>?"
-_HREF = rf"(?is)\A<a(?:(?!\shref\s*+=){_IN_TAG})*+\shref\s*+=\s*+([\"'])(.*?)\1"
+# A name, and perhaps a quoted or a bare value. Nothing inside a value is markup.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_REST_OF_TAG = rf"(?:[\s/]++|{_ATTRIBUTE})*+>?"
+_ANY_TAG = rf"</?[a-z][^\s/>]*+{_REST_OF_TAG}"
+_LINK_TAG = rf"<a(?=[\s/>]){_REST_OF_TAG}"
+_LINK_END = r"</a\s*+>"
+_HREF = rf"(?is)\A<a(?:[\s/]++|(?!href[\s/>=]){_ATTRIBUTE})*+href\s*+=\s*+([\"'])(.*?)\1"
 
 
 def link_tags(html: Column | str) -> Column:
-    """The opening `<a>` tags of a page, outside comments and scripts."""
-    return F.regexp_extract_all(_markup(html), F.lit(_LINK_TAG), 0)
+    """The opening `<a>` tags of a page, outside comments, scripts and other tags."""
+    markup = f"(?is){_COMMENT}|{_SCRIPT}|({_LINK_TAG})|{_ANY_TAG}"
+    return F.array_remove(F.regexp_extract_all(html, F.lit(markup), 1), "")
 
 
 def link_stretches(html: Column | str) -> Column:
-    """A page without comments and scripts, cut after each `</a>`."""
-    return F.regexp_extract_all(_markup(html), F.lit(r"(?is)\G(.*?)</a\s*+>"), 1)
+    """The parts of a page from an `<a>` to the next `</a>`, with spaces for all markup but `<a>` tags."""
+    markup = f"(?is){_COMMENT}|{_SCRIPT}|({_LINK_TAG}|{_LINK_END})|{_ANY_TAG}"
+    stretch = rf"(?is)({_LINK_TAG}(?:[^<]++|{_LINK_TAG}|(?!{_LINK_END})<)*+)(?:{_LINK_END})|{_LINK_TAG}.*+"
+    return F.array_remove(F.regexp_extract_all(F.regexp_replace(html, markup, " $1"), F.lit(stretch), 1), "")
 
 
-def labelled_link_tags(stretch: Column | str) -> Column:
-    """Each `<a>` `tag` in one of a page's `link_stretches`, with all that follows it as `label`."""
-    tags = F.regexp_extract_all(stretch, F.lit(_LINK_TAG), 0)
-    labels = F.regexp_extract_all(stretch, F.lit(f"{_LINK_TAG}(?=(.*))"), 1)
-    return F.arrays_zip(tags.alias("tag"), labels.alias("label"))
+def stretch_pieces(stretch: str) -> Column:
+    """Each `<a>` `tag` of a stretch with the `text` up to the next one, in which entities are spaces."""
+    tags = F.regexp_extract_all(stretch, F.lit(f"(?i){_LINK_TAG}"), 0)
+    following = F.slice(F.split(stretch, f"(?i){_LINK_TAG}"), 2, F.octet_length(stretch))
+    texts = F.transform(following, lambda text: F.regexp_replace(text, _ENTITY, " "))
+    return F.arrays_zip(tags.alias("tag"), texts.alias("text"))
 
 
 def href(tag: str) -> Column:
@@ -44,7 +50,7 @@ def href(tag: str) -> Column:
 
 def absolute_url(link: str, page_url: str) -> Column:
     """A link, with its page's scheme, host and port in front if it starts with a single slash."""
-    origin = F.regexp_extract(page_url, r"\A[^:/?#]+://[^/?#]*", 0)
+    origin = F.regexp_replace(F.regexp_extract(page_url, r"\A[^:/?#]+://[^/?#]*", 0), "(?s)://.*@", "://")
     from_root = F.col(link).startswith("/") & ~F.col(link).startswith("//")
     return F.when(from_root, F.concat(origin, link)).otherwise(F.col(link))
 
@@ -53,7 +59,3 @@ def visible_text(html: Column | str) -> Column:
     """A page with a space in place of each comment, script, style, tag and character entity."""
     untagged = F.regexp_replace(html, f"(?is){_COMMENT}|{_SCRIPT}|{_STYLE}|<[^>]*+>|(<.*+)", " $1")
     return F.regexp_replace(untagged, _ENTITY, " ")
-
-
-def _markup(html: Column | str) -> Column:
-    return F.regexp_replace(html, f"(?is){_COMMENT}|{_SCRIPT}", " ")

@@ -9,6 +9,8 @@ The values that `object_members` and `member` return carry those marks. Read the
 `as_` functions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,22 +20,74 @@ _STANDARD = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
+# Both lie safely below the two limits of Spark's parser that no option lifts.
+_DEEPEST = 900
+_LONGEST_NAME = 10_000
 _TYPES_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def object_members(text: Column | str) -> Column:
     """The `key` and `value` of each member if the text is exactly one JSON object, and else null."""
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit('{"objects":['), marked, F.lit(',{"end":1}]}'))
-    parsed = F.from_json(wrapped, "objects array<map<string,string>>, corrupt string", _STANDARD)
+    outsized = F.when(F.length(text) > _DEEPEST, _let(_without_long_names(marked), _outsized_members))
+    return F.coalesce(_members(marked), outsized)
+
 
+def _members(marked: Column) -> Column:
     def checked(result: Column) -> Column:
         ended = F.get(result["objects"], 1)["end"].isNotNull()
         return F.when(ended & result["corrupt"].isNull(), F.map_entries(F.get(result["objects"], 0)))
 
-    # Binding the result to a lambda's argument parses the text once for all its uses.
-    return F.transform(F.array(parsed), checked)[0]
+    wrapped = F.concat(F.lit('{"objects":['), marked, F.lit(',{"end":1}]}'))
+    return _let(F.from_json(wrapped, "objects array<map<string,string>>, corrupt string", _STANDARD), checked)
+
+
+def _outsized_members(marked: Column) -> Column:
+    """Read a text with a longer name or deeper nesting than Spark's parser hands on.
+
+    The parser checks any depth if it may skip what it reads. The deepest levels are then emptied.
+    """
+
+    def renamed(entries: Column) -> Column:
+        def with_name(entry: Column, place: Column) -> Column:
+            moved = entry.withField("key", F.get(entries, place - 1)["value"])
+            return F.when(entry["key"] == "value", moved).otherwise(entry)
+
+        return F.filter(F.transform(entries, with_name), lambda entry: entry["key"] != "name")
+
+    skipping = F.concat(F.lit('{"skipped":'), marked, F.lit(',"end":1}'))
+    is_sound = F.from_json(skipping, "end int, corrupt string", _STANDARD)["corrupt"].isNull()
+    return F.when(is_sound, _let(_members(_shallow(marked)), renamed))
+
+
+def _without_long_names(marked: Column) -> Column:
+    """Turn a member with a very long name into two with unmarked names: its `name` and its `value`."""
+
+    def moved(token: Column) -> Column:
+        is_long_name = (F.length(token) > _LONGEST_NAME) & token.startswith('"') & token.endswith(":")
+        name = F.left(token, F.length(token) - 1)
+        return F.when(is_long_name, F.concat(F.lit('"name":'), name, F.lit(',"value":'))).otherwise(token)
+
+    tokens = F.regexp_extract_all(marked, F.lit(rf'{_STRING}(?:[ \t\r\n]*+:)?|[^"]++'), 0)
+    return F.array_join(F.transform(tokens, moved), "")
+
+
+def _shallow(marked: Column) -> Column:
+    def step(so_far: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        is_kept = so_far["depth"] + F.least(change, F.lit(0)) < _DEEPEST
+        text = F.when(is_kept, F.concat(so_far["text"], token)).otherwise(so_far["text"])
+        return F.struct((so_far["depth"] + change).alias("depth"), text.alias("text"))
+
+    tokens = F.regexp_extract_all(marked, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
+    return F.aggregate(tokens, F.expr("named_struct('depth', 0, 'text', '')"), step)["text"]
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Binding a value to a lambda's argument computes it once for all its uses."""
+    return F.transform(F.array(value), use)[0]
 
 
 def member(members: Column | str, name: Column | str) -> Column:
@@ -69,10 +123,10 @@ def as_long(value: Column) -> Column:
 
 
 def as_members(value: Column) -> Column:
-    return F.when(value.startswith("{"), F.map_entries(F.from_json(value, "map<string,string>")))
+    return F.when(value.startswith("{"), F.map_entries(F.from_json(value, "map<string,string>", _STANDARD)))
 
 
 def as_strings(value: Column) -> Column:
     """The string elements of an array."""
-    elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+    elements = F.when(value.startswith("["), F.from_json(value, "array<string>", _STANDARD))
     return F.array_compact(F.transform(elements, as_string))

@@ -22,6 +22,11 @@ def bare_host(host: Column | str) -> Column:
     return F.nullif(F.regexp_replace(F.lower(host), r"\Awww\.", ""), F.lit(""))
 
 
+def referrer_host(referrer: str) -> Column:
+    """The `bare_host` of a referrer that is a web address."""
+    return F.when(F.col(referrer).rlike(r"(?i)\Ahttps?://"), bare_host(url_host(referrer)))
+
+
 def ipv4_number(address: Column | str) -> Column:
     """A dotted IPv4 address read in base 256."""
     a, b, c, d = (F.split_part(address, F.lit("."), F.lit(part)).cast("long") for part in (1, 2, 3, 4))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.numbers import sum_or_zero
-from sitemill.functions.web import bare_host, ipv4_number, url_host
+from sitemill.functions.web import bare_host, ipv4_number, referrer_host
 from sitemill.operators.joins import lookup, with_group_totals
 from sitemill.operators.ranges import join_narrowest_range
 from sitemill.operators.ranking import without_copies
@@ -17,7 +17,7 @@ _IPV4_GRID = range(0, 2**32, 2**16)
 def classify_referrers(requests: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site's requests by kind of source: direct, internal, external (by host) or other."""
     is_direct = F.coalesce("referrer", F.lit("")) == ""
-    host = F.when(F.col("referrer").rlike(r"(?i)\Ahttps?://"), bare_host(url_host("referrer")))
+    host = referrer_host("referrer")
     referred = without_copies(
         requests, "request_id", "site_id", is_direct.alias("is_direct"), host.alias("from_host")
     )
