@@ -1,42 +1,26 @@
 """Groups of articles on one subject, found without labels."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitemill.learning.vocabulary import NON_WORD, article_words, in_fixed_order, subject_words
+from sitemill.learning.vocabulary import HASH_BITS, article_words, word_vectors
 from sitemill.operators.joins import lookup
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import spread
-from sitemill.plans.workspace import materialize
+from sitemill.plans.workspace import materialize, releases_working_tables
 from sitemill.sources.tables import read_table
 
 _TOP_WORDS = 10
-# Every text gets the non-word with this weight, since a vector of zeros has no angle.
-_NON_WORD_WEIGHT = 1e-3
 
 
-def cluster_articles(articles: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
-    """The `cluster_no` of each article that has a word, by k-means on the angles between texts.
-
-    A text's vector marks the subject words that it holds, each weighted by its rarity.
-    """
-    texts = article_words(articles)
-    text_count = texts.count()
-    if not text_count:
-        return texts.select("article_id", F.lit(0).alias("cluster_no"))
-    weights = {**subject_words(texts, text_count), NON_WORD: _NON_WORD_WEIGHT}
-    rarities = Vectors.dense(list(weights.values()))
-    stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), "words", "held", binary=True),
-        ElementwiseProduct(scalingVec=rarities, inputCol="held", outputCol="features"),
-    ]
-    vectors = PipelineModel(stages).transform(texts.withColumn("words", F.array_append("words", NON_WORD)))
-    learner = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster_no")
-    model = learner.fit(in_fixed_order(vectors, text_count))
+@releases_working_tables
+def cluster_articles(articles: DataFrame, k: int = 8, seed: int = 0, hash_bits: int = HASH_BITS) -> DataFrame:
+    """The `cluster_no` of each article that has a word, by k-means on the angles between `word_vectors`."""
+    vectors = word_vectors(articles, hash_bits)
+    if vectors is None:
+        return articles.select("article_id", F.lit(0).alias("cluster_no")).limit(0)
+    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster_no").fit(vectors)
     return materialize(model.transform(vectors).select("article_id", "cluster_no"))
 
 
@@ -60,8 +44,10 @@ def describe_clusters(articles: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
-def article_clusters(spark: SparkSession, data_dir: str, *, k: int = 8, seed: int = 0) -> DataFrame:
+def article_clusters(
+    spark: SparkSession, data_dir: str, *, k: int = 8, seed: int = 0, hash_bits: int = HASH_BITS
+) -> DataFrame:
     """Group articles by subject without labels, and describe each group by its typical words."""
     articles = spread(read_table(spark, data_dir, "articles").select("article_id", "body"), "article_id")
-    clusters = cluster_articles(articles, k, seed)
+    clusters = cluster_articles(articles, k, seed, hash_bits)
     return lookup(clusters, describe_clusters(articles, clusters), "cluster_no")

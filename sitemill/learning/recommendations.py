@@ -11,24 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.operators.ordered import along_order
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.workspace import materialize, output_folder
 from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
 
 _VISIT = ["visitor_id", "site_id"]
-_CONTEXT_SITES = 4
 
 
-def learn_affinities(history: DataFrame) -> DataFrame:
+def learn_affinities(history: DataFrame, context_sites: int) -> DataFrame:
     """For each `site_id`, the share of its company, `affinity`, that each `companion` makes up.
 
     `history` has one row per visitor and site, with `first_ts`. Two sites keep company if a
-    visitor took them up at most a few sites apart. The work is thus linear, and a robot that
+    visitor took them up at most `context_sites` apart. The work is thus linear, and a robot that
     reads every site says no more about a site than a person does.
     """
     taken_up = Window.partitionBy("visitor_id").orderBy("first_ts", "site_id")
-    following = F.array(*(F.lead("site_id", i + 1).over(taken_up) for i in range(_CONTEXT_SITES)))
+    following = F.array(*(F.lead("site_id", i + 1).over(taken_up) for i in range(context_sites)))
     pairs = (
         history.select("site_id", following.alias("following"))
         .select("site_id", F.explode("following").alias("later"))
@@ -42,13 +42,11 @@ def learn_affinities(history: DataFrame) -> DataFrame:
 
 
 def popular_offers(history: DataFrame, k: int) -> DataFrame:
-    """For each visitor just enough of the most visited sites that `k` are new, scored by minus rank.
-
-    The ranking is one window, over one row per site.
-    """
-    by_visitors = Window.orderBy(F.desc("count"), "site_id")
-    audiences = history.groupBy("site_id").count()
-    ranked = audiences.select("site_id", F.row_number().over(by_visitors).alias("rank"))
+    """For each visitor just enough of the most visited sites that `k` are new, scored by minus rank."""
+    audiences = materialize(
+        history.groupBy("site_id").agg(-F.count("*"), F.lit(0)).toDF("site_id", "fewer", "all")
+    )
+    ranked = along_order(audiences, ["all"], ["fewer", "site_id"], totals={"rank": F.lit(1)})
     ranks = F.explode(F.sequence(F.lit(1), F.col("count").cast("int") + k)).alias("rank")
     wanted = history.groupBy("visitor_id").count().select("visitor_id", ranks)
     return lookup(wanted, ranked, "rank").select(*_VISIT, (-F.col("rank")).cast("double").alias("score"))
@@ -60,12 +58,12 @@ def best_unvisited(offers: DataFrame, history: DataFrame, k: int) -> DataFrame:
     return best.select("visitor_id", "place", "site_id", "score")
 
 
-def recommend(history: DataFrame, k: int = 5) -> DataFrame:
+def recommend(history: DataFrame, k: int = 5, context_sites: int = 4) -> DataFrame:
     """Each visitor's `k` best unvisited sites, by their summed affinity to the visited ones.
 
     Where fewer than `k` sites have any affinity, the most visited ones fill the list.
     """
-    related = lookup(history, materialize(learn_affinities(history)), "site_id")
+    related = lookup(history, materialize(learn_affinities(history, context_sites)), "site_id")
     offers = (
         related.select("visitor_id", F.col("companion").alias("site_id"), "affinity")
         .unionByName(popular_offers(history, k), allowMissingColumns=True)
@@ -91,10 +89,17 @@ def hit_rates(discoveries: DataFrame, **methods: DataFrame) -> DataFrame:
 
 
 def site_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 5, held_out_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    k: int = 5,
+    held_out_days: int = 7,
+    context_sites: int = 4,
 ) -> DataFrame:
     """Recommend sites that each visitor has not visited yet, from what visitors read together.
 
+    Sites count as read together if a visitor took them up at most `context_sites` apart.
     The last `held_out_days` calendar days aren't learned from. Stores the `recommendations`, and
     the `hit_rates` on those days of the model and of simply offering the most visited sites.
     """
@@ -107,7 +112,8 @@ def site_recommendations(
     visits = materialize(visits.repartition("visitor_id").sortWithinPartitions("visitor_id"))
     history = visits.where(~F.col("is_held_out"))
 
-    stored = StoredTable(spark, f"{output}/recommendations").overwrite(recommend(history, k)).read()
+    recommended = recommend(history, k, context_sites)
+    stored = StoredTable(spark, f"{output}/recommendations").overwrite(recommended).read()
     most_visited = best_unvisited(popular_offers(history, k), history, k)
     discoveries = visits.where("is_held_out").join(history, "visitor_id", "left_semi")
     rates = hit_rates(discoveries, model=stored, most_visited=most_visited)

@@ -34,25 +34,23 @@ _HABITS = {
     "pace": "ln(avg(requests))",
     "peak_pace": "ln(max(requests))",
     "hours_of_day": "ln(bit_count(bit_or(shiftleft(1, hour(minute)))))",
-    "site_variety": "ln(bit_count(bit_or(site_bits)))",
 }
 
 
 def describe_visitors(requests: DataFrame) -> DataFrame:
     """One row per visitor with `requests`, the label `is_robot`, `data_split` and the features.
 
-    All features are sums, extremes or bit sets of fixed size, so that the busiest robot is
-    aggregated in parts like anyone else.
+    All features are sums, extremes or distinct counts, so that the busiest robot is aggregated in
+    parts like anyone else.
     """
     traits = (F.expr(f"coalesce({test}, false) AS {name}") for name, test in _TRAITS.items())
     known = requests.where(F.col("visitor_id").isNotNull())
     minutes = (
-        without_copies(known, "request_id", "visitor_id", "ts", "site_id", "challenge_passed", *traits)
+        without_copies(known, "request_id", "visitor_id", "ts", "challenge_passed", *traits)
         .groupBy("visitor_id", period_start("ts", 1).alias("minute"))
         .agg(
             F.count("*").alias("requests"),
             F.max("challenge_passed").alias("has_passed"),
-            F.expr("bit_or(shiftleft(1L, pmod(hash(site_id), 64))) AS site_bits"),
             *(F.count_if(name).alias(name) for name in _TRAITS),
         )
     )
@@ -62,12 +60,13 @@ def describe_visitors(requests: DataFrame) -> DataFrame:
         *(F.expr(f"sum({name}) / sum(requests) AS {name}") for name in _TRAITS),
         *(F.expr(f"{habit} AS {name}") for name, habit in _HABITS.items()),
     )
-    return visitors.withColumn("data_split", data_split("is_robot", "visitor_id"))
+    variety = known.groupBy("visitor_id").agg(F.log(F.count_distinct("site_id")).alias("site_variety"))
+    return visitors.join(variety, "visitor_id").withColumn("data_split", data_split("is_robot", "visitor_id"))
 
 
 def train_robot_model(labelled: DataFrame) -> PipelineModel:
     stages = [
-        VectorAssembler(inputCols=[*_TRAITS, *_HABITS], outputCol="features"),
+        VectorAssembler(inputCols=[*_TRAITS, *_HABITS, "site_variety"], outputCol="features"),
         LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(_with_label(labelled))

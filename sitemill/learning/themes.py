@@ -1,54 +1,68 @@
 """Themes that articles mix, by latent Dirichlet allocation."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.learning.vocabulary import article_words, in_fixed_order, subject_words
-from sitemill.operators.joins import lookup
-from sitemill.plans.evaluation import with_computed
+from sitemill.learning.vocabulary import HASH_BITS, article_words, with_feature, word_vectors
+from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import spread
-from sitemill.plans.workspace import output_folder
+from sitemill.plans.workspace import materialize, output_folder, working_tables
 from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
 
 _TOP_WORDS = 10
-_MINI_BATCHES = 30
-_SMALLEST_MINI_BATCH = 500
 
 
-def discover_themes(articles: DataFrame, k: int = 8, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def discover_themes(
+    articles: DataFrame, k: int = 8, seed: int = 0, passes: int = 20, hash_bits: int = HASH_BITS
+) -> tuple[DataFrame, DataFrame]:
     """The themes, each its `top_words` with their `word_weights`, and each article's `share` of each.
 
-    The model learns from random mini-batches that together are at least as large as the table.
+    Each of the `passes` learns from every word of every article, whatever the size of the table.
     """
-    texts = article_words(articles)
-    text_count = texts.count()
-    if not text_count:
-        no_themes = texts.selectExpr("0 AS theme_no", "words AS top_words", "array(0D) AS word_weights")
-        return no_themes, texts.selectExpr("article_id", "0 AS theme_no", "0D AS share")
-    vocabulary = list(subject_words(texts, text_count))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    batch_share = min(max(_SMALLEST_MINI_BATCH / text_count, 1 / _MINI_BATCHES), 1.0)
-    learner = LDA(k=k, maxIter=_MINI_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = learner.fit(in_fixed_order(vectors, text_count))
+    vectors = word_vectors(articles, hash_bits)
+    if vectors is None:
+        nothing = article_words(articles).limit(0)
+        no_themes = nothing.selectExpr("0 AS theme_no", "words AS top_words", "array(0D) AS word_weights")
+        return no_themes, nothing.selectExpr("article_id", "0 AS theme_no", "0D AS share")
+    model = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
+    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme_no", "share")
+    themes = _top_words(articles, model.topicsMatrix().toArray(), hash_bits)
+    return themes, model.transform(vectors).select("article_id", shares)
 
-    known_words = F.split(F.lit(" ".join(vocabulary)), " ")
-    themes = model.describeTopics(_TOP_WORDS).select(
-        F.col("topic").alias("theme_no"),
-        F.transform("termIndices", lambda index: known_words[index]).alias("top_words"),
-        F.col("termWeights").alias("word_weights"),
+
+def _top_words(articles: DataFrame, by_feature: np.ndarray, hash_bits: int) -> DataFrame:
+    """Words that are hashed alike share their feature's weight by the number of texts that hold them."""
+    by_feature = by_feature / by_feature.sum(axis=0)
+    lists = pa.ListArray.from_arrays(np.arange(len(by_feature) + 1) * by_feature.shape[1], by_feature.ravel())
+    features = pa.table({"feature": np.arange(len(by_feature), dtype=np.int32), "weights": lists})
+    holders = article_words(articles).select(F.explode(F.array_distinct("words")).alias("word"))
+    holders = materialize(with_feature(holders.groupBy("word").count(), hash_bits))
+    weighed = (
+        with_group_totals(holders, ["feature"], together=F.sum("count"))
+        .join(articles.sparkSession.createDataFrame(features), "feature")
+        .selectExpr("word", "count / together AS part", "posexplode(weights) AS (theme_no, weight)")
+        .withColumn("weight", F.col("weight") * F.col("part"))
     )
-    inferred = with_computed(model.transform(vectors), "shares", vector_to_array(F.col("topicDistribution")))
-    # Spark gives zeros to an article without any word of the vocabulary. It is mixed evenly instead.
-    shares = F.when(F.array_max("shares") > 0, F.col("shares")).otherwise(F.array_repeat(F.lit(1 / k), k))
-    return themes, inferred.select("article_id", F.posexplode(shares).alias("theme_no", "share"))
+    best = top_per_group(weighed, ["theme_no"], [F.desc("weight"), "word"], _TOP_WORDS).groupBy("theme_no")
+    listed = best.agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("best"))
+    return listed.selectExpr("theme_no", "best.word AS top_words", "best.weight AS word_weights")
 
 
 def article_topic_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = 8, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    k: int = 8,
+    seed: int = 0,
+    passes: int = 20,
+    hash_bits: int = HASH_BITS,
 ) -> DataFrame:
     """Discover the themes of the articles as weighted word lists, and each article's mixture of them.
 
@@ -56,9 +70,10 @@ def article_topic_model(
     """
     output = output_folder(spark, output)
     articles = spread(read_table(spark, data_dir, "articles"), "article_id")
-    themes, mixtures = discover_themes(articles, k, seed)
-    return lookup(
-        StoredTable(spark, f"{output}/mixtures").overwrite(mixtures).read(),
-        StoredTable(spark, f"{output}/themes").overwrite(themes).read(),
-        "theme_no",
-    )
+    with working_tables():
+        themes, mixtures = discover_themes(articles, k, seed, passes, hash_bits)
+        return lookup(
+            StoredTable(spark, f"{output}/mixtures").overwrite(mixtures).read(),
+            StoredTable(spark, f"{output}/themes").overwrite(themes).read(),
+            "theme_no",
+        )

@@ -1,46 +1,67 @@
 """Assigning the editors' topics to articles.
 
-The model is complement naive Bayes (Rennie et al., 2003), which copes with topics of very
-different sizes better than the plain kind.
+The model is naive Bayes over the distinct words of a text. It is a table with a row for every word
+seen in training, learned by one aggregate and applied by one join. A word's spread over the topics is
+drawn towards the topics' sizes, so that words seen once or twice can't outvote the telling ones.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.text import words
-from sitemill.learning.models import data_split, load_model, save_model
-from sitemill.learning.vocabulary import NON_WORD, subject_words
+from sitemill.learning.models import data_split
+from sitemill.operators.joins import salted_lookup
 from sitemill.plans.sizing import spread
-from sitemill.plans.workspace import output_folder
+from sitemill.plans.workspace import materialize, output_folder, working_tables
 from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
 
+# The entry that every text holds besides its words. Its weights are the topics' priors.
+_EVERY_TEXT = ""
+_PRIOR_TEXTS = 20
 
-def train_topic_model(labelled: DataFrame) -> PipelineModel:
-    """Learn `topic` from `title` and `body`. Only counts are summed, so the model is repeatable."""
-    texts = _with_words(labelled)
-    topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
-    vocabulary = [*subject_words(texts, labelled.count()), NON_WORD]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels),
-    ]
-    return Pipeline(stages=stages).fit(topics.transform(texts))
 
+def with_terms(articles: DataFrame) -> DataFrame:
+    """Replace `title` and `body` with the `terms` that the model reads."""
+    terms = F.array_append(F.array_distinct(words(F.concat_ws(" ", "title", "body"))), _EVERY_TEXT)
+    return articles.withColumn("terms", terms).drop("title", "body")
 
-def predict_topics(model: PipelineModel, articles: DataFrame) -> DataFrame:
-    """Add `predicted_topic` and the model's probability for it, `confidence`."""
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(_with_words(articles)).select(*articles.columns, "predicted_topic", confidence)
 
+def train_topic_model(labelled: DataFrame) -> DataFrame:
+    """Each `term` with its `weights` by `topic`. Only counts are summed, so the model is repeatable."""
+    counts = materialize(
+        labelled.select("topic", F.explode("terms").alias("term")).groupBy("term", "topic").count()
+    )
+    sizes = dict(counts.groupBy("topic").sum("count").collect())
+    shares = F.create_map(
+        *(F.lit(part) for topic, n in sizes.items() for part in (topic, n / sum(sizes.values())))
+    )
+    evidence = F.log1p(F.col("count") / (_PRIOR_TEXTS * shares[F.col("topic")]))
+    weight = F.when(F.col("term") == _EVERY_TEXT, F.log("count")).otherwise(evidence)
+    return counts.groupBy("term").agg(
+        F.map_from_entries(F.collect_list(F.struct("topic", weight))).alias("weights")
+    )
 
-def _with_words(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("words", words(F.concat_ws(" ", "title", "body")))
+
+def predict_topics(model: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each article's `predicted_topic` and the model's probability for it, `confidence`."""
+    topics = sorted(model.where(F.col("term") == _EVERY_TEXT).first()["weights"])
+    terms = articles.select("article_id", F.explode("terms").alias("term"))
+    # Rounding keeps the order in which the weights were added from deciding a tie.
+    scores = F.array(*(F.round(F.sum(F.col("weights")[topic]), 9) for topic in topics)).alias("scores")
+    best = F.array_max("scores")
+    return (
+        salted_lookup(terms, model, ["term"], ["article_id"])
+        .groupBy("article_id")
+        .agg(scores)
+        .select(
+            "article_id",
+            F.lit(topics)[F.array_position("scores", best) - 1].alias("predicted_topic"),
+            (1 / F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best))).alias(
+                "confidence"
+            ),
+        )
+    )
 
 
 def article_topic_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,16 +70,17 @@ def article_topic_classifier(spark: SparkSession, data_dir: str, output: str | N
     Stores the `model`, the `predictions`, and the `accuracy` and `confusion` on the test articles.
     """
     output = output_folder(spark, output)
-    articles = spread(read_table(spark, data_dir, "articles"), "article_id")
-    articles = articles.withColumn("data_split", data_split("topic", "article_id"))
-    train = articles.where("data_split = 'train'")
-    if train.isEmpty():
-        scored = articles.selectExpr("*", "string(NULL) AS predicted_topic", "double(NULL) AS confidence")
-    else:
-        save_model(spark, train_topic_model(train), f"{output}/model")
-        scored = predict_topics(load_model(spark, f"{output}/model"), articles)
-    kept = scored.select("article_id", "topic", "data_split", "predicted_topic", "confidence")
-    predictions = StoredTable(spark, f"{output}/predictions").overwrite(kept).read()
+    articles = with_terms(spread(read_table(spark, data_dir, "articles"), "article_id"))
+    split = data_split("topic", "article_id").alias("data_split")
+    with working_tables():
+        articles = materialize(articles.select("article_id", "topic", split, "terms"))
+        train = articles.where("data_split = 'train'")
+        if train.isEmpty():
+            scored = articles.selectExpr("*", "string(NULL) AS predicted_topic", "double(NULL) AS confidence")
+        else:
+            model = StoredTable(spark, f"{output}/model").overwrite(train_topic_model(train)).read()
+            scored = articles.join(predict_topics(model, articles), "article_id")
+        predictions = StoredTable(spark, f"{output}/predictions").overwrite(scored.drop("terms")).read()
 
     test = predictions.where("data_split = 'test'")
     confusion = test.groupBy("topic", "predicted_topic").agg(F.count("*").alias("articles"))

@@ -1,19 +1,17 @@
-"""Articles as vectors over a vocabulary of fixed size, which also fixes the size of the models."""
-
-from math import log
+"""Articles as vectors of hashed words. Every word counts, and the models' size doesn't follow the table's."""
 
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemill.functions.text import has_word, words
+from sitemill.plans.workspace import Checkpoint
 
-# An entry that no text yields, for where a vocabulary or a vector must not be empty.
-NON_WORD = "*"
-_SIZE = 2048
-# A word is too common to mark a subject if more than a tenth of the texts, and more than ten, hold it.
-_COMMON_SHARE = 0.1
-_COMMON_TEXTS = 10
-_FEWEST_TASKS = 8
+HASH_BITS = 17
+_FEWEST_TASKS = 4
 _TEXTS_PER_TASK = 100_000
 
 
@@ -22,25 +20,34 @@ def article_words(articles: DataFrame, *kept: str) -> DataFrame:
     return articles.where(has_word("body")).select("article_id", *kept, words("body").alias("words"))
 
 
-def subject_words(texts: DataFrame, text_count: int) -> dict[str, float]:
-    """The most widespread words that aren't common, with their inverse document frequency.
-
-    Common words are used only if there are no others.
-    """
-    holders = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    is_common = F.col("count") > max(_COMMON_SHARE * text_count, _COMMON_TEXTS)
-    ranked = holders.withColumn("is_common", is_common).orderBy("is_common", F.desc("count"), "word")
-    best = ranked.take(_SIZE)
-    chosen = [row for row in best if not row["is_common"]] or best
-    return {row["word"]: log((text_count + 1) / row["count"]) for row in chosen}
-
+def word_vectors(articles: DataFrame, hash_bits: int) -> DataFrame | None:
+    """The `features` of each article that has a word, or None if there is none.
 
-def in_fixed_order(vectors: DataFrame, text_count: int) -> DataFrame:
-    """Arrange `features` by article alone.
+    A word weighs its inverse document frequency times the logarithm of its number of texts. A
+    word that nearly all texts hold, or only one, thus says little about a subject, but never nothing.
 
-    MLlib draws its random samples partition by partition. With this, a model depends on the texts
-    and the seed but not on how the input happens to be stored.
+    MLlib draws its random samples partition by partition. The vectors are arranged by article
+    alone, so a model depends on the texts and the seed but not on how the input happens to be stored.
     """
-    tasks = max(_FEWEST_TASKS, text_count // _TEXTS_PER_TASK)
-    arranged = vectors.select("article_id", "features").repartition(tasks, "article_id")
-    return arranged.sortWithinPartitions("article_id")
+    state = Checkpoint()
+    hashed = state.save(
+        _hashing(hash_bits).transform(article_words(articles)).drop("words"), texts=F.count("*")
+    )
+    if not (texts := state.metrics["texts"]):
+        return None
+    holders = hashed.agg(Summarizer.sum(F.col("held"))).first()[0].toArray().clip(1)
+    weights = np.log((texts + 1) / holders) * np.log1p(holders)
+    weighing = ElementwiseProduct(scalingVec=Vectors.dense(weights / weights.max()), inputCol="held")
+    arranged = hashed.repartition(max(_FEWEST_TASKS, texts // _TEXTS_PER_TASK), "article_id")
+    arranged = arranged.sortWithinPartitions("article_id")
+    return weighing.setOutputCol("features").transform(arranged).drop("held")
+
+
+def with_feature(rows: DataFrame, hash_bits: int) -> DataFrame:
+    """Add the `feature` that each row's `word` is hashed to."""
+    hashed = _hashing(hash_bits).transform(rows.withColumn("words", F.array("word")))
+    return hashed.select(*rows.columns, F.unwrap_udt("held")["indices"][0].alias("feature"))
+
+
+def _hashing(hash_bits: int) -> HashingTF:
+    return HashingTF(numFeatures=2**hash_bits, binary=True, inputCol="words", outputCol="held")
