@@ -5,37 +5,50 @@ from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph, name_groups
 from sitemill.operators.joins import lookup
-from sitemill.plans.workspace import Checkpoint
+from sitemill.plans.workspace import Checkpoint, releases_working_tables
 
 # If all nodes moved at once, neighbours would swap labels for ever.
 _MOVING_PERCENT = 70
+# Modularity has stopped rising once this many passes in a row fail to add `_LEAST_RISE` to its best.
+_PATIENCE = 3
+_LEAST_RISE = 1e-3
 
 
-def find_communities(graph: LinkGraph, max_passes: int = 50, settled_share: float = 0.03) -> DataFrame:
+@releases_working_tables
+def find_communities(graph: LinkGraph, max_passes: int = 200) -> DataFrame:
     """Each node's community, named by its lowest id and with its size.
 
     Every node starts alone. In each pass, most nodes join the neighbouring community in which
     they have the most edges beyond those that chance would give them. That deduction keeps hubs
-    from flooding the graph with one label. The passes end when under `settled_share` of the
-    nodes move. Labels travel only along edges, so no community spans two components.
+    from flooding the graph with one label. Labels travel only along edges, so no community spans
+    two components. The passes end when no node wants to move, or when modularity no longer rises
+    and no node that is alone still wants company. It is an error if `max_passes` don't get there.
     """
     counted, state = Checkpoint(), Checkpoint()
     edges = counted.save(graph.neighbours(), ends=F.count("*"))
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    labels = degrees.withColumn("label", F.col("node"))
+    labels, best, last_rise = degrees.withColumn("label", F.col("node")), -1.0, 0
     for number in range(max_passes):
-        moved = _move(labels, edges, counted.metrics["ends"], number)
-        labels = state.save(moved, nodes=F.count("*"), restless=F.count_if("is_restless"))
-        if state.metrics["restless"] <= settled_share * state.metrics["nodes"]:
-            break
-    everyone = graph.nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    return name_groups(everyone, "community")
+        labels = state.save(
+            _move(labels, edges, max(counted.metrics["ends"], 1), number),
+            restless=F.count_if("is_restless"),
+            lonely=F.count_if(F.col("is_restless") & F.col("is_alone")),
+            modularity=F.sum("modularity"),
+        )
+        if state.metrics["restless"] and state.metrics["modularity"] >= best + _LEAST_RISE:
+            best, last_rise = state.metrics["modularity"], number
+        if not state.metrics["restless"] or (number - last_rise >= _PATIENCE and not state.metrics["lonely"]):
+            everyone = graph.nodes.join(labels, "node", "left")
+            return name_groups(everyone.withColumn("label", F.coalesce("label_before", "node")), "community")
+    raise RuntimeError(f"the communities have not settled in {max_passes} passes")
 
 
 def _move(labels: DataFrame, edges: DataFrame, edge_ends: int, seed: int) -> DataFrame:
-    """One pass. `is_restless` marks the nodes that had a better community, moved or not.
+    """One pass. All columns but the new `label` describe the state before it.
 
-    A community's `volume` is the sum of its members' degrees. A node deducts its `own_share` of it.
+    `is_restless` marks the nodes that had a better community, moved or not, and `modularity` is
+    each node's part of the whole. A community's `volume` is the sum of its members' degrees. A
+    node deducts its `own_share` of it.
     """
     heard = lookup(edges, labels.selectExpr("node AS dst", "label"), "dst")
     options = (
@@ -47,16 +60,30 @@ def _move(labels: DataFrame, edges: DataFrame, edge_ends: int, seed: int) -> Dat
     volumes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
     # Gains within one edge of each other tie and the larger community wins, which lets the small
     # communities of the first passes merge instead of freezing.
-    gain = f"rint(edges - degree / {max(edge_ends, 1)} * (volume - own_share))"
+    gain = f"rint(edges - degree / {edge_ends} * (volume - own_share))"
     may_move = f"pmod(xxhash64({seed}, node), 100) < {_MOVING_PERCENT}"
     return (
         lookup(lookup(options, volumes, "option"), labels.select("node", "degree", "label"), "node")
         .groupBy("node", "degree", "label")
-        .agg(F.expr(f"max_by(option, struct({gain}, volume, option)) AS best"))
-        .selectExpr("node", "degree", f"IF({may_move}, best, label) AS label", "best != label AS is_restless")
+        .agg(
+            F.expr(f"max_by(option, struct({gain}, volume, option)) AS best"),
+            *(
+                F.expr(f"max({name}) FILTER (WHERE option = label) AS own_{name}")
+                for name in ("edges", "volume")
+            ),
+        )
+        .selectExpr(
+            "node",
+            "degree",
+            "label AS label_before",
+            f"IF({may_move}, best, label) AS label",
+            "best != label AS is_restless",
+            "own_volume = degree AS is_alone",
+            f"(own_edges - degree / {edge_ends} * own_volume) / {edge_ends} AS modularity",
+        )
     )
 
 
-def link_communities(spark: SparkSession, data_dir: str, *, max_passes: int = 50) -> DataFrame:
+def link_communities(spark: SparkSession, data_dir: str, *, max_passes: int = 200) -> DataFrame:
     """Divide the articles into communities that link mostly among themselves."""
     return find_communities(LinkGraph.read(spark, data_dir), max_passes)

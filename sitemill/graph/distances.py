@@ -6,13 +6,19 @@ other link only. Such links are traced back to a junction by pointer doubling, a
 covers a whole chain in one pass, whether it is linked in one direction or in both.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph
 from sitemill.operators.chains import follow_chains
 from sitemill.operators.joins import lookup
-from sitemill.plans.workspace import Checkpoint, materialize
+from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.workspace import Journal, materialize, releases_working_tables
+
+_NARROW_FRONTIER = 100
+_STEPS_IF_NARROW = 4
 
 
 def most_linked(graph: LinkGraph) -> int | None:
@@ -21,28 +27,47 @@ def most_linked(graph: LinkGraph) -> int | None:
     return best["node"] if best else None
 
 
+@releases_working_tables
 def shortest_paths(graph: LinkGraph, start: int | None) -> DataFrame:
-    """Each node's `hops` from `start` along the links, and the lowest `previous_id` on such a path."""
-    roads, state = materialize(_roads(graph.links, start)), Checkpoint()
-    origin = graph.nodes.where(F.col("node") == F.lit(start))
-    reached = origin.selectExpr("node", "0L AS hops", "bigint(NULL) AS previous_id", "true AS got_nearer")
-    while not state.metrics or state.metrics["got_nearer"]:
-        frontier = reached.where("got_nearer").selectExpr("node AS junction", "hops")
-        offers = lookup(roads, frontier, "junction").selectExpr(
-            "dst AS node", "hops + length AS offered", "src AS previous_id", "NULL AS known"
-        )
-        best = (
-            offers.union(reached.select("node", "hops", "previous_id", "hops"))
-            .groupBy("node")
-            .agg(
-                F.min("offered").alias("hops"),
-                F.min_by("previous_id", F.struct("offered", "previous_id")).alias("previous_id"),
-                (~F.equal_null(F.min("offered"), F.min("known"))).alias("got_nearer"),
-            )
+    """Each node's `hops` from `start` along the links, and the lowest `previous_id` on such a path.
+
+    A pass writes only the nodes that got nearer. From a narrow frontier it takes several steps.
+    """
+    roads, journal = materialize(_roads(graph.links, start)), Journal()
+    nearer = graph.nodes.where(F.col("node") == F.lit(start)).selectExpr(
+        "node", "0L AS hops", "true AS is_open"
+    )
+    while True:
+        frontier = journal.append(nearer, open=F.count_if("is_open")).where("is_open").drop("is_open")
+        if not journal.metrics["open"]:
+            break
+        steps = _STEPS_IF_NARROW if journal.metrics["open"] <= _NARROW_FRONTIER else 1
+        offers = _offers(roads, broadcast_if_small(frontier), steps)
+        known = journal.read().selectExpr("node AS known_node", "hops AS known_hops")
+        nearer = offers.join(known, F.expr("node = known_node AND known_hops <= hops"), "left_anti")
+
+    reached = materialize(journal.read().groupBy("node").agg(F.min("hops").alias("hops")))
+    arrivals = lookup(graph.links, reached.toDF("src", "hops"), "src").groupBy(F.col("dst").alias("node"))
+    previous = arrivals.agg(F.min(F.struct("hops", "src"))["src"].alias("previous_id"))
+    everyone = graph.nodes.join(reached, "node", "left").join(previous, "node", "left")
+    return everyone.selectExpr(
+        "node AS article_id", "int(hops) AS hops", "IF(hops > 0, previous_id, NULL) AS previous_id"
+    )
+
+
+def _offers(roads: DataFrame, frontier: DataFrame, steps: int) -> DataFrame:
+    """The least `hops` to each node within some steps. It `is_open` if only the last step gave them."""
+    offers = []
+    for step in range(1, steps + 1):
+        onward = lookup(roads, frontier.toDF("junction", "hops"), "junction").groupBy(
+            F.col("dst").alias("node")
         )
-        reached = state.save(best, got_nearer=F.count_if("got_nearer"))
-    everyone = graph.nodes.join(reached, "node", "left")
-    return everyone.selectExpr("node AS article_id", "int(hops) AS hops", "previous_id")
+        frontier = onward.agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+        offers.append(frontier.withColumn("is_open", F.lit(step == steps)))
+    best = reduce(DataFrame.union, offers).groupBy("node").agg(
+        F.min(F.struct("hops", "is_open")).alias("best")
+    )
+    return best.select("node", "best.*")
 
 
 def _roads(links: DataFrame, start: int | None) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.operators.joins import lookup, salted_lookup, with_group_totals
 from sitemill.plans.workspace import materialize
 from sitemill.sources.tables import read_tables
 
@@ -22,9 +22,8 @@ class LinkGraph:
         """Clean the recorded links of repeats, of links to the article itself and of unknown ids."""
         nodes = articles.select(F.col("article_id").alias("node"))
         links = article_links.select("from_id", "to_id").toDF("src", "dst").where("src != dst")
-        for end in ("src", "dst"):
-            links = lookup(links, nodes.toDF(end), end, "left_semi")
-        return cls(nodes, materialize(links.distinct()))
+        links = salted_lookup(links, nodes.toDF("dst"), ["dst"], ["src"], "left_semi")
+        return cls(nodes, materialize(lookup(links, nodes.toDF("src"), "src", "left_semi").distinct()))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LinkGraph":

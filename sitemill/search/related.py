@@ -1,10 +1,15 @@
-"""Articles with similar words, by exact cosine similarity with prefix filtering.
+"""Articles with similar words, by cosine similarity.
 
-Each article's words are ordered from rare to common, and `rest` is the length of what remains of
-its unit vector from a word on. Whatever two articles share from some word on adds at most the
-product of their `rest`s to their cosine (Anastasiu and Karypis, L2AP, ICDE 2014). So articles are
-joined only on the rare words at which that product is still large, and common words, whose
-holders would pair without end, join nothing. No similar pair is missed.
+Articles are compared if they share two of their heaviest words, or one that dominates both. Chance
+hardly ever brings that about, so the work follows the similar pairs and not the square of the table.
+A pair whose likeness lies in many light words may be missed; every similarity returned is exact.
+
+The exhaustive search misses no pair, but its work grows faster than the table. Each article's words
+are ordered from rare to common, and `rest` is the length of what remains of its unit vector from a
+word on. Whatever two articles share from some word on adds at most the product of their `rest`s to
+their cosine (Anastasiu and Karypis, L2AP, ICDE 2014). So articles are joined only on the rare words
+at which that product is still large, and common words, whose holders would pair without end, join
+nothing.
 
 Reprints aren't paired either. Articles that differ only in the order of their words, or in words
 that no other article holds, form a family, and only its head is compared with anything.
@@ -17,23 +22,33 @@ from sitemill.operators.joins import lookup, with_group_totals
 from sitemill.operators.pairs import tiled_self_join
 from sitemill.operators.ranking import top_per_group
 from sitemill.operators.terms import tf_idf
+from sitemill.plans.evaluation import with_computed
 from sitemill.plans.sizing import spread
-from sitemill.plans.workspace import materialize
+from sitemill.plans.workspace import materialize, releases_working_tables
 from sitemill.sources.tables import read_table
 
 # Words are joined until the rest could give only this share of the threshold. The joined words
 # must then bring the remainder, which few chance meetings do.
 _UNJOINED_SHARE = 0.8
+_HEAVY_WORDS = 6
+_DOMINANT_WEIGHT = 0.5
 
 
-def find_related(articles: DataFrame, k: int = 5, threshold: float = 0.5, tile_size: int = 1000) -> DataFrame:
+@releases_working_tables
+def find_related(
+    articles: DataFrame, k: int = 5, threshold: float = 0.5, tile_size: int = 1000, exhaustive: bool = False
+) -> DataFrame:
     """Each article's `k` most similar others by TF-IDF cosine, of those that reach `threshold`."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     vectors = materialize(_shared_weights(articles))
     members = materialize(_families(vectors, threshold))
     heads = vectors.join(members.where("article_id = head"), "article_id", "left_semi")
-    similar = _similar_heads(heads.withColumnRenamed("article_id", "head"), threshold, tile_size)
+    heads = heads.withColumnRenamed("article_id", "head")
+    entries = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False).alias("entries")
+    whole = materialize(heads.groupBy("head").agg(entries))
+    candidates = _prefix_pairs(heads, threshold, tile_size) if exhaustive else _heavy_pairs(whole, tile_size)
+    similar = _cosines(candidates, whole).where(F.col("similarity") >= threshold)
     across = similar.selectExpr("stack(2, head_a, head_b, head_b, head_a) AS (head, other)", "similarity")
     within = members.where("article_id != head").selectExpr("head", "head", "head_reach * head_reach")
     return _best_partners(across.union(within.distinct()), members, k).where(F.col("similarity") >= threshold)
@@ -71,22 +86,38 @@ def _families(vectors: DataFrame, threshold: float) -> DataFrame:
     return members.selectExpr("article_id", "head", "head_reach", "reach / head_reach AS scale")
 
 
-def _similar_heads(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Find candidates through their rare words, then compute their cosine over all words."""
+def _heavy_pairs(vectors: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs of heads that share two heavy words, or one dominant word, which is paired with itself."""
+    keys = (
+        vectors.select("head", F.slice("entries", 1, _HEAVY_WORDS).alias("heavy"))
+        .withColumn("one", F.explode("heavy"))
+        .withColumn("other", F.explode("heavy"))
+        .where(f"one.word < other.word OR one = other AND one.weight >= {_DOMINANT_WEIGHT}")
+        .select("head", F.xxhash64("one.word", "other.word").alias("words"))
+    )
+    return tiled_self_join(keys, "words", "head", tile_size).select("head_a", "head_b").distinct()
+
+
+def _prefix_pairs(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The pairs of heads whose shared rare words leave it possible that they are similar."""
     unjoined = _UNJOINED_SHARE * threshold
-    dot = F.sum(F.col("weight_a") * F.col("weight_b")).alias("similarity")
-    candidates = (
+    return (
         tiled_self_join(vectors.where(F.col("rest") >= unjoined), "word", "head", tile_size)
         .where(F.col("rest_a") * F.col("rest_b") >= unjoined)
         .groupBy("head_a", "head_b")
-        .agg(dot)
-        .where(F.col("similarity") >= threshold - unjoined)
-        .drop("similarity")
+        .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("joined"))
+        .where(F.col("joined") >= threshold - unjoined)
+        .drop("joined")
     )
-    weights = vectors.select("head", "word", "weight")
-    one_side = lookup(candidates, weights.toDF("head_a", "word", "weight_a"), "head_a")
-    both_sides = one_side.join(weights.toDF("head_b", "word", "weight_b"), ["head_b", "word"])
-    return both_sides.groupBy("head_a", "head_b").agg(dot).where(F.col("similarity") >= threshold)
+
+
+def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    weights = vectors.select("head", F.map_from_arrays("entries.word", "entries.weight"))
+    for side in "ab":
+        pairs = lookup(pairs, weights.toDF(f"head_{side}", side), f"head_{side}")
+    products = F.map_values(F.map_zip_with("a", "b", lambda _, a, b: F.zeroifnull(a * b)))
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return with_computed(pairs, "similarity", cosine).drop("a", "b")
 
 
 def _best_partners(similar_heads: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -106,6 +137,9 @@ def _best_partners(similar_heads: DataFrame, members: DataFrame, k: int) -> Data
     return top_per_group(others, ["article_id"], by_similarity, k).drop("place")
 
 
-def related_articles(spark: SparkSession, data_dir: str, *, k: int = 5, threshold: float = 0.5) -> DataFrame:
+def related_articles(
+    spark: SparkSession, data_dir: str, *, k: int = 5, threshold: float = 0.5, exhaustive: bool = False
+) -> DataFrame:
     """Suggest for each article a few others on the same story, by the similarity of their words."""
-    return find_related(spread(read_table(spark, data_dir, "articles"), "article_id"), k, threshold)
+    articles = spread(read_table(spark, data_dir, "articles"), "article_id")
+    return find_related(articles, k, threshold, exhaustive=exhaustive)
