@@ -21,18 +21,24 @@ from sitemill.graph.communities import link_communities
 from sitemill.graph.components import link_components
 from sitemill.graph.distances import link_distances
 from sitemill.graph.importance import article_pagerank, hubs_and_authorities
+from sitemill.graph.strong_components import link_strong_components
+from sitemill.graph.suggestions import link_suggestions
 from sitemill.graph.triangles import link_triangles
 from sitemill.ingest.archive import request_archive_load
 from sitemill.ingest.articles import article_edits_merge
 from sitemill.ingest.beacons import beacon_field_census, beacon_json_ingest
 from sitemill.ingest.conversion import format_conversion
+from sitemill.ingest.erasure import visitor_erasure
+from sitemill.ingest.history import article_version_history
 from sitemill.ingest.origin_log import origin_log_ingest
 from sitemill.ingest.revenue import revenue_csv_ingest, revenue_ledger_upsert
 from sitemill.learning.clusters import article_clusters
+from sitemill.learning.forecast import site_traffic_forecast
 from sitemill.learning.recommendations import site_recommendations
 from sitemill.learning.robots import robot_visitor_classifier
 from sitemill.learning.themes import article_topic_model
 from sitemill.learning.topics import article_topic_classifier
+from sitemill.sales.audit import sales_quality_audit
 from sitemill.sales.baskets import parts_bought_together
 from sitemill.sales.customers import (
     customer_geography,
@@ -45,6 +51,7 @@ from sitemill.sales.orders import order_subtotals, orders_by_line_match, orders_
 from sitemill.search.clicks import clicked_article_versions
 from sitemill.search.index import inverted_index_build
 from sitemill.search.live_index import index_incremental_update
+from sitemill.search.passages import index_passage_search
 from sitemill.search.query_log import query_completions, search_click_report
 from sitemill.search.related import related_articles
 from sitemill.search.retrieval import phrase_search, ranked_search
@@ -58,6 +65,7 @@ from sitemill.streaming.words import stream_word_count
 from sitemill.text.grep import document_grep
 from sitemill.text.ngrams import ngram_counts, word_collocations, word_cooccurrence
 from sitemill.text.word_count import tf_idf_weights, word_count
+from sitemill.traffic.attribution import signup_attribution
 from sitemill.traffic.daily import daily_traffic_refresh
 from sitemill.traffic.earnings import site_revenue_yield
 from sitemill.traffic.estimates import (
@@ -91,6 +99,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         related_articles,
         ranked_search,
         phrase_search,
+        index_passage_search,
         query_spelling_suggestions,
         recrawl_priorities,
         host_term_vectors,
@@ -100,7 +109,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         redirect_resolution,
         crawl_snapshot,
         request_archive_load,
+        visitor_erasure,
         article_edits_merge,
+        article_version_history,
         beacon_json_ingest,
         beacon_field_census,
         format_conversion,
@@ -116,6 +127,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         edge_origin_reconciliation,
         site_error_spikes,
         referrer_sources,
+        signup_attribution,
         traffic_by_country,
         hourly_page_hits,
         top_pages,
@@ -131,6 +143,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         daily_active_users,
         user_value_deltas,
         parts_bought_together,
+        sales_quality_audit,
         customer_geography,
         top_orders_per_customer,
         customer_year_sets,
@@ -143,12 +156,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         orders_by_line_match,
         link_communities,
         link_components,
+        link_strong_components,
         link_distances,
         article_pagerank,
         hubs_and_authorities,
         link_triangles,
+        link_suggestions,
         article_clusters,
         site_recommendations,
+        site_traffic_forecast,
         robot_visitor_classifier,
         article_topic_model,
         article_topic_classifier,

@@ -29,6 +29,16 @@ def build_index(articles: DataFrame, path: str) -> StoredTable:
     return index
 
 
+def postings_of(path: str, terms: DataFrame) -> DataFrame:
+    """The stored postings of each `word` in `terms`. Buckets that hold none of them aren't read."""
+    index, asked_for = StoredTable(terms.sparkSession, f"{path}/postings"), terms.select("word").distinct()
+    return index.read(index.partitions_of(asked_for), among=asked_for)
+
+
+def article_lengths(spark: SparkSession, path: str) -> DataFrame:
+    return StoredTable(spark, f"{path}/lengths").read()
+
+
 def inverted_index_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store a positional search index over all articles. A rerun replaces the index."""
     return build_index(read_table(spark, data_dir, "articles"), output_folder(spark, output)).read()

@@ -13,7 +13,8 @@ from sitemill.operators.ranking import top_per_group
 from sitemill.operators.terms import postings
 from sitemill.plans.sizing import spread
 from sitemill.plans.workspace import Checkpoint
-from sitemill.sources.tables import read_tables
+from sitemill.search.index import article_lengths, postings_of
+from sitemill.sources.tables import read_table
 
 # The usual BM25 parameters: how soon repeats of a word stop counting, and how much length counts.
 _K1 = 1.2
@@ -22,12 +23,27 @@ _B = 0.75
 
 def rank_articles(queries: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
     """Each query's `k` best articles by BM25."""
-    terms = queries.select("query_id", F.explode(F.array_distinct(words("query_text"))).alias("word"))
-    corpus = Checkpoint()
+    terms, corpus = _distinct_terms(queries), Checkpoint()
     counts = corpus.save(_term_counts(articles, terms), bodies=F.sum("starts"), words=F.sum("term_count"))
-    bodies = corpus.metrics["bodies"] or 0
-    mean_length = corpus.metrics["words"] / bodies if bodies else 1
+    return _best_by_bm25(terms, counts, corpus.metrics["bodies"] or 0, corpus.metrics["words"], k)
 
+
+def rank_from_index(queries: DataFrame, index: str, k: int = 10) -> DataFrame:
+    """The same as `rank_articles`, from a stored index and without reading any text."""
+    terms, lengths = _distinct_terms(queries), article_lengths(queries.sparkSession, index)
+    bodies, all_words = lengths.selectExpr("count_if(word_count > 0)", "sum(word_count)").first()
+    counts = postings_of(index, terms).join(lengths.toDF("article_id", "length"), "article_id")
+    return _best_by_bm25(terms, counts, bodies, all_words, k)
+
+
+def _distinct_terms(queries: DataFrame) -> DataFrame:
+    return queries.select("query_id", F.explode(F.array_distinct(words("query_text"))).alias("word"))
+
+
+def _best_by_bm25(
+    terms: DataFrame, counts: DataFrame, bodies: int, all_words: int | None, k: int
+) -> DataFrame:
+    mean_length = all_words / bodies if bodies else 1
     holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
     rarity = F.log(1 + (bodies - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = _K1 * (1 - _B + _B * F.col("length") / mean_length)
@@ -83,14 +99,21 @@ def match_phrases(queries: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def ranked_search(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Run all standing queries over the articles and return the most relevant for each."""
-    queries, articles = read_tables(spark, data_dir, "saved_queries", "articles")
-    return rank_articles(queries, spread(articles, "article_id"), k)
+def ranked_search(spark: SparkSession, data_dir: str, *, k: int = 10, index: str | None = None) -> DataFrame:
+    """Run all standing queries over the articles, or a stored `index`, and return the most relevant."""
+    queries = read_table(spark, data_dir, "saved_queries")
+    if index:
+        return rank_from_index(queries, index, k)
+    return rank_articles(queries, spread(read_table(spark, data_dir, "articles"), "article_id"), k)
+
 
+def phrase_search(spark: SparkSession, data_dir: str, *, index: str | None = None) -> DataFrame:
+    """Find the articles that hold all words of each standing query, and where they form the phrase.
 
-def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the articles that hold all words of each standing query, and where they form the phrase."""
-    queries, articles = read_tables(spark, data_dir, "saved_queries", "articles")
-    asked_for = queries.select(F.explode(words("query_text")).alias("word"))
-    return match_phrases(queries, postings(spread(articles, "article_id"), "article_id", "body", asked_for))
+    With a stored `index` no text is read.
+    """
+    queries = read_table(spark, data_dir, "saved_queries")
+    if index:
+        return match_phrases(queries, postings_of(index, _distinct_terms(queries)))
+    articles = spread(read_table(spark, data_dir, "articles"), "article_id")
+    return match_phrases(queries, postings(articles, "article_id", "body", _distinct_terms(queries)))
