@@ -7,15 +7,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}
 
-def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives over the tables in a data folder."""
+
+def run_sql(sql: str, data_dir: Path | str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows that DuckDB gives over a data folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.read_parquet(str(files)).create_view(table.stem)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        return list(zip(result.columns, map(_spark_type, map(str, result.types)))), result.fetchall()
 
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
@@ -33,10 +35,16 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     columns, expected = run_sql(sql, data_dir)
-    assert result.columns == columns
+    assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_rows(result, expected)
 
 
+def _spark_type(name: str) -> str:
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    return _SPARK_TYPES.get(name.lower(), name.lower())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]

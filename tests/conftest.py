@@ -10,7 +10,7 @@ from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "sitemill tests",
         {
@@ -18,6 +18,8 @@ def spark():
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # This zone skips 02:00 to 03:00 on 9 March 2025, when the hand-made rows take place.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -48,6 +50,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

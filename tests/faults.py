@@ -1,5 +1,6 @@
 """Stopping a job at a chosen moment."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
@@ -28,12 +29,12 @@ def stopped_before_commit(table: str, after: int = 0) -> AbstractContextManager:
     return _stopped_by(failing)
 
 
-def stopped_after_batch(table: str, batch: str) -> AbstractContextManager:
+def stopped_after_batch(table: str, batch: int) -> AbstractContextManager:
     """Expect the block to fail right after `table` has committed `batch`."""
 
     def failing(location: Location, text: str) -> None:
         _write_text(location, text)
-        if f"{table}/commits/" in str(location) and batch in text:
+        if f"{table}/commits/" in str(location) and json.loads(text)["highest_batch"] == batch:
             raise OSError(_STOP)
 
     return _stopped_by(failing)

@@ -230,6 +230,8 @@ def _sales() -> dict[str, list[tuple]]:
         "orders": orders,
         "lineitem": lines,
         "customer": [(1, "One", 0, 1.0, "A"), (2, None, 1), (3, "Lost", 404), (4, "Nowhere", None)],
+        "part": [(1,), (3,)],
+        "supplier": [(1,)],
         "nation": [(0, "North", 0), (1, "South", 1)],
         "region": [(0, "Up"), (1, "Down")],
     }
@@ -247,6 +249,10 @@ _CODED_LINES = [
     (at(5), f"x trace={CODE_D}"),
 ]
 _LOG = _CODED_LINES + [(at(), line) for line in VALID_LOG_LINES + BROKEN_LOG_LINES]
+_SIGNUPS = [
+    (100 + i, time, 1 + i % 2, visitor, '{"kind":"signup"}')
+    for i, (visitor, time) in enumerate([(1, at(3)), (1, at(3, days=7)), (1, at(4, days=7)), (None, at(20))])
+]
 _EDITS = [
     (9, 4, at(5), at(5), True, "ignored", "ignored"),
     (1, 4, at(1), at(90), False, "late and older", "must not revive"),
@@ -270,10 +276,11 @@ ODD_TABLES = {
         *((0, 1), (0, 1), (1, 0), (1, 2), (2, 0), (0, 3), (3, 2), (2, 4), (4, 5), (7, 6), (6, 7)),
         *((8, 8), (8, None), (8, 404), (404, 8), (9, 5)),
     ],
+    "erasure_requests": [(1, 2, at()), (1, 2, at()), (2, None, at()), (3, 404, at()), (4, 2, at(days=9))],
     "saved_queries": list(enumerate(QUERIES)),
     "edge_requests": _requests(),
     "origin_log": [(i, "origin-1", *line) for i, line in enumerate(_LOG)] + [(0, "origin-1", *_LOG[0])],
-    "beacons": [(i, at(days=i % 3), 1, i or None, text) for i, text in enumerate(PAYLOADS)] * 2,
+    "beacons": ([(i, at(days=i % 3), 1, i or None, text) for i, text in enumerate(PAYLOADS)] + _SIGNUPS) * 2,
     "searches": _searches(),
     "revenue_lines": [(i, f"file-{i // 6}", at(-(i // 5)), line) for i, line in enumerate(CSV_LINES)],
     "crawl_fetches": _fetches(),

@@ -41,3 +41,8 @@ def write_tables(folder: Path, **tables: list[tuple | dict]) -> str:
         table.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
+
+
+def rows_on_disk(folder: Path | str) -> int:
+    """The rows of all Parquet files under a folder, whether a table still uses them or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))

@@ -9,6 +9,8 @@ import pytest
 from sitemill.catalog import JOBS, defining_sql
 from sitemill.graph.importance import hub_and_authority_scores, page_rank
 from sitemill.graph.links import LinkGraph
+from sitemill.graph.suggestions import suggest_links
+from sitemill.plans.workspace import Journal
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.tables import write_tables
 
@@ -56,6 +58,7 @@ def test_hubs_and_authorities_equal_ten_matrix_iterations(spark, data_dir):
         ("article_pagerank", (0.5, 0, 0), (0.5, 0, 0)),
         ("hubs_and_authorities", (0.0, 0.0), (0.0, 0.0)),
         ("link_components", (1, 1), (2, 1)),
+        ("link_strong_components", (1, 1), (2, 1)),
         ("link_communities", (1, 1), (2, 1)),
         ("link_distances", (0, None), (None, None)),
         ("link_triangles", (0, 0, 0.0), (0, 0, 0.0)),
@@ -66,7 +69,9 @@ def test_articles_without_any_link(spark, tmp_path, name, first, second):
     assert_rows(JOBS[name](spark, data), [(1, *first), (2, *second)])
 
 
-@pytest.mark.parametrize("name", ["link_components", "link_distances", "link_triangles"])
+@pytest.mark.parametrize(
+    "name", ["link_components", "link_distances", "link_strong_components", "link_triangles"]
+)
 def test_a_hub_a_long_chain_with_shortcuts_and_a_ring(spark, tmp_path, name):
     ids = random.Random(5).sample(range(-1000, 1000), 700)
     hub, fans, chain, ring = ids[0], ids[1:200], ids[200:680], ids[680:]
@@ -106,3 +111,40 @@ def test_two_bridged_cliques_are_two_communities(spark, tmp_path):
     links = [*combinations(range(6), 2), *combinations(range(6, 12), 2), (0, 6), (12, 13), (13, 12)]
     expected = [(node, node // 6 * 6, 6) for node in range(12)] + [(12, 12, 2), (13, 12, 2), (14, 14, 1)]
     assert_rows(JOBS["link_communities"](spark, write_graph(tmp_path, range(15), links)), expected)
+
+
+def test_communities_that_have_not_settled_are_an_error(spark, sample_data):
+    with pytest.raises(RuntimeError, match="not settled"):
+        JOBS["link_communities"](spark, sample_data, max_passes=2)
+
+
+def test_a_chain_two_nodes_wide_writes_each_node_once(spark, tmp_path, monkeypatch):
+    written, append = [], Journal.append
+
+    def counting(journal, rows, **metrics):
+        written.append((added := append(journal, rows, **metrics)).count())
+        return added
+
+    monkeypatch.setattr(Journal, "append", counting)
+    links = [(a, b) for a in range(62) for b in range(62) if b // 2 == a // 2 + 1]
+    distances = JOBS["link_distances"](spark, write_graph(tmp_path, range(62), links), start=0)
+    onward = [(node, node // 2, node // 2 * 2 - 2) for node in range(2, 62)]
+    assert_rows(distances, [(0, 0, None), (1, None, None), *onward])
+    assert sum(written) == 61 and len(written) <= 9
+
+
+@pytest.mark.parametrize("hub_degree", [2, 12])
+def test_the_treatment_of_hubs_changes_no_suggestion(spark, tmp_path, hub_degree):
+    chance = random.Random(8)
+    links = [(chance.randrange(150), int(150 * chance.random() ** 5)) for _ in range(300)]
+    data = write_graph(tmp_path, range(150), links)
+    suggested = suggest_links(LinkGraph.read(spark, data), hub_degree=hub_degree)
+    assert_matches_sql(suggested, defining_sql(JOBS["link_suggestions"]), data)
+
+
+def test_the_hundred_thousand_neighbours_of_a_hub_are_not_paired(spark):
+    fans = spark.range(1, 100_001).selectExpr("id AS src", "0L AS dst")
+    suggested = suggest_links(LinkGraph(spark.range(100_001).toDF("node"), fans))
+    assert tuple(suggested.selectExpr("count(*)", "max(suggested_id)", "max(score)").first()) == (
+        500_000, 6, 1e-5
+    )

@@ -3,10 +3,12 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sitemill.catalog import JOBS, defining_sql
 from sitemill.ingest.articles import ArticleTable
+from sitemill.ingest.erasure import RequestStore
 from sitemill.plans.batches import arrival_batches
 from sitemill.search.live_index import LiveIndex
 from sitemill.search.retrieval import match_phrases
@@ -15,7 +17,7 @@ from sitemill.sources.tables import read_table
 from tests import odd_tables as odd
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stopped_before_commit
-from tests.tables import at, frame, write_tables
+from tests.tables import at, frame, rows_on_disk, write_tables
 
 
 def check(spark, name, data_dir, output, **options):
@@ -26,36 +28,71 @@ def commits(output):
     return sorted(Path(output).glob("**/commits/*.json"))
 
 
-def test_batches_cover_each_row_once_and_change_their_names_with_the_feed(spark):
-    rows = [(i, at(microseconds=i)) for i in range(10)]
-    feed = frame(spark, "id int, ts timestamp_ntz", rows)
-    batches = dict(arrival_batches(feed, "id", "ts", 4))
-    assert [row for in_batch in batches.values() for row in feed.where(in_batch).collect()] == rows
-    assert not batches.keys() & dict(arrival_batches(feed.where("id != 5"), "id", "ts", 4)).keys()
+def test_batches_cover_each_row_once_and_then_only_the_spans_that_change(spark, output):
+    rows, table = [(i, at(days=i // 2)) for i in range(10)], StoredTable(spark, output)
+
+    def load(delivered):
+        feed, loaded = frame(spark, "id int, ts timestamp_ntz", delivered), []
+        for batch, chosen in arrival_batches(feed, "id", "ts", table, 4):
+            table.append(feed.where(chosen), batch)
+            loaded += feed.where(chosen).collect()
+        return loaded
+
+    assert load(rows) == rows and load(rows) == []
+    more = [(10, at(days=1)), (11, at(days=9))]
+    assert load(rows + more) == rows[2:4] + more
 
 
 @pytest.mark.parametrize(
-    "name, table, commits_before_stop, all_at_once",
+    "name, table, commits_before_stop, finely, all_at_once",
     [
-        ("article_edits_merge", "", 2, {"batches": 1}),
-        ("index_incremental_update", "/versions", 1, {"batches": 1}),
-        ("revenue_ledger_upsert", "", 3, {"batches": 1}),
-        ("request_archive_load", "", 2, {"batches": 1}),
-        ("daily_traffic_refresh", "", 2, {"runs": 1}),
+        ("article_edits_merge", "", 2, {"span_minutes": 1}, {"batches": 1}),
+        ("article_version_history", "/versions", 2, {"span_minutes": 1}, {"batches": 1}),
+        ("index_incremental_update", "/versions", 1, {"span_minutes": 1}, {"batches": 1}),
+        ("revenue_ledger_upsert", "", 3, {"span_minutes": 1}, {"batches": 1}),
+        ("request_archive_load", "", 2, {"span_minutes": 1}, {"batches": 1}),
+        ("daily_traffic_refresh", "", 2, {}, {"runs": 1, "force": True}),
     ],
 )
 def test_job_resumes_after_a_stop_and_ignores_what_it_has_loaded(
-    spark, odd_data, output, name, table, commits_before_stop, all_at_once
+    spark, odd_data, output, name, table, commits_before_stop, finely, all_at_once
 ):
     with stopped_before_commit(output + table, commits_before_stop):
-        JOBS[name](spark, odd_data, output)
-    check(spark, name, odd_data, output)
+        JOBS[name](spark, odd_data, output, **finely)
+    check(spark, name, odd_data, output, **finely)
     finished = commits(output)
-    JOBS[name](spark, odd_data, output)
+    JOBS[name](spark, odd_data, output, **finely)
     assert commits(output) == finished
     check(spark, name, odd_data, output, **all_at_once)
 
 
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("article_edits_merge", 1),
+        ("article_version_history", 3),
+        ("index_incremental_update", 2),
+        ("revenue_ledger_upsert", 1),
+        ("request_archive_load", 1),
+    ],
+)
+def test_one_more_delivery_writes_only_its_own_rows(spark, tmp_path, output, name, rows):
+    def deliver(numbers):
+        times = {i: at(i, days=i // 50) for i in numbers}
+        return write_tables(
+            tmp_path,
+            article_edits=[(i, i % 40, ts, ts, False, None, f"edit{i}") for i, ts in times.items()],
+            revenue_lines=[(i, "file", ts, f"E{i % 40},h,2025-03-01,{i},") for i, ts in times.items()],
+            edge_requests=[(i, ts, ts, 1) for i, ts in times.items()],
+        )
+
+    write_tables(tmp_path, articles=[(i, 1, None, None, f"body{i}") for i in range(60)])
+    JOBS[name](spark, deliver(range(100)), output, batches=1)
+    before = rows_on_disk(output), len(commits(output))
+    check(spark, name, deliver([100]), output)
+    assert rows_on_disk(output) - before[0] == rows and len(commits(output)) - before[1] <= 2
+
+
 def test_a_stopped_merge_leaves_the_articles_readable(spark, odd_data, output):
     with stopped_before_commit(output, after=1):
         JOBS["article_edits_merge"](spark, odd_data, output)
@@ -73,7 +110,9 @@ def test_postings_count_only_once_their_versions_are_committed(spark, odd_data,
     assert_matches_sql(index.read(), defining_sql(JOBS["inverted_index_build"]), odd_data)
     index.apply(edits, "resumed")
     assert first_files < set(index.postings.read().inputFiles())
-    for postings in (index.read(), index.purge()):
+    masked = index.read()
+    index.purge(index.postings.partitions)
+    for postings in (masked, index.postings.read().drop("segment")):
         assert_matches_sql(postings, defining_sql(JOBS["index_incremental_update"]), odd_data)
 
 
@@ -112,6 +151,9 @@ def test_the_stored_index_serves_lookups_and_phrases(spark, odd_data, output):
     assert [lengths[article] for article in range(5)] == [0, 0, 0, 1, 12]
     phrases = match_phrases(read_table(spark, odd_data, "saved_queries"), postings)
     assert_matches_sql(phrases, defining_sql(JOBS["phrase_search"]), odd_data)
+    only_queries = write_tables(Path(output, "queries"), saved_queries=odd.ODD_TABLES["saved_queries"])
+    for job in (JOBS["ranked_search"], JOBS["phrase_search"]):
+        assert_matches_sql(job(spark, only_queries, index=output), defining_sql(job), odd_data)
 
 
 def test_broken_log_lines_are_quarantined_as_they_came(spark, odd_data, output):
@@ -128,3 +170,41 @@ def test_revenue_lines_are_counted_per_file(spark, odd_data, output):
     assert_rows(StoredTable(spark, f"{output}/file_counts").read(), counts)
     quarantine = StoredTable(spark, f"{output}/quarantine").read()
     assert_rows(quarantine.where("line_id = 13"), [(13, "file-2", "shape", " ")])
+
+
+def test_a_failed_count_check_commits_nothing(spark, tmp_path, output):
+    data = write_tables(
+        tmp_path, origin_log=[(1, "origin-1", at(), line) for line in ("one id", "two lines")]
+    )
+    with pytest.raises(ValueError, match="1 distinct records"):
+        JOBS["origin_log_ingest"](spark, data, output)
+    assert commits(output) == []
+
+
+def files_with_visitor(output, visitor):
+    tables = {file: pq.ParquetFile(file).read().to_pydict() for file in Path(output).rglob("*.parquet")}
+    return [file for file, columns in tables.items() if visitor in columns.get("visitor_id", [])]
+
+
+@pytest.mark.parametrize("stopped_at", ["site_totals", "archive"])
+def test_a_stopped_erasure_is_finished_and_leaves_no_trace_and_other_days_alone(
+    spark, odd_data, output, stopped_at
+):
+    store, visitors = RequestStore(spark, output), read_table(spark, odd_data, "erasure_requests")
+    store.load(read_table(spark, odd_data, "edge_requests"))
+    before = set(store.archive.read().inputFiles())
+    with stopped_before_commit(f"{output}/{stopped_at}"):
+        store.erase(visitors)
+    assert store.erase(visitors) == files_with_visitor(output, 2) == []
+    rewritten = before - set(store.archive.read().inputFiles())
+    assert {Path(file).parent.name[-10:] for file in rewritten} == {"2025-03-09", "2025-03-10"}
+    finished = commits(output)
+    check(spark, "visitor_erasure", odd_data, output)
+    assert commits(output) == finished
+
+
+def test_an_erasure_names_but_spares_the_old_versions_of_another_run(spark, odd_data, output):
+    RequestStore(spark, output).load(read_table(spark, odd_data, "edge_requests"))
+    to_delete = RequestStore(spark, output).erase(read_table(spark, odd_data, "erasure_requests"))
+    holders = {str(file.parent) for file in files_with_visitor(output, 2)}
+    assert holders and holders <= set(to_delete)

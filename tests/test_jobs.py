@@ -1,12 +1,11 @@
 """Checks that apply to every job."""
 
-import re
-
 import pytest
 
 from sitemill.catalog import JOBS, defining_sql
 from sitemill.operators.ordered import SLICE_ROWS_SETTING
 from tests.comparison import assert_matches_sql
+from tests.plans import UNSCALABLE_STEPS, executed_plans
 
 STATED_IN_SQL = [name for name, job in JOBS.items() if defining_sql(job)]
 ALONG_AN_ORDER = [
@@ -17,14 +16,13 @@ ALONG_AN_ORDER = [
     "site_peak_concurrency",
     "user_value_deltas",
 ]
-UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_equals_its_sql_on_sample_data(spark, sample_data, name):
-    result = JOBS[name](spark, sample_data)
-    assert not re.search(UNSCALABLE_STEPS, result._jdf.queryExecution().executedPlan().toString())
-    assert_matches_sql(result, defining_sql(JOBS[name]), sample_data)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(JOBS[name](spark, sample_data), defining_sql(JOBS[name]), sample_data)
+    assert plans and not any(map(UNSCALABLE_STEPS.search, plans))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -32,11 +30,15 @@ def test_job_equals_its_sql_on_odd_rows(spark, odd_data, name):
     assert_matches_sql(JOBS[name](spark, odd_data), defining_sql(JOBS[name]), odd_data)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "sales_quality_audit"])
 def test_job_gives_no_rows_for_empty_tables(spark, empty_data, name):
     assert JOBS[name](spark, empty_data).collect() == []
 
 
+def test_the_audit_reports_every_rule_for_empty_tables(spark, empty_data):
+    assert [row[1:] for row in JOBS["sales_quality_audit"](spark, empty_data).collect()] == [(0, 0)] * 10
+
+
 @pytest.mark.parametrize("name", ALONG_AN_ORDER)
 def test_job_gives_the_same_rows_when_its_keys_are_sliced(spark, configure, odd_data, name):
     configure({SLICE_ROWS_SETTING: "2"})

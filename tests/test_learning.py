@@ -1,5 +1,6 @@
 """Models are evaluated on held-out data, and must cope with inputs too small or odd to learn from."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,8 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from sitemill.catalog import JOBS
-from sitemill.learning.models import load_model
-from sitemill.learning.topics import predict_topics
+from sitemill.learning.topics import predict_topics, with_terms
 from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
 from tests.comparison import assert_rows, run_sql
@@ -46,7 +46,7 @@ def test_topics_are_predicted_for_held_out_articles(spark, large_data, output):
     assert count >= 500 and accuracy >= 0.75
     assert_rows(stored(spark, output, "accuracy"), [(count, accuracy)])
     assert_rows(stored(spark, output, "confusion"), test.groupBy("topic", "predicted_topic").count())
-    again = predict_topics(load_model(spark, f"{output}/model"), articles)
+    again = predict_topics(stored(spark, output, "model"), with_terms(articles))
     assert_rows(again.select("article_id", "predicted_topic", "confidence"), predicted.drop("data_split"))
 
 
@@ -184,3 +184,59 @@ def test_themes_follow_the_editors_topics(spark, large_data, output):
 def test_every_article_with_a_word_is_a_whole_mixture_of_themes(spark, odd_data):
     totals = JOBS["article_topic_model"](spark, odd_data).groupBy("article_id").sum("share")
     assert_rows(totals, [(article, 1.0) for article in range(3, 11)])
+
+
+@pytest.fixture(scope="module", params=["common markers", "markers behind 2,100 commoner words"])
+def marked_data(request, tmp_path_factory):
+    """Made-up articles on eight equal topics, each told apart by one word among noise."""
+    chance, articles = random.Random(9), []
+    boilerplate = [f"every{i}" for i in range(0 if request.param == "common markers" else 2_100)]
+    for number in range(400):
+        body = [f"marker{number % 8}", *(f"noise{chance.randrange(4_000)}" for _ in range(3)), *boilerplate]
+        articles.append({"article_id": number, "topic": f"topic {number % 8}", "body": " ".join(body)})
+    return write_tables(tmp_path_factory.mktemp("marked"), articles=articles)
+
+
+def test_one_marker_word_is_enough_to_classify(spark, marked_data, output):
+    JOBS["article_topic_classifier"](spark, marked_data, output)
+    assert stored(spark, output, "accuracy").first()["accuracy"] >= 0.95
+
+
+def test_one_marker_word_is_enough_to_cluster(spark, marked_data):
+    clusters = JOBS["article_clusters"](spark, marked_data).select("article_id", "cluster_no")
+    assert purity_gain(clusters.collect(), marked_data) >= 0.5
+
+
+def test_one_marker_word_is_enough_to_make_a_theme(spark, marked_data):
+    mixtures = JOBS["article_topic_model"](spark, marked_data)
+    leading = mixtures.groupBy("article_id").agg(F.max_by("theme_no", "share"))
+    assert purity_gain(leading.collect(), marked_data) >= 0.4
+
+
+def test_the_forecast_beats_the_week_before_and_the_mean(spark, large_data, output):
+    forecasts = JOBS["site_traffic_forecast"](spark, large_data, output)
+    hours = """WITH hourly AS (
+            SELECT site_id, date_trunc('hour', ts) AS hour, count(DISTINCT request_id) AS n
+            FROM edge_requests GROUP BY ALL
+        ), week AS (SELECT (SELECT max(hour)::DATE - 6 FROM hourly) + to_hours(range) AS hour FROM range(168))
+        SELECT site_id, hour, coalesce(n, 0), coalesce(earlier, 0)
+        FROM (SELECT DISTINCT site_id FROM hourly WHERE hour < (SELECT min(hour) FROM week)) CROSS JOIN week
+        LEFT JOIN hourly USING (site_id, hour)
+        LEFT JOIN (SELECT site_id, hour + to_days(7) AS hour, n AS earlier FROM hourly)
+            USING (site_id, hour)"""
+    assert_rows(forecasts.where("forecast >= 0").drop("forecast"), run_sql(hours, large_data)[1])
+    errors = stored(spark, output, "errors").first()
+    assert errors.forecast == pytest.approx(
+        sum((row.forecast - row.requests) ** 2 for row in forecasts.collect())
+    )
+    assert errors.forecast <= 0.7 * errors.week_before and errors.forecast < errors.site_mean, errors
+
+
+def test_the_forecast_ignores_the_requests_of_its_own_week(spark, tmp_path):
+    def forecast(rows):
+        data = write_tables(tmp_path, edge_requests=[(number, ts, ts, site) for number, ts, site in rows])
+        return JOBS["site_traffic_forecast"](spark, data).drop("requests").collect()
+
+    before = forecast([(day, at(days=day), 1) for day in range(10)])
+    assert len(before) == 168
+    assert_rows(forecast([(100 + i, at(i, days=5), 1 + i % 2) for i in range(50)]), before)

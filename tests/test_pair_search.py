@@ -1,4 +1,4 @@
-"""The two jobs that look for pairs must find exactly what a comparison of everything finds."""
+"""The two jobs that look for pairs are held against a comparison of everything."""
 
 import math
 import random
@@ -10,6 +10,7 @@ import regex
 
 from sitemill.catalog import JOBS, defining_sql
 from sitemill.sales.baskets import count_part_pairs
+from sitemill.search import related
 from sitemill.search.related import find_related
 from sitemill.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
@@ -58,13 +59,34 @@ def test_related_articles_are_the_most_similar_ones(spark, request, data):
     data_dir = request.getfixturevalue(data)
     found = defaultdict(dict)
     articles = read_table(spark, data_dir, "articles")
-    for article, related, similarity in find_related(articles, tile_size=5).collect():
-        assert related not in found[article]
-        found[article][related] = similarity
+    for article, other, similarity in find_related(articles, tile_size=5, exhaustive=True).collect():
+        assert other not in found[article]
+        found[article][other] = similarity
     for article, others in cosines(data_dir).items():
         best = sorted(value for value in others.values() if value >= 0.5)[-5:]
         assert sorted(found[article].values()) == pytest.approx(best)
-        assert found[article] == pytest.approx({related: others[related] for related in found[article]})
+        assert found[article] == pytest.approx({other: others[other] for other in found[article]})
+
+
+def test_heavy_words_find_nine_in_ten_pairs_with_candidates_that_follow_the_table(
+    spark, sample_data, large_data, monkeypatch
+):
+    candidates, heavy_pairs = [], related._heavy_pairs
+
+    def counting(*arguments):
+        candidates.append((pairs := heavy_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(related, "_heavy_pairs", counting)
+    for data in (sample_data, large_data):
+        results = (
+            JOBS["related_articles"](spark, data, exhaustive=exhaustive) for exhaustive in (False, True)
+        )
+        found, ideal = ({row[:2]: row.similarity for row in result.collect()} for result in results)
+        shared = found.keys() & ideal.keys()
+        assert len(shared) >= 0.9 * len(ideal)
+        assert [found[pair] for pair in shared] == pytest.approx([ideal[pair] for pair in shared])
+    assert candidates[1] <= 15 * candidates[0]
 
 
 def test_fifty_thousand_reprints_are_not_paired(spark):

@@ -12,12 +12,12 @@ from sitemill.crawl.links import index_anchor_text, page_links
 from sitemill.functions.html import visible_text
 from sitemill.functions.text import phrase, words
 from sitemill.functions.web import ipv4_number
-from sitemill.ingest.beacons import parse_beacons
+from sitemill.ingest.beacons import parse_beacons, take_field_census
 from sitemill.ingest.origin_log import parse_origin_lines
 from sitemill.ingest.revenue import parse_revenue_lines
 from tests import odd_tables as odd
 from tests.comparison import assert_rows
-from tests.tables import frame
+from tests.tables import at, frame
 
 
 def evaluate(spark, function, values):
@@ -121,3 +121,51 @@ def test_malformed_pages_take_linear_time(spark, piece):
     index_anchor_text(pages).count()
     pages.select(visible_text("html")).collect()
     assert time.monotonic() - started < 30
+
+
+@pytest.mark.parametrize(
+    "page, paths",
+    [
+        ('<a title="<!--" href="/1">x</a> <a href="/2">x</a>', ["/1", "/2"]),
+        ('<img alt="<script>"> <a href="/1">x</a>', ["/1"]),
+        ("""<img alt="<a href='/fake'>"> x</a>""", []),
+        ("""<a class="c"href="/1">x</a> <a/href='/2'>x</a>""", ["/1", "/2"]),
+        ('<a href="/1" title="</a>"><img alt="y > z </a>">x</a>', ["/1"]),
+    ],
+)
+def test_nothing_inside_a_tag_is_markup_and_credentials_stay_out_of_targets(spark, page, paths):
+    # The user and password are made up for the test.
+    pages = frame(spark, "url string, html string", [("http://u:pw@h.example:81/p@q", page)])
+    targets = [f"http://h.example:81{path}" for path in paths]
+    assert_rows(page_links(pages).select("target_url"), [(target,) for target in targets])
+    assert_rows(index_anchor_text(pages), [(target, "x", 1, 1) for target in targets])
+
+
+def test_link_text_keeps_what_a_style_holds_and_is_shared_by_unclosed_links(spark):
+    page = '<a href="/s"><style>red</style>two</a>'
+    page += '<a href="/a">p q <a name=n>r <a href="/b"><a href="/a">q</a>'
+    index = index_anchor_text(frame(spark, "url string, html string", [("http://h", page)]))
+    expected = [("s", "red", 1), ("s", "two", 1), ("a", "p", 1), ("a", "q", 2), ("a", "r", 1), ("b", "q", 1)]
+    assert_rows(index, [(f"http://h/{path}", word, links, 1) for path, word, links in expected])
+
+
+def test_many_unclosed_links_before_one_end_take_linear_time(spark):
+    page = "".join(f'<a href="/{i % 50_000}">' for i in range(200_000)) + "word</a>"
+    started = time.monotonic()
+    index = index_anchor_text(frame(spark, "url string, html string", [("http://h", page)]))
+    assert_rows(index.groupBy("word", "link_count").count(), [("word", 4, 50_000)])
+    assert time.monotonic() - started < 30
+
+
+def test_json_beyond_the_usual_limits_of_parsers_is_judged_by_its_syntax(spark):
+    name, deep = "n" * 60_000, '[{"a":' * 1_100 + "0" + "}]" * 1_100
+    members = [
+        f'"big":{"9" * 1_200}', f'"{name}" : true', f'"deep":{deep}', f'"bad":{deep.replace("0", "01")}'
+    ]
+    rest = f'"timing":{{"x":{"1" * 1_200},"load_ms":7}},"tags":["t"]'
+    rows = [(i, at(), f'{{"kind":"v",{member},{rest}}}') for i, member in enumerate(members)]
+    beacons = frame(spark, "beacon_id bigint, received_at timestamp_ntz, payload string", rows)
+    parsed = parse_beacons(beacons).select("beacon_id", "is_valid", "kind", "load_ms", "tags")
+    assert_rows(parsed, [*((i, True, "v", 7, ["t"]) for i in range(3)), (3, False, None, None, None)])
+    rare = take_field_census(beacons).where("beacon_count < 3").select("member_name", "json_type")
+    assert_rows(rare, [("big", "number"), (name, "boolean"), ("deep", "array")])

@@ -9,11 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sitemill.catalog import JOBS
-from sitemill.operators.joins import with_group_totals
+from sitemill.operators.joins import salted_lookup, with_group_totals
 from sitemill.operators.ordered import SLICE_ROWS_SETTING, along_order
 from sitemill.operators.terms import tf_idf
 from sitemill.plans import sizing
-from sitemill.plans.workspace import Checkpoint, shared_folder
+from sitemill.plans.workspace import Checkpoint, materialize, shared_folder, working_tables
 from sitemill.sales.orders import flatten_orders
 from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_table
@@ -52,6 +52,17 @@ def test_group_totals_split_the_hot_key(skewed):
     assert "skew=true" in final_plan(with_group_totals(skewed, ["k"], rows=F.count("*")))
 
 
+def test_a_salted_lookup_splits_a_hub_without_adaptive_execution(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    joined = salted_lookup(skewed, spark.range(5000).selectExpr("int(id) AS k", "1 AS number"), ["k"], ["v"])
+    assert joined.count() == 300_000 and rows_of_busiest_task(joined) < 40_000
+
+
+def test_few_buckets_are_written_by_many_tasks_without_adaptive_execution(spark, skewed, configure, output):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert len(StoredTable(spark, output, Layout.keyed("v", 2)).overwrite(skewed).read().inputFiles()) > 16
+
+
 @pytest.mark.parametrize("largest_broadcast", [2**20, 0])
 def test_the_window_over_a_hot_key_is_shared_among_tasks(skewed, configure, monkeypatch, largest_broadcast):
     configure({SLICE_ROWS_SETTING: "1000"})
@@ -115,6 +126,14 @@ def test_checkpoints_lie_in_the_shared_folder_and_replace_each_other(spark):
     assert state.metrics == {"total": 3} and not first_file.exists()
 
 
+def test_only_the_working_tables_that_a_result_reads_outlast_their_block(spark):
+    with working_tables() as keep:
+        tables = [materialize(spark.range(3)) for _ in range(3)]
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+        result = keep(tables[0].where(F.col("id") == tables[1].agg(F.max("id")).scalar()))
+    assert [file.exists() for file in files] == [True, True, False] and result.collect() == [(2,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

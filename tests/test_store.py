@@ -1,13 +1,18 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sitemill.sources import store
+from sitemill.sources.commits import CommitLog
+from sitemill.sources.files import Location
+from sitemill.sources.logs import append_new
 from sitemill.sources.store import Layout, StoredTable
 from tests.comparison import assert_rows
 from tests.faults import stopped_before_commit
-from tests.tables import frame
+from tests.tables import at, frame, rows_on_disk
 
 BY_PART = Layout(partition_by="part")
 
@@ -55,13 +60,57 @@ def test_reading_a_missing_table_fails(spark, output):
         StoredTable(spark, output).read()
 
 
-def test_append_new_adds_each_key_once_and_remembers_what_a_batch_added(spark, output, rows):
-    table = StoredTable(spark, output, BY_PART)
-    table.append_new(rows((1, 1, 1), (1, 1, 1)), "k", "first")
+def test_append_new_adds_each_key_once_and_remembers_what_a_batch_added(spark, output):
+    def offer(ids, batch):
+        log = StoredTable(spark, output, Layout(partition_by="day"))
+        append_new(
+            log, frame(spark, "k int, ts timestamp_ntz", [(k, at(k * 50)) for k in ids]), "k", "ts", batch
+        )
+        return log.added_by(batch).select("k")
+
+    offer([1, 1], 0)
     for _ in range(2):
-        added = StoredTable(spark, output).append_new(rows((1, 1, 1), (1, 2, 2)), "k", "next")
-        assert_rows(added, [(1, 2, 2)])
-    assert_rows(StoredTable(spark, output).read(), [(1, 1, 1), (1, 2, 2)])
+        assert_rows(offer([1, 2], 1), [(2,)])
+    assert_rows(StoredTable(spark, output).read().select("k"), [(1,), (2,)])
+
+
+def test_a_batch_that_is_offered_again_after_thousands_of_others_adds_nothing(spark, output, rows):
+    table = StoredTable(spark, output).append(rows((1, 1, 1)), 0).append(rows((2, 2, 2)), "named")
+    table.append(rows(), 5_000).append(rows(), {f"span {i}": "digest" for i in range(5_000)})
+    for batch in (0, "named", {"span 0": "digest"}):
+        StoredTable(spark, output).append(rows((9, 9, 9)), batch)
+    assert_rows(StoredTable(spark, output).read(), [(1, 1, 1), (2, 2, 2)])
+    assert not table.holds({"span 0": "changed"}) and not table.holds(5_001)
+
+
+@pytest.mark.parametrize("commits", [0, 1, 2, 3, 1_023, 1_024, 1_500])
+def test_the_latest_commit_is_found_without_walking_the_others(spark, tmp_path, commits):
+    (tmp_path / "commits").mkdir()
+    for version in range(1, commits + 1):
+        (tmp_path / "commits" / f"{version:010}.json").write_text(str(version))
+    with patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as asked:
+        assert CommitLog(spark, str(tmp_path)).latest() == (commits or None)
+    assert asked.call_count < 25
+
+
+def test_a_scattered_merge_writes_only_its_own_rows(spark, output):
+    table = StoredTable(spark, output, Layout.keyed("id", 8)).overwrite(
+        spark.range(20_000).selectExpr("id", "0 AS v")
+    )
+    table.merge(spark.range(0, 20_000, 500).selectExpr("id", "1 AS v"), ["id"])
+    assert rows_on_disk(output) == 20_040
+    assert_rows(StoredTable(spark, output).read().groupBy("v").count(), [(0, 19_960), (1, 40)])
+    assert_rows(table.find(500), [(500, 1)])
+
+
+@pytest.mark.parametrize("limit, files", [("_MOST_LATER_WRITES", 2), ("_LEAST_GROWTH_BYTES", 1)])
+def test_changes_and_removals_survive_being_folded(spark, output, rows, monkeypatch, limit, files):
+    monkeypatch.setattr(store, limit, 1)
+    table = StoredTable(spark, output, BY_PART).overwrite(rows((1, 1, 1), (1, 2, 2), (1, 3, 3)))
+    table.merge(rows((1, 2, 20)), ["part", "k"], removed=rows((1, 1), (1, 2)).drop("v"))
+    table.merge(rows((1, 2, 200), (1, None, 4)), ["part", "k"])
+    assert_rows(StoredTable(spark, output).read(), [(1, 2, 200), (1, 3, 3), (1, None, 4)])
+    assert len(table.read().inputFiles()) == files
 
 
 def test_merge_applies_a_batch_once_and_leaves_other_partitions_alone(spark, output, rows):
@@ -76,7 +125,7 @@ def test_merge_applies_a_batch_once_and_leaves_other_partitions_alone(spark, out
 def test_compaction_merges_files_and_keeps_rows(spark, output, rows):
     table = StoredTable(spark, output, BY_PART)
     for k in range(3):
-        table.append_new(rows((1, k, k)), "k", f"batch {k}")
+        table.append(rows((1, k, k)), k)
     assert len(table.read().inputFiles()) == 3
     assert len(table.compact().read().inputFiles()) == 1
     assert_rows(table.read(), [(1, k, k) for k in range(3)])

@@ -15,7 +15,7 @@ from sitemill.streaming.runner import read_arrivals, run_stream
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stopped_after_batch, stopped_before_commit
 from tests.odd_tables import CODE_A, MIDNIGHT
-from tests.tables import at, frame, write_tables
+from tests.tables import at, frame, rows_on_disk, write_tables
 
 # Each job's input tables, and the table that it commits last in a micro-batch.
 STREAMS = {
@@ -45,13 +45,15 @@ def test_shuffled_arrival_and_a_stop_change_nothing(spark, sample_data, tmp_path
     with stopped_before_commit(f"{output}/{last_table}"):
         job(spark, data, output, files_per_batch=1)
     assert_matches_sql(job(spark, data, output, files_per_batch=1), defining_sql(job), data)
-    assert StoredTable(spark, f"{output}/{last_table}").batches == [f"micro-batch {i}" for i in range(3)]
+    assert list(map(StoredTable(spark, f"{output}/{last_table}").holds, range(4))) == [
+        True, True, True, False
+    ]
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_finished_batch_that_is_offered_again_changes_nothing(spark, odd_data, output, name):
     job, table = JOBS[name], f"{output}/{STREAMS[name][1]}"
-    with stopped_after_batch(table, "micro-batch 0"):
+    with stopped_after_batch(table, 0):
         job(spark, odd_data, output)
     assert_matches_sql(job(spark, odd_data, output), defining_sql(job), odd_data)
     stored = StoredTable(spark, table)
@@ -72,7 +74,7 @@ def test_a_delivery_log_is_compacted_without_forgetting_anything(spark, output,
     monkeypatch.setattr(days, "_MOST_FOLDERS_PER_DAY", 1)
     for number in (0, 1, 1, 2):
         delivered = frame(spark, "id int, ts timestamp_ntz", [(i, at()) for i in range(number + 1)])
-        fresh = days.first_deliveries(delivered, output, "id", "ts", f"batch {number}")
+        fresh = days.first_deliveries(delivered, output, "id", "ts", number)
         assert_rows(fresh.select("id"), [(number,)])
     assert len(StoredTable(spark, output).read().inputFiles()) == 2
 
@@ -124,3 +126,25 @@ def test_a_late_success_shortens_a_failure_streak(spark, tmp_path, output):
     assert_rows(job(spark, failures, output), [(url, at(4), None, None, 3)])
     success = write_tables(tmp_path, crawl_fetches=[(2, url, at(2), 304)])
     assert_rows(job(spark, success, output), [(url, at(4), None, at(2), 2)])
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_trending_queries"])
+def test_one_very_late_record_writes_only_a_few_rows(spark, tmp_path, output, name):
+    def deliver(numbers):
+        times = {i: at(i % 7, days=i % 20) for i in numbers}
+        request = {"logged_at": at(days=30), "site_id": 1}
+        return write_tables(
+            tmp_path,
+            edge_requests=[
+                {**request, "request_id": i, "ts": ts, "visitor_id": i % 400, "trace_code": f"{i:016}"}
+                for i, ts in times.items()
+            ],
+            origin_log=[(i, "origin-1", ts, f" trace={i - 140:016}") for i, ts in times.items()],
+            crawl_fetches=[(i, f"http://x.example/{i % 400}", ts, 200) for i, ts in times.items()],
+            documents=[(i, f"all word{i}", "en") for i in numbers],
+        )
+
+    JOBS[name](spark, deliver(range(800)), output)
+    before, data = rows_on_disk(output), deliver([800])
+    assert_matches_sql(JOBS[name](spark, data, output), defining_sql(JOBS[name]), data)
+    assert 0 < rows_on_disk(output) - before <= 4
