@@ -44,7 +44,8 @@ KINDS = (
     # A long token that mixes digits with letters of both cases.
     Kind(
         "opaque",
-        f"(?<!{_TOKEN})(?={_TOKEN}{{24}})(?={_TOKEN}*?[0-9])(?={_TOKEN}*?[A-Z])(?={_TOKEN}*?[a-z])({_TOKEN}++)",
+        f"(?<!{_TOKEN})(?={_TOKEN}{{24}})"
+        f"(?={_TOKEN}*?[0-9])(?={_TOKEN}*?[A-Z])(?={_TOKEN}*?[a-z])({_TOKEN}++)",
         24,
     ),
 )
@@ -87,7 +88,9 @@ def find_secrets(
     return (
         salted_lookup(candidates, spread, ["secret_sha256"], ["key", "start"])
         .withColumn("status", status)
-        .where(F.col("kind").isin([kind.name for kind in kinds if kind.certain]) | (F.col("status") == "live"))
+        .where(
+            F.col("kind").isin([kind.name for kind in kinds if kind.certain]) | (F.col("status") == "live")
+        )
         .select("key.doc_id", "kind", "start", "end", "secret_sha256", "n_repositories", "n_owners", "status")
     )
 
@@ -105,7 +108,9 @@ def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         .distinct()
         .withColumn("end", F.sum("step").over(so_far))
         .where("length >= shortest")
-        .selectExpr("key", "repository", "kind", "end - length AS start", "end", "secret_sha256", "looks_live")
+        .selectExpr(
+            "key", "repository", "kind", "end - length AS start", "end", "secret_sha256", "looks_live"
+        )
     )
 
 

@@ -82,7 +82,9 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array,
     def block() -> tuple[pa.Array, Words]:
         return pa.array(ids, pa.string()), Words.between_punctuation(pa.array(texts, pa.binary()))
 
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), whole_text().cast("binary"))
+    items = benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")), whole_text().cast("binary")
+    )
     ids, texts, size = [], [], 0
     for item_id, text in items.toLocalIterator():
         if ids and size + len(item_id) + len(text) >= block_bytes:

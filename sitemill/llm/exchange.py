@@ -34,7 +34,9 @@ def settle(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
         has_moved = False
         for word in range(1, len(bigrams) - 1):
             home, repeats = classes[word], bigrams[word, word]
-            before, after = (np.bincount(classes, side, n_classes) for side in (bigrams[:, word], bigrams[word]))
+            before, after = (
+                np.bincount(classes, side, n_classes) for side in (bigrams[:, word], bigrams[word])
+            )
             before[home] -= repeats
             after[home] -= repeats
             count(home, -1)

@@ -28,7 +28,9 @@ class LabelModel:
     parents: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, says_toxic: np.ndarray) -> "LabelModel":
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, says_toxic: np.ndarray
+    ) -> "LabelModel":
         """Fit to rows of `votes` that each occur `counts` times. `labels` are 0, 1, or NaN where unseen."""
         is_unseen = np.isnan(labels)
         counts = counts * np.where(is_unseen, 1, _WEIGHT_IF_LABELLED)
@@ -36,7 +38,9 @@ class LabelModel:
         outcomes = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * len(says_toxic)).astype(float)
         shape, best = (len(says_toxic), 2) * 2, -np.inf
         while True:
-            tables = [((outcomes.T * counts * share) @ outcomes).reshape(shape) for share in (1 - toxic, toxic)]
+            tables = [
+                ((outcomes.T * counts * share) @ outcomes).reshape(shape) for share in (1 - toxic, toxic)
+            ]
             joint = np.stack(tables).transpose(0, 1, 3, 2, 4) + _PRIOR_VOTES
             model = cls(says_toxic, joint, _dependency_tree(joint))
             if_clean, if_toxic = model._log_likelihoods(votes)
@@ -71,7 +75,8 @@ class LabelModel:
         tables[:, is_root] = tables[:, is_root].sum(axis=3, keepdims=True)
         conditional = np.log(tables / tables.sum(axis=2, keepdims=True))
         sizes = self.joint[:, 0, 0].sum(axis=(1, 2))
-        return np.log(sizes / sizes.sum())[:, None] + conditional[:, voters, own, own[:, self.parents]].sum(axis=2)
+        given_label = conditional[:, voters, own, own[:, self.parents]].sum(axis=2)
+        return np.log(sizes / sizes.sum())[:, None] + given_label
 
 
 def _if_independent(joint: np.ndarray) -> np.ndarray:

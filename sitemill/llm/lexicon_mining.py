@@ -30,7 +30,8 @@ def revise_lexicons(lexicons: Lexicons, texts: DataFrame, labels: DataFrame, max
     """
     listed = [term for terms in lexicons.values() for term in terms]
     with working_tables():
-        speakers, state = materialize(_one_per_family(texts.join(F.broadcast(labels), "doc_id"))), Checkpoint()
+        speakers = materialize(_one_per_family(texts.join(F.broadcast(labels), "doc_id")))
+        state = Checkpoint()
         words = _documents_per_word(texts.join(F.broadcast(speakers), "doc_id"))
         words = state.save(words, base_rate=F.try_divide(F.sum("toxic"), F.sum("seen")))
         base_rate = state.metrics["base_rate"]
@@ -54,7 +55,9 @@ def _rated_terms(words: DataFrame, base_rate: float) -> DataFrame:
     terms = words.withColumn("term", F.explode(F.array(word, *stems))).dropna().groupBy("term")
     terms = terms.agg(F.sum(toxic).alias("toxic"), F.sum(seen).alias("seen")).where(seen >= _FEWEST_SIGHTINGS)
     rate = toxic / seen
-    evidence = toxic * F.log(rate / base_rate) + F.zeroifnull((seen - toxic) * F.log((1 - rate) / (1 - base_rate)))
+    evidence = toxic * F.log(rate / base_rate) + F.zeroifnull(
+        (seen - toxic) * F.log((1 - rate) / (1 - base_rate))
+    )
     return terms.select("term", rate.alias("rate"), evidence.alias("evidence"))
 
 
@@ -67,14 +70,15 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
         one_back = np.roll(hashes, 1)
         two_back = np.roll(hashes, 2) * (one_back != 0)
         for name, factor in _FAMILY_FACTORS.items():
-            triples = ((two_back * np.uint64(factor) + one_back) * np.uint64(factor) + hashes) * np.uint64(factor)
+            triples = ((two_back * factor + one_back) * factor + hashes) * factor
             families[name] = np.minimum.reduceat(triples.view(np.int64), offsets_of(words.sizes + 1)[:-1])
         yield {"doc_id": piece["doc_id"], "toxic": piece["toxic"], **families}
 
     families = ", ".join(f"{name} bigint" for name in _FAMILY_FACTORS)
     signed = map_pieces(labelled, sign, f"{column_definition(labelled, 'doc_id')}, toxic int, {families}")
     for family in _FAMILY_FACTORS:
-        signed = signed.groupBy(family, "toxic").agg(F.min(F.struct(*signed.columns)).alias("row")).select("row.*")
+        first = F.min(F.struct(*signed.columns)).alias("row")
+        signed = signed.groupBy(family, "toxic").agg(first).select("row.*")
     return signed.select("doc_id", "toxic").distinct()
 
 

@@ -63,7 +63,9 @@ class LineIndex:
         for run in self._runs():
             counts = counts.join(self._common(run).hint("merge"), "line_hash", "left_anti")
             counts = counts.join(run.hint("merge"), "line_hash", "left")
-            counts = counts.select("line_hash", "added", F.greatest("earlier", "n_documents").alias("earlier"))
+            counts = counts.select(
+                "line_hash", "added", F.greatest("earlier", "n_documents").alias("earlier")
+            )
         run = self._write(counts.selectExpr("line_hash", "earlier + added AS n_documents"))
         state = {**self._state, "batch": batch, "levels": self._compacted(run)}
         self._log.append(state)
@@ -77,8 +79,12 @@ class LineIndex:
         if runs := self._runs():
             common = reduce(DataFrame.union, map(self._common, runs))
             lines = salted_lookup(lines, common, ["line_hash"], ["key", "line_no"], "left_anti")
-        kept = lines.groupBy("key").agg(F.sort_array(F.array_distinct(F.collect_list("line_no"))).alias("kept"))
-        rows = keyed_rows(documents).join(kept, "key", "left").withColumn("kept", F.coalesce("kept", F.array()))
+        kept = lines.groupBy("key").agg(
+            F.sort_array(F.array_distinct(F.collect_list("line_no"))).alias("kept")
+        )
+        rows = keyed_rows(documents).join(kept, "key", "left").withColumn(
+            "kept", F.coalesce("kept", F.array())
+        )
         rows = with_computed(rows, "lines", F.split(F.coalesce("document.text", F.lit("")), "\n"))
         return rows.select(
             "document",

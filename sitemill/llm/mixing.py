@@ -84,7 +84,8 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row as often as its `plan_mix` says, with a `copy_no` from 1 in place of any such column."""
     taken = keyed_rows(documents, "source").join(plan.select("key", "copies").where("copies > 0"), "key")
     copies = taken.select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
-    return copies.select(F.col("document").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
+    numbered = F.col("document").withField("copy_no", F.col("copy_no"))
+    return copies.select(numbered.alias("row")).select("row.*")
 
 
 def _with_targets(sources: DataFrame, words: float, max_copies: int) -> DataFrame:

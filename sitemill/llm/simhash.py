@@ -80,7 +80,9 @@ def _finer(radius: int, mask: int) -> np.ndarray:
 def _pairs_in_buckets(members: DataFrame, radius: int) -> DataFrame:
     buckets = members.groupBy("bucket", "mask").agg(F.collect_list("fingerprint").alias("members"))
     close = f"filter(members, dst -> src < dst AND bit_count(src ^ dst) <= {radius})"
-    return buckets.selectExpr("explode(members) AS src", "members").selectExpr("src", f"explode({close}) AS dst")
+    return buckets.selectExpr("explode(members) AS src", "members").selectExpr(
+        "src", f"explode({close}) AS dst"
+    )
 
 
 @releases_working_tables
@@ -104,7 +106,9 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, radiu
     texts = documents.select(document_key(), whole_text().cast("binary").alias("text"))
     prints = materialize(map_pieces(texts, compute, f"{column_definition(texts, 'key')}, fingerprint bigint"))
     rank = F.struct(F.col("key.doc_id").isNull().alias("is_nameless"), "key")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n")))
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+    )
     graph = LinkGraph(distinct.selectExpr("fingerprint AS node"), close_pairs(distinct, radius))
     labelled = materialize(distinct.join(component_labels(graph).toDF("fingerprint", "label"), "fingerprint"))
     groups = labelled.groupBy("label").agg(F.min("first").alias("first"), F.sum("n").alias("component_size"))
@@ -120,7 +124,7 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, radiu
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`, with all its columns, even if it is repeated."""
+    """Exactly one whole row of each of the `near_duplicate_groups`, even if that row is repeated."""
     groups = near_duplicate_groups(documents, shingle_words=shingle_words, radius=radius)
     one_row = F.min_by("document", F.xxhash64(F.col("document").cast("string")))
     rows = keyed_rows(documents).groupBy("key").agg(one_row.alias("document"))

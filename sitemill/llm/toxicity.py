@@ -68,7 +68,9 @@ class ToxicityModel:
             known = materialize(_hash_sample(known, "doc_id", max_labels, known.count()).limit(max_labels))
             voters = Voters(revise_lexicons(lexicons, texts, known, max_terms), patterns)
             if len(voters.names) > _MOST_VOTERS:
-                raise ValueError(f"there may be at most {_MOST_VOTERS} voters; merge some lexicons or patterns")
+                raise ValueError(
+                    f"there may be at most {_MOST_VOTERS} voters; merge some lexicons or patterns"
+                )
             votes, counts, seen = _count_votes(texts.join(F.broadcast(known), "doc_id", "left"), voters)
             label_model = LabelModel.fit(votes, counts, seen, voters.says_toxic)
             sample = _hash_sample(texts.select("text"), "text", training_rows, counts.sum()).distinct()
@@ -107,7 +109,9 @@ def _count_votes(texts: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarr
         yield {"votes": voters.consult(piece["text"]).votes @ bits, "toxic": piece["toxic"]}
 
     voted = map_pieces(texts.select("text", "toxic"), vote, "votes bigint, toxic int")
-    tally = voted.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    tally = voted.groupBy("votes", "toxic").count().toArrow().sort_by(
+        [("votes", "ascending"), ("toxic", "ascending")]
+    )
     votes, labels, counts = (column.to_numpy() for column in tally.columns)
     return votes[:, None] & bits > 0, counts, labels.astype(float)
 
@@ -131,7 +135,9 @@ def _fit_classifier(
         vectors = pa.StructArray.from_arrays(list(sparse_vector.values()), list(sparse_vector))
         yield {"features": vectors, "toxic": label_model.posterior(evidence.votes)}
 
-    described = materialize(map_pieces(texts, describe, StructType().add("features", VectorUDT()).add("toxic", "double")))
+    described = materialize(
+        map_pieces(texts, describe, StructType().add("features", VectorUDT()).add("toxic", "double"))
+    )
     examples = described.selectExpr("features", "stack(2, 0D, 1 - toxic, 1D, toxic) AS (label, weight)")
     examples = examples.where(F.col("weight") >= _LEAST_WEIGHT).coalesce(tasks)
     if examples.where("label = 1").isEmpty():

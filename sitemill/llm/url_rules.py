@@ -95,9 +95,12 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     sweep = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     depth = F.sum("move").over(sweep).cast("int").alias("depth")
     deepest = bounds.select(depth).agg(F.max("depth")).first()[0] or 1
-    swept = bounds.unionByName(events.where(F.col("move") == _PROBE), allowMissingColumns=True).select("*", depth)
+    swept = bounds.unionByName(events.where(F.col("move") == _PROBE), allowMissingColumns=True)
+    swept = swept.select("*", depth)
     pushed_at = [(F.col("move") == _PUSH) & (F.col("depth") == level + 1) for level in range(deepest)]
-    slots = [F.last(F.when(is_pushed, F.col("value")), ignorenulls=True).over(sweep) for is_pushed in pushed_at]
+    slots = [
+        F.last(F.when(is_pushed, F.col("value")), ignorenulls=True).over(sweep) for is_pushed in pushed_at
+    ]
     stacked = swept.withColumn("stack", F.slice(F.array(*slots), 1, F.col("depth")))
     return stacked.where((F.col("move") == _PROBE) & (F.col("depth") > 0)).select("probe", "stack")
 

@@ -22,7 +22,9 @@ LEXICONS = {
 
 # Phrases that attack the reader, as RE2 patterns.
 PATTERNS = {
-    "name calling": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|fool|clown|trash|disgrace)\b",
+    "name calling": (
+        r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|fool|clown|trash|disgrace)\b"
+    ),
     "threats": r"(?i)\b(?:i(?:'ll| will) (?:kill|hurt|beat) you|kill yourself|hope you die|go to hell)\b",
     "masked swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*#1!]t|b[*#1!]tch|a[*$]{2}hole)",
 }
@@ -84,6 +86,8 @@ class Voters:
             beginnings = pc.utf8_slice_codeunits(words.distinct, 0, length) if length else words.distinct
             listed_in |= bits[pc.index_in(beginnings, terms).fill_null(-1).to_numpy()]
         places = np.flatnonzero((listed_in > 0)[words.codes])
-        texts, bits = np.searchsorted(np.cumsum(words.sizes), places, side="right"), listed_in[words.codes[places]]
+        texts, bits = np.searchsorted(np.cumsum(words.sizes), places, side="right"), listed_in[
+            words.codes[places]
+        ]
         chosen = [texts[bits >> number & 1 == 1] for number in range(self.n_lexicons)]
         return np.column_stack([np.bincount(some, minlength=len(words.sizes)) for some in [*chosen, texts]])

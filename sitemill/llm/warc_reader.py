@@ -48,7 +48,9 @@ def read_index(packages: DataFrame) -> DataFrame:
             for line in (line for index in indexes for line in _lines(file, index)):
                 if line.strip() and not line.startswith(b"!"):
                     entry = json.loads(line.split(b" ", 2)[2])
-                    archive, offset, length = members[entry["filename"]], int(entry["offset"]), int(entry["length"])
+                    archive, offset, length = members[entry["filename"]], int(entry["offset"]), int(
+                        entry["length"]
+                    )
                     if archive.method != STORED or not 0 <= offset <= offset + length <= archive.size:
                         raise ValueError(f"{archive.name} has no stored record at byte {offset}")
                     offset += archive.offset
@@ -74,12 +76,18 @@ def read_records(entries: DataFrame) -> DataFrame:
             with _opened(package) as file:
                 for entry in ranges:
                     headers, payload = _parse(file.read_at(entry["length"], entry["offset"]))
-                    yield {"package": package, "offset": entry["offset"], "headers": headers, "payload": payload}
+                    yield {
+                        "package": package, "offset": entry["offset"], "headers": headers, "payload": payload
+                    }
 
     ranges = entries.select("package", "offset", "length")
-    ranges = ranges.repartition(shuffle_width(entries.sparkSession), "package", F.expr(f"offset DIV {_STRETCH_BYTES}"))
+    ranges = ranges.repartition(
+        shuffle_width(entries.sparkSession), "package", F.expr(f"offset DIV {_STRETCH_BYTES}")
+    )
     schema = "package string, offset bigint, headers map<string, string>, payload binary"
-    parsed = map_batches(ranges.sortWithinPartitions("package", "offset"), lambda b: in_pieces(records(b)), schema)
+    parsed = map_batches(
+        ranges.sortWithinPartitions("package", "offset"), lambda b: in_pieces(records(b)), schema
+    )
     return parsed.selectExpr(
         "package",
         "offset",
@@ -93,14 +101,16 @@ def read_records(entries: DataFrame) -> DataFrame:
 
 
 def with_originals(records: DataFrame) -> DataFrame:
-    """Add the struct `original`: the row that a revisit refers to, null if that is missing, else the row itself.
+    """Add the struct `original`: the row itself, or for a revisit the row that it refers to, if any.
 
     `records` need `record_id`, `record_type` and `refers_to`. Leave out payloads unless they are wanted.
     """
     rows = materialize(records.select("record_id", "record_type", "refers_to", F.struct("*").alias("row")))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = rows.where(~is_revisit)
-    targets = others.selectExpr("record_id AS refers_to", "row AS original").dropna().dropDuplicates(["refers_to"])
+    targets = others.selectExpr("record_id AS refers_to", "row AS original").dropna().dropDuplicates(
+        ["refers_to"]
+    )
     revisits = salted_lookup(rows.where(is_revisit), targets, ["refers_to"], ["record_id"], "left")
     resolved = revisits.select("row", "original").union(others.select("row", "row"))
     return resolved.select(F.col("row").withField("original", F.col("original")).alias("row")).select("row.*")
@@ -146,7 +156,8 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
     if record.startswith(b"\x1f\x8b"):
         record = gzip.decompress(record)
     head, _, rest = record.partition(_BLANK_LINE)
-    version, *fields = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    unfolded = head.replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ")
+    version, *fields = unfolded.decode(errors="replace").split("\r\n")
     headers = {name.lower(): value.strip() for name, _, value in (field.partition(":") for field in fields)}
     if not version.startswith("WARC/") or len(rest) < int(headers["content-length"]):
         raise ValueError("an index entry points to no whole record")

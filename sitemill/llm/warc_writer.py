@@ -26,6 +26,7 @@ from sitemill.sources.files import Location
 _ARCHIVE, _INDEX = "data.warc.gz", "index.cdxj"
 _MOST_RECORDS = 200_000
 _COMPRESSION_LEVEL = 3
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -80,8 +81,12 @@ def _record_id() -> Column:
 def _revisits(records: DataFrame) -> DataFrame:
     """The `record_id` of each revisit with its `original`. No payload is shuffled to find them."""
     records = materialize(records.drop("payload"))
-    originals = records.groupBy("digest").agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"))
-    copies = salted_lookup(records, originals, ["digest"], ["record_id"]).where("record_id != original.record_id")
+    originals = records.groupBy("digest").agg(
+        F.max(F.struct("page_id", "record_id", "url")).alias("original")
+    )
+    copies = salted_lookup(records, originals, ["digest"], ["record_id"]).where(
+        "record_id != original.record_id"
+    )
     return materialize(copies.select("record_id", "original").distinct())
 
 
@@ -107,8 +112,7 @@ def _write_package(package: str, rows: Iterator[dict], package_bytes: int, captu
 
 def _record(row: dict, date: str) -> bytes:
     payload, original = row["payload"], row["original"]
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    block += b"" if original else payload
+    block = _HTTP_HEADER % len(payload) + (b"" if original else payload)
     headers = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": row["record_id"],

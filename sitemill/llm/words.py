@@ -50,7 +50,7 @@ class Words:
         return pc.index_in(self.distinct, others).fill_null(-1).to_numpy()
 
     def terminated(self, values: np.ndarray, ends: np.ndarray | int) -> np.ndarray:
-        """The texts in one sequence: each word as its entry of `values`, and one of `ends` after each text."""
+        """All texts in a row, each word as its entry of `values` and one of `ends` after each text."""
         return np.insert(values[self.codes], np.cumsum(self.sizes), ends)
 
     def once_per_text(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
