@@ -17,8 +17,8 @@ _TOP_WORDS = 10
 @releases_working_tables
 def cluster_articles(articles: DataFrame, k: int = 8, seed: int = 0, hash_bits: int = HASH_BITS) -> DataFrame:
     """The `cluster_no` of each article that has a word, by k-means on the angles between `word_vectors`."""
-    vectors = word_vectors(articles, hash_bits)
-    if vectors is None:
+    vectors, in_use = word_vectors(articles, hash_bits)
+    if not len(in_use):
         return articles.select("article_id", F.lit(0).alias("cluster_no")).limit(0)
     model = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster_no").fit(vectors)
     return materialize(model.transform(vectors).select("article_id", "cluster_no"))

@@ -19,28 +19,30 @@ _TOP_WORDS = 10
 
 
 def discover_themes(
-    articles: DataFrame, k: int = 8, seed: int = 0, passes: int = 20, hash_bits: int = HASH_BITS
+    articles: DataFrame, k: int = 8, seed: int = 0, passes: int = 10, hash_bits: int = HASH_BITS
 ) -> tuple[DataFrame, DataFrame]:
     """The themes, each its `top_words` with their `word_weights`, and each article's `share` of each.
 
     Each of the `passes` learns from every word of every article, whatever the size of the table.
     """
-    vectors = word_vectors(articles, hash_bits)
-    if vectors is None:
+    vectors, in_use = word_vectors(articles, hash_bits)
+    if not len(in_use):
         nothing = article_words(articles).limit(0)
         no_themes = nothing.selectExpr("0 AS theme_no", "words AS top_words", "array(0D) AS word_weights")
         return no_themes, nothing.selectExpr("article_id", "0 AS theme_no", "0D AS share")
-    model = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
+    learner = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    # Under a sparser prior, articles settle on a theme before the themes have moved apart.
+    model = learner.setDocConcentration([1.0]).setOptimizeDocConcentration(False).fit(vectors)
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme_no", "share")
-    themes = _top_words(articles, model.topicsMatrix().toArray(), hash_bits)
+    themes = _top_words(articles, in_use, model.topicsMatrix().toArray(), hash_bits)
     return themes, model.transform(vectors).select("article_id", shares)
 
 
-def _top_words(articles: DataFrame, by_feature: np.ndarray, hash_bits: int) -> DataFrame:
+def _top_words(articles: DataFrame, in_use: np.ndarray, by_feature: np.ndarray, hash_bits: int) -> DataFrame:
     """Words that are hashed alike share their feature's weight by the number of texts that hold them."""
     by_feature = by_feature / by_feature.sum(axis=0)
     lists = pa.ListArray.from_arrays(np.arange(len(by_feature) + 1) * by_feature.shape[1], by_feature.ravel())
-    features = pa.table({"feature": np.arange(len(by_feature), dtype=np.int32), "weights": lists})
+    features = pa.table({"feature": in_use, "weights": lists})
     holders = article_words(articles).select(F.explode(F.array_distinct("words")).alias("word"))
     holders = materialize(with_feature(holders.groupBy("word").count(), hash_bits))
     weighed = (
@@ -61,7 +63,7 @@ def article_topic_model(
     *,
     k: int = 8,
     seed: int = 0,
-    passes: int = 20,
+    passes: int = 10,
     hash_bits: int = HASH_BITS,
 ) -> DataFrame:
     """Discover the themes of the articles as weighted word lists, and each article's mixture of them.

@@ -1,8 +1,8 @@
 """Articles as vectors of hashed words. Every word counts, and the models' size doesn't follow the table's."""
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.linalg import Vectors
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorSlicer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from sitemill.functions.text import has_word, words
 from sitemill.plans.workspace import Checkpoint
 
 HASH_BITS = 17
+# The number of occurrences that the most telling word counts as.
+_HEAVIEST = 5
 _FEWEST_TASKS = 4
 _TEXTS_PER_TASK = 100_000
 
@@ -20,11 +22,11 @@ def article_words(articles: DataFrame, *kept: str) -> DataFrame:
     return articles.where(has_word("body")).select("article_id", *kept, words("body").alias("words"))
 
 
-def word_vectors(articles: DataFrame, hash_bits: int) -> DataFrame | None:
-    """The `features` of each article that has a word, or None if there is none.
+def word_vectors(articles: DataFrame, hash_bits: int) -> tuple[DataFrame, np.ndarray]:
+    """The `features` of each article that has a word, and the hash values that they stand for.
 
-    A word weighs its inverse document frequency times the logarithm of its number of texts. A
-    word that nearly all texts hold, or only one, thus says little about a subject, but never nothing.
+    A word weighs its inverse document frequency times the squared logarithm of its number of texts.
+    A word that nearly all texts hold, or only one, thus says little about a subject, but never nothing.
 
     MLlib draws its random samples partition by partition. The vectors are arranged by article
     alone, so a model depends on the texts and the seed but not on how the input happens to be stored.
@@ -34,13 +36,18 @@ def word_vectors(articles: DataFrame, hash_bits: int) -> DataFrame | None:
         _hashing(hash_bits).transform(article_words(articles)).drop("words"), texts=F.count("*")
     )
     if not (texts := state.metrics["texts"]):
-        return None
-    holders = hashed.agg(Summarizer.sum(F.col("held"))).first()[0].toArray().clip(1)
-    weights = np.log((texts + 1) / holders) * np.log1p(holders)
-    weighing = ElementwiseProduct(scalingVec=Vectors.dense(weights / weights.max()), inputCol="held")
-    arranged = hashed.repartition(max(_FEWEST_TASKS, texts // _TEXTS_PER_TASK), "article_id")
-    arranged = arranged.sortWithinPartitions("article_id")
-    return weighing.setOutputCol("features").transform(arranged).drop("held")
+        return hashed, np.empty(0, int)
+    holders = hashed.agg(Summarizer.sum(F.col("held"))).first()[0].toArray()
+    in_use = np.flatnonzero(holders)
+    weights = np.log((texts + 1) / holders[in_use]) * np.log1p(holders[in_use]) ** 2
+    weights *= _HEAVIEST / weights.max()
+    stages = [
+        VectorSlicer(indices=in_use.tolist(), inputCol="held", outputCol="used"),
+        ElementwiseProduct(scalingVec=weights, inputCol="used", outputCol="features"),
+    ]
+    vectors = state.save(PipelineModel(stages).transform(hashed).select("article_id", "features"))
+    arranged = vectors.repartition(max(_FEWEST_TASKS, texts // _TEXTS_PER_TASK), "article_id")
+    return arranged.sortWithinPartitions("article_id"), in_use
 
 
 def with_feature(rows: DataFrame, hash_bits: int) -> DataFrame:
