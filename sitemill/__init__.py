@@ -1,3 +1,3 @@
 """Spark jobs for the logs, crawl, articles and sales of a network of web sites."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
