@@ -8,6 +8,7 @@ from tests.comparison import assert_rows
 from tests.faults import stopped_before_commit
 from tests.llm.corpus import ODD_DOCUMENTS, documents
 from tests.plans import executed_plans
+from tests.tables import rows_on_disk
 
 
 def without_common_lines(rows, min_documents):
@@ -50,4 +51,4 @@ def test_a_batch_meets_the_runs_in_merge_joins_that_read_their_buckets(spark, ou
     with executed_plans(spark) as plans:
         index.add(lines, 1)
     assert any("SortMergeJoin LeftAnti" in plan and "Bucketed: true" in plan for plan in plans)
-    assert spark.read.parquet(f"{output}/runs/{index.levels[0][1]}").count() == 0
+    assert [rows_on_disk(f"{output}/runs/{run}") for run in index.levels[0]] == [2, 0]
