@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitemill.llm.documents import whole_text
-from sitemill.llm.exchange import END_CLASS, RESERVED_CLASSES, WAITING_CLASS, best_classes, class_pairs, settle
+from sitemill.llm.exchange import (
+    END_CLASS,
+    RESERVED_CLASSES,
+    WAITING_CLASS,
+    best_classes,
+    class_pairs,
+    settle,
+)
 from sitemill.llm.pieces import (
     Columns,
     as_lists,
@@ -32,7 +39,7 @@ from sitemill.llm.pieces import (
 )
 from sitemill.llm.words import Words
 from sitemill.operators.joins import salted_lookup
-from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables, working_tables
+from sitemill.plans.workspace import materialize, releases_working_tables, working_tables
 
 _END, _RARE = 0, -1
 _TOKEN = np.dtype("<i4")
@@ -154,7 +161,9 @@ class ClassBigramModel:
                 "n_tokens": tokens.sizes,
                 "n_known": tokens.per_text((common.counts > 0)[tokens.ids]),
                 "base_score": tokens.per_text(unigrams[tokens.ids]),
-                "score": tokens.per_text(emissions[tokens.ids] + between_common[np.roll(classes, 1), classes]),
+                "score": tokens.per_text(
+                    emissions[tokens.ids] + between_common[np.roll(classes, 1), classes]
+                ),
                 "rare": tokens.rare_with_neighbours(common.classes),
             }
 
@@ -167,14 +176,18 @@ class ClassBigramModel:
         table, size = F.lit(transitions.ravel()), len(transitions)
         leaving = F.zeroifnull(table[word_class * size + F.col("after")])
         transition = table[F.col("before") * size + word_class] + leaving
-        emission = F.coalesce((count - _DISCOUNT) / F.lit(class_mass)[word_class], F.lit(1 / (distinct_words + 1)))
+        emission = F.coalesce(
+            (count - _DISCOUNT) / F.lit(class_mass)[word_class], F.lit(1 / (distinct_words + 1))
+        )
         rare = _looked_up(scored, self.vocabulary).groupBy("row")
         rare = rare.agg(
             F.count(count).alias("rare_n_known"),
             F.sum(F.log10((F.zeroifnull(count) + _UNIGRAM_PRIOR) / unigram_total)).alias("rare_base_score"),
             F.sum(transition + F.log10(emission)).alias("rare_score"),
         )
-        sums = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", "base_score", "score")}
+        sums = {
+            name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", "base_score", "score")
+        }
         scored = scored.join(rare, "row", "left").withColumns(sums)
         return scored.select(
             "doc_id",
@@ -187,14 +200,16 @@ class ClassBigramModel:
         )
 
     def _smoothed(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """The log10 probability of each class after each, each class's discounted count, and the number of words.
+        """The log10 transition probabilities, each class's discounted count, and the number of words.
 
         Transitions back off to the classes' shares. Unknown words form the waiting class, which is
         empty after training. They are as likely as the words seen once were (the Good-Turing
         estimate), and are taken to be about as many as the known ones.
         """
         class_mass, distinct_words, seen_once = np.ones(len(self.pairs)), 0, 0
-        sizes = self.vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*"), F.expr("count_if(count = 1)"))
+        sizes = self.vocabulary.groupBy("word_class").agg(
+            F.sum("count"), F.count("*"), F.expr("count_if(count = 1)")
+        )
         for word_class, tokens, words, singles in sizes.collect():
             class_mass[word_class] = tokens - _DISCOUNT * words
             distinct_words, seen_once = distinct_words + words, seen_once + singles
@@ -212,7 +227,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         words = Words.between_spaces(piece["text"])
         yield {"word": words.distinct, "count": np.bincount(words.codes)}
 
-    counted = map_pieces(texts, count, "word string, count bigint", piece_bytes=2 * _PIECE_BYTES)
+    counted = map_pieces(texts, count, "word string, count bigint", piece_bytes=_PIECE_BYTES)
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -221,8 +236,12 @@ def _common_words(counts: DataFrame, most: int) -> _CommonWords:
     band = F.floor(16 * F.log2("count"))
     short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
     histogram = sorted(short.groupBy(band).count().collect(), reverse=True)
-    fitting = [row[0] for row, words in zip(histogram, accumulate(row[1] for row in histogram)) if words <= most]
-    chosen = short.where(band.isin(fitting)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    fitting = [
+        row[0] for row, words in zip(histogram, accumulate(row[1] for row in histogram)) if words <= most
+    ]
+    chosen = short.where(band.isin(fitting)).toArrow().sort_by(
+        [("count", "descending"), ("word", "ascending")]
+    )
     words = pa.concat_arrays([pa.array([""]), *chosen["word"].cast(pa.string()).chunks])
     classes = np.concatenate([[END_CLASS], np.full(len(words), WAITING_CLASS)]).astype(_TOKEN)
     return _CommonWords(words, np.concatenate([[0], chosen["count"].to_numpy(), [0]]), classes)
@@ -259,11 +278,14 @@ def _sweep(corpus: DataFrame, common: _CommonWords, pairs: np.ndarray, with_rare
             rare = tokens.rare.dictionary_encode()
             numbers[tokens.ids == _RARE] = len(words) + rare.indices.to_numpy()
             words = pa.concat_arrays([words, rare.dictionary])
-        beside = np.stack([np.roll(classes, 1), np.roll(classes, -1) + len(pairs)])
-        cells, counts = np.unique((numbers * np.int64(width) + beside)[:, numbers != _END], return_counts=True)
+        moves = numbers != _END
+        cells = np.stack([np.roll(classes, 1)[moves], np.roll(classes, -1)[moves] + len(pairs)])
+        cells = cells.astype(np.min_scalar_type(len(words) * width))
+        cells += numbers[moves].astype(cells.dtype) * width
+        cells, counts = np.unique(cells, return_counts=True)
         entries = np.rec.fromarrays([cells % width, counts], dtype=_CONTEXT)
         numbers, sizes = np.unique(cells // width, return_counts=True)
-        ids = np.where(numbers < len(common.words), numbers, _RARE)
+        ids = np.where(numbers < len(common.words), numbers.astype(_TOKEN), _RARE)
         yield {"word": words.take(numbers), "id": ids, "contexts": pack(entries, sizes)}
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -277,7 +299,9 @@ def _sweep(corpus: DataFrame, common: _CommonWords, pairs: np.ndarray, with_rare
     return map_batches(by_word, move, "word string, id int, count bigint, word_class int")
 
 
-def _summed_contexts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _summed_contexts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
+    tuple[pa.RecordBatch, np.ndarray]
+]:
     """Add up the rows of each word as they stream by in order. The last word waits for the next part."""
     waiting = None
     for batch in batches:
@@ -313,7 +337,9 @@ def _count_pairs(corpus: DataFrame, groups: np.ndarray, size: int) -> np.ndarray
     return _as_matrix(map_batches(corpus.select("ids"), count_all, "cell bigint, count bigint"), size)
 
 
-def _count_rare_pairs(corpus: DataFrame, common: _CommonWords, vocabulary: DataFrame, size: int) -> np.ndarray:
+def _count_rare_pairs(
+    corpus: DataFrame, common: _CommonWords, vocabulary: DataFrame, size: int
+) -> np.ndarray:
     """The class pairs of the bigrams that hold a rare word."""
     classes = common.classes
 
@@ -328,7 +354,9 @@ def _count_rare_pairs(corpus: DataFrame, common: _CommonWords, vocabulary: DataF
 def _looked_up(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The rare tokens of each `row`, with `count`, `word_class` and the class `before` filled in."""
     tokens = texts.select("row", F.posexplode("rare")).select("row", "pos", "col.*")
-    tokens = salted_lookup(tokens, vocabulary, ["word"], ["row", "pos"], "left").fillna(WAITING_CLASS, "word_class")
+    tokens = salted_lookup(tokens, vocabulary, ["word"], ["row", "pos"], "left").fillna(
+        WAITING_CLASS, "word_class"
+    )
     rare_before = F.lag("word_class").over(Window.partitionBy("row").orderBy("pos"))
     return tokens.withColumn("before", F.coalesce("before", rare_before))
 

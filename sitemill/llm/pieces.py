@@ -29,6 +29,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -52,7 +53,9 @@ def map_pieces(
 def pieces_of(
     batches: Iterable[pa.RecordBatch], sized_by: str, piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    return (batch[piece] for batch in batches for piece in piece_slices(batch[sized_by], piece_bytes))
+    for batch in batches:
+        yield from (batch[piece] for piece in piece_slices(batch[sized_by], piece_bytes))
+        _release_memory()
 
 
 def piece_slices(values: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
@@ -105,3 +108,9 @@ def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and sizes that `pack` was given."""
     sizes = pc.binary_length(packed).to_numpy() // dtype.itemsize
     return np.frombuffer(pa.concat_arrays([packed]).buffers()[2], dtype, sizes.sum()), sizes
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and NumPy's allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
