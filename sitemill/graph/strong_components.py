@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph, name_groups
+from sitemill.operators.chains import follow_chains
 from sitemill.operators.joins import lookup
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
@@ -12,23 +13,53 @@ from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_
 def strong_components(graph: LinkGraph) -> DataFrame:
     """Each node's group of nodes that can all reach each other, named by its lowest id and with its size.
 
-    Nodes are renamed by their hash, which is one to one on 64-bit ids and puts them in random
-    order. Each learns the lowest node that reaches it and the lowest that it reaches. Where the two
+    Nodes are renamed by their hash, which is one to one on 64-bit ids and puts them in random order.
+    A chain is searched as a single link, and joins the component that holds both its ends, if any.
+    """
+    links = graph.links.select(F.xxhash64("src"), F.xxhash64("dst")).toDF("src", "dst")
+    chained = materialize(_chain_ends(links))
+    from_junctions = lookup(links, chained.selectExpr("name AS src"), "src", "left_anti")
+    onward = lookup(from_junctions, chained.withColumnRenamed("name", "dst"), "dst", "left")
+    junctions = _label_by_pivots(materialize(onward.selectExpr("src", "coalesce(exit, dst) AS dst")))
+
+    for end in ("entry", "exit"):
+        chained = lookup(chained, junctions.toDF(end, f"{end}_label"), end)
+    found = junctions.union(chained.where("entry_label = exit_label").select("name", "entry_label"))
+    labels = graph.nodes.withColumn("name", F.xxhash64("node")).join(found, "name", "left")
+    return name_groups(materialize(labels.selectExpr("node", "coalesce(label, name) AS label")), "component")
+
+
+def _chain_ends(links: DataFrame) -> DataFrame:
+    """Each node with one link in and one out, with the junctions at its chain's `entry` and `exit`."""
+    ends = links.selectExpr("stack(2, src, dst, NULL, dst, NULL, src) AS (name, next, previous)")
+    counted = ends.groupBy("name").agg(
+        F.expr("count(next) = 1 AND count(previous) = 1 AS is_inner"),
+        *(F.max(side).alias(side) for side in ("next", "previous")),
+    )
+    steps = counted.where("is_inner").selectExpr(
+        "stack(2, array(name, 0), array(previous, 0), array(name, 1), array(next, 1)) AS (node, successor)"
+    )
+    followed = follow_chains(steps).dropna().groupBy(F.col("node")[0].alias("name"))
+    return followed.agg(
+        F.expr("min_by(end[0], node[1]) AS entry"), F.expr("max_by(end[0], node[1]) AS exit")
+    )
+
+
+def _label_by_pivots(links: DataFrame) -> DataFrame:
+    """The `name` and `label` of at least every node on a cycle.
+
+    Each node learns the lowest node that reaches it and the lowest that it reaches. Where the two
     are the same, it lies in that node's component. Nodes that differ in either share no component,
     so the links between them go, and the search repeats on the ever smaller pieces that are left.
     """
     state, found = Checkpoint(), Journal()
-    links = graph.links.select(F.xxhash64("src"), F.xxhash64("dst")).toDF("src", "dst")
     while not state.metrics or state.metrics["links"]:
         lowest = _lowest_both_ways(links)
         found.append(lowest.where("above = below").selectExpr("node AS name", "above AS label"))
         pieces = lowest.where("above != below").select("node", F.struct("above", "below"))
         within = lookup(lookup(links, pieces.toDF("src", "a"), "src"), pieces.toDF("dst", "b"), "dst")
         links = state.save(within.where("a = b").select("src", "dst"), links=F.count("*"))
-    labels = graph.nodes.withColumn("name", F.xxhash64("node")).join(found.read(), "name", "left")
-    return name_groups(
-        materialize(labels.select("node", F.coalesce("label", "name").alias("label"))), "component"
-    )
+    return found.read()
 
 
 @releases_working_tables
@@ -36,7 +67,7 @@ def _lowest_both_ways(links: DataFrame) -> DataFrame:
     """Each linked `node` with the lowest node `above` it and `below` it, itself included.
 
     A node hears from its neighbours and from the lowest node that it knows of. That shortcut
-    lengthens with every pass, so a long path takes far fewer passes than it has links.
+    lengthens with every pass, so a long path usually takes far fewer passes than it has links.
     """
     ways = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (is_above, speaker, node)")
     ends = links.selectExpr("explode(array(src, dst)) AS node").distinct()

@@ -39,7 +39,7 @@ def word_vectors(articles: DataFrame, hash_bits: int) -> tuple[DataFrame, np.nda
         return hashed, np.empty(0, int)
     holders = hashed.agg(Summarizer.sum(F.col("held"))).first()[0].toArray()
     in_use = np.flatnonzero(holders)
-    weights = np.log((texts + 1) / holders[in_use]) * np.log1p(holders[in_use]) ** 2
+    weights = np.log((texts + 0.01) / holders[in_use]) * np.log1p(holders[in_use]) ** 2
     weights *= _HEAVIEST / weights.max()
     stages = [
         VectorSlicer(indices=in_use.tolist(), inputCol="held", outputCol="used"),

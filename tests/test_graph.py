@@ -90,12 +90,12 @@ def test_a_long_chain_in_both_directions_takes_few_passes(spark, tmp_path, caplo
     assert 0 < len(caplog.records) < 30
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_distances_in_a_sparse_tangle(spark, tmp_path, seed):
+@pytest.mark.parametrize("seed, name", [*enumerate(["link_distances"] * 2 + ["link_strong_components"])])
+def test_paths_in_a_sparse_tangle(spark, tmp_path, seed, name):
     chance = random.Random(seed)
     links = [(chance.randrange(300), chance.randrange(300)) for _ in range(400)]
     data = write_graph(tmp_path, range(300), links + [(b, a) for a, b in links[::2]])
-    assert_matches_sql(JOBS["link_distances"](spark, data), defining_sql(JOBS["link_distances"]), data)
+    assert_matches_sql(JOBS[name](spark, data), defining_sql(JOBS[name]), data)
 
 
 def test_communities_are_modular_and_named_by_their_lowest_member(spark, sample_data):
