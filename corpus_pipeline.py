@@ -30,10 +30,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten documents share. Every row stays; one that loses lines gets a new `n_chars`."""
-    stripped, document = drop_common_lines(docs, min_documents=10), F.col("document")
-    shortened = document.withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    rows = stripped.select(F.when(F.col("n_dropped") > 0, shortened).otherwise(document).alias("row"))
-    return rows.select("row.*")
+    shortened = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        shortened = shortened.withField("n_chars", F.length("text"))
+    row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("document"))
+    return drop_common_lines(docs, min_documents=10).select(F.inline(F.array(row)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
