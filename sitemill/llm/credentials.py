@@ -74,8 +74,8 @@ def find_secrets(
     and one repository of each owner. Repeated rows are reported once, matches of different kinds
     may overlap, other columns are ignored, and no rows give no rows.
     """
-    places = F.struct(F.coalesce(owner).alias("owner"), F.coalesce(repository).alias("name"))
-    texts = documents.select(document_key(), places.alias("repository"), whole_text())
+    texts = documents.select(document_key(), whole_text(), owner, repository)
+    texts = texts.toDF("key", "text", "owner", "name").withColumn("repository", F.struct("owner", "name"))
     candidates = materialize(_candidates(texts, kinds))
     per_owner = candidates.select("secret_sha256", "repository").distinct()
     per_owner = per_owner.groupBy("secret_sha256", "repository.owner").count()

@@ -29,7 +29,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -55,7 +55,7 @@ def pieces_of(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[piece] for piece in piece_slices(batch[sized_by], piece_bytes))
-        _release_memory()
+        release_memory()
 
 
 def piece_slices(values: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
@@ -110,7 +110,7 @@ def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(pa.concat_arrays([packed]).buffers()[2], dtype, sizes.sum()), sizes
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Workers outlive their tasks, and Arrow's and NumPy's allocators would each hold on to their peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from sitemill.llm.documents import whole_text
 from sitemill.llm.label_model import LabelModel
 from sitemill.llm.lexicon_mining import revise_lexicons
-from sitemill.llm.pieces import Columns, as_lists, map_pieces, piece_slices
+from sitemill.llm.pieces import Columns, as_lists, map_pieces, piece_slices, release_memory
 from sitemill.llm.voters import LEXICONS, PATTERNS, Evidence, Lexicons, Voters
 from sitemill.plans.workspace import materialize, working_tables
 
@@ -92,7 +92,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([score_piece(texts[piece]) for piece in piece_slices(texts)]))
+            scores = np.concatenate([score_piece(texts[piece]) for piece in piece_slices(texts)])
+            release_memory()
+            return pa.array(scores)
 
         return toxicity(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
