@@ -12,7 +12,7 @@ from itertools import pairwise
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.llm.buckets import Buckets
@@ -20,13 +20,14 @@ from sitemill.llm.documents import whole_text
 from sitemill.llm.fuse_filter import FuseFilter
 from sitemill.operators.joins import salted_lookup
 from sitemill.plans.sizing import shuffle_width
-from sitemill.plans.workspace import Checkpoint, materialize, output_folder, releases_working_tables
+from sitemill.plans.workspace import materialize, output_folder, releases_working_tables, working_tables
 from sitemill.sources.commits import CommitLog
 from sitemill.sources.files import Location
 
-_TEXTS_SCHEMA = "digest string, keep_id bigint, text string"
-_FILTERS_SCHEMA = "shard bigint, seed bigint, segment_bits bigint, slots binary"
-_VERDICTS_SCHEMA = "doc_id bigint, digest string, keep_id bigint, kept boolean"
+# A digest has one text unless it collides. `variant` tells the texts of one digest in a batch apart.
+_MEMBERS = "doc_id bigint, digest string, variant int"
+_TEXTS = "digest string, variant int, n_rows bigint, is_new boolean, keep_id bigint, text string"
+_FILTERS = "shard bigint, seed bigint, segment_bits bigint, slots binary"
 
 
 def text_digest(text: Column) -> Column:
@@ -41,108 +42,129 @@ class SnapshotStore:
         self._state = self._log.latest() or {"buckets": shuffle_width(spark), "snapshots": {}}
         self._buckets = Buckets(spark, "digest", self._state["buckets"])
 
-    @releases_working_tables
-    def admit(self, documents: DataFrame, batch: str) -> DataFrame:
-        """Store a batch's new texts, and give each document its `digest`, `keep_id` and whether it is `kept`.
+    def add(self, documents: DataFrame, batch: str) -> None:
+        """Store a batch as the next snapshot, unless one of that name is there.
 
-        A text that an earlier batch brought stays with the id that it has there, and a new one goes
-        to its largest `doc_id`. A batch that is offered again returns what it did the first time.
+        A text that an earlier batch brought stays with the id that it has there, and a new one
+        goes to its largest `doc_id`.
         """
-        if batch not in self._state["snapshots"]:
-            snapshot = uuid4().hex
-            self._write_snapshot(documents, f"{self._path}/snapshots/{snapshot}")
-            state = {**self._state, "snapshots": {**self._state["snapshots"], batch: snapshot}}
-            self._log.append(state)
-            self._state = state
-        return self._spark.read.schema(_VERDICTS_SCHEMA).parquet(self._folder(batch, "verdicts"))
+        if batch in self._state["snapshots"]:
+            return
+        digest = text_digest(whole_text()).alias("digest")
+        rows = documents.select(F.col("doc_id").cast("long"), digest, whole_text())
+        with working_tables():
+            snapshot = self._write_unless_colliding(rows) or self._write_by_whole_texts(rows)
+        state = {**self._state, "snapshots": {**self._state["snapshots"], batch: snapshot}}
+        self._log.append(state)
+        self._state = state
 
     def texts(self, batch: str) -> DataFrame:
         """The `digest`, `keep_id` and `text` of all that a batch added to the corpus."""
-        return self._buckets.read(self._folder(batch, "texts"), _TEXTS_SCHEMA)
+        stored = self._buckets.read(self._folder(self._state["snapshots"][batch], "texts"), _TEXTS)
+        return stored.where("is_new").select("digest", "keep_id", "text")
+
+    def verdicts(self) -> DataFrame:
+        """The `doc_id`, `batch`, `digest`, `keep_id`, `group_size` and `kept` of every row ever added."""
+        # A text has at most one row in each snapshot.
+        group_size = F.sum("n_rows").over(Window.partitionBy("digest", "keep_id"))
+        decided = self._of_all_snapshots("texts", _TEXTS).drop("text").withColumn("group_size", group_size)
+        members = self._of_all_snapshots("members", _MEMBERS)
+        return salted_lookup(members, decided, ["digest", "variant", "batch"], ["doc_id"]).selectExpr(
+            "doc_id", "batch", "digest", "keep_id", "group_size", "is_new AND doc_id <=> keep_id AS kept"
+        )
 
     def screen(self, digests: DataFrame) -> DataFrame:
-        """Each of the distinct values of `digest` with every `batch` whose snapshot may hold it."""
-        reader = self._spark.read.schema(_FILTERS_SCHEMA)
-        filters = (
-            reader.parquet(self._folder(batch, "filters")).withColumn("batch", F.lit(batch))
-            for batch in self._state["snapshots"]
-        )
-        shards = self._sharded(digests).groupBy("shard").cogroup(reduce(DataFrame.union, filters).groupBy("shard"))
+        """Each distinct `digest` with every `batch` whose snapshot may hold it."""
+        filters = self._of_all_snapshots("filters", _FILTERS).groupBy("shard")
+        shards = self._sharded(digests.select("digest").distinct()).groupBy("shard").cogroup(filters)
         return shards.applyInArrow(_probe_filters, "digest string, batch string")
 
-    def _write_snapshot(self, documents: DataFrame, folder: str) -> None:
-        rows = documents.select(F.col("doc_id").cast("long"), text_digest(whole_text()).alias("digest"), whole_text())
-        # A digest has one text unless it collides. `variant` is a text's place among those of its digest.
-        distinct = rows.groupBy("digest").agg(F.collect_set("text").alias("texts"))
-        distinct = distinct.withColumn("variants", F.size("texts"))
-        arrivals = self._buckets.write(distinct, output_folder(self._spark, None))
-        if arrivals.where("variants > 1").isEmpty():
-            rows = rows.withColumn("variant", F.lit(1))
-        else:
-            rows = salted_lookup(rows, arrivals, ["digest"], ["doc_id"]).withColumn("variant", _variant())
-        members = materialize(rows.select("doc_id", "digest", "variant").distinct())
-
-        leaders = members.groupBy("digest", "variant").agg(F.max("doc_id").alias("leader"))
-        decided = materialize(
-            leaders.join(self._already_stored(arrivals), ["digest", "variant"], "left").selectExpr(
-                "digest", "variant", "is_stored IS NULL AS is_new", "IF(is_stored, keep_id, leader) AS keep_id"
-            )
+    def _write_unless_colliding(self, rows: DataFrame) -> str | None:
+        """Grouped by digest alone, texts reach their buckets in one shuffle. A set compares their bytes."""
+        snapshot = uuid4().hex
+        groups = rows.groupBy("digest").agg(F.collect_set("text").alias("texts"), *_group_measures())
+        arrivals = groups.withColumns({"variant": F.size("texts"), "text": F.col("texts")[0]}).drop("texts")
+        written = self._write(snapshot, rows.withColumn("variant", F.lit(1)), arrivals)
+        return None if written.where("variant > 1").count() else snapshot
+
+    def _write_by_whole_texts(self, rows: DataFrame) -> str:
+        snapshot, variant = uuid4().hex, F.row_number().over(Window.partitionBy("digest").orderBy("text"))
+        arrivals = materialize(
+            rows.groupBy("digest", "text").agg(*_group_measures()).withColumn("variant", variant)
         )
-        new = decided.where("is_new")
-        texts = arrivals.join(new, "digest").selectExpr("digest", "keep_id", "element_at(texts, variant) AS text")
-        self._buckets.write(texts, f"{folder}/texts")
-        filters = self._sharded(new).drop("digest").groupBy("shard").applyInArrow(_build_filter, _FILTERS_SCHEMA)
-        filters.write.parquet(f"{folder}/filters")
-        verdicts = salted_lookup(members, decided, ["digest", "variant"], ["doc_id"])
-        verdicts = verdicts.selectExpr("doc_id", "digest", "keep_id", "is_new AND doc_id <=> keep_id AS kept")
-        verdicts.write.parquet(f"{folder}/verdicts")
-
-    def _already_stored(self, arrivals: DataFrame) -> DataFrame:
-        """The `digest`, `variant` and `keep_id` of the arriving texts that a snapshot holds."""
-        found = arrivals.selectExpr("digest", "0 AS variant", "0L AS keep_id").limit(0)
+        self._write(snapshot, salted_lookup(rows, arrivals, ["digest", "text"], ["doc_id"]), arrivals)
+        return snapshot
+
+    def _write(self, snapshot: str, members: DataFrame, arrivals: DataFrame) -> DataFrame:
+        members.select("doc_id", "digest", "variant").write.parquet(self._folder(snapshot, "members"))
+        arrivals = arrivals.withColumn("is_new", F.lit(True))
         if self._state["snapshots"]:
-            state = Checkpoint()
-            positives = state.save(self.screen(arrivals), batches=F.collect_set("batch"))
-            for batch in state.metrics["batches"]:
-                suspects = arrivals.join(positives.where(F.col("batch") == batch), "digest", "left_semi")
-                compared = suspects.join(self.texts(batch).hint("merge"), "digest")
-                found = found.union(compared.select("digest", _variant(), "keep_id"))
-        return found.where("variant > 0").withColumn("is_stored", F.lit(True))
+            digests = self._spark.read.schema(_MEMBERS).parquet(self._folder(snapshot, "members"))
+            arrivals = self._compared(arrivals, self.screen(digests))
+        texts = arrivals.selectExpr(
+            "digest", "variant", "n_rows", "is_new", "keep_id", "IF(is_new, text, NULL) AS text"
+        )
+        written = self._buckets.write(texts, self._folder(snapshot, "texts"))
+        shards = self._sharded(written.where("is_new")).drop("digest").groupBy("shard")
+        shards.applyInArrow(_build_filter, _FILTERS).write.parquet(self._folder(snapshot, "filters"))
+        return written
+
+    def _compared(self, arrivals: DataFrame, positives: DataFrame) -> DataFrame:
+        """Give each arriving text that a snapshot holds the `keep_id` that it has there."""
+        suspected = positives.groupBy("digest").agg(F.collect_list("batch").alias("suspected_in"))
+        arrivals = arrivals.join(suspected.hint("merge"), "digest", "left")
+        # As an equality the text would become a join key, and both sides would leave their buckets.
+        is_equal = F.expr("digest = stored_digest AND text >= stored_text AND text <= stored_text")
+        for batch in self._state["snapshots"]:
+            stored = self.texts(batch).toDF("stored_digest", "stored_id", "stored_text").hint("merge")
+            arrivals = (
+                arrivals.join(stored, F.array_contains("suspected_in", batch) & is_equal, "left")
+                .withColumn("keep_id", F.expr("IF(stored_digest IS NULL, keep_id, stored_id)"))
+                .withColumn("is_new", F.expr("is_new AND stored_digest IS NULL"))
+                .drop(*stored.columns)
+            )
+        return arrivals
 
     def _sharded(self, digests: DataFrame) -> DataFrame:
         key = F.xxhash64("digest")
-        return digests.select("digest", key.alias("key"), F.pmod(key, F.lit(self._buckets.count)).alias("shard"))
+        return digests.select("digest", key.alias("key"), F.pmod(key, self._buckets.count).alias("shard"))
+
+    def _of_all_snapshots(self, part: str, schema: str) -> DataFrame:
+        tables = (
+            self._spark.read.schema(schema).parquet(self._folder(snapshot, part)).withColumn(
+                "batch", F.lit(batch)
+            )
+            for batch, snapshot in self._state["snapshots"].items()
+        )
+        return reduce(DataFrame.union, tables)
 
-    def _folder(self, batch: str, part: str) -> str:
-        return f"{self._path}/snapshots/{self._state['snapshots'][batch]}/{part}"
+    def _folder(self, snapshot: str, part: str) -> str:
+        return f"{self._path}/snapshots/{snapshot}/{part}"
 
 
 @releases_working_tables
 def exact_duplicate_groups(documents: DataFrame, *, batches: int = 3) -> DataFrame:
     """Group the documents with identical texts. Of each group the one with the largest id is kept.
 
-    Each document gives `doc_id`, `digest`, `keep_id`, `kept` and `group_size`. The corpus enters a
-    new `SnapshotStore` in about `batches` ranges of ids, the largest first, so that the first
-    snapshot to hold a text also has its largest id. Ids must be integers.
+    Each row gives `doc_id`, `digest`, `keep_id`, `group_size` and `kept`. The corpus enters a new
+    `SnapshotStore` in about `batches` ranges of ids, the largest first, so that the first snapshot
+    to hold a text also has its largest id. Ids must be integers.
 
     Texts of any length are compared whole, and null equals the empty text. A null id ranks below all
-    others. Repeated rows give one row, other columns are ignored, and no rows give no rows.
+    others. Repeated rows each count and get equal results, other columns are ignored, and no rows
+    give no rows.
     """
     store = SnapshotStore(documents.sparkSession, output_folder(documents.sparkSession, None))
     cuts = documents.approxQuantile("doc_id", [part / batches for part in range(batches)], 0.01)[1:]
-    doc_id, verdicts = F.col("doc_id"), []
-    for high, low in pairwise([None, *sorted({min(int(cut), 2**63 - 1) for cut in cuts}, reverse=True), None]):
+    cuts, doc_id = sorted({min(int(cut), 2**63 - 1) for cut in cuts}, reverse=True), F.col("doc_id")
+    for high, low in pairwise([None, *cuts, None]):
         batch = documents if high is None else documents.where((doc_id < high) | doc_id.isNull())
-        batch = batch if low is None else batch.where(doc_id >= low)
-        verdicts.append(store.admit(batch, f"ids from {low} below {high}"))
-    verdicts = reduce(DataFrame.union, verdicts)
-    sizes = verdicts.groupBy("digest", "keep_id").agg(F.count("*").alias("group_size"))
-    return materialize(salted_lookup(verdicts, sizes, ["digest", "keep_id"], ["doc_id"]))
+        store.add(batch if low is None else batch.where(doc_id >= low), f"ids from {low} below {high}")
+    return store.verdicts().drop("batch")
 
 
-def _variant() -> Column:
-    """The place of `text` among `texts` from 1, or 0: a comparison of all their bytes."""
-    return F.array_position("texts", F.col("text")).cast("int")
+def _group_measures() -> list[Column]:
+    return [F.max("doc_id").alias("keep_id"), F.count("*").alias("n_rows")]
 
 
 def _build_filter(shard: pa.Table) -> pa.Table:
