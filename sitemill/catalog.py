@@ -5,7 +5,7 @@ something also takes an `output` folder. Its keyword-only parameters are its opt
 """
 
 from collections.abc import Callable
-from inspect import getfile
+from inspect import getfile, unwrap
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -184,5 +184,5 @@ def defining_sql(job: Callable[..., DataFrame]) -> str | None:
 
     It lies beside the job's code. It is written to be plainly right, with no regard for scale.
     """
-    statement = Path(getfile(job)).with_name(f"{job.__name__}.sql")
+    statement = Path(getfile(unwrap(job))).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -79,9 +79,10 @@ def read_texts(spark: SparkSession, path: str, *, whole_files: bool = True) -> D
     """
     if Location(spark, table_path(path, "documents")).exists():
         return read_table(spark, path, "documents").select("doc_id", "text")
-    files = spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
-    if any(name.endswith(".parquet") for name in files.inputFiles()):
+    parquet_files = spark.read.load(path, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    if not parquet_files.isEmpty():
         return spark.read.parquet(path).select("doc_id", "text")
+    files = spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text"))
 
 
