@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +10,25 @@ from sitemill.operators.joins import lookup
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
 
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst"))
+    return both_ways(edges).groupBy("src").agg(F.min(F.least(*ends))["id"].alias("name"))
+
+
 @releases_working_tables
-def component_labels(graph: LinkGraph) -> DataFrame:
+def component_labels(
+    graph: LinkGraph, new_names: Callable[[DataFrame, int], DataFrame] = _new_names
+) -> DataFrame:
     """Each `node` with a `label` that all nodes of its component share, ignoring direction.
 
     In each pass every node takes the name of whichever has the lowest hash, itself or a
     neighbour, and nodes with one name merge. The graph shrinks by a constant factor each time,
-    so the passes grow with the logarithm of its size however long its paths are.
+    so the passes grow with the logarithm of its size however long its paths are. `new_names` may
+    give each node of the edges the name of any other node that it is connected with.
     """
     edges, state, renamings = graph.links, Checkpoint(), []
     while not renamings or state.metrics["edges"]:
-        names = materialize(_new_names(edges, seed=len(renamings)))
+        names = materialize(new_names(edges, len(renamings)))
         renamings.append(names)
         renamed = lookup(lookup(edges, names.toDF("src", "a"), "src"), names.toDF("dst", "b"), "dst")
         merged = renamed.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
@@ -37,11 +47,6 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     return name_groups(component_labels(graph), "component")
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst"))
-    return both_ways(edges).groupBy("src").agg(F.min(F.least(*ends))["id"].alias("name"))
-
-
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of articles that links connect, and so the islands cut off from the rest."""
     return connected_components(LinkGraph.read(spark, data_dir))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemill.plans.sizing import shuffle_width
+from sitemill.plans.sizing import fits_broadcast, shuffle_width
 from sitemill.plans.workspace import Checkpoint
 
 _COUNTED_ONE_IN = 16
@@ -37,7 +37,10 @@ def salted_lookup(
     by the hash of the `spread_by` columns, and its rows of `table` are repeated for each salt.
     Fewer keys than there are tasks can be that hot, which bounds the broadcast of their hashes.
     The shares are estimated in a scan of their own, so `rows` should be cheap to read twice.
+    None of this is needed for a `table` that Spark will broadcast.
     """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how)
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counted = rows.where(F.pmod(F.hash(*spread_by), F.lit(_COUNTED_ONE_IN)) == 0)
     counts = counted.groupBy(hashed.alias("_hot")).count()

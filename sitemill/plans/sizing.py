@@ -59,6 +59,12 @@ def broadcast_if_small(written: DataFrame) -> DataFrame:
     return F.broadcast(written) if 0 < input_bytes(written) <= _LARGEST_BROADCAST else written
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of `rows` is within the session's threshold for broadcasts."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def bucket_count(rows: DataFrame) -> int:
     """The number of folders for a keyed table built from `rows`: about one per gigabyte."""
     return min(max(input_bytes(rows) // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
