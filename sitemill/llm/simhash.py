@@ -6,15 +6,17 @@ from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from sitemill.graph.components import component_labels
 from sitemill.graph.links import LinkGraph
+from sitemill.llm.contraction import names_by_block
 from sitemill.llm.documents import document_key, keyed_rows, whole_text
 from sitemill.llm.pieces import Columns, column_definition, map_pieces
 from sitemill.operators.joins import salted_lookup
+from sitemill.operators.ranking import top_per_group
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
 _BITS = 64
@@ -57,32 +59,34 @@ def close_pairs(fingerprints: DataFrame, radius: int, bucket_size: int = 64) ->
     """
     bucket_size = max(bucket_size, 2**radius)
     members, masks, found = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    is_crowded = F.col("count") > bucket_size
+    bucket, is_crowded = ["bucket", "mask"], F.size("members") > bucket_size
     while masks:
-        finer = F.create_map(*(F.lit(part) for mask in masks for part in (mask, _finer(radius, mask))))
-        placed = members.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
-        placed = placed.withColumn("bucket", F.expr("fingerprint & mask"))
-        state = Checkpoint()
-        shared = state.save(
-            placed.groupBy("bucket", "mask").count().where("count > 1"),
+        placed = members.select("fingerprint", F.explode(_finer(radius, masks)[F.col("mask")]).alias("mask"))
+        # Below the first level, different masks can lead to the same finer one.
+        placed = placed.distinct() if found else placed
+        placed, state = placed.withColumn("bucket", F.expr("fingerprint & mask")), Checkpoint()
+        # One member more than fits shows that a bucket is crowded, so no task sends more than that.
+        listed = top_per_group(placed, bucket, ["fingerprint"], bucket_size + 1).groupBy(*bucket)
+        buckets = state.save(
+            listed.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1),
             crowded=F.collect_set(F.when(is_crowded, F.col("mask"))),
         )
-        sized = materialize(salted_lookup(placed, shared, ["bucket", "mask"], ["fingerprint"]))
-        found.append(_pairs_in_buckets(sized.where(~is_crowded), radius))
-        members, masks = sized.where(is_crowded), state.metrics["crowded"]
+        found.append(_pairs_in_buckets(buckets.where(~is_crowded), radius))
+        if masks := state.metrics["crowded"]:
+            crowded = buckets.where(is_crowded).select(*bucket)
+            members = materialize(salted_lookup(placed, crowded, bucket, ["fingerprint"], "left_semi"))
     return materialize(reduce(DataFrame.union, found).distinct())
 
 
-def _finer(radius: int, mask: int) -> np.ndarray:
-    return np.array(covering_masks(radius, mask), np.int64)
+def _finer(radius: int, masks: list[int]) -> Column:
+    """A map from each of the masks to its `covering_masks`."""
+    finer = {mask: ", ".join(f"{value}L" for value in covering_masks(radius, mask)) for mask in masks}
+    return F.expr("map({})".format(", ".join(f"{mask}L, array({values})" for mask, values in finer.items())))
 
 
-def _pairs_in_buckets(members: DataFrame, radius: int) -> DataFrame:
-    buckets = members.groupBy("bucket", "mask").agg(F.collect_list("fingerprint").alias("members"))
-    close = f"filter(members, dst -> src < dst AND bit_count(src ^ dst) <= {radius})"
-    return buckets.selectExpr("explode(members) AS src", "members").selectExpr(
-        "src", f"explode({close}) AS dst"
-    )
+def _pairs_in_buckets(buckets: DataFrame, radius: int) -> DataFrame:
+    close = f"explode(filter(members, dst -> src < dst AND bit_count(src ^ dst) <= {radius})) AS dst"
+    return buckets.selectExpr("explode(members) AS src", "members").selectExpr("src", close)
 
 
 @releases_working_tables
@@ -110,7 +114,8 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, radiu
         prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
     )
     graph = LinkGraph(distinct.selectExpr("fingerprint AS node"), close_pairs(distinct, radius))
-    labelled = materialize(distinct.join(component_labels(graph).toDF("fingerprint", "label"), "fingerprint"))
+    labels = component_labels(graph, names_by_block).toDF("fingerprint", "label")
+    labelled = materialize(distinct.join(labels, "fingerprint"))
     groups = labelled.groupBy("label").agg(F.min("first").alias("first"), F.sum("n").alias("component_size"))
     placed = salted_lookup(labelled.select("fingerprint", "label"), groups, ["label"], ["fingerprint"])
     return salted_lookup(prints, placed, ["fingerprint"], ["key"]).selectExpr(

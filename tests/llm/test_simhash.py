@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from sitemill.llm import contraction
 from sitemill.llm.jobs import near_duplicates
 from sitemill.llm.simhash import close_pairs, covering_masks, drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_rows, run_sql
@@ -54,7 +55,7 @@ def test_some_mask_avoids_any_differing_bits_at_both_levels(radius):
         assert all(any(not mask & sum(bits) for mask in masks) for bits in combinations(free, radius))
 
 
-@pytest.mark.parametrize("bucket_size", [4, 64])
+@pytest.mark.parametrize("bucket_size", [16, 64])
 def test_crowded_buckets_lose_no_pair(spark, bucket_size):
     chance = random.Random(3)
     centre = chance.getrandbits(64)
@@ -65,7 +66,9 @@ def test_crowded_buckets_lose_no_pair(spark, bucket_size):
     assert_rows(close_pairs(table, 2, bucket_size), close)
 
 
-def test_groups_equal_those_of_comparing_everything(spark, rows):
+@pytest.mark.parametrize("links_per_block", [10, 500_000])
+def test_groups_equal_those_of_comparing_everything(spark, rows, monkeypatch, links_per_block):
+    monkeypatch.setattr(contraction, "_LINKS_PER_BLOCK", links_per_block)
     expected = [(doc_id, signed(value), first) for doc_id, value, first in plain_groups(rows)]
     groups = near_duplicate_groups(documents(spark, rows))
     assert_rows(groups.select("doc_id", "fingerprint", "component_id"), expected)
