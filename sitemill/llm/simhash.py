@@ -128,9 +128,19 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, radiu
     )
 
 
+@releases_working_tables
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Exactly one whole row of each of the `near_duplicate_groups`, even if that row is repeated."""
-    groups = near_duplicate_groups(documents, shingle_words=shingle_words, radius=radius)
-    one_row = F.min_by("document", F.xxhash64(F.col("document").cast("string")))
-    rows = keyed_rows(documents).groupBy("key").agg(one_row.alias("document"))
-    return rows.join(groups.where("kept").select("key").distinct(), "key", "left_semi").select("document.*")
+    """Exactly one whole row of each of the `near_duplicate_groups`, even if that row is repeated.
+
+    Rows are joined with the keys that go, not with those that stay. Texts are shuffled at most once,
+    and not at all if no row is repeated and those keys are few enough for Spark to broadcast.
+    """
+    groups, state = near_duplicate_groups(documents, shingle_words=shingle_words, radius=radius), Checkpoint()
+    copies = groups.where("component_size > 1").groupBy("key", "kept").count()
+    copies = state.save(copies, repeated=F.count_if(F.col("count") > 1))
+    # The join reuses the partitioning of the aggregate only if both keys have exactly the same type.
+    rows = keyed_rows(documents).withColumn("key", F.col("key").cast(copies.schema["key"].dataType))
+    if state.metrics["repeated"]:
+        one_row = F.min_by("document", F.xxhash64(F.col("document").cast("string")))
+        rows = rows.groupBy("key").agg(one_row.alias("document"))
+    return rows.join(copies.where("NOT kept"), "key", "left_anti").select("document.*")

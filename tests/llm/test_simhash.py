@@ -82,6 +82,18 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id"), [(i,) for i in (-3, None, None, -4, -5, -5, -7, -(2**63), 2**63 - 1)])
 
 
+@pytest.mark.parametrize(
+    ("deliveries", "broadcast_up_to", "shuffles"), [(1, "10m", 0), (2, "10m", 1), (1, "-1", 2), (2, "-1", 2)]
+)
+def test_no_side_is_shuffled_twice_to_drop_copies(spark, configure, deliveries, broadcast_up_to, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    staying = [(1, "the same four words"), (None, "a text without an id"), (2, "something else entirely")]
+    going = [(2, "The same four WORDS"), (None, "the same four words")]
+    kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", (staying + going) * deliveries))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
+    assert_rows(kept, staying)
+
+
 def test_the_job_agrees_with_comparing_everything(spark, sample_data):
     groups = plain_groups(run_sql("SELECT doc_id, text FROM documents", sample_data)[1])
     found = near_duplicates(spark, sample_data).select("doc_id", "fingerprint", "component_id")
