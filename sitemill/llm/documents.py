@@ -9,6 +9,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def valid_text(text: Column | str) -> Column:
+    """A column as `text`, with null as the empty text and U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text")
+
+
 def document_key(*also: str) -> Column:
     """The `key` of a row: its `doc_id`, and a hash that separates different rows with one id."""
     return F.struct("doc_id", F.xxhash64(whole_text(), *also).alias("content")).alias("key")

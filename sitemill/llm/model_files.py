@@ -1,0 +1,30 @@
+"""Small models as JSON files on any file system that Spark can reach."""
+
+import json
+from collections.abc import Mapping
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from sitemill.sources.files import Location
+
+_ARRAY_FIELDS = {"dtype", "shape", "values"}
+
+
+def write_model(spark: SparkSession, path: str, parts: Mapping[str, object]) -> None:
+    """Write plain values and NumPy arrays to a new file. It is an error if the file exists."""
+
+    def as_plain(array: np.ndarray) -> dict:
+        return {"dtype": str(array.dtype), "shape": array.shape, "values": array.ravel().tolist()}
+
+    Location(spark, path).write_text(json.dumps(parts, default=as_plain))
+
+
+def read_model(spark: SparkSession, path: str) -> dict:
+    """The parts that `write_model` was given."""
+
+    def restored(plain: dict) -> dict | np.ndarray:
+        is_array = plain.keys() == _ARRAY_FIELDS
+        return np.array(plain["values"], plain["dtype"]).reshape(plain["shape"]) if is_array else plain
+
+    return json.loads(Location(spark, path).read_text(), object_hook=restored)

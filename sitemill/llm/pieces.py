@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,18 @@ def map_pieces(
     return map_batches(rows, run, schema)
 
 
+def score_in_pieces(score: Callable[[pa.Array], np.ndarray], text: Column) -> Column:
+    """The number that `score` gives each text, when it gets one piece of whole texts at a time."""
+
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        found = np.concatenate([score(texts[piece]) for piece in piece_slices(texts)])
+        release_memory()
+        return pa.array(found)
+
+    return scores(text)
+
+
 def pieces_of(
     batches: Iterable[pa.RecordBatch], sized_by: str, piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ ODD_DOCUMENTS = [
 CLASHING = """
     key document row count size kept lines n_lines n_dropped batch digest texts variant keep_id fingerprint
     label score toxic words copies target kind start matches host path rule verdict page payload _salt _hot
+    weight rank features quality values term share item value part votes content
 """.split()
 
 
@@ -44,3 +45,8 @@ def prose(chance: random.Random, words: int, vocabulary: int = 5_000) -> str:
 
 def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
+
+
+def scores_of(spark, model, texts: list[str | None]) -> list[float]:
+    rows = documents(spark, list(enumerate(texts))).select("doc_id", model.score("text")).collect()
+    return [score for _, score in sorted(rows)]
