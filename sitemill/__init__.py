@@ -1,3 +1,10 @@
 """Spark jobs for the logs, crawl, articles and sales of a network of web sites."""
 
-__version__ = "0.2.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.3.0"
+
+# Functions that run in tasks travel with their code, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
