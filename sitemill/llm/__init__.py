@@ -4,10 +4,3 @@ Operators take DataFrames with `doc_id` and `text` and read no other column unle
 Rows that are equal in both are one document. Rows that share an id, or have none, but differ in
 their text are different documents.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions that run in tasks travel with their code, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitemill.llm.pieces import Columns, as_lists, map_pieces
+from sitemill.llm.pieces import map_pieces
 from sitemill.operators.joins import salted_lookup, with_group_totals
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.tasks import Columns, as_lists, equal_runs
 from sitemill.plans.workspace import materialize, releases_working_tables
 
 # Lower-cases A to Z and turns every other ASCII character but letters into a space.
@@ -84,10 +85,7 @@ def _count_terms(rows: DataFrame) -> DataFrame:
     """For each piece, `lang` and `term`: its `documents`, its `count`, and that in each of its `sources`."""
 
     def count(piece: pa.RecordBatch) -> Iterator[Columns]:
-        piece = piece.take(pc.sort_indices(piece["lang"]))
-        ends = pc.run_end_encode(piece["lang"]).run_ends.to_pylist()
-        for start, end in zip([0, *ends], ends):
-            yield _count_one_language(piece[start:end])
+        return map(_count_one_language, equal_runs(piece.sort_by("lang"), "lang"))
 
     sources = "sources array<struct<source: string, count: bigint>>"
     schema = f"lang string, term binary, documents bigint, count bigint, {sources}"

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from sitemill.llm.buckets import Buckets
 from sitemill.llm.documents import document_key, keyed_rows, whole_text
-from sitemill.llm.pieces import Columns, column_definition, map_pieces
+from sitemill.llm.pieces import column_definition, map_pieces
 from sitemill.operators.joins import salted_lookup
 from sitemill.plans.evaluation import with_computed
 from sitemill.plans.sizing import shuffle_width
+from sitemill.plans.tasks import Columns
 from sitemill.plans.workspace import materialize, output_folder, releases_working_tables
 from sitemill.sources.commits import CommitLog
 from sitemill.sources.files import Location

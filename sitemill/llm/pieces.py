@@ -1,4 +1,4 @@
-"""Running NumPy and Arrow code in tasks, on pieces of a bounded size."""
+"""Working on texts inside tasks, in pieces of a bounded size."""
 
 import sys
 from collections import defaultdict
@@ -10,29 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 4 * 1024**2
-
-Columns = Mapping[str, object]
-
+from sitemill.plans.tasks import Columns, map_batches, offsets_of, release_memory
 
-def map_batches(
-    rows: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
-    schema: StructType | str,
-) -> DataFrame:
-    """Pass each task's Arrow batches to `compute`, which yields the columns of `schema` by name."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        release_memory()
-
-    return rows.mapInArrow(run, fields)
+PIECE_BYTES = 4 * 1024**2
 
 
 def map_pieces(
@@ -73,9 +55,13 @@ def pieces_of(
 
 def piece_slices(values: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
     """Cut strings into stretches that exceed `piece_bytes` by less than their last one."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    _, firsts = np.unique(offsets_of(sizes)[:-1] // piece_bytes, return_index=True)
-    return [slice(start, end) for start, end in pairwise([*firsts.tolist(), len(values)])]
+    return slices_of(pc.binary_length(values).fill_null(0).to_numpy(), piece_bytes)
+
+
+def slices_of(sizes: np.ndarray, most: int) -> list[slice]:
+    """Cut things of these sizes into stretches that exceed `most` by less than their last one."""
+    _, firsts = np.unique(offsets_of(sizes)[:-1] // most, return_index=True)
+    return [slice(start, end) for start, end in pairwise([*firsts.tolist(), len(sizes)])]
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -99,31 +85,3 @@ def in_pieces(rows: Iterable[Mapping[str, object]]) -> Iterator[Columns]:
 def column_definition(rows: DataFrame, name: str) -> str:
     """A column's name and type, for the schema of a function that passes it on."""
     return f"{name} {rows.schema[name].dataType.simpleString()}"
-
-
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where consecutive stretches of these sizes begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Consecutive stretches of `values`, each as one list."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
-
-
-def pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Consecutive stretches of `values`, each as one binary value, which Spark moves faster than a list."""
-    offsets = pa.array(offsets_of(sizes) * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values.tobytes())])
-
-
-def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values and sizes that `pack` was given."""
-    sizes = pc.binary_length(packed).to_numpy() // dtype.itemsize
-    return np.frombuffer(pa.concat_arrays([packed]).buffers()[2], dtype, sizes.sum()), sizes
-
-
-def release_memory() -> None:
-    """Workers outlive their tasks, and Arrow's and NumPy's allocators would each hold on to their peak."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()

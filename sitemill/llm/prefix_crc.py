@@ -12,7 +12,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 
-from sitemill.llm.pieces import offsets_of
+from sitemill.plans.tasks import offsets_of
 
 # Lower-cases A to Z and turns every other ASCII character but letters and digits into a space.
 _NORMALIZED = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from sitemill.llm.boosting import Forest
 from sitemill.llm.documents import valid_text
 from sitemill.llm.model_files import read_model, write_model
-from sitemill.llm.pieces import Columns, as_lists, column_definition, map_pieces, score_in_pieces
+from sitemill.llm.pieces import column_definition, map_pieces, score_in_pieces
 from sitemill.llm.samples import stratified_sample
 from sitemill.llm.text_statistics import text_statistics
 from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.tasks import Columns, rows_as_lists
 from sitemill.plans.workspace import materialize, working_tables
 
 
@@ -96,7 +97,7 @@ def _described(texts: DataFrame) -> DataFrame:
     def describe(piece: pa.RecordBatch) -> Iterator[Columns]:
         values = np.column_stack(list(text_statistics(piece["text"]).values()))
         passed_on = {name: piece[name] for name in ("doc_id", "quality", "weight")}
-        yield {**passed_on, "values": as_lists(values.ravel(), np.full(len(piece), values.shape[1]))}
+        yield {**passed_on, "values": rows_as_lists(values)}
 
     schema = f"{column_definition(texts, 'doc_id')}, quality int, weight double, values array<double>"
     described = map_pieces(texts, describe, schema)

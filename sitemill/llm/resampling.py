@@ -14,19 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitemill.llm.documents import document_key, keyed_rows, whole_text
-from sitemill.llm.pieces import (
-    Columns,
-    column_definition,
-    map_batches,
-    map_pieces,
-    offsets_of,
-    pack,
-    pieces_of,
-    unpack,
-)
+from sitemill.llm.pieces import column_definition, map_pieces, pieces_of
 from sitemill.llm.prefix_crc import PrefixCrcs
 from sitemill.operators.ordered import along_order
 from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.tasks import Batches, Columns, map_batches, offsets_of, pack, unpack
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
 # Weights and scores are whole thousandths of a natural logarithm, so their sums are exact.
@@ -93,7 +85,7 @@ def _hashed(texts: DataFrame, longest_run: int, buckets: int) -> DataFrame:
 
 
 def _bucket_counts(hashed: DataFrame, buckets: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def count(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(buckets, np.int64)
         for piece in pieces_of(batches, "features"):
             counts += np.bincount(

@@ -14,9 +14,10 @@ from sitemill.graph.components import component_labels
 from sitemill.graph.links import LinkGraph
 from sitemill.llm.contraction import names_by_block
 from sitemill.llm.documents import document_key, keyed_rows, whole_text
-from sitemill.llm.pieces import Columns, column_definition, map_pieces
+from sitemill.llm.pieces import column_definition, map_pieces
 from sitemill.operators.joins import salted_lookup
 from sitemill.operators.ranking import top_per_group
+from sitemill.plans.tasks import Columns
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
 _BITS = 64

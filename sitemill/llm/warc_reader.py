@@ -15,14 +15,15 @@ from operator import itemgetter
 from posixpath import basename
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemill.llm.pieces import Columns, in_pieces, map_batches, rows_of
+from sitemill.llm.pieces import in_pieces, rows_of
+from sitemill.llm.task_files import open_location
 from sitemill.llm.zip_directory import DEFLATED, STORED, Member, list_members
 from sitemill.operators.joins import salted_lookup
 from sitemill.plans.sizing import shuffle_width
+from sitemill.plans.tasks import Columns, map_batches
 from sitemill.plans.workspace import materialize
 
 _INDEX_ENDINGS = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
@@ -118,7 +119,7 @@ def with_originals(records: DataFrame) -> DataFrame:
 
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
-    file_system, path = FileSystem.from_uri(package)
+    file_system, path = open_location(package)
     with file_system.open_input_file(path) as file:
         try:
             yield file

@@ -13,15 +13,15 @@ from uuid import uuid4
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.llm.pieces import Columns, map_batches, pieces_of, rows_of
+from sitemill.llm.pieces import pieces_of, rows_of
+from sitemill.llm.task_files import open_location, task_uri
 from sitemill.operators.joins import salted_lookup
 from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.tasks import Columns, map_batches
 from sitemill.plans.workspace import materialize, releases_working_tables
-from sitemill.sources.files import Location
 
 _ARCHIVE, _INDEX = "data.warc.gz", "index.cdxj"
 _MOST_RECORDS = 200_000
@@ -44,7 +44,7 @@ def write_packages(
     Of equal payloads with at least `revisit_bytes`, that of the largest `page_id` is a response and
     the others are revisits of it. Each task writes packages of about `package_bytes` under new names.
     Only those listed in the table `folder/manifest`, which is committed last, belong to the result,
-    so a task that is lost or repeated does no harm.
+    so a task that is lost or repeated does no harm. `unlisted_packages` names what such a task left.
 
     A null `html` is an empty payload, and payloads of any length are written whole. A missing URL
     becomes `about:blank`, and characters that a header can't hold are percent-encoded. A null id
@@ -52,7 +52,7 @@ def write_packages(
     ignored, and no rows give no package.
     """
     spark, captured_at = pages.sparkSession, (captured_at or datetime.now()).astimezone(timezone.utc)
-    destination = Location(spark, f"{folder}/packages").uri
+    destination = task_uri(spark, f"{folder}/packages")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     records = pages.select("page_id", url.cast("binary").alias("url"), payload.alias("payload"))
@@ -72,6 +72,14 @@ def write_packages(
     return spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
 
+def unlisted_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `package` in a finished `folder` that is no part of its result, and may be deleted."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+    listed = spark.read.schema("package string").parquet(f"{folder}/manifest")
+    same_name = F.substring_index("path", "/", -1) == F.substring_index("package", "/", -1)
+    return files.join(listed, same_name, "left_anti").selectExpr("path AS package")
+
+
 def _record_id() -> Column:
     """A UUID that follows from the record, so that a repeated task gives the same one."""
     digits = F.md5(F.concat_ws(" ", "digest", F.hex("url"), "page_id"))
@@ -92,7 +100,7 @@ def _revisits(records: DataFrame) -> DataFrame:
 
 def _write_package(package: str, rows: Iterator[dict], package_bytes: int, captured_at: datetime) -> int:
     """Take rows until the package is full, and return their number."""
-    file_system, path = FileSystem.from_uri(package)
+    file_system, path = open_location(package)
     file_system.create_dir(path.rpartition("/")[0])
     index, offset = [], 0
     stamp, date = f"{captured_at:%Y%m%d%H%M%S}", f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"

@@ -43,7 +43,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        return np.fromiter(map(xxh3_64_intdigest, self.distinct.cast(pa.binary()).to_pylist()), np.uint64)
+        return word_hashes(self.distinct)
 
     def positions_in(self, others: pa.Array) -> np.ndarray:
         """Where each distinct word stands in `others`, or -1."""
@@ -58,3 +58,7 @@ class Words:
         pairs = np.sort(self.text_numbers() << 32 | values[self.codes])
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint64, len(words))

@@ -10,8 +10,9 @@ from urllib.parse import unquote, urlparse
 import pyarrow as pa
 import pytest
 
+from sitemill.llm.task_files import arrow_uri
 from sitemill.llm.warc_reader import read_index, read_records, with_originals
-from sitemill.llm.warc_writer import write_packages
+from sitemill.llm.warc_writer import unlisted_packages, write_packages
 from sitemill.llm.zip_directory import list_members
 from tests.comparison import assert_rows
 from tests.llm.corpus import LONG_TEXT, documents
@@ -95,3 +96,17 @@ def test_chosen_records_of_a_foreign_package_are_read(spark, tmp_path):
 def test_a_package_that_cannot_be_range_read_fails_with_its_name(spark, tmp_path, fault, message):
     with pytest.raises(Exception, match=f"bad.zip can't be read.*{message}"):
         read_index(packages(spark, foreign_package(tmp_path / "bad.zip", **fault))).count()
+
+
+def test_schemes_of_hadoop_are_translated_or_refused():
+    assert arrow_uri("s3a://bucket/a.zip") == "s3://bucket/a.zip"
+    with pytest.raises(ValueError, match="tasks can't open"):
+        arrow_uri("ftp://host/a.zip")
+
+
+def test_the_package_of_a_lost_task_is_named(spark, output):
+    write_packages(documents(spark, [(1, "http://a.example/", "page")], PAGES), output)
+    left_behind = foreign_package(Path(output, "packages", "lost.zip"))
+    assert [
+        urlparse(row.package).path for row in unlisted_packages(spark, output).collect()
+    ] == [str(left_behind)]
