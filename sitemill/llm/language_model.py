@@ -4,18 +4,17 @@ A word's probability is that of its class after the class of the word before, ti
 within its class. Exchange clustering finds the classes: it runs to its optimum on the most frequent
 words, and distributed sweeps (Uszkoreit and Brants, ACL 2008) then move every word of the corpus.
 
-The vocabulary is a table and may have any size. Its most common words, which would be hot keys in a
-join, are looked up inside the tasks; all others are joined.
+The vocabulary is a sharded table and may have any size. Every word is treated alike, so the model
+doesn't depend on how the corpus and the vocabulary are divided.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.llm.documents import whole_text
@@ -27,78 +26,41 @@ from sitemill.llm.exchange import (
     class_pairs,
     settle,
 )
-from sitemill.llm.pieces import (
-    Columns,
-    as_lists,
-    column_definition,
-    map_batches,
-    map_pieces,
-    pack,
-    pieces_of,
-    unpack,
+from sitemill.llm.model_files import read_model, write_model
+from sitemill.llm.pieces import PIECE_BYTES
+from sitemill.llm.word_shards import (
+    Piece,
+    answered,
+    encode_pieces,
+    look_up,
+    map_rows,
+    shard_count,
+    split_words,
+    tabulate,
 )
-from sitemill.llm.words import Words
-from sitemill.operators.joins import salted_lookup
-from sitemill.plans.workspace import materialize, releases_working_tables, working_tables
-
-_END, _RARE = 0, -1
-_TOKEN = np.dtype("<i4")
-_CONTEXT = np.dtype([("context", "<u2"), ("count", "<u4")])
-_RARE_TOKENS = "rare array<struct<word: string, before: int, after: int>>"
-_LONGEST_COMMON_WORD = 64
-_PIECE_BYTES = 6 * 1024**2
+from sitemill.plans.tasks import Batches, Columns, map_batches, single_rows, unpack
+from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables, working_tables
+from sitemill.sources.files import Location
+
+_WORD = np.dtype([("count", "<i8"), ("word_class", "<i2")])
+_UNKNOWN = np.array([(0, WAITING_CLASS)], _WORD)
+_MOST_CLASSES = 10_000
 _WORDS_AT_ONCE = 2_000
 _DISCOUNT = 0.5
 _BACKOFF_TOKENS = 10
 _UNIGRAM_PRIOR = 0.1
 
-
-@dataclass(frozen=True)
-class _Tokens:
-    """Texts of `sizes` tokens. An id is a position among the common words, or marks the next of `rare`."""
-
-    ids: np.ndarray
-    sizes: np.ndarray
-    rare: pa.Array
-
-    @classmethod
-    def stored_in(cls, piece: pa.RecordBatch) -> "_Tokens":
-        return cls(*unpack(piece["ids"], _TOKEN), piece["rare"].flatten())
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes)
-
-    def rare_with_neighbours(self, common_classes: np.ndarray) -> pa.Array:
-        """Each text's rare words with the classes beside them, which are null for a rare neighbour."""
-        is_rare = self.ids == _RARE
-        beside = (self.ids[np.flatnonzero(is_rare) + step] for step in (-1, 1))
-        before, after = (pa.array(common_classes[ids], pa.int32(), mask=ids == _RARE) for ids in beside)
-        fields = pa.StructArray.from_arrays([self.rare, before, after], ["word", "before", "after"])
-        return as_lists(fields, self.per_text(is_rare))
-
-
-@dataclass(frozen=True)
-class _CommonWords:
-    """The end of a text and then the common words by falling count, with one more entry for any rare word."""
-
-    words: pa.Array
-    counts: np.ndarray
-    classes: np.ndarray
-
-    def encode(self, texts: pa.Array) -> _Tokens:
-        words = Words.between_spaces(texts)
-        ids = words.positions_in(self.words).astype(_TOKEN)
-        rare = words.distinct.take(words.codes[(ids == _RARE)[words.codes]])
-        return _Tokens(words.terminated(ids, _END), words.sizes + 1, rare)
+# Gives each word of a stored piece a number, such as its class.
+Grouping = Callable[[pa.RecordBatch, pa.Array], np.ndarray]
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """`vocabulary` has every `word` with its `count` and `word_class`; `pairs` counts class bigrams."""
+    """`table` holds the count and class of every word in `shards`, and `pairs` counts class bigrams."""
 
-    vocabulary: DataFrame
+    table: DataFrame
+    shards: int
     pairs: np.ndarray
-    common: _CommonWords
 
     @classmethod
     def train(
@@ -108,33 +70,41 @@ class ClassBigramModel:
         classes: int = 16,
         seed_words: int = 1_000,
         sweeps: int = 2,
-        common_words: int = 2**18,
+        shard_words: int = 2**15,
+        piece_bytes: int = PIECE_BYTES,
     ) -> "ClassBigramModel":
         """Learn from the whole `text` of every row, repeated ones too. No rows give a model without words.
 
-        The `seed_words` most frequent words found the `classes`. Each of the `sweeps` judges words by
-        the classes of their neighbours among the at most `common_words` words that tasks hold. All
-        words move in the last sweep, and in earlier ones only those that are such neighbours.
+        The `seed_words` most frequent words found the `classes`. Each of the `sweeps` then moves every
+        word, by the classes of all its neighbours. `shard_words` and `piece_bytes` say how much of the
+        vocabulary and of the corpus a task holds at a time, and have no effect on the model.
         """
-        if min(classes, sweeps) < 1:
-            raise ValueError("there must be at least one class and one sweep")
-        texts, n_classes = documents.select(whole_text()), classes + RESERVED_CLASSES
+        if sweeps < 1 or not 1 <= classes <= _MOST_CLASSES:
+            raise ValueError(f"there must be at least one sweep, and from 1 to {_MOST_CLASSES} classes")
+        n_classes, corpus, vocabulary = classes + RESERVED_CLASSES, Checkpoint(), Checkpoint()
+
+        def looked_up(row: pa.RecordBatch, words: pa.Array) -> np.ndarray:
+            return answered(row, words, shards, _WORD)["word_class"]
+
         with working_tables() as keep:
-            common = _common_words(materialize(_word_counts(texts)), common_words)
-            corpus = materialize(_encoded(texts, common).withColumn("row", F.monotonically_increasing_id()))
-            common, pairs = _seeded(corpus, common, seed_words, n_classes)
+            pieces = corpus.save(encode_pieces(documents.select(whole_text()), piece_bytes))
+            shards = shard_count(pieces, shard_words)
+            classes_of, pairs = _seeded(pieces, _most_frequent(pieces, shards, seed_words), n_classes)
             for remaining in reversed(range(sweeps)):
-                vocabulary = materialize(_sweep(corpus, common, pairs, with_rare=not remaining))
-                moved = vocabulary.where(F.col("id") != _RARE).select("id", "word_class").toArrow()
-                common.classes[moved["id"].to_numpy()] = moved["word_class"].to_numpy()
-                pairs = _count_pairs(corpus, common.classes, n_classes)
-            vocabulary = keep(vocabulary.drop("id"))
-            common.counts[_END] = pairs[END_CLASS].sum()
-            pairs[WAITING_CLASS] = pairs[:, WAITING_CLASS] = 0
-            return cls(vocabulary, pairs + _count_rare_pairs(corpus, common, vocabulary, n_classes), common)
+                table = vocabulary.save(_sweep(pieces, shards, classes_of, pairs))
+                pieces, classes_of = look_up(pieces, table, shards, _UNKNOWN), looked_up
+                if remaining:
+                    pieces = corpus.save(pieces)
+                pairs = _count_pairs(pieces, classes_of, n_classes)
+            return cls(keep(table), shards, pairs)
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        """Every `word` with its `count` and `word_class`."""
+        return _listed(self.table).withColumn("word", F.col("word").cast("string"))
 
     @releases_working_tables
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, *, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         """Give each row its `doc_id`, the log10 probability of its text as `score`, and its `perplexity`.
 
         Tokens are the words between ASCII white space, with A to Z lower-cased, and one end.
@@ -144,60 +114,50 @@ class ClassBigramModel:
         A null or wordless text is the end alone, and texts of any length are scored whole. Rows with
         null or repeated ids are each scored by themselves. Other columns are ignored. No rows give no rows.
         """
-        common, (transitions, class_mass, distinct_words) = self.common, self._smoothed()
+        shards, (transitions, class_mass, distinct_words) = self.shards, self._smoothed()
         train_tokens = round(self.pairs.sum())
         unigram_total = train_tokens + _UNIGRAM_PRIOR * (distinct_words + (train_tokens > 0) + 1)
-        emissions = np.log10(np.maximum(common.counts - _DISCOUNT, _DISCOUNT) / class_mass[common.classes])
-        unigrams = np.log10((common.counts + _UNIGRAM_PRIOR) / unigram_total)
-        between_common = transitions.copy()
-        emissions[[_END, _RARE]] = unigrams[_RARE] = 0
-        between_common[WAITING_CLASS] = between_common[:, WAITING_CLASS] = 0
-
-        def score_common(piece: pa.RecordBatch) -> Iterator[Columns]:
-            tokens = common.encode(piece["text"])
-            classes = common.classes[tokens.ids]
-            yield {
-                "doc_id": piece["doc_id"],
-                "n_tokens": tokens.sizes,
-                "n_known": tokens.per_text((common.counts > 0)[tokens.ids]),
-                "base_score": tokens.per_text(unigrams[tokens.ids]),
-                "score": tokens.per_text(
-                    emissions[tokens.ids] + between_common[np.roll(classes, 1), classes]
-                ),
-                "rare": tokens.rare_with_neighbours(common.classes),
+
+        def score_piece(row: pa.RecordBatch) -> Columns:
+            piece = Piece.stored_in(row)
+            known = answered(row, piece.words, shards, _WORD)
+            counts, classes = known["count"], known["word_class"]
+            emissions = np.where(
+                counts > 0, (counts - _DISCOUNT) / class_mass[classes], 1 / (distinct_words + 1)
+            )
+            classes[0], emissions[0] = END_CLASS, 1
+            starts, path = np.flatnonzero(np.roll(piece.codes, 1) == 0), classes[piece.codes]
+
+            def per_text(of_words: np.ndarray) -> np.ndarray:
+                return np.add.reduceat(of_words[piece.codes], starts)
+
+            steps = np.add.reduceat(transitions[np.roll(path, 1), path], starts)
+            return {
+                "doc_id": row["doc_id"].flatten(),
+                "n_tokens": np.diff(starts, append=len(path)),
+                "n_known": per_text(counts > 0),
+                "train_tokens": np.full(len(starts), train_tokens),
+                "base_score": per_text(np.log10((counts + _UNIGRAM_PRIOR) / unigram_total)),
+                "score": steps + per_text(np.log10(emissions)),
             }
 
         texts = documents.select("doc_id", whole_text())
-        schema = f"n_tokens bigint, n_known bigint, base_score double, score double, {_RARE_TOKENS}"
-        scored = map_pieces(texts, score_common, f"{column_definition(texts, 'doc_id')}, {schema}")
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-
-        count, word_class = F.col("count"), F.col("word_class")
-        table, size = F.lit(transitions.ravel()), len(transitions)
-        leaving = F.zeroifnull(table[word_class * size + F.col("after")])
-        transition = table[F.col("before") * size + word_class] + leaving
-        emission = F.coalesce(
-            (count - _DISCOUNT) / F.lit(class_mass)[word_class], F.lit(1 / (distinct_words + 1))
-        )
-        rare = _looked_up(scored, self.vocabulary).groupBy("row")
-        rare = rare.agg(
-            F.count(count).alias("rare_n_known"),
-            F.sum(F.log10((F.zeroifnull(count) + _UNIGRAM_PRIOR) / unigram_total)).alias("rare_base_score"),
-            F.sum(transition + F.log10(emission)).alias("rare_score"),
-        )
-        sums = {
-            name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", "base_score", "score")
-        }
-        scored = scored.join(rare, "row", "left").withColumns(sums)
-        return scored.select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            F.lit(train_tokens).cast("long").alias("train_tokens"),
-            "base_score",
-            "score",
-            F.expr("pow(10, -score / n_tokens) AS perplexity"),
-        )
+        pieces = look_up(materialize(encode_pieces(texts, piece_bytes)), self.table, shards, _UNKNOWN)
+        schema = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+        scores = map_rows(pieces, score_piece, f"doc_id {dict(texts.dtypes)['doc_id']}, {schema}")
+        return materialize(scores).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        spark = self.table.sparkSession
+        with Location(spark, path).published() as staging:
+            self.table.write.parquet(f"{staging}/vocabulary")
+            write_model(spark, f"{staging}/model.json", {"shards": self.shards, "pairs": self.pairs})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ClassBigramModel":
+        saved = read_model(spark, f"{path}/model.json")
+        return cls(spark.read.parquet(f"{path}/vocabulary"), saved["shards"], saved["pairs"])
 
     def _smoothed(self) -> tuple[np.ndarray, np.ndarray, int]:
         """The log10 transition probabilities, each class's discounted count, and the number of words.
@@ -222,147 +182,82 @@ class ClassBigramModel:
         return np.log10(np.maximum(transitions, np.finfo(float).tiny)), class_mass, distinct_words
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(piece: pa.RecordBatch) -> Iterator[Columns]:
-        words = Words.between_spaces(piece["text"])
-        yield {"word": words.distinct, "count": np.bincount(words.codes)}
+def _listed(table: DataFrame) -> DataFrame:
+    """A table of shards as one row for each `word`, which is given as bytes."""
+
+    def unpacked(shard: pa.RecordBatch) -> Columns:
+        values = unpack(shard["values"], _WORD)[0]
+        return {"word": split_words(shard["words"]), **{name: values[name].copy() for name in _WORD.names}}
 
-    counted = map_pieces(texts, count, "word string, count bigint", piece_bytes=_PIECE_BYTES)
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+    return map_rows(table, unpacked, "word binary, count bigint, word_class int").where("length(word) > 0")
 
 
-def _common_words(counts: DataFrame, most: int) -> _CommonWords:
-    """At most `most` short words, all waiting. A histogram of the counts tells where to stop."""
-    band = F.floor(16 * F.log2("count"))
-    short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    histogram = sorted(short.groupBy(band).count().collect(), reverse=True)
-    fitting = [
-        row[0] for row, words in zip(histogram, accumulate(row[1] for row in histogram)) if words <= most
-    ]
-    chosen = short.where(band.isin(fitting)).toArrow().sort_by(
-        [("count", "descending"), ("word", "ascending")]
-    )
-    words = pa.concat_arrays([pa.array([""]), *chosen["word"].cast(pa.string()).chunks])
-    classes = np.concatenate([[END_CLASS], np.full(len(words), WAITING_CLASS)]).astype(_TOKEN)
-    return _CommonWords(words, np.concatenate([[0], chosen["count"].to_numpy(), [0]]), classes)
+def _most_frequent(pieces: DataFrame, shards: int, most: int) -> pa.Array:
+    """The end of a text, and then the `most` frequent words."""
 
+    def occurrences(row: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        piece = Piece.stored_in(row)
+        return piece.words, piece.codes
 
-def _encoded(texts: DataFrame, common: _CommonWords) -> DataFrame:
-    def encode(piece: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = common.encode(piece["text"])
-        rare = as_lists(tokens.rare, tokens.per_text(tokens.ids == _RARE))
-        yield {"ids": pack(tokens.ids, tokens.sizes), "rare": rare}
+    def counted(totals: np.ndarray) -> np.ndarray:
+        return np.rec.fromarrays([totals[:, 0], np.full(len(totals), WAITING_CLASS)], dtype=_WORD)
 
-    return map_pieces(texts, encode, "ids binary, rare array<string>", piece_bytes=_PIECE_BYTES)
+    counts = _listed(tabulate(pieces, shards, 1, occurrences, counted))
+    return pa.array([b"", *(bytes(row.word) for row in counts.orderBy(F.desc("count"), "word").take(most))])
 
 
-def _seeded(
-    corpus: DataFrame, common: _CommonWords, seed_words: int, n_classes: int
-) -> tuple[_CommonWords, np.ndarray]:
-    """Cluster the most frequent words on their bigrams in the whole corpus, and count the class pairs."""
-    seeds = min(seed_words, len(common.words) - 1)
-    groups = np.minimum(np.arange(len(common.classes)), seeds + 1)
-    bigrams = _count_pairs(corpus, groups, seeds + 2)
+def _seeded(pieces: DataFrame, seeds: pa.Array, n_classes: int) -> tuple[Grouping, np.ndarray]:
+    """Cluster the seeds on their bigrams in the whole corpus, and count the class pairs. All others wait."""
+
+    def seed_numbers(row: pa.RecordBatch, words: pa.Array) -> np.ndarray:
+        return pc.index_in(words, seeds).fill_null(len(seeds)).to_numpy()
+
+    bigrams = _count_pairs(pieces, seed_numbers, len(seeds) + 1)
     classes = settle(bigrams, n_classes)
-    return replace(common, classes=classes[groups].astype(_TOKEN)), class_pairs(bigrams, classes, n_classes)
-
-
-def _sweep(corpus: DataFrame, common: _CommonWords, pairs: np.ndarray, with_rare: bool) -> DataFrame:
-    """Each `word` with its `id`, its `count` and the `word_class` to which it moves."""
-    width, homes = 2 * len(pairs), common.classes.copy()
-
-    def gather(piece: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = _Tokens.stored_in(piece)
-        classes, numbers, words = homes[tokens.ids], np.maximum(tokens.ids, _END), common.words
-        if with_rare:
-            rare = tokens.rare.dictionary_encode()
-            numbers[tokens.ids == _RARE] = len(words) + rare.indices.to_numpy()
-            words = pa.concat_arrays([words, rare.dictionary])
-        moves = numbers != _END
-        cells = np.stack([np.roll(classes, 1)[moves], np.roll(classes, -1)[moves] + len(pairs)])
-        cells = cells.astype(np.min_scalar_type(len(words) * width))
-        cells += numbers[moves].astype(cells.dtype) * width
-        cells, counts = np.unique(cells, return_counts=True)
-        entries = np.rec.fromarrays([cells % width, counts], dtype=_CONTEXT)
-        numbers, sizes = np.unique(cells // width, return_counts=True)
-        ids = np.where(numbers < len(common.words), numbers.astype(_TOKEN), _RARE)
-        yield {"word": words.take(numbers), "id": ids, "contexts": pack(entries, sizes)}
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for words, contexts in _summed_contexts(batches, width):
-            best = best_classes(contexts, homes[words["id"].to_numpy()], pairs)
-            count = contexts[:, : len(pairs)].sum(axis=1).astype(np.int64)
-            yield {"word": words["word"], "id": words["id"], "count": count, "word_class": best}
-
-    gathered = map_pieces(corpus, gather, "word string, id int, contexts binary", "ids", _PIECE_BYTES)
-    by_word = gathered.repartition("word").sortWithinPartitions("word")
-    return map_batches(by_word, move, "word string, id int, count bigint, word_class int")
-
-
-def _summed_contexts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
-    tuple[pa.RecordBatch, np.ndarray]
-]:
-    """Add up the rows of each word as they stream by in order. The last word waits for the next part."""
-    waiting = None
-    for batch in batches:
-        for start in range(0, len(batch), _WORDS_AT_ONCE):
-            part = batch.slice(start, _WORDS_AT_ONCE)
-            numbers = pc.dictionary_encode(part["word"]).indices.to_numpy()
-            words = part.select(["word", "id"]).filter(np.diff(numbers, prepend=-1) > 0)
-            entries, sizes = unpack(part["contexts"], _CONTEXT)
-            cells = np.repeat(numbers, sizes) * width + entries["context"]
-            contexts = np.bincount(cells, entries["count"], len(words) * width).reshape(-1, width)
-            if waiting and waiting[0]["word"][0] == words["word"][0]:
-                contexts[:1] += waiting[1]
-            elif waiting:
-                words, contexts = pa.concat_batches([waiting[0], words]), np.vstack([waiting[1], contexts])
-            if len(words) > 1:
-                yield words[:-1], contexts[:-1]
-            waiting = words[-1:], contexts[-1:]
-    if waiting:
-        yield waiting
-
-
-def _count_pairs(corpus: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
-    """How often each of `size` groups of token ids follows each."""
-
-    def count(piece: pa.RecordBatch) -> np.ndarray:
-        after = groups[unpack(piece["ids"], _TOKEN)[0]]
-        return np.bincount(np.roll(after, 1) * size + after, minlength=size * size)
+    return lambda row, words: classes[seed_numbers(row, words)], class_pairs(bigrams, classes, n_classes)
 
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = sum(map(count, pieces_of(batches, "ids")), np.zeros(size * size, np.int64))
-        yield {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    return _as_matrix(map_batches(corpus.select("ids"), count_all, "cell bigint, count bigint"), size)
+def _sweep(pieces: DataFrame, shards: int, classes_of: Grouping, pairs: np.ndarray) -> DataFrame:
+    """The table in which every word has moved to its best class.
 
+    A word's occurrences are counted three times: by the class before, the class after and its own.
+    """
+    width = 3 * len(pairs)
 
-def _count_rare_pairs(
-    corpus: DataFrame, common: _CommonWords, vocabulary: DataFrame, size: int
-) -> np.ndarray:
-    """The class pairs of the bigrams that hold a rare word."""
-    classes = common.classes
+    def contexts(row: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        piece = Piece.stored_in(row)
+        cell_type = np.min_scalar_type(len(piece.words) * width)
+        path, rows = classes_of(
+            row, piece.words
+        ).astype(cell_type)[piece.codes], piece.codes.astype(cell_type)
+        sides = (np.roll(path, step) + side * len(pairs) for side, step in enumerate((1, -1, 0)))
+        return piece.words, np.concatenate([rows * width + columns for columns in sides])
 
-    def locate(piece: pa.RecordBatch) -> Iterator[Columns]:
-        yield {"row": piece["row"], "rare": _Tokens.stored_in(piece).rare_with_neighbours(classes)}
+    def moved(totals: np.ndarray) -> np.ndarray:
+        beside, own = np.hsplit(totals, [2 * len(pairs)])
+        homes, cuts = own.argmax(axis=1), range(_WORDS_AT_ONCE, len(totals), _WORDS_AT_ONCE)
+        best = [best_classes(*part, pairs) for part in zip(np.split(beside, cuts), np.split(homes, cuts))]
+        best = np.where(homes == END_CLASS, END_CLASS, np.concatenate(best))
+        return np.rec.fromarrays([own.sum(axis=1), best], dtype=_WORD)
 
-    tokens = _looked_up(map_pieces(corpus, locate, f"row bigint, {_RARE_TOKENS}", "ids"), vocabulary)
-    cells = tokens.selectExpr(f"stack(2, before * {size} + word_class, word_class * {size} + after) AS cell")
-    return _as_matrix(cells.dropna().withColumn("count", F.lit(1)), size)
+    return tabulate(pieces, shards, width, contexts, moved)
 
 
-def _looked_up(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The rare tokens of each `row`, with `count`, `word_class` and the class `before` filled in."""
-    tokens = texts.select("row", F.posexplode("rare")).select("row", "pos", "col.*")
-    tokens = salted_lookup(tokens, vocabulary, ["word"], ["row", "pos"], "left").fillna(
-        WAITING_CLASS, "word_class"
-    )
-    rare_before = F.lag("word_class").over(Window.partitionBy("row").orderBy("pos"))
-    return tokens.withColumn("before", F.coalesce("before", rare_before))
+def _count_pairs(pieces: DataFrame, groups_of: Grouping, size: int) -> np.ndarray:
+    """How often each of `size` groups of words follows each."""
 
+    def count(row: pa.RecordBatch) -> np.ndarray:
+        piece = Piece.stored_in(row)
+        after = groups_of(row, piece.words).astype(np.int64)[piece.codes]
+        return np.bincount(np.roll(after, 1) * size + after, minlength=size * size)
+
+    def count_all(batches: Batches) -> Iterator[Columns]:
+        counts = sum(map(count, single_rows(batches)), np.zeros(size * size, np.int64))
+        yield {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-def _as_matrix(cells: DataFrame, size: int) -> np.ndarray:
-    summed = cells.groupBy("cell").sum("count").toArrow()
+    summed = map_batches(
+        pieces, count_all, "cell bigint, count bigint"
+    ).groupBy("cell").sum("count").toArrow()
     matrix = np.zeros(size * size)
     matrix[summed[0].to_numpy()] = summed[1].to_numpy()
     return matrix.reshape(size, size)

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from sitemill.llm import language_model
-from sitemill.llm.exchange import END_CLASS, WAITING_CLASS, class_pairs, settle
+from sitemill.llm.exchange import END_CLASS, WAITING_CLASS, best_classes, class_pairs, settle
 from sitemill.llm.jobs import language_model_scores
 from sitemill.llm.language_model import ClassBigramModel
 from tests.comparison import assert_rows, run_sql
-from tests.llm.corpus import ODD_DOCUMENTS, documents, tokens
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, tokens
 
 END = b""
 
@@ -48,9 +48,9 @@ def test_exchange_ends_where_no_single_move_gains():
         assert gain <= 1e-6
 
 
-def test_words_outside_the_seed_and_the_tasks_join_their_part_of_speech(spark):
+def test_words_outside_the_seed_join_their_part_of_speech(spark):
     table = documents(spark, sentences(1_500))
-    model = ClassBigramModel.train(table, classes=3, seed_words=70, common_words=85)
+    model = ClassBigramModel.train(table, classes=3, seed_words=70)
     members = {(row.word[0], row.word_class) for row in model.vocabulary.collect()}
     assert len(members) == len({word_class for _, word_class in members}) == 3
     scored = model.score(documents(spark, [(1, "d1 n2 v3 d2 n5"), (2, "n5 d2 d1 v3 n2")]))
@@ -58,13 +58,46 @@ def test_words_outside_the_seed_and_the_tasks_join_their_part_of_speech(spark):
     assert fluent < 20 < 1_000 < scrambled
 
 
-@pytest.mark.parametrize("common_words", [40, 2**18])
-def test_counts_and_scores_equal_a_plain_computation(spark, monkeypatch, common_words):
+def test_the_model_is_the_same_however_it_is_divided_and_after_saving(spark, configure, output):
+    table = documents(spark, ODD_DOCUMENTS + sentences(300))
+    whole = ClassBigramModel.train(table, classes=4, seed_words=20, shard_words=2**18)
+    scores = whole.score(table).collect()
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    )
+    ClassBigramModel.train(table, classes=4, seed_words=20, shard_words=40, piece_bytes=500).save(output)
+    divided = ClassBigramModel.load(spark, output)
+    assert divided.shards > 10 * whole.shards
+    assert_rows(divided.vocabulary, whole.vocabulary)
+    assert_rows(divided.score(table, piece_bytes=300), scores)
+
+
+def test_a_sweep_moves_every_word_by_the_classes_of_all_its_neighbours(spark):
+    chance = random.Random(27)
+    rows = sentences(100) + [(i, prose(chance, 8, 300)) for i in range(60)]
+    once, twice = (
+        ClassBigramModel.train(
+            documents(spark, rows), classes=4, seed_words=5, sweeps=sweeps
+        ) for sweeps in (1, 2)
+    )
+    classes = {row.word.encode(): row.word_class for row in once.vocabulary.collect()}
+    contexts = {word: np.zeros((2, 6)) for word in [*classes, END]}
+    for before, after in (pair for row in rows for pair in pairwise([END, *tokens(row[1]), END])):
+        contexts[after][0, classes.get(before, END_CLASS)] += 1
+        contexts[before][1, classes.get(after, END_CLASS)] += 1
+    homes = np.array(list(classes.values()))
+    best = best_classes(np.array([contexts[word].ravel() for word in classes]), homes, once.pairs)
+    assert (homes != WAITING_CLASS).all() and (best != homes).any()
+    assert_rows(twice.vocabulary.drop("count"), zip(map(bytes.decode, classes), best.tolist()))
+
+
+@pytest.mark.parametrize("shard_words", [40, 2**18])
+def test_counts_and_scores_equal_a_plain_computation(spark, monkeypatch, shard_words):
     monkeypatch.setattr(language_model, "_WORDS_AT_ONCE", 50)
     training = ODD_DOCUMENTS + sentences(200) + [(-9, ("x" * 100 + " ") * 300)]
     rows = training + [(900, "unseen d1 never heard n3 w4 w9"), (901, "unseen")]
     model = ClassBigramModel.train(
-        documents(spark, training), classes=4, seed_words=20, common_words=common_words
+        documents(spark, training), classes=4, seed_words=20, shard_words=shard_words
     )
     counts = Counter(token for _, text, *_ in training for token in tokens(text))
     assert_rows(model.vocabulary.select("word", "count"), [(word.decode(), n) for word, n in counts.items()])
