@@ -4,15 +4,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemill.llm.pieces import Columns, column_definition, map_pieces, offsets_of
+from sitemill.llm.pieces import column_definition, map_pieces
 from sitemill.llm.voters import Lexicons, plain_words
+from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.tasks import Columns, offsets_of
 from sitemill.plans.workspace import Checkpoint, materialize, working_tables
 
 _STEM_LENGTHS = range(4, 9)
-_LONGEST_TERM = 40
 _FEWEST_SIGHTINGS = 4
 _SURE, _LIKELY = 0.97, 0.8
 # The log-likelihood ratio that a term must reach against being spread like all words.
@@ -21,44 +22,65 @@ _LEAST_EVIDENCE = 10
 _FAMILY_FACTORS = {"family_a": 0x9E3779B97F4A7C15, "family_b": 0xC2B2AE3D27D4EB4F}
 
 
-def revise_lexicons(lexicons: Lexicons, texts: DataFrame, labels: DataFrame, max_terms: int) -> Lexicons:
-    """Add lexicons of the words and stems that occur nearly only in toxic texts, `max_terms` at most.
+def revise_lexicons(lexicons: Lexicons, texts: DataFrame, labels: DataFrame, attested_only: bool) -> Lexicons:
+    """Add lexicons of all words and stems that are far likelier than other words to be in a toxic text.
 
     Listed terms that the labels refute are dropped, since abuse in one language may be a plain word
-    in another. Near copies would pass all their words off as typical of their label, so one speaks
-    for them. `labels` has one row of `doc_id` and `toxic` per document and is small enough to broadcast.
+    in another. With `attested_only`, so are those that no toxic text holds. Near copies would pass all
+    their words off as typical of their label, so one speaks for them.
+
+    `labels` is a written sample with one row of `doc_id`, `toxic` and `weight` per document. Its size
+    bounds the terms that are gathered, as each occurs in several of its toxic texts.
     """
-    listed = [term for terms in lexicons.values() for term in terms]
+    listed = {term for terms in lexicons.values() for term in terms}
+    weights = {0: 1.0, 1: 1.0, **dict(labels.select("toxic", "weight").distinct().collect())}
+
+    def toxic_rate(toxic: Column | int, clean: Column | int) -> Column | float:
+        return weights[1] * toxic / (weights[1] * toxic + weights[0] * clean)
+
     with working_tables():
-        speakers = materialize(_one_per_family(texts.join(F.broadcast(labels), "doc_id")))
-        state = Checkpoint()
-        words = _documents_per_word(texts.join(F.broadcast(speakers), "doc_id"))
-        words = state.save(words, base_rate=F.try_divide(F.sum("toxic"), F.sum("seen")))
-        base_rate = state.metrics["base_rate"]
-        if not base_rate or base_rate >= _LIKELY:
-            return lexicons
-        is_refuted = F.col("term").isin(listed) & (F.col("rate") < min(2 * base_rate, 0.5))
-        is_telling = (F.col("rate") >= _LIKELY) & (F.col("evidence") >= _LEAST_EVIDENCE)
-        rated = materialize(_rated_terms(words, base_rate).where(is_refuted | is_telling))
-        refuted = {row.term for row in rated.where(is_refuted).collect()}
-        revised = {name: [term for term in terms if term not in refuted] for name, terms in lexicons.items()}
-        for term, rate, _ in rated.where(is_telling).orderBy(F.desc("evidence"), "term").take(max_terms):
+        speakers = materialize(_one_per_family(texts.join(broadcast_if_small(labels), "doc_id")))
+        toxic, clean, state = F.col("toxic"), F.col("seen") - F.col("toxic"), Checkpoint()
+        words = _documents_per_word(texts.join(broadcast_if_small(speakers), "doc_id"))
+        words = state.save(words, toxic=F.zeroifnull(F.sum(toxic)) + 1, clean=F.zeroifnull(F.sum(clean)) + 1)
+        base_rate, rate = toxic_rate(**state.metrics), toxic_rate(toxic, clean)
+        is_listed, is_frequent = F.col("term").isin(listed), F.col("seen") >= _FEWEST_SIGHTINGS
+        is_typical = (rate >= max(_LIKELY, (1 + base_rate) / 2)) & (
+            _evidence(**state.metrics) >= _LEAST_EVIDENCE
+        )
+        stem_lengths = {*_STEM_LENGTHS, *(len(term) - 1 for term in listed if term.endswith("*"))}
+        rated = _with_stems(words, stem_lengths).select(
+            "term",
+            rate.alias("rate"),
+            (is_frequent & (rate < min(2 * base_rate, 0.5))).alias("is_refuted"),
+            (is_frequent & is_typical).alias("is_telling"),
+        )
+        rated = sorted(rated.where(is_listed | F.col("is_telling")).collect())
+
+    upheld = {row.term for row in rated if row.rate > 0} if attested_only else listed
+    upheld -= {row.term for row in rated if row.is_refuted}
+    revised = {name: [term for term in terms if term in upheld] for name, terms in lexicons.items()}
+    for term, rate, _, is_telling in rated:
+        if is_telling:
             name = f"{'sure' if rate >= _SURE else 'likely'} {'stems' if term.endswith('*') else 'words'}"
             revised.setdefault(name, []).append(term)
-        return revised
+    return revised
 
 
-def _rated_terms(words: DataFrame, base_rate: float) -> DataFrame:
-    """Each word and stem as a `term`, with the `rate` of its sightings that are toxic and the `evidence`."""
-    word, toxic, seen = F.col("word"), F.col("toxic"), F.col("seen")
-    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS)
+def _with_stems(words: DataFrame, lengths: set[int]) -> DataFrame:
+    """Each word and each of its stems as a `term`, with how often it is `seen` and how often `toxic`."""
+    word = F.col("word")
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in sorted(lengths))
     terms = words.withColumn("term", F.explode(F.array(word, *stems))).dropna().groupBy("term")
-    terms = terms.agg(F.sum(toxic).alias("toxic"), F.sum(seen).alias("seen")).where(seen >= _FEWEST_SIGHTINGS)
-    rate = toxic / seen
-    evidence = toxic * F.log(rate / base_rate) + F.zeroifnull(
-        (seen - toxic) * F.log((1 - rate) / (1 - base_rate))
+    return terms.agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
+
+
+def _evidence(toxic: int, clean: int) -> Column:
+    """The log-likelihood ratio of a term's sightings against their being divided like those of all words."""
+    sides = (F.col("toxic"), toxic), (F.col("seen") - F.col("toxic"), clean)
+    return sum(
+        F.zeroifnull(own * F.log(own / F.col("seen") * (toxic + clean) / whole)) for own, whole in sides
     )
-    return terms.select("term", rate.alias("rate"), evidence.alias("evidence"))
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
@@ -92,5 +114,4 @@ def _documents_per_word(labelled: DataFrame) -> DataFrame:
         yield {"word": words.distinct, "seen": np.bincount(codes), "toxic": toxic}
 
     counts = map_pieces(labelled, count, "word string, seen bigint, toxic bigint")
-    counts = counts.where(F.length("word") <= _LONGEST_TERM).groupBy("word")
-    return counts.agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    return counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))

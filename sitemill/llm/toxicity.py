@@ -6,22 +6,26 @@ A logistic regression on hashed words and lexicon hits is trained on those and g
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitemill.llm.documents import whole_text
+from sitemill.llm.documents import valid_text
 from sitemill.llm.label_model import LabelModel
 from sitemill.llm.lexicon_mining import revise_lexicons
-from sitemill.llm.pieces import Columns, as_lists, map_pieces, piece_slices, release_memory
+from sitemill.llm.model_files import read_model, write_model
+from sitemill.llm.pieces import column_definition, map_pieces, score_in_pieces
+from sitemill.llm.samples import stratified_sample
 from sitemill.llm.voters import LEXICONS, PATTERNS, Evidence, Lexicons, Voters
-from sitemill.plans.workspace import materialize, working_tables
+from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.tasks import Columns, as_lists
+from sitemill.plans.workspace import Checkpoint, materialize, working_tables
 
 _HASHED_WORDS = 2**16
 _MOST_VOTERS = 20
@@ -29,6 +33,9 @@ _PENALTY = 1e-5
 _ITERATIONS = 40
 _ROWS_PER_TASK = 4_000
 _LEAST_WEIGHT = 1e-4
+# The number of documents that the prior belief in a voter is worth.
+_PRIOR_DOCUMENTS = 10
+_EXAMPLES = StructType().add("features", VectorUDT()).add("toxic", "double").add("documents", "integer")
 
 
 @dataclass(frozen=True)
@@ -46,36 +53,44 @@ class ToxicityModel:
         *,
         lexicons: Lexicons = LEXICONS,
         patterns: Mapping[str, str] = PATTERNS,
+        attested_only: bool = False,
         max_labels: int = 200_000,
-        max_terms: int = 20_000,
         training_rows: int = 20_000,
     ) -> "ToxicityModel":
         """Learn from the texts of `documents`, and from any `labels` of `doc_id` and `toxic` (0 or 1).
 
-        At most `max_labels` labels are used, chosen by hash. They add mined lexicons of at most
-        `max_terms` terms, and fix the label model's posterior for their documents. The classifier is
-        fitted to about `training_rows` distinct texts, chosen by hash. Votes are counted over all rows,
-        and only the count of each combination of at most twenty votes is gathered.
+        At most `max_labels` labels are used, up to half of them for the rarer class. They add mined
+        lexicons and fix the label model's posterior for their documents. With `attested_only`, the
+        given lexicons keep just the terms that a toxic labelled text holds.
 
-        Null labels and labels without a document are ignored; conflicting ones count as toxic.
-        A model that has seen no document scores every text as clean.
+        Votes are counted over all rows, and only the count of each combination of at most twenty votes
+        is gathered. The classifier is fitted to `training_rows` distinct texts, shared evenly among
+        those combinations, so that even the rarest kind of abuse is among them. The draw needs no
+        correction: it depends on the votes alone, and a posterior given the votes is the same in any draw.
+
+        Null labels and labels without a document are ignored; conflicting ones count as toxic. A null
+        text is an empty one, texts of any length are read whole, repeated rows each vote, and other
+        columns are ignored. A voter that never votes keeps its prior accuracy.
         """
-        texts = documents.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+        texts = documents.select("doc_id", valid_text("text"))
         labels = texts.selectExpr("doc_id", "0 AS toxic").limit(0) if labels is None else labels
         known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         with working_tables():
-            known = materialize(_hash_sample(known, "doc_id", max_labels, known.count()).limit(max_labels))
-            voters = Voters(revise_lexicons(lexicons, texts, known, max_terms), patterns)
+            known = materialize(known.join(documents.select("doc_id").distinct(), "doc_id"))
+            known = stratified_sample(known, "toxic", "doc_id", max_labels)
+            voters = Voters(revise_lexicons(lexicons, texts, known, attested_only), patterns)
             if len(voters.names) > _MOST_VOTERS:
                 raise ValueError(
                     f"there may be at most {_MOST_VOTERS} voters; merge some lexicons or patterns"
                 )
-            votes, counts, seen = _count_votes(texts.join(F.broadcast(known), "doc_id", "left"), voters)
-            label_model = LabelModel.fit(votes, counts, seen, voters.says_toxic)
-            sample = _hash_sample(texts.select("text"), "text", training_rows, counts.sum()).distinct()
-            tasks = int(min(training_rows, counts.sum())) // _ROWS_PER_TASK + 1
-            return cls(voters, label_model, *_fit_classifier(sample, voters, label_model, tasks))
+            texts = texts.withColumn("content", F.xxhash64("text"))
+            voted = materialize(_voted(texts, voters))
+            label_model = _fit_label_model(voted.join(broadcast_if_small(known), "doc_id", "left"), voters)
+            distinct = materialize(voted.select("votes", "content").distinct())
+            drawn = broadcast_if_small(stratified_sample(distinct, "votes", "content", training_rows))
+            sample = texts.join(drawn, "content", "left_semi").select("text").distinct()
+            return cls(voters, label_model, *_fit_classifier(sample, voters, label_model))
 
     def score(self, text: Column | str) -> Column:
         """The probability, from 0 to 1, that a text is toxic.
@@ -90,37 +105,44 @@ class ToxicityModel:
             margins = intercept + np.bincount(rows, values * weights[features], len(texts))
             return (1 + np.tanh(margins / 2)) / 2
 
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            scores = np.concatenate([score_piece(texts[piece]) for piece in piece_slices(texts)])
-            release_memory()
-            return pa.array(scores)
-
-        return toxicity(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return score_in_pieces(score_piece, valid_text(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        voters = {"lexicons": self.voters.lexicons, "patterns": self.voters.patterns}
+        write_model(spark, path, {**vars(self), "voters": voters, "label_model": asdict(self.label_model)})
 
-def _hash_sample(rows: DataFrame, column: str, wanted: int, total: int) -> DataFrame:
-    return rows.where(F.pmod(F.xxhash64(column), F.lit(max(int(total), 1))) < wanted)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = read_model(spark, path)
+        return cls(Voters(**saved.pop("voters")), LabelModel(**saved.pop("label_model")), **saved)
 
 
-def _count_votes(texts: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each combination of votes and label: the votes, the number of documents, and the label or NaN."""
+def _voted(texts: DataFrame, voters: Voters) -> DataFrame:
+    """Each row's `doc_id` and `content`, with one bit of `votes` for each voter."""
     bits = 1 << np.arange(len(voters.names))
 
     def vote(piece: pa.RecordBatch) -> Iterator[Columns]:
-        yield {"votes": voters.consult(piece["text"]).votes @ bits, "toxic": piece["toxic"]}
+        votes = voters.consult(piece["text"]).votes @ bits
+        yield {"doc_id": piece["doc_id"], "content": piece["content"], "votes": votes}
 
-    voted = map_pieces(texts.select("text", "toxic"), vote, "votes bigint, toxic int")
-    tally = voted.groupBy("votes", "toxic").count().toArrow().sort_by(
-        [("votes", "ascending"), ("toxic", "ascending")]
-    )
+    return map_pieces(texts, vote, f"{column_definition(texts, 'doc_id')}, content bigint, votes bigint")
+
+
+def _fit_label_model(voted: DataFrame, voters: Voters) -> LabelModel:
+    """Fit to the tally of `votes` and `toxic`, in which each prior belief counts as one labelled document."""
+    tally = voted.groupBy("votes", "toxic").count().toArrow()
+    tally = tally.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     votes, labels, counts = (column.to_numpy() for column in tally.columns)
-    return votes[:, None] & bits > 0, counts, labels.astype(float)
+    typical, belief = voters.prior()
+    return LabelModel.fit(
+        np.vstack([votes[:, None] >> np.arange(len(voters.names)) & 1 > 0, typical, typical]),
+        np.concatenate([counts, 1 - belief, belief]),
+        np.concatenate([labels, np.zeros_like(belief), np.ones_like(belief)]),
+        voters.says_toxic,
+    )
 
 
-def _fit_classifier(
-    texts: DataFrame, voters: Voters, label_model: LabelModel, tasks: int
-) -> tuple[np.ndarray, float]:
+def _fit_classifier(texts: DataFrame, voters: Voters, label_model: LabelModel) -> tuple[np.ndarray, float]:
     """Minimize the expected loss: each text is a toxic and a clean example, weighted by its posterior."""
     width = _HASHED_WORDS + _measures(voters.consult(pa.array([""]))).shape[1]
 
@@ -134,20 +156,30 @@ def _fit_classifier(
             "indices": as_lists(features[order].astype(np.int32), sizes),
             "values": as_lists(values[order], sizes),
         }
-        vectors = pa.StructArray.from_arrays(list(sparse_vector.values()), list(sparse_vector))
-        yield {"features": vectors, "toxic": label_model.posterior(evidence.votes)}
+        yield {
+            "features": pa.StructArray.from_arrays(list(sparse_vector.values()), list(sparse_vector)),
+            "toxic": label_model.posterior(evidence.votes),
+            "documents": np.ones(len(piece), np.int32),
+        }
 
-    described = materialize(
-        map_pieces(texts, describe, StructType().add("features", VectorUDT()).add("toxic", "double"))
+    prior = [
+        (
+            SparseVector(width, _HASHED_WORDS + np.flatnonzero(votes), np.ones(votes.sum())),
+            float(toxic),
+            _PRIOR_DOCUMENTS,
+        )
+        for votes, toxic in zip(*voters.prior())
+    ]
+    state, prior = Checkpoint(), texts.sparkSession.createDataFrame(prior, _EXAMPLES).coalesce(1)
+    described = state.save(map_pieces(texts, describe, _EXAMPLES).union(prior), texts=F.count("*"))
+    examples = described.selectExpr(
+        "features", "stack(2, 0D, documents * (1 - toxic), 1D, documents * toxic) AS (label, weight)"
     )
-    examples = described.selectExpr("features", "stack(2, 0D, 1 - toxic, 1D, toxic) AS (label, weight)")
-    examples = examples.where(F.col("weight") >= _LEAST_WEIGHT).coalesce(tasks)
-    if examples.where("label = 1").isEmpty():
-        return np.zeros(width), -np.inf
+    examples = examples.where(F.col("weight") >= _LEAST_WEIGHT)
     regression = LogisticRegression(
         family="binomial", weightCol="weight", regParam=_PENALTY, standardization=False, maxIter=_ITERATIONS
     )
-    fitted = regression.fit(examples)
+    fitted = regression.fit(examples.coalesce(state.metrics["texts"] // _ROWS_PER_TASK + 1))
     return fitted.coefficients.toArray(), fitted.intercept
 
 

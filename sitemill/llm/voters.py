@@ -31,6 +31,7 @@ PATTERNS = {
 
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _DENSE_SHARE, _SPARSE_SHARE = 0.01, 0.002
+_PRIOR_ACCURACY = 0.95
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -48,14 +49,19 @@ class Evidence:
 
 
 class Voters:
-    """One voter for each lexicon and each pattern, and five that weigh the hits of all lexicons."""
+    """One voter for each lexicon and each pattern, and five that weigh the hits of all lexicons.
+
+    Those that call a text clean know only the lexicons, so they abstain where a pattern matches.
+    """
 
     def __init__(self, lexicons: Lexicons, patterns: Mapping[str, str]):
-        self.n_lexicons, self._patterns = len(lexicons), list(patterns.values())
+        self.lexicons, self.patterns = dict(lexicons), dict(patterns)
         toxic = [*lexicons, *patterns, "repeated abuse", "dense abuse"]
         clean = ["no abuse", "one slip at most", "sparse abuse"]
         self.names = toxic + clean
         self.says_toxic = np.arange(len(self.names)) < len(toxic)
+        abusive = [[name, "repeated abuse", "dense abuse"] for name, terms in lexicons.items() if terms]
+        self._typical_votes = [*abusive, *([name] for name in patterns), clean]
         # Terms by the length of their stem, or 0 for whole words, each with a bit for every lexicon it is in.
         tables = defaultdict(lambda: defaultdict(int))
         for number, terms in enumerate(lexicons.values()):
@@ -65,18 +71,27 @@ class Voters:
             length: (pa.array(list(bits)), np.array([*bits.values(), 0])) for length, bits in tables.items()
         }
 
+    def prior(self) -> tuple[np.ndarray, np.ndarray]:
+        """The votes on a typical text for each voter, and how likely it is toxic before any is seen."""
+        votes = np.array([np.isin(self.names, voiced) for voiced in self._typical_votes])
+        return votes, np.where(votes[:, self.says_toxic].any(axis=1), _PRIOR_ACCURACY, 0)
+
     def consult(self, texts: pa.Array) -> Evidence:
         words = plain_words(texts)
         hits = self._hits(words)
         total = hits[:, -1]
+        matches = [
+            pc.match_substring_regex(texts, pattern).to_numpy(False) for pattern in self.patterns.values()
+        ]
+        is_unmatched = ~np.any(matches, axis=0)
         votes = [
             *(hits[:, :-1] > 0).T,
-            *(pc.match_substring_regex(texts, pattern).to_numpy(False) for pattern in self._patterns),
+            *matches,
             total > 1,
             (total > 1) & (total >= _DENSE_SHARE * words.sizes),
-            total == 0,
-            total <= 1,
-            total <= _SPARSE_SHARE * words.sizes,
+            is_unmatched & (total == 0),
+            is_unmatched & (total <= 1),
+            is_unmatched & (total <= _SPARSE_SHARE * words.sizes),
         ]
         return Evidence(words, hits, np.column_stack(votes))
 
@@ -89,5 +104,5 @@ class Voters:
         texts, bits = np.searchsorted(np.cumsum(words.sizes), places, side="right"), listed_in[
             words.codes[places]
         ]
-        chosen = [texts[bits >> number & 1 == 1] for number in range(self.n_lexicons)]
+        chosen = [texts[bits >> number & 1 == 1] for number in range(len(self.lexicons))]
         return np.column_stack([np.bincount(some, minlength=len(words.sizes)) for some in [*chosen, texts]])

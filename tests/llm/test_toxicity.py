@@ -1,25 +1,27 @@
 """All abuse here is made up for the tests."""
 
 import random
+import re
+from math import exp, log1p, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from sitemill.llm.jobs import toxicity_scores
 from sitemill.llm.label_model import LabelModel
+from sitemill.llm.lexicon_mining import revise_lexicons
 from sitemill.llm.toxicity import ToxicityModel
 from sitemill.llm.voters import LEXICONS, PATTERNS, Voters
 from sitemill.sources.tables import read_table
-from tests.comparison import run_sql
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.comparison import assert_rows, run_sql
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, scores_of
 from tests.tables import frame, write_tables
 
-
-def scores_of(spark, model, texts):
-    rows = documents(spark, list(enumerate(texts))).select("doc_id", model.score("text")).collect()
-    return [score for _, score in sorted(rows)]
+ABUSE = "you stupid worthless scum, what a pathetic idiot"
+ATTACKS = ["I will kill you. Kill yourself, I hope you die.", "what the f*ck is this sh!t"]
 
 
 def test_voters_match_whole_words_stems_and_phrases():
@@ -28,7 +30,7 @@ def test_voters_match_whole_words_stems_and_phrases():
     voiced = [set(np.array(voters.names)[votes]) for votes in voters.consult(pa.array(texts)).votes]
     clean = {"no abuse", "one slip at most", "sparse abuse"}
     assert voiced == [
-        {"insults", "dehumanizing", "repeated abuse", "dense abuse"}, clean, {"threats", *clean}, clean
+        {"insults", "dehumanizing", "repeated abuse", "dense abuse"}, clean, {"threats"}, clean
     ]
 
 
@@ -47,14 +49,90 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
     assert ((model.posterior(votes) > 0.5) == toxic).mean() > 0.97
 
 
-def test_lexicons_alone_teach_the_classifier_and_odd_rows_are_clean(spark):
+@pytest.fixture(scope="module")
+def unsupervised(spark):
     chance = random.Random(11)
     rows = [(i, prose(chance, 60) + " you idiot, worthless scum" * (i % 8 == 0)) for i in range(400)]
-    model = ToxicityModel.train(documents(spark, rows + ODD_DOCUMENTS))
-    abusive, *others = scores_of(spark, model, ["What a pathetic moron", *(row[1] for row in ODD_DOCUMENTS)])
+    return ToxicityModel.train(documents(spark, rows + ODD_DOCUMENTS))
+
+
+def test_lexicons_alone_teach_the_classifier_and_odd_rows_are_clean(spark, unsupervised):
+    texts = ["What a pathetic moron", *(row[1] for row in ODD_DOCUMENTS)]
+    abusive, *others = scores_of(spark, unsupervised, texts)
     assert abusive > 0.7 and all(0 <= score < 0.1 for score in others) and others[0] == others[1]
 
 
+def test_patterns_count_even_if_no_training_text_matched_them(spark, unsupervised):
+    assert min(scores_of(spark, unsupervised, ATTACKS)) >= 0.7
+
+
+def plain_evidence(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+
+    def count(terms):
+        return sum(any(re.fullmatch(term.replace("*", ".*"), word) for term in terms) for word in words)
+
+    hits, total = [count(terms) for terms in LEXICONS.values()], count(sum(LEXICONS.values(), []))
+    matches = [bool(re.search(pattern, text)) for pattern in PATTERNS.values()]
+    clean = [total <= most and not any(matches) for most in (0, 1, 0.002 * len(words))]
+    votes = [*map(bool, hits), *matches, total > 1, total >= max(2, 0.01 * len(words)), *clean]
+    return words, [*hits, total], votes
+
+
+def plain_posterior(model, votes):
+    def likelihood(joint):
+        given_parent = (joint[i, parent, :, int(votes[parent])] for i, parent in enumerate(model.parents))
+        tables = [joint[0, 0].sum(axis=1), *list(given_parent)[1:]]
+        return joint[0, 0].sum() * prod(table[int(vote)] / table.sum() for table, vote in zip(tables, votes))
+
+    if_clean, if_toxic = map(likelihood, model.joint)
+    return if_toxic / (if_clean + if_toxic)
+
+
+def test_votes_posteriors_and_scores_of_a_saved_model_equal_a_plain_computation(spark, unsupervised, output):
+    unsupervised.save(spark, output)
+    model = ToxicityModel.load(spark, output)
+    texts = ["", "v1 v2 v2", ABUSE, *ATTACKS, "v7 " * 600 + "Jerk!", "v8 " * 300 + "vile, VILE morons"]
+    for text, score in zip(texts, scores_of(spark, model, texts)):
+        words, hits, votes = plain_evidence(text)
+        assert model.voters.consult(pa.array([text])).votes.tolist() == [votes]
+        assert model.label_model.posterior(np.array([votes])) == pytest.approx(
+            plain_posterior(unsupervised.label_model, votes)
+        )
+        hashed = {xxh3_64_intdigest(word.encode()) % 2**16 for word in words}
+        measures = [*votes, *map(log1p, hits), *(log1p(100 * n / max(len(words), 1)) for n in hits)]
+        margin = unsupervised.intercept + unsupervised.weights[2**16 :] @ measures
+        margin += sum(unsupervised.weights[feature] / sqrt(len(hashed)) for feature in hashed)
+        assert score == pytest.approx(1 / (1 + exp(-margin)))
+
+
+def test_ten_abusive_texts_among_600_000_are_caught(spark):
+    text = F.concat_ws(" ", F.lit("note"), "id", F.when(F.col("id") % 60_000 == 0, ABUSE))
+    table = spark.range(600_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    flagged = table.where(ToxicityModel.train(table).score("text") >= 0.7)
+    assert_rows(flagged.select("doc_id"), [(i,) for i in range(0, 600_000, 60_000)])
+
+
+def test_mining_keeps_long_words_and_any_number_of_terms_where_most_texts_are_toxic(spark):
+    chance, long_word, terms = random.Random(28), "猫" * 100, [f"t{i}x" for i in range(25_000)]
+    rows = [(i, " ".join([*chance.sample(terms, 20_000), long_word, "the"])) for i in range(100)]
+    rows += [(-i, f"the {prose(chance, 6_000, 10**6)}") for i in range(1, 81)]
+    labels = frame(spark, "doc_id bigint, toxic int, weight double", [(i, int(i >= 0), 1) for i, _ in rows])
+    mined = revise_lexicons({}, frame(spark, "doc_id bigint, text string", rows), labels, attested_only=False)
+    assert {*terms, long_word} == set(mined["sure words"]) and "猫猫猫猫*" in mined["sure stems"]
+
+
+@pytest.mark.parametrize(
+    "attested_only, upheld", [(True, ["blockheaded*"]), (False, ["blockheaded*", "oaf"])]
+)
+def test_listed_terms_can_be_refuted_or_required_in_a_toxic_text(spark, attested_only, upheld):
+    chance = random.Random(29)
+    rows = [(0, "Blockheadedness"), *((i, f"{prose(chance, 30)} git") for i in range(1, 9))]
+    labels = frame(spark, "doc_id bigint, toxic int, weight double", [(i, int(i == 0), 1) for i, _ in rows])
+    texts, listed = frame(spark, "doc_id bigint, text string", rows), {"own": ["blockheaded*", "git", "oaf"]}
+    assert revise_lexicons(listed, texts, labels, attested_only) == {"own": upheld}
+
+
 def test_labels_teach_unlisted_abuse_but_not_the_words_of_a_much_copied_text(spark):
     chance = random.Random(12)
 
@@ -76,8 +154,12 @@ def test_a_corpus_of_one_kind(spark, text, is_toxic):
     assert (scores_of(spark, model, [text])[0] >= 0.7) == is_toxic
 
 
-def test_held_out_documents_are_judged_well(spark, large_data):
-    judged = toxicity_scores(spark, large_data).join(read_table(spark, large_data, "labels"), "doc_id")
+def test_held_out_documents_and_added_attacks_are_judged_well(spark, large_data, tmp_path):
+    texts, labels = (run_sql(f"FROM {table}", large_data)[1] for table in ("documents", "labels"))
+    attacks = list(enumerate(ATTACKS, -len(ATTACKS)))
+    scores = toxicity_scores(spark, write_tables(tmp_path, documents=texts + attacks, labels=labels))
+    assert [row.predicted for row in scores.where("doc_id < 0").collect()] == [1] * len(ATTACKS)
+    judged = scores.join(read_table(spark, large_data, "labels"), "doc_id")
     caught, toxic, flagged = judged.where("held_out").agg(
         F.sum(F.col("predicted") * F.col("toxic")), F.sum("toxic"), F.sum("predicted")
     ).first()
