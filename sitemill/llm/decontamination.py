@@ -1,25 +1,33 @@
 """Finding benchmark passages in training documents, with suffix arrays over shards of the corpus.
 
 Each task sorts the suffixes of its documents' words, shard by shard, and binary-searches every suffix
-of every benchmark item in them. Texts are never shuffled; only matches and word counts leave a task.
+of every benchmark item in them. The corpus is read once and each array is built once, however large
+the benchmark is. Texts are never shuffled; only matches and word counts leave a task.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitemill.llm.documents import document_key, keyed_rows, whole_text
-from sitemill.llm.pieces import PIECE_BYTES, Columns, as_lists, column_definition, map_pieces, offsets_of
+from sitemill.llm.pieces import PIECE_BYTES, column_definition, map_pieces, pieces_of
 from sitemill.llm.suffix_array import SuffixArray
+from sitemill.llm.task_files import arrow_uri, open_location
 from sitemill.llm.words import Words
 from sitemill.plans.sizing import broadcast_if_small
-from sitemill.plans.workspace import materialize, releases_working_tables
+from sitemill.plans.tasks import Columns, as_lists, offsets_of
+from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
 _MATCHES = "n_words bigint, matches array<struct<start: bigint, length: bigint, item_id: string>>"
+_ITEMS_AT_ONCE = 4_096
+
+# Reads the benchmark afresh at each call, in blocks of `item_id` and `text`.
+Blocks = Callable[[], Iterable[pa.RecordBatch]]
 
 
 @releases_working_tables
@@ -30,7 +38,7 @@ def benchmark_overlaps(
     window: int = 13,
     hit_percent: int = 5,
     shard_bytes: int = PIECE_BYTES,
-    block_bytes: int = 8 * 1024**2,
+    block_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Describe the passages that each document shares with a `benchmark` of `item_id` and `text`.
 
@@ -39,22 +47,21 @@ def benchmark_overlaps(
     `length` in words, the `longest_match`, the sorted `item_ids` as strings, the words in any match
     as `n_hit`, and whether it is `contaminated`: hit in at least `hit_percent` of its words.
 
-    A shard has about `shard_bytes` of text and needs some twenty times that in memory. The benchmark
-    reaches the tasks in blocks of `block_bytes`, with one pass over the corpus for each.
+    A shard has about `shard_bytes` of text and needs some twenty times that in memory. A benchmark
+    of up to `block_bytes` travels with the tasks. They stream a larger one past each shard from the
+    shared folder, which PyArrow must then be able to reach.
 
     Words are runs of ASCII letters, digits and all other than ASCII, with A to Z lower-cased. Null
-    and wordless texts match nothing, and a text longer than a shard is searched whole. Items with
-    one id count once, and a null item id is the empty string. Repeated rows give one row, other
-    columns are ignored, an empty benchmark contaminates nothing, and no rows give no rows.
+    and wordless texts match nothing. A text longer than a shard is searched whole, in near-linear
+    time even if it repeats one word. Items with one id count once, and a null item id is the empty
+    string. Repeated rows give one row, other columns are ignored, an empty benchmark contaminates
+    nothing, and no rows give no rows.
     """
     texts = documents.select(document_key(), whole_text())
     schema = f"{column_definition(texts, 'key')}, {_MATCHES}"
-    passes = [
-        materialize(map_pieces(texts, partial(_search, ids, items, window), schema, piece_bytes=shard_bytes))
-        for ids, items in _blocks(benchmark, block_bytes)
-    ]
-    found = reduce(DataFrame.union, passes).groupBy("key", "n_words")
-    found = found.agg(F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches"))
+    search = partial(_search, _blocks(benchmark, block_bytes), window)
+    found = materialize(map_pieces(texts, search, schema, piece_bytes=shard_bytes))
+    found = found.withColumn("matches", F.sort_array("matches")).distinct()
     described = found.select(
         "key",
         "key.doc_id",
@@ -76,61 +83,44 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int
     return keyed_rows(documents).join(contaminated, "key", "left_anti").select("document.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, Words]]:
-    """The ids and words of the items, in at least one block. Only a single item may exceed the size."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Blocks:
+    items = benchmark.select(F.concat_ws("", F.col("item_id").cast("string")).alias("item_id"), whole_text())
+    state, size = Checkpoint(), F.octet_length("item_id") + F.octet_length("text") + 1
+    items = state.save(items.distinct(), size=F.zeroifnull(F.sum(size)))
+    if state.metrics["size"] <= block_bytes:
+        return partial(iter, items.toArrow().combine_chunks().to_batches())
+    return partial(_read_blocks, [arrow_uri(file) for file in items.inputFiles()], block_bytes)
 
-    def block() -> tuple[pa.Array, Words]:
-        return pa.array(ids, pa.string()), Words.between_punctuation(pa.array(texts, pa.binary()))
 
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")), whole_text().cast("binary")
-    )
-    ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        if ids and size + len(item_id) + len(text) >= block_bytes:
-            yield block()
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += len(item_id) + len(text) + 1
-    yield block()
-
-
-def _search(item_ids: pa.Array, items: Words, window: int, shard: pa.RecordBatch) -> Iterator[Columns]:
+def _read_blocks(files: list[str], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for file_system, path in map(open_location, files):
+        with file_system.open_input_file(path) as file:
+            batches = pq.ParquetFile(file).iter_batches(_ITEMS_AT_ONCE, use_threads=False)
+            yield from pieces_of(batches, "text", block_bytes)
+
+
+def _search(blocks: Blocks, window: int, shard: pa.RecordBatch) -> Iterator[Columns]:
     words = Words.between_punctuation(shard["text"])
     # Each document ends in a token of its own, which no match can cross.
     vocabulary = len(words.distinct)
     index = SuffixArray(words.terminated(np.arange(vocabulary), vocabulary + np.arange(len(shard))))
-    item_at = np.repeat(np.arange(len(items.sizes)), items.sizes + 1)
-    query = items.terminated(items.positions_in(words.distinct), -1)
-    ranges = index.longest_matches(query, np.minimum(items.sizes, window)[item_at])
-    position, length, item = _outermost_matches(index, item_at[ranges[:, 0]], ranges[:, 1:]).T
+    found, item_ids = [np.empty((0, 3), np.int64)], [pa.array([], pa.string())]
+    for block in blocks():
+        items = Words.between_punctuation(block["text"])
+        item_at = np.repeat(np.arange(len(block)), items.sizes + 1)
+        query = items.terminated(items.positions_in(words.distinct), -1)
+        found.append(index.longest_matches(query, item_at, np.minimum(items.sizes, window)[item_at]))
+        item_ids.append(block["item_id"].take(found[-1][:, 2]).cast(pa.string()))
+    position, length, _ = np.concatenate(found).T
 
     document_starts = offsets_of(words.sizes + 1)
     document = np.searchsorted(document_starts, position, side="right") - 1
-    matches = pa.StructArray.from_arrays(
-        [position - document_starts[document], length, item_ids.take(item)], ["start", "length", "item_id"]
-    )
+    fields = [position - document_starts[document], length, pa.concat_arrays(item_ids)]
+    matches = pa.StructArray.from_arrays(fields, ["start", "length", "item_id"]).take(np.argsort(position))
     per_document = as_lists(matches, np.bincount(document, minlength=len(shard)))
     yield {"key": shard["key"], "n_words": words.sizes, "matches": per_document}
 
 
-def _outermost_matches(index: SuffixArray, items: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    """Rows of `(position, length, item)` by position, without matches inside another of their item."""
-    order = np.lexsort((ranges[:, 0], items))
-    hit_items, firsts = np.unique(items[order], return_index=True)
-    longest, found = np.zeros(len(index.starts), np.int32), [np.empty((0, 3), np.int64)]
-    for item, own_ranges in zip(hit_items, np.split(ranges[order], firsts[1:])):
-        for length, low, high in own_ranges:
-            longest[index.starts[low:high]] = length
-        positions = np.flatnonzero(longest > 0)
-        rows = np.column_stack([positions, longest[positions], np.full_like(positions, item)])
-        found.append(rows[np.diff(np.maximum.accumulate(positions + longest[positions]), prepend=0) > 0])
-        longest[positions] = 0
-    rows = np.concatenate(found)
-    return rows[np.argsort(rows[:, 0], kind="stable")]
-
-
 def _covered_words(matches: str) -> Column:
     """The size of the union of matches that are sorted by their start."""
 

@@ -1,7 +1,14 @@
-"""The sorted suffixes of one shard of words."""
+"""The sorted suffixes of one shard of words, and the longest matches of other texts in it."""
+
+from collections.abc import Iterator
 
 import numpy as np
 
+from sitemill.llm.pieces import slices_of
+from sitemill.plans.tasks import ranges_of
+
+_PLACES_AT_ONCE = 2**19
+
 
 class SuffixArray:
     """`starts` lists the positions of `tokens` in the order of the suffixes that begin there.
@@ -10,40 +17,68 @@ class SuffixArray:
     """
 
     def __init__(self, tokens: np.ndarray):
-        self.tokens, self.starts = tokens, np.arange(len(tokens))
-        # Prefix doubling: suffixes that are tied on `reach` tokens are sorted by twice as many.
-        rank, tied, reach = tokens.astype(np.int64), np.arange(len(tokens)), 1
-        while len(tied):
-            starts = self.starts[tied]
-            keys = rank[starts] * len(tokens) + rank.take(starts + reach, mode="clip")
-            order = np.argsort(keys)
-            self.starts[tied] = starts = starts[order]
-            opens_group = np.diff(keys[order], prepend=-1) > 0
-            rank[starts] = np.maximum.accumulate(np.where(opens_group, tied, 0))
-            tied = tied[~(opens_group & np.append(opens_group[1:], True))]
-            reach *= 2
-
-    def longest_matches(self, query: np.ndarray, shortest: np.ndarray) -> np.ndarray:
-        """Search every suffix of `query`, which ends in a negative token, for its matches.
-
-        A row `(suffix, length, low, high)` says that the query from position `suffix` on agrees for
-        exactly `length` tokens with the shard at each of `starts[low:high]`. Each suffix narrows its
-        range by two binary searches per token, and the places that drop out have met their longest
-        match. Those below the suffix's entry of `shortest` are left out.
+        self.tokens, self.starts = tokens, np.empty(len(tokens), np.int64)
+        *_, rank = _doubled_ranks(tokens)
+        self.starts[rank] = np.arange(len(tokens))
+
+    def longest_matches(self, query: np.ndarray, items: np.ndarray, shortest: np.ndarray) -> np.ndarray:
+        """Rows of `(position, length, item)`: the stretches of the shard that are stretches of an item.
+
+        `query` holds the items in a row, each ended by a negative token. For each of its tokens,
+        `items` gives the item's number and `shortest` the least length of that item's matches. A match
+        inside another of the same item is left out.
+
+        Every suffix of the query is binary-searched for its shortest match. The matches are then
+        extended in a logarithmic number of steps, so repetitive texts cost no more than others.
         """
-        suffixes = np.flatnonzero(query >= 0)
+        suffixes, low, high = self._search(query, shortest)
+        if not len(suffixes):
+            return np.empty((0, 3), np.int64)
+        # Suffixes of one item that begin alike have the same range, which is visited once.
+        item, length, low, high = np.unique([items[suffixes], shortest[suffixes], low, high], axis=1)
+        reach = np.zeros(len(self.tokens), np.int64)
+        for own in np.unique(length):
+            reach[self.starts[_covered(len(reach), low[length == own], high[length == own])]] = own
+        hits = np.flatnonzero(reach)
+        both = _Excerpts(
+            np.concatenate([self.tokens, query]),
+            np.concatenate([hits, len(reach) + suffixes]),
+            np.concatenate([reach[hits], shortest[suffixes]]),
+        )
+        keys = items[suffixes] << 32 | both.rank(len(reach) + suffixes)
+        keys, suffixes = np.sort(keys), suffixes[np.argsort(keys)]
+
+        found, firsts = [], np.append(np.flatnonzero(np.diff(item, prepend=-1)), len(item))
+        for some in slices_of(np.add.reduceat(high - low, firsts[:-1]), _PLACES_AT_ONCE):
+            ranges = slice(firsts[some.start], firsts[some.stop])
+            sizes = (high - low)[ranges]
+            places = self.starts[ranges_of(low[ranges], sizes)]
+            owners, positions = np.divmod(np.sort(np.repeat(item[ranges], sizes) << 32 | places), 2**32)
+            # Of an item's suffixes, the two that are sorted next to a place agree longest with it.
+            after = np.searchsorted(keys, owners << 32 | both.rank(positions))
+            lengths = np.zeros_like(positions)
+            for nearest in suffixes.take([after - 1, after], mode="clip"):
+                agreed = both.common_prefixes(positions, len(reach) + nearest)
+                lengths = np.maximum(lengths, agreed * (items[nearest] == owners))
+            reaches_further = np.diff(owners << 32 | positions + lengths, prepend=-1) > 0
+            found.append(np.column_stack([positions, lengths, owners])[reaches_further])
+        return np.concatenate(found)
+
+    def _search(self, query: np.ndarray, shortest: np.ndarray) -> np.ndarray:
+        """The suffixes whose `shortest` beginning occurs, and the `low` and `high` ends of its range."""
+        strangers, suffixes = np.flatnonzero(query < 0), np.flatnonzero(query >= 0)
+        suffixes = suffixes[strangers[np.searchsorted(strangers, suffixes)] >= suffixes + shortest[suffixes]]
         low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.starts))
-        found, length = [np.empty((0, 4), np.int64)], 0
+        found, depth = [np.empty((3, 0), np.int64)], 0
         while len(suffixes):
-            wanted = query[suffixes + length]
-            first = self._first_from(wanted, length, low, high)
-            beyond = self._first_from(wanted + 1, length, first, high)
-            for start, end in ((low, first), (beyond, high)):
-                rows = np.column_stack([suffixes, np.full_like(suffixes, length), start, end])
-                found.append(rows[(start < end) & (length >= shortest[suffixes])])
-            goes_on = first < beyond
-            suffixes, low, high, length = suffixes[goes_on], first[goes_on], beyond[goes_on], length + 1
-        return np.concatenate(found)
+            wanted = query[suffixes + depth]
+            low = self._first_from(wanted, depth, low, high)
+            high = self._first_from(wanted + 1, depth, low, high)
+            ranges, depth = np.stack([suffixes, low, high])[:, low < high], depth + 1
+            is_complete = shortest[ranges[0]] == depth
+            found.append(ranges[:, is_complete])
+            suffixes, low, high = ranges[:, ~is_complete]
+        return np.hstack(found)
 
     def _first_from(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """In each range, the first place whose suffix has at least the wanted token at `depth`."""
@@ -52,3 +87,49 @@ class SuffixArray:
             is_below = self.tokens.take(self.starts.take(middle, mode="clip") + depth, mode="clip") < wanted
             low, high = np.where(is_open & is_below, middle + 1, low), np.where(is_below, high, middle)
         return low
+
+
+class _Excerpts:
+    """Compares the suffixes that begin in some stretches of `tokens`, as far as those stretches reach.
+
+    No stretch may hold the last token.
+    """
+
+    def __init__(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        is_inside = _covered(len(tokens), starts, starts + lengths)
+        is_kept = is_inside | np.roll(is_inside, 1)
+        self._places = np.cumsum(is_kept) - 1
+        # The token behind each stretch becomes one that equals no other.
+        kept = np.where(is_inside, tokens, -1 - np.arange(len(tokens)))[is_kept]
+        renumbered = np.unique(kept, return_inverse=True)[1]
+        self._levels = [rank.astype(np.int32) for rank in _doubled_ranks(renumbered)]
+
+    def rank(self, positions: np.ndarray) -> np.ndarray:
+        return self._levels[-1][self._places[positions]]
+
+    def common_prefixes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For how many tokens the suffixes at each two different positions agree."""
+        first, second, lengths = self._places[first], self._places[second], np.zeros_like(first)
+        for level, rank in reversed(list(enumerate(self._levels))):
+            lengths += (rank[first + lengths] == rank[second + lengths]) * 2**level
+        return lengths
+
+
+def _doubled_ranks(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """Ranks of the suffixes by their first 1, 2, 4, ... tokens until none is tied, all in one array."""
+    rank, starts = tokens.astype(np.int64), np.arange(len(tokens))
+    tied, reach = np.arange(len(tokens)), 1
+    yield rank
+    while len(tied):
+        keys = rank[starts] * len(tokens) + rank.take(starts + reach, mode="clip")
+        order = np.argsort(keys)
+        starts, opens_group = starts[order], np.diff(keys[order], prepend=-1) > 0
+        rank[starts] = np.maximum.accumulate(np.where(opens_group, tied, 0))
+        stays_tied = ~(opens_group & np.append(opens_group[1:], True))
+        starts, tied, reach = starts[stays_tied], tied[stays_tied], 2 * reach
+        yield rank
+
+
+def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of `size` places lie from any of the starts up to before its end."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:-1] > 0

@@ -1,18 +1,23 @@
 import random
 import re
+import time
 from collections import defaultdict
 from hashlib import sha256
+from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sitemill.llm import suffix_array
 from sitemill.llm.decontamination import benchmark_overlaps, drop_contaminated
 from sitemill.llm.jobs import benchmark_contamination
 from sitemill.llm.suffix_array import SuffixArray
 from tests.comparison import assert_rows, run_sql
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents
+from tests.plans import executed_plans
 from tests.tables import frame
 
 BENCHMARK = "item_id bigint, text string"
@@ -35,17 +40,49 @@ def plain_overlaps(rows, items, window):
         yield doc_id, len(text), hit, ids, hit > 0 and 20 * hit >= len(text)
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.integers(0, 2), min_size=3, max_size=60), st.lists(st.integers(-1, 2), max_size=15))
-def test_suffixes_are_sorted_and_every_match_has_its_full_length(text, query):
-    text, query = [*text, 3], [*query, -1]
+def plain_matches(text, items, window):
+    for number, item in enumerate(items):
+        stretches = {tuple(item[a:b]) for a, b in combinations(range(len(item) + 1), 2)}
+        spans = [(a, b) for a, b in combinations(range(len(text) + 1), 2) if tuple(text[a:b]) in stretches]
+        for a, b in spans:
+            if b - a >= min(window, len(item)) and not {(a - 1, b), (a, b + 1)} & set(spans):
+                yield [a, b - a, number]
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(
+    st.lists(st.integers(0, 2), min_size=3, max_size=60),
+    st.lists(st.lists(st.sampled_from([0, 0, 0, 1, 1, 2, -1]), max_size=15), min_size=1, max_size=5),
+    st.integers(1, 4),
+)
+def test_suffixes_are_sorted_and_every_match_has_its_full_length(text, items, window):
+    text = [*text, 3]
     index = SuffixArray(np.array(text))
     assert index.starts.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
-    ranges = index.longest_matches(np.array(query), np.ones(len(query)))
-    found = {(suffix, start): n for suffix, n, low, high in ranges for start in index.starts[low:high]}
-    for suffix, start in np.ndindex(len(query), len(text)):
-        agree = [a == b for a, b in zip(query[suffix:], text[start:])]
-        assert found.get((suffix, start), 0) == agree.index(False)
+    query = [(token, i, min(window, len(item))) for i, item in enumerate(items) for token in [*item, -1]]
+    with patch.object(suffix_array, "_PLACES_AT_ONCE", 20):
+        found = index.longest_matches(*np.array(query).T)
+    assert sorted(found.tolist()) == sorted(plain_matches(text, items, window))
+
+
+@pytest.mark.parametrize("period", [1, 7])
+def test_repetitive_texts_take_near_linear_time(period):
+    started, item = time.process_time(), np.append(np.arange(50_000) % period, -1)
+    index = SuffixArray(np.append(np.arange(100_000) % period, period))
+    found = index.longest_matches(item, np.zeros_like(item), np.full_like(item, 13))
+    assert found.tolist() == [[i, min(50_000, 100_000 - i), 0] for i in range(0, 50_000 + period, period)]
+    assert time.process_time() - started < 10
+
+
+def test_a_benchmark_of_many_blocks_takes_one_scan_and_stays_off_the_driver(spark, monkeypatch):
+    items = [(i, f"item {i} " * 20) for i in range(50)]
+    table, benchmark = documents(spark, items[::7]), frame(spark, BENCHMARK, items)
+    with executed_plans(spark) as plans, monkeypatch.context() as gathering:
+        for method in ("collect", "toArrow", "toLocalIterator"):
+            gathering.setattr(type(table), method, None)
+        overlaps = benchmark_overlaps(table, benchmark, block_bytes=700)
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+    assert_rows(overlaps.select("doc_id", "item_ids"), [(i, [str(i)]) for i, _ in items[::7]])
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 200}])
