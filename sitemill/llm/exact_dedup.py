@@ -1,33 +1,38 @@
 """Exact deduplication against immutable snapshots that binary fuse filters screen.
 
 A snapshot holds the texts that one batch brought for the first time, in buckets by their digest, and
-filters over shards of those digests. A new batch first groups its own copies. Its distinct digests
-then meet the filters, and only the positives join a snapshot's buckets, where the texts are compared
-byte by byte. A text is shuffled once, when it arrives, and the filters are never broadcast.
+filters over shards of those digests. A new batch groups its own copies, and its distinct digests meet
+the filters. Only the buckets that hold a positive are opened, and their texts are read only where
+the digest is really there. Those are then compared byte by byte, in one join for all snapshots.
 """
 
 from dataclasses import asdict
-from functools import reduce
 from itertools import pairwise
+from math import ceil
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitemill.llm.buckets import Buckets
 from sitemill.llm.documents import whole_text
 from sitemill.llm.fuse_filter import FuseFilter
 from sitemill.operators.joins import salted_lookup
-from sitemill.plans.sizing import shuffle_width
+from sitemill.plans.sizing import broadcast_if_small, shuffle_width
 from sitemill.plans.workspace import materialize, output_folder, releases_working_tables, working_tables
 from sitemill.sources.commits import CommitLog
 from sitemill.sources.files import Location
 
 # A digest has one text unless it collides. `variant` tells the texts of one digest in a batch apart.
-_MEMBERS = "doc_id bigint, digest string, variant int"
-_TEXTS = "digest string, variant int, n_rows bigint, is_new boolean, keep_id bigint, text string"
-_FILTERS = "shard bigint, seed bigint, segment_bits bigint, slots binary"
+_PARTS = {
+    "members": "doc_id bigint, digest string, variant int, batch string",
+    "texts": (
+        "digest string, variant int, n_rows bigint, is_new boolean, keep_id bigint, text string, bucket int"
+    ),
+    "filters": "shard bigint, shard_bits int, buckets int, seed bigint, segment_bits bigint, slots binary",
+}
+_BUCKET_BYTES = 256 * 1024**2
 
 
 def text_digest(text: Column) -> Column:
@@ -35,12 +40,12 @@ def text_digest(text: Column) -> Column:
 
 
 class SnapshotStore:
-    """The snapshots at `path`. They keep the number of buckets that the first one was given."""
+    """The snapshots at `path`. A filter covers up to about `shard_rows` digests of a batch of any size."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path, self._log = spark, Location(spark, path).uri, CommitLog(spark, path)
-        self._state = self._log.latest() or {"buckets": shuffle_width(spark), "snapshots": {}}
-        self._buckets = Buckets(spark, "digest", self._state["buckets"])
+    def __init__(self, spark: SparkSession, path: str, shard_rows: int = 2**18):
+        self._spark, self._path, self._shard_rows = spark, path, shard_rows
+        self._log = CommitLog(spark, path)
+        self._snapshots = (self._log.latest() or {"snapshots": {}})["snapshots"]
 
     def add(self, documents: DataFrame, batch: str) -> None:
         """Store a batch as the next snapshot, unless one of that name is there.
@@ -48,98 +53,128 @@ class SnapshotStore:
         A text that an earlier batch brought stays with the id that it has there, and a new one
         goes to its largest `doc_id`.
         """
-        if batch in self._state["snapshots"]:
+        if batch in self._snapshots:
             return
         digest = text_digest(whole_text()).alias("digest")
-        rows = documents.select(F.col("doc_id").cast("long"), digest, whole_text())
+        rows = documents.select(
+            F.col("doc_id").cast("long"), digest, whole_text(), F.lit(batch).alias("batch")
+        )
         with working_tables():
             snapshot = self._write_unless_colliding(rows) or self._write_by_whole_texts(rows)
-        state = {**self._state, "snapshots": {**self._state["snapshots"], batch: snapshot}}
-        self._log.append(state)
-        self._state = state
+        self._log.append({"snapshots": {**self._snapshots, batch: snapshot}})
+        self._snapshots[batch] = snapshot
 
     def texts(self, batch: str) -> DataFrame:
         """The `digest`, `keep_id` and `text` of all that a batch added to the corpus."""
-        stored = self._buckets.read(self._folder(self._state["snapshots"][batch], "texts"), _TEXTS)
-        return stored.where("is_new").select("digest", "keep_id", "text")
+        return self._read("texts", self._snapshots[batch]).where("is_new").select("digest", "keep_id", "text")
 
     def verdicts(self) -> DataFrame:
         """The `doc_id`, `batch`, `digest`, `keep_id`, `group_size` and `kept` of every row ever added."""
+        members, texts = (self._read(part, *self._snapshots.values()) for part in ("members", "texts"))
         # A text has at most one row in each snapshot.
         group_size = F.sum("n_rows").over(Window.partitionBy("digest", "keep_id"))
-        decided = self._of_all_snapshots("texts", _TEXTS).drop("text").withColumn("group_size", group_size)
-        members = self._of_all_snapshots("members", _MEMBERS)
-        return salted_lookup(members, decided, ["digest", "variant", "batch"], ["doc_id"]).selectExpr(
+        decided = texts.drop("text").withColumn("group_size", group_size)
+        return salted_lookup(members, decided, ["digest", "variant", "snapshot"], ["doc_id"]).selectExpr(
             "doc_id", "batch", "digest", "keep_id", "group_size", "is_new AND doc_id <=> keep_id AS kept"
         )
 
-    def screen(self, digests: DataFrame) -> DataFrame:
-        """Each distinct `digest` with every `batch` whose snapshot may hold it."""
-        filters = self._of_all_snapshots("filters", _FILTERS).groupBy("shard")
-        shards = self._sharded(digests.select("digest").distinct()).groupBy("shard").cogroup(filters)
-        return shards.applyInArrow(_probe_filters, "digest string, batch string")
+    def screen(self, digests: DataFrame, n_rows: int | None = None) -> DataFrame:
+        """Each distinct `digest` among `n_rows` with every `snapshot` and `bucket` that may hold it.
+
+        Digests and filters meet in shards that are small enough for both, so the filter of a small
+        snapshot is repeated for each of the shards into which it divides a larger batch.
+        """
+        bits = F.greatest(
+            "shard_bits", F.lit(self._shard_bits(digests.count() if n_rows is None else n_rows))
+        )
+        filters = self._read("filters", *self._snapshots.values()).withColumn("bits", bits)
+        levels = F.lit([level for (level,) in filters.select("bits").distinct().collect()]).cast("array<int>")
+        finer = F.expr("explode(sequence(shard, shiftleft(1L, bits) - 1, shiftleft(1L, shard_bits)))")
+        probes = _sharded(digests.select("digest").distinct().withColumn("bits", F.explode(levels)), "bits")
+        shards = probes.groupBy("bits", "shard").cogroup(
+            filters.withColumn("shard", finer).groupBy("bits", "shard")
+        )
+        positives = shards.applyInArrow(_probe_filters, "digest string, snapshot string, buckets int")
+        return positives.select("digest", "snapshot", _bucket(F.col("buckets")))
 
     def _write_unless_colliding(self, rows: DataFrame) -> str | None:
         """Grouped by digest alone, texts reach their buckets in one shuffle. A set compares their bytes."""
-        snapshot = uuid4().hex
         groups = rows.groupBy("digest").agg(F.collect_set("text").alias("texts"), *_group_measures())
         arrivals = groups.withColumns({"variant": F.size("texts"), "text": F.col("texts")[0]}).drop("texts")
-        written = self._write(snapshot, rows.withColumn("variant", F.lit(1)), arrivals)
-        return None if written.where("variant > 1").count() else snapshot
+        snapshot = self._write(rows.withColumn("variant", F.lit(1)), arrivals)
+        return None if self._read("texts", snapshot).where("variant > 1").count() else snapshot
 
     def _write_by_whole_texts(self, rows: DataFrame) -> str:
-        snapshot, variant = uuid4().hex, F.row_number().over(Window.partitionBy("digest").orderBy("text"))
-        arrivals = materialize(
-            rows.groupBy("digest", "text").agg(*_group_measures()).withColumn("variant", variant)
+        variant = F.row_number().over(Window.partitionBy("digest").orderBy("text"))
+        arrivals = rows.groupBy("digest", "text").agg(*_group_measures())
+        arrivals = materialize(arrivals.withColumn("variant", variant))
+        members = salted_lookup(rows, arrivals, ["digest", "text"], ["doc_id"])
+        return self._write(members, arrivals.repartition("digest"))
+
+    def _write(self, members: DataFrame, arrivals: DataFrame) -> str:
+        """Write the parts of a new snapshot, and return its name."""
+        name, measured = uuid4().hex, Observation()
+        members = members.observe(
+            measured, F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
         )
-        self._write(snapshot, salted_lookup(rows, arrivals, ["digest", "text"], ["doc_id"]), arrivals)
-        return snapshot
+        members.select("doc_id", "digest", "variant", "batch").write.parquet(self._folder("members", name))
+        # With a multiple of the shuffle's width, each task already holds whole buckets.
+        width, n_rows = shuffle_width(self._spark), measured.get["rows"]
+        buckets = width * ceil((measured.get["bytes"] or 1) / (width * _BUCKET_BYTES))
 
-    def _write(self, snapshot: str, members: DataFrame, arrivals: DataFrame) -> DataFrame:
-        members.select("doc_id", "digest", "variant").write.parquet(self._folder(snapshot, "members"))
         arrivals = arrivals.withColumn("is_new", F.lit(True))
-        if self._state["snapshots"]:
-            digests = self._spark.read.schema(_MEMBERS).parquet(self._folder(snapshot, "members"))
-            arrivals = self._compared(arrivals, self.screen(digests))
-        texts = arrivals.selectExpr(
-            "digest", "variant", "n_rows", "is_new", "keep_id", "IF(is_new, text, NULL) AS text"
+        if self._snapshots:
+            arrivals = self._compared(arrivals, self.screen(self._read("members", name), n_rows))
+        texts = arrivals.withColumn(
+            "text", F.when(F.col("is_new"), F.col("text"))
+        ).select("*", _bucket(F.lit(buckets)))
+        texts.write.parquet(self._folder("texts", name), partitionBy="bucket")
+
+        layout = {"shard_bits": F.lit(self._shard_bits(n_rows)), "buckets": F.lit(buckets)}
+        shards = _sharded(self._read("texts", name).where("is_new").withColumns(layout), "shard_bits")
+        filters = shards.select("shard", "key").groupBy("shard").applyInArrow(
+            _build_filter, "shard bigint, seed bigint, segment_bits bigint, slots binary"
         )
-        written = self._buckets.write(texts, self._folder(snapshot, "texts"))
-        shards = self._sharded(written.where("is_new")).drop("digest").groupBy("shard")
-        shards.applyInArrow(_build_filter, _FILTERS).write.parquet(self._folder(snapshot, "filters"))
-        return written
+        filters.withColumns(layout).write.parquet(self._folder("filters", name))
+        return name
 
     def _compared(self, arrivals: DataFrame, positives: DataFrame) -> DataFrame:
         """Give each arriving text that a snapshot holds the `keep_id` that it has there."""
-        suspected = positives.groupBy("digest").agg(F.collect_list("batch").alias("suspected_in"))
-        arrivals = arrivals.join(suspected.hint("merge"), "digest", "left")
-        # As an equality the text would become a join key, and both sides would leave their buckets.
-        is_equal = F.expr("digest = stored_digest AND text >= stored_text AND text <= stored_text")
-        for batch in self._state["snapshots"]:
-            stored = self.texts(batch).toDF("stored_digest", "stored_id", "stored_text").hint("merge")
-            arrivals = (
-                arrivals.join(stored, F.array_contains("suspected_in", batch) & is_equal, "left")
-                .withColumn("keep_id", F.expr("IF(stored_digest IS NULL, keep_id, stored_id)"))
-                .withColumn("is_new", F.expr("is_new AND stored_digest IS NULL"))
-                .drop(*stored.columns)
-            )
-        return arrivals
-
-    def _sharded(self, digests: DataFrame) -> DataFrame:
-        key = F.xxhash64("digest")
-        return digests.select("digest", key.alias("key"), F.pmod(key, self._buckets.count).alias("shard"))
-
-    def _of_all_snapshots(self, part: str, schema: str) -> DataFrame:
-        tables = (
-            self._spark.read.schema(schema).parquet(self._folder(snapshot, part)).withColumn(
-                "batch", F.lit(batch)
-            )
-            for batch, snapshot in self._state["snapshots"].items()
-        )
-        return reduce(DataFrame.union, tables)
-
-    def _folder(self, snapshot: str, part: str) -> str:
-        return f"{self._path}/snapshots/{snapshot}/{part}"
+        present = self._stored(positives).select(*positives.columns).distinct()
+        stored = self._stored(present).groupBy("digest")
+        stored = stored.agg(F.map_from_entries(F.collect_list(F.struct("text", "keep_id"))).alias("stored"))
+        is_known = F.coalesce(F.map_contains_key("stored", F.col("text")), F.lit(False))
+        keep_id = F.when(is_known, F.col("stored")[F.col("text")]).otherwise(F.col("keep_id"))
+        compared = arrivals.join(stored.hint("merge"), "digest", "left")
+        return compared.withColumns({"keep_id": keep_id, "is_new": ~is_known}).drop("stored")
+
+    def _stored(self, wanted: DataFrame) -> DataFrame:
+        """The stored texts with some digests, read from their buckets alone."""
+        wanted = materialize(wanted)
+        buckets = wanted.select("snapshot", "bucket").distinct().collect()
+        stored = self._read("texts", *(f"{name}/bucket={bucket}" for name, bucket in self._existing(buckets)))
+        return stored.where("is_new").join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+    def _existing(self, buckets: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        """A false positive may name a bucket that got no text, and so no folder."""
+        listed = {
+            name: set(Location(self._spark, self._folder("texts", name)).names()) for name in dict(buckets)
+        }
+        return [(name, bucket) for name, bucket in buckets if f"bucket={bucket}" in listed[name]]
+
+    def _shard_bits(self, n_rows: int) -> int:
+        return (max(n_rows - 1, 0) // self._shard_rows).bit_length()
+
+    def _read(self, part: str, *snapshots: str) -> DataFrame:
+        """One part of some snapshots, or of folders within them, in a single scan."""
+        schema = f"{_PARTS[part]}, snapshot string"
+        if not snapshots:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/{part}")
+        return reader.parquet(*(self._folder(part, snapshot) for snapshot in snapshots))
+
+    def _folder(self, part: str, snapshot: str) -> str:
+        return f"{self._path}/{part}/snapshot={snapshot}"
 
 
 @releases_working_tables
@@ -167,17 +202,24 @@ def _group_measures() -> list[Column]:
     return [F.max("doc_id").alias("keep_id"), F.count("*").alias("n_rows")]
 
 
+def _bucket(buckets: Column) -> Column:
+    return F.pmod(F.hash("digest"), buckets).alias("bucket")
+
+
+def _sharded(digests: DataFrame, bits: str) -> DataFrame:
+    """Add each digest's 64-bit `key` for the filters, and the `shard` that its lowest `bits` name."""
+    keyed = digests.withColumn("key", F.xxhash64("digest"))
+    return keyed.withColumn("shard", F.expr(f"pmod(key, shiftleft(1L, {bits}))"))
+
+
 def _build_filter(shard: pa.Table) -> pa.Table:
     built = FuseFilter.build(shard["key"].to_numpy())
     return pa.Table.from_pylist([{"shard": shard["shard"][0].as_py(), **asdict(built)}])
 
 
 def _probe_filters(digests: pa.Table, filters: pa.Table) -> pa.Table:
-    keys, found, batches = digests["key"].to_numpy(), [], []
-    for stored in filters.drop_columns("shard").to_pylist():
-        batch = stored.pop("batch")
-        positives = digests["digest"].filter(pa.array(FuseFilter(**stored).may_hold(keys)))
-        found += positives.chunks
-        batches += [batch] * len(positives)
-    kind = digests["digest"].type
-    return pa.table({"digest": pa.chunked_array(found, kind), "batch": pa.array(batches, kind)})
+    keys, stored = digests["key"].to_numpy(), filters.select(["seed", "segment_bits", "slots"])
+    positives = [np.flatnonzero(FuseFilter(**parts).may_hold(keys)) for parts in stored.to_pylist()]
+    holders = np.repeat(np.arange(len(filters)), [len(found) for found in positives])
+    found = digests["digest"].take(np.concatenate([np.empty(0, np.int64), *positives]))
+    return filters.select(["snapshot", "buckets"]).take(holders).add_column(0, "digest", found)

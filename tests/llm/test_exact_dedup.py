@@ -1,6 +1,8 @@
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from sitemill.llm.fuse_filter import FuseFilter
 from tests.comparison import assert_rows
 from tests.faults import stopped_before_commit
 from tests.llm.corpus import ODD_DOCUMENTS, documents
+from tests.plans import executed_plans
 
 
 def plain_groups(rows):
@@ -54,3 +57,31 @@ def test_earlier_snapshots_win_and_survive_stops_and_replays(spark, output):
     assert_rows(store.texts("second").drop("digest"), [(9, "new")])
     strangers = spark.range(10_000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))
     assert store.screen(strangers).count() < 150
+
+
+def test_only_the_buckets_of_positives_are_opened(spark, output):
+    store = SnapshotStore(spark, output)
+    store.add(documents(spark, [(i, f"text {i}") for i in range(200)]), "first")
+    files = list(Path(output, "texts").rglob("*.parquet"))
+    holder = next(file for file in files if "text 7" in pq.ParquetFile(file).read()["text"].to_pylist())
+    # A bucket that is ruined on purpose fails the batch that opens it.
+    for file in set(files) - {holder}:
+        file.write_bytes(b"ruined")
+    store.add(documents(spark, [(300, "text 7"), (301, "new")]), "second")
+    holder.write_bytes(b"ruined")
+    store.add(documents(spark, [(302, "newer")]), "third")
+    assert len(files) > 1
+    assert_rows(store.texts("second").union(store.texts("third")).select("text"), [("new",), ("newer",)])
+
+
+def test_filters_stay_small_and_plans_stay_alike_as_batches_of_any_size_arrive(spark, output):
+    store, joins, rows = SnapshotStore(spark, output, shard_rows=50), [], []
+    for number, size in enumerate([20, 800, 100, 1_600]):
+        batch = [(-10_000 * number - i, f"text {i}") for i in range(size)]
+        with executed_plans(spark) as plans:
+            store.add(documents(spark, batch), f"batch {number}")
+        joins.append(max(plan.count("Join type") for plan in plans))
+        rows += batch
+    assert joins[3] <= joins[1]
+    assert spark.read.parquet(f"{output}/filters").agg(F.max(F.length("slots"))).first()[0] <= 256
+    assert_rows(store.verdicts().select("doc_id", "keep_id", "group_size", "kept"), plain_groups(rows))
