@@ -1,10 +1,14 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from fractions import Fraction
+from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
+from sitemill.llm.jobs import source_mix
 from sitemill.llm.mixing import apply_mix, cycling_weights, plan_mix
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, run_sql
 from tests.llm.corpus import ODD_DOCUMENTS, documents, tokens
 from tests.tables import frame
 
@@ -52,3 +56,51 @@ def test_odd_rows_are_sized_and_copied_whole(spark):
     mixed = apply_mix(table, plan)
     assert mixed.columns == [*table.columns, "copy_no"]
     assert_rows(mixed, [(*row, number) for row in table.collect() for number in (1, 2, 3)])
+
+
+def plain_targets(sizes):
+    shares = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}
+    full = {}
+    while True:
+        rest = {source: share for source, share in shares.items() if source not in full}
+        level = Fraction(sizes.total() - sum(full.values()), sum(rest.values()))
+        above = {
+            source: 3 * sizes[source] for source, share in rest.items() if share * level > 3 * sizes[source]
+        }
+        if not above:
+            return full | {source: share * level for source, share in rest.items()}
+        full |= above
+
+
+def test_the_job_meets_targets_that_are_computed_plainly(spark, sample_data):
+    texts = run_sql("SELECT doc_id, text, source FROM documents", sample_data)[1]
+    rows = [(doc_id, len(tokens(text)), source) for doc_id, text, source in texts]
+    sizes = sum((Counter({source: size}) for _, size, source in rows), Counter())
+    targets, mix = plain_targets(sizes), source_mix(spark, sample_data).collect()
+    expected = [(doc_id, size, sizes[source], float(targets[source])) for doc_id, size, source in rows]
+    assert_rows([row[:4] for row in mix], expected)
+    for source, target in targets.items():
+        own, rate = [row for row in mix if row.source == source], target / sizes[source]
+        assert all(row.taken in (floor(rate) * row.size, ceil(rate) * row.size) for row in own)
+        assert abs(sum(row.taken for row in own) - target) < max(row.size for row in own)
+
+
+def test_the_rounding_equals_plain_duels_with_the_same_luck(spark):
+    table = documents(spark, [(i, "w " * (1 + i * 7 % 23), "a") for i in range(100)])
+    luck = [F.xxhash64(F.lit(0), F.lit(level), "key") for level in (0, 1)]
+    plan = sorted(
+        plan_mix(
+            table, weights(spark, ("a", 1)), budget=0.375
+        ).select("doc_id", "size", "copies", *luck).collect()
+    )
+    _, sizes, copies, *draws = zip(*plan)
+    duel_luck, last_luck = ([draw % 2**64 / 2**64 for draw in level] for level in draws)
+    due, holder = [0.375 * size for size in sizes], 0
+    for challenger in range(1, 100):
+        up, down = (min(sizes[a] - due[a], due[b]) for a, b in ((holder, challenger), (challenger, holder)))
+        holder_wins = duel_luck[challenger] * (up + down) < down
+        winner, loser, moved = (holder, challenger, up) if holder_wins else (challenger, holder, down)
+        due[winner] += moved
+        due[loser] -= moved
+        holder = loser if due[winner] == sizes[winner] else winner
+    assert copies == tuple(int(luck * size < words) for luck, size, words in zip(last_luck, sizes, due))

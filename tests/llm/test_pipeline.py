@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sitemill.plans.workspace import materialize
@@ -38,7 +39,11 @@ def test_each_stage_removes_what_it_should_and_passes_odd_rows_and_columns_on(sp
         assert_rows(docs.drop("text", "n_chars"), others)
     kept = docs.where("doc_id BETWEEN 0 AND 999").select("doc_id", "text", "n_chars")
     assert_rows(kept, [(i, text, len(text)) for i, text in clean.items()])
-    assert corpus_pipeline.mix_sources(spark, docs, data).where("copy_no = 3").count() > 0
+    mixed = corpus_pipeline.mix_sources(spark, docs.withColumn("copy_no", F.lit("extra")), data)
+    # The very long text has so many words to share out that all other sources are taken three times.
+    small = docs.where("NOT source <=> 'b'").collect()
+    assert mixed.columns == [*docs.columns, "copy_no"]
+    assert_rows(mixed.where("NOT source <=> 'b'"), [(*row, number) for row in small for number in (1, 2, 3)])
 
 
 def test_the_whole_run_mixes_the_clean_documents_by_weight(spark, planted):
