@@ -48,7 +48,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, numbered by `copy_no`, so that the sources meet their weights."""
+    """Take each row up to three times, numbered by `copy_no`, so that the sources meet their weights.
+
+    `copy_no` replaces any column of that name. Repeated rows are each taken equally often.
+    """
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS), max_copies=3))
 
 
