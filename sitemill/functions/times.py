@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitemill.plans.evaluation import any_of
+
 
 def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} MINUTES")
@@ -44,8 +46,4 @@ def within_any(ts: str, spans: Iterable[tuple[date, date]]) -> Column:
             joined[-1][1] = max(joined[-1][1], end)
         else:
             joined.append([start, end])
-    tests = [within(ts, *span) for span in joined] or [F.lit(False)]
-    # Pairing keeps the expression shallow however many spans there are.
-    while len(tests) > 1:
-        tests = [*tests[2:], tests[0] | tests[1]]
-    return tests[0]
+    return any_of([within(ts, *span) for span in joined])

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.sources.files import Location
+from sitemill.sources.model_files import latest_version, next_version
 
 
 def data_split(label: str, record_id: str) -> Column:
@@ -14,15 +14,10 @@ def data_split(label: str, record_id: str) -> Column:
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Save a model as the next numbered version in `folder`. Earlier versions stay."""
-    versions = Location(spark, folder).names()
-    number = int(versions[-1]) + 1 if versions else 1
-    with Location(spark, f"{folder}/{number:06}").published() as staging:
+    with next_version(spark, folder) as staging:
         model.save(staging)
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The latest model that `save_model` put in `folder`."""
-    versions = Location(spark, folder).names()
-    if not versions:
-        raise FileNotFoundError(f"there is no model in {folder}")
-    return PipelineModel.load(f"{folder}/{versions[-1]}")
+    return PipelineModel.load(latest_version(spark, folder))

@@ -1,15 +1,22 @@
 """Joins in which one key may hold a large share of the left side's rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitemill.plans.sizing import fits_broadcast, shuffle_width
+from sitemill.plans.evaluation import any_of
+from sitemill.plans.sizing import broadcast_if_small, fits_broadcast, input_bytes, shuffle_width
 from sitemill.plans.workspace import Checkpoint
 
 _COUNTED_ONE_IN = 16
 _FEWEST_COUNTED = 8
+_MOST_PUSHED_KEYS = 1_000
+# Of a longer list, Parquet compares only the least and the greatest value with the pages.
+_KEYS_PER_LIST = 10
+# Scanning a smaller table takes less time than asking for the keys.
+_PUSH_FROM_BYTES = 32 * 1024**2
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,6 +68,40 @@ def salted_lookup(
     return lookup(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def probe(table: DataFrame, written: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi `lookup` from a large `table` whose cost follows the `written` rows on the other side.
+
+    If those are small the table isn't shuffled. If they are few, and its files are sorted by the first
+    key, only the pages that may hold them are read.
+    """
+    if (filters := key_filters(input_bytes(table), written, keys[0], F.lit(0))) is not None:
+        table = table.where(any_of(list(filters.values())))
+    return lookup(table, broadcast_if_small(written), keys, how)
+
+
+def key_filters(table_bytes: int, wanted: DataFrame, key: str, group: Column) -> dict[object, Column] | None:
+    """For each `group` of the `wanted` rows, a filter for their values of `key` that reaches a Parquet scan.
+
+    None if they are too many, or the table to be scanned is too small, for that to pay.
+    """
+    if table_bytes < _PUSH_FROM_BYTES:
+        return None
+    # As hexadecimal text, a value of any type and with any bytes comes back as it was.
+    rows = wanted.select(group, F.hex(F.col(key).cast("string"))).take(_MOST_PUSHED_KEYS + 1)
+    if len(rows) > _MOST_PUSHED_KEYS or any(value is None for _, value in rows):
+        return None
+    literals, key_type = defaultdict(list), dict(wanted.dtypes)[key]
+    for name, value in sorted(set(rows)):
+        literals[name].append(f"CAST(string(X'{value}') AS {key_type})")
+
+    def is_among(values: list[str]) -> Column:
+        lists = [values[start : start + _KEYS_PER_LIST] for start in range(0, len(values), _KEYS_PER_LIST)]
+        for_rows, *for_pages = (F.expr(f"`{key}` IN ({', '.join(some)})") for some in (values, *lists))
+        return for_rows & any_of(for_pages)
+
+    return {name: is_among(values) for name, values in literals.items()}
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing a group to one task as a window would."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 1024
+_SPARE_ROWS = 64
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -36,6 +37,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return first_per_key(rows, keys, [F.desc(column) for column in version])
 
 
+def hash_sample(rows: DataFrame, record_id: str, most: int, n_rows: int, seed: int) -> DataFrame:
+    """At most `most` of the `n_rows` rows, in a random order that depends only on the seed and the ids."""
+    ticket = F.pmod(F.xxhash64(F.lit(seed), record_id), F.lit(max(n_rows, 1)))
+    return rows.where(ticket < 2 * most + _SPARE_ROWS).orderBy(ticket, record_id).limit(most)
+
+
 def without_copies(rows: DataFrame, record_id: str, *columns: Column | str) -> DataFrame:
     """The id and the given columns of each record, however often the record was delivered.
 

@@ -1,4 +1,6 @@
-"""Keeping the optimizer from repeating costly expressions."""
+"""Expressions in forms that the optimizer handles well."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     into them, once for each mention. It can't do that to the output of a generator.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def any_of(tests: Sequence[Column]) -> Column:
+    """Whether any test holds. Pairing keeps the expression shallow however many there are."""
+    tests = tests or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]

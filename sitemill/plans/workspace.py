@@ -2,19 +2,22 @@
 
 import logging
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sitemill.sources.files import Temporary
 
 _log = logging.getLogger(__name__)
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FEWEST_FOLDED = 8
 _scope: ContextVar[list[Temporary] | None] = ContextVar("working folders", default=None)
 
 
@@ -64,22 +67,47 @@ class Checkpoint:
 
 
 class Journal:
-    """A working table to which an iterative job adds rows without rewriting the earlier ones."""
+    """A working table to which an iterative job adds rows without rewriting the earlier ones.
 
-    def __init__(self) -> None:
+    One that is read on every pass should `fold` its parts: combine their rows, and order them by the
+    key that they are read by. Parts of like size are then folded into one, which keeps them few and
+    rewrites a row only a logarithmic number of times.
+    """
+
+    def __init__(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
         self.metrics: dict[str, object] = {}
+        self._fold = fold
         self._folder: Temporary | None = None
         self._latest: DataFrame | None = None
+        self._sizes: dict[str, int] = {}
 
     def append(self, rows: DataFrame, **metrics: Column) -> DataFrame:
         """Write `rows` and read just those back. `metrics` are aggregates to measure while writing."""
         self._folder = self._folder or working_folder(rows.sparkSession, "journal")
-        self._latest, self.metrics = _write(rows, f"{self._folder}/{uuid4().hex}", metrics)
+        self._latest, self.metrics = self._add(rows, metrics)
+        if self._fold:
+            self._fold_newest()
         return self._latest
 
     def read(self) -> DataFrame:
-        reader = self._latest.sparkSession.read.schema(self._latest.schema)
-        return reader.parquet(str(self._folder), recursiveFileLookup=True)
+        return self._scan(self._sizes)
+
+    def _add(self, rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, object]]:
+        part = f"{self._folder}/{uuid4().hex}"
+        written, measured = _write(rows, part, {**metrics, "_size": F.count("*")})
+        self._sizes[part] = measured.pop("_size")
+        return written, measured
+
+    def _fold_newest(self) -> None:
+        parts, sizes = list(self._sizes), list(self._sizes.values())
+        for first in range(len(parts) - _FEWEST_FOLDED + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._add(self._fold(self._scan(parts[first:])), {})
+                self._sizes = {part: size for part, size in self._sizes.items() if part not in parts[first:]}
+                return
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        return self._latest.sparkSession.read.schema(self._latest.schema).parquet(*parts)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -127,12 +155,24 @@ def _write(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> tuple[Da
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.parquet(folder, mode="append")
+    with _discarding_shuffles(rows.sparkSession):
+        rows.write.parquet(folder, mode="append")
     measured = observation.get if metrics else {}
     _log.info("wrote %s %s", folder, measured or "")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), measured
 
 
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A written table needs its shuffle files no more. Spark would keep them until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _scanned_paths(rows: DataFrame) -> Iterator[str]:
     """The folders of each file scan in a plan, as one string per scan."""
     plan = rows._jdf.queryExecution().analyzed()

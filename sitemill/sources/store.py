@@ -10,13 +10,15 @@ A table has one writer at a time and any number of readers.
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.operators.joins import key_filters, lookup, with_group_totals
+from sitemill.plans.evaluation import any_of
 from sitemill.plans.sizing import for_writing, shuffle_width
 from sitemill.plans.workspace import materialize, working_tables
 from sitemill.sources.commits import CommitLog
@@ -28,7 +30,10 @@ _BUCKET = "key_bucket"
 _WRITE = "write_id"
 _REMOVED = "is_removed_key"
 _MOST_LATER_WRITES = 16
+_MOST_SCANS = 32
 _LEAST_GROWTH_BYTES = 1024**2
+# A key is read with the rest of its page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 # The number of a stream's micro-batch, a name, or the parts of a feed, each with a digest of its rows.
 Batch = int | str | Mapping[str, str]
@@ -106,6 +111,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self._commits.version > 0
 
+    @property
+    def version(self) -> int:
+        """The number of changes that have been committed."""
+        return self._commits.version
+
     @property
     def partitions(self) -> list[str]:
         return sorted(self._commit.partitions)
@@ -127,10 +137,16 @@ class StoredTable:
         return [name for name, own in sizes.items() if sum(own[1:]) >= max(own[0] / 2, _LEAST_GROWTH_BYTES)]
 
     def read(self, partitions: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, of the whole table or of some partitions, or only those `among` some keys."""
+        """The current rows, of the whole table or of some partitions, or only those `among` some keys.
+
+        A few values of the `bucket_by` column are read from their own pages alone.
+        """
+        filters = self._key_filters(self.partitions if partitions is None else partitions, among)
 
         def scan(writes: slice) -> DataFrame:
-            rows = self._scan(self._folders(partitions, writes))
+            rows = self._scan_keys(filters, writes) if filters else self._scan(
+                self._folders(partitions, writes)
+            )
             return rows if among is None else lookup(rows, among, among.columns, "left_semi")
 
         keys = self._commit.merge_keys
@@ -149,6 +165,10 @@ class StoredTable:
         bucket = self.partitions_of(self.spark.range(0, 1, numPartitions=1).select(wanted.alias(column)))
         return self.read(bucket).where(F.col(column) == wanted)
 
+    def highest(self, column: str) -> object:
+        """The greatest value of a column in the table's files, in which replaced rows may linger."""
+        return self._scan(self._folders()).agg(F.max(column)).first()[0]
+
     def added_by(self, batch: int) -> DataFrame:
         """The rows that the latest numbered batch appended, to resume what follows from it; else none."""
         write = self._commit.highest_batch_write if batch == self._commit.highest_batch else None
@@ -218,10 +238,13 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that are no part of the table. A running reader or writer may still use them."""
-        stored = [
-            self._folder(write, partition)
-            for write in (name.partition("=")[2] for name in self._names(f"{self.path}/data"))
-            for partition in self._written_partitions(write)
+        writes = [name.partition("=")[2] for name in self._names(f"{self.path}/data")]
+        stored = [self._folder(write, name) for write in writes for name in self._written_partitions(write)]
+        # A write that was killed leaves its files in a hidden folder.
+        stored += [
+            folder
+            for folder in map(self._folder, writes)
+            if Location(self.spark, f"{folder}/_temporary").exists()
         ]
         return sorted(set(stored) - set(self._folders()))
 
@@ -237,7 +260,8 @@ class StoredTable:
         write = folder.name.partition("=")[2]
         self._own_writes[write] = folder
         rows = self.layout.arrange(rows)
-        rows.write.parquet(self._folder(write), partitionBy=self.layout.folder_column)
+        writer = rows.write.options(**(_SMALL_PAGES if self.layout.bucket_by else {}))
+        writer.parquet(self._folder(write), partitionBy=self.layout.folder_column)
 
         partitions, replaced_folders = {}, set(replaced_folders)
         for name, writes in self._commit.partitions.items():
@@ -268,6 +292,25 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*schema.fieldNames())
 
+    def _key_filters(self, buckets: Collection[str], keys: DataFrame | None) -> dict[str, Column]:
+        """A filter for each of the buckets that holds some of a few keys; none where a scan is better."""
+        if keys is None or self.layout.bucket_by not in keys.columns:
+            return {}
+        size = sum(sum(self._commit.partitions.get(name, {}).values()) for name in buckets)
+        filters = key_filters(
+            size, self.layout.place(keys), self.layout.bucket_by, F.col(_BUCKET).cast("string")
+        )
+        return {name: own for name, own in (filters or {}).items() if name in buckets}
+
+    def _scan_keys(self, filters: Mapping[str, Column], writes: slice) -> DataFrame:
+        """Every bucket spans all keys, so each is asked for hardly more than its own."""
+        shares = ([*filters][first::_MOST_SCANS] for first in range(min(len(filters), _MOST_SCANS)))
+        scans = (
+            self._scan(self._folders(names, writes)).where(any_of([*map(filters.get, names)]))
+            for names in shares
+        )
+        return reduce(DataFrame.union, scans)
+
     def _latest(self, scanned: DataFrame) -> DataFrame:
         if not self._commit.merge_keys:
             return scanned

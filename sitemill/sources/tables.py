@@ -35,6 +35,7 @@ SCHEMAS = {
     "sites": "site_id bigint, host string, category string",
     "ip_blocks": "block_id bigint, first_addr bigint, last_addr bigint, country string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",

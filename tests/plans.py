@@ -1,8 +1,10 @@
 """Seeing every plan that a piece of code runs, those of its writes included."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +25,20 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     yield plans
     executions = map(history.execution, range(before + 1, latest_id() + 1))
     plans.extend(found.get().physicalPlanDescription() for found in executions if found.isDefined())
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a counter that holds, after the block, the rows that its tasks have `read` and `shuffled`."""
+    context, group, work = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

@@ -15,6 +15,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
 }
 
 
