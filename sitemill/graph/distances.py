@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemill.graph.frontiers import improvements
 from sitemill.graph.links import LinkGraph
 from sitemill.operators.chains import follow_chains
-from sitemill.operators.joins import lookup
-from sitemill.plans.sizing import broadcast_if_small
-from sitemill.plans.workspace import Journal, materialize, releases_working_tables
+from sitemill.operators.joins import lookup, probe
+from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
 _NARROW_FRONTIER = 100
 _STEPS_IF_NARROW = 4
@@ -31,9 +31,11 @@ def most_linked(graph: LinkGraph) -> int | None:
 def shortest_paths(graph: LinkGraph, start: int | None) -> DataFrame:
     """Each node's `hops` from `start` along the links, and the lowest `previous_id` on such a path.
 
-    A pass writes only the nodes that got nearer. From a narrow frontier it takes several steps.
+    A pass writes only the nodes that got nearer, and shuffles only what is known of the nodes that it
+    reaches. From a narrow frontier it takes several steps.
     """
-    roads, journal = materialize(_roads(graph.links, start)), Journal()
+    roads = materialize(_roads(graph.links, start).orderBy("junction", "dst"))
+    journal = Journal(lambda rows: rows.orderBy("node"))
     nearer = graph.nodes.where(F.col("node") == F.lit(start)).selectExpr(
         "node", "0L AS hops", "true AS is_open"
     )
@@ -41,10 +43,7 @@ def shortest_paths(graph: LinkGraph, start: int | None) -> DataFrame:
         frontier = journal.append(nearer, open=F.count_if("is_open")).where("is_open").drop("is_open")
         if not journal.metrics["open"]:
             break
-        steps = _STEPS_IF_NARROW if journal.metrics["open"] <= _NARROW_FRONTIER else 1
-        offers = _offers(roads, broadcast_if_small(frontier), steps)
-        known = journal.read().selectExpr("node AS known_node", "hops AS known_hops")
-        nearer = offers.join(known, F.expr("node = known_node AND known_hops <= hops"), "left_anti")
+        nearer = improvements(_offers(roads, frontier), journal.read(), ["node"], "hops")
 
     reached = materialize(journal.read().groupBy("node").agg(F.min("hops").alias("hops")))
     arrivals = lookup(graph.links, reached.toDF("src", "hops"), "src").groupBy(F.col("dst").alias("node"))
@@ -55,15 +54,15 @@ def shortest_paths(graph: LinkGraph, start: int | None) -> DataFrame:
     )
 
 
-def _offers(roads: DataFrame, frontier: DataFrame, steps: int) -> DataFrame:
+def _offers(roads: DataFrame, frontier: DataFrame) -> DataFrame:
     """The least `hops` to each node within some steps. It `is_open` if only the last step gave them."""
-    offers = []
-    for step in range(1, steps + 1):
-        onward = lookup(roads, frontier.toDF("junction", "hops"), "junction").groupBy(
-            F.col("dst").alias("node")
-        )
-        frontier = onward.agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
-        offers.append(frontier.withColumn("is_open", F.lit(step == steps)))
+    offers, is_last = [], False
+    while not is_last:
+        onward, step = probe(roads, frontier.toDF("junction", "hops"), ["junction"]), Checkpoint()
+        onward = onward.groupBy(F.col("dst").alias("node")).agg(F.expr("min(hops + length) AS hops"))
+        frontier = step.save(onward, nodes=F.count("*"))
+        is_last = len(offers) + 1 == _STEPS_IF_NARROW or not 0 < step.metrics["nodes"] <= _NARROW_FRONTIER
+        offers.append(frontier.withColumn("is_open", F.lit(is_last)))
     best = reduce(DataFrame.union, offers).groupBy("node").agg(
         F.min(F.struct("hops", "is_open")).alias("best")
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemill.graph.frontiers import improvements
 from sitemill.graph.links import LinkGraph, name_groups
 from sitemill.operators.chains import follow_chains
-from sitemill.operators.joins import lookup
+from sitemill.operators.joins import lookup, probe
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
 
@@ -58,37 +59,55 @@ def _label_by_pivots(links: DataFrame) -> DataFrame:
         found.append(lowest.where("above = below").selectExpr("node AS name", "above AS label"))
         pieces = lowest.where("above != below").select("node", F.struct("above", "below"))
         within = lookup(lookup(links, pieces.toDF("src", "a"), "src"), pieces.toDF("dst", "b"), "dst")
-        links = state.save(within.where("a = b").select("src", "dst"), links=F.count("*"))
+        links = state.save(
+            _trimmed(materialize(within.where("a = b").select("src", "dst"))), links=F.count("*")
+        )
     return found.read()
 
 
+def _trimmed(links: DataFrame) -> DataFrame:
+    """The links without those of nodes that no link enters or none leaves, which lie on no cycle."""
+    entered, left = links.selectExpr("dst AS src").distinct(), links.selectExpr("src AS dst").distinct()
+    return lookup(lookup(links, entered, "src", "left_semi"), left, "dst", "left_semi")
+
+
 @releases_working_tables
 def _lowest_both_ways(links: DataFrame) -> DataFrame:
     """Each linked `node` with the lowest node `above` it and `below` it, itself included.
 
-    A node hears from its neighbours and from the lowest node that it knows of. That shortcut
-    lengthens with every pass, so a long path usually takes far fewer passes than it has links.
+    A node hears from its neighbours. Every label that it takes also proves a path, which serves as a
+    link from then on. These shortcuts lengthen with every pass, so the passes grow with the logarithm
+    of a path's length. A pass writes only the labels that fell, and only those are passed on.
     """
-    ways = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (is_above, speaker, node)")
-    ends = links.selectExpr("explode(array(src, dst)) AS node").distinct()
-    known = ends.selectExpr(
-        "explode(array(true, false)) AS is_above", "node", "node AS lowest", "true AS is_news"
+    links = materialize(
+        _ways(links.selectExpr("true AS is_above", "src AS lowest", "dst AS node")).orderBy("speaker", "node")
     )
-    state = Checkpoint()
-    while not state.metrics or state.metrics["news"]:
-        said = known.toDF("is_above", "speaker", "lowest", "is_news")
-        shortcuts = known.where("node != lowest").selectExpr("is_above", "lowest AS speaker", "node")
-        heard = lookup(ways, said.where("is_news"), ["is_above", "speaker"])
-        heard = heard.union(lookup(shortcuts, said, ["is_above", "speaker"])).select(
-            "is_above", "node", "lowest"
-        )
-        offers = heard.withColumn("own", F.lit(None)).union(
-            known.select("is_above", "node", "lowest", "lowest")
-        )
-        lowered = offers.groupBy("is_above", "node").agg(F.min("lowest"), F.min("lowest") < F.min("own"))
-        known = state.save(lowered.toDF(*known.columns), news=F.count_if("is_news"))
+    labels, keys = Journal(lambda rows: rows.orderBy("node")), ["speaker", "is_above"]
+
+    def said(labelled: DataFrame) -> DataFrame:
+        return labelled.withColumnRenamed("node", "speaker")
+
+    def lowest(heard: DataFrame) -> DataFrame:
+        return heard.where("lowest < node").groupBy("node", "is_above").agg(F.min("lowest").alias("lowest"))
+
+    news = labels.append(lowest(links.withColumnRenamed("speaker", "lowest")), news=F.count("*"))
+    while labels.metrics["news"]:
+        known = labels.read()
+        news_by_all_ways = probe(links.union(_ways(known)), said(news), keys)
+        all_by_new_ways = probe(said(known), _ways(news), keys)
+        offers = lowest(news_by_all_ways.unionByName(all_by_new_ways))
+        news = labels.append(improvements(offers, known, ["node", "is_above"], "lowest"), news=F.count("*"))
+    everyone = labels.read().unionByName(links.select("node"), allowMissingColumns=True).groupBy("node")
     sides = (F.min(F.when(F.col("is_above") == side, F.col("lowest"))) for side in (True, False))
-    return materialize(known.groupBy("node").agg(*sides).toDF("node", "above", "below"))
+    return materialize(
+        everyone.agg(*(F.least(side, "node") for side in sides)).toDF("node", "above", "below")
+    )
+
+
+def _ways(labels: DataFrame) -> DataFrame:
+    """A label lets its `node` hear from the `lowest` on that side, and the `lowest` from it on the other."""
+    heard = labels.selectExpr("lowest AS speaker", "is_above", "node")
+    return heard.union(labels.selectExpr("node", "NOT is_above", "lowest"))
 
 
 def link_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,87 +1,132 @@
 """Suggesting links by exact resource allocation scores (Zhou, Lü and Zhang, 2009).
 
-Only the neighbours of small nodes are paired. What hubs add to a pair depends only on the sets of
-hubs that the two touch, so nodes with one such set form a circle and only circles are paired. Nodes
-that share nothing but hubs with a node reach it through one ranked shortlist per circle.
+Only the neighbours of small nodes are paired. Candidates that share nothing but hubs with a node are
+found by a threshold search (Turtle and Flood, 1995): the node reads each hub's neighbours in the order
+of their ids, in growing stretches. One whose smallest shared hub this is can score no more than this
+hub and the node's larger ones together, so the list is closed once that can't beat the node's last place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph
-from sitemill.operators.joins import lookup, salted_lookup, with_group_totals
+from sitemill.operators.joins import lookup, salted_lookup
 from sitemill.operators.ordered import along_order
-from sitemill.operators.pairs import tiled_self_join
 from sitemill.operators.ranking import top_per_group
-from sitemill.plans.workspace import materialize, releases_working_tables
+from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
-_TILE_SIZE = 1_000
+_PAIR = ["node", "other"]
 _DECIMALS = 9
+# Sums of the same weights may differ in their last bits, so bounds are raised by this factor.
+_SAFE = 1 + 1e-12
+_GROWTH = 6
 
 
 @releases_working_tables
-def suggest_links(graph: LinkGraph, k: int = 5, hub_degree: int = 300) -> DataFrame:
-    """Each node's `k` best non-neighbours, by the sum of 1 / degree over the neighbours that they share."""
-    edges = materialize(graph.neighbours())
-    degrees = edges.groupBy(F.col("src").alias("via")).agg(F.count("*").alias("degree"))
-    spokes = materialize(salted_lookup(edges.toDF("node", "via"), degrees, ["via"], ["node"]))
-    to_hubs = spokes.where(F.col("degree") > hub_degree)
-    hub_sets = to_hubs.groupBy("node").agg(F.sort_array(F.collect_list("via")).alias("hubs"))
-    members = materialize(with_group_totals(hub_sets, ["hubs"], circle=F.min("node")).drop("hubs"))
-
-    heads = to_hubs.join(members.where("node = circle"), "node", "left_semi")
-    within = heads.selectExpr("node", "node AS other", "1 AS shared", "1 / degree AS score")
-    circles = _summed(_paths(heads).union(within)).toDF("circle", "other_circle", "shared_hubs", "hub_score")
-    circles = materialize(circles)
-    # A node can refuse only itself and its neighbours, so it needs no more of a shortlist than this.
-    needs = members.join(degrees.toDF("node", "degree"), "node").withColumn("need", F.col("degree") + 1 + k)
-    through_hubs = _shortlisted(needs, circles).selectExpr("node", "other", "0 AS shared", "0D AS score")
-
-    pairs = _summed(_paths(spokes.where(F.col("degree") <= hub_degree)).union(through_hubs))
-    pairs = pairs.where("node != other").join(edges.toDF("node", "other"), ["node", "other"], "left_anti")
-    pairs = lookup(
-        lookup(pairs, members, "node", "left"), members.toDF("other", "other_circle"), "other", "left"
-    )
-    # A node that touches no hub stands for itself, which matches no circle and makes no hot key.
-    pairs = pairs.withColumns(
-        {"circle": F.coalesce("circle", "node"), "other_circle": F.coalesce("other_circle", "other")}
-    )
-    scored = lookup(pairs, circles, ["circle", "other_circle"], "left").selectExpr(
-        "node AS article_id",
-        "other AS suggested_id",
-        "shared + zeroifnull(shared_hubs) AS shared_neighbours",
-        "score + zeroifnull(hub_score) AS score",
-    )
-    best = top_per_group(scored, ["article_id"], [F.round("score", _DECIMALS).desc(), "suggested_id"], k)
-    return best.select("article_id", "place", "suggested_id", "shared_neighbours", "score")
-
-
-def _paths(spokes: DataFrame) -> DataFrame:
-    """One row, in each direction, for every two nodes and a neighbour that they share."""
-    return tiled_self_join(spokes, "via", "node", _TILE_SIZE).selectExpr(
-        "stack(2, node_a, node_b, node_b, node_a) AS (node, other)", "1 AS shared", "1 / degree_a AS score"
-    )
+def suggest_links(graph: LinkGraph, k: int = 5, hub_degree: int = 64) -> DataFrame:
+    """Each node's `k` best non-neighbours, by the sum of 1 / degree over the neighbours that they share.
+
+    `hub_degree` bounds the pairs that are listed for each link, and has no effect on the result.
+    """
+    edges = materialize(graph.neighbours().toDF(*_PAIR))
+    degrees = materialize(edges.groupBy(F.col("node").alias("via")).agg(F.count("*").alias("degree")))
+    spokes = salted_lookup(edges.toDF("node", "via"), degrees, ["via"], ["node"])
+    spokes = materialize(spokes.withColumn("weight", 1 / F.col("degree")))
+    hubs = _Hubs(materialize(spokes.where(F.col("degree") > hub_degree)))
+    near = materialize(_unlinked(_paired(spokes.where(F.col("degree") <= hub_degree)), edges))
+
+    leaders, searched = Checkpoint(), Checkpoint()
+    best = leaders.save(_best(hubs.add_to(_contenders(near, hubs, k)), k))
+    lists, read = hubs.lists(), 0
+    while True:
+        lists = searched.save(_still_open(lists, best, k), lists=F.count("*"))
+        if not searched.metrics["lists"]:
+            return best.selectExpr(
+                "node AS article_id", "place", "other AS suggested_id", "shared AS shared_neighbours", "score"
+            )
+        depth = max(_GROWTH * read, 2 * k)
+        offers = materialize(hubs.read(lists, read + 1, depth))
+        pairs = _unlinked(offers.select(*_PAIR).distinct(), edges).selectExpr(
+            *_PAIR, "0L AS shared", "0D AS score"
+        )
+        # A pair that also shares small nodes is among the best with its whole score, or isn't good enough.
+        scored = hubs.add_to(pairs).union(best.drop("place")).groupBy(*_PAIR)
+        best = leaders.save(
+            _best(scored.agg(F.max("shared").alias("shared"), F.max("score").alias("score")), k)
+        )
+        lists, read = offers.where((F.col("rank") == depth) & (F.col("degree") > depth)).drop("rank"), depth
+
+
+class _Hubs:
+    """The `spokes` from each `node` to a hub, `via`, with the hub's `degree` and `weight`."""
+
+    def __init__(self, spokes: DataFrame):
+        self._spokes = spokes
+        self.per_node = materialize(
+            spokes.groupBy("node").agg(F.count("*").alias("hubs"), F.sum("weight").alias("most"))
+        )
+        ranked = along_order(spokes.select("via", "node"), ["via"], ["node"], totals={"rank": F.lit(1)})
+        self._members = materialize(ranked.withColumnRenamed("node", "other"))
+
+    def lists(self) -> DataFrame:
+        """Each spoke with the `bound` on what its list can offer, and no `other` node read from it yet."""
+        bounded = along_order(self._spokes, ["node"], ["weight", "via"], totals={"bound": F.col("weight")})
+        return bounded.select("node", "via", "degree", "bound", F.lit(None).cast("long").alias("other"))
+
+    def read(self, lists: DataFrame, first: int, last: int) -> DataFrame:
+        """The lists with each `other` node from one `rank` to another."""
+        ranks = F.explode(F.sequence(F.lit(first), F.least(F.lit(last), "degree")))
+        return salted_lookup(
+            lists.drop("other").withColumn("rank", ranks), self._members, ["via", "rank"], ["node"]
+        )
+
+    def add_to(self, pairs: DataFrame) -> DataFrame:
+        """Add the hubs that each pair shares to its `shared` and `score`, from the end that has fewer."""
+        pairs, counts = materialize(pairs), self.per_node.drop("most")
+        ends = lookup(lookup(pairs, counts, "node"), counts.toDF("other", "other_hubs"), "other").selectExpr(
+            *_PAIR,
+            "IF(hubs <= other_hubs, node, other) AS fewer",
+            "IF(hubs <= other_hubs, other, node) AS more",
+        )
+        tried = lookup(ends, self._spokes.withColumnRenamed("node", "fewer"), "fewer")
+        shared = lookup(tried, self._spokes.selectExpr("node AS more", "via"), ["more", "via"], "left_semi")
+        return _summed(pairs.union(shared.selectExpr(*_PAIR, "1L", "weight")))
+
+
+def _paired(spokes: DataFrame) -> DataFrame:
+    """Every two nodes that share some of these spokes' ends, with their number and summed weight."""
+    paths = spokes.join(spokes.selectExpr("via", "node AS other"), "via")
+    return _summed(paths.selectExpr(*_PAIR, "1L AS shared", "weight AS score"))
 
 
 def _summed(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("node", "other").agg(F.sum("shared").alias("shared"), F.sum("score").alias("score"))
-
-
-def _shortlisted(needs: DataFrame, circles: DataFrame) -> DataFrame:
-    """Each `node` with as many of the `other` nodes as it needs, by what hubs give them and then by id."""
-    first_ones = F.explode(F.sequence(F.lit(1), F.least("need", "size"))).alias("rank")
-    counting = {"rank": F.lit(1)}
-    ranked = along_order(needs.select("circle", "node"), ["circle"], ["node"], totals=counting)
-    totals = materialize(needs.groupBy("circle").agg(F.max("need").alias("need"), F.count("*").alias("size")))
-    sizes = totals.selectExpr("circle AS other_circle", "size")
-    wanted = lookup(lookup(circles, totals.drop("size"), "circle"), sizes, "other_circle").select(
-        "*", first_ones
-    )
-    offers = lookup(wanted, ranked.toDF("other_circle", "other", "rank"), ["other_circle", "rank"])
-    offers = materialize(offers.select("circle", (-F.round("hub_score", _DECIMALS)).alias("worse"), "other"))
-    shortlists = along_order(offers, ["circle"], ["worse", "other"], totals=counting)
-    asking = needs.withColumn("rank", F.explode(F.sequence(F.lit(1), "need")))
-    return salted_lookup(asking, shortlists, ["circle", "rank"], ["node"])
+    return paths.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"), F.sum("score").alias("score"))
+
+
+def _unlinked(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    return pairs.where("node != other").join(edges, _PAIR, "left_anti")
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scored, ["node"], [F.round("score", _DECIMALS).desc(), "other"], k)
+
+
+def _contenders(near: DataFrame, hubs: _Hubs, k: int) -> DataFrame:
+    """The pairs that could be among their node's best if they shared all its hubs."""
+    bars = _best(near, k).where(F.col("place") == k).join(hubs.per_node, "node", "left")
+    bars = bars.select("node", (F.col("score") - F.zeroifnull("most") - 2 * 10**-_DECIMALS).alias("bar"))
+    return lookup(near, bars, "node", "left").where("bar IS NULL OR score >= bar").drop("bar")
+
+
+def _still_open(lists: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The lists in which a node after the `other` that was read last could take a place."""
+    bars = best.where(F.col("place") == k).select("node", F.round("score", _DECIMALS), "other")
+    bound = F.round(F.col("bound") * _SAFE, _DECIMALS)
+    wins_ties = F.expr("other IS NULL OR other < bar_id")
+    can_win = F.isnull("bar") | (bound > F.col("bar")) | ((bound == F.col("bar")) & wins_ties)
+    return lookup(
+        lists, bars.toDF("node", "bar", "bar_id"), "node", "left"
+    ).where(can_win).select(*lists.columns)
 
 
 def link_suggestions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

@@ -62,6 +62,8 @@ def test_hubs_and_authorities_equal_ten_matrix_iterations(spark, data_dir):
         ("link_communities", (1, 1), (2, 1)),
         ("link_distances", (0, None), (None, None)),
         ("link_triangles", (0, 0, 0.0), (0, 0, 0.0)),
+        ("link_core_numbers", (0, 0), (0, 0)),
+        ("link_betweenness", (0.0,), (0.0,)),
     ],
 )
 def test_articles_without_any_link(spark, tmp_path, name, first, second):
