@@ -1,7 +1,5 @@
 """Erasing visitors from the request archive and from the reports derived from it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +10,19 @@ from sitemill.plans.workspace import materialize, output_folder, working_tables
 from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_table
 
-_log = logging.getLogger(__name__)
-
 _DAY_AND_SITE = ["request_day", "site_id"]
 
 
+class ErasureUnfinished(RuntimeError):
+    """The tables are clean, but old `folders` that another run wrote may still hold erased visitors."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(
+            "delete these folders and run the erasure again to finish it:\n" + "\n".join(folders)
+        )
+        self.folders = folders
+
+
 class RequestStore:
     """The `archive`, the reports `site_totals` and `visitor_requests`, and counts of what was `erased`."""
 
@@ -33,37 +39,42 @@ class RequestStore:
             self.archive.overwrite(requests.distinct().withColumn("request_day", F.to_date("ts")))
             self._report(self.archive.read(), days=None)
 
-    def erase(self, visitors: DataFrame) -> list[str]:
+    def erase(self, visitors: DataFrame) -> None:
         """Rewrite the days that hold any `visitor_id` of `visitors` without them, and no other days.
 
-        The archive changes last, so an erasure that was stopped finds the same days again. Old
-        versions that this object wrote are removed. The library never removes what another run
-        wrote: such folders are returned, and the erasure is complete only once they are deleted.
+        An attempt logs its losses, restates the reports and changes the archive last. Only then does
+        it count, so a stopped one can be followed by any other, which also restates the reports that
+        the stopped one may have touched.
+
+        Old versions that this object wrote are removed. The library never removes what another run
+        wrote, so this raises `ErasureUnfinished` for as long as such old versions exist.
         """
         with working_tables():
             visitors = materialize(visitors.select("visitor_id").dropna().distinct())
             losses = self.archive.read(among=visitors).groupBy(*_DAY_AND_SITE)
-            losses = materialize(
-                losses.agg(F.count("*").alias("erased_requests"), F.min("request_id").alias("first"))
-            )
-            self.erased.create(losses.drop("first"))
-            if days := self.archive.partitions_of(losses):
-                digest = losses.agg(F.bit_xor(F.xxhash64(*losses.columns))).first()[0]
-                self.erased.append(losses.drop("first"), f"erasure {digest}")
-                remaining = lookup(self.archive.read(days), visitors, "visitor_id", "left_anti")
-                self._report(remaining, days)
-                self.archive.overwrite(remaining, days)
-        left_over = []
+            losses = losses.agg(F.count("*").alias("erased_requests"))
+            attempt = self.erased.create(losses.withColumn("attempt", F.lit(0))).version
+            stopped = self.erased.read().where(F.col("attempt") > max(self._finished(), default=0))
+            losses = materialize(losses.withColumn("attempt", F.lit(attempt)))
+            days = self.archive.partitions_of(losses)
+
+            def remaining(of_days: set[str]) -> DataFrame:
+                return lookup(self.archive.read(of_days), visitors, "visitor_id", "left_anti")
+
+            if restated := days | self.archive.partitions_of(stopped):
+                self.erased.append(losses)
+                self._report(remaining(restated), restated)
+                self.archive.overwrite(remaining(days), days, f"erasure {attempt}")
         for table in (self.archive, self.site_totals, self.visitor_requests):
             table.remove_own_unused()
-            left_over += table.unused_folders()
-        return left_over
+        if left_over := self.archive.unused_folders() + self.visitor_requests.unused_folders():
+            raise ErasureUnfinished(left_over)
 
     def describe(self) -> DataFrame:
         """What each day and site has lost, and what the archive and the reports now hold of it."""
         parts = self.site_totals.read()
         for part in (
-            self.erased.read(),
+            self._losses(),
             self.archive.read().selectExpr(*_DAY_AND_SITE, "1 AS archived_rows"),
             self.visitor_requests.read().selectExpr(
                 *_DAY_AND_SITE, "int(visitor_id IS NOT NULL) AS visitors"
@@ -72,7 +83,14 @@ class RequestStore:
             parts = parts.unionByName(part, allowMissingColumns=True)
         counts = "erased_requests", "archived_rows", "requests", "bytes_total", "visitors"
         described = parts.groupBy(*_DAY_AND_SITE).agg(*(sum_or_zero(name).alias(name) for name in counts))
-        return with_match_flag(described, self.erased.read(), ["request_day"], "day_rewritten")
+        return with_match_flag(described, self._losses(), ["request_day"], "day_rewritten")
+
+    def _finished(self) -> list[int]:
+        """The attempts that reached the archive, which records each in the commit that carries it out."""
+        return [attempt for attempt in range(self.erased.version) if self.archive.holds(f"erasure {attempt}")]
+
+    def _losses(self) -> DataFrame:
+        return self.erased.read().where(F.col("attempt").isin(self._finished())).drop("attempt")
 
     def _report(self, requests: DataFrame, days: set[str] | None) -> None:
         count = F.count("*").alias("requests")
@@ -85,10 +103,9 @@ def visitor_erasure(spark: SparkSession, data_dir: str, output: str | None = Non
     """Erase the visitors who asked for it from the stored archive and its reports, rewriting only their days.
 
     The archive and reports are stored first unless `output` holds them. Old versions that an
-    earlier run wrote aren't removed; they are logged as a warning, and must be deleted by hand.
+    earlier run wrote aren't removed: the job fails and names them, until they have been deleted.
     """
     store = RequestStore(spark, output_folder(spark, output))
     store.load(read_table(spark, data_dir, "edge_requests"))
-    for folder in store.erase(read_table(spark, data_dir, "erasure_requests")):
-        _log.warning("%s is no longer used but may hold erased visitors; delete it", folder)
+    store.erase(read_table(spark, data_dir, "erasure_requests"))
     return store.describe()

@@ -1,5 +1,6 @@
 """Jobs that keep stored tables: other batch boundaries, stops, reruns and what lies on disk."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from sitemill.catalog import JOBS, defining_sql
 from sitemill.ingest.articles import ArticleTable
-from sitemill.ingest.erasure import RequestStore
+from sitemill.ingest.erasure import ErasureUnfinished, RequestStore
 from sitemill.plans.batches import arrival_batches
 from sitemill.search.live_index import LiveIndex
 from sitemill.search.retrieval import match_phrases
@@ -195,7 +196,8 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_and_other_days_alone(
     before = set(store.archive.read().inputFiles())
     with stopped_before_commit(f"{output}/{stopped_at}"):
         store.erase(visitors)
-    assert store.erase(visitors) == files_with_visitor(output, 2) == []
+    store.erase(visitors)
+    assert files_with_visitor(output, 2) == []
     rewritten = before - set(store.archive.read().inputFiles())
     assert {Path(file).parent.name[-10:] for file in rewritten} == {"2025-03-09", "2025-03-10"}
     finished = commits(output)
@@ -203,8 +205,34 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_and_other_days_alone(
     assert commits(output) == finished
 
 
-def test_an_erasure_names_but_spares_the_old_versions_of_another_run(spark, odd_data, output):
+def test_an_erasure_fails_until_the_old_versions_of_another_run_are_deleted(spark, odd_data, output):
     RequestStore(spark, output).load(read_table(spark, odd_data, "edge_requests"))
-    to_delete = RequestStore(spark, output).erase(read_table(spark, odd_data, "erasure_requests"))
-    holders = {str(file.parent) for file in files_with_visitor(output, 2)}
-    assert holders and holders <= set(to_delete)
+    killed_write = Path(output, "archive/data/write_id=killed/_temporary")
+    shutil.copytree(files_with_visitor(output, 2)[0].parent, killed_write)
+    for _ in range(2):
+        with pytest.raises(ErasureUnfinished) as unfinished:
+            JOBS["visitor_erasure"](spark, odd_data, output)
+    for folder in unfinished.value.folders:
+        assert Path(folder).is_relative_to(output)
+        shutil.rmtree(folder)
+    check(spark, "visitor_erasure", odd_data, output)
+    assert files_with_visitor(output, 2) == []
+
+
+@pytest.mark.parametrize("resumed_with", [[1, 2], [2]])
+def test_a_stopped_erasure_leaves_no_count_behind_when_the_list_changes(
+    spark, tmp_path, output, resumed_with
+):
+    requests = [
+        (i, at(days=day), at(), 1, visitor)
+        for i, (visitor, day) in enumerate([(1, 0), (1, 1), (2, 1), (3, 1)])
+    ]
+    data = write_tables(
+        tmp_path, edge_requests=requests, erasure_requests=[(i, i, at()) for i in resumed_with]
+    )
+    store = RequestStore(spark, output)
+    store.load(read_table(spark, data, "edge_requests"))
+    with stopped_before_commit(f"{output}/archive"):
+        store.erase(frame(spark, "visitor_id bigint", [(1,)]))
+    store.erase(read_table(spark, data, "erasure_requests"))
+    assert_matches_sql(store.describe(), defining_sql(JOBS["visitor_erasure"]), data)
