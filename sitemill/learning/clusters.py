@@ -1,13 +1,17 @@
 """Groups of articles on one subject, found without labels."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitemill.learning.centres import find_centres, nearest_centres
 from sitemill.learning.vocabulary import HASH_BITS, article_words, word_vectors
 from sitemill.operators.joins import lookup
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import spread
+from sitemill.plans.tasks import Columns, map_batches
 from sitemill.plans.workspace import materialize, releases_working_tables
 from sitemill.sources.tables import read_table
 
@@ -20,8 +24,12 @@ def cluster_articles(articles: DataFrame, k: int = 8, seed: int = 0, hash_bits:
     vectors, in_use = word_vectors(articles, hash_bits)
     if not len(in_use):
         return articles.select("article_id", F.lit(0).alias("cluster_no")).limit(0)
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, predictionCol="cluster_no").fit(vectors)
-    return materialize(model.transform(vectors).select("article_id", "cluster_no"))
+    centres = find_centres(vectors, len(in_use), k, seed)
+
+    def assign(batch: pa.RecordBatch) -> Columns:
+        return {"article_id": batch["article_id"], "cluster_no": nearest_centres(centres, batch)}
+
+    return materialize(map_batches(vectors, partial(map, assign), "article_id bigint, cluster_no int"))
 
 
 def describe_clusters(articles: DataFrame, clusters: DataFrame) -> DataFrame:

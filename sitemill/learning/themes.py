@@ -1,48 +1,102 @@
-"""Themes that articles mix, by latent Dirichlet allocation."""
+"""Themes that articles mix, by latent Dirichlet allocation.
+
+Expectation maximization finds the most probable themes and mixtures (Asuncion et al., UAI 2009). It
+starts from the articles' clusters, because random themes often end with two subjects in one.
+"""
+
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitemill.learning.centres import find_centres
+from sitemill.learning.sparse import SparseRows
 from sitemill.learning.vocabulary import HASH_BITS, article_words, with_feature, word_vectors
 from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.operators.matrices import reduce_to_matrix
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import spread
+from sitemill.plans.tasks import Columns, map_batches, rows_as_lists
 from sitemill.plans.workspace import materialize, output_folder, working_tables
 from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
 
 _TOP_WORDS = 10
+# The Dirichlet priors, as the weight that is added to every word of a theme and every theme of an article.
+_WORD_PRIOR, _THEME_PRIOR = 0.01, 0.1
+_STEPS_PER_ARTICLE = 12
 
 
 def discover_themes(
-    articles: DataFrame, k: int = 8, seed: int = 0, passes: int = 10, hash_bits: int = HASH_BITS
+    articles: DataFrame,
+    k: int = 8,
+    seed: int = 0,
+    tolerance: float = 1e-3,
+    max_passes: int = 200,
+    hash_bits: int = HASH_BITS,
 ) -> tuple[DataFrame, DataFrame]:
     """The themes, each its `top_words` with their `word_weights`, and each article's `share` of each.
 
-    Each of the `passes` learns from every word of every article, whatever the size of the table.
+    Each pass learns from every word of every article. They end when one raises the mean log-likelihood
+    of a word by less than `tolerance`, and it is an error if that takes more than `max_passes`.
     """
     vectors, in_use = word_vectors(articles, hash_bits)
     if not len(in_use):
         nothing = article_words(articles).limit(0)
         no_themes = nothing.selectExpr("0 AS theme_no", "words AS top_words", "array(0D) AS word_weights")
         return no_themes, nothing.selectExpr("article_id", "0 AS theme_no", "0D AS share")
-    learner = LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    # Under a sparser prior, articles settle on a theme before the themes have moved apart.
-    model = learner.setDocConcentration([1.0]).setOptimizeDocConcentration(False).fit(vectors)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme_no", "share")
-    themes = _top_words(articles, in_use, model.topicsMatrix().toArray(), hash_bits)
-    return themes, model.transform(vectors).select("article_id", shares)
+    themes = _settled(vectors, _smoothed(find_centres(vectors, len(in_use), k, seed)), tolerance, max_passes)
+
+    def mix(batch: pa.RecordBatch) -> Columns:
+        shares = np.vstack([_explain(rows, themes)[0] for rows in SparseRows.in_chunks(batch)])
+        return {"article_id": batch["article_id"], "shares": rows_as_lists(shares)}
+
+    mixtures = map_batches(vectors, partial(map, mix), "article_id bigint, shares array<double>")
+    mixtures = mixtures.select("article_id", F.posexplode("shares").alias("theme_no", "share"))
+    return _top_words(articles, in_use, themes, hash_bits), mixtures
+
+
+def _settled(vectors: DataFrame, themes: np.ndarray, tolerance: float, max_passes: int) -> np.ndarray:
+    """Improve `themes`, one column of word probabilities each, until the likelihood stops rising."""
+
+    def expected(rows: SparseRows) -> np.ndarray:
+        _, by_theme, probabilities = _explain(rows, themes)
+        return rows.per_column(np.column_stack([by_theme, rows.values * np.log(probabilities)]), len(themes))
+
+    likelihood = -np.inf
+    for _ in range(max_passes):
+        sums = reduce_to_matrix(vectors, lambda batch: sum(map(expected, SparseRows.in_chunks(batch))))
+        themes, before, likelihood = _smoothed(
+            sums[:, :-1]
+        ), likelihood, sums[:, -1].sum() / sums[:, :-1].sum()
+        if likelihood - before < tolerance:
+            return themes
+    raise RuntimeError(f"the themes have not settled in {max_passes} passes")
+
+
+def _explain(rows: SparseRows, themes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each article's mixture, each theme's part in each of its words, and those words' probabilities."""
+    if_in_theme, mixtures = themes[rows.columns], np.full(
+        (len(rows.sizes), themes.shape[1]), 1 / themes.shape[1]
+    )
+    for _ in range(_STEPS_PER_ARTICLE):
+        by_theme = if_in_theme * rows.per_entry(mixtures)
+        probabilities = by_theme.sum(axis=1)
+        by_theme *= (rows.values / probabilities)[:, None]
+        mixtures = rows.per_row(by_theme) + _THEME_PRIOR
+        mixtures /= mixtures.sum(axis=1, keepdims=True)
+    return mixtures, by_theme, probabilities
+
+
+def _smoothed(weights: np.ndarray) -> np.ndarray:
+    return (weights + _WORD_PRIOR) / (weights + _WORD_PRIOR).sum(axis=0)
 
 
 def _top_words(articles: DataFrame, in_use: np.ndarray, by_feature: np.ndarray, hash_bits: int) -> DataFrame:
     """Words that are hashed alike share their feature's weight by the number of texts that hold them."""
-    by_feature = by_feature / by_feature.sum(axis=0)
-    lists = pa.ListArray.from_arrays(np.arange(len(by_feature) + 1) * by_feature.shape[1], by_feature.ravel())
-    features = pa.table({"feature": in_use, "weights": lists})
+    features = pa.table({"feature": in_use, "weights": rows_as_lists(by_feature)})
     holders = article_words(articles).select(F.explode(F.array_distinct("words")).alias("word"))
     holders = materialize(with_feature(holders.groupBy("word").count(), hash_bits))
     weighed = (
@@ -63,7 +117,8 @@ def article_topic_model(
     *,
     k: int = 8,
     seed: int = 0,
-    passes: int = 10,
+    tolerance: float = 1e-3,
+    max_passes: int = 200,
     hash_bits: int = HASH_BITS,
 ) -> DataFrame:
     """Discover the themes of the articles as weighted word lists, and each article's mixture of them.
@@ -73,7 +128,7 @@ def article_topic_model(
     output = output_folder(spark, output)
     articles = spread(read_table(spark, data_dir, "articles"), "article_id")
     with working_tables():
-        themes, mixtures = discover_themes(articles, k, seed, passes, hash_bits)
+        themes, mixtures = discover_themes(articles, k, seed, tolerance, max_passes, hash_bits)
         return lookup(
             StoredTable(spark, f"{output}/mixtures").overwrite(mixtures).read(),
             StoredTable(spark, f"{output}/themes").overwrite(themes).read(),

@@ -23,13 +23,13 @@ def article_words(articles: DataFrame, *kept: str) -> DataFrame:
 
 
 def word_vectors(articles: DataFrame, hash_bits: int) -> tuple[DataFrame, np.ndarray]:
-    """The `features` of each article that has a word, and the hash values that they stand for.
+    """The `indices` and `values` of each article that has a word, and the hash value of each index.
 
     A word weighs its inverse document frequency times the squared logarithm of its number of texts.
     A word that nearly all texts hold, or only one, thus says little about a subject, but never nothing.
 
-    MLlib draws its random samples partition by partition. The vectors are arranged by article
-    alone, so a model depends on the texts and the seed but not on how the input happens to be stored.
+    The vectors are arranged by article alone, so even the rounding of a model's sums doesn't depend
+    on how the input happens to be stored.
     """
     state = Checkpoint()
     hashed = state.save(
@@ -45,7 +45,8 @@ def word_vectors(articles: DataFrame, hash_bits: int) -> tuple[DataFrame, np.nda
         VectorSlicer(indices=in_use.tolist(), inputCol="held", outputCol="used"),
         ElementwiseProduct(scalingVec=weights, inputCol="used", outputCol="features"),
     ]
-    vectors = state.save(PipelineModel(stages).transform(hashed).select("article_id", "features"))
+    vectors = PipelineModel(stages).transform(hashed).withColumn("features", F.unwrap_udt("features"))
+    vectors = state.save(vectors.select("article_id", "features.indices", "features.values"))
     arranged = vectors.repartition(max(_FEWEST_TASKS, texts // _TEXTS_PER_TASK), "article_id")
     return arranged.sortWithinPartitions("article_id"), in_use
 

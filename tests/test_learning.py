@@ -204,13 +204,18 @@ def test_one_marker_word_is_enough_to_classify(spark, marked_data, output):
 
 def test_one_marker_word_is_enough_to_cluster(spark, marked_data):
     clusters = JOBS["article_clusters"](spark, marked_data).select("article_id", "cluster_no")
-    assert purity_gain(clusters.collect(), marked_data) >= 0.5
+    assert purity_gain(clusters.collect(), marked_data) >= 0.85
 
 
 def test_one_marker_word_is_enough_to_make_a_theme(spark, marked_data):
     mixtures = JOBS["article_topic_model"](spark, marked_data)
     leading = mixtures.groupBy("article_id").agg(F.max_by("theme_no", "share"))
-    assert purity_gain(leading.collect(), marked_data) >= 0.4
+    assert purity_gain(leading.collect(), marked_data) >= 0.85
+
+
+def test_themes_that_have_not_settled_are_an_error(spark, odd_data):
+    with pytest.raises(RuntimeError, match="not settled"):
+        JOBS["article_topic_model"](spark, odd_data, max_passes=1)
 
 
 def test_the_forecast_beats_the_week_before_and_the_mean(spark, large_data, output):
