@@ -18,13 +18,16 @@ from sitemill.crawl.hosts import host_term_vectors
 from sitemill.crawl.links import anchor_text_index, broken_link_report, reverse_link_graph
 from sitemill.crawl.redirects import redirect_resolution
 from sitemill.crawl.snapshot import crawl_snapshot
+from sitemill.graph.betweenness import link_betweenness
 from sitemill.graph.communities import link_communities
 from sitemill.graph.components import link_components
+from sitemill.graph.cores import link_core_numbers
 from sitemill.graph.distances import link_distances
 from sitemill.graph.importance import article_pagerank, hubs_and_authorities
 from sitemill.graph.strong_components import link_strong_components
 from sitemill.graph.suggestions import link_suggestions
 from sitemill.graph.triangles import link_triangles
+from sitemill.ingest.anonymization import request_anonymized_export
 from sitemill.ingest.archive import request_archive_load
 from sitemill.ingest.articles import article_edits_merge
 from sitemill.ingest.beacons import beacon_field_census, beacon_json_ingest
@@ -32,7 +35,9 @@ from sitemill.ingest.conversion import format_conversion
 from sitemill.ingest.erasure import visitor_erasure
 from sitemill.ingest.history import article_version_history
 from sitemill.ingest.origin_log import origin_log_ingest
+from sitemill.ingest.profiles import table_profile_drift
 from sitemill.ingest.revenue import revenue_csv_ingest, revenue_ledger_upsert
+from sitemill.ingest.warehouse import request_star_schema_load
 from sitemill.learning.clusters import article_clusters
 from sitemill.learning.forecast import site_traffic_forecast
 from sitemill.learning.recommendations import site_recommendations
@@ -67,6 +72,7 @@ from sitemill.text.grep import document_grep
 from sitemill.text.ngrams import ngram_counts, word_collocations, word_cooccurrence
 from sitemill.text.word_count import tf_idf_weights, word_count
 from sitemill.traffic.attribution import signup_attribution
+from sitemill.traffic.change_points import site_traffic_change_points
 from sitemill.traffic.daily import daily_traffic_refresh
 from sitemill.traffic.earnings import site_revenue_yield
 from sitemill.traffic.estimates import (
@@ -76,12 +82,17 @@ from sitemill.traffic.estimates import (
     stratified_request_sample,
 )
 from sitemill.traffic.health import edge_origin_reconciliation, site_error_spikes
+from sitemill.traffic.intervals import signup_rate_intervals
 from sitemill.traffic.origins import referrer_sources, traffic_by_country
 from sitemill.traffic.pages import hourly_page_hits, page_transitions, top_pages
+from sitemill.traffic.sequences import frequent_page_sequences
 from sitemill.traffic.site_sets import frequent_site_sets
 from sitemill.traffic.speed import site_page_speed
+from sitemill.traffic.survival import visitor_survival_curves
 from sitemill.traffic.visitors import visitor_sessions, weekly_retention
 from sitemill.traffic.visits import landing_page_report, site_peak_concurrency
+from sitemill.vectors.components import embedding_principal_components
+from sitemill.vectors.neighbours import embedding_neighbours
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -119,6 +130,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         origin_log_ingest,
         revenue_csv_ingest,
         revenue_ledger_upsert,
+        request_star_schema_load,
+        request_anonymized_export,
+        table_profile_drift,
         daily_traffic_refresh,
         site_revenue_yield,
         approx_unique_visitors,
@@ -134,11 +148,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         top_pages,
         page_transitions,
         frequent_site_sets,
+        frequent_page_sequences,
         site_page_speed,
         visitor_sessions,
         weekly_retention,
         landing_page_report,
         site_peak_concurrency,
+        site_traffic_change_points,
+        visitor_survival_curves,
+        signup_rate_intervals,
         purchase_funnel,
         event_property_summary,
         daily_active_users,
@@ -163,12 +181,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         hubs_and_authorities,
         link_triangles,
         link_suggestions,
+        link_core_numbers,
+        link_betweenness,
         article_clusters,
         site_recommendations,
         site_traffic_forecast,
         robot_visitor_classifier,
         article_topic_model,
         article_topic_classifier,
+        embedding_neighbours,
+        embedding_principal_components,
         stream_edge_origin_match,
         stream_site_traffic,
         stream_trending_queries,
