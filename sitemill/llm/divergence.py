@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sitemill.llm.pieces import map_pieces
 from sitemill.operators.joins import salted_lookup, with_group_totals
 from sitemill.operators.ranking import top_per_group
-from sitemill.plans.sizing import broadcast_if_small
+from sitemill.plans.sizing import broadcast_if_small, shuffle_width
 from sitemill.plans.tasks import Columns, as_lists, equal_runs
 from sitemill.plans.workspace import materialize, releases_working_tables
 
@@ -50,35 +50,37 @@ def audit_sources(
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
     rows = documents.select(*(F.concat_ws("", name).alias(name) for name in (*_GROUP, "text")))
-    counted = materialize(_count_terms(rows))
-    vocabulary = counted.groupBy("lang", "term").agg(
-        F.sum("documents").alias("documents"), F.sum("count").alias("in_lang")
-    )
-    vocabulary = materialize(vocabulary.where(F.col("documents") >= min_documents).drop("documents"))
-    kept = counted.join(broadcast_if_small(vocabulary), ["lang", "term"])
-    counts = kept.select("lang", "term", "in_lang", F.inline("sources")).groupBy(*_GROUP, "term", "in_lang")
-    counts = materialize(counts.agg(F.sum("count").alias("count")))
+    vocabulary, counts = _kept_terms(materialize(_count_terms(rows)), min_documents)
+    groups = _describe_groups(rows, counts, vocabulary)
+    groups = materialize(groups.withColumn("unseen", _share(F.lit(0), "size", smoothing)))
+    shares = salted_lookup(counts, groups, _GROUP, ["term"])
+    shares = shares.withColumn("share", _share(F.col("count"), "size", smoothing))
 
-    def share(count: Column, total: str) -> Column:
-        scaled = (count + smoothing).cast("decimal(20,0)") * _WHOLE_SHARE
-        smoothed_total = F.greatest(F.col(total) + smoothing * F.col("n_terms"), F.lit(1))
-        return 1 + F.call_function("div", scaled, smoothed_total)
-
-    groups = materialize(
-        _describe_groups(rows, counts, vocabulary).withColumn("unseen", share(F.lit(0), "size"))
-    )
-    shares = salted_lookup(counts, groups, _GROUP, ["term"]).withColumn(
-        "share", share(F.col("count"), "size")
-    )
-    excess = F.col("share") - share(F.col("in_lang"), "lang_size")
-    terms = shares.select(*_GROUP, F.col("term").cast("string").alias("item"), excess.alias("value"))
     order = [F.desc("value"), "item"]
     place = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*order))
     pairs = _distances(groups, shares).withColumns({"place": place, "part": F.lit("pair")})
-    terms = top_per_group(
-        terms.where("value > 0"), _GROUP, order, top_terms
-    ).withColumn("part", F.lit("term"))
-    return pairs.unionByName(terms).selectExpr(*_GROUP, "part", "item", "value", "place AS rank")
+    excess = F.col("share") - _share(F.col("in_lang"), "lang_size", smoothing)
+    terms = shares.select(*_GROUP, F.col("term").cast("string").alias("item"), excess.alias("value"))
+    terms = top_per_group(terms.where("value > 0"), _GROUP, order, top_terms)
+    parts = pairs.unionByName(terms.withColumn("part", F.lit("term")))
+    return parts.selectExpr(*_GROUP, "part", "item", "value", "place AS rank")
+
+
+def _share(count: Column, total: str, smoothing: int) -> Column:
+    """A term's smoothed share of the `total`. The product is a decimal, which no corpus overflows."""
+    scaled = (count + smoothing).cast("decimal(20,0)") * _WHOLE_SHARE
+    smoothed_total = F.greatest(F.col(total) + smoothing * F.col("n_terms"), F.lit(1))
+    return 1 + F.call_function("div", scaled, smoothed_total)
+
+
+def _kept_terms(counted: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
+    """The kept terms of each language with their count `in_lang`, and their `count` in each source."""
+    totals = F.sum("documents").alias("documents"), F.sum("count").alias("in_lang")
+    vocabulary = counted.groupBy("lang", "term").agg(*totals)
+    vocabulary = materialize(vocabulary.where(F.col("documents") >= min_documents).drop("documents"))
+    kept = counted.join(broadcast_if_small(vocabulary), ["lang", "term"])
+    counts = kept.select("lang", "term", "in_lang", F.inline("sources")).groupBy(*_GROUP, "term", "in_lang")
+    return vocabulary, materialize(counts.agg(F.sum("count").alias("count")))
 
 
 def _count_terms(rows: DataFrame) -> DataFrame:
@@ -133,15 +135,16 @@ def _distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
     tiles and returns only its sums, so no row is ever made for a pair of sources and a term.
     """
     tiles = F.ceil(F.col("n_sources") / _SOURCES_PER_TILE)
-    blocks = F.greatest(F.ceil(F.col("n_terms") / _TERMS_PER_BLOCK), F.lit(1))
+    for_all_tasks = F.least(F.ceil(shuffle_width(groups.sparkSession) / tiles / tiles), F.col("n_terms") + 1)
+    blocks = F.greatest(F.ceil(F.col("n_terms") / _TERMS_PER_BLOCK), for_all_tasks)
     every_tile, every_block = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (tiles, blocks))
     # A row without a term tells every block of a source, and of its share of the terms that it lacks.
     roster = groups.withColumn("block", every_block).withColumn("share", F.col("unseen"))
     entries = shares.withColumn("block", F.pmod(F.xxhash64("term"), blocks))
-    entries = entries.unionByName(roster, allowMissingColumns=True).select(
-        *_GROUP, "term", "share", "n_terms", "block", F.pmod(
-            F.xxhash64("source"), tiles
-        ).alias("tile"), every_tile.alias("against")
+    entries = entries.unionByName(roster, allowMissingColumns=True)
+    own_tile = F.pmod(F.xxhash64("source"), tiles).alias("tile")
+    entries = entries.select(
+        *_GROUP, "term", "share", "n_terms", "block", own_tile, every_tile.alias("against")
     )
     cells = entries.groupBy("lang", "block", F.least("tile", "against"), F.greatest("tile", "against"))
     sums = cells.applyInArrow(_compare_tiles, "lang string, source string, item string, value bigint")
