@@ -98,8 +98,9 @@ def find_secrets(
 def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Spark tells no offsets of matches, so they are summed up from the steps between their ends."""
     matches = texts.select("key", "repository", F.inline(F.concat(*map(_matches, kinds))))
-    length, variety = F.length("secret"), F.size(F.array_distinct(F.split("secret", "")))
-    looks_live = ~F.col("secret").rlike(_PLACEHOLDER) & (variety >= F.least(length / 3 + 1, F.lit(8)))
+    length = F.length("secret")
+    variety = F.least(F.ceil(length / 3).cast("int") + 1, F.lit(8))
+    looks_live = ~F.col("secret").rlike(_PLACEHOLDER) & _has_variety(F.col("secret"), variety)
     described = {"length": length, "looks_live": looks_live, "secret_sha256": F.sha2("secret", 256)}
     so_far = Window.partitionBy("key", "repository", "kind").orderBy("number")
     return (
@@ -114,6 +115,12 @@ def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
 
 
+def _has_variety(text: Column, different: Column) -> Column:
+    """Whether a text has so many different characters. Striking them out takes no memory for each one."""
+    strikes = F.array_repeat(F.lit(0), different - 1)
+    return F.aggregate(strikes, text, lambda rest, _: F.replace(rest, F.left(rest, F.lit(1)))) != ""
+
+
 def _matches(kind: Kind) -> Column:
     def describe(match: Column, number: Column) -> Column:
         return F.struct(

@@ -67,3 +67,10 @@ def test_rows_without_ids_keep_their_own_offsets(spark):
     assert_rows(
         found.select("doc_id", "start", "n_repositories", "n_owners"), [(None, 6, 1, 1), (None, 8, 1, 1)]
     )
+
+
+def test_single_matches_of_megabytes_are_judged_whole(spark):
+    rows = [(1, "0" * 4_000_000 + "badc0fe9", "a"), (2, "0" * 4_000_000 + "badc0fe", "a")]
+    found = find_secrets(documents(spark, rows), repository="doc_id", owner="source")
+    expected = [(1, 0, 4_000_008, "live"), (2, 0, 4_000_007, "placeholder")]
+    assert_rows(found.select("doc_id", "start", "end", "status"), expected)
