@@ -125,9 +125,9 @@ class SnapshotStore:
         arrivals = arrivals.withColumn("is_new", F.lit(True))
         if self._snapshots:
             arrivals = self._compared(arrivals, self.screen(self._read("members", name), n_rows))
-        texts = arrivals.withColumn(
-            "text", F.when(F.col("is_new"), F.col("text"))
-        ).select("*", _bucket(F.lit(buckets)))
+        texts = arrivals.withColumns(
+            {"text": F.expr("IF(is_new, text, NULL)"), "bucket": _bucket(F.lit(buckets))}
+        )
         texts.write.parquet(self._folder("texts", name), partitionBy="bucket")
 
         layout = {"shard_bits": F.lit(self._shard_bits(n_rows)), "buckets": F.lit(buckets)}

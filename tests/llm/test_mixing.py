@@ -88,11 +88,8 @@ def test_the_job_meets_targets_that_are_computed_plainly(spark, sample_data):
 def test_the_rounding_equals_plain_duels_with_the_same_luck(spark):
     table = documents(spark, [(i, "w " * (1 + i * 7 % 23), "a") for i in range(100)])
     luck = [F.xxhash64(F.lit(0), F.lit(level), "key") for level in (0, 1)]
-    plan = sorted(
-        plan_mix(
-            table, weights(spark, ("a", 1)), budget=0.375
-        ).select("doc_id", "size", "copies", *luck).collect()
-    )
+    plan = plan_mix(table, weights(spark, ("a", 1)), budget=0.375)
+    plan = sorted(plan.select("doc_id", "size", "copies", *luck).collect())
     _, sizes, copies, *draws = zip(*plan)
     duel_luck, last_luck = ([draw % 2**64 / 2**64 for draw in level] for level in draws)
     due, holder = [0.375 * size for size in sizes], 0

@@ -107,6 +107,5 @@ def test_schemes_of_hadoop_are_translated_or_refused():
 def test_the_package_of_a_lost_task_is_named(spark, output):
     write_packages(documents(spark, [(1, "http://a.example/", "page")], PAGES), output)
     left_behind = foreign_package(Path(output, "packages", "lost.zip"))
-    assert [
-        urlparse(row.package).path for row in unlisted_packages(spark, output).collect()
-    ] == [str(left_behind)]
+    unlisted = unlisted_packages(spark, output).collect()
+    assert [urlparse(row.package).path for row in unlisted] == [str(left_behind)]
