@@ -23,7 +23,8 @@ _MEASURES = ["request_id", "ts", "http_status", "bytes_sent"]
 class Dimension:
     """A stored table that gives each combination of the `identity` columns, nulls included, one `key`.
 
-    Keys count from 1 in the order in which members arrive, and are never changed or used again.
+    Keys rise in the order in which members arrive, and are never changed or used again. An update is
+    numbered by the last key that it reserves, so finding the next free one reads no rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, identity: Sequence[str], buckets: int):
@@ -50,10 +51,11 @@ class Dimension:
         state = Checkpoint()
         changes = state.save(changes.withColumn("is_new", F.isnull(self.key)), changes=F.count("*"))
         if state.metrics["changes"]:
-            highest = self.stored.highest(self.key) or 0
+            highest = self.stored.highest_batch
             numbered = along_order(changes, ["is_new"], self.identity, totals={"number": F.lit(1)})
             keyed = numbered.withColumn(self.key, F.coalesce(self.key, F.col("number") + highest))
-            self.stored.merge(keyed.drop("is_new", "number"), self.identity)
+            reserved = highest + state.metrics["changes"]
+            self.stored.merge(keyed.drop("is_new", "number"), self.identity, batch=reserved)
 
 
 class RequestWarehouse:
@@ -63,6 +65,7 @@ class RequestWarehouse:
         self.sites = Dimension(spark, f"{path}/sites", "site_key", ["site_id"], 1)
         self.pages = Dimension(spark, f"{path}/pages", "page_key", ["page", "site_id"], buckets)
         self.agents = Dimension(spark, f"{path}/agents", "agent_key", ["user_agent"], 1)
+        self._dimensions = self.sites, self.pages, self.agents
         self.facts = StoredTable(spark, f"{path}/facts", Layout(partition_by="request_day", sort_by=["ts"]))
 
     def load(self, requests: DataFrame, sites: DataFrame, batch: Batch) -> None:
@@ -74,39 +77,19 @@ class RequestWarehouse:
         if self.facts.holds(batch):
             return
         with working_tables():
-            state, described = Checkpoint(), requests.select(
-                *_MEASURES, "site_id", page_path("uri").alias("page"), "user_agent"
-            )
-            facts = requests = state.save(described.distinct(), requests=F.count("*"))
-            self.sites.update(
-                requests.select("site_id").distinct().join(
-                    sites.select("site_id", "host", "category"), "site_id", "full"
-                )
-            )
+            page = page_path("uri").alias("page")
+            requests = materialize(requests.select(*_MEASURES, "site_id", page, "user_agent").distinct())
+            listed = sites.select("site_id", "host", "category")
+            self.sites.update(requests.select("site_id").distinct().join(listed, "site_id", "full"))
             pages = requests.groupBy("page", "site_id").agg(F.min("ts").alias("page_first_seen"))
             self.pages.update(pages, earliest=["page_first_seen"])
             self.agents.update(requests.select("user_agent").distinct())
-
-            keys = []
-            for dimension in (self.sites, self.pages, self.agents):
-                members = dimension.stored.read(among=requests.select(*dimension.identity).distinct())
-                members = materialize(members.select(*dimension.identity, dimension.key))
-                facts = salted_lookup(facts, members, dimension.identity, ["request_id"], "left")
-                keys.append(dimension.key)
-            expected = {"facts": state.metrics["requests"], **dict.fromkeys(keys, state.metrics["requests"])}
-            facts = state.save(
-                facts.select(*_MEASURES, *keys), facts=F.count("*"), **{key: F.count(key) for key in keys}
-            )
-            if state.metrics != expected:
-                raise ValueError(
-                    f"each fact must find one member of each dimension: {state.metrics} for {expected}"
-                )
-            append_new(self.facts, facts, "request_id", "ts", batch)
+            append_new(self.facts, self._checked_facts(requests), "request_id", "ts", batch)
 
     def read(self) -> DataFrame:
         """Every fact joined to its members."""
         rows = self.facts.read()
-        for dimension in (self.sites, self.pages, self.agents):
+        for dimension in self._dimensions:
             members = dimension.stored.read().drop(*set(rows.columns) - {dimension.key})
             rows = lookup(rows, members, dimension.key)
         return rows.select(
@@ -121,6 +104,21 @@ class RequestWarehouse:
             "user_agent",
         )
 
+    def _checked_facts(self, requests: DataFrame) -> DataFrame:
+        """The requests with keys in place of their members."""
+        facts, keys, state = requests, [dimension.key for dimension in self._dimensions], Checkpoint()
+        for dimension in self._dimensions:
+            members = dimension.stored.read(among=requests.select(*dimension.identity).distinct())
+            members = materialize(members.select(*dimension.identity, dimension.key))
+            facts = salted_lookup(facts, members, dimension.identity, ["request_id"], "left")
+        counts = {"facts": F.count("*"), **{key: F.count(key) for key in keys}}
+        facts, expected = state.save(facts.select(*_MEASURES, *keys), **counts), requests.count()
+        if set(state.metrics.values()) != {expected}:
+            raise ValueError(
+                f"{expected} requests must each find one member of each dimension: {state.metrics}"
+            )
+        return facts
+
 
 def request_star_schema_load(
     spark: SparkSession,

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from sitemill.operators.joins import key_filters, lookup, with_group_totals
 from sitemill.plans.evaluation import any_of
 from sitemill.plans.sizing import for_writing, shuffle_width
-from sitemill.plans.workspace import materialize, working_tables
+from sitemill.plans.workspace import Checkpoint, working_tables
 from sitemill.sources.commits import CommitLog
 from sitemill.sources.files import Location, Temporary
 
@@ -116,6 +116,11 @@ class StoredTable:
         """The number of changes that have been committed."""
         return self._commits.version
 
+    @property
+    def highest_batch(self) -> int:
+        """The number of the latest numbered batch, or -1."""
+        return self._commit.highest_batch
+
     @property
     def partitions(self) -> list[str]:
         return sorted(self._commit.partitions)
@@ -150,12 +155,14 @@ class StoredTable:
             return rows if among is None else lookup(rows, among, among.columns, "left_semi")
 
         keys = self._commit.merge_keys
-        if keys and self._folders(partitions, slice(1, None)):
+        if not keys or not self._folders(partitions, slice(1, None)):
+            rows = scan(slice(None))
+        elif among is not None:
+            rows = self._latest(scan(slice(None)))
+        else:
             changes = scan(slice(1, None))
             unchanged = lookup(scan(slice(1)), changes.select(*keys).distinct(), keys, "left_anti")
             rows = unchanged.unionByName(self._latest(changes))
-        else:
-            rows = scan(slice(None))
         return (rows.where(F.isnull(_REMOVED)) if keys else rows).drop(_BUCKET, _WRITE, _REMOVED)
 
     def find(self, key: object) -> DataFrame:
@@ -165,10 +172,6 @@ class StoredTable:
         bucket = self.partitions_of(self.spark.range(0, 1, numPartitions=1).select(wanted.alias(column)))
         return self.read(bucket).where(F.col(column) == wanted)
 
-    def highest(self, column: str) -> object:
-        """The greatest value of a column in the table's files, in which replaced rows may linger."""
-        return self._scan(self._folders()).agg(F.max(column)).first()[0]
-
     def added_by(self, batch: int) -> DataFrame:
         """The rows that the latest numbered batch appended, to resume what follows from it; else none."""
         write = self._commit.highest_batch_write if batch == self._commit.highest_batch else None
@@ -214,8 +217,9 @@ class StoredTable:
         self._commit = replace(self._commit, merge_keys=keys)
         with working_tables():
             if combine and self.partitions:
-                changes = materialize(changes)
-                stored = self.read(self.partitions_of(changes), among=changes.select(*keys).distinct())
+                state, folder = Checkpoint(), F.col(self.layout.folder_column).cast("string")
+                changes = state.save(self.layout.place(changes), touched=F.collect_set(folder)).drop(_BUCKET)
+                stored = self.read(set(state.metrics["touched"]), among=changes.select(*keys).distinct())
                 changes = stored.unionByName(changes)
             rows = combine(changes) if combine else changes
             if removed is not None:

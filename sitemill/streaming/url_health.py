@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitemill.crawl.snapshot import FETCH_ORDER
 from sitemill.operators.joins import with_group_totals
 from sitemill.plans.sizing import bucket_count
-from sitemill.plans.workspace import output_folder
+from sitemill.plans.workspace import materialize, output_folder, working_tables
 from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_table
 from sitemill.streaming.runner import read_arrivals, read_result, run_stream
@@ -45,13 +45,21 @@ def _has_succeeded() -> Column:
 
 
 def update_health(fetches: DataFrame, output: str, batch: int, buckets: int = 8) -> None:
-    """Merge a batch into `recent_fetches`, then upsert the `health` of the URLs that it names."""
+    """Upsert the `health` of the URLs that a batch names, and then their `recent_fetches`.
+
+    Only those URLs' state is read, and only once. It changes last, so a replayed batch finds it as it was.
+    """
     spark, by_url = fetches.sparkSession, Layout.keyed("url", buckets)
     recent = StoredTable(spark, f"{output}/recent_fetches", by_url)
-    recent.merge(fetches, ["url"], since_last_success, batch)
-    urls = fetches.select("url").distinct()
-    changed = summarize_health(recent.read(recent.partitions_of(urls), among=urls))
-    StoredTable(spark, f"{output}/health", by_url).merge(changed, ["url"], batch=batch)
+    if recent.holds(batch):
+        return
+    with working_tables():
+        if recent.partitions:
+            urls = fetches.select("url").distinct()
+            fetches = materialize(fetches.unionByName(recent.read(recent.partitions_of(urls), among=urls)))
+        merged = materialize(since_last_success(fetches))
+        StoredTable(spark, f"{output}/health", by_url).merge(summarize_health(merged), ["url"], batch=batch)
+        recent.merge(merged, ["url"], batch=batch)
 
 
 def stream_crawl_state(

@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitemill.catalog import JOBS, defining_sql
+from sitemill.operators import joins
 from sitemill.sources.store import StoredTable
 from sitemill.streaming import days
 from sitemill.streaming.runner import read_arrivals, run_stream
+from sitemill.streaming.url_health import update_health
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import stopped_after_batch, stopped_before_commit
 from tests.odd_tables import CODE_A, MIDNIGHT
+from tests.plans import measured_work
 from tests.tables import at, frame, rows_on_disk, write_tables
 
 # Each job's input tables, and the table that it commits last in a micro-batch.
@@ -148,3 +151,18 @@ def test_one_very_late_record_writes_only_a_few_rows(spark, tmp_path, output, na
     before, data = rows_on_disk(output), deliver([800])
     assert_matches_sql(JOBS[name](spark, data, output), defining_sql(JOBS[name]), data)
     assert 0 < rows_on_disk(output) - before <= 4
+
+
+def test_a_small_batch_of_fetches_reads_little_of_a_large_state(spark, monkeypatch, output):
+    monkeypatch.setattr(joins, "_PUSH_FROM_BYTES", 0)
+
+    def fetches(step, batch):
+        columns = "concat('http://x.example/', id) AS url", f"{batch}L AS fetch_id", "500 AS http_status"
+        return spark.range(0, 200_000, step).selectExpr(*columns, "TIMESTAMP_NTZ '2025-03-09' AS fetched_at")
+
+    update_health(fetches(1, 0), output, 0)
+    with measured_work(spark) as work:
+        update_health(fetches(10_000, 1), output, 1)
+    assert 0 < work["read"] < 25_000
+    streaks = StoredTable(spark, f"{output}/health").read().groupBy("failure_streak").count()
+    assert_rows(streaks, [(1, 199_980), (2, 20)])

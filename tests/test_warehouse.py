@@ -34,7 +34,7 @@ def check_warehouse(rows, data_dir):
     pages = {(row.page_key, (row.site_id, row.page)) for row in rows}
     agents = {(row.agent_key, row.user_agent) for row in rows}
     for keys, members in (zip(*pairs) for pairs in (pages, agents)):
-        assert sorted(keys) == list(range(1, len(set(members)) + 1))
+        assert len(set(keys) - {None}) == len(keys) == len(set(members))
     return pages | agents
 
 
