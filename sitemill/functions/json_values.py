@@ -75,14 +75,34 @@ def _without_long_names(marked: Column) -> Column:
 
 
 def _shallow(marked: Column) -> Column:
-    def step(so_far: Column, token: Column) -> Column:
+    """Empty the levels beyond the deepest.
+
+    An aggregate copies its text at every step. So the tokens are joined in stretches of about the root
+    of their number, and then the stretches, which keeps the copying far below quadratic.
+    """
+
+    def after(depth: Column, text: Column) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    def add_token(so_far: Column, token: Column) -> Column:
         change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
         is_kept = so_far["depth"] + F.least(change, F.lit(0)) < _DEEPEST
-        text = F.when(is_kept, F.concat(so_far["text"], token)).otherwise(so_far["text"])
-        return F.struct((so_far["depth"] + change).alias("depth"), text.alias("text"))
+        return after(so_far["depth"] + change, F.concat_ws("", so_far["text"], F.when(is_kept, token)))
+
+    def add_stretch(so_far: Column, tokens: Column) -> Column:
+        def joined(own: Column) -> Column:
+            return after(own["depth"], F.concat(so_far["text"], own["text"]))
+
+        return F.aggregate(tokens, after(so_far["depth"], F.lit("")), add_token, joined)
+
+    def stretches(tokens: Column) -> Column:
+        length = F.sqrt(F.size(tokens)).cast("int") + 1
+        return F.transform(
+            F.sequence(F.lit(0), F.size(tokens), length), lambda start: F.slice(tokens, start + 1, length)
+        )
 
     tokens = F.regexp_extract_all(marked, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
-    return F.aggregate(tokens, F.expr("named_struct('depth', 0, 'text', '')"), step)["text"]
+    return F.aggregate(_let(tokens, stretches), after(F.lit(0), F.lit("")), add_stretch)["text"]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
