@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph
-from sitemill.graph.path_shares import shares_by_joins, shares_in_tasks
+from sitemill.graph.path_shares import added_up, shares_by_joins, shares_in_tasks
 from sitemill.plans.workspace import Checkpoint, releases_working_tables
 
 # Every estimate's error should stay below the floor plus a share of its value, by four standard errors.
@@ -40,8 +40,7 @@ def betweenness(
         beyond = 2 * n_nodes if exact else max(2 * drawn, first_searches)
         searches = everyone.where(ticket.between(drawn, beyond - 1))
         drawn, done = beyond, done + searches.count()
-        sums = sums.union(shares(graph.links, searches)).groupBy("node")
-        sums = sums.agg(F.sum("total").alias("total"), F.sum("squares").alias("squares"))
+        sums = added_up(sums.union(shares(graph.links, searches)))
 
         sampled = max(done, 1) / (2 * n_nodes)
         scale = 1 / (sampled * (n_nodes - 1) * (n_nodes - 2))

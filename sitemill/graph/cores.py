@@ -62,9 +62,8 @@ def _settled_bounds(edges: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("node", "level").agg(
-        F.sum("neighbours").alias("neighbours")
-    ).where("neighbours != 0")
+    summed = tallies.groupBy("node", "level").agg(F.sum("neighbours").alias("neighbours"))
+    return summed.where("neighbours != 0")
 
 
 def _h_index(at_or_above_level: str) -> Column:

@@ -21,6 +21,7 @@ from sitemill.plans.tasks import Batches, Columns, map_batches, offsets_of, rang
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
 _CELLS_AT_ONCE = 2**21
+_SEARCHES_AT_ONCE = 256
 _SEARCH = ["source", "is_forward"]
 
 
@@ -47,9 +48,23 @@ def shares_in_tasks(links: DataFrame, searches: DataFrame) -> DataFrame:
 
 @releases_working_tables
 def shares_by_joins(links: DataFrame, searches: DataFrame) -> DataFrame:
-    """Advance all searches together, by one join for each step out and back, on a graph of any size."""
+    """Search a graph of any size by joins. The working tables hold a few hundred searches at a time."""
     ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, next, is_forward)")
-    ways, reached = materialize(ways.orderBy("node", "next")), Journal(lambda rows: rows.orderBy("node"))
+    ways, groups = materialize(ways.orderBy("node", "next")), searches.count() // _SEARCHES_AT_ONCE + 1
+    group, sums = F.pmod(F.hash(*_SEARCH), F.lit(groups)), Journal(added_up)
+    for number in range(groups):
+        sums.append(added_up(_search_together(ways, searches.where(group == number))))
+    return sums.read()
+
+
+def added_up(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("node").agg(F.sum("total").alias("total"), F.sum("squares").alias("squares"))
+
+
+@releases_working_tables
+def _search_together(ways: DataFrame, searches: DataFrame) -> DataFrame:
+    """Advance the searches by one join for each step out, and one for each step back."""
+    reached = Journal(lambda rows: rows.orderBy("node"))
 
     def passed_on(rows: DataFrame, over: DataFrame, amount: str) -> DataFrame:
         steps = probe(over, rows, ["node", "is_forward"]).groupBy(F.col("next").alias("node"), *_SEARCH)
@@ -91,9 +106,8 @@ def _credits(starts: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> np
     log_paths[origins] = 0
     while len(frontier):
         nodes = frontier % size
-        heads = np.repeat(
-            frontier - nodes, degrees[nodes]
-        ) + targets[ranges_of(starts[nodes], degrees[nodes])]
+        first_cells = np.repeat(frontier - nodes, degrees[nodes])
+        heads = first_cells + targets[ranges_of(starts[nodes], degrees[nodes])]
         is_new = log_paths[heads] == -np.inf
         tails, heads = np.repeat(frontier, degrees[nodes])[is_new], heads[is_new]
         np.logaddexp.at(log_paths, heads, log_paths[tails])

@@ -124,9 +124,8 @@ def _still_open(lists: DataFrame, best: DataFrame, k: int) -> DataFrame:
     bound = F.round(F.col("bound") * _SAFE, _DECIMALS)
     wins_ties = F.expr("other IS NULL OR other < bar_id")
     can_win = F.isnull("bar") | (bound > F.col("bar")) | ((bound == F.col("bar")) & wins_ties)
-    return lookup(
-        lists, bars.toDF("node", "bar", "bar_id"), "node", "left"
-    ).where(can_win).select(*lists.columns)
+    barred = lookup(lists, bars.toDF("node", "bar", "bar_id"), "node", "left")
+    return barred.where(can_win).select(*lists.columns)
 
 
 def link_suggestions(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

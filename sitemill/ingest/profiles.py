@@ -51,6 +51,7 @@ def profile_table(table: DataFrame, time_column: str) -> DataFrame:
     )
 
     value = F.when(F.greatest(F.lit(False), *map(F.isnotnull, slots)), F.struct(*slots))
+    by_rarity = F.when(value.isNotNull(), F.struct(F.expr("-count AS rarity"), value.alias("value")))
     # Shares are compared over a common denominator, so that equal days have a drift of exactly 0.
     now, earlier = (F.col(name).cast("decimal(18,0)") for name in ("row_count", "rows_before"))
     gained = F.greatest(F.col("count") * earlier - F.col("count_before") * now, F.lit(0))
@@ -59,9 +60,7 @@ def profile_table(table: DataFrame, time_column: str) -> DataFrame:
         F.count(value).alias("distinct_count"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-        F.min(
-            F.when(value.isNotNull(), F.struct(F.expr("-count AS rarity"), value.alias("value")))
-        ).alias("top"),
+        F.min(by_rarity).alias("top"),
         F.sum(gained).alias("gained"),
     )
     return profiles.select(

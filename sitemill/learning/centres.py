@@ -32,9 +32,8 @@ def find_centres(vectors: DataFrame, width: int, k: int, seed: int, seeding_rows
         directions = sample.times(sample.transposed_times(np.linalg.qr(directions)[0], width))
     points = _unit_columns(np.linalg.svd(directions, full_matrices=False)[0][:, :k].T).T
     groupings = (_grouped(points, k, chance) for _ in range(_RESTARTS))
-    centres, cohesion = sample.transposed_times(
-        max(groupings, key=lambda groups: _cohesion(points.T @ groups)), width
-    ), 0
+    centres = sample.transposed_times(max(groupings, key=lambda groups: _cohesion(points.T @ groups)), width)
+    cohesion = 0
     while True:
         centres, before = reduce_to_matrix(vectors, partial(_member_sums, centres)), cohesion
         if (cohesion := _cohesion(centres)) <= (1 + _SETTLED) * before:

@@ -68,9 +68,9 @@ def _settled(vectors: DataFrame, themes: np.ndarray, tolerance: float, max_passe
     likelihood = -np.inf
     for _ in range(max_passes):
         sums = reduce_to_matrix(vectors, lambda batch: sum(map(expected, SparseRows.in_chunks(batch))))
-        themes, before, likelihood = _smoothed(
-            sums[:, :-1]
-        ), likelihood, sums[:, -1].sum() / sums[:, :-1].sum()
+        themes = _smoothed(sums[:, :-1])
+        before = likelihood
+        likelihood = sums[:, -1].sum() / sums[:, :-1].sum()
         if likelihood - before < tolerance:
             return themes
     raise RuntimeError(f"the themes have not settled in {max_passes} passes")
@@ -78,9 +78,8 @@ def _settled(vectors: DataFrame, themes: np.ndarray, tolerance: float, max_passe
 
 def _explain(rows: SparseRows, themes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each article's mixture, each theme's part in each of its words, and those words' probabilities."""
-    if_in_theme, mixtures = themes[rows.columns], np.full(
-        (len(rows.sizes), themes.shape[1]), 1 / themes.shape[1]
-    )
+    if_in_theme = themes[rows.columns]
+    mixtures = np.full((len(rows.sizes), themes.shape[1]), 1 / themes.shape[1])
     for _ in range(_STEPS_PER_ARTICLE):
         by_theme = if_in_theme * rows.per_entry(mixtures)
         probabilities = by_theme.sum(axis=1)

@@ -80,9 +80,8 @@ def cheapest_division(values: list[int], penalty: float) -> list[int]:
         before.append(costs[best_start[end]] + penalty)
         kept, reached = [], lowest
         for low, high, start in ranges:
-            mean, slack = (sums[end] - sums[start]) / (end - start), sqrt(
-                max(before[end] - costs[start], 0) / (end - start)
-            )
+            mean = (sums[end] - sums[start]) / (end - start)
+            slack = sqrt(max(before[end] - costs[start], 0) / (end - start))
             low, high = max(low, mean - slack), min(high, mean + slack)
             if low < high:
                 kept += [(reached, low, end), (low, high, start)]

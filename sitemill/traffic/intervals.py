@@ -45,9 +45,8 @@ def bootstrap_rates(
         raise ValueError("the confidence must lie between 0 and 1, and there must be at least 100 draws")
 
     def interval(site: pa.Table) -> pa.Table:
-        site_id, pools = site["site_id"][0].as_py(), site.sort_by(
-            [("views", "ascending"), ("signups", "ascending")]
-        )
+        site_id = site["site_id"][0].as_py()
+        pools = site.sort_by([("views", "ascending"), ("signups", "ascending")])
         sizes, profiles = pools["count"].to_numpy(), np.column_stack([pools["views"], pools["signups"]])
         chance, weighted = np.random.default_rng([seed, site_id % 2**64]), np.zeros((2, draws))
         for size, profile in zip(sizes, profiles):

@@ -69,9 +69,8 @@ def mine_sequences(views: DataFrame, min_visitors: int = 3, one_in: int = 200) -
         held = state.save(held, open_ends=F.count_if(F.isnull("end")))
         if state.metrics["open_ends"]:
             held = state.save(_with_ends(held, repeated))
-        matches, shorter = _extended(held), frequent.selectExpr(
-            "site_id", "number AS prefix", "page_sequence", "needed"
-        )
+        matches = _extended(held)
+        shorter = frequent.selectExpr("site_id", "number AS prefix", "page_sequence", "needed")
     return found.read().selectExpr(
         "site_id", "page_sequence", "size(page_sequence) AS sequence_length", "visits", "visitors"
     )

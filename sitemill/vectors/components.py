@@ -114,9 +114,8 @@ def _leading_subspace(vectors: Vectors, mean: np.ndarray, k: int, seed: int) ->
         basis, images = np.hstack([basis, added]), np.hstack([images, newest])
         variances, mixtures = (side[..., -k:] for side in np.linalg.eigh(basis.T @ images))
         residuals = np.linalg.norm(images @ mixtures - basis @ mixtures * variances, axis=0)
-        if basis.shape[1] == len(mean) or (
-            residuals <= _SETTLED * variances + _NEGLIGIBLE * variances[-1]
-        ).all():
+        is_settled = residuals <= _SETTLED * variances + _NEGLIGIBLE * variances[-1]
+        if is_settled.all() or basis.shape[1] == len(mean):
             return basis @ mixtures
 
 

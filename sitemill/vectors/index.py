@@ -124,9 +124,8 @@ class BestSoFar:
 
     def __init__(self, query_ids: np.ndarray, size: int):
         self._query_ids = query_ids
-        self.scores, self.ids = np.full((len(query_ids), size), -np.inf), np.zeros(
-            (len(query_ids), size), _ID
-        )
+        self.scores = np.full((len(query_ids), size), -np.inf)
+        self.ids = np.zeros((len(query_ids), size), _ID)
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Offer each of `ids` to the queries in `rows`. No query takes its own id."""

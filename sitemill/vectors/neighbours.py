@@ -58,28 +58,24 @@ def all_neighbours(
         raise ValueError("the recall must lie from 0 to 1, and there must be at least two test queries")
     sample = Vectors(index.vectors, index.length, index.count).sample(test_queries, seed)
     truth = materialize(exact_neighbours(sample, index.vectors, index.k))
-    known = index.vectors.withColumnRenamed("vec_id", "neighbour_id").join(
-        broadcast_if_small(truth), "neighbour_id"
-    ).toArrow()
+    neighbours = index.vectors.withColumnRenamed("vec_id", "neighbour_id")
+    known = neighbours.join(broadcast_if_small(truth), "neighbour_id").toArrow()
     askers = pc.index_in(known["vec_id"], sample["vec_id"].combine_chunks()).to_numpy()
     needed = index.probes_needed(unit_vectors(sample)[askers], unit_vectors(known))[askers % 2 == 0]
     # Half of the allowed loss is left for the shortlists.
-    probes, shortlist = int(
-        np.quantile(needed, (1 + least_recall) / 2, method="higher")
-    ), _SHORTLISTED_PER_PLACE * index.k
+    probes = int(np.quantile(needed, (1 + least_recall) / 2, method="higher"))
+    shortlist = _SHORTLISTED_PER_PLACE * index.k
 
     held_out = known.filter(askers % 2 == 1)
     bars = held_out.group_by("vec_id").aggregate([("similarity", "min")])
+    tested = F.broadcast(truth.sparkSession.createDataFrame(bars))
     is_hit = F.col("similarity") >= F.col("similarity_min") - _TIE
     while True:
         found = index.search(index.vectors, probes, shortlist)
-        hits = found.join(
-            F.broadcast(found.sparkSession.createDataFrame(bars)), "vec_id"
-        ).where(is_hit).count()
+        hits = found.join(tested, "vec_id").where(is_hit).count()
         if hits >= least_recall * len(held_out):
-            return found, {
-                "recall": hits / len(held_out), "queries": len(bars), "probes": probes, "shortlist": shortlist
-            }
+            measured = {"recall": hits / len(held_out), "queries": len(bars)}
+            return found, {**measured, "probes": probes, "shortlist": shortlist}
         probes, shortlist = 2 * max(probes, index.k), 2 * shortlist
 
 
@@ -98,9 +94,8 @@ def embedding_neighbours(
     Stores the `index`, the `neighbours` and the `recall`. Fewer than two usable vectors have no neighbours.
     """
     output, vectors = output_folder(spark, output), Vectors.usable(read_table(spark, data_dir, "embeddings"))
-    found, report = spark.createDataFrame([], NEIGHBOURS), {
-        "recall": 1.0, "queries": 0, "probes": 0, "shortlist": 0
-    }
+    found = spark.createDataFrame([], NEIGHBOURS)
+    report = {"recall": 1.0, "queries": 0, "probes": 0, "shortlist": 0}
     with working_tables():
         if vectors.count:
             index = VectorIndex.build(vectors, f"{output}/index", k, training_rows)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sitemill.catalog import JOBS
-from sitemill.graph import suggestions
+from sitemill.graph import path_shares, suggestions
 from sitemill.graph.betweenness import betweenness
 from sitemill.graph.cores import core_numbers
 from sitemill.graph.distances import shortest_paths
@@ -96,7 +96,8 @@ def test_long_chains_between_cores_and_hanging_from_them_take_few_passes(spark,
 
 
 @pytest.mark.parametrize("task_links", [10**6, 0])
-def test_exact_betweenness_equals_counting_the_paths_of_every_pair(spark, task_links):
+def test_exact_betweenness_equals_counting_the_paths_of_every_pair(spark, monkeypatch, task_links):
+    monkeypatch.setattr(path_shares, "_SEARCHES_AT_ONCE", 50)
     chance = random.Random(51)
     links = [(chance.randrange(36), chance.randrange(36)) for _ in range(110)] + [(36, 37), (37, 38)]
     paths, expected = [paths_from(node, links) for node in range(40)], [0.0] * 40
@@ -116,9 +117,8 @@ def test_betweenness_with_more_shortest_paths_than_a_double_can_count(spark):
 
 def test_a_small_first_sample_grows_until_betweenness_is_precise(spark, large_data):
     exact = np.array(sorted(JOBS["link_betweenness"](spark, large_data, exact=True).collect()))[:, 1]
-    estimated = np.array(
-        sorted(betweenness(LinkGraph.read(spark, large_data), first_searches=200).collect())
-    )[:, 1]
+    estimated = betweenness(LinkGraph.read(spark, large_data), first_searches=200)
+    estimated = np.array(sorted(estimated.collect()))[:, 1]
     errors = np.abs(estimated - exact)
     assert (errors <= 0.003 + 0.1 * exact).all() and 0 < errors.sum() <= 0.2 * exact.sum()
     assert (exact == 0).any() and not estimated[exact == 0].any()

@@ -100,9 +100,8 @@ def test_each_site_gets_its_cheapest_division(spark, large_data):
     assert len(segments) > len(counts)
     for site, hourly in counts.items():
         excess = hourly - np.tile(hourly.reshape(days, 24).mean(axis=0), days)
-        penalty, own = log(len(excess)) * np.mean(np.diff(excess) ** 2), [
-            row for row in segments if row[0] == site
-        ]
+        penalty = log(len(excess)) * np.mean(np.diff(excess) ** 2)
+        own = [row for row in segments if row[0] == site]
         bounds = [0, *((row.started_at - start) // one_hour for row in own[1:]), len(excess)]
         assert cost_of(excess, bounds, penalty) == pytest.approx(least_cost(excess, penalty), rel=1e-9)
         described = [
@@ -137,9 +136,8 @@ def test_survival_gives_the_published_results_of_a_classic_trial(spark):
         None: [1, 1, 2, 2, 3, 4, 4, 5, 5, 8, 8, 8, 8, 11, 11, 12, 12, 15, 17, 22, 23],
     }
     rows = [(group, abs(week), week > 0) for group, own in weeks.items() for week in own]
-    curves = survival_curves(
-        frame(spark, "category string, lifetime_days int, departed boolean", rows)
-    ).collect()
+    lifetimes = frame(spark, "category string, lifetime_days int, departed boolean", rows)
+    curves = survival_curves(lifetimes).collect()
     assert {round(row.log_rank, 2) for row in curves} == {16.79}
     treated = {row[1]: (*row[2:5], round(row.survival, 3)) for row in curves if row.category}
     assert (treated[6], treated[10], treated[23]) == ((21, 3, 1, 0.857), (15, 1, 1, 0.753), (6, 1, 0, 0.448))

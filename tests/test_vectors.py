@@ -117,9 +117,7 @@ def test_coordinates_follow_the_saved_components_of_the_covariance(spark, sample
 @pytest.mark.parametrize("longest_direct, decay", [(1_024, 0.5), (50, 0.5), (50, 1)])
 def test_components_far_from_the_origin_through_a_deep_tree(spark, monkeypatch, longest_direct, decay):
     monkeypatch.setattr(matrices, "_FAN_IN", 2)
-    vectors = (
-        1_000 + np.random.default_rng(32).normal(size=(400, 120)) * decay ** np.arange(120)
-    ).astype(np.float32)
+    vectors = np.random.default_rng(32).normal(1_000, decay ** np.arange(120), (400, 120)).astype(np.float32)
     rows = frame(spark, "vec_id bigint, embedding array<float>", list(enumerate(vectors.tolist())))
     fitted = Components.fit(Vectors.usable(rows.repartition(5)), longest_direct=longest_direct)
     check_components(fitted.directions, fitted.shares, vectors.astype(float))

@@ -7,6 +7,7 @@ from math import log
 import pytest
 
 from sitemill.catalog import JOBS
+from sitemill.sources.store import StoredTable
 from tests.comparison import assert_rows
 from tests.tables import at, write_tables
 
@@ -194,3 +195,48 @@ def test_revenue_by_nation_with_its_share_and_the_year_before(run):
     )
     north = [("Up", "North", 1995, 10.0, 1, 1.0, None), ("Up", "North", 1996, 30.0, 1, 0.75, 10.0)]
     assert_rows(found, [*north, ("Up", "South", 1996, 10.0, 1, 0.25, None)])
+
+
+def test_versions_follow_the_time_of_edits_and_skip_those_that_change_nothing(run):
+    edits = [
+        (5, 0, at(40), at(days=0), False, "title 0", "back"),
+        (4, 0, at(30), at(days=0), True),
+        (3, 0, at(20), at(days=0), False, None, "second"),
+        (2, 0, at(10), at(days=1), False, None, "second"),
+        (1, 0, at(10), at(days=1), False, "title 0", "brief"),
+        (6, 9, at(10), at(days=1), True),
+    ]
+    assert_rows(
+        run("article_version_history", articles=articles("first"), article_edits=edits * 2),
+        [
+            (0, 1, None, "title 0", "first", None, at(10), "replaced"),
+            (0, 2, 1, "title 0", "brief", at(10), at(10), "replaced"),
+            (0, 3, 2, None, "second", at(10), at(30), "deleted"),
+            (0, 4, 5, "title 0", "back", at(40), None, "current"),
+        ],
+    )
+
+
+def test_the_audit_publishes_clean_rows_and_says_why_it_holds_back_the_others(spark, tmp_path, output):
+    def line(order, number, part=1, discount=1.0, shipped=at()):
+        return order, part, 1, number, 2.0, 20.0, discount, None, None, None, shipped
+
+    orders = [(1, 7, "O", 20.0, at(), None), (2, 404, "O", -0.0, at(), None)]
+    faulty = [
+        *[(*line(1, 2), ["line_key"])] * 2,
+        (*line(1, 3, part=None, discount=1.5), ["line_part", "line_amounts"]),
+        (*line(1, 4, shipped=at(-1)), ["line_date"]),
+        (*line(404, 1), ["line_order", "line_date"]),
+    ]
+    clean, known = [line(1, 1), line(2, 1)], {"customer": [(7,)], "part": [(1,)], "supplier": [(1,)]}
+    data = write_tables(tmp_path, orders=orders, lineitem=clean + [row[:-1] for row in faulty], **known)
+    failures = {"key": 2, "order": 1, "part": 1, "supplier": 0, "amounts": 1, "date": 2, "all": 5}
+    report = [(f"line_{rule}", 7, failed) for rule, failed in failures.items()]
+    report += [(f"order_{rule}", 2, 1) for rule in ("customer", "price", "all")]
+    assert_rows(JOBS["sales_quality_audit"](spark, data, output), report)
+    held_back = [(*orders[1], ["order_customer", "order_price"])]
+    tables = {
+        "orders": orders[:1], "lines": clean, "quarantined_orders": held_back, "quarantined_lines": faulty
+    }
+    for name, rows in tables.items():
+        assert_rows(StoredTable(spark, f"{output}/{name}").read(), rows)
