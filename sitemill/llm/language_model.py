@@ -26,21 +26,24 @@ from sitemill.llm.exchange import (
     class_pairs,
     settle,
 )
-from sitemill.llm.model_files import read_model, write_model
 from sitemill.llm.pieces import PIECE_BYTES
 from sitemill.llm.word_shards import (
-    Piece,
-    answered,
+    COUNT,
+    codes_of,
+    count_words,
     encode_pieces,
     look_up,
     map_rows,
+    revalued,
     shard_count,
-    split_words,
-    tabulate,
+    tally,
+    values_of,
+    words_of,
 )
 from sitemill.plans.tasks import Batches, Columns, map_batches, single_rows, unpack
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables, working_tables
 from sitemill.sources.files import Location
+from sitemill.sources.model_files import read_model, write_model
 
 _WORD = np.dtype([("count", "<i8"), ("word_class", "<i2")])
 _UNKNOWN = np.array([(0, WAITING_CLASS)], _WORD)
@@ -50,9 +53,6 @@ _DISCOUNT = 0.5
 _BACKOFF_TOKENS = 10
 _UNIGRAM_PRIOR = 0.1
 
-# Gives each word of a stored piece a number, such as its class.
-Grouping = Callable[[pa.RecordBatch, pa.Array], np.ndarray]
-
 
 @dataclass(frozen=True)
 class ClassBigramModel:
@@ -82,26 +82,24 @@ class ClassBigramModel:
         if sweeps < 1 or not 1 <= classes <= _MOST_CLASSES:
             raise ValueError(f"there must be at least one sweep, and from 1 to {_MOST_CLASSES} classes")
         n_classes, corpus, vocabulary = classes + RESERVED_CLASSES, Checkpoint(), Checkpoint()
-
-        def looked_up(row: pa.RecordBatch, words: pa.Array) -> np.ndarray:
-            return answered(row, words, shards, _WORD)["word_class"]
-
         with working_tables() as keep:
             pieces = corpus.save(encode_pieces(documents.select(whole_text()), piece_bytes))
             shards = shard_count(pieces, shard_words)
-            classes_of, pairs = _seeded(pieces, _most_frequent(pieces, shards, seed_words), n_classes)
-            for remaining in reversed(range(sweeps)):
-                table = vocabulary.save(_sweep(pieces, shards, classes_of, pairs))
-                pieces, classes_of = look_up(pieces, table, shards, _UNKNOWN), looked_up
-                if remaining:
-                    pieces = corpus.save(pieces)
-                pairs = _count_pairs(pieces, classes_of, n_classes)
+            table, pairs = _seeded(
+                pieces, vocabulary.save(count_words(pieces, shards)), seed_words, n_classes
+            )
+            table = vocabulary.save(table)
+            pieces = corpus.save(look_up(pieces, table, shards, _UNKNOWN))
+            for _ in range(sweeps):
+                table = vocabulary.save(_swept(pieces, table, pairs))
+                pieces = corpus.save(look_up(pieces, table, shards, _UNKNOWN))
+                pairs = _count_pairs(pieces, _classes_of, n_classes)
             return cls(keep(table), shards, pairs)
 
     @property
     def vocabulary(self) -> DataFrame:
         """Every `word` with its `count` and `word_class`."""
-        return _listed(self.table).withColumn("word", F.col("word").cast("string"))
+        return _listed(self.table, _WORD).selectExpr("string(word)", "count", "int(word_class)")
 
     @releases_working_tables
     def score(self, documents: DataFrame, *, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -118,22 +116,20 @@ class ClassBigramModel:
         train_tokens = round(self.pairs.sum())
         unigram_total = train_tokens + _UNIGRAM_PRIOR * (distinct_words + (train_tokens > 0) + 1)
 
-        def score_piece(row: pa.RecordBatch) -> Columns:
-            piece = Piece.stored_in(row)
-            known = answered(row, piece.words, shards, _WORD)
-            counts, classes = known["count"], known["word_class"]
+        def score_piece(piece: pa.RecordBatch) -> Columns:
+            codes, counts, classes = codes_of(piece), values_of(piece, _WORD)["count"], _classes_of(piece)
             emissions = np.where(
                 counts > 0, (counts - _DISCOUNT) / class_mass[classes], 1 / (distinct_words + 1)
             )
             classes[0], emissions[0] = END_CLASS, 1
-            starts, path = np.flatnonzero(np.roll(piece.codes, 1) == 0), classes[piece.codes]
+            starts, path = np.flatnonzero(np.roll(codes, 1) == 0), classes[codes]
 
             def per_text(of_words: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(of_words[piece.codes], starts)
+                return np.add.reduceat(of_words[codes], starts)
 
             steps = np.add.reduceat(transitions[np.roll(path, 1), path], starts)
             return {
-                "doc_id": row["doc_id"].flatten(),
+                "doc_id": piece["doc_id"].flatten(),
                 "n_tokens": np.diff(starts, append=len(path)),
                 "n_known": per_text(counts > 0),
                 "train_tokens": np.full(len(starts), train_tokens),
@@ -182,82 +178,77 @@ class ClassBigramModel:
         return np.log10(np.maximum(transitions, np.finfo(float).tiny)), class_mass, distinct_words
 
 
-def _listed(table: DataFrame) -> DataFrame:
-    """A table of shards as one row for each `word`, which is given as bytes."""
+def _listed(table: DataFrame, dtype: np.dtype) -> DataFrame:
+    """One row for each `word` of a table, which is given as bytes, with the fields of its value."""
 
     def unpacked(shard: pa.RecordBatch) -> Columns:
-        values = unpack(shard["values"], _WORD)[0]
-        return {"word": split_words(shard["words"]), **{name: values[name].copy() for name in _WORD.names}}
-
-    return map_rows(table, unpacked, "word binary, count bigint, word_class int").where("length(word) > 0")
-
+        values = unpack(shard["values"], dtype)[0]
+        return {"word": words_of(shard), **{name: values[name].astype(np.int64) for name in dtype.names}}
 
-def _most_frequent(pieces: DataFrame, shards: int, most: int) -> pa.Array:
-    """The end of a text, and then the `most` frequent words."""
+    schema = ", ".join(["word binary", *(f"{name} bigint" for name in dtype.names)])
+    return map_rows(table, unpacked, schema).where("length(word) > 0")
 
-    def occurrences(row: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-        piece = Piece.stored_in(row)
-        return piece.words, piece.codes
 
-    def counted(totals: np.ndarray) -> np.ndarray:
-        return np.rec.fromarrays([totals[:, 0], np.full(len(totals), WAITING_CLASS)], dtype=_WORD)
-
-    counts = _listed(tabulate(pieces, shards, 1, occurrences, counted))
-    return pa.array([b"", *(bytes(row.word) for row in counts.orderBy(F.desc("count"), "word").take(most))])
+def _seeded(
+    pieces: DataFrame, counts: DataFrame, seed_words: int, n_classes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Cluster the most frequent words on their bigrams in the whole corpus, while all others wait.
 
+    Returns the table of counts and classes, and the counts of class pairs.
+    """
+    frequent = _listed(counts, np.dtype([("count", COUNT)])).orderBy(F.desc("count"), "word")
+    seeds = pa.array([b"", *(bytes(row.word) for row in frequent.take(seed_words))])
 
-def _seeded(pieces: DataFrame, seeds: pa.Array, n_classes: int) -> tuple[Grouping, np.ndarray]:
-    """Cluster the seeds on their bigrams in the whole corpus, and count the class pairs. All others wait."""
+    def seed_numbers(rows: pa.RecordBatch) -> np.ndarray:
+        return pc.index_in(words_of(rows), seeds).fill_null(len(seeds)).to_numpy()
 
-    def seed_numbers(row: pa.RecordBatch, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, seeds).fill_null(len(seeds)).to_numpy()
+    def with_classes(shard: pa.RecordBatch) -> np.ndarray:
+        return np.rec.fromarrays(
+            [unpack(shard["values"], COUNT)[0], classes[seed_numbers(shard)]], dtype=_WORD
+        )
 
     bigrams = _count_pairs(pieces, seed_numbers, len(seeds) + 1)
     classes = settle(bigrams, n_classes)
-    return lambda row, words: classes[seed_numbers(row, words)], class_pairs(bigrams, classes, n_classes)
+    return revalued(counts, with_classes), class_pairs(bigrams, classes, n_classes)
 
 
-def _sweep(pieces: DataFrame, shards: int, classes_of: Grouping, pairs: np.ndarray) -> DataFrame:
-    """The table in which every word has moved to its best class.
+def _swept(pieces: DataFrame, table: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """The table in which every word has moved to its best class, given the classes before and after it."""
 
-    A word's occurrences are counted three times: by the class before, the class after and its own.
-    """
-    width = 3 * len(pairs)
+    def neighbours(piece: pa.RecordBatch) -> np.ndarray:
+        path = _classes_of(piece)[codes_of(piece)]
+        return np.stack([np.roll(path, 1), np.roll(path, -1) + len(pairs)])
+
+    def moved(shard: pa.RecordBatch, contexts: np.ndarray) -> np.ndarray:
+        values = unpack(shard["values"], _WORD)[0].copy()
+        for start in range(0, len(values), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            homes = values["word_class"][some]
+            homes[:] = np.where(homes == END_CLASS, END_CLASS, best_classes(contexts[some], homes, pairs))
+        return values
 
-    def contexts(row: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-        piece = Piece.stored_in(row)
-        cell_type = np.min_scalar_type(len(piece.words) * width)
-        path, rows = classes_of(
-            row, piece.words
-        ).astype(cell_type)[piece.codes], piece.codes.astype(cell_type)
-        sides = (np.roll(path, step) + side * len(pairs) for side, step in enumerate((1, -1, 0)))
-        return piece.words, np.concatenate([rows * width + columns for columns in sides])
+    return tally(pieces, table, 2 * len(pairs), neighbours, moved)
 
-    def moved(totals: np.ndarray) -> np.ndarray:
-        beside, own = np.hsplit(totals, [2 * len(pairs)])
-        homes, cuts = own.argmax(axis=1), range(_WORDS_AT_ONCE, len(totals), _WORDS_AT_ONCE)
-        best = [best_classes(*part, pairs) for part in zip(np.split(beside, cuts), np.split(homes, cuts))]
-        best = np.where(homes == END_CLASS, END_CLASS, np.concatenate(best))
-        return np.rec.fromarrays([own.sum(axis=1), best], dtype=_WORD)
 
-    return tabulate(pieces, shards, width, contexts, moved)
+def _classes_of(piece: pa.RecordBatch) -> np.ndarray:
+    return values_of(piece, _WORD)["word_class"].copy()
 
 
-def _count_pairs(pieces: DataFrame, groups_of: Grouping, size: int) -> np.ndarray:
-    """How often each of `size` groups of words follows each."""
+def _count_pairs(
+    pieces: DataFrame, groups_of: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """How often each of `size` groups follows each. `groups_of` gives the group of each word of a piece."""
 
-    def count(row: pa.RecordBatch) -> np.ndarray:
-        piece = Piece.stored_in(row)
-        after = groups_of(row, piece.words).astype(np.int64)[piece.codes]
+    def count(piece: pa.RecordBatch) -> np.ndarray:
+        after = groups_of(piece).astype(np.int64)[codes_of(piece)]
         return np.bincount(np.roll(after, 1) * size + after, minlength=size * size)
 
     def count_all(batches: Batches) -> Iterator[Columns]:
         counts = sum(map(count, single_rows(batches)), np.zeros(size * size, np.int64))
         yield {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    summed = map_batches(
-        pieces, count_all, "cell bigint, count bigint"
-    ).groupBy("cell").sum("count").toArrow()
+    by_task = map_batches(pieces, count_all, "cell bigint, count bigint")
+    summed = by_task.groupBy("cell").sum("count").toArrow()
     matrix = np.zeros(size * size)
     matrix[summed[0].to_numpy()] = summed[1].to_numpy()
     return matrix.reshape(size, size)

@@ -1,12 +1,14 @@
 """A vocabulary of any size in hash shards, and the traffic between it and the pieces of a corpus.
 
 A piece mentions each of its words once, and sends all that belong to one shard as one packed row. Spark
-thus shuffles few, long rows, and even the commonest word costs only one entry per piece. A task holds
-one piece or one shard at a time, and the rows for a shard stream past it.
+thus shuffles few, long rows, and even the commonest word costs only one entry per piece. Once a piece
+has been looked up, it knows its words only by their positions in the shards. A task holds one piece or
+one shard at a time, and the rows for a shard stream past it.
+
+A table of words has one row for each `shard`, with its joined `words` and their packed `values`.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -17,51 +19,46 @@ from pyspark.sql import functions as F
 
 from sitemill.llm.pieces import map_pieces, pieces_of
 from sitemill.llm.words import Words, word_hashes
-from sitemill.plans.sizing import broadcast_if_small, shuffle_width
+from sitemill.plans.sizing import shuffle_width
 from sitemill.plans.tasks import (
     Batches,
     Columns,
     as_lists,
     map_batches,
+    offsets_of,
     pack,
     single_rows,
     stream_groups,
     stream_past,
     unpack,
 )
-from sitemill.plans.workspace import materialize
-
-_ENTRY = np.dtype([("column", "<u2"), ("count", "<u4")])
-_SIZE = np.dtype("<u2")
-_ONE_PROBE_IN = 256
-_PART_BYTES = 1024**2
-
-
-@dataclass(frozen=True)
-class Piece:
-    """Texts in a row, as `codes` into `words`. Code 0, the empty word, ends each text."""
 
-    words: pa.Array
-    codes: np.ndarray
+COUNT = np.dtype("<i8")
 
-    @classmethod
-    def stored_in(cls, row: pa.RecordBatch) -> "Piece":
-        return cls(split_words(row["words"]), unpack(row["codes"], np.dtype("<i4"))[0])
+_INDEX = np.dtype("<i4")
+_EVENT = np.dtype([("position", "<i4"), ("kind", "<u2"), ("count", "<u4")])
+_TABLE = "shard bigint, words binary, values binary"
+_ONE_PROBE_IN = 256
+_PART_BYTES = 2 * 1024**2
 
 
 def encode_pieces(texts: DataFrame, piece_bytes: int) -> DataFrame:
     """One row for each `piece`, with its `words` and `codes` and a list of each column other than `text`.
 
-    `probes` are a sample of the words' hashes. Piece numbers are stable only once the rows are written.
+    The words are the empty one, which ends each text, and then the others by their hash, which is the
+    order of their shards. `probes` are a sample of the hashes. Piece numbers are stable once written.
     """
     others = texts.drop("text").schema.fields
 
     def encode(rows: pa.RecordBatch) -> Iterator[Columns]:
         words = Words.between_spaces(rows["text"])
-        listed = pa.concat_arrays([pa.array([b""]), words.distinct.cast("binary")])
-        codes, hashes = words.terminated(np.arange(1, len(listed), dtype="<i4"), 0), words.hashes()
+        hashes = words.hashes()
+        order, numbers = np.argsort(hashes), np.empty(len(hashes), _INDEX)
+        numbers[order] = np.arange(1, len(order) + 1)
+        listed = pa.concat_arrays([pa.array([b""]), words.distinct.take(order).cast("binary")])
+        codes = words.terminated(numbers, 0)
         yield {
-            "words": joined_words(listed, [len(listed)]),
+            "words": _joined(listed, [len(listed)]),
             "codes": pack(codes, [len(codes)]),
             "probes": [hashes[hashes % _ONE_PROBE_IN == 0].view(np.int64)],
             **{field.name: as_lists(rows[field.name], [len(rows)]) for field in others},
@@ -78,12 +75,18 @@ def map_rows(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sche
     return map_batches(rows, lambda batches: map(compute, single_rows(batches)), schema)
 
 
-def joined_words(words: pa.Array, sizes: Iterable[int]) -> pa.Array:
-    return pc.binary_join(as_lists(words, sizes), b" ")
+def words_of(rows: pa.RecordBatch) -> pa.Array:
+    return _split(rows).flatten()
+
+
+def codes_of(piece: pa.RecordBatch) -> np.ndarray:
+    """A piece's texts in a row, each token as the number of one of the piece's words."""
+    return unpack(piece["codes"], _INDEX)[0]
 
 
-def split_words(joined: pa.Array) -> pa.Array:
-    return pc.split_pattern(joined.cast("binary"), b" ").flatten()
+def values_of(piece: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """The value of each word of a piece that has been looked up."""
+    return unpack(piece["answers"].flatten().field("values"), dtype)[0]
 
 
 def shard_count(pieces: DataFrame, shard_words: int) -> int:
@@ -92,84 +95,119 @@ def shard_count(pieces: DataFrame, shard_words: int) -> int:
     return max(ceil(words / shard_words), shuffle_width(pieces.sparkSession))
 
 
-def tabulate(
+def count_words(pieces: DataFrame, n_shards: int) -> DataFrame:
+    """The table of the pieces' words, whose values are of the type `COUNT`."""
+
+    def send(piece: pa.RecordBatch) -> Columns:
+        addressed, sizes = _addressed(piece, n_shards)
+        return {**addressed, "values": pack(np.bincount(codes_of(piece)).astype(_INDEX), sizes)}
+
+    def add_up(sent: Batches) -> Iterator[Columns]:
+        words, counts = pa.array([], pa.binary()), np.zeros(0)
+        for part in pieces_of(sent, "words", _PART_BYTES):
+            merged = pa.concat_arrays([words, words_of(part)]).dictionary_encode()
+            counts = np.bincount(merged.indices, np.concatenate([counts, unpack(part["values"], _INDEX)[0]]))
+            words = merged.dictionary
+        values = pack(counts.astype(COUNT), [len(words)])
+        yield {"shard": part["shard"][:1], "words": _joined(words, [len(words)]), "values": values}
+
+    return stream_groups(map_rows(pieces, send, _TABLE), "shard", add_up, _TABLE)
+
+
+def revalued(table: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The table with the values that `compute` gives each shard."""
+    return map_rows(table, lambda shard: _with_values(shard, compute(shard)), _TABLE)
+
+
+def look_up(pieces: DataFrame, table: DataFrame, n_shards: int, unknown: np.ndarray) -> DataFrame:
+    """Give each piece a table's `answers` in place of its words or earlier answers.
+
+    `unknown` holds the one value of all words that the table lacks. Pieces that were looked up before
+    must have met a table with the same words.
+    """
+
+    def ask(piece: pa.RecordBatch) -> Columns:
+        addressed, sizes = _addressed(piece, n_shards)
+        return {**addressed, "piece": pa.repeat(piece["piece"][0], len(sizes))}
+
+    def answer(shard: pa.RecordBatch, questions: Batches) -> Iterator[Columns]:
+        values = np.append(unpack(shard["values"], unknown.dtype)[0], unknown)
+        for part in pieces_of(questions, asked_by, _PART_BYTES):
+            if asked_by == "words":
+                asked = _split(part)
+                positions = pc.index_in(asked.flatten(), words_of(shard)).fill_null(-1).to_numpy()
+                sizes = asked.value_lengths().to_numpy()
+            else:
+                positions, sizes = unpack(part["positions"], _INDEX)
+            found = {"positions": pack(positions, sizes), "values": pack(values.take(positions), sizes)}
+            yield {"piece": part["piece"], "shard": part["shard"], **found}
+
+    if "answers" in pieces.columns:
+        asked_by, questions = "positions", pieces.select("piece", F.inline("answers")).drop("values")
+        table = table.drop("words")
+    else:
+        asked_by = "words"
+        questions = map_rows(pieces.select("piece", "words"), ask, "shard bigint, piece bigint, words binary")
+    schema = "piece bigint, shard bigint, positions binary, values binary"
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "positions", "values")))
+    # Spread by piece first, a task gathers a few whole answers and not a part of every piece's.
+    answers = stream_past(table, questions, "shard", answer, schema).repartition("piece").groupBy("piece")
+    return pieces.drop("words", "probes", "answers").join(answers.agg(in_order.alias("answers")), "piece")
+
+
+def tally(
     pieces: DataFrame,
-    n_shards: int,
+    table: DataFrame,
     width: int,
-    cells_of: Callable[[pa.RecordBatch], tuple[pa.Array, np.ndarray]],
-    values_of: Callable[[np.ndarray], np.ndarray],
+    kinds_of: Callable[[pa.RecordBatch], np.ndarray],
+    revise: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """Count `width` kinds of events for each word, and list what `values_of` makes of the counts.
+    """Count `width` kinds of events for each word, and give the table the values that follow from them.
 
-    `cells_of` gives a piece's words, and each event as its word's position times `width` plus its kind.
-    The table has one row of `words` and their `values` for each `shard`.
+    The pieces have found all their words in the table. `kinds_of` gives rows of one event for each of a
+    piece's tokens. `revise` gets a shard and a row of counts for each of its words.
     """
 
-    def send(row: pa.RecordBatch) -> Columns:
-        words, cells = cells_of(row)
+    def send(piece: pa.RecordBatch) -> Columns:
+        answers = piece["answers"].flatten()
+        positions, sizes = unpack(answers.field("positions"), _INDEX)
+        cell_type = np.promote_types(np.min_scalar_type(len(positions) * width), np.uint32)
+        cells = codes_of(piece).astype(cell_type) * width + kinds_of(piece).astype(cell_type)
         cells, counts = np.unique(cells, return_counts=True)
-        order, shards, sizes = _routes(words, n_shards)
-        entries = np.rec.fromarrays([cells % width, counts], dtype=_ENTRY)
-        entries = entries[np.argsort(np.argsort(order)[cells // width], kind="stable")]
-        per_word = np.bincount(cells // width, minlength=len(words))[order]
+        words, kinds = np.divmod(cells, width)
+        events = np.rec.fromarrays([positions[words], kinds, counts], dtype=_EVENT)
         return {
-            "shard": shards,
-            "words": joined_words(words.take(order), sizes),
-            "sizes": pack(per_word.astype(_SIZE), sizes),
-            "entries": pack(entries, np.add.reduceat(per_word, np.cumsum(sizes) - sizes)),
+            "shard": answers.field("shard"),
+            "events": pack(events, np.diff(np.searchsorted(words, offsets_of(sizes)))),
         }
 
-    def add_up(sent: Batches) -> Iterator[Columns]:
-        words, totals = pa.array([], pa.binary()), np.zeros(0)
-        for part in pieces_of(sent, "words", _PART_BYTES):
-            merged = pa.concat_arrays([words, split_words(part["words"])]).dictionary_encode()
-            entries, numbers = unpack(part["entries"], _ENTRY)[0], merged.indices[len(words) :]
-            cells = np.repeat(numbers.to_numpy() * np.int64(width), unpack(part["sizes"], _SIZE)[0])
-            added = np.bincount(
-                cells + entries["column"], entries["count"], len(merged.dictionary) * width
+    def add_up(shard: pa.RecordBatch, sent: Batches) -> Iterator[Columns]:
+        totals = np.zeros(len(words_of(shard)) * width)
+        for part in pieces_of(sent, "events"):
+            events = unpack(part["events"], _EVENT)[0]
+            np.add.at(
+                totals, events["position"] * np.int64(width) + events["kind"], events["count"].astype(float)
             )
-            added[: len(totals)] += totals
-            words, totals = merged.dictionary, added
-        values = pack(values_of(totals.reshape(-1, width)), [len(words)])
-        yield {"shard": part["shard"][:1], "words": joined_words(words, [len(words)]), "values": values}
+        yield _with_values(shard, revise(shard, totals.reshape(-1, width)))
 
-    sent = map_rows(pieces, send, "shard bigint, words binary, sizes binary, entries binary")
-    return stream_groups(sent, "shard", add_up, "shard bigint, words binary, values binary")
+    return stream_past(table, map_rows(pieces, send, "shard bigint, events binary"), "shard", add_up, _TABLE)
 
 
-def look_up(pieces: DataFrame, table: DataFrame, n_shards: int, unknown: np.ndarray) -> DataFrame:
-    """Give each piece the `answers` of a table, which `answered` reads. `unknown` holds one value."""
+def _addressed(piece: pa.RecordBatch, n_shards: int) -> tuple[Columns, np.ndarray]:
+    """A piece's `words` for each `shard` that it reaches, and their numbers."""
+    words = words_of(piece)
+    shards = (word_hashes(words[1:]) >> 32) * n_shards >> 32
+    shards, sizes = np.unique(np.append(0, shards.astype(np.int64)), return_counts=True)
+    return {"shard": shards, "words": _joined(words, sizes)}, sizes
 
-    def ask(row: pa.RecordBatch) -> Columns:
-        words = split_words(row["words"])
-        order, shards, sizes = _routes(words, n_shards)
-        asking = pa.repeat(row["piece"][0], len(shards))
-        return {"shard": shards, "piece": asking, "words": joined_words(words.take(order), sizes)}
 
-    def answer(shard: pa.RecordBatch, questions: Batches) -> Iterator[Columns]:
-        words = split_words(shard["words"])
-        values = np.append(unpack(shard["values"], unknown.dtype)[0], unknown)
-        for part in pieces_of(questions, "words", _PART_BYTES):
-            asked = pc.split_pattern(part["words"].cast("binary"), b" ")
-            found = values[pc.index_in(asked.flatten(), words).fill_null(-1).to_numpy()]
-            found = pack(found, pc.list_value_length(asked).to_numpy())
-            yield {"piece": part["piece"], "shard": part["shard"], "values": found}
-
-    questions = map_rows(pieces.select("piece", "words"), ask, "shard bigint, piece bigint, words binary")
-    answers = stream_past(table, questions, "shard", answer, "piece bigint, shard bigint, values binary")
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
-    answers = materialize(answers.groupBy("piece").agg(in_order.alias("answers")))
-    return pieces.drop("answers").join(broadcast_if_small(answers), "piece", "left")
-
-
-def answered(row: pa.RecordBatch, words: pa.Array, n_shards: int, dtype: np.dtype) -> np.ndarray:
-    """The value of each of the `words` of a piece that has been looked up."""
-    values = np.empty(len(words), dtype)
-    values[_routes(words, n_shards)[0]] = unpack(row["answers"].flatten(), dtype)[0]
-    return values
-
-
-def _routes(words: pa.Array, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts the words by shard, the shards that they reach, and how many go to each."""
-    shards = (word_hashes(words) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    return np.argsort(shards, kind="stable"), *np.unique(shards, return_counts=True)
+def _with_values(shard: pa.RecordBatch, values: np.ndarray) -> Columns:
+    return {"shard": shard["shard"], "words": shard["words"], "values": pack(values, [len(values)])}
+
+
+def _joined(words: pa.Array, sizes: Iterable[int]) -> pa.Array:
+    return pc.binary_join(as_lists(words, sizes), b" ")
+
+
+def _split(rows: pa.RecordBatch) -> pa.Array:
+    return pc.split_pattern(rows["words"].cast("binary"), b" ")
