@@ -101,8 +101,7 @@ class Voters:
             beginnings = pc.utf8_slice_codeunits(words.distinct, 0, length) if length else words.distinct
             listed_in |= bits[pc.index_in(beginnings, terms).fill_null(-1).to_numpy()]
         places = np.flatnonzero((listed_in > 0)[words.codes])
-        texts, bits = np.searchsorted(np.cumsum(words.sizes), places, side="right"), listed_in[
-            words.codes[places]
-        ]
+        texts = np.searchsorted(np.cumsum(words.sizes), places, side="right")
+        bits = listed_in[words.codes[places]]
         chosen = [texts[bits >> number & 1 == 1] for number in range(len(self.lexicons))]
         return np.column_stack([np.bincount(some, minlength=len(words.sizes)) for some in [*chosen, texts]])

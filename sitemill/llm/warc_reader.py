@@ -49,9 +49,9 @@ def read_index(packages: DataFrame) -> DataFrame:
             for line in (line for index in indexes for line in _lines(file, index)):
                 if line.strip() and not line.startswith(b"!"):
                     entry = json.loads(line.split(b" ", 2)[2])
-                    archive, offset, length = members[entry["filename"]], int(entry["offset"]), int(
-                        entry["length"]
-                    )
+                    archive = members[entry["filename"]]
+                    offset = int(entry["offset"])
+                    length = int(entry["length"])
                     if archive.method != STORED or not 0 <= offset <= offset + length <= archive.size:
                         raise ValueError(f"{archive.name} has no stored record at byte {offset}")
                     offset += archive.offset
