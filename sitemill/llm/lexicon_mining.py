@@ -33,7 +33,7 @@ def revise_lexicons(lexicons: Lexicons, texts: DataFrame, labels: DataFrame, att
     bounds the terms that are gathered, as each occurs in several of its toxic texts.
     """
     listed = {term for terms in lexicons.values() for term in terms}
-    weights = {0: 1.0, 1: 1.0, **dict(labels.select("toxic", "weight").distinct().collect())}
+    weights = {0: 1.0, 1: 1.0, **dict(labels.groupBy("toxic").avg("weight").collect())}
 
     def toxic_rate(toxic: Column | int, clean: Column | int) -> Column | float:
         return weights[1] * toxic / (weights[1] * toxic + weights[0] * clean)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from sitemill.llm.boosting import Forest
 from sitemill.llm.documents import valid_text
-from sitemill.llm.model_files import read_model, write_model
 from sitemill.llm.pieces import column_definition, map_pieces, score_in_pieces
-from sitemill.llm.samples import stratified_sample
+from sitemill.llm.samples import label_sample
 from sitemill.llm.text_statistics import text_statistics
 from sitemill.plans.sizing import broadcast_if_small
 from sitemill.plans.tasks import Columns, rows_as_lists
-from sitemill.plans.workspace import materialize, working_tables
+from sitemill.plans.workspace import working_tables
+from sitemill.sources.model_files import read_model, write_model
 
 
 @dataclass(frozen=True)
@@ -54,14 +54,9 @@ class QualityModel:
         if min(trees, depth) < 1 or max_labels < 2:
             raise ValueError("there must be at least one tree, one level and two labels")
         statistics = list(text_statistics(pa.array([""])))
-        known = labels.select(
-            "doc_id", (F.col("quality").cast("int") > 0).cast("int").alias("quality")
-        ).dropna()
-        known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
         with working_tables():
-            known = materialize(known.join(documents.select("doc_id").distinct(), "doc_id"))
-            sample = broadcast_if_small(stratified_sample(known, "quality", "doc_id", max_labels))
-            texts = documents.select("doc_id", valid_text("text")).join(sample, "doc_id")
+            sample = label_sample(documents, labels, "quality", on_conflict=0, most=max_labels)
+            texts = documents.select("doc_id", valid_text("text")).join(broadcast_if_small(sample), "doc_id")
             examples = _described(texts).toArrow().sort_by("doc_id")
         values = examples["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(statistics))
         quality, weights = examples["quality"].to_numpy(), examples["weight"].to_numpy()

@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemill.plans.sizing import broadcast_if_small
@@ -11,20 +11,28 @@ from sitemill.plans.workspace import materialize
 _SPARE_ROWS = 64
 
 
+def label_sample(
+    documents: DataFrame, labels: DataFrame, label: str, on_conflict: int, most: int
+) -> DataFrame:
+    """A `stratified_sample` of the labelled documents: each `doc_id` once, with its `label` of 0 or 1."""
+    known = labels.select("doc_id", (F.col(label).cast("int") > 0).cast("int").alias(label)).dropna()
+    known = known.groupBy("doc_id").agg((F.max if on_conflict else F.min)(label).alias(label))
+    known = materialize(known.join(documents.select("doc_id").distinct(), "doc_id"))
+    return stratified_sample(known, label, "doc_id", most)
+
+
 def stratified_sample(rows: DataFrame, stratum: str, identity: str, most: int) -> DataFrame:
-    """At most `most` rows, shared as evenly among the strata as their sizes allow, but one of each.
+    """The `stratum` and unique `identity` of at most `most` rows, though of at least one in each stratum.
 
-    Small strata are taken whole. Rows are chosen by the hash of their unique `identity`, and `weight`
-    says how many rows each stands for. The caller bounds the number of strata, whose sizes are gathered.
+    Small strata are taken whole, and the others share the rest evenly. Their rows are dealt to slots by
+    hash, and one row of each slot stands for its `weight` in rows, so no stratum meets in one task.
+    The caller bounds the number of strata, whose sizes are gathered.
     """
     sizes = materialize(rows.groupBy(stratum).agg(F.count("*").alias("_size")))
     counts = [size for _, size in sizes.collect()]
     quota = max(bisect_right(range(1, most + 1), most, key=lambda each: sum(min(n, each) for n in counts)), 1)
-    # Thinning by hash first leaves the window about twice the quota of a stratum of any size.
-    ticket = F.pmod(F.xxhash64(identity), F.col("_size"))
-    thinned = rows.join(broadcast_if_small(sizes), stratum).where(ticket < 2 * quota + _SPARE_ROWS)
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, identity))
-    chosen = thinned.withColumn("_place", place).where(F.col("_place") <= quota)
-    return materialize(
-        chosen.select(*rows.columns, F.greatest(F.col("_size") / quota, F.lit(1.0)).alias("weight"))
-    )
+    ticket = F.xxhash64(identity)
+    slot = F.when(F.col("_size") > quota, F.pmod(ticket, F.lit(quota))).otherwise(ticket)
+    slots = rows.join(broadcast_if_small(sizes), stratum).groupBy(stratum, slot.alias("_slot"))
+    drawn = slots.agg(F.min_by(identity, ticket).alias(identity), F.count("*").cast("double").alias("weight"))
+    return materialize(drawn.drop("_slot"))

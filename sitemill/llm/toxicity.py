@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 from sitemill.llm.documents import valid_text
 from sitemill.llm.label_model import LabelModel
 from sitemill.llm.lexicon_mining import revise_lexicons
-from sitemill.llm.model_files import read_model, write_model
 from sitemill.llm.pieces import column_definition, map_pieces, score_in_pieces
-from sitemill.llm.samples import stratified_sample
+from sitemill.llm.samples import label_sample, stratified_sample
 from sitemill.llm.voters import LEXICONS, PATTERNS, Evidence, Lexicons, Voters
 from sitemill.plans.sizing import broadcast_if_small
 from sitemill.plans.tasks import Columns, as_lists
 from sitemill.plans.workspace import Checkpoint, materialize, working_tables
+from sitemill.sources.model_files import read_model, write_model
 
 _HASHED_WORDS = 2**16
 _MOST_VOTERS = 20
@@ -74,11 +74,8 @@ class ToxicityModel:
         """
         texts = documents.select("doc_id", valid_text("text"))
         labels = texts.selectExpr("doc_id", "0 AS toxic").limit(0) if labels is None else labels
-        known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-        known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         with working_tables():
-            known = materialize(known.join(documents.select("doc_id").distinct(), "doc_id"))
-            known = stratified_sample(known, "toxic", "doc_id", max_labels)
+            known = label_sample(documents, labels, "toxic", on_conflict=1, most=max_labels)
             voters = Voters(revise_lexicons(lexicons, texts, known, attested_only), patterns)
             if len(voters.names) > _MOST_VOTERS:
                 raise ValueError(
