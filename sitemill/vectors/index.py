@@ -7,6 +7,7 @@ then fetched once per block and ranked by their exact cosines.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import isqrt
 
@@ -45,39 +46,20 @@ _TRAINING_ROWS_PER_CELL = 8
 _NUMBERS_PER_BLOCK = 2**20
 
 
-class VectorIndex:
-    """The latest index in `path`, of `count` `vectors` of one `length`, for finding `k` neighbours."""
+@dataclass
+class InvertedFile:
+    """`count` `vectors`, and the `lists` of their codes in the `filled_cells`, for finding `k` neighbours."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        version = latest_version(spark, path)
-        saved = read_model(spark, f"{version}/quantizer.json")
-        self.k, self.count, self._filled_cells = saved["k"], saved["count"], np.array(saved["filled_cells"])
-        self._quantizer = Quantizer(saved["centres"], saved["codebooks"])
-        self.length = self._quantizer.centres.shape[1]
-        self.vectors = spark.read.parquet(f"{version}/vectors")
-        self._lists = spark.read.schema(_LISTS).parquet(f"{version}/lists")
+    quantizer: Quantizer
+    vectors: DataFrame
+    lists: DataFrame
+    filled_cells: np.ndarray
+    count: int
+    k: int
 
-    @classmethod
-    def build(
-        cls, vectors: Vectors, path: str, k: int = 10, training_rows: int = 100_000, seed: int = 0
-    ) -> "VectorIndex":
-        """Store an index of at least one vector as the next version in `path`.
-
-        The quantizer is fitted to at most `training_rows` vectors. Of equal vectors the lists hold
-        `k + 1`, which is all that any query can use, so a mass of copies is never searched.
-        """
-        spark, sample = vectors.rows.sparkSession, unit_vectors(vectors.sample(training_rows, seed))
-        quantizer = Quantizer.fit(
-            sample, min(isqrt(vectors.count), len(sample) // _TRAINING_ROWS_PER_CELL + 1), seed
-        )
-        with next_version(spark, path) as version:
-            vectors.rows.write.parquet(f"{version}/vectors")
-            stored = spark.read.schema(vectors.rows.schema).parquet(f"{version}/vectors")
-            _inverted_lists(spread(stored, "vec_id"), quantizer, k + 1).write.parquet(f"{version}/lists")
-            cells = spark.read.schema(_LISTS).parquet(f"{version}/lists").select("cell").distinct().collect()
-            sizes = {"k": k, "count": vectors.count, "filled_cells": sorted(cell for (cell,) in cells)}
-            write_model(spark, f"{version}/quantizer.json", {**vars(quantizer), **sizes})
-        return cls(spark, path)
+    @property
+    def length(self) -> int:
+        return self.quantizer.centres.shape[1]
 
     @releases_working_tables
     def search(self, queries: DataFrame, probes: int, shortlist: int) -> DataFrame:
@@ -86,7 +68,7 @@ class VectorIndex:
         Each query probes the lists of its nearest cells, and a `shortlist` of their members is ranked
         exactly. Both are raised as far as is needed to fill all places. The similarities are exact.
         """
-        quantizer, filled, probes = self._quantizer, self._filled_cells, max(probes, self.k + 1)
+        quantizer, filled, probes = self.quantizer, self.filled_cells, max(probes, self.k + 1)
 
         def route(batch: pa.RecordBatch) -> Columns:
             cells = filled[nearest(unit_vectors(batch), quantizer.centres[filled], probes)]
@@ -101,7 +83,7 @@ class VectorIndex:
         blocks = salted_lookup(routed, homes, ["home"], ["vec_id"]).select(block, "vec_id", "vector", "cells")
 
         scan = partial(_shortlists, quantizer, max(shortlist, self.k))
-        lists = _fetched(blocks, "cells", self._lists, "cell")
+        lists = _fetched(blocks, "cells", self.lists, "cell")
         blocks = materialize(
             stream_past(blocks, lists, "block", scan, f"block bigint, {query}, candidates array<bigint>")
         )
@@ -110,7 +92,7 @@ class VectorIndex:
 
     def probes_needed(self, queries: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
         """How many lists each query must probe to meet the neighbour in the same row. All have length 1."""
-        centres, needed = self._quantizer.centres[self._filled_cells], []
+        centres, needed = self.quantizer.centres[self.filled_cells], []
         for rows in in_chunks(np.arange(len(queries)), len(centres)):
             scores = closeness(queries[rows], centres)
             needed.append(
@@ -119,6 +101,38 @@ class VectorIndex:
         return np.concatenate(needed)
 
 
+class VectorIndex(InvertedFile):
+    """The latest of the indexes in `path`, each of which was built whole and never changes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        version = latest_version(spark, path)
+        saved = read_model(spark, f"{version}/quantizer.json")
+        super().__init__(
+            Quantizer(saved["centres"], saved["codebooks"]),
+            spark.read.parquet(f"{version}/vectors"),
+            spark.read.schema(_LISTS).parquet(f"{version}/lists"),
+            np.array(saved["filled_cells"]),
+            saved["count"],
+            saved["k"],
+        )
+
+    @classmethod
+    def build(
+        cls, vectors: Vectors, path: str, k: int = 10, training_rows: int = 100_000, seed: int = 0
+    ) -> "VectorIndex":
+        """Store an index of at least one vector as the next version in `path`."""
+        spark, quantizer = vectors.rows.sparkSession, fit_quantizer(vectors, training_rows, seed)
+        with next_version(spark, path) as version:
+            vectors.rows.write.parquet(f"{version}/vectors")
+            stored = spark.read.schema(vectors.rows.schema).parquet(f"{version}/vectors")
+            entries = encoded(with_content(spread(stored, "vec_id")), quantizer, ["vec_id", "content"])
+            inverted_lists(entries, k).write.parquet(f"{version}/lists")
+            cells = spark.read.schema(_LISTS).parquet(f"{version}/lists").select("cell").distinct().collect()
+            sizes = {"k": k, "count": vectors.count, "filled_cells": sorted(cell for (cell,) in cells)}
+            write_model(spark, f"{version}/quantizer.json", {**vars(quantizer), **sizes})
+        return cls(spark, path)
+
+
 class BestSoFar:
     """The `size` highest `scores` that each query has been offered, with their `ids`, in no order."""
 
@@ -135,13 +149,43 @@ class BestSoFar:
         self.scores[rows], self.ids[rows] = (np.take_along_axis(side, best, 1) for side in (scores, offered))
 
 
-def _inverted_lists(vectors: DataFrame, quantizer: Quantizer, most_copies: int) -> DataFrame:
-    """The packed `ids` and `codes` of each `cell`, in as many rows as it takes."""
+def fit_quantizer(vectors: Vectors, training_rows: int, seed: int = 0) -> Quantizer:
+    """A quantizer with about the root of the vectors' number in cells, from at most `training_rows`."""
+    sample = unit_vectors(vectors.sample(training_rows, seed))
+    return Quantizer.fit(sample, min(isqrt(vectors.count), len(sample) // _TRAINING_ROWS_PER_CELL + 1), seed)
+
+
+def with_content(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("content", F.xxhash64("vector"))
+
+
+def encoded(vectors: DataFrame, quantizer: Quantizer, kept: list[str]) -> DataFrame:
+    """The `kept` columns of each row, with the `cell` and the `codes` of its `vector`.
+
+    `off_centre` is the squared distance from the cell's centre, for the vector at length 1.
+    """
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        cells, codes = quantizer.encode(unit_vectors(batch))
-        codes = pack(codes, np.full(len(batch), codes.shape[1]))
-        return {"vec_id": batch["vec_id"], "content": batch["content"], "cell": cells, "codes": codes}
+        units = unit_vectors(batch)
+        cells, codes = quantizer.encode(units)
+        return {
+            **{name: batch[name] for name in kept},
+            "cell": cells,
+            "codes": pack(codes, np.full(len(batch), codes.shape[1])),
+            "off_centre": ((units - quantizer.centres[cells]) ** 2).sum(axis=1),
+        }
+
+    passed_on = ", ".join(f"{name} {kind}" for name, kind in vectors.select(*kept).dtypes)
+    schema = f"{passed_on}, cell int, codes binary, off_centre double"
+    return map_batches(vectors, partial(map, encode), schema)
+
+
+def inverted_lists(entries: DataFrame, k: int) -> DataFrame:
+    """The packed `ids` and `codes` of each `cell`, in as many rows as it takes.
+
+    Of equal vectors the lists hold `k + 1`, which is all that any query can use, so a mass of copies
+    is never searched.
+    """
 
     def gather(batches: Batches) -> Iterator[Columns]:
         for members in (run for batch in batches for run in equal_runs(batch, "cell")):
@@ -150,11 +194,8 @@ def _inverted_lists(vectors: DataFrame, quantizer: Quantizer, most_copies: int)
                 "cell": members["cell"][:1], "ids": pack(ids, [len(ids)]), "codes": pack(codes, [len(codes)])
             }
 
-    hashed = vectors.withColumn("content", F.xxhash64("vector"))
-    entries = map_batches(
-        hashed, partial(map, encode), "vec_id bigint, content bigint, cell int, codes binary"
-    )
-    entries = top_per_group(entries, ["content", "codes"], ["vec_id"], most_copies)
+    entries = entries.select("vec_id", "content", "cell", "codes")
+    entries = top_per_group(entries, ["content", "codes"], ["vec_id"], k + 1)
     return map_batches(for_writing(entries, "cell").sortWithinPartitions("cell", "vec_id"), gather, _LISTS)
 
 
