@@ -55,9 +55,7 @@ class Components:
 
         triangle = reduce_to_matrix(vectors.rows, factor, lambda *both: np.linalg.qr(np.vstack(both), "r"))
         _, spreads, turned = np.linalg.svd(triangle[:, :-1])
-        directions = turned[:k] @ basis.T
-        # A direction's largest element is made positive, so that reruns agree.
-        directions *= np.sign(np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], 1))
+        directions = oriented(turned[:k] @ basis.T)
         return cls(
             mean, directions, np.pad(spreads, (0, k))[: len(directions)] ** 2 / (triangle[:, -1] ** 2).sum()
         )
@@ -81,6 +79,11 @@ class Components:
         return cls(**read_model(spark, f"{latest_version(spark, folder)}/components.json"))
 
 
+def oriented(directions: np.ndarray) -> np.ndarray:
+    """The rows with their largest element made positive, so that reruns agree."""
+    return directions * np.sign(np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], 1))
+
+
 def _mean(vectors: Vectors) -> tuple[np.ndarray, bool]:
     """The mean vector, and whether any two vectors differ."""
 

@@ -11,10 +11,12 @@ from sitemill.sources.tables import read_table
 from sitemill.vectors import index as index_module
 from sitemill.vectors.components import Components
 from sitemill.vectors.index import VectorIndex
+from sitemill.vectors.live_index import LiveVectorIndex
 from sitemill.vectors.usable import Vectors
 from tests.comparison import assert_rows, run_sql
+from tests.faults import stopped_before_commit
 from tests.plans import UNSCALABLE_STEPS, executed_plans
-from tests.tables import frame, write_tables
+from tests.tables import frame, rows_on_disk, write_tables
 
 UNSOUND = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [float("nan"), 1.0, 1.0], [float("-inf"), 1.0, 1.0]]
 
@@ -43,6 +45,17 @@ def recall_of(neighbours, ids, vectors):
     return (similarities >= np.sort(cosines)[:, [-k]] - 1e-6).mean()
 
 
+def as_vectors(spark, by_id):
+    rows = frame(spark, "vec_id bigint, vector array<float>", list(by_id.items()))
+    return Vectors(rows, max(map(len, by_id.values()), default=0), len(by_id))
+
+
+def check_holds_just(snapshot, by_id):
+    """A search of all lists, with room for all vectors on the shortlists, must be exact."""
+    found = snapshot.search(snapshot.vectors, probes=len(by_id), shortlist=len(by_id))
+    assert recall_of(found, np.array(sorted(by_id)), [by_id[i] for i in sorted(by_id)]) == 1
+
+
 def check_components(directions, shares, vectors):
     centred = vectors - vectors.mean(axis=0)
     variances = np.linalg.eigvalsh(centred.T @ centred)[::-1]
@@ -103,6 +116,52 @@ def test_a_stored_index_answers_new_queries(spark, tmp_path, output):
     )
 
 
+def test_a_refresh_writes_only_differences_and_lists_the_copies_that_remain(spark, output):
+    chance = np.random.default_rng(33)
+    before = dict(enumerate([[1.0] * 6] * 40 + chance.normal(size=(260, 6)).tolist()))
+    index = LiveVectorIndex(spark, output).refresh(as_vectors(spark, before))
+    earlier = index.snapshot()
+    entries = StoredTable(spark, f"{output}/entries").read().select("vec_id", "cell")
+    cells = dict(entries.collect())
+    emptied = next(cell for cell in cells.values() if cell != cells[0])
+    after = {i: vector for i, vector in before.items() if i >= 15 and cells[i] != emptied}
+    changes = dict(zip([20, 21, 1_000, 1_001], chance.normal(1, 0.01, (4, 6)).tolist()))
+    written = 300 + (300 - len(after)) + len(changes)
+    after |= changes
+    for _ in range(2):
+        index.refresh(as_vectors(spark, after))
+        assert rows_on_disk(f"{output}/entries") == written
+    check_holds_just(index.snapshot(), after)
+    assert StoredTable(spark, f"{output}/lists").read().where(F.col("cell") == emptied).isEmpty()
+    assert_rows(index.report().groupBy("refresh_no").sum("vectors"), [(1, len(after) - 4), (2, 4)])
+    assert earlier.vectors.count() == 300
+
+
+def test_a_stopped_refresh_can_be_searched_and_resumed_with_another_table(spark, output):
+    vectors = np.random.default_rng(34).normal(size=(120, 5)).tolist()
+    first, second, third = ({i: vectors[i] for i in range(start, start + 100)} for start in (0, 3, 4))
+    index = LiveVectorIndex(spark, output).refresh(as_vectors(spark, first))
+    with stopped_before_commit("lists"):
+        index.refresh(as_vectors(spark, second))
+    with stopped_before_commit("entries"):
+        index.refresh(as_vectors(spark, {**second, 119: vectors[119]}))
+    check_holds_just(index.snapshot(), second)
+    index.refresh(as_vectors(spark, third))
+    lists = StoredTable(spark, f"{output}/lists").read().collect()
+    assert sorted(np.frombuffer(b"".join(row.ids for row in lists), "<i8")) == sorted(third)
+
+
+def test_the_refresh_job_refuses_another_length_and_follows_an_emptied_table(
+    spark, tmp_path, empty_data, output
+):
+    refresh = JOBS["embedding_index_refresh"]
+    data = write_vectors(tmp_path / "plane", [[3.0, 0.0], [0.0, 2.0], *UNSOUND])
+    assert_rows(refresh(spark, data, output), [(0, 1, 2, 0.5)])
+    with pytest.raises(ValueError, match="of 2 numbers"):
+        refresh(spark, write_vectors(tmp_path / "line", [[1.0]]), output)
+    assert refresh(spark, empty_data, output).isEmpty()
+
+
 def test_coordinates_follow_the_saved_components_of_the_covariance(spark, sample_data, output):
     ids, vectors = sample_vectors(sample_data)
     reduced = JOBS["embedding_principal_components"](spark, sample_data, output)
@@ -134,3 +193,35 @@ def test_components_of_two_vectors_and_of_equal_ones(spark, tmp_path, vectors, e
     assert_rows(
         JOBS["embedding_principal_components"](spark, write_vectors(tmp_path, vectors + UNSOUND)), expected
     )
+
+
+def test_the_spectrum_of_deliveries_is_that_of_their_latest_vectors_together(spark, tmp_path, output):
+    chance, spectrum = np.random.default_rng(35), JOBS["embedding_variance_spectrum"]
+    latest = {}
+    for number, (name, size) in enumerate([("monday", 200), ("tuesday", 3), ("monday", 150)]):
+        latest[name] = chance.normal(1_000 + number, 0.7 ** np.arange(12), (size, 12)).astype(np.float32)
+        data = write_vectors(tmp_path / str(number), latest[name].tolist() + UNSOUND)
+        found = spectrum(spark, data, output, delivery=name)
+    vectors = np.vstack(list(latest.values())).astype(float)
+    variances = np.linalg.eigvalsh(np.cov(vectors.T))[::-1]
+    shares = variances / variances.sum()
+    assert_rows(found, zip(range(1, 13), variances, shares, shares.cumsum()))
+    saved = Components.load(spark, f"{output}/model")
+    check_components(saved.directions, saved.shares, vectors)
+    np.testing.assert_allclose(saved.mean, vectors.mean(axis=0))
+
+    with pytest.raises(ValueError, match="don't mix"):
+        spectrum(spark, write_vectors(tmp_path / "short", [[1.0]]), output, delivery="friday")
+    assert_rows(spectrum(spark, write_vectors(tmp_path / "none", UNSOUND), output, delivery="monday"), found)
+
+
+@pytest.mark.parametrize(
+    "vectors, expected",
+    [
+        ([[1.0, 1.0, 1.0], [7.0, 9.0, 1.0]], [(1, 50.0, 1.0, 1.0), (2, 0.0, 0.0, 1.0), (3, 0.0, 0.0, 1.0)]),
+        ([[0.1, 0.7]] * 300, []),
+        ([[0.1, 0.7]], []),
+    ],
+)
+def test_the_spectrum_of_two_vectors_and_of_equal_ones(spark, tmp_path, vectors, expected):
+    assert_rows(JOBS["embedding_variance_spectrum"](spark, write_vectors(tmp_path, vectors)), expected)
