@@ -4,28 +4,33 @@ A node's core number is at most the greatest h for which h of its neighbours hav
 every node from its degree to that bound, again and again, ends at the core numbers. Each node keeps a
 tally of its neighbours' bounds, and a node that sinks sends its neighbours only the correction. A pass
 thus costs the links of the nodes that changed, and a hub's links are never counted a second time.
+Blocks of nodes are first peeled on their own, which leaves to the passes only what crosses blocks.
 
 Along a chain that would take a pass per node, so the bounds stop at 2. Nodes that only hang on trees
 are told from those on cycles afterwards, by cutting off whole chains at once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph
+from sitemill.graph.peeling import block_bounds
 from sitemill.operators.chains import follow_chains
-from sitemill.operators.joins import lookup, probe
+from sitemill.operators.joins import lookup, probe, salted_lookup
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
-_UNBOUNDED = 2**62
-
 
 @releases_working_tables
-def core_numbers(graph: LinkGraph) -> DataFrame:
-    """Each node's `degree`, and its `core_number`: the greatest k for which it lies in the k-core."""
-    edges = materialize(graph.neighbours().toDF("node", "neighbour").orderBy("node", "neighbour"))
+def core_numbers(graph: LinkGraph, block_edges: int = 1_000_000) -> DataFrame:
+    """Each node's `degree`, and its `core_number`: the greatest k for which it lies in the k-core.
+
+    A task holds about `block_edges` ends of links at once. That never changes the result.
+    """
+    counted, edges = Checkpoint(), graph.neighbours().toDF("node", "neighbour")
+    edges = counted.save(edges.orderBy("node", "neighbour"), ends=F.count("*"))
     degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")))
-    bounds = materialize(_settled_bounds(edges, degrees))
+    first = materialize(block_bounds(edges, degrees, counted.metrics["ends"], block_edges))
+    bounds = materialize(_settled_bounds(edges, first))
     on_cycles = _without_trees(lookup(edges, bounds.where("bound = 2"), "node", "left_semi"))
     cores = bounds.where("bound > 2").union(on_cycles.select("node", F.lit(2)).distinct())
     everyone = graph.nodes.join(degrees, "node", "left").fillna(0, "degree").join(cores, "node", "left")
@@ -34,15 +39,18 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     )
 
 
-def _settled_bounds(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Each linked `node` with the greater of its core number and 2 as its `bound`."""
+def _settled_bounds(edges: DataFrame, first: DataFrame) -> DataFrame:
+    """Lower the `first` `bound` of each linked `node` to the greater of its core number and 2."""
     tallies, bounds = Journal(lambda rows: _summed(rows).orderBy("node")), Journal()
-    tallies.append(degrees.selectExpr("node", f"{_UNBOUNDED} AS level", "degree AS neighbours"))
-    sunk = degrees.selectExpr("node", f"{_UNBOUNDED} AS before", "greatest(degree, 2) AS bound")
+    told = salted_lookup(edges, first, ["node"], ["neighbour"])
+    told = told.selectExpr("neighbour AS node", "bound AS level", "1 AS neighbours")
+    sunk = _h_indices(tallies.append(_summed(told)), bound="neighbours")
+    sunk = first.toDF("node", "before").join(sunk, "node")
     while True:
-        sunk = bounds.append(sunk, sunk=F.count("*"))
+        sunk = bounds.append(sunk.where("bound < before"), sunk=F.count("*"))
         if not bounds.metrics["sunk"]:
-            return bounds.read().groupBy("node").agg(F.min("bound").alias("bound"))
+            every_bound = first.union(bounds.read().select("node", "bound"))
+            return every_bound.groupBy("node").agg(F.min("bound").alias("bound"))
         told = probe(edges, sunk, ["node"]).selectExpr(
             "neighbour AS node", "stack(2, before, -1, bound, 1) AS (level, neighbours)"
         )
@@ -51,14 +59,7 @@ def _settled_bounds(edges: DataFrame, degrees: DataFrame) -> DataFrame:
         counted = earlier.withColumn("before", F.col("neighbours")).union(
             corrections.withColumn("before", F.lit(0))
         )
-        from_the_top = Window.partitionBy("node").orderBy(F.desc("level"))
-        counted = counted.withColumns(
-            {name: F.sum(name).over(from_the_top) for name in ("before", "neighbours")}
-        )
-        sunk = counted.groupBy("node").agg(
-            _h_index("before").alias("before"), _h_index("neighbours").alias("bound")
-        )
-        sunk = sunk.where("bound < before")
+        sunk = _h_indices(counted, before="before", bound="neighbours")
 
 
 def _summed(tallies: DataFrame) -> DataFrame:
@@ -66,8 +67,12 @@ def _summed(tallies: DataFrame) -> DataFrame:
     return summed.where("neighbours != 0")
 
 
-def _h_index(at_or_above_level: str) -> Column:
-    return F.greatest(F.max(F.least("level", at_or_above_level)), F.lit(2))
+def _h_indices(tallies: DataFrame, **counts: str) -> DataFrame:
+    """Each node's h-index, or 2 if that is more, by each of the columns that count neighbours at a level."""
+    from_the_top = Window.partitionBy("node").orderBy(F.desc("level"))
+    reached = (F.least("level", F.sum(own).over(from_the_top)).alias(name) for name, own in counts.items())
+    greatest = (F.greatest(F.max(name), F.lit(2)).alias(name) for name in counts)
+    return tallies.select("node", *reached).groupBy("node").agg(*greatest)
 
 
 def _without_trees(edges: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sitemill.catalog import JOBS
 from sitemill.graph import path_shares, suggestions
@@ -14,6 +16,7 @@ from sitemill.graph.betweenness import betweenness
 from sitemill.graph.cores import core_numbers
 from sitemill.graph.distances import shortest_paths
 from sitemill.graph.links import LinkGraph
+from sitemill.graph.peeling import peel
 from sitemill.graph.strong_components import strong_components
 from sitemill.graph.suggestions import suggest_links
 from sitemill.operators import joins
@@ -72,7 +75,8 @@ def appended(monkeypatch):
     return sizes
 
 
-def test_core_numbers_equal_peeling_one_node_at_a_time(spark, as_if_large):
+@pytest.mark.parametrize("block_edges", [30, 10**6])
+def test_core_numbers_equal_peeling_one_node_at_a_time(spark, as_if_large, block_edges):
     links = zipf_links(60, 4) + list(combinations(range(55, 64), 2)) + [
         (i, 32 + i // 2) for i in range(65, 80)
     ]
@@ -84,7 +88,28 @@ def test_core_numbers_equal_peeling_one_node_at_a_time(spark, as_if_large):
         for other in left.pop(node):
             left[other].remove(node)
     expected = [(node, len(neighbours_in(links)[node]), cores[node]) for node in range(92)]
-    assert_rows(core_numbers(graph_of(spark, 92, links)), expected)
+    assert max(degree for _, degree, _ in expected) > 30
+    assert_rows(core_numbers(graph_of(spark, 92, links), block_edges), expected)
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11)), min_size=20), st.integers(1, 12))
+def test_peeling_a_block_equals_lowering_its_h_indices_until_they_rest(links, block_size):
+    neighbours = neighbours_in([(0, 1), *links])
+    bounds = {node: max(len(others), 2) for node, others in neighbours.items()}
+    block = sorted(node for node in neighbours if node < block_size)
+    for node in block * sum(bounds.values()):
+        levels = sorted((bounds[other] for other in neighbours[node]), reverse=True)
+        bounds[node] = max(2, *map(min, enumerate(levels, 1)))
+    edges = np.array([(node, other, len(neighbours[other])) for node in block for other in neighbours[node]])
+    assert list(zip(*peel(*edges.T))) == [(node, bounds[node]) for node in block]
+
+
+def test_a_long_cascade_within_a_block_takes_no_pass(spark, appended):
+    band = [(node, node + step) for node in range(5_000) for step in (1, 2, 3) if node + step < 5_000]
+    cores = core_numbers(graph_of(spark, 5_000, band))
+    assert_rows(cores.drop("degree"), [(node, 3) for node in range(5_000)])
+    assert appended[1:] == [0]
 
 
 def test_long_chains_between_cores_and_hanging_from_them_take_few_passes(spark, caplog):
