@@ -16,6 +16,7 @@ from sitemill.catalog import JOBS
 from sitemill.operators.ordered import SLICE_ROWS_SETTING
 from sitemill.traffic.change_points import cheapest_division
 from sitemill.traffic.intervals import bootstrap_rates
+from sitemill.traffic.sequence_rules import sequence_rules
 from sitemill.traffic.sequences import mine_sequences
 from sitemill.traffic.survival import survival_curves
 from tests.comparison import assert_rows, run_sql
@@ -62,6 +63,33 @@ def test_a_sequence_must_lie_within_one_visit(spark, tmp_path):
     assert_rows(found, [(1, pages, len(pages), 3, 3) for pages in (["/a"], ["/b"], ["/c"], ["/a", "/b"])])
 
 
+def test_rules_equal_comparing_every_two_sequences(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance, holders = random.Random(43), defaultdict(set)
+    for visit in range(80):
+        pages = "".join(chance.choices(["a", "a", "bc", "d", "efg"], k=chance.randint(1, 4)))
+        for sequence in (some for n in range(len(pages)) for some in combinations(pages, n + 1)):
+            holders[visit % 2, sequence].add(visit)
+    visits, expected = {key: len(held) for key, held in holders.items() if len(held) >= 4}, []
+    for (site, pages), n in visits.items():
+        longer = [
+            m
+            for (other_site, other), m in visits.items()
+            if other_site == site and len(other) > len(pages) and pages in combinations(other, len(pages))
+        ]
+        if len(pages) > 1:
+            confidence = n / visits[site, pages[:-1]]
+            measures = confidence, confidence * 40 / visits[site, pages[-1:]], n not in longer, not longer
+            expected.append((site, list(pages[:-1]), pages[-1], n, n, *measures))
+    assert {row[-2:] for row in expected} == {(False, False), (True, False), (True, True)}
+    sequences = spark.createDataFrame(
+        [(site, list(pages), len(pages), n, n) for (site, pages), n in visits.items()],
+        "site_id bigint, page_sequence array<string>, sequence_length int, visits bigint, visitors bigint",
+    )
+    site_visits = frame(spark, "site_id bigint, all_visits bigint", [(0, 40), (1, 40)])
+    assert_rows(sequence_rules(sequences, site_visits), expected)
+
+
 def cost_of(values, bounds, penalty):
     return sum(np.var(values[a:b]) * (b - a) + penalty for a, b in pairwise(bounds)) - penalty
 
