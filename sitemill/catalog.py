@@ -85,6 +85,7 @@ from sitemill.traffic.health import edge_origin_reconciliation, site_error_spike
 from sitemill.traffic.intervals import signup_rate_intervals
 from sitemill.traffic.origins import referrer_sources, traffic_by_country
 from sitemill.traffic.pages import hourly_page_hits, page_transitions, top_pages
+from sitemill.traffic.sequence_rules import page_sequence_rules
 from sitemill.traffic.sequences import frequent_page_sequences
 from sitemill.traffic.site_sets import frequent_site_sets
 from sitemill.traffic.speed import site_page_speed
@@ -92,7 +93,9 @@ from sitemill.traffic.survival import visitor_survival_curves
 from sitemill.traffic.visitors import visitor_sessions, weekly_retention
 from sitemill.traffic.visits import landing_page_report, site_peak_concurrency
 from sitemill.vectors.components import embedding_principal_components
+from sitemill.vectors.live_index import embedding_index_refresh
 from sitemill.vectors.neighbours import embedding_neighbours
+from sitemill.vectors.spectrum import embedding_variance_spectrum
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -149,6 +152,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         page_transitions,
         frequent_site_sets,
         frequent_page_sequences,
+        page_sequence_rules,
         site_page_speed,
         visitor_sessions,
         weekly_retention,
@@ -190,7 +194,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         article_topic_model,
         article_topic_classifier,
         embedding_neighbours,
+        embedding_index_refresh,
         embedding_principal_components,
+        embedding_variance_spectrum,
         stream_edge_origin_match,
         stream_site_traffic,
         stream_trending_queries,
