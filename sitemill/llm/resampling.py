@@ -7,10 +7,11 @@ sample without replacement. Each text is scanned once; the later steps read only
 """
 
 from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.llm.documents import document_key, keyed_rows, whole_text
@@ -20,12 +21,53 @@ from sitemill.operators.ordered import along_order
 from sitemill.plans.sizing import broadcast_if_small
 from sitemill.plans.tasks import Batches, Columns, map_batches, offsets_of, pack, unpack
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
+from sitemill.sources.model_files import read_model, write_model
 
 # Weights and scores are whole thousandths of a natural logarithm, so their sums are exact.
 _SCALE = 1_000
 _PIECE_BYTES = 1024**2
 
 
+@dataclass(frozen=True)
+class ImportanceModel:
+    """The features in each bucket of the `raw` and of the `wanted` corpus, for weighing later batches.
+
+    Counts add up, so a corpus that arrives in batches is never read twice to keep the model current.
+    A null or wordless text has no features and weighs 0, texts of any length are read whole, repeated
+    rows each count, other columns are ignored, and an empty corpus is uniform.
+    """
+
+    raw: np.ndarray
+    wanted: np.ndarray
+    longest_run: int
+
+    @classmethod
+    def towards(cls, target: DataFrame, *, longest_run: int = 2, buckets: int = 10_000) -> "ImportanceModel":
+        """A model that wants texts like those of `target`, and has yet to be told of any raw ones."""
+        if min(longest_run, buckets) < 1:
+            raise ValueError("longest_run and buckets must be positive")
+        return cls(np.zeros(buckets), _count_features(target, longest_run, buckets), longest_run)
+
+    def including(self, documents: DataFrame) -> "ImportanceModel":
+        """This model with more raw texts."""
+        return replace(self, raw=self.raw + _count_features(documents, self.longest_run, len(self.raw)))
+
+    def score(self, documents: DataFrame, seed: int = 0) -> DataFrame:
+        """The columns of `importance_ranks` but the rank. This shuffles nothing, and suits a stream too.
+
+        The scores of different batches compare, so one bar draws from all of them alike.
+        """
+        texts = documents.select(document_key(), whole_text())
+        return _scored(_hashed(texts, self.longest_run, len(self.raw)), _gains(self.raw, self.wanted), seed)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_model(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        return cls(**read_model(spark, path))
+
+
 @releases_working_tables
 def importance_ranks(
     documents: DataFrame,
@@ -50,14 +92,8 @@ def importance_ranks(
     if not 0 <= percent <= 100 or min(longest_run, buckets) < 1:
         raise ValueError("percent must lie from 0 to 100, and longest_run and buckets must be positive")
     hashed = materialize(_hashed(documents.select(document_key(), whole_text()), longest_run, buckets))
-    wanted = _hashed(target.select(F.lit(0).alias("key"), whole_text()), longest_run, buckets)
-    weighed = _weighed(hashed, _gains(_bucket_counts(hashed, buckets), _bucket_counts(wanted, buckets)))
-    scored = weighed.select(
-        "*",
-        "key.doc_id",
-        (F.col("weight") + _gumbel_noise(F.col("key.doc_id"), seed)).alias("score"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+    gains = _gains(_bucket_counts(hashed, buckets), _count_features(target, longest_run, buckets))
+    scored = _scored(hashed, gains, seed).withColumn("row", F.monotonically_increasing_id())
     ranked = _with_ranks(scored, F.col("n_words") >= min_words, percent)
     return ranked.select("key", "doc_id", "n_words", "n_features", "weight", "score", "rank")
 
@@ -84,6 +120,11 @@ def _hashed(texts: DataFrame, longest_run: int, buckets: int) -> DataFrame:
     return map_pieces(texts, scan, schema, piece_bytes=_PIECE_BYTES)
 
 
+def _count_features(texts: DataFrame, longest_run: int, buckets: int) -> np.ndarray:
+    hashed = _hashed(texts.select(F.lit(0).alias("key"), whole_text()), longest_run, buckets)
+    return _bucket_counts(hashed, buckets)
+
+
 def _bucket_counts(hashed: DataFrame, buckets: int) -> np.ndarray:
     def count(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(buckets, np.int64)
@@ -105,6 +146,12 @@ def _gains(raw: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.floor(_SCALE * np.log(ratios)).astype(np.int64)
 
 
+def _scored(hashed: DataFrame, gains: np.ndarray, seed: int) -> DataFrame:
+    score = F.col("weight") + _gumbel_noise(F.col("key.doc_id"), seed)
+    weighed = _weighed(hashed, gains)
+    return weighed.select("key", "key.doc_id", "n_words", "n_features", "weight", score.alias("score"))
+
+
 def _weighed(hashed: DataFrame, gains: np.ndarray) -> DataFrame:
     def weigh(piece: pa.RecordBatch) -> Iterator[Columns]:
         features, sizes = unpack(piece["features"], np.min_scalar_type(len(gains)))

@@ -11,7 +11,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from sitemill.llm.prefix_crc import PrefixCrcs
-from sitemill.llm.resampling import importance_ranks, resample
+from sitemill.llm.resampling import ImportanceModel, importance_ranks, resample
 from sitemill.operators.ordered import SLICE_ROWS_SETTING
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
@@ -81,3 +81,21 @@ def test_the_drawn_rows_are_whole_and_lean_towards_the_target(spark):
     ids = [row.doc_id for row in drawn.collect()]
     assert len(ids) == 50 and sum(i % 5 == 0 for i in ids) >= 40
     assert_rows(drawn, table.where(table.doc_id.isin(ids)))
+
+
+def test_a_model_saved_between_batches_scores_a_stream_as_one_pass_would(spark, tmp_path):
+    chance = random.Random(27)
+    rows = ODD_DOCUMENTS + [(i, prose(chance, chance.randrange(40), 50)) for i in range(100)]
+    targets = [None, prose(chance, 200, 10)]
+    model = ImportanceModel.towards(frame(spark, "text string", [(text,) for text in targets]), buckets=500)
+    model.including(documents(spark, rows[:50])).save(spark, f"{tmp_path}/model.json")
+    model = ImportanceModel.load(spark, f"{tmp_path}/model.json")
+    model = model.including(documents(spark, [])).including(documents(spark, rows[50:]))
+
+    table = documents(spark, rows)
+    table.write.parquet(f"{tmp_path}/arrivals")
+    scores = model.score(spark.readStream.schema(table.schema).parquet(f"{tmp_path}/arrivals"), seed=3)
+    writer = scores.drop("key", "n_words").writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    expected = [row[:-1] for row in plain_ranks(rows, targets, 0, 0, 2, 500, 3)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/scores"), expected)
