@@ -1,6 +1,8 @@
 """Gradient-boosted trees for the logistic loss, grown on histograms (Friedman, 2001; Ke et al., 2017)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,13 +18,15 @@ class Forest:
     """Complete binary trees as rows of flat arrays. Node `i` has the children `2i + 1` and `2i + 2`.
 
     A row goes right where its value of the node's entry of `features` exceeds that of `thresholds`.
-    A node that doesn't split has an infinite threshold. `leaves` add to `base`, in log odds.
+    A node that doesn't split has an infinite threshold. `leaves` add to `base`, in log odds, and `sizes`
+    are the weights of the training rows that reached them.
     """
 
     base: float
     features: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def fit(
@@ -37,25 +41,55 @@ class Forest:
             expected = _logistic(margins)
             gradients, hessians = weights * (labels - expected), weights * expected * (1 - expected)
             features, cuts, leaf_numbers = _grow(bins, gradients, hessians, depth)
-            gradient, hessian = (np.bincount(leaf_numbers, side, 2**depth) for side in (gradients, hessians))
+            gradient, hessian, sizes = (
+                np.bincount(leaf_numbers, side, 2**depth) for side in (gradients, hessians, weights)
+            )
             leaves = rate * gradient / (hessian + _PENALTY)
             margins += leaves[leaf_numbers]
-            grown.append((features, edges[features, cuts], leaves))
+            grown.append((features, edges[features, cuts], leaves, sizes))
         return cls(base, *map(np.array, zip(*grown)))
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row. Many rows descend all trees at once, level by level."""
         trees, inner = np.arange(len(self.leaves)), self.features.shape[1]
         margins = np.full(len(values), self.base)
-        for start in range(0, len(values), _ROWS_AT_ONCE):
-            rows = values[start : start + _ROWS_AT_ONCE]
-            nodes = np.zeros((len(rows), len(trees)), np.int64)
-            for _ in range(inner.bit_length()):
-                tested = np.take_along_axis(rows, self.features[trees, nodes], axis=1)
-                nodes = 2 * nodes + 1 + (tested > self.thresholds[trees, nodes])
-            margins[start : start + _ROWS_AT_ONCE] += self.leaves[trees, nodes - inner].sum(axis=1)
+        for rows, path in self._paths(values):
+            margins[rows] += self.leaves[trees, path[-1] - inner].sum(axis=1)
         return _logistic(margins)
 
+    def contributions(self, values: np.ndarray) -> np.ndarray:
+        """What each value of each row adds to the mean log odds of the training rows.
+
+        A step down a tree changes the mean of the leaves below, and the feature tested gets the credit.
+        """
+        trees, means, found = np.arange(len(self.leaves)), self._node_means(), np.zeros(values.shape)
+        for rows, path in self._paths(values):
+            for parents, children in pairwise(path):
+                credited = np.arange(len(parents))[:, None], self.features[trees, parents]
+                np.add.at(found[rows], credited, means[trees, children] - means[trees, parents])
+        return found
+
+    def _paths(self, values: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """Stretches of rows, with the node of each row in each tree at every level from the root."""
+        trees = np.arange(len(self.leaves))
+        for start in range(0, len(values), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            path = [np.zeros((len(values[rows]), len(trees)), np.int64)]
+            for _ in range(self.features.shape[1].bit_length()):
+                tested = np.take_along_axis(values[rows], self.features[trees, path[-1]], axis=1)
+                path.append(2 * path[-1] + 1 + (tested > self.thresholds[trees, path[-1]]))
+            yield rows, path
+
+    def _node_means(self) -> np.ndarray:
+        """For every node of every tree, the mean leaf of the training rows that passed it."""
+
+        def below(of_leaves: np.ndarray) -> np.ndarray:
+            widths = (2**level for level in range(of_leaves.shape[1].bit_length()))
+            return np.hstack([of_leaves.reshape(len(of_leaves), width, -1).sum(axis=2) for width in widths])
+
+        sizes = below(self.sizes)
+        return below(self.sizes * self.leaves) / np.where(sizes > 0, sizes, 1)
+
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
     """The upper edge of each bin, halfway between two values. Unused bins and the last end at infinity.

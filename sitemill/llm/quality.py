@@ -19,10 +19,12 @@ from sitemill.llm.pieces import column_definition, map_pieces, score_in_pieces
 from sitemill.llm.samples import label_sample
 from sitemill.llm.text_statistics import text_statistics
 from sitemill.plans.sizing import broadcast_if_small
-from sitemill.plans.tasks import Columns, rows_as_lists
+from sitemill.plans.tasks import Columns, as_lists, rows_as_lists
 from sitemill.plans.workspace import working_tables
 from sitemill.sources.model_files import read_model, write_model
 
+_REASONS = "reasons array<struct<statistic: string, value: double, effect: double>>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -70,12 +72,32 @@ class QualityModel:
         null text scores as the empty one does, and texts of any length are read whole.
         """
         names, forest = self.statistics, self.forest
+        return score_in_pieces(lambda texts: forest.predict(_values(texts, names)), valid_text(text))
+
+    def explain(self, documents: DataFrame) -> DataFrame:
+        """Each row's `doc_id` and `score`, with the `reasons` for it, the most harmful first.
 
-        def quality(texts: pa.Array) -> np.ndarray:
-            statistics = text_statistics(texts)
-            return forest.predict(np.column_stack([statistics[name] for name in names]))
+        A reason is a `statistic`, the text's `value` of it and its `effect` on the log odds. The effects
+        add up to the distance from the training texts' mean, and a statistic without any is left out.
+        Texts are read as by `score`. Null ids and repeated rows stay, and no rows give no rows.
+        """
+        names, forest = self.statistics, self.forest
 
-        return score_in_pieces(quality, valid_text(text))
+        def reason(piece: pa.RecordBatch) -> Iterator[Columns]:
+            values = _values(piece["text"], names)
+            effects = forest.contributions(values)
+            rows, columns = np.nonzero(effects)
+            columns = columns[np.lexsort((effects[rows, columns], rows))]
+            fields = [pa.array(names).take(columns), values[rows, columns], effects[rows, columns]]
+            reasons = pa.StructArray.from_arrays(fields, ["statistic", "value", "effect"])
+            yield {
+                "doc_id": piece["doc_id"],
+                "score": forest.predict(values),
+                "reasons": as_lists(reasons, np.count_nonzero(effects, axis=1)),
+            }
+
+        texts = documents.select("doc_id", valid_text("text"))
+        return map_pieces(texts, reason, f"{column_definition(texts, 'doc_id')}, score double, {_REASONS}")
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_model(spark, path, asdict(self))
@@ -86,6 +108,11 @@ class QualityModel:
         return cls(saved["statistics"], Forest(**saved["forest"]))
 
 
+def _values(texts: pa.Array, names: list[str]) -> np.ndarray:
+    statistics = text_statistics(texts)
+    return np.column_stack([statistics[name] for name in names])
+
+
 def _described(texts: DataFrame) -> DataFrame:
     """One row for each `doc_id`, with its `quality`, its `weight` and the `values` of its statistics."""
 

@@ -102,6 +102,39 @@ def test_descending_all_trees_at_once_equals_walking_each():
     assert ((forest.predict(values) >= 0.5) == labels)[3_000:].mean() > 0.95
 
 
+def test_contributions_equal_the_steps_of_the_training_rows_mean_along_each_path():
+    chance = np.random.default_rng(28)
+    values, weights = chance.normal(size=(5_000, 3)) * [1, 1, 0], chance.uniform(0.5, 2, 5_000)
+    labels = ((values[:, 0] > 0.5) | (values[:, 1] < -1)).astype(int)
+    forest, expected = Forest.fit(values, labels, weights, trees=6, depth=3, rate=0.5), np.zeros((5_000, 3))
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        passing = [np.ones(5_000, bool)]
+        for node in range(7):
+            goes_right = values[:, features[node]] > thresholds[node]
+            passing += [passing[node] & ~goes_right, passing[node] & goes_right]
+        steps = leaves @ passing[7:]
+        means = {i: np.average(steps, weights=weights * own) for i, own in enumerate(passing) if own.any()}
+        for node, parent in ((node, (node - 1) // 2) for node in means if node):
+            expected[passing[node], features[parent]] += means[node] - means[parent]
+    np.testing.assert_allclose(forest.contributions(values), expected, atol=1e-12)
+    log_odds = -np.log(1 / forest.predict(values) - 1)
+    np.testing.assert_allclose(expected.sum(axis=1), log_odds - np.average(log_odds, weights=weights))
+
+
+def test_reasons_name_what_sets_a_text_apart_and_account_for_its_score(spark):
+    chance = random.Random(29)
+    texts = [prose(chance, 40) for _ in range(100)]
+    rows = list(enumerate(texts + [text.upper() for text in texts]))
+    labels = frame(spark, LABELS, [(i, int(i < 100)) for i in range(200)])
+    model, table = QualityModel.train(documents(spark, rows), labels), documents(spark, rows + ODD_DOCUMENTS)
+    explained = model.explain(table).collect()
+    assert_rows([row[:2] for row in explained], table.select("doc_id", model.score("text")))
+    worst = [row.reasons[0] for row in explained if row.doc_id in range(100, 200)]
+    assert all(reason.statistic.endswith("er_case") and reason.effect < 0 for reason in worst)
+    unexplained = [np.log(1 / row.score - 1) + sum(own.effect for own in row.reasons) for row in explained]
+    assert np.ptp(unexplained) < 1e-9 and model.explain(documents(spark, [])).isEmpty()
+
+
 def test_a_sample_takes_small_strata_whole_and_weighs_the_others(spark):
     rows = spark.range(100_000).selectExpr(
         "id", "CASE WHEN id < 3 THEN 0 WHEN id < 1003 THEN 1 ELSE 2 END AS kind"
