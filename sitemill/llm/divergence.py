@@ -7,11 +7,12 @@ all such terms have one and the same smoothed share there. All arithmetic is on
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.llm.pieces import map_pieces
@@ -20,6 +21,7 @@ from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import broadcast_if_small, shuffle_width
 from sitemill.plans.tasks import Columns, as_lists, equal_runs
 from sitemill.plans.workspace import materialize, releases_working_tables
+from sitemill.sources.files import Location
 
 # Lower-cases A to Z and turns every other ASCII character but letters into a space.
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)).lower()
@@ -30,9 +32,39 @@ _SOURCES_PER_TILE = 64
 _TERMS_PER_BLOCK = 4_096
 
 
+@dataclass(frozen=True)
+class TermCounts:
+    """All that an audit needs of some documents: partial counts of their `terms`, and their `groups`.
+
+    No term is left out, as one that is rare in every batch may be common enough in all of them. So any
+    set of saved batches, such as those of the past month, is audited exactly without reading a text.
+    Odd rows count as `audit_sources` says.
+    """
+
+    terms: DataFrame
+    groups: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "TermCounts":
+        rows = documents.select(*(F.concat_ws("", name).alias(name) for name in (*_GROUP, "text")))
+        return cls(_count_terms(rows), rows.select(*_GROUP))
+
+    def save(self, path: str) -> None:
+        """Write a new folder, which appears only when it is complete."""
+        with Location(self.terms.sparkSession, path).published() as folder:
+            self.terms.write.parquet(f"{folder}/terms")
+            self.groups.distinct().write.parquet(f"{folder}/groups")
+
+    @classmethod
+    def load(cls, spark: SparkSession, *paths: str) -> "TermCounts":
+        """The counts of one or more saved batches together."""
+        terms, groups = ([f"{path}/{part}" for path in paths] for part in ("terms", "groups"))
+        return cls(spark.read.parquet(*terms), spark.read.parquet(*groups))
+
+
 @releases_working_tables
 def audit_sources(
-    documents: DataFrame, *, min_documents: int = 30, smoothing: int = 5, top_terms: int = 50
+    corpus: DataFrame | TermCounts, *, min_documents: int = 30, smoothing: int = 5, top_terms: int = 50
 ) -> DataFrame:
     """Compare each `source` of a `lang` with the others, by the shares of the terms in their `text`.
 
@@ -49,9 +81,11 @@ def audit_sources(
     """
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
-    rows = documents.select(*(F.concat_ws("", name).alias(name) for name in (*_GROUP, "text")))
-    vocabulary, counts = _kept_terms(materialize(_count_terms(rows)), min_documents)
-    groups = _describe_groups(rows, counts, vocabulary)
+    if isinstance(corpus, DataFrame):
+        counted = TermCounts.of(corpus)
+        corpus = TermCounts(materialize(counted.terms), counted.groups)
+    vocabulary, counts = _kept_terms(corpus.terms, min_documents)
+    groups = _describe_groups(corpus.groups, counts, vocabulary)
     groups = materialize(groups.withColumn("unseen", _share(F.lit(0), "size", smoothing)))
     shares = salted_lookup(counts, groups, _GROUP, ["term"])
     shares = shares.withColumn("share", _share(F.col("count"), "size", smoothing))

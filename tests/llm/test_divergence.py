@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from sitemill.llm import divergence
-from sitemill.llm.divergence import audit_sources
+from sitemill.llm.divergence import TermCounts, audit_sources
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, documents
 
@@ -77,3 +77,17 @@ def test_the_audit_equals_a_dense_computation(spark, configure, monkeypatch, as_
     ]
     audit = audit_sources(documents(spark, rows, WITH_LANGUAGE), min_documents=2, top_terms=7)
     assert_rows(audit, plain_audit(rows, 2, 7))
+
+
+def test_saved_batches_are_audited_as_their_documents_together_would_be(spark, tmp_path):
+    batches = [
+        [(1, "rare here a a", "x", "en"), (2, "42", "mute", "en"), *((*row, None) for row in ODD_DOCUMENTS)],
+        [],
+        [(3, "rare there a", "y", "en"), (4, "a b", "x", "en"), (5, None, "mute", "en")],
+    ]
+    paths = [str(tmp_path / f"day-{number}") for number in range(3)]
+    for rows, path in zip(batches, paths):
+        TermCounts.of(documents(spark, rows, WITH_LANGUAGE)).save(path)
+    expected = list(plain_audit(sum(batches, []), 2, 50))
+    assert ("en", "y", "term", "rare") in {row[:4] for row in expected}
+    assert_rows(audit_sources(TermCounts.load(spark, *paths), min_documents=2), expected)
