@@ -5,8 +5,6 @@ row leaves them. Counts stay sparse throughout: a term that a source lacks is ne
 all such terms have one and the same smoothed share there. All arithmetic is on whole numbers.
 """
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,19 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitemill.llm.pieces import map_pieces
+from sitemill.llm.term_counting import count_terms
 from sitemill.operators.joins import salted_lookup, with_group_totals
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import broadcast_if_small, shuffle_width
-from sitemill.plans.tasks import Columns, as_lists, equal_runs
 from sitemill.plans.workspace import materialize, releases_working_tables
 from sitemill.sources.files import Location
 
-# Lower-cases A to Z and turns every other ASCII character but letters into a space.
-_LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)).lower()
 _GROUP = ["lang", "source"]
 _WHOLE_SHARE = 10**9
-_PIECE_BYTES = 6 * 1024**2
 _SOURCES_PER_TILE = 64
 _TERMS_PER_BLOCK = 4_096
 
@@ -45,9 +39,10 @@ class TermCounts:
     groups: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame) -> "TermCounts":
+    def of(cls, documents: DataFrame, min_documents: int = 1) -> "TermCounts":
+        """Count the terms. Raise `min_documents` only if these counts will be audited on their own."""
         rows = documents.select(*(F.concat_ws("", name).alias(name) for name in (*_GROUP, "text")))
-        return cls(_count_terms(rows), rows.select(*_GROUP))
+        return cls(count_terms(rows, min_documents), rows.select(*_GROUP))
 
     def save(self, path: str) -> None:
         """Write a new folder, which appears only when it is complete."""
@@ -82,7 +77,7 @@ def audit_sources(
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
     if isinstance(corpus, DataFrame):
-        counted = TermCounts.of(corpus)
+        counted = TermCounts.of(corpus, min_documents)
         corpus = TermCounts(materialize(counted.terms), counted.groups)
     vocabulary, counts = _kept_terms(corpus.terms, min_documents)
     groups = _describe_groups(corpus.groups, counts, vocabulary)
@@ -117,42 +112,6 @@ def _kept_terms(counted: DataFrame, min_documents: int) -> tuple[DataFrame, Data
     return vocabulary, materialize(counts.agg(F.sum("count").alias("count")))
 
 
-def _count_terms(rows: DataFrame) -> DataFrame:
-    """For each piece, `lang` and `term`: its `documents`, its `count`, and that in each of its `sources`."""
-
-    def count(piece: pa.RecordBatch) -> Iterator[Columns]:
-        return map(_count_one_language, equal_runs(piece.sort_by("lang"), "lang"))
-
-    sources = "sources array<struct<source: string, count: bigint>>"
-    schema = f"lang string, term binary, documents bigint, count bigint, {sources}"
-    return map_pieces(rows, count, schema, piece_bytes=_PIECE_BYTES)
-
-
-def _count_one_language(rows: pa.RecordBatch) -> Columns:
-    terms, counts, sizes = [], [], []
-    for text in rows["text"].cast("binary").to_pylist():
-        counter = Counter(text.translate(_LETTERS_ONLY).split())
-        terms += counter.keys()
-        counts += counter.values()
-        sizes.append(len(counter))
-    terms, sources = pa.array(terms, pa.binary()).dictionary_encode(), rows["source"].dictionary_encode()
-    term_numbers, width = terms.indices.to_numpy().astype(np.int64), len(sources.dictionary)
-    cells, cell_numbers = np.unique(
-        term_numbers * width + np.repeat(sources.indices.to_numpy(), sizes), return_inverse=True
-    )
-    by_source = pa.StructArray.from_arrays(
-        [sources.dictionary.take(cells % width), np.bincount(cell_numbers, counts).astype(np.int64)],
-        ["source", "count"],
-    )
-    return {
-        "lang": pa.repeat(rows["lang"][0], len(terms.dictionary)),
-        "term": terms.dictionary,
-        "documents": np.bincount(term_numbers),
-        "count": np.bincount(term_numbers, counts).astype(np.int64),
-        "sources": as_lists(by_source, np.bincount(cells // width)),
-    }
-
-
 def _describe_groups(rows: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each group's `size` in kept terms, and its language's `lang_size`, `n_sources` and `n_terms`."""
     everyone = rows.select(*_GROUP, F.lit(0).alias("count")).union(counts.select(*_GROUP, "count"))

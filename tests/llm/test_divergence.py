@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sitemill.llm import divergence
+from sitemill.llm import divergence, term_counting
 from sitemill.llm.divergence import TermCounts, audit_sources
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, documents
@@ -60,6 +60,8 @@ def test_a_worked_example(spark):
 def test_the_audit_equals_a_dense_computation(spark, configure, monkeypatch, as_if_large):
     if as_if_large:
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+        monkeypatch.setattr(term_counting, "_PENDING_CELLS", 1)
         monkeypatch.setattr(divergence, "_SOURCES_PER_TILE", 2)
         monkeypatch.setattr(divergence, "_TERMS_PER_BLOCK", 30)
     chance, sources = random.Random(23), ["hot"] * 6 + [None, "", "a", "B", "é", "😀", "￮"]
