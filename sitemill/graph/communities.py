@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph, name_groups
-from sitemill.operators.joins import lookup
-from sitemill.plans.workspace import Checkpoint, releases_working_tables
+from sitemill.operators.joins import salted_lookup
+from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables, working_tables
 
 # If all nodes moved at once, neighbours would swap labels for ever.
 _MOVING_PERCENT = 70
@@ -25,16 +25,19 @@ def find_communities(graph: LinkGraph, max_passes: int = 200) -> DataFrame:
     and no node that is alone still wants company. It is an error if `max_passes` don't get there.
     """
     counted, state = Checkpoint(), Checkpoint()
-    edges = counted.save(graph.neighbours(), ends=F.count("*"))
-    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    edges = counted.save(graph.neighbours().toDF("node", "dst"))
+    degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")))
+    edges = counted.save(salted_lookup(edges, degrees, ["node"], ["dst"]), ends=F.count("*"))
     labels, best, last_rise = degrees.withColumn("label", F.col("node")), -1.0, 0
     for number in range(max_passes):
-        labels = state.save(
-            _move(labels, edges, max(counted.metrics["ends"], 1), number),
-            restless=F.count_if("is_restless"),
-            lonely=F.count_if(F.col("is_restless") & F.col("is_alone")),
-            modularity=F.sum("modularity"),
-        )
+        with working_tables() as keep:
+            labels = state.save(
+                _move(labels, edges, max(counted.metrics["ends"], 1), number),
+                restless=F.count_if("is_restless"),
+                lonely=F.count_if(F.col("is_restless") & F.col("is_alone")),
+                modularity=F.sum("modularity"),
+            )
+            keep(labels)
         if state.metrics["restless"] and state.metrics["modularity"] >= best + _LEAST_RISE:
             best, last_rise = state.metrics["modularity"], number
         if not state.metrics["restless"] or (number - last_rise >= _PATIENCE and not state.metrics["lonely"]):
@@ -48,36 +51,38 @@ def _move(labels: DataFrame, edges: DataFrame, edge_ends: int, seed: int) -> Dat
 
     `is_restless` marks the nodes that had a better community, moved or not, and `modularity` is
     each node's part of the whole. A community's `volume` is the sum of its members' degrees. A
-    node deducts its `own_share` of it.
+    node deducts its `own_share` of it. Volumes travel with the labels and degrees with the edges,
+    so the edges are joined only once. Hubs and large communities are salted.
     """
-    heard = lookup(edges, labels.selectExpr("node AS dst", "label"), "dst")
+    members = labels.selectExpr("node", "degree", "label AS option")
+    volumes = members.groupBy("option").agg(F.sum("degree").alias("volume"))
+    members = salted_lookup(members, volumes, ["option"], ["node"])
+    heard = salted_lookup(edges, members.selectExpr("node AS dst", "option", "volume"), ["dst"], ["node"])
     options = (
-        labels.selectExpr("node", "label AS option", "0 AS edges", "degree AS own_share")
-        .union(heard.selectExpr("src AS node", "label AS option", "1 AS edges", "0 AS own_share"))
-        .groupBy("node", "option")
+        members.selectExpr("*", "0 AS edges", "degree AS own_share")
+        .unionByName(heard.drop("dst").selectExpr("*", "1 AS edges", "0 AS own_share"))
+        .groupBy("node", "degree", "option", "volume")
         .agg(F.sum("edges").alias("edges"), F.sum("own_share").alias("own_share"))
     )
-    volumes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
     # Gains within one edge of each other tie and the larger community wins, which lets the small
     # communities of the first passes merge instead of freezing.
     gain = f"rint(edges - degree / {edge_ends} * (volume - own_share))"
     may_move = f"pmod(xxhash64({seed}, node), 100) < {_MOVING_PERCENT}"
     return (
-        lookup(lookup(options, volumes, "option"), labels.select("node", "degree", "label"), "node")
-        .groupBy("node", "degree", "label")
+        options.groupBy("node", "degree")
         .agg(
             F.expr(f"max_by(option, struct({gain}, volume, option)) AS best"),
             *(
-                F.expr(f"max({name}) FILTER (WHERE option = label) AS own_{name}")
-                for name in ("edges", "volume")
+                F.expr(f"max({name}) FILTER (WHERE own_share > 0) AS own_{name}")
+                for name in ("option", "edges", "volume")
             ),
         )
         .selectExpr(
             "node",
             "degree",
-            "label AS label_before",
-            f"IF({may_move}, best, label) AS label",
-            "best != label AS is_restless",
+            "own_option AS label_before",
+            f"IF({may_move}, best, own_option) AS label",
+            "best != own_option AS is_restless",
             "own_volume = degree AS is_alone",
             f"(own_edges - degree / {edge_ends} * own_volume) / {edge_ends} AS modularity",
         )

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.graph.links import LinkGraph, both_ways, name_groups
-from sitemill.operators.joins import lookup
+from sitemill.graph.links import LinkGraph, both_ways, name_groups, with_end_labels
+from sitemill.operators.joins import salted_lookup
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 
 
@@ -30,16 +30,18 @@ def component_labels(
     while not renamings or state.metrics["edges"]:
         names = materialize(new_names(edges, len(renamings)))
         renamings.append(names)
-        renamed = lookup(lookup(edges, names.toDF("src", "a"), "src"), names.toDF("dst", "b"), "dst")
+        renamed = with_end_labels(edges, names).selectExpr("src_label AS a", "dst_label AS b")
         merged = renamed.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
         edges = state.save(merged.distinct(), edges=F.count("*"))
 
     # Composing the renamings from the last and smallest keeps the total work linear.
     labels = renamings.pop().toDF("node", "label")
-    for names in reversed([graph.nodes.select("node", "node"), *renamings]):
-        followed = lookup(names.toDF("node", "name"), labels.toDF("name", "label"), "name", "left")
-        labels = followed.select("node", F.coalesce("label", "name").alias("label"))
-    return materialize(labels)
+    for names in reversed(renamings):
+        named, labelled = names.toDF("node", "name"), labels.toDF("name", "label")
+        followed = salted_lookup(named, labelled, ["name"], ["node"], "left")
+        labels = state.save(followed.select("node", F.coalesce("label", "name").alias("label")))
+    everyone = graph.nodes.join(labels, "node", "left")
+    return materialize(everyone.select("node", F.coalesce("label", "node").alias("label")))
 
 
 def connected_components(graph: LinkGraph) -> DataFrame:

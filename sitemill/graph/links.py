@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.operators.joins import lookup, salted_lookup, with_group_totals
+from sitemill.operators.joins import lookup, salted_lookup
 from sitemill.plans.workspace import materialize
 from sitemill.sources.tables import read_tables
 
@@ -47,7 +47,14 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
+def with_end_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `src_label` and `dst_label` from a table of nodes and their labels. Hubs are salted."""
+    links = salted_lookup(links, labels.toDF("src", "src_label"), ["src"], ["dst"])
+    return salted_lookup(links, labels.toDF("dst", "dst_label"), ["dst"], ["src"])
+
+
 def name_groups(labels: DataFrame, kind: str) -> DataFrame:
     """From each `node` and its `label`, the article with the lowest id and the size of its group."""
     totals = {f"{kind}_id": F.min("node"), f"{kind}_size": F.count("*")}
-    return with_group_totals(labels, ["label"], **totals).select(F.col("node").alias("article_id"), *totals)
+    groups = materialize(labels.groupBy("label").agg(*(total.alias(name) for name, total in totals.items())))
+    return salted_lookup(labels, groups, ["label"], ["node"]).selectExpr("node AS article_id", *totals)

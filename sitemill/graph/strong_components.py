@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.graph.frontiers import improvements
-from sitemill.graph.links import LinkGraph, name_groups
+from sitemill.graph.links import LinkGraph, name_groups, with_end_labels
 from sitemill.operators.chains import follow_chains
-from sitemill.operators.joins import lookup, probe
+from sitemill.operators.joins import probe, salted_lookup
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
 
@@ -19,12 +19,12 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     """
     links = graph.links.select(F.xxhash64("src"), F.xxhash64("dst")).toDF("src", "dst")
     chained = materialize(_chain_ends(links))
-    from_junctions = lookup(links, chained.selectExpr("name AS src"), "src", "left_anti")
-    onward = lookup(from_junctions, chained.withColumnRenamed("name", "dst"), "dst", "left")
+    from_junctions = salted_lookup(links, chained.selectExpr("name AS src"), ["src"], ["dst"], "left_anti")
+    onward = salted_lookup(from_junctions, chained.withColumnRenamed("name", "dst"), ["dst"], ["src"], "left")
     junctions = _label_by_pivots(materialize(onward.selectExpr("src", "coalesce(exit, dst) AS dst")))
 
     for end in ("entry", "exit"):
-        chained = lookup(chained, junctions.toDF(end, f"{end}_label"), end)
+        chained = salted_lookup(chained, junctions.toDF(end, f"{end}_label"), [end], ["name"])
     found = junctions.union(chained.where("entry_label = exit_label").select("name", "entry_label"))
     labels = graph.nodes.withColumn("name", F.xxhash64("node")).join(found, "name", "left")
     return name_groups(materialize(labels.selectExpr("node", "coalesce(label, name) AS label")), "component")
@@ -58,17 +58,16 @@ def _label_by_pivots(links: DataFrame) -> DataFrame:
         lowest = _lowest_both_ways(links)
         found.append(lowest.where("above = below").selectExpr("node AS name", "above AS label"))
         pieces = lowest.where("above != below").select("node", F.struct("above", "below"))
-        within = lookup(lookup(links, pieces.toDF("src", "a"), "src"), pieces.toDF("dst", "b"), "dst")
-        links = state.save(
-            _trimmed(materialize(within.where("a = b").select("src", "dst"))), links=F.count("*")
-        )
+        within = with_end_labels(links, pieces).where("src_label = dst_label")
+        links = state.save(_trimmed(materialize(within.select("src", "dst"))), links=F.count("*"))
     return found.read()
 
 
 def _trimmed(links: DataFrame) -> DataFrame:
     """The links without those of nodes that no link enters or none leaves, which lie on no cycle."""
     entered, left = links.selectExpr("dst AS src").distinct(), links.selectExpr("src AS dst").distinct()
-    return lookup(lookup(links, entered, "src", "left_semi"), left, "dst", "left_semi")
+    links = salted_lookup(links, entered, ["src"], ["dst"], "left_semi")
+    return salted_lookup(links, left, ["dst"], ["src"], "left_semi")
 
 
 @releases_working_tables
