@@ -20,6 +20,7 @@ def betweenness(
     first_searches: int = 4_096,
     task_links: int = 2_000_000,
     seed: int = 0,
+    of_links: bool = False,
 ) -> DataFrame:
     """Each node's mean share of the shortest paths between two other nodes, along the links.
 
@@ -29,21 +30,24 @@ def betweenness(
 
     A graph of up to `task_links` links is sent to the tasks, and a larger one is searched by joins.
     That changes the cost and not the result.
+
+    `of_links` gives each link's mean share of the paths between any two nodes, its own ends included.
     """
-    n_nodes = graph.nodes.count()
+    n_nodes, carriers = graph.nodes.count(), graph.links if of_links else graph.nodes
+    n_pairs = (n_nodes - 1) * (n_nodes if of_links else n_nodes - 2)
     shares = shares_in_tasks if graph.links.count() <= task_links else shares_by_joins
     everyone = graph.nodes.selectExpr("node AS source", "explode(array(true, false)) AS is_forward")
     ticket = F.pmod(F.xxhash64(F.lit(seed), "source", "is_forward"), F.lit(2 * n_nodes))
-    sums, estimate = graph.nodes.selectExpr("node", "0D AS total", "0D AS squares"), F.lit(0.0)
+    sums, estimate = carriers.selectExpr("*", "0D AS total", "0D AS squares"), F.lit(0.0)
     drawn, done, state = 0, 0, Checkpoint()
-    while n_nodes > 2 and drawn < 2 * n_nodes:
+    while n_pairs and drawn < 2 * n_nodes:
         beyond = 2 * n_nodes if exact else max(2 * drawn, first_searches)
         searches = everyone.where(ticket.between(drawn, beyond - 1))
         drawn, done = beyond, done + searches.count()
-        sums = added_up(sums.union(shares(graph.links, searches)))
+        sums = added_up(sums.union(shares(graph.links, searches, of_links)))
 
         sampled = max(done, 1) / (2 * n_nodes)
-        scale = 1 / (sampled * (n_nodes - 1) * (n_nodes - 2))
+        scale = 1 / (sampled * n_pairs)
         spread = F.greatest(F.col("squares") - F.col("total") ** 2 / max(done, 1), F.lit(0.0))
         estimate, error = F.col("total") * scale, F.sqrt((1 - sampled) * spread) * scale
         sums = state.save(
@@ -51,11 +55,17 @@ def betweenness(
             worst=F.max(_STANDARD_ERRORS * error - _ERROR_SHARE * estimate - _ERROR_FLOOR),
             overall=F.sum(error - _TOTAL_ERROR_SHARE * estimate),
         )
-        if max(state.metrics.values()) <= 0:
+        if all(excess is None or excess <= 0 for excess in state.metrics.values()):
             break
-    return sums.select(F.col("node").alias("article_id"), F.least(estimate, F.lit(1.0)).alias("betweenness"))
+    found = sums.select(*carriers.columns, F.least(estimate, F.lit(1.0)).alias("betweenness"))
+    return found.withColumnsRenamed({"node": "article_id", "src": "from_id", "dst": "to_id"})
 
 
 def link_betweenness(spark: SparkSession, data_dir: str, *, exact: bool = False, seed: int = 0) -> DataFrame:
     """Find the articles that bridge the collection, by their share of all shortest routes."""
     return betweenness(LinkGraph.read(spark, data_dir), exact, seed=seed)
+
+
+def link_route_shares(spark: SparkSession, data_dir: str, *, exact: bool = False, seed: int = 0) -> DataFrame:
+    """Find the single links that readers could least do without, by their share of all shortest routes."""
+    return betweenness(LinkGraph.read(spark, data_dir), exact, seed=seed, of_links=True)

@@ -1,22 +1,24 @@
-"""What each node carries of the shortest paths that searches from some nodes find (Brandes, 2001).
+"""What each node or link carries of the shortest paths that searches from some nodes find (Brandes, 2001).
 
 A search runs along the links or against them. It credits a node with its share of the paths to each
 target, times how far along those paths the node lies (Geisberger, Sanders and Schultes, ALENEX 2008).
 The searches from a path's two ends thus give its whole share together, and no node gains much from
-happening to lie next to a sampled source.
+happening to lie next to a sampled source. A link lies halfway between its ends.
 
 Both functions take `searches` of `source` and `is_forward`, and return rows of a `node` with a `total`
-of credits and of their `squares`, to be added up. They give the same sums.
+of credits and of their `squares`, to be added up. They give the same sums. The shares `of_links` have
+`src` and `dst` in place of the node.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitemill.graph.frontiers import improvements
-from sitemill.operators.joins import probe
+from sitemill.operators.joins import probe, salted_lookup
 from sitemill.plans.tasks import Batches, Columns, map_batches, offsets_of, ranges_of
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
@@ -25,44 +27,54 @@ _SEARCHES_AT_ONCE = 256
 _SEARCH = ["source", "is_forward"]
 
 
-def shares_in_tasks(links: DataFrame, searches: DataFrame) -> DataFrame:
+def shares_in_tasks(links: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
     """Deal the searches to tasks that each hold all links. The caller checks that those are few enough."""
     ids, ends = np.unique(np.array(links.toArrow().columns, np.int64), return_inverse=True)
+    names = _carrier_columns(of_links)
 
     def search(batches: Batches) -> Iterator[Columns]:
-        totals, at_once = np.zeros((2, len(ids))), _CELLS_AT_ONCE // max(ends.shape[1], 1) + 1
+        carriers = ids[ends] if of_links else ids[None]
+        totals, at_once = np.zeros((2, carriers.shape[1])), _CELLS_AT_ONCE // max(ends.shape[1], 1) + 1
         for batch in batches:
             for is_forward, (tails, heads) in ((True, ends), (False, ends[::-1])):
-                starts, targets = offsets_of(np.bincount(tails, minlength=len(ids))), heads[np.argsort(tails)]
+                order = np.argsort(tails)
+                starts, targets = offsets_of(np.bincount(tails, minlength=len(ids))), heads[order]
                 wanted = batch["source"].to_numpy()[batch["is_forward"].to_numpy(False) == is_forward]
                 sources = np.flatnonzero(np.isin(ids, wanted))
                 for first in range(0, len(sources), at_once):
-                    credits = _credits(starts, targets, sources[first : first + at_once])
-                    totals += credits.sum(axis=0), (credits**2).sum(axis=0)
+                    places, credits = _credits(starts, targets, sources[first : first + at_once], of_links)
+                    places = order[places] if of_links else places
+                    totals += [np.bincount(places, credits**power, totals.shape[1]) for power in (1, 2)]
         carries = totals[0] > 0
-        yield {"node": ids[carries], "total": totals[0, carries], "squares": totals[1, carries]}
+        yield dict(zip([*names, "total", "squares"], [*carriers[:, carries], *totals[:, carries]]))
 
     tasks = searches.repartition(searches.sparkSession.sparkContext.defaultParallelism, *_SEARCH)
-    return map_batches(tasks, search, "node bigint, total double, squares double")
+    carrier = ", ".join(f"{name} bigint" for name in names)
+    return map_batches(tasks, search, f"{carrier}, total double, squares double")
 
 
 @releases_working_tables
-def shares_by_joins(links: DataFrame, searches: DataFrame) -> DataFrame:
+def shares_by_joins(links: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
     """Search a graph of any size by joins. The working tables hold a few hundred searches at a time."""
     ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, next, is_forward)")
     ways, groups = materialize(ways.orderBy("node", "next")), searches.count() // _SEARCHES_AT_ONCE + 1
     group, sums = F.pmod(F.hash(*_SEARCH), F.lit(groups)), Journal(added_up)
     for number in range(groups):
-        sums.append(added_up(_search_together(ways, searches.where(group == number))))
+        sums.append(added_up(_search_together(ways, searches.where(group == number), of_links)))
     return sums.read()
 
 
 def added_up(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("node").agg(F.sum("total").alias("total"), F.sum("squares").alias("squares"))
+    amounts = "total", "squares"
+    return shares.groupBy(shares.drop(*amounts).columns).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _carrier_columns(of_links: bool) -> list[str]:
+    return ["src", "dst"] if of_links else ["node"]
 
 
 @releases_working_tables
-def _search_together(ways: DataFrame, searches: DataFrame) -> DataFrame:
+def _search_together(ways: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
     """Advance the searches by one join for each step out, and one for each step back."""
     reached = Journal(lambda rows: rows.orderBy("node"))
 
@@ -84,39 +96,56 @@ def _search_together(ways: DataFrame, searches: DataFrame) -> DataFrame:
 
     back, state, sums = ways.withColumn("is_forward", ~F.col("is_forward")), Checkpoint(), Journal()
     received = frontier.selectExpr("node", *_SEARCH, "0D AS per_path")
-    sums.append(frontier.selectExpr("node", "0D AS total", "0D AS squares"))
-    for level in reversed(levels[1:]):
+    carrier = (f"node AS {name}" for name in _carrier_columns(of_links))
+    sums.append(frontier.selectExpr(*carrier, "0D AS total", "0D AS squares"))
+    for before, level in reversed(list(pairwise(levels))):
         level = level.join(received, ["node", *_SEARCH], "left")
         level = state.save(level.withColumn("onward", F.col("scaled") * F.zeroifnull("per_path")))
-        credit = F.col("onward") * F.col("hops")
-        sums.append(
-            level.groupBy("node").agg(F.sum(credit).alias("total"), F.sum(credit**2).alias("squares"))
-        )
-        received = passed_on(
-            level.withColumn("per_path", F.expr("(1 / hops + onward) / paths")), back, "per_path"
-        )
+        level = level.withColumn("per_path", F.expr("(1 / hops + onward) / paths"))
+        if of_links:
+            credits = _link_credits(back, before, level)
+        else:
+            credits = level.selectExpr("node", "onward * hops AS total")
+        sums.append(added_up(credits.withColumn("squares", F.col("total") ** 2)))
+        received = passed_on(level, back, "per_path")
     return sums.read()
 
 
-def _credits(starts: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """One row of all nodes' credits for each source. Node `i` links to `targets[starts[i]:starts[i + 1]]`."""
+def _link_credits(back: DataFrame, before: DataFrame, level: DataFrame) -> DataFrame:
+    """The credit, as `total`, of each link by which a search came from the level `before` to this one."""
+    steps = probe(back, level.drop("scaled"), ["node", "is_forward"])
+    tails = before.selectExpr("node AS next", *_SEARCH, "scaled")
+    return salted_lookup(steps, tails, ["next", *_SEARCH], ["node"]).selectExpr(
+        "IF(is_forward, next, node) AS src",
+        "IF(is_forward, node, next) AS dst",
+        "scaled * per_path * (hops - 0.5D) AS total",
+    )
+
+
+def _credits(
+    starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, of_links: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes, or the links as places in `targets`, that each source's search meets, and their credits.
+
+    Node `i` links to `targets[starts[i]:starts[i + 1]]`.
+    """
     size, degrees = len(starts) - 1, np.diff(starts)
     frontier = origins = np.arange(len(sources)) * size + sources
     log_paths, levels = np.full(len(sources) * size, -np.inf), []
     log_paths[origins] = 0
     while len(frontier):
         nodes = frontier % size
-        first_cells = np.repeat(frontier - nodes, degrees[nodes])
-        heads = first_cells + targets[ranges_of(starts[nodes], degrees[nodes])]
+        taken = ranges_of(starts[nodes], degrees[nodes])
+        heads = np.repeat(frontier - nodes, degrees[nodes]) + targets[taken]
         is_new = log_paths[heads] == -np.inf
         tails, heads = np.repeat(frontier, degrees[nodes])[is_new], heads[is_new]
         np.logaddexp.at(log_paths, heads, log_paths[tails])
         frontier = np.sort(heads)
         frontier = frontier[np.diff(frontier, prepend=-1) > 0]
-        levels.append((tails, heads, frontier))
-    credits = np.zeros(len(log_paths))
-    for hops, (tails, heads, level) in reversed(list(enumerate(levels, 1))):
-        np.add.at(credits, tails, np.exp(log_paths[tails] - log_paths[heads]) * (1 / hops + credits[heads]))
-        credits[level] *= hops
-    credits[origins] = 0
-    return credits.reshape(len(sources), size)
+        levels.append((taken[is_new], tails, heads, frontier))
+    onward, credited = np.zeros(len(log_paths)), []
+    for hops, (taken, tails, heads, level) in reversed(list(enumerate(levels, 1))):
+        carried = np.exp(log_paths[tails] - log_paths[heads]) * (1 / hops + onward[heads])
+        np.add.at(onward, tails, carried)
+        credited.append((taken, carried * (hops - 0.5)) if of_links else (level % size, onward[level] * hops))
+    return tuple(map(np.concatenate, zip(*credited)))

@@ -3,19 +3,20 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise, permutations
+from itertools import combinations, pairwise, permutations, product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sitemill.catalog import JOBS
 from sitemill.graph import path_shares, suggestions
 from sitemill.graph.betweenness import betweenness
 from sitemill.graph.cores import core_numbers
 from sitemill.graph.distances import shortest_paths
-from sitemill.graph.links import LinkGraph
+from sitemill.graph.links import LinkGraph, name_groups, with_end_labels
 from sitemill.graph.peeling import peel
 from sitemill.graph.strong_components import strong_components
 from sitemill.graph.suggestions import suggest_links
@@ -134,6 +135,30 @@ def test_exact_betweenness_equals_counting_the_paths_of_every_pair(spark, monkey
     )
 
 
+@pytest.mark.parametrize("task_links", [0, 1_000])
+def test_the_shares_of_links_equal_counting_the_paths_of_every_pair(spark, task_links):
+    chance = random.Random(53)
+    links = {tuple(chance.sample(range(14), 2)) for _ in range(60)} | {(14, 15)}
+    paths, expected = [paths_from(node, links) for node in range(17)], dict.fromkeys(links, 0.0)
+    for (a, b), (tail, head) in product(permutations(range(17), 2), links):
+        if tail in paths[a] and b in paths[head]:
+            (before, ways_to), (after, ways_from), (hops, ways) = paths[a][tail], paths[head][b], paths[a][b]
+            expected[tail, head] += (before + 1 + after == hops) * ways_to * ways_from / ways / (17 * 16)
+    found = betweenness(graph_of(spark, 17, links), exact=True, task_links=task_links, of_links=True)
+    assert_rows(found, [(*link, share) for link, share in expected.items()])
+
+
+@pytest.mark.parametrize("links, expected", [([], []), ([(0, 1)], [(0, 1, 0.5)])])
+def test_the_shares_of_links_between_two_nodes(spark, links, expected):
+    assert_rows(betweenness(graph_of(spark, 2, links), of_links=True), expected)
+
+
+def test_estimated_shares_of_links_are_near_the_exact_ones(spark, large_data):
+    exact = np.array(sorted(JOBS["link_route_shares"](spark, large_data, exact=True).collect()))[:, 2]
+    errors = np.abs(np.array(sorted(JOBS["link_route_shares"](spark, large_data).collect()))[:, 2] - exact)
+    assert (errors <= 0.003 + 0.1 * exact).all() and errors.sum() <= 0.15 * exact.sum()
+
+
 def test_betweenness_with_more_shortest_paths_than_a_double_can_count(spark):
     links = [(a, a // 3 * 3 + step) for a in range(2_097) for step in (3, 4, 5)]
     expected = [(node, 3 * (node // 3) * (699 - node // 3) / (2_099 * 2_098)) for node in range(2_100)]
@@ -208,3 +233,16 @@ def test_the_pairs_behind_suggestions_grow_about_as_a_graph_with_many_hubs(spark
     for size in (1_000, 10_000):
         assert suggest_links(graph_of(spark, size, zipf_links(size, 8))).count() == 5 * size
     assert pairs[10_000] <= 15 * pairs[1_000]
+
+
+def test_a_hub_and_a_giant_group_are_shared_among_tasks_without_adaptive_execution(spark, configure):
+    configure({
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    })
+    graph = graph_of(spark, 8_000, [(node, 0) for node in range(8_000)])
+    labels = graph.nodes.selectExpr("node", "sign(node) AS label")
+    for rows, size in ((with_end_labels(graph.links, labels), 7_999), (name_groups(labels, "group"), 8_000)):
+        by_task = Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist())
+        assert by_task.total() == size and max(by_task.values()) < size / 3
