@@ -1,27 +1,35 @@
-"""How long visitors stay: Kaplan-Meier curves and log-rank tests.
+"""How long visitors stay: Kaplan-Meier curves, log-rank tests, and median and mean lifetimes.
 
 One aggregate reduces the requests to visitors, and another those to counts by category and lifetime.
 The windows run on those counts, of which the calendar allows a category only one a day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.operators.joins import lookup, with_group_totals
 from sitemill.plans.workspace import materialize
 from sitemill.sources.tables import read_tables
 
+# A product that is exactly one half may be rounded to just above it.
+_HALF = 0.5 + 1e-12
+
 
-def visitor_lifetimes(requests: DataFrame, sites: DataFrame, quiet_days: int = 7) -> DataFrame:
+def visitor_lifetimes(
+    requests: DataFrame, sites: DataFrame, quiet_days: int = 7, **traits: Column
+) -> DataFrame:
     """The `category` of each visitor's first site, their `lifetime_days`, and whether they have `departed`.
 
     Observation ends `quiet_days` before the latest date. Those who are seen after that are still there
-    at its end, and those who come only after it are left out.
+    at its end, and those who come only after it are left out. `traits` are taken from the first request.
     """
     cutoff = requests.agg(F.date_sub(F.to_date(F.max("ts")), quiet_days)).scalar()
+    named_traits = (trait.alias(name) for name, trait in traits.items())
     visitors = requests.dropna(subset="visitor_id").groupBy("visitor_id")
     visitors = visitors.agg(
-        F.min(F.struct("ts", "request_id", "site_id")).alias("first"),
+        F.min(F.struct("ts", "request_id", "site_id", *named_traits)).alias("first"),
         F.to_date(F.max("ts")).alias("last_day"),
     )
     lifetimes = (
@@ -32,6 +40,7 @@ def visitor_lifetimes(requests: DataFrame, sites: DataFrame, quiet_days: int = 7
             "first.site_id",
             "datediff(least(last_day, cutoff), to_date(first.ts)) AS lifetime_days",
             "last_day <= cutoff AS departed",
+            *(f"first.`{name}`" for name in traits),
         )
     )
     return lookup(lifetimes, sites.select("site_id", "category"), "site_id", "left").drop("site_id")
@@ -39,20 +48,59 @@ def visitor_lifetimes(requests: DataFrame, sites: DataFrame, quiet_days: int = 7
 
 def survival_curves(lifetimes: DataFrame) -> DataFrame:
     """For each `category` and `lifetime_days`, those at risk, the `survival` and the `log_rank` test."""
-    counts = lifetimes.groupBy("category", "lifetime_days").agg(
-        F.count_if("departed").alias("departed"), F.count_if(~F.col("departed")).alias("censored")
-    )
-    staying = F.sum(F.col("departed") + F.col("censored")).over(
-        Window.partitionBy("category").orderBy(F.desc("lifetime_days"))
+    curves = materialize(_kaplan_meier(lifetimes))
+    return lookup(curves, _log_ranks(curves), "category")
+
+
+def lifetime_summary(lifetimes: DataFrame, horizon_days: int = 14, confidence: float = 0.95) -> DataFrame:
+    """Each category's median lifetime, and its mean if none counted for more than `horizon_days`.
+
+    The median and its bounds are the first days on which the curve, or Greenwood's band around its
+    logarithm, falls to one half; null if it never does. A curve that ends early stays at its last level.
+    """
+    if horizon_days < 1:
+        raise ValueError("the horizon must be at least one day")
+    day, at_risk, departed, survival = map(F.col, ("lifetime_days", "at_risk", "departed", "survival"))
+    forwards, backwards = (Window.partitionBy("category").orderBy(order) for order in (day, day.desc()))
+    since, until = (F.least(bound, F.lit(horizon_days)) for bound in (day, F.lead(day).over(forwards)))
+    doubt = F.zeroifnull(F.try_divide(departed / at_risk, at_risk - departed))
+    steps = _kaplan_meier(lifetimes).withColumns({
+        "margin": normal_bound(confidence) * F.sqrt(F.sum(doubt).over(forwards)),
+        "area": survival * (until - since),
+    })
+    medians = (
+        F.min(F.when(survival * F.exp(side * F.col("margin")) <= _HALF, day)).alias(name)
+        for name, side in (("median_days", 0), ("median_low", -1), ("median_high", 1))
     )
-    curves = materialize(counts.withColumn("at_risk", staying))
-    survival = F.product(1 - F.col("departed") / F.col("at_risk")).over(
-        Window.partitionBy("category").orderBy("lifetime_days")
+    return (
+        steps.withColumn("ahead", F.sum("area").over(backwards))
+        .groupBy("category")
+        .agg(
+            F.max(at_risk).alias("visitors"),
+            F.sum(departed).alias("departed"),
+            *medians,
+            (F.min(since) + F.sum("area")).alias("mean_days"),
+            F.sqrt(F.sum(F.col("ahead") ** 2 * doubt)).alias("mean_error"),
+        )
     )
-    described = curves.select(
-        "category", "lifetime_days", "at_risk", "departed", "censored", survival.alias("survival")
+
+
+def normal_bound(confidence: float) -> float:
+    """How many standard errors an interval reaches to each side."""
+    if not 0 < confidence < 1:
+        raise ValueError("the confidence must lie between 0 and 1")
+    return NormalDist().inv_cdf((1 + confidence) / 2)
+
+
+def _kaplan_meier(lifetimes: DataFrame) -> DataFrame:
+    counts = lifetimes.groupBy("category", "lifetime_days").agg(
+        F.count_if("departed").alias("departed"), F.count_if(~F.col("departed")).alias("censored")
     )
-    return lookup(described, _log_ranks(curves), "category")
+    own = Window.partitionBy("category")
+    staying = F.sum(F.col("departed") + F.col("censored")).over(own.orderBy(F.desc("lifetime_days")))
+    survival = F.product(1 - F.col("departed") / F.col("at_risk")).over(own.orderBy("lifetime_days"))
+    risks = counts.select("category", "lifetime_days", staying.alias("at_risk"), "departed", "censored")
+    return risks.withColumn("survival", survival)
 
 
 def _log_ranks(curves: DataFrame) -> DataFrame:
@@ -78,3 +126,16 @@ def visitor_survival_curves(spark: SparkSession, data_dir: str, *, quiet_days: i
     return survival_curves(
         visitor_lifetimes(*read_tables(spark, data_dir, "edge_requests", "sites"), quiet_days)
     )
+
+
+def visitor_lifetime_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    quiet_days: int = 7,
+    horizon_days: int = 14,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """State the median and mean lifetime of each category's visitors, and how certain both are."""
+    lifetimes = visitor_lifetimes(*read_tables(spark, data_dir, "edge_requests", "sites"), quiet_days)
+    return lifetime_summary(lifetimes, horizon_days, confidence)
