@@ -17,7 +17,7 @@ from sitemill.llm.term_counting import count_terms
 from sitemill.operators.joins import salted_lookup, with_group_totals
 from sitemill.operators.ranking import top_per_group
 from sitemill.plans.sizing import broadcast_if_small, shuffle_width
-from sitemill.plans.workspace import materialize, releases_working_tables
+from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables
 from sitemill.sources.files import Location
 
 _GROUP = ["lang", "source"]
@@ -95,6 +95,33 @@ def audit_sources(
     return parts.selectExpr(*_GROUP, "part", "item", "value", "place AS rank")
 
 
+def compare_sources(
+    counts: TermCounts, lang: str, source: str, other: str, *, min_documents: int = 30, smoothing: int = 5
+) -> DataFrame:
+    """Break the distance that an audit gives two sources down by term.
+
+    Every kept `term` of the language gets its `count` and `share` in `source`, its `other_count` and
+    `other_share`, and the `difference` of the shares, whose sizes add up to the distance. A source that
+    doesn't occur counts as one without terms, and such a language gives no rows.
+    """
+
+    def count_in(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.get(F.filter("sources", lambda cell: cell.source == name), 0)["count"]))
+
+    terms, state = counts.terms.where(F.col("lang") == lang).groupBy("term"), Checkpoint()
+    both = count_in(source).alias("count"), count_in(other).alias("other_count")
+    kept = terms.agg(F.sum("documents").alias("documents"), *both).where(F.col("documents") >= min_documents)
+    kept = state.save(kept, size=F.sum("count"), other_size=F.sum("other_count"), n_terms=F.count("*"))
+    shares = kept.withColumns({name: F.lit(n).cast("long") for name, n in state.metrics.items()}).select(
+        F.col("term").cast("string"),
+        "count",
+        _share(F.col("count"), "size", smoothing).alias("share"),
+        "other_count",
+        _share(F.col("other_count"), "other_size", smoothing).alias("other_share"),
+    )
+    return shares.withColumn("difference", F.col("share") - F.col("other_share"))
+
+
 def _share(count: Column, total: str, smoothing: int) -> Column:
     """A term's smoothed share of the `total`. The product is a decimal, which no corpus overflows."""
     scaled = (count + smoothing).cast("decimal(20,0)") * _WHOLE_SHARE

@@ -10,13 +10,13 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitemill.llm.boosting import Forest
 from sitemill.llm.documents import valid_text
 from sitemill.llm.pieces import column_definition, map_pieces, score_in_pieces
-from sitemill.llm.samples import label_sample
+from sitemill.llm.samples import known_labels, label_sample
 from sitemill.llm.text_statistics import text_statistics
 from sitemill.plans.sizing import broadcast_if_small
 from sitemill.plans.tasks import Columns, as_lists, rows_as_lists
@@ -99,6 +99,30 @@ class QualityModel:
         texts = documents.select("doc_id", valid_text("text"))
         return map_pieces(texts, reason, f"{column_definition(texts, 'doc_id')}, score double, {_REASONS}")
 
+    def thresholds(self, documents: DataFrame, labels: DataFrame, steps: int = 100) -> DataFrame:
+        """What a filter would keep at each `threshold` from 0 to 1, in so many `steps`.
+
+        Gives the `documents` and `bytes` that score at least so much, and the `precision` and `recall`
+        of good ones by the `labels`, which should be held out. Those are null where no label tells. A
+        threshold that keeps the same as the next higher one is left out. Texts are read as by `score`
+        and labels as by `train`, but nothing is sampled. Repeated rows each count, and none give none.
+        """
+        step, size = F.floor(self.score("text") * steps), F.zeroifnull(F.octet_length("text"))
+        scored = documents.select("doc_id", step.alias("step"), size.alias("bytes")).groupBy("doc_id", "step")
+        scored = scored.agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+        labelled = scored.join(known_labels(labels, "quality", on_conflict=0), "doc_id", "left")
+        labelled = labelled.selectExpr("*", "IF(quality = 1, n, 0) AS good", "IF(quality = 0, n, 0) AS poor")
+        amounts, all_steps = ("n", "bytes", "good", "poor"), Window.partitionBy(F.lit(0))
+        histogram = labelled.groupBy("step").agg(*(F.sum(name).alias(name) for name in amounts))
+        kept, size, good, poor = (F.sum(name).over(all_steps.orderBy(F.desc("step"))) for name in amounts)
+        return histogram.select(
+            (F.col("step") / steps).alias("threshold"),
+            kept.alias("documents"),
+            size.alias("bytes"),
+            F.try_divide(good, good + poor).alias("precision"),
+            F.try_divide(good, F.sum("good").over(all_steps)).alias("recall"),
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
         write_model(spark, path, asdict(self))
 

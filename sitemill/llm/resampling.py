@@ -60,6 +60,15 @@ class ImportanceModel:
         texts = documents.select(document_key(), whole_text())
         return _scored(_hashed(texts, self.longest_run, len(self.raw)), _gains(self.raw, self.wanted), seed)
 
+    def improvement(self, drawn: DataFrame) -> float:
+        """By how many nats the `drawn` texts lie nearer to the target than the raw ones; negative if further.
+
+        This is the fall in the Kullback-Leibler divergence of the target from each, by add-one shares.
+        """
+        corpora = self.wanted, self.raw, _count_features(drawn, self.longest_run, len(self.raw))
+        wanted, before, after = ((counts + 1) / (counts + 1).sum() for counts in corpora)
+        return float(wanted @ np.log(after / before))
+
     def save(self, spark: SparkSession, path: str) -> None:
         write_model(spark, path, asdict(self))
 
@@ -106,6 +115,27 @@ def resample(documents: DataFrame, target: DataFrame, **options: int) -> DataFra
     return keyed_rows(documents).join(keys, "key", "left_semi").select("document.*")
 
 
+@releases_working_tables
+def draw_words(scored: DataFrame, budget: int) -> DataFrame:
+    """The best rows of `ImportanceModel.score`, from any number of batches, within a `budget` of words.
+
+    Rows are taken by falling score and then rising id, up to the first that doesn't fit. A histogram
+    finds the score at which the budget runs out, and only the rows with that score are put in order.
+    Wordless rows are never drawn, repeated ones each count, other columns go, and no rows give no rows.
+    """
+    columns = ["key", "doc_id", "n_words", "score"]
+    rows = materialize(scored.where("n_words > 0").selectExpr(*columns, "monotonically_increasing_id() row"))
+    so_far = F.sum("words").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("score")))
+    histogram = rows.groupBy("score").agg(F.sum("n_words").alias("words")).withColumn("so_far", so_far)
+    last = histogram.where(F.col("so_far") > budget).orderBy(F.desc("score")).first()
+    if last is None:
+        return rows.select(*columns)
+    ties = rows.where(F.col("score") == last.score)
+    ties = along_order(ties, ["score"], ["key", "row"], totals={"among_ties": F.col("n_words")})
+    fitting = ties.where(F.col("among_ties") <= budget - (last.so_far - last.words))
+    return rows.where(F.col("score") > last.score).select(*columns).union(fitting.select(*columns))
+
+
 def _hashed(texts: DataFrame, longest_run: int, buckets: int) -> DataFrame:
     """Each `key` with its `n_words` and the buckets of its `features`, packed."""
 

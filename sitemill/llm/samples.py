@@ -11,12 +11,17 @@ from sitemill.plans.workspace import materialize
 _SPARE_ROWS = 64
 
 
+def known_labels(labels: DataFrame, label: str, on_conflict: int) -> DataFrame:
+    """Each labelled `doc_id` once, with its `label` of 0 or 1."""
+    known = labels.select("doc_id", (F.col(label).cast("int") > 0).cast("int").alias(label)).dropna()
+    return known.groupBy("doc_id").agg((F.max if on_conflict else F.min)(label).alias(label))
+
+
 def label_sample(
     documents: DataFrame, labels: DataFrame, label: str, on_conflict: int, most: int
 ) -> DataFrame:
     """A `stratified_sample` of the labelled documents: each `doc_id` once, with its `label` of 0 or 1."""
-    known = labels.select("doc_id", (F.col(label).cast("int") > 0).cast("int").alias(label)).dropna()
-    known = known.groupBy("doc_id").agg((F.max if on_conflict else F.min)(label).alias(label))
+    known = known_labels(labels, label, on_conflict)
     known = materialize(known.join(documents.select("doc_id").distinct(), "doc_id"))
     return stratified_sample(known, label, "doc_id", most)
 

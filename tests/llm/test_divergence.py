@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from sitemill.llm import divergence, term_counting
-from sitemill.llm.divergence import TermCounts, audit_sources
+from sitemill.llm.divergence import TermCounts, audit_sources, compare_sources
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, documents
 
@@ -93,3 +93,18 @@ def test_saved_batches_are_audited_as_their_documents_together_would_be(spark, t
     expected = list(plain_audit(sum(batches, []), 2, 50))
     assert ("en", "y", "term", "rare") in {row[:4] for row in expected}
     assert_rows(audit_sources(TermCounts.load(spark, *paths), min_documents=2), expected)
+
+
+def test_the_differences_by_term_add_up_to_the_distance_of_two_sources(spark):
+    rows = [("cat cat Dog", "x", "a"), ("dog é", "x", None), ("cat é rare", "x", "c"), (None, "x", "a")]
+    corpus = documents(spark, [*rows, ("cat", "y", "a")], "text string, lang string, source string")
+    counts, options = TermCounts.of(corpus), {"min_documents": 2, "smoothing": 1}
+    expected = [
+        ("cat", 2, 500_000_001, 0, 200_000_001, 300_000_000),
+        ("dog", 1, 333_333_334, 1, 400_000_001, -66_666_667),
+        ("é", 0, 166_666_667, 1, 400_000_001, -233_333_334),
+    ]
+    assert_rows(compare_sources(counts, "x", "a", "", **options), expected)
+    audited = audit_sources(corpus, **options).where("source = 'a' AND part = 'pair' AND item = ''").first()
+    assert audited.value == sum(abs(row[-1]) for row in expected)
+    assert compare_sources(counts, "unknown", "a", "", **options).collect() == []

@@ -178,3 +178,23 @@ def test_scores_ignore_held_out_labels_languages_and_sources(spark, test_data, t
     labels = [(i, quality ^ (i in held_out)) for i, quality, _ in run_sql("FROM labels", data)[1]]
     texts = run_sql("SELECT doc_id, text FROM documents ORDER BY text", data)[1]
     assert_rows(quality_scores(spark, write_tables(tmp_path, documents=texts, labels=labels)), before)
+
+
+def test_thresholds_equal_filtering_at_each_of_them(spark):
+    chance = random.Random(9)
+    rows = [(n, spam(chance) if n % 2 else prose(chance, 60)) for n in range(80)] + ODD_DOCUMENTS
+    marks = {n: int(chance.random() < (0.2 if n % 2 else 0.8)) for n in range(-4, 60)}
+    corpus, labels = documents(spark, rows), frame(spark, LABELS, [*marks.items(), (None, 1), (70, None)])
+    model = QualityModel.train(corpus, labels, trees=10)
+    steps = [int(score * 20) for score in scores_of(spark, model, [row[1] for row in rows])]
+
+    def outcome(step):
+        kept = [row for row, own in zip(rows, steps) if own >= step]
+        known = [marks[row[0]] for row in kept if row[0] in marks]
+        size, good = sum(len((row[1] or "").encode()) for row in kept), sum(known)
+        recall = good / sum(marks.get(row[0], 0) for row in rows)
+        return step / 20, len(kept), size, good / len(known) if known else None, recall
+
+    assert len(set(steps)) > 3
+    assert_rows(model.thresholds(corpus, labels, steps=20), map(outcome, set(steps)))
+    assert model.thresholds(corpus.limit(0), labels).count() == 0

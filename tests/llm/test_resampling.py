@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import accumulate
 from math import floor, log
 from zlib import crc32
 
@@ -11,7 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from sitemill.llm.prefix_crc import PrefixCrcs
-from sitemill.llm.resampling import ImportanceModel, importance_ranks, resample
+from sitemill.llm.resampling import ImportanceModel, draw_words, importance_ranks, resample
 from sitemill.operators.ordered import SLICE_ROWS_SETTING
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
@@ -99,3 +100,27 @@ def test_a_model_saved_between_batches_scores_a_stream_as_one_pass_would(spark,
     writer.start(f"{tmp_path}/scores", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
     expected = [row[:-1] for row in plain_ranks(rows, targets, 0, 0, 2, 500, 3)]
     assert_rows(spark.read.parquet(f"{tmp_path}/scores"), expected)
+
+
+def test_a_budget_of_words_takes_the_best_rows_of_all_batches(spark):
+    chance = random.Random(5)
+    rows = [(number, prose(chance, chance.randint(1, 30), 40)) for number in range(60)]
+    batches = documents(spark, rows + rows[:1] * 9), documents(spark, ODD_DOCUMENTS)
+    model = ImportanceModel.towards(documents(spark, rows[:5])).including(batches[0])
+    scored = spark.createDataFrame(model.score(batches[0]).union(model.score(batches[1])).toArrow())
+    scored = scored.withColumn("score", (scored.score / 500).cast("long"))
+    in_order = scored.where("n_words > 0").orderBy(scored.score.desc(), "key").collect()
+    spent = list(accumulate(row.n_words for row in in_order))
+    among_copies = spent[[row.doc_id for row in in_order].index(0) + 3]
+    for budget in (0, spent[20] - 1, among_copies, spent[-1]):
+        expected = [(row.doc_id, row.n_words) for row, words in zip(in_order, spent) if words <= budget]
+        assert_rows(draw_words(scored, budget).select("doc_id", "n_words"), expected)
+    assert draw_words(scored.limit(0), 10).count() == 0
+
+
+def test_the_improvement_is_the_fall_in_divergence_from_the_target(spark):
+    target, raw, far = (documents(spark, [(1, text), (2, None)]) for text in ("a a a b", "a b", "b b"))
+    model = ImportanceModel.towards(target, longest_run=1, buckets=5).including(raw)
+    # With one added to each bucket, a and b count 4 and 2 of 9 in the target, and 2 and 2 of 7 when raw.
+    assert model.improvement(target) == pytest.approx(4 / 9 * log(14 / 9) + 5 / 9 * log(7 / 9))
+    assert model.improvement(far) < model.improvement(raw) == 0
