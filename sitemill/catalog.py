@@ -18,7 +18,7 @@ from sitemill.crawl.hosts import host_term_vectors
 from sitemill.crawl.links import anchor_text_index, broken_link_report, reverse_link_graph
 from sitemill.crawl.redirects import redirect_resolution
 from sitemill.crawl.snapshot import crawl_snapshot
-from sitemill.graph.betweenness import link_betweenness
+from sitemill.graph.betweenness import link_betweenness, link_route_shares
 from sitemill.graph.communities import link_communities
 from sitemill.graph.components import link_components
 from sitemill.graph.cores import link_core_numbers
@@ -73,6 +73,7 @@ from sitemill.text.ngrams import ngram_counts, word_collocations, word_cooccurre
 from sitemill.text.word_count import tf_idf_weights, word_count
 from sitemill.traffic.attribution import signup_attribution
 from sitemill.traffic.change_points import site_traffic_change_points
+from sitemill.traffic.comparisons import signup_rate_comparisons
 from sitemill.traffic.daily import daily_traffic_refresh
 from sitemill.traffic.earnings import site_revenue_yield
 from sitemill.traffic.estimates import (
@@ -81,6 +82,7 @@ from sitemill.traffic.estimates import (
     approx_unique_visitors,
     stratified_request_sample,
 )
+from sitemill.traffic.hazards import visitor_departure_hazards
 from sitemill.traffic.health import edge_origin_reconciliation, site_error_spikes
 from sitemill.traffic.intervals import signup_rate_intervals
 from sitemill.traffic.origins import referrer_sources, traffic_by_country
@@ -89,7 +91,7 @@ from sitemill.traffic.sequence_rules import page_sequence_rules
 from sitemill.traffic.sequences import frequent_page_sequences
 from sitemill.traffic.site_sets import frequent_site_sets
 from sitemill.traffic.speed import site_page_speed
-from sitemill.traffic.survival import visitor_survival_curves
+from sitemill.traffic.survival import visitor_lifetime_summary, visitor_survival_curves
 from sitemill.traffic.visitors import visitor_sessions, weekly_retention
 from sitemill.traffic.visits import landing_page_report, site_peak_concurrency
 from sitemill.vectors.components import embedding_principal_components
@@ -160,7 +162,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         site_peak_concurrency,
         site_traffic_change_points,
         visitor_survival_curves,
+        visitor_lifetime_summary,
+        visitor_departure_hazards,
         signup_rate_intervals,
+        signup_rate_comparisons,
         purchase_funnel,
         event_property_summary,
         daily_active_users,
@@ -187,6 +192,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         link_suggestions,
         link_core_numbers,
         link_betweenness,
+        link_route_shares,
         article_clusters,
         site_recommendations,
         site_traffic_forecast,
