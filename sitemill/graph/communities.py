@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph, name_groups
 from sitemill.operators.joins import salted_lookup
+from sitemill.plans.sizing import fits_broadcast
 from sitemill.plans.workspace import Checkpoint, materialize, releases_working_tables, working_tables
 
 # If all nodes moved at once, neighbours would swap labels for ever.
@@ -57,7 +58,12 @@ def _move(labels: DataFrame, edges: DataFrame, edge_ends: int, seed: int) -> Dat
     members = labels.selectExpr("node", "degree", "label AS option")
     volumes = members.groupBy("option").agg(F.sum("degree").alias("volume"))
     members = salted_lookup(members, volumes, ["option"], ["node"])
-    heard = salted_lookup(edges, members.selectExpr("node AS dst", "option", "volume"), ["dst"], ["node"])
+    told = members.selectExpr("node AS dst", "option", "volume")
+    # Spark overestimates a join. This one has a row for each of the labels, whose size is known.
+    if fits_broadcast(labels):
+        heard = edges.join(F.broadcast(told), "dst")
+    else:
+        heard = salted_lookup(edges, told, ["dst"], ["node"])
     options = (
         members.selectExpr("*", "0 AS edges", "degree AS own_share")
         .unionByName(heard.drop("dst").selectExpr("*", "1 AS edges", "0 AS own_share"))

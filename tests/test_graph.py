@@ -109,7 +109,9 @@ def test_communities_are_modular_and_named_by_their_lowest_member(spark, sample_
     np.testing.assert_array_equal([found, names, sizes], [ids, found[together.argmax(1)], together.sum(1)])
 
 
-def test_two_bridged_cliques_are_two_communities(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_two_bridged_cliques_are_two_communities(spark, configure, tmp_path, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     links = [*combinations(range(6), 2), *combinations(range(6, 12), 2), (0, 6), (12, 13), (13, 12)]
     expected = [(node, node // 6 * 6, 6) for node in range(12)] + [(12, 12, 2), (13, 12, 2), (14, 14, 1)]
     assert_rows(JOBS["link_communities"](spark, write_graph(tmp_path, range(15), links)), expected)
