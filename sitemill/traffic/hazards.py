@@ -166,8 +166,12 @@ def _from_each_day_on(by_day: np.ndarray) -> np.ndarray:
     return by_day[::-1].cumsum(axis=0)[::-1]
 
 
-def first_impressions() -> dict[str, Column]:
-    """Traits of a visitor's first request. Later ones would give away that the visitor has stayed."""
+def first_impressions(requests: DataFrame) -> dict[str, Column]:
+    """Traits of a visitor's first request. Later ones would give away that the visitor has stayed.
+
+    Regulars seem to be new in the first days of a log. Its age keeps that out of the other effects.
+    """
+    log_age = F.datediff(F.to_date("ts"), requests.agg(F.to_date(F.min("ts"))).scalar())
     return {
         "server_error": is_server_error(),
         "client_error": F.col("http_status").between(400, 499),
@@ -175,6 +179,7 @@ def first_impressions() -> dict[str, Column]:
         "referred": referrer_host("referrer").isNotNull(),
         "mobile": F.lower("user_agent").contains("mobile"),
         "weekend": F.weekday("ts") >= 5,
+        "log_age_doublings": F.log2(log_age + 1),
     }
 
 
@@ -190,7 +195,8 @@ def visitor_departure_hazards(
 
     Stores the `model`. Without any visitor there are no rows.
     """
-    traits, tables = first_impressions(), read_tables(spark, data_dir, "edge_requests", "sites")
-    model = HazardModel.fit(visitor_lifetimes(*tables, quiet_days, **traits), list(traits))
+    requests, sites = read_tables(spark, data_dir, "edge_requests", "sites")
+    traits = first_impressions(requests)
+    model = HazardModel.fit(visitor_lifetimes(requests, sites, quiet_days, **traits), list(traits))
     model.save(spark, f"{output_folder(spark, output)}/model")
     return model.ratios(spark, confidence).where(F.lit(len(model.hazards) > 0))

@@ -22,7 +22,8 @@ FIRST_REQUESTS = """
     )
     SELECT least(last_day, cutoff) - ts::DATE, last_day <= cutoff, http_status // 100 = 5,
         http_status // 100 = 4, length(bin(greatest(latency_ms, 1))) - 1,
-        regexp_matches(referrer, '(?i)^https?://[^/:?#]'), user_agent ILIKE '%mobile%', isodow(ts) > 5
+        regexp_matches(referrer, '(?i)^https?://[^/:?#]'), user_agent ILIKE '%mobile%', isodow(ts) > 5,
+        log2(ts::DATE - (SELECT min(ts)::DATE FROM edge_requests) + 1)
     FROM firsts WHERE ts::DATE <= cutoff
 """
 
