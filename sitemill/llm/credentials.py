@@ -62,6 +62,7 @@ def find_secrets(
     example_owners: int = 3,
     example_repositories: int = 10,
     kinds: Sequence[Kind] = KINDS,
+    whole_matches: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each secret in a document, with the spread of that secret over the whole corpus.
 
@@ -69,6 +70,8 @@ def find_secrets(
     `secret_sha256`, `n_repositories`, `n_owners` and `status`. The status is `example` for a secret
     with `example_owners` owners, or with several owners and `example_repositories` repositories.
     Any other is a `placeholder` if it is monotonous or says that it is one, and else `live`.
+    A span covers the secret alone. For the kinds named in `whole_matches` it covers the whole match,
+    with what leads up to the secret, such as `password=`.
 
     Texts of any length are scanned whole; null and empty ones have no secrets. Null is one owner,
     and one repository of each owner. Repeated rows are reported once, matches of different kinds
@@ -76,7 +79,7 @@ def find_secrets(
     """
     texts = documents.select(document_key(), whole_text(), owner, repository)
     texts = texts.toDF("key", "text", "owner", "name").withColumn("repository", F.struct("owner", "name"))
-    candidates = materialize(_candidates(texts, kinds))
+    candidates = materialize(_candidates(texts, kinds, whole_matches))
     per_owner = candidates.select("secret_sha256", "repository").distinct()
     per_owner = per_owner.groupBy("secret_sha256", "repository.owner").count()
     spread = per_owner.groupBy("secret_sha256").agg(
@@ -95,9 +98,10 @@ def find_secrets(
     )
 
 
-def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+def _candidates(texts: DataFrame, kinds: Sequence[Kind], whole_matches: Sequence[str]) -> DataFrame:
     """Spark tells no offsets of matches, so they are summed up from the steps between their ends."""
-    matches = texts.select("key", "repository", F.inline(F.concat(*map(_matches, kinds))))
+    of_each_kind = (_matches(kind, "whole" if kind.name in whole_matches else "secret") for kind in kinds)
+    matches = texts.select("key", "repository", F.inline(F.concat(*of_each_kind)))
     length = F.length("secret")
     variety = F.least(F.ceil(length / 3).cast("int") + 1, F.lit(8))
     looks_live = ~F.col("secret").rlike(_PLACEHOLDER) & _has_variety(F.col("secret"), variety)
@@ -110,7 +114,7 @@ def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         .withColumn("end", F.sum("step").over(so_far))
         .where("length >= shortest")
         .selectExpr(
-            "key", "repository", "kind", "end - length AS start", "end", "secret_sha256", "looks_live"
+            "key", "repository", "kind", "end - width AS start", "end", "secret_sha256", "looks_live"
         )
     )
 
@@ -121,13 +125,14 @@ def _has_variety(text: Column, different: Column) -> Column:
     return F.aggregate(strikes, text, lambda rest, _: F.replace(rest, F.left(rest, F.lit(1)))) != ""
 
 
-def _matches(kind: Kind) -> Column:
+def _matches(kind: Kind, spanned: str) -> Column:
     def describe(match: Column, number: Column) -> Column:
         return F.struct(
             F.lit(kind.name).alias("kind"),
             F.lit(kind.shortest).alias("shortest"),
             number.alias("number"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("step"),
+            F.length(match[spanned]).alias("width"),
             match["secret"].alias("secret"),
         )
 

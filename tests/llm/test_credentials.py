@@ -24,7 +24,7 @@ PLAIN_KINDS = [
 
 def plain_spans(text):
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, shortest) in enumerate(PLAIN_KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -49,6 +49,16 @@ def test_spans_equal_those_of_python_on_sample_texts_and_random_fragments(spark,
         assert [span for span in row.spans.split(",") if re.match("assign|access|hex", span)] == spans
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    texts = ["😀 Token = 'q1w2e3' password=short", "secret=" + "0a1b2c" * 4]
+    scanned = secret_scan(spark, write_tables(tmp_path, documents=list(enumerate(texts))))
+    expected = [(0, 1, 0, "assign:2:17"), (1, 1, 1, "assign:0:31,hex:7:31")]
+    assert_rows(
+        scanned.select("doc_id", "n_assign", "n_hex", "spans", "base_sha256"),
+        [(*row, sha256(row[-1].encode()).hexdigest()) for row in expected],
+    )
+
+
 def test_ownership_separates_examples_from_leaks(spark):
     shared, own, tutorial = "password=k9Zt4Lq2", "password=r5Xw8Mn3", "Bearer Zq8Lw2Xe7Rt5Yu1Io9Pa"
     rows = [(i, f"{shared} {tutorial}", owner) for i, owner in enumerate(["a", "b", None])]
