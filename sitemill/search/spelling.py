@@ -22,9 +22,10 @@ def suggest_spellings(searches: DataFrame, articles: DataFrame) -> DataFrame:
     unknown = asked.toDF("word", "search_count").join(known, F.expr("word = suggestion"), "left_anti")
     longest = asked.agg(F.max(F.length("word"))).scalar()
     in_reach = known.where(F.length("suggestion") <= longest + 1)
+    # Spark takes the gaps to be no larger than their words, and would broadcast many times its threshold.
     near = (
         unknown.withColumn("gap", _gaps("word"))
-        .join(in_reach.withColumn("gap", _gaps("suggestion")), "gap")
+        .join(in_reach.withColumn("gap", _gaps("suggestion")).hint("merge"), "gap")
         .where(F.levenshtein("word", "suggestion", 1) == 1)
     )
     return first_per_key(near.drop("gap"), ["word"], [F.desc("article_count"), "suggestion"])

@@ -15,6 +15,7 @@ from sitemill.operators.terms import tf_idf
 from sitemill.plans import sizing
 from sitemill.plans.workspace import Checkpoint, materialize, shared_folder, working_tables
 from sitemill.sales.orders import flatten_orders
+from sitemill.search.spelling import suggest_spellings
 from sitemill.sources.store import Layout, StoredTable
 from sitemill.sources.tables import read_table
 from sitemill.text.ngrams import count_ngrams, find_collocations
@@ -111,6 +112,14 @@ def test_texts_are_split_once_for_counts_and_their_totals(spark, sample_data, st
     assert execution.executedPlan().executedPlan().toString().count("regexp_extract_all") == 1
 
 
+def test_the_gaps_of_words_are_not_broadcast(spark):
+    articles = spark.range(5_000).selectExpr("concat('word', id) AS body")
+    searches = spark.range(100).selectExpr("id AS search_id", "concat('ward', id) AS query_text")
+    steps = final_plan(suggest_spellings(searches, articles)).splitlines()
+    joins = [step for step in steps if "Join [gap" in step]
+    assert joins and not any("Broadcast" in step for step in joins)
+
+
 def test_only_small_inputs_are_spread(spark):
     small, large = spark.range(10**6), spark.range(10**13)
     assert sizing.spread(small) is not small and sizing.spread(large) is large
