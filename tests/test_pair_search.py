@@ -89,6 +89,24 @@ def test_heavy_words_find_nine_in_ten_pairs_with_candidates_that_follow_the_tabl
     assert candidates[1] <= 15 * candidates[0]
 
 
+def test_pairs_that_share_heavy_words_by_chance_get_no_vectors(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "13"})
+    # Made-up twins, which share only their two heaviest words with the other twins.
+    twins = [" ".join(["aa bb"] * 5 + [f"w{i // 2}x{j}" for j in range(12)]) for i in range(60)]
+    rows = [{"article_id": i, "body": f"{body} only{i % 2}"} for i, body in enumerate(twins)]
+    data = write_tables(tmp_path, articles=rows + [{"article_id": i} for i in range(60, 200)])
+    compared, exact = [], related._cosines
+
+    def counting(pairs, vectors):
+        compared.append(pairs.count())
+        return exact(pairs, vectors)
+
+    monkeypatch.setattr(related, "_cosines", counting)
+    found, true = find_related(read_table(spark, data, "articles"), tile_size=20), cosines(data)
+    assert_rows(found, [(i, i ^ 1, true[i][i ^ 1]) for i in range(60)])
+    assert compared == [30]
+
+
 def test_fifty_thousand_reprints_are_not_paired(spark):
     articles = spark.range(50_001).selectExpr("id AS article_id", "IF(id = 0, 'other', 'same story') AS body")
     assert find_related(articles).count() == 5 * 50_000
