@@ -1,40 +1,97 @@
 """Statistics of words that stand next to or near each other."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitemill.operators.joins import lookup, with_group_totals
+from sitemill.functions.text import phrase
+from sitemill.operators.joins import lookup
+from sitemill.operators.phrases import Piece, pieces_of, word_hashes
 from sitemill.operators.terms import word_runs
-from sitemill.plans.sizing import spread
+from sitemill.plans.sizing import input_bytes, shuffle_width, spread
+from sitemill.plans.tasks import Batches, Columns, as_lists, map_batches, pack, stream_groups, unpack
 from sitemill.sources.tables import read_table, read_texts
 
+_PARCELS = "shard bigint, lines binary, n_bytes bigint, counts binary"
+_NGRAMS = "ngram string, ngram_size int, n bigint, relative_frequency double"
+_COUNT = np.dtype("<u4")
+_INPUT_PER_SHARD = 2 * 1024**2
+_UNPACKED_AT_ONCE = 16 * 1024**2
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def count_ngrams(documents: DataFrame, longest: int = 3) -> DataFrame:
     """Count the sequences of 2 to `longest` words.
 
     `relative_frequency` is the probability of a sequence's last word given the words before it.
+
+    Sequences are dealt to shards by those words, their context, so one shuffle brings together both the
+    counts and their totals. Tasks send each shard a compressed parcel of what they have counted. The
+    shards grow in number with the input, and no context has more sequences than there are distinct words.
     """
-    sequences = [
-        F.struct(
-            F.concat_ws(" ", *(f"word_{i}" for i in range(1, size))).alias("context"),
-            F.col(f"word_{size}").alias("word"),
-            F.lit(size).alias("ngram_size"),
-        )
-        for size in range(2, longest + 1)
-    ]
-    counts = (
-        word_runs(documents, "text", longest)
-        .select(F.inline(F.array(*sequences)))
-        .where(F.col("word").isNotNull())
-        .groupBy("context", "word", "ngram_size")
-        .agg(F.count("*").alias("n"))
-    )
-    return with_group_totals(counts, ["context"], context_n=F.sum("n")).select(
-        F.concat_ws(" ", "context", "word").alias("ngram"),
-        "ngram_size",
-        "n",
-        (F.col("n") / F.col("context_n")).alias("relative_frequency"),
-    )
+    shards = max(input_bytes(documents) // _INPUT_PER_SHARD, shuffle_width(documents.sparkSession))
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for piece in pieces_of(batches, "phrase"):
+            yield from _parcels(piece, longest, shards)
+
+    parcels = map_batches(documents.select(phrase("text").alias("phrase")), count, _PARCELS)
+    return stream_groups(parcels, "shard", partial(_frequencies, shards), _NGRAMS)
+
+
+def _parcels(piece: Piece, longest: int, shards: int) -> Iterator[Columns]:
+    """The distinct sequences of a piece as `lines`, with their `counts`. Each size has its own `shards`."""
+    vocabulary, hashes = piece.vocabulary.cast(pa.string()), word_hashes(piece.vocabulary)
+    starts, sequences, codec = np.arange(len(piece.codes)), piece.codes, pa.Codec("zstd")
+    room = np.cumsum(np.bincount(piece.owners))[piece.owners] - starts
+    for size in range(2, min(longest, room.max()) + 1):
+        fits = room[starts] >= size
+        starts = starts[fits]
+        extended = sequences[fits] * len(vocabulary) + piece.codes[starts + size - 1]
+        _, sequences, counts = np.unique(extended, return_inverse=True, return_counts=True)
+        examples, contexts = np.empty(len(counts), np.int64), np.zeros(len(counts), np.uint64)
+        examples[sequences] = starts
+        for step in range(size - 1):
+            contexts = contexts * _HASH_FACTOR + hashes[piece.codes[examples + step]]
+        homes = (contexts % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        order, (filled, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
+        words = (vocabulary.take(piece.codes[examples[order] + step]) for step in range(size))
+        lines = pc.binary_join(as_lists(pc.binary_join_element_wise(*words, " "), sizes), "\n")
+        yield {
+            "shard": size * shards + filled.astype(np.int64),
+            "lines": [codec.compress(text.as_buffer(), asbytes=True) for text in lines],
+            "n_bytes": pc.binary_length(lines),
+            "counts": pack(counts[order].astype(_COUNT), sizes),
+        }
+
+
+def _frequencies(shards: int, parcels: Batches) -> Iterator[Columns]:
+    """Add up the parcels of one shard, holding only its distinct sequences and a few parcels at a time."""
+    ngrams, counts, codec = pa.array([], pa.string()), np.zeros(0), pa.Codec("zstd")
+    for batch in parcels:
+        size = batch["shard"][0].as_py() // shards
+        numbers = np.cumsum(batch["n_bytes"].to_numpy()) // max(_UNPACKED_AT_ONCE, ngrams.nbytes)
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(numbers)) + 1), len(batch)]):
+            some = batch[start:end]
+            packed = zip(some["lines"].to_pylist(), some["n_bytes"].to_pylist())
+            lines = pa.array([codec.decompress(*parcel, asbytes=True) for parcel in packed], pa.string())
+            coded = pa.concat_arrays([ngrams, pc.split_pattern(lines, "\n").flatten()]).dictionary_encode()
+            counts = np.concatenate([counts, unpack(some["counts"], _COUNT)[0]])
+            ngrams, counts = coded.dictionary, np.bincount(coded.indices.to_numpy(), counts)
+    contexts = pc.list_element(pc.split_pattern(ngrams, " ", max_splits=1, reverse=True), 0)
+    contexts = contexts.dictionary_encode().indices.to_numpy()
+    yield {
+        "ngram": ngrams,
+        "ngram_size": np.full(len(ngrams), size, np.int32),
+        "n": counts.astype(np.int64),
+        "relative_frequency": counts / np.bincount(contexts, counts)[contexts],
+    }
 
 
 def count_cooccurrences(documents: DataFrame, distance: int = 2) -> DataFrame:
