@@ -33,12 +33,9 @@ def exact_neighbours(queries: pa.Table, vectors: DataFrame, k: int) -> DataFrame
             others = unit_vectors(batch)
             for rows in in_chunks(np.arange(len(units)), len(batch) + k):
                 best.offer(rows, batch["vec_id"].to_numpy(), units[rows] @ others.T)
-        filled = np.nonzero(np.isfinite(best.scores))
-        yield {
-            "vec_id": query_ids[filled[0]],
-            "neighbour_id": best.ids[filled],
-            "similarity": best.scores[filled],
-        }
+        ids, scores = best.result()
+        filled = np.nonzero(np.isfinite(scores))
+        yield {"vec_id": query_ids[filled[0]], "neighbour_id": ids[filled], "similarity": scores[filled]}
 
     found = map_batches(
         spread(vectors, "vec_id"), compare, "vec_id bigint, neighbour_id bigint, similarity double"

@@ -41,7 +41,9 @@ class Quantizer:
 
 def closeness(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """A score for each point and each of the others that rises as their distance falls."""
-    return points @ others.T - (others**2).sum(axis=1) / 2
+    scores = points @ others.T
+    scores -= (others**2).sum(axis=1) / 2
+    return scores
 
 
 def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:

@@ -10,7 +10,7 @@ from sitemill.sources.store import StoredTable
 from sitemill.sources.tables import read_table
 from sitemill.vectors import index as index_module
 from sitemill.vectors.components import Components
-from sitemill.vectors.index import VectorIndex
+from sitemill.vectors.index import BestSoFar, VectorIndex
 from sitemill.vectors.live_index import LiveVectorIndex
 from sitemill.vectors.usable import Vectors
 from tests.comparison import assert_rows, run_sql
@@ -108,6 +108,25 @@ def test_few_equal_or_extreme_vectors_have_all_their_neighbours(spark, tmp_path,
     assert recall_of(neighbours, np.arange(len(vectors)), vectors) == 1
 
 
+def test_few_of_the_offered_scores_are_ranked_and_the_best_are_kept(monkeypatch):
+    scores = np.random.default_rng(32).random((50, 20_000), np.float32)
+    np.fill_diagonal(scores, 2)
+    ranked, argpartition = [], np.argpartition
+
+    def counting(values, *arguments, **options):
+        ranked.append(values.size)
+        return argpartition(values, *arguments, **options)
+
+    monkeypatch.setattr(np, "argpartition", counting)
+    best = BestSoFar(np.arange(50), 10)
+    for ids in np.split(np.arange(20_000), [5, 12, *range(100, 20_000, 100)]):
+        best.offer(np.arange(50), ids, scores[:, ids])
+    assert sum(ranked) < scores.size / 10
+    ids, kept = best.result()
+    assert (np.take_along_axis(scores, ids, 1) == kept).all()
+    assert (np.sort(kept) == np.sort(scores)[:, -11:-1]).all()
+
+
 def test_a_stored_index_answers_new_queries(spark, tmp_path, output):
     assert JOBS["embedding_neighbours"](spark, write_vectors(tmp_path, [[3.0, 4.0]]), output).isEmpty()
     queries = frame(spark, "vec_id bigint, vector array<float>", [(7, [1.0, 0.0]), (0, [3.0, 4.0])])
