@@ -19,6 +19,9 @@ from sitemill.operators.chains import follow_chains
 from sitemill.operators.joins import lookup, probe, salted_lookup
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
+# Every broadcast passes through the driver, and there are two in each pass.
+_MOST_BROADCAST_ROWS = 2**16
+
 
 @releases_working_tables
 def core_numbers(graph: LinkGraph, block_edges: int = 1_000_000) -> DataFrame:
@@ -45,23 +48,40 @@ def _settled_bounds(edges: DataFrame, first: DataFrame) -> DataFrame:
     told = salted_lookup(edges, first, ["node"], ["neighbour"])
     told = told.selectExpr("neighbour AS node", "bound AS level", "1 AS neighbours")
     sunk = _h_indices(tallies.append(_summed(told)), bound="neighbours")
-    sunk = first.toDF("node", "before").join(sunk, "node")
+    sunk, marks = first.toDF("node", "before").join(sunk.hint("merge"), "node"), Checkpoint()
     while True:
         sunk = bounds.append(sunk.where("bound < before"), sunk=F.count("*"))
         if not bounds.metrics["sunk"]:
             every_bound = first.union(bounds.read().select("node", "bound"))
             return every_bound.groupBy("node").agg(F.min("bound").alias("bound"))
-        told = probe(edges, sunk, ["node"]).selectExpr(
+        told = _joined(edges, sunk, "node", bounds.metrics["sunk"]).selectExpr(
             "neighbour AS node", "stack(2, before, -1, bound, 1) AS (level, neighbours)"
         )
-        earlier, corrections = tallies.read(), tallies.append(_summed(told))
-        earlier = probe(earlier, corrections.select("node"), ["node"], "left_semi")
+        earlier, corrections = tallies.read(), tallies.append(_summed(told), n_rows=F.count("*"))
+        earlier = _of_nodes(earlier, corrections.select("node"), tallies.metrics["n_rows"], marks)
         counted = earlier.withColumn("before", F.col("neighbours")).union(
             corrections.withColumn("before", F.lit(0))
         )
         sunk = _h_indices(counted, before="before", bound="neighbours")
 
 
+def _joined(table: DataFrame, written: DataFrame, key: str, n_written: int) -> DataFrame:
+    """Probe `table` with a few `written` rows. Many are shuffled, so that the driver never sees them."""
+    if n_written <= _MOST_BROADCAST_ROWS:
+        return probe(table, written, [key])
+    return lookup(table, written.hint("shuffle_hash"), key)
+
+
+def _of_nodes(tallies: DataFrame, nodes: DataFrame, n_rows: int, state: Checkpoint) -> DataFrame:
+    """The tallies of the `nodes`, which may repeat. Many are first packed as bits, up to 64 in a row."""
+    if n_rows <= _MOST_BROADCAST_ROWS:
+        return probe(tallies, nodes, ["node"], "left_semi")
+    stretch, bit = F.shiftright("node", 6).alias("stretch"), F.expr("shiftleft(1L, int(node & 63))")
+    marks = state.save(nodes.groupBy(stretch).agg(F.bit_or(bit).alias("marks")), n_rows=F.count("*"))
+    marked = _joined(tallies.select("*", stretch), marks, "stretch", state.metrics["n_rows"])
+    return marked.where(F.col("marks").bitwiseAND(bit) != 0).select(*tallies.columns)
+
+
 def _summed(tallies: DataFrame) -> DataFrame:
     summed = tallies.groupBy("node", "level").agg(F.sum("neighbours").alias("neighbours"))
     return summed.where("neighbours != 0")

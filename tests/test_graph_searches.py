@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitemill.catalog import JOBS
+from sitemill.graph import cores as cores_module
 from sitemill.graph import path_shares, suggestions
 from sitemill.graph.betweenness import betweenness
 from sitemill.graph.cores import core_numbers
@@ -106,6 +107,21 @@ def test_peeling_a_block_equals_lowering_its_h_indices_until_they_rest(links, bl
     assert list(zip(*peel(*edges.T))) == [(node, bounds[node]) for node in block]
 
 
+def test_wide_passes_over_cores_broadcast_a_bounded_number_of_rows(spark, as_if_large, monkeypatch):
+    links = [(3 * a - 90, 3 * b - 90) for a, b in zipf_links(70, 5)]
+    graph = LinkGraph(spark.range(-90, 120, 3).toDF("node"), graph_of(spark, 0, links).links)
+    expected, broadcast = core_numbers(graph).collect(), []
+
+    def counting(written):
+        broadcast.append(written.count())
+        return F.broadcast(written)
+
+    monkeypatch.setattr(joins, "broadcast_if_small", counting)
+    monkeypatch.setattr(cores_module, "_MOST_BROADCAST_ROWS", 5)
+    assert_rows(core_numbers(graph, block_edges=60), expected)
+    assert 0 < max(broadcast) <= 5
+
+
 def test_a_long_cascade_within_a_block_takes_no_pass(spark, appended):
     band = [(node, node + step) for node in range(5_000) for step in (1, 2, 3) if node + step < 5_000]
     cores = core_numbers(graph_of(spark, 5_000, band))
