@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.graph.links import LinkGraph
-from sitemill.graph.path_shares import added_up, shares_by_joins, shares_in_tasks
+from sitemill.graph.path_shares import added_up, shares_in_blocks, shares_in_tasks
 from sitemill.plans.workspace import Checkpoint, releases_working_tables
 
 # Every estimate's error should stay below the floor plus a share of its value, by four standard errors.
@@ -28,14 +28,14 @@ def betweenness(
     Otherwise about `first_searches` are drawn, and doubled until the estimates are precise. These have
     no bias, and a node on no shortest path always gets 0.
 
-    A graph of up to `task_links` links is sent to the tasks, and a larger one is searched by joins.
+    A graph of up to `task_links` links is sent to the tasks, and a larger one is searched in blocks.
     That changes the cost and not the result.
 
     `of_links` gives each link's mean share of the paths between any two nodes, its own ends included.
     """
     n_nodes, carriers = graph.nodes.count(), graph.links if of_links else graph.nodes
     n_pairs = (n_nodes - 1) * (n_nodes if of_links else n_nodes - 2)
-    shares = shares_in_tasks if graph.links.count() <= task_links else shares_by_joins
+    shares = shares_in_tasks if graph.links.count() <= task_links else shares_in_blocks
     everyone = graph.nodes.selectExpr("node AS source", "explode(array(true, false)) AS is_forward")
     ticket = F.pmod(F.xxhash64(F.lit(seed), "source", "is_forward"), F.lit(2 * n_nodes))
     sums, estimate = carriers.selectExpr("*", "0D AS total", "0D AS squares"), F.lit(0.0)

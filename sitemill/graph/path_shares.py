@@ -1,9 +1,10 @@
 """What each node or link carries of the shortest paths that searches from some nodes find (Brandes, 2001).
 
-A search runs along the links or against them. It credits a node with its share of the paths to each
-target, times how far along those paths the node lies (Geisberger, Sanders and Schultes, ALENEX 2008).
-The searches from a path's two ends thus give its whole share together, and no node gains much from
-happening to lie next to a sampled source. A link lies halfway between its ends.
+A search runs along the links or against them, so a path is found from both of its ends. A node's or link's
+share of it is credited to the search from the farther end, and to each by half if they are equally far
+(after the bisection scaling of Geisberger, Sanders and Schultes, ALENEX 2008). Distances of three steps
+and more count as equal. Whatever lies next to a sampled source carries its paths to nearly all nodes.
+Crediting none of those rare, huge amounts lets a small sample be precise.
 
 Both functions take `searches` of `source` and `is_forward`, and return rows of a `node` with a `total`
 of credits and of their `squares`, to be added up. They give the same sums. The shares `of_links` have
@@ -11,26 +12,26 @@ of credits and of their `squares`, to be added up. They give the same sums. The
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitemill.graph.frontiers import improvements
-from sitemill.operators.joins import probe, salted_lookup
+from sitemill.graph.block_searches import BlockedGraph, carrier_columns, search_together, shares_schema
+from sitemill.graph.bundles import DISTANCES, add_credits, link_credits, node_credits, pass_back
 from sitemill.plans.tasks import Batches, Columns, map_batches, offsets_of, ranges_of
-from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
+from sitemill.plans.workspace import Checkpoint, releases_working_tables, working_tables
 
 _CELLS_AT_ONCE = 2**21
-_SEARCHES_AT_ONCE = 256
+_BLOCK_LINKS = 2**20
+_SEARCHES_AT_ONCE = 2_048
 _SEARCH = ["source", "is_forward"]
 
 
 def shares_in_tasks(links: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
     """Deal the searches to tasks that each hold all links. The caller checks that those are few enough."""
     ids, ends = np.unique(np.array(links.toArrow().columns, np.int64), return_inverse=True)
-    names = _carrier_columns(of_links)
+    names = carrier_columns(of_links)
 
     def search(batches: Batches) -> Iterator[Columns]:
         carriers = ids[ends] if of_links else ids[None]
@@ -43,25 +44,28 @@ def shares_in_tasks(links: DataFrame, searches: DataFrame, of_links: bool) -> Da
                 sources = np.flatnonzero(np.isin(ids, wanted))
                 for first in range(0, len(sources), at_once):
                     places, credits = _credits(starts, targets, sources[first : first + at_once], of_links)
-                    places = order[places] if of_links else places
-                    totals += [np.bincount(places, credits**power, totals.shape[1]) for power in (1, 2)]
+                    add_credits(totals, order[places] if of_links else places, credits)
         carries = totals[0] > 0
         yield dict(zip([*names, "total", "squares"], [*carriers[:, carries], *totals[:, carries]]))
 
     tasks = searches.repartition(searches.sparkSession.sparkContext.defaultParallelism, *_SEARCH)
-    carrier = ", ".join(f"{name} bigint" for name in names)
-    return map_batches(tasks, search, f"{carrier}, total double, squares double")
+    return map_batches(tasks, search, shares_schema(of_links))
 
 
 @releases_working_tables
-def shares_by_joins(links: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
-    """Search a graph of any size by joins. The working tables hold a few hundred searches at a time."""
-    ways = links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (node, next, is_forward)")
-    ways, groups = materialize(ways.orderBy("node", "next")), searches.count() // _SEARCHES_AT_ONCE + 1
-    group, sums = F.pmod(F.hash(*_SEARCH), F.lit(groups)), Journal(added_up)
-    for number in range(groups):
-        sums.append(added_up(_search_together(ways, searches.where(group == number), of_links)))
-    return sums.read()
+def shares_in_blocks(links: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
+    """Search a graph of any size in blocks. The working tables hold a few thousand searches at a time."""
+    graph, state = BlockedGraph.of(links, links.count() // _BLOCK_LINKS + 1), Checkpoint()
+    sums = links.sparkSession.createDataFrame([], shares_schema(of_links))
+    for is_forward, count in searches.groupBy("is_forward").count().collect():
+        alike = searches.where(F.col("is_forward") == is_forward)
+        groups = max(round(count / _SEARCHES_AT_ONCE), 1)
+        for number in range(groups):
+            group = alike.where(F.pmod(F.hash("source"), F.lit(groups)) == number)
+            with working_tables() as keep:
+                found = search_together(graph, group, is_forward, of_links)
+                sums = keep(state.save(added_up(sums.union(found))))
+    return sums
 
 
 def added_up(shares: DataFrame) -> DataFrame:
@@ -69,59 +73,6 @@ def added_up(shares: DataFrame) -> DataFrame:
     return shares.groupBy(shares.drop(*amounts).columns).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
-def _carrier_columns(of_links: bool) -> list[str]:
-    return ["src", "dst"] if of_links else ["node"]
-
-
-@releases_working_tables
-def _search_together(ways: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
-    """Advance the searches by one join for each step out, and one for each step back."""
-    reached = Journal(lambda rows: rows.orderBy("node"))
-
-    def passed_on(rows: DataFrame, over: DataFrame, amount: str) -> DataFrame:
-        steps = probe(over, rows, ["node", "is_forward"]).groupBy(F.col("next").alias("node"), *_SEARCH)
-        return steps.agg(F.sum(amount).alias(amount))
-
-    levels, frontier = [], searches.selectExpr("source AS node", *_SEARCH, "1D AS paths", "0 AS hops")
-    while True:
-        frontier = reached.append(frontier, most=F.max("paths"))
-        if not reached.metrics["most"]:
-            break
-        # Only ratios of the numbers of paths matter. Scaling each level keeps them from overflowing.
-        levels.append(frontier.withColumn("scaled", F.col("paths") / reached.metrics["most"]))
-        offers = passed_on(levels[-1], ways, "scaled").withColumn("hops", F.lit(len(levels)))
-        frontier = improvements(
-            offers.withColumnRenamed("scaled", "paths"), reached.read(), ["node", *_SEARCH], "hops"
-        )
-
-    back, state, sums = ways.withColumn("is_forward", ~F.col("is_forward")), Checkpoint(), Journal()
-    received = frontier.selectExpr("node", *_SEARCH, "0D AS per_path")
-    carrier = (f"node AS {name}" for name in _carrier_columns(of_links))
-    sums.append(frontier.selectExpr(*carrier, "0D AS total", "0D AS squares"))
-    for before, level in reversed(list(pairwise(levels))):
-        level = level.join(received, ["node", *_SEARCH], "left")
-        level = state.save(level.withColumn("onward", F.col("scaled") * F.zeroifnull("per_path")))
-        level = level.withColumn("per_path", F.expr("(1 / hops + onward) / paths"))
-        if of_links:
-            credits = _link_credits(back, before, level)
-        else:
-            credits = level.selectExpr("node", "onward * hops AS total")
-        sums.append(added_up(credits.withColumn("squares", F.col("total") ** 2)))
-        received = passed_on(level, back, "per_path")
-    return sums.read()
-
-
-def _link_credits(back: DataFrame, before: DataFrame, level: DataFrame) -> DataFrame:
-    """The credit, as `total`, of each link by which a search came from the level `before` to this one."""
-    steps = probe(back, level.drop("scaled"), ["node", "is_forward"])
-    tails = before.selectExpr("node AS next", *_SEARCH, "scaled")
-    return salted_lookup(steps, tails, ["next", *_SEARCH], ["node"]).selectExpr(
-        "IF(is_forward, next, node) AS src",
-        "IF(is_forward, node, next) AS dst",
-        "scaled * per_path * (hops - 0.5D) AS total",
-    )
-
-
 def _credits(
     starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, of_links: bool
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -143,9 +94,12 @@ def _credits(
         frontier = np.sort(heads)
         frontier = frontier[np.diff(frontier, prepend=-1) > 0]
         levels.append((taken[is_new], tails, heads, frontier))
-    onward, credited = np.zeros(len(log_paths)), []
+    onward, credited = np.zeros((DISTANCES, len(log_paths))), []
     for hops, (taken, tails, heads, level) in reversed(list(enumerate(levels, 1))):
-        carried = np.exp(log_paths[tails] - log_paths[heads]) * (1 / hops + onward[heads])
-        np.add.at(onward, tails, carried)
-        credited.append((taken, carried * (hops - 0.5)) if of_links else (level % size, onward[level] * hops))
+        shares, beyond = np.exp(log_paths[tails] - log_paths[heads]), onward.take(heads, axis=1)
+        pass_back(onward, tails, shares, beyond)
+        if of_links:
+            credited.append((taken, shares * link_credits(beyond, hops)))
+        else:
+            credited.append((level % size, node_credits(onward.take(level, axis=1), hops)))
     return tuple(map(np.concatenate, zip(*credited)))

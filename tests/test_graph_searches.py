@@ -15,6 +15,7 @@ from sitemill.catalog import JOBS
 from sitemill.graph import cores as cores_module
 from sitemill.graph import path_shares, suggestions
 from sitemill.graph.betweenness import betweenness
+from sitemill.graph.bundles import Level, Tile, next_level, step_back
 from sitemill.graph.cores import core_numbers
 from sitemill.graph.distances import shortest_paths
 from sitemill.graph.links import LinkGraph, name_groups, with_end_labels
@@ -22,6 +23,7 @@ from sitemill.graph.peeling import peel
 from sitemill.graph.strong_components import strong_components
 from sitemill.graph.suggestions import suggest_links
 from sitemill.operators import joins
+from sitemill.plans.tasks import offsets_of
 from sitemill.plans.workspace import Journal, materialize
 from tests.comparison import assert_rows
 from tests.plans import measured_work
@@ -190,6 +192,41 @@ def test_a_small_first_sample_grows_until_betweenness_is_precise(spark, large_da
     assert (exact == 0).any() and not estimated[exact == 0].any()
 
 
+def test_searches_of_a_large_graph_shuffle_no_row_for_each_search_and_node(spark):
+    graph = graph_of(spark, 300, zipf_links(300, 30))
+    with measured_work(spark) as work:
+        found = betweenness(graph, exact=True, task_links=0)
+    assert_rows(found, betweenness(graph, exact=True).collect())
+    assert work["shuffled"] < 2 * 300 * 300 / 5
+
+
+@pytest.mark.parametrize("of_links", [False, True])
+def test_some_searches_over_many_blocks_equal_those_in_tasks(spark, as_if_large, monkeypatch, of_links):
+    monkeypatch.setattr(path_shares, "_BLOCK_LINKS", 2_000)
+    links = [((a - 200) << 40, (b - 200) << 40) for a, b in [*zipf_links(400, 20), (400, 0), (0, 401)]]
+    nodes = spark.range(-200 << 40, 205 << 40, 1 << 40)
+    searches = nodes.selectExpr("id AS source", "hash(id) > 0 AS is_forward")
+    arguments = graph_of(spark, 0, links).links, searches.union(searches.limit(5)), of_links
+    expected = path_shares.added_up(path_shares.shares_in_tasks(*arguments)).collect()
+    assert len(set(links)) > 4_000 and len(expected) > 300
+    assert_rows(path_shares.shares_in_blocks(*arguments), expected)
+
+
+def test_a_bundle_counts_many_more_paths_than_a_double_holds_beside_a_search_with_one():
+    links = [(a, a // 3 * 3 + step) for a in range(2_097) for step in (3, 4, 5)]
+    tails, heads = np.array(links + list(pairwise(range(2_100, 2_800)))).T
+    tile, seen = Tile(offsets_of(np.bincount(tails, minlength=2_800)), heads), np.zeros(2_800, np.uint64)
+    seen[0], seen[2_100] = 1, 2**63
+    levels = [Level(seen, np.ones(2, np.uint8))]
+    while len((level := next_level([(tile, levels[-1])], seen)).paths):
+        levels.append(level)
+        seen = seen | level.masks
+    onward = np.zeros((3, 4))
+    for hops in range(699, 0, -1):
+        _, *onward = step_back(tile, levels[hops - 1], levels[hops], np.array(onward), hops, None)
+    assert len(levels) == 700 and np.allclose(onward, [[3, 1], [3, 1], [3 * 697, 697]], rtol=1e-9)
+
+
 def test_strong_components_equal_mutual_reachability(spark, as_if_large):
     chance = random.Random(52)
     links = [(a, min(max(a + chance.randint(-4, 6), 0), 59)) for a in range(60) for _ in range(2)]
