@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitemill.catalog import JOBS
+from sitemill.graph import betweenness as betweenness_module
 from sitemill.graph import cores as cores_module
 from sitemill.graph import path_shares, suggestions
 from sitemill.graph.betweenness import betweenness
@@ -177,6 +178,22 @@ def test_estimated_shares_of_links_are_near_the_exact_ones(spark, large_data):
     assert (errors <= 0.003 + 0.1 * exact).all() and errors.sum() <= 0.15 * exact.sum()
 
 
+def test_precise_shares_of_links_take_a_small_part_of_all_searches(spark, monkeypatch):
+    chance, searched = random.Random(54), []
+    graph = graph_of(spark, 5_000, [(a, chance.randrange(5_000)) for a in range(5_000) for _ in range(8)])
+    exact = np.array(sorted(betweenness(graph, exact=True, of_links=True).collect()))[:, 2]
+
+    def counting(links, searches, of_links):
+        searched.append(searches.count())
+        return path_shares.shares_in_tasks(links, searches, of_links)
+
+    monkeypatch.setattr(betweenness_module, "shares_in_tasks", counting)
+    found = betweenness(graph, first_searches=256, of_links=True)
+    errors = np.abs(np.array(sorted(found.collect()))[:, 2] - exact)
+    assert (errors <= 0.003 + 0.1 * exact).all() and errors.sum() <= 0.15 * exact.sum()
+    assert sum(searched) < 1_200
+
+
 def test_betweenness_with_more_shortest_paths_than_a_double_can_count(spark):
     links = [(a, a // 3 * 3 + step) for a in range(2_097) for step in (3, 4, 5)]
     expected = [(node, 3 * (node // 3) * (699 - node // 3) / (2_099 * 2_098)) for node in range(2_100)]
