@@ -1,22 +1,25 @@
 """Searches over a graph that is cut into blocks, with one shuffle for each step out and each step back.
 
 Nodes are dealt to blocks by their hash. A block holds the links that arrive at its nodes, as one tile for
-each block that they come from. A task serves one block and one lane, which is a share of the bundles of
+each block that they come from. Searches against the links run at the same time, in a second set of blocks
+that holds the reversed links. A task serves one block and one lane, which is a share of the bundles of
 searches. It holds the block's links, while the bundles pass one at a time. These parcels travel:
 
 - `tile`: the links from the block `peer`; `route`: the own nodes that are the tails of a tile of `peer`.
+- `leans`: those of a tile's links, if links are credited.
 - `level`: the own nodes just reached; `offer`: the part of `peer`'s level on its route to this block.
 - `start`: the sources of a bundle; `seen`: the nodes that its searches have reached so far.
-- `onward`: the shares of paths that `peer` returns for an offer.
-- `credits`: sums for a block's nodes or a tile's links; `names`: the ids of those. Their turn is not a
-  bundle but that block or tile, and `peer` tells apart the steps and lanes that made the sums.
+- `onward`: the shares of paths that `peer` returns for an offer, without their zeros.
+- `sums`: a task's credits so far, for its block's nodes or for the links of the tile from `peer`.
+- `credits`: those sums after the last step; `names`: the ids of their nodes or links. Their turn is not
+  a bundle but that block or tile, and `peer` tells apart the lanes that made the sums.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,36 +32,61 @@ from sitemill.graph.bundles import (
     Level,
     Tile,
     add_credits,
-    cells_of,
     next_level,
     node_credits,
     step_back,
 )
+from sitemill.graph.leans import node_reaches
 from sitemill.graph.links import with_end_labels
 from sitemill.plans.parcels import PARCEL_ROWS, Parcel, deliver
-from sitemill.plans.tasks import Batches, Columns, equal_runs, offsets_of, stream_groups
+from sitemill.plans.tasks import Batches, Columns, equal_runs, map_batches, offsets_of, stream_groups
 from sitemill.plans.workspace import Checkpoint, Journal, materialize, releases_working_tables
 
 # The turn of the parcels that serve all bundles.
 _HELD = -1
+# Two or three of a search's steps reach most of its nodes. Bundles start in waves, one step apart, so that
+# no shuffle holds those steps of all of them.
+_WAVES = 8
 _Mail = dict[str, dict[int, tuple[np.ndarray, ...]]]
 
 
 @dataclass(frozen=True)
 class BlockedGraph:
-    """`places` labels each linked node with a `block` and a `place` in it. `links` has both ends' labels."""
+    """`places` labels each linked node with a `block` and a `place` in it.
+
+    `layout` has the tiles, routes, leans and names of that many `blocks` for each direction.
+    """
 
     places: DataFrame
-    links: DataFrame
+    layout: DataFrame
     blocks: int
+    steps: "_Steps"
 
     @classmethod
-    def of(cls, links: DataFrame, blocks: int) -> "BlockedGraph":
-        nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct()
+    def of(cls, links: DataFrame, fewest_blocks: int, of_links: bool) -> "BlockedGraph":
+        """Each direction gets half of the cores, and blocks and lanes that keep them all busy."""
+        cores = max(links.sparkSession.sparkContext.defaultParallelism // 2, 1)
+        blocks = next(n for n in count(fewest_blocks) if cores % n == 0 or n % cores == 0)
+        steps = _Steps(max(cores // blocks, 1), of_links)
+        if of_links:
+            nodes = node_reaches(links)
+        else:
+            nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct()
         nodes = nodes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
         place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
-        places = materialize(nodes.select("node", F.struct("block", place.alias("place")).alias("label")))
-        return cls(places, materialize(with_end_labels(links, places)), blocks)
+        label = F.struct(*nodes.drop("node").columns, place.alias("place"))
+        places = materialize(nodes.select("node", label.alias("label")))
+
+        def way(tail: str, head: str, first_block: int, lean: str) -> str:
+            ends = (f"{end}_label.block + {first_block}, {end}_label.place" for end in (tail, head))
+            return ", ".join([*ends, f"src, dst, {lean}" if of_links else head])
+
+        along = way("src", "dst", 0, "dst_label.ahead - src_label.behind")
+        against = way("dst", "src", blocks, "src_label.behind - dst_label.ahead")
+        ways = with_end_labels(links, places).selectExpr(f"stack(2, {along}, {against})")
+        ways = ways.toDF("peer", "tail", "block", "head", *(["src", "dst", "lean"] if of_links else ["node"]))
+        layout = map_batches(ways.repartitionById(2 * blocks, "block"), steps.lay_out, PARCEL_ROWS)
+        return cls(places, materialize(layout), blocks, steps)
 
 
 def carrier_columns(of_links: bool) -> list[str]:
@@ -70,34 +98,30 @@ def shares_schema(of_links: bool) -> str:
 
 
 @releases_working_tables
-def search_together(graph: BlockedGraph, searches: DataFrame, is_forward: bool, of_links: bool) -> DataFrame:
-    """The sums of credits and of their squares, for a few thousand `searches` in one direction."""
-    lanes = -(-searches.sparkSession.sparkContext.defaultParallelism // graph.blocks)
-    steps, tasks = _Steps(lanes, of_links), lanes * graph.blocks
-
-    tail, head = ("src", "dst") if is_forward else ("dst", "src")
-    ids = ["src", "dst"] if of_links else [head]
-    ways = graph.links.select(f"{tail}_label.*", f"{head}_label.*", *ids)
-    ways = ways.toDF("peer", "tail", "block", "head", *carrier_columns(of_links))
-    layout = materialize(stream_groups(ways, "block", steps.lay_out, PARCEL_ROWS))
-    every_lane = F.explode(F.sequence("task", F.col("task") + lanes - 1))
-    held = _only(layout, "tile", "route").withColumn("task", every_lane)
-
-    starts = graph.places.join(F.broadcast(searches.distinct()), F.expr("node = source"))
-    starts = starts.select("label.*", F.row_number().over(Window.partitionBy("is_forward").orderBy("node")))
+def search_together(graph: BlockedGraph, searches: DataFrame) -> DataFrame:
+    """Sums of credits and of their squares for a few thousand `searches`, in one row for each direction."""
+    steps, tasks = graph.steps, 2 * graph.blocks * graph.steps.lanes
+    every_lane = F.explode(F.sequence("task", F.col("task") + steps.lanes - 1))
+    held = _only(graph.layout, "tile", "route", "leans").withColumn("task", every_lane)
+
+    starts = graph.places.join(F.broadcast(searches.distinct()), F.expr("node = source")).selectExpr(
+        f"label.block + if(is_forward, 0, {graph.blocks}) AS block",
+        "label.place",
+        "row_number() OVER (PARTITION BY is_forward ORDER BY node) AS number",
+    )
     latest, levels, reached = stream_groups(starts, "block", steps.start, PARCEL_ROWS), [], Journal()
-    while not levels or reached.metrics["offers"]:
-        found = deliver(held.union(_only(latest, "start", "seen", "offer")), tasks, steps.advance)
-        levels.append(latest := reached.append(found, offers=F.count_if(F.col("kind") == "offer")))
+    while not levels or reached.metrics["open"]:
+        mail = _only(held, "tile", "route").union(_only(latest, "start", "seen", "offer"))
+        found = deliver(mail, tasks, partial(steps.advance, len(levels)))
+        levels.append(latest := reached.append(found, open=F.count_if(F.col("kind").isin("start", "offer"))))
 
-    state, credits = Checkpoint(), Journal()
-    credits.append(_only(layout, "names"))
-    for hops in range(len(levels) - 1, 0, -1):
-        mail = _only(levels[hops], "level").union(_only(levels[hops - 1], "offer"))
-        mail = held.union(mail).union(_only(latest, "onward"))
-        latest = state.save(deliver(mail, tasks, partial(steps.retreat, hops)))
-        credits.append(_only(latest, "credits"))
-    return deliver(credits.read(), tasks, steps.name_credits, shares_schema(of_links))
+    state = Checkpoint()
+    for step in range(len(levels) - 1, 0, -1):
+        mail = _only(levels[step], "level").union(_only(levels[step - 1], "offer"))
+        mail = held.union(mail).union(_only(latest, "onward", "sums"))
+        latest = state.save(deliver(mail, tasks, partial(steps.retreat, step)))
+    credits = _only(latest, "credits").union(_only(graph.layout, "names"))
+    return deliver(credits, tasks, steps.name_credits, shares_schema(steps.of_links))
 
 
 @dataclass(frozen=True)
@@ -108,7 +132,10 @@ class _Steps:
     of_links: bool
 
     def lay_out(self, batches: Batches) -> Iterator[Columns]:
-        ways = pa.concat_batches(list(batches))
+        """The batches are the links of one block."""
+        if not (batches := list(filter(len, batches))):
+            return
+        ways = pa.concat_batches(batches)
         ways = ways.take(np.lexsort([ways[name].to_numpy() for name in ("head", "tail", "peer")]))
         block = ways["block"][0].as_py()
         for links in equal_runs(ways, "peer"):
@@ -117,6 +144,7 @@ class _Steps:
             yield Parcel(self._task(block, 0), _HELD, "tile", peer, tile).rows()
             yield Parcel(self._task(peer, 0), _HELD, "route", block, (tails,)).rows()
             if self.of_links:
+                yield Parcel(self._task(block, 0), _HELD, "leans", peer, (links["lean"].to_numpy(),)).rows()
                 yield self._send(block, peer, "names", 0, (links["src"].to_numpy(), links["dst"].to_numpy()))
         if not self.of_links:
             heads = ways["head"].to_numpy()
@@ -131,9 +159,12 @@ class _Steps:
             own = bundles == bundle
             yield self._send(block, bundle, "start", block, (places[own], bits[own]))
 
-    def advance(self, task: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
-        block, size = task // self.lanes, 0
-        for held, bundle, mail in _by_bundle(parcels):
+    def advance(self, step: int, task: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+        block, size, held = task // self.lanes, 0, defaultdict(dict)
+        for bundle, mail in _by_bundle(parcels, held):
+            if self._hops(step, bundle) < 0:
+                yield self._send(block, bundle, "start", block, mail["start"][block])
+                continue
             size = size or 1 + max(arrays[-1].max() for kind in held.values() for arrays in kind.values())
             (seen,) = mail["seen"].get(block, [np.zeros(size, np.uint64)])
             if mail["start"]:
@@ -150,31 +181,38 @@ class _Steps:
                     if len((offer := level.at(route)).paths):
                         yield self._send(peer, bundle, "offer", block, offer)
 
-    def retreat(self, hops: int, task: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
-        (block, lane), sums = divmod(task, self.lanes), {}
+    def retreat(self, step: int, task: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+        (block, lane), held, sums = divmod(task, self.lanes), defaultdict(dict), {}
 
         def sums_of(peer: int, size: int) -> np.ndarray:
-            return sums[peer] if peer in sums else sums.setdefault(peer, np.zeros((2, size)))
+            if peer not in sums:
+                sums[peer] = np.array(held["sums"].pop(peer)) if peer in held["sums"] else np.zeros((2, size))
+            return sums[peer]
 
-        for held, bundle, mail in _by_bundle(parcels):
-            if not mail["level"]:
+        for bundle, mail in _by_bundle(parcels, held):
+            if (hops := self._hops(step, bundle)) < 1 or not mail["level"]:
                 continue
             level = Level(*mail["level"][block])
-            onward = np.zeros((DISTANCES, len(level.paths)))
-            for peer, (masks, *returned) in mail.pop("onward", {}).items():
-                cells = cells_of(level.masks, *held["route"][peer], masks)
-                for row, shares in zip(onward, returned):
-                    np.add.at(row, cells, shares)
+            onward = np.zeros((DISTANCES, len(level.paths)), order="F")
+            for peer, (leads_on, *returned) in mail.pop("onward", {}).items():
+                cells = _flagged(level.cells_at(*held["route"][peer]), leads_on)
+                for row, flags, shares in zip(onward, returned[::2], returned[1::2]):
+                    np.add.at(row, _flagged(cells, flags), shares)
             if not self.of_links:
                 nodes = np.repeat(np.arange(len(level.masks)), np.bitwise_count(level.masks))
                 add_credits(sums_of(block, len(level.masks)), nodes, node_credits(onward, hops))
             for peer, offer in mail["offer"].items():
                 tile = Tile(*held["tile"][peer])
                 link_sums = sums_of(peer, len(tile.heads)) if self.of_links else None
-                returned = step_back(tile, Level(*offer), level, onward, hops, link_sums)
+                (leans,) = held["leans"].get(peer, [None])
+                leads_on, *rows = step_back(tile, Level(*offer), level, onward, hops, link_sums, leans)
+                returned = np.packbits(leads_on), *chain.from_iterable(map(_without_zeros, rows))
                 yield self._send(peer, bundle, "onward", block, returned)
-        for peer, credits in sums.items():
-            yield self._send(block, peer, "credits", hops * self.lanes + lane, tuple(credits))
+        for peer, credits in (held["sums"] | sums).items():
+            if step > 1:
+                yield Parcel(task, _HELD, "sums", peer, tuple(credits)).rows()
+            else:
+                yield self._send(block, peer, "credits", lane, tuple(credits))
 
     def name_credits(self, _: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
         """Kinds arrive in alphabetical order, so the names follow all the credits that they belong to."""
@@ -189,6 +227,10 @@ class _Steps:
                 yield dict(zip([*carrier_columns(self.of_links), "total", "squares"], columns))
             sums = 0
 
+    def _hops(self, step: int, bundle: int) -> int:
+        """How far the bundle's searches are from their sources. It is negative until they start."""
+        return step - bundle // self.lanes % _WAVES
+
     def _task(self, block: int, turn: int) -> int:
         return block * self.lanes + turn % self.lanes
 
@@ -200,12 +242,22 @@ def _only(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
-def _by_bundle(parcels: Iterator[Parcel]) -> Iterator[tuple[_Mail, int, _Mail]]:
-    """Each bundle between the arrays that are held for all and its own, both by kind and peer."""
-    held = defaultdict(dict)
+def _without_zeros(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed flags for the values that aren't zero, and those values."""
+    is_kept = values != 0
+    return np.packbits(is_kept), values if is_kept.all() else values.compress(is_kept)
+
+
+def _flagged(values: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    is_kept = np.unpackbits(flags, count=len(values)).view(bool)
+    return values if is_kept.all() else values.compress(is_kept)
+
+
+def _by_bundle(parcels: Iterator[Parcel], held: _Mail) -> Iterator[tuple[int, _Mail]]:
+    """Each bundle with its arrays by kind and peer. Those for all bundles come first, and go into `held`."""
     for bundle, own in groupby(parcels, lambda parcel: parcel.turn):
         mail = held if bundle == _HELD else defaultdict(dict)
         for parcel in own:
             mail[parcel.kind][parcel.peer] = parcel.arrays
         if bundle != _HELD:
-            yield held, bundle, mail
+            yield bundle, mail

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from sitemill.graph.leans import source_weights
 from sitemill.plans.tasks import offsets_of, ranges_of
 
 BUNDLE_SIZE = 64
@@ -36,9 +37,12 @@ class Level(NamedTuple):
 
     def at(self, nodes: np.ndarray) -> "Level":
         """The part at some nodes, which are given in ascending order."""
-        is_kept = np.zeros(len(self.masks), bool)
-        is_kept[nodes] = True
-        return Level(self.masks[nodes], self.paths[np.repeat(is_kept, np.bitwise_count(self.masks))])
+        return Level(self.masks[nodes], self.paths.take(self.cells_at(nodes)))
+
+    def cells_at(self, nodes: np.ndarray) -> np.ndarray:
+        """Where the cells of that part stand among all."""
+        nodes = nodes.compress((self.masks != 0).take(nodes))
+        return ranges_of(_first_cells(self.masks, nodes), np.bitwise_count(self.masks[nodes]).astype(np.intp))
 
 
 class Crossing:
@@ -77,28 +81,30 @@ def next_level(offers: Sequence[tuple[Tile, Level]], seen: np.ndarray) -> Level:
 
 
 def step_back(
-    tile: Tile, before: Level, level: Level, onward: np.ndarray, hops: int, link_sums: np.ndarray | None
+    tile: Tile,
+    before: Level,
+    level: Level,
+    onward: np.ndarray,
+    hops: int,
+    link_sums: np.ndarray | None,
+    leans: np.ndarray | None = None,
 ) -> tuple[np.ndarray, ...]:
-    """The masks of the cells `before` that lead to the `level` over a tile, then their onward shares.
+    """Whether each cell `before` leads to the `level` over a tile, then the onward shares of those that do.
 
-    Credits of the tile's links and their squares are added to the two rows of `link_sums`, if given.
+    Credits of the tile's links and their squares are added to the two rows of `link_sums`, if given with
+    the links' `leans`. `onward` is read fastest in column-major order, where a cell's shares lie together.
     """
-    crossing, masks = Crossing(tile, before.masks, level.masks), np.zeros_like(before.masks)
-    np.bitwise_or.at(masks, crossing.tails, crossing.masks)
-    paths = before.paths[cells_of(before.masks, np.arange(len(masks)), masks)]
-    returned = np.zeros((DISTANCES, len(paths)))
-    for taken, tails, heads in crossing.steps(masks, level.masks):
-        shares, beyond = _ratios(paths[tails], level.paths[heads]), onward.take(heads, axis=1)
+    crossing, by_cell = Crossing(tile, before.masks, level.masks), np.ascontiguousarray(onward.T)
+    returned = np.zeros((DISTANCES, len(before.paths)))
+    for taken, tails, heads in crossing.steps(before.masks, level.masks):
+        shares = _ratios(before.paths.take(tails), level.paths.take(heads))
+        beyond = by_cell.take(heads, axis=0).T
         pass_back(returned, tails, shares, beyond)
         if link_sums is not None:
-            add_credits(link_sums, crossing.links[taken], shares * link_credits(beyond, hops))
-    return masks, *returned
-
-
-def cells_of(masks: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where the `wanted` bits of some nodes stand among the cells of `masks`."""
-    some = np.flatnonzero(wanted != 0)
-    return np.concatenate([some[:0], *(cells for _, cells in _cells(wanted[some], (masks, nodes[some])))])
+            links = crossing.links[taken]
+            add_credits(link_sums, links, shares * link_credits(beyond, hops, leans.take(links)))
+    leads_on = returned[0] != 0
+    return leads_on, *returned.compress(leads_on, axis=1)
 
 
 def pass_back(onward: np.ndarray, tails: np.ndarray, shares: np.ndarray, beyond: np.ndarray) -> None:
@@ -113,9 +119,10 @@ def node_credits(onward: np.ndarray, hops: int) -> np.ndarray:
     return onward[: distance - 1].sum(axis=0) + onward[distance - 1] / 2
 
 
-def link_credits(beyond: np.ndarray, hops: int) -> np.ndarray | float:
-    """The same for links of step `hops`, from the onward shares of their heads. A head is a target too."""
-    return 1 + node_credits(beyond, hops - 1) if hops > 1 else 0.5
+def link_credits(beyond: np.ndarray, hops: int, leans: np.ndarray) -> np.ndarray:
+    """For links of step `hops`: their heads and the targets `beyond` those, each at the source's weight."""
+    for_head, *weights = source_weights(leans, hops - 1, DISTANCES)
+    return sum(map(np.multiply, weights, beyond), for_head)
 
 
 def add_credits(sums: np.ndarray, places: np.ndarray, credits: np.ndarray) -> None:
@@ -128,7 +135,7 @@ def _cells(wanted: np.ndarray, *sides: tuple[np.ndarray, np.ndarray]) -> Iterato
 
     A side is the masks of all its nodes, and the node that each wanted mask belongs to.
     """
-    sides = [(masks[nodes], offsets_of(np.bitwise_count(masks))[nodes]) for masks, nodes in sides]
+    sides = [(masks[nodes], _first_cells(masks, nodes)) for masks, nodes in sides]
     for first in range(0, len(wanted), _MASKS_AT_ONCE):
         bits = np.unpackbits(wanted[first : first + _MASKS_AT_ONCE].view(np.uint8), bitorder="little")
         bits = np.flatnonzero(bits.view(bool))
@@ -136,6 +143,13 @@ def _cells(wanted: np.ndarray, *sides: tuple[np.ndarray, np.ndarray]) -> Iterato
         yield which, *(starts[which] + np.bitwise_count(masks[which] & below) for masks, starts in sides)
 
 
+def _first_cells(masks: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Where the cells of some `nodes` begin. Each of these must have a bit in `masks`."""
+    reached, starts = np.flatnonzero(masks != 0), np.empty(len(masks), np.intp)
+    starts[reached] = offsets_of(np.bitwise_count(masks[reached]))[:-1]
+    return starts[nodes]
+
+
 def _are_counts(paths: np.ndarray) -> bool:
     return paths.dtype.kind == "u"
 

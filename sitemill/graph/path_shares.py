@@ -1,10 +1,11 @@
 """What each node or link carries of the shortest paths that searches from some nodes find (Brandes, 2001).
 
-A search runs along the links or against them, so a path is found from both of its ends. A node's or link's
-share of it is credited to the search from the farther end, and to each by half if they are equally far
+A search runs along the links or against them, so a path is found from both of its ends. A node's share
+of it is credited to the search from the farther end, and to each by half if they are equally far
 (after the bisection scaling of Geisberger, Sanders and Schultes, ALENEX 2008). Distances of three steps
 and more count as equal. Whatever lies next to a sampled source carries its paths to nearly all nodes.
-Crediting none of those rare, huge amounts lets a small sample be precise.
+Crediting none of those rare, huge amounts lets a small sample be precise. Far fewer searches meet a link
+than a node, so a link's share is split more finely, by the `leans`.
 
 Both functions take `searches` of `source` and `is_forward`, and return rows of a `node` with a `total`
 of credits and of their `squares`, to be added up. They give the same sums. The shares `of_links` have
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from sitemill.graph.block_searches import BlockedGraph, carrier_columns, search_together, shares_schema
 from sitemill.graph.bundles import DISTANCES, add_credits, link_credits, node_credits, pass_back
+from sitemill.graph.leans import link_leans
 from sitemill.plans.tasks import Batches, Columns, map_batches, offsets_of, ranges_of
 from sitemill.plans.workspace import Checkpoint, releases_working_tables, working_tables
 
 _CELLS_AT_ONCE = 2**21
 _BLOCK_LINKS = 2**20
+# In each of the two directions.
 _SEARCHES_AT_ONCE = 2_048
 _SEARCH = ["source", "is_forward"]
 
@@ -40,10 +43,11 @@ def shares_in_tasks(links: DataFrame, searches: DataFrame, of_links: bool) -> Da
             for is_forward, (tails, heads) in ((True, ends), (False, ends[::-1])):
                 order = np.argsort(tails)
                 starts, targets = offsets_of(np.bincount(tails, minlength=len(ids))), heads[order]
+                leans = link_leans(tails, heads, len(ids))[order] if of_links else None
                 wanted = batch["source"].to_numpy()[batch["is_forward"].to_numpy(False) == is_forward]
                 sources = np.flatnonzero(np.isin(ids, wanted))
                 for first in range(0, len(sources), at_once):
-                    places, credits = _credits(starts, targets, sources[first : first + at_once], of_links)
+                    places, credits = _credits(starts, targets, sources[first : first + at_once], leans)
                     add_credits(totals, order[places] if of_links else places, credits)
         carries = totals[0] > 0
         yield dict(zip([*names, "total", "squares"], [*carriers[:, carries], *totals[:, carries]]))
@@ -55,16 +59,14 @@ def shares_in_tasks(links: DataFrame, searches: DataFrame, of_links: bool) -> Da
 @releases_working_tables
 def shares_in_blocks(links: DataFrame, searches: DataFrame, of_links: bool) -> DataFrame:
     """Search a graph of any size in blocks. The working tables hold a few thousand searches at a time."""
-    graph, state = BlockedGraph.of(links, links.count() // _BLOCK_LINKS + 1), Checkpoint()
+    blocks = max(round(links.count() / _BLOCK_LINKS), 1)
+    graph, state = BlockedGraph.of(links, blocks, of_links), Checkpoint()
     sums = links.sparkSession.createDataFrame([], shares_schema(of_links))
-    for is_forward, count in searches.groupBy("is_forward").count().collect():
-        alike = searches.where(F.col("is_forward") == is_forward)
-        groups = max(round(count / _SEARCHES_AT_ONCE), 1)
-        for number in range(groups):
-            group = alike.where(F.pmod(F.hash("source"), F.lit(groups)) == number)
-            with working_tables() as keep:
-                found = search_together(graph, group, is_forward, of_links)
-                sums = keep(state.save(added_up(sums.union(found))))
+    groups = max(round(searches.count() / (2 * _SEARCHES_AT_ONCE)), 1)
+    for number in range(groups):
+        group = searches.where(F.pmod(F.hash("source"), F.lit(groups)) == number)
+        with working_tables() as keep:
+            sums = keep(state.save(added_up(sums.union(search_together(graph, group)))))
     return sums
 
 
@@ -74,11 +76,11 @@ def added_up(shares: DataFrame) -> DataFrame:
 
 
 def _credits(
-    starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, of_links: bool
+    starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, leans: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nodes, or the links as places in `targets`, that each source's search meets, and their credits.
 
-    Node `i` links to `targets[starts[i]:starts[i + 1]]`.
+    Node `i` links to `targets[starts[i]:starts[i + 1]]`. Links are credited if their `leans` are given.
     """
     size, degrees = len(starts) - 1, np.diff(starts)
     frontier = origins = np.arange(len(sources)) * size + sources
@@ -98,8 +100,8 @@ def _credits(
     for hops, (taken, tails, heads, level) in reversed(list(enumerate(levels, 1))):
         shares, beyond = np.exp(log_paths[tails] - log_paths[heads]), onward.take(heads, axis=1)
         pass_back(onward, tails, shares, beyond)
-        if of_links:
-            credited.append((taken, shares * link_credits(beyond, hops)))
+        if leans is not None:
+            credited.append((taken, shares * link_credits(beyond, hops, leans[taken])))
         else:
             credited.append((level % size, node_credits(onward.take(level, axis=1), hops)))
     return tuple(map(np.concatenate, zip(*credited)))

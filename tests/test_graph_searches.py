@@ -194,6 +194,25 @@ def test_precise_shares_of_links_take_a_small_part_of_all_searches(spark, monkey
     assert sum(searched) < 1_200
 
 
+def test_the_first_sample_gives_precise_shares_of_links_with_few_nodes_on_one_side(spark, monkeypatch):
+    chance, searched = random.Random(55), []
+    links = [(a, chance.randrange(2_000)) for a in range(2_000) for _ in range(8)]
+    for first in range(2_000, 5_000, 10):
+        links += pairwise([*range(first, first + 5), chance.randrange(2_000), *range(first + 5, first + 10)])
+    graph = graph_of(spark, 5_000, links)
+    exact = np.array(sorted(betweenness(graph, exact=True, of_links=True).collect()))[:, 2]
+
+    def counting(links, searches, of_links):
+        searched.append(searches.count())
+        return path_shares.shares_in_tasks(links, searches, of_links)
+
+    monkeypatch.setattr(betweenness_module, "shares_in_tasks", counting)
+    found = betweenness(graph, first_searches=1_024, of_links=True)
+    errors = np.abs(np.array(sorted(found.collect()))[:, 2] - exact)
+    assert len(searched) == 1
+    assert (errors <= 0.003 + 0.1 * exact).all() and errors.sum() <= 0.15 * exact.sum()
+
+
 def test_betweenness_with_more_shortest_paths_than_a_double_can_count(spark):
     links = [(a, a // 3 * 3 + step) for a in range(2_097) for step in (3, 4, 5)]
     expected = [(node, 3 * (node // 3) * (699 - node // 3) / (2_099 * 2_098)) for node in range(2_100)]
@@ -229,6 +248,25 @@ def test_some_searches_over_many_blocks_equal_those_in_tasks(spark, as_if_large,
     assert_rows(path_shares.shares_in_blocks(*arguments), expected)
 
 
+def test_waves_of_searches_over_several_blocks_and_lanes_equal_those_in_tasks(spark, monkeypatch):
+    links = graph_of(spark, 300, zipf_links(300, 20)).links
+    searches = spark.range(300).selectExpr("id AS source", "explode(array(true, false)) AS is_forward")
+    expected = path_shares.added_up(path_shares.shares_in_tasks(links, searches, True)).collect()
+    monkeypatch.setattr(path_shares, "_BLOCK_LINKS", links.count() // 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert_rows(path_shares.shares_in_blocks(links, searches, True), expected)
+
+
+@pytest.mark.parametrize("of_links", [False, True])
+def test_searches_in_both_directions_share_one_pass_for_each_hop_out_and_back(spark, caplog, of_links):
+    searches = frame(spark, "source bigint, is_forward boolean", [(0, True), (10, False)])
+    arguments = graph_of(spark, 11, pairwise(range(11))).links, searches, of_links
+    with caplog.at_level("INFO", "sitemill.plans.workspace"):
+        found = path_shares.shares_in_blocks(*arguments)
+    assert len(caplog.records) < 2 * 10 + 10
+    assert_rows(found, path_shares.added_up(path_shares.shares_in_tasks(*arguments)).collect())
+
+
 def test_a_bundle_counts_many_more_paths_than_a_double_holds_beside_a_search_with_one():
     links = [(a, a // 3 * 3 + step) for a in range(2_097) for step in (3, 4, 5)]
     tails, heads = np.array(links + list(pairwise(range(2_100, 2_800)))).T
