word_cooccurrence: count pairs in tasks small enough to stay in memory

Symptom: Each task counted the pairs of a whole input split. Most pairs are rare, so its hash table outgrew the task's memory and was sorted to disk.
Evidence: On 0.10 GB the one counting task that ended held 453 MB, all that a task gets, and the run was stopped at 0.74 GB of disk with only 218 MB of shuffle written. Its total spill was therefore not measured.
Fix: Deal the texts to tasks of about 4 MB, whose number grows with the input, and count a pair as one phrase, whose smaller rows pay for moving the texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1447 -> 839 s, shuffle 3.76 -> 6.44 GB, spill 3.13 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 117 -> 6 s, peak JVM execution memory of a task 885 -> 169 MB; at 6 GB of input CPU 7722 -> 4643 s, shuffle 20.86 -> 38.77 GB, spill 18.84 -> 0.00 GB, read 5.87 -> 5.89 GB, longest task 158 -> 12 s, peak JVM execution memory of a task 885 -> 302 MB; with hot keys, at 1 GB of input CPU 317 -> 263 s, shuffle 1.26 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -42,6 +42,16 @@ def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) ->
     return rows.repartition(tasks, *keys) if tasks >= 2 * row_groups else rows
 
 
+def in_small_tasks(rows: DataFrame, task_bytes: int, *keys: str) -> DataFrame:
+    """Deal rows to tasks of at most about `task_bytes` of input, before work that holds many times that.
+
+    A scan can't make tasks smaller than the table's row groups, so this takes a shuffle, which replaces
+    that of a `spread` just before it. `keys` must not be skewed.
+    """
+    tasks = input_bytes(rows) // task_bytes + 1
+    return rows.repartition(max(tasks, task_count(rows)), *keys) if tasks > 1 else rows
+
+
 def for_writing(rows: DataFrame, *folder_columns: str, part: Column | None = None) -> DataFrame:
     """Arrange rows so that a small folder gets one file and a large one is split among tasks.
 

@@ -7,14 +7,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitemill.functions.text import phrase
 from sitemill.operators.joins import lookup
 from sitemill.operators.phrases import Piece, pieces_of, word_hashes
 from sitemill.operators.terms import word_runs
-from sitemill.plans.sizing import input_bytes, shuffle_width, spread
+from sitemill.plans.sizing import in_small_tasks, input_bytes, shuffle_width, spread
 from sitemill.plans.tasks import Batches, Columns, as_lists, map_batches, pack, stream_groups, unpack
 from sitemill.sources.tables import read_table, read_texts
 
@@ -24,6 +24,8 @@ _COUNT = np.dtype("<u4")
 _INPUT_PER_SHARD = 2 * 1024**2
 _UNPACKED_AT_ONCE = 16 * 1024**2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Most pairs of words are rare, so their counts take some twenty times the bytes of the stored text.
+_INPUT_PER_PAIR_TASK = 8 * 1024**2
 
 
 def count_ngrams(documents: DataFrame, longest: int = 3) -> DataFrame:
@@ -97,13 +99,28 @@ def _frequencies(shards: int, parcels: Batches) -> Iterator[Columns]:
 def count_cooccurrences(documents: DataFrame, distance: int = 2) -> DataFrame:
     """Count the unordered pairs of words that stand at most `distance` positions apart."""
     neighbours = F.array(*(f"word_{i}" for i in range(2, distance + 2)))
-    return (
-        word_runs(documents, "text", distance + 1)
+    pairs = (
+        word_runs(_dealt_for_pairs(documents, distance), "text", distance + 1)
         .select("word_1", F.explode(neighbours).alias("other"))
         .where(F.col("other").isNotNull())
-        .groupBy(F.least("word_1", "other").alias("word_a"), F.greatest("word_1", "other").alias("word_b"))
-        .agg(F.count("*").alias("n"))
     )
+    counts = _count_pairs(pairs, F.least("word_1", "other"), F.greatest("word_1", "other"))
+    return counts.toDF("word_a", "word_b", "n")
+
+
+def _dealt_for_pairs(documents: DataFrame, pairs_per_word: int) -> DataFrame:
+    """Give each task so little text that the counts of its pairs stay in memory."""
+    key = "doc_id" if "doc_id" in documents.columns else "text"
+    return in_small_tasks(documents, _INPUT_PER_PAIR_TASK // max(pairs_per_word, 1), key)
+
+
+def _count_pairs(rows: DataFrame, first: Column, second: Column, *groups: str) -> DataFrame:
+    """The `groups`, two words and their number of rows.
+
+    No word holds a space, so a pair is counted as one phrase, which is smaller than two columns.
+    """
+    counts = rows.groupBy(*groups, F.concat_ws(" ", first, second).alias("pair")).count()
+    return counts.select(*groups, *(F.substring_index("pair", " ", end) for end in (1, -1)), "count")
 
 
 def find_collocations(documents: DataFrame, min_count: int = 5, min_lift: int = 4) -> DataFrame:

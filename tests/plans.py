@@ -29,7 +29,10 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Yield a counter that holds, after the block, the rows that its tasks have `read` and `shuffled`."""
+    """Yield a counter that holds, after the block, the rows that its tasks have `read` and `shuffled`.
+
+    It also holds the bytes that they have `spilled`.
+    """
     context, group, work = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -42,3 +45,4 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            work.update(spilled=stage.diskBytesSpilled())

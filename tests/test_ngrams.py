@@ -1,15 +1,54 @@
 """Word sequences against plain counting. The texts are made up."""
 
 import random
+import re
 from collections import Counter
 
+import pytest
+
 from sitemill.operators import phrases
 from sitemill.text import ngrams
-from sitemill.text.ngrams import count_ngrams
+from sitemill.text.ngrams import count_cooccurrences, count_ngrams
 from tests.comparison import assert_rows
 from tests.plans import measured_work
 from tests.tables import frame
 
+ODD_DOCUMENTS = [
+    *[(1, "Red fox, red\nFOX", None)] * 3,
+    (None, "ab c a bc", "en"),
+    (None, "z é 𝐚 ａ z", ""),
+    (2, "red fox the the the the the the the the", "en gb"),
+    (3, None, "en"),
+    (4, "", "en"),
+    (5, " -- ", "de"),
+    (6, "alone", "de"),
+]
+
+
+@pytest.fixture
+def one_large_split(spark, configure):
+    """2,000 texts of 20 words, all different, that one task finds in 32 MB. Memory ends at 25,000 pairs."""
+    configure(
+        {
+            "spark.sql.TungstenAggregate.testFallbackStartsAt": "2, 25000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    text = "array_join(transform(sequence(id, id + 19), i -> concat('w', i)), ' ') AS text"
+    ids = spark.range(0, 4_000_000, 1, 1).where("id % 2000 = 0")
+    return ids.selectExpr("id AS doc_id", text, "'en' AS lang")
+
+
+@pytest.fixture
+def odd_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngrams, "_INPUT_PER_PAIR_TASK", 1_000)
+    frame(spark, "doc_id bigint, text string, lang string", ODD_DOCUMENTS).write.parquet(f"{tmp_path}/odd")
+    return spark.read.parquet(f"{tmp_path}/odd")
+
+
+def words_of(text):
+    return re.findall(r"\w+", (text or "").lower())
+
 
 def test_sequences_are_counted_without_shuffling_a_row_for_each(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
@@ -26,3 +65,21 @@ def test_sequences_are_counted_without_shuffling_a_row_for_each(spark, configure
     with measured_work(spark) as work:
         assert_rows(count_ngrams(frame(spark, "text string", list(zip(texts))), longest=4), expected)
     assert work["shuffled"] < len(expected) / 10
+
+
+def test_cooccurrences_of_a_large_split_are_counted_without_spilling(spark, one_large_split):
+    with measured_work(spark) as work:
+        assert len(count_cooccurrences(one_large_split).collect()) == 2_000 * 37
+    assert work["spilled"] == 0
+
+
+@pytest.mark.parametrize("distance, columns", [(1, ["text"]), (3, ["doc_id", "text"])])
+def test_cooccurrences_with_null_empty_and_repeated_rows(odd_documents, distance, columns):
+    counts = Counter(
+        (min(word, other), max(word, other))
+        for words in (words_of(text) for _, text, _ in ODD_DOCUMENTS)
+        for step in range(1, distance + 1)
+        for word, other in zip(words, words[step:])
+    )
+    found = count_cooccurrences(odd_documents.select(*columns), distance)
+    assert_rows(found, [(*pair, n) for pair, n in counts.items()])
