@@ -128,18 +128,16 @@ def find_collocations(documents: DataFrame, min_count: int = 5, min_lift: int =
 
     `pmi` is their pointwise mutual information in bits.
     """
-    pairs = (
-        word_runs(documents, "text", 2, "lang")
-        .toDF("lang", "first_word", "second_word")
-        .where(F.col("second_word").isNotNull())
-        .groupBy("lang", "first_word", "second_word")
-        .agg(F.count("*").alias("n"))
-    )
+    runs = word_runs(_dealt_for_pairs(documents, 1), "text", 2, "lang").where(F.col("word_2").isNotNull())
+    pairs = _count_pairs(runs, F.col("word_1"), F.col("word_2"), "lang")
+    pairs = pairs.toDF("lang", "first_word", "second_word", "n")
+    firsts = pairs.groupBy("lang", "first_word").agg(F.sum("n").alias("as_first"))
+    seconds = pairs.groupBy("lang", "second_word").agg(F.sum("n").alias("as_second"))
+    totals = firsts.groupBy("lang").agg(F.sum("as_first").alias("total"))
     frequent = pairs.where(F.col("n") >= min_count)
-    margins = {"as_first": ["lang", "first_word"], "as_second": ["lang", "second_word"], "total": ["lang"]}
-    for name, keys in margins.items():
-        margin = pairs.groupBy(*keys).agg(F.sum("n").alias(name)).where(F.col(name) >= min_count)
-        frequent = lookup(frequent, margin, keys)
+    for margin in (firsts, seconds, totals):
+        *keys, name = margin.columns
+        frequent = lookup(frequent, margin.where(F.col(name) >= min_count), keys)
     # The product of two counts outgrows 64 bits on a large collection.
     observed = F.col("n").cast("decimal(18,0)") * F.col("total")
     expected = F.col("as_first").cast("decimal(18,0)") * F.col("as_second")

@@ -1,14 +1,16 @@
 """Word sequences against plain counting. The texts are made up."""
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from sitemill.operators import phrases
 from sitemill.text import ngrams
-from sitemill.text.ngrams import count_cooccurrences, count_ngrams
+from sitemill.text.ngrams import count_cooccurrences, count_ngrams, find_collocations
 from tests.comparison import assert_rows
 from tests.plans import measured_work
 from tests.tables import frame
@@ -83,3 +85,20 @@ def test_cooccurrences_with_null_empty_and_repeated_rows(odd_documents, distance
     )
     found = count_cooccurrences(odd_documents.select(*columns), distance)
     assert_rows(found, [(*pair, n) for pair, n in counts.items()])
+
+
+def test_collocations_of_a_large_split_are_found_without_spilling(spark, one_large_split):
+    with measured_work(spark) as work:
+        assert find_collocations(one_large_split).collect() == []
+    assert work["spilled"] == 0
+
+
+def test_collocations_with_null_empty_and_repeated_rows(odd_documents):
+    pairs = [(lang, *pair) for _, text, lang in ODD_DOCUMENTS for pair in pairwise(words_of(text))]
+    expected = []
+    for (lang, first, second), n in Counter(pairs).items():
+        firsts, seconds = zip(*(pair[1:] for pair in pairs if pair[0] == lang))
+        if (lift := n * len(firsts) / (firsts.count(first) * seconds.count(second))) >= 2:
+            expected.append((lang, first, second, n, math.log2(lift)))
+    assert {lang for lang, *_ in expected} == {None, "", "en", "en gb"}
+    assert_rows(find_collocations(odd_documents, min_count=1, min_lift=2), expected)
